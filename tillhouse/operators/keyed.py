@@ -6,7 +6,7 @@ busy key to one row before anything is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 Names = str | Sequence[str]
 
+# The ``seq`` of a stored row when it is merged into a log.
+BEFORE_LOG = -(2**63)
+
 
 def as_list(names: Names) -> list[str]:
     """One name or several as a list."""
@@ -30,9 +33,10 @@ def logged(log: DataFrame, kinds: Names, *columns: Column | str) -> DataFrame:
     return of_kind(log, *as_list(kinds)).select("seq", *columns).distinct()
 
 
-def stacked(*tables: DataFrame) -> DataFrame:
-    """All rows of several tables, matched by column name; a column that a table lacks is null."""
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)
+def stacked(*tables: DataFrame | None) -> DataFrame:
+    """All rows of those tables that exist, matched by column name; a column that a table lacks is null."""
+    present = (table for table in tables if table is not None)
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), present)
 
 
 def first_per_key(rows: DataFrame, key: Names, order: Names = "seq") -> DataFrame:
@@ -103,3 +107,13 @@ def keyed_upsert(writes: DataFrame, key: str, registry: DataFrame | None = None)
 def refused(decided: DataFrame, *accepted: str) -> DataFrame:
     """The rows whose ``outcome`` is none of ``accepted``, with that outcome as their ``reason``."""
     return decided.where(~F.col("outcome").isin(*accepted)).withColumnRenamed("outcome", "reason")
+
+
+def blank_unless(decided: DataFrame, accepted: str, values: Mapping[str, Column]) -> DataFrame:
+    """Set the given columns where ``outcome`` is ``accepted``, and make them null elsewhere."""
+    return decided.withColumns({name: F.when(F.col("outcome") == accepted, value) for name, value in values.items()})
+
+
+def having(decided: DataFrame, *outcomes: str) -> DataFrame:
+    """The rows with one of the given outcomes, without that column."""
+    return decided.where(F.col("outcome").isin(*outcomes)).drop("outcome")

@@ -35,8 +35,8 @@ class Rule:
         initial: The state of a key that has no opening state.
         tally_by: If set, the last state column is a count from 0 that is kept for each value of
             this column, not once for the key.
-        drift: If the state is one level that cannot be overdrawn, the input that asks to change it.
-            It lets the slices of a busy key guess their opening level, and affects speed only.
+        drift: If a key's state is one level that cannot be overdrawn, SQL for the change that a
+            decided event asked for. It helps busy keys to settle in few passes, and affects no result.
     """
 
     key: str
@@ -128,7 +128,7 @@ def _review(decided: DataFrame, rule: Rule) -> DataFrame:
         F.min_by(before, "seq").alias("opened"),
         F.max_by(after, "seq").alias("closed"),
         F.bool_and(before == after).alias("idle"),
-        F.sum(F.when(F.col("outcome") != LATE, F.col(rule.drift) if rule.drift else 0)).alias("drift"),
+        F.sum(F.when(F.col("outcome") != LATE, F.expr(rule.drift or "0"))).alias("drift"),
     )
     openings = decided.sparkSession.createDataFrame(
         list(_chain(trials.collect(), rule)),

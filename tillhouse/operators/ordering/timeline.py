@@ -98,13 +98,14 @@ def as_of(requests: DataFrame, changes: DataFrame, on: str, name: str, following
 
     The change's other columns come as the struct ``name``, which is null if there is none; a null
     key matches nothing. With ``following`` it is the next change instead. Requests and changes
-    share one sort, so a key with many of both costs their sum rather than their product.
+    share one sort, so a key with many of both costs their sum rather than their product. Copies
+    of a request count once.
     """
     values = F.struct(*(column for column in changes.columns if column != on))
     stated = changes.where(F.col(on).isNotNull()).select(on, "seq", values.alias("_change"))
     merged = requests.unionByName(stated, allowMissingColumns=True)
     order = [F.bitwise_not("seq") if following else F.col("seq"), F.col("_change").isNotNull()]
-    matched = Timeline.of(merged, on, order).with_previous(name, F.col("_change")).rows
+    matched = Timeline.of(merged, on, order, distinct=True).with_previous(name, F.col("_change")).rows
     return matched.where(F.col("_change").isNull()).drop("_change")
 
 

@@ -10,7 +10,7 @@ from tillhouse.operators.keyed import of_kind
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import SCHEMAS, read_table, spread
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def stored_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -105,10 +105,12 @@ class Output:
         """The folders that hold a table's files, oldest first."""
         return [self.folder.path(part) for part in self._release["tables"][name]["parts"]]
 
-    def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
-        """A published table, or ``default`` if it has never been published."""
-        if name not in self.tables and default is not None:
-            return default
+    def get(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
+        """A table if it has been published, else ``default``."""
+        return self.read(name) if name in self.tables else default
+
+    def read(self, name: str) -> DataFrame:
+        """A published table."""
         table = self._release["tables"][name]
         reader = self.spark.read.format(table["format"]).options(**table["options"])
         reader = reader.schema(StructType.fromJson(table["schema"]))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import as_integer, as_number, parse, whole_object
+from tillhouse.functions.json_text import as_integer, as_number, is_given, parse, whole_object
 from tillhouse.functions.text import title_case
+from tillhouse.operators.keyed import blank_unless
 
 RESPONSE = "cod variant, name string, sys string, main string, weather string"
 FOUND = 200
@@ -26,12 +27,10 @@ def weather_readings(files: DataFrame) -> DataFrame:
     }
     code = F.col("cod")
     outcome = (
-        F.when(code.isNull() | F.is_variant_null(code), "malformed")
+        F.when(~is_given(code), "malformed")
         .when(~as_number(code).eqNullSafe(FOUND), "not_found")
         .when(F.greatest(*(F.col(name).isNull() for name in reading)), "incomplete")
         .otherwise("ok")
     )
     judged = measured.withColumns(reading).withColumn("outcome", outcome)
-    return judged.select(
-        "file_id", "outcome", *(F.when(F.col("outcome") == "ok", F.col(name)).alias(name) for name in reading)
-    )
+    return blank_unless(judged, "ok", {name: F.col(name) for name in reading}).select("file_id", "outcome", *reading)
