@@ -35,9 +35,9 @@ def sessions(events: DataFrame, accounts: DataFrame) -> DataFrame:
     return opened.join(closed, "token_id", "left")
 
 
-def audit_sessions(events: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Attribute each request to a user through its token: ``ok``, ``user_deleted`` or ``expired``."""
-    deletions = with_admin_flag(of_kind(events, "delete_user"), accounts, "actor_id").where(may_manage_account())
+def audit_sessions(events: DataFrame, accounts: DataFrame, staff: DataFrame) -> DataFrame:
+    """Attribute each request to a user through its token: ``ok``, ``expired``, or ``user_deleted`` by ``staff``."""
+    deletions = with_admin_flag(of_kind(events, "delete_user"), staff, "actor_id").where(may_manage_account())
     deleted = deletions.groupBy("username").agg(F.min("seq").alias("delete_seq")).join(accounts, "username")
     known = lookup(sessions(events, accounts), deleted.select("user_id", "delete_seq"), "user_id")
 

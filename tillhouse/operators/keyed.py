@@ -117,3 +117,8 @@ def blank_unless(decided: DataFrame, accepted: str, values: Mapping[str, Column]
 def having(decided: DataFrame, *outcomes: str) -> DataFrame:
     """The rows with one of the given outcomes, without that column."""
     return decided.where(F.col("outcome").isin(*outcomes)).drop("outcome")
+
+
+def counter(table: DataFrame, name: str) -> Column:
+    """A count that earlier batches added to the table, or 0 if there has been none."""
+    return F.col(name) if name in table.columns else F.lit(0)

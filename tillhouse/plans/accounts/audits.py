@@ -33,7 +33,8 @@ def login_lockout_replay(
 
 def session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each request to a user through its session token, exposing stale tokens."""
-    return tokens.audit_sessions(*read_tables(spark, data_dir, "auth_events", "accounts"))
+    events, accounts = read_tables(spark, data_dir, "auth_events", "accounts")
+    return tokens.audit_sessions(events, accounts, staff=accounts)
 
 
 def reset_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,13 @@ equal ``seq`` are copies. ``ts`` may tie or step back, so it never decides the o
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+# The moment whose state the stored tables show, and at which the logs begin.
+STORED_AT = datetime(2025, 1, 1)
+
 LOG = "seq bigint, ts timestamp_ntz, kind string"
 
 SCHEMAS = {
