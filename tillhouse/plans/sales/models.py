@@ -7,21 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.sales.customers import customer_profiles, segment_centres, segment_customers
 from tillhouse.operators.sales.forecast import backtest_forecast, forecast_errors
 from tillhouse.operators.sales.recommend import backtest_offers
-from tillhouse.plans.sales.reports import read_sales
+from tillhouse.plans.sales.reports import sales_valid_rows
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Output, replace
 
 
 def category_revenue_forecast(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Forecast each category's latest three months from the earlier ones, and publish the ``errors``."""
-    backtest = checkpointed(backtest_forecast(read_sales(spark, data_dir)))
+    backtest = checkpointed(backtest_forecast(sales_valid_rows(spark, data_dir)))
     Output(spark, out).publish(forecast=replace(backtest), errors=replace(forecast_errors(backtest)))
     return backtest
 
 
 def customer_segments(spark: SparkSession, data_dir: str, out: str | None = None, segments: int = 5) -> DataFrame:
     """Group customers by recency, frequency and spending, and publish each segment's size and centre."""
-    segmented = checkpointed(segment_customers(customer_profiles(read_sales(spark, data_dir)), segments))
+    segmented = checkpointed(segment_customers(customer_profiles(sales_valid_rows(spark, data_dir)), segments))
     Output(spark, out).publish(customers=replace(segmented), segments=replace(segment_centres(segmented)))
     return segmented
 
@@ -30,7 +30,7 @@ def cross_sell_recommendations(
     spark: SparkSession, data_dir: str, out: str | None = None, count: int = 5
 ) -> DataFrame:
     """Publish ``offers`` of unbought products for each customer, and their ``hits`` in the latest months."""
-    backtest = backtest_offers(read_sales(spark, data_dir), count)
+    backtest = backtest_offers(sales_valid_rows(spark, data_dir), count)
     output = Output(spark, out)
     output.publish(offers=replace(backtest.offers), hits=replace(backtest.hits))
     return output.read("offers")

@@ -10,105 +10,105 @@ from tillhouse.sources.output import Output, replace
 from tillhouse.sources.tables import read_table
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sale records that count: refunds, zero revenue and unknown revenue are left out."""
+def sales_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the sale records that count, leaving out refunds, zero revenue and unknown revenue."""
     return valid_sales(read_table(spark, data_dir, "sale_records"))
 
 
 def sales_calendar_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the sales with calendar columns as ``sales``, the base table for further reports."""
     output = Output(spark, out)
-    output.publish(sales=replace(with_calendar(read_sales(spark, data_dir))))
+    output.publish(sales=replace(with_calendar(sales_valid_rows(spark, data_dir))))
     return output.read("sales")
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the products that earn the most."""
-    return rankings.top_products_by_revenue(read_sales(spark, data_dir), count)
+    return rankings.top_products_by_revenue(sales_valid_rows(spark, data_dir), count)
 
 
 def top_products_by_quantity(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the products that sell the most units."""
-    return rankings.top_products_by_quantity(read_sales(spark, data_dir), count)
+    return rankings.top_products_by_quantity(sales_valid_rows(spark, data_dir), count)
 
 
 def regional_top_products(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Rank the best products of each region and quarter."""
-    return rankings.regional_top_products(read_sales(spark, data_dir), count)
+    return rankings.regional_top_products(sales_valid_rows(spark, data_dir), count)
 
 
 def product_concentration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how revenue builds up over the whole product range, from the best seller down."""
-    return rankings.concentration_curve(read_sales(spark, data_dir))
+    return rankings.concentration_curve(sales_valid_rows(spark, data_dir))
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare categories by revenue, units, sales, average price and share."""
-    return rankings.category_performance(read_sales(spark, data_dir))
+    return rankings.category_performance(sales_valid_rows(spark, data_dir))
 
 
 def region_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank regions by revenue, with their share of the total."""
-    return rankings.region_revenue(read_sales(spark, data_dir))
+    return rankings.region_revenue(sales_valid_rows(spark, data_dir))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each month, with its growth, the best and worst month and the monthly mean."""
-    return trends.monthly_trends(read_sales(spark, data_dir))
+    return trends.monthly_trends(sales_valid_rows(spark, data_dir))
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each year, with its revenue growth."""
-    return trends.yearly_growth(read_sales(spark, data_dir))
+    return trends.yearly_growth(sales_valid_rows(spark, data_dir))
 
 
 def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the revenue of each calendar quarter."""
-    return trends.quarterly_revenue(read_sales(spark, data_dir))
+    return trends.quarterly_revenue(sales_valid_rows(spark, data_dir))
 
 
 def weekday_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the revenue of each day of the week."""
-    return trends.weekday_revenue(read_sales(spark, data_dir))
+    return trends.weekday_revenue(sales_valid_rows(spark, data_dir))
 
 
 def product_revenue_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rising and fading products by comparing each one's latest months with those before."""
-    return trends.revenue_trend(read_sales(spark, data_dir), "product")
+    return trends.revenue_trend(sales_valid_rows(spark, data_dir), "product")
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the headline figures: revenue, transactions, customers, products and date range."""
-    return summaries.sales_kpis(read_sales(spark, data_dir))
+    return summaries.sales_kpis(sales_valid_rows(spark, data_dir))
 
 
 def sales_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the revenue trend, product concentration, best region and leading category in one row."""
-    return summaries.executive_summary(Breakdown(read_sales(spark, data_dir)))
+    return summaries.executive_summary(Breakdown(sales_valid_rows(spark, data_dir)))
 
 
 def sales_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the main findings into words."""
-    return summaries.insights(Breakdown(read_sales(spark, data_dir)))
+    return summaries.insights(Breakdown(sales_valid_rows(spark, data_dir)))
 
 
 def sales_dashboard_series(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Publish the points of the dashboard's nine charts as ``series``, from one scan of the sales."""
     output = Output(spark, out)
-    output.publish(series=replace(summaries.dashboard_series(Breakdown(read_sales(spark, data_dir)))))
+    output.publish(series=replace(summaries.dashboard_series(Breakdown(sales_valid_rows(spark, data_dir)))))
     return output.read("series")
 
 
 def customer_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many of each month's new customers come back in later months."""
-    return customers.retention_cohorts(read_sales(spark, data_dir))
+    return customers.retention_cohorts(sales_valid_rows(spark, data_dir))
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the numbers of customers and products by month, by region and overall."""
-    return estimates.distinct_customers(read_sales(spark, data_dir))
+    return estimates.distinct_customers(sales_valid_rows(spark, data_dir))
 
 
 def approx_transaction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and high transaction values for each category and year."""
-    return estimates.transaction_quantiles(read_sales(spark, data_dir))
+    return estimates.transaction_quantiles(sales_valid_rows(spark, data_dir))
