@@ -35,15 +35,19 @@ def sessions(events: DataFrame, accounts: DataFrame) -> DataFrame:
     return opened.join(closed, "token_id", "left")
 
 
-def audit_sessions(events: DataFrame, accounts: DataFrame, staff: DataFrame) -> DataFrame:
-    """Attribute each request to a user through its token: ``ok``, ``expired``, or ``user_deleted`` by ``staff``."""
-    deletions = with_admin_flag(of_kind(events, "delete_user"), staff, "actor_id").where(may_manage_account())
-    deleted = deletions.groupBy("username").agg(F.min("seq").alias("delete_seq")).join(accounts, "username")
-    known = lookup(sessions(events, accounts), deleted.select("user_id", "delete_seq"), "user_id")
+def deleted_accounts(events: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each account that another administrator deleted, with the first such request as its ``end_seq``."""
+    deletions = with_admin_flag(of_kind(events, "delete_user"), accounts, "actor_id").where(may_manage_account())
+    firsts = deletions.groupBy("username").agg(F.min("seq").alias("end_seq"))
+    return firsts.join(accounts, "username").select("user_id", "end_seq")
 
+
+def audit_sessions(events: DataFrame, accounts: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Attribute each request to a user through its token: ``ok``, ``expired`` or ``user_deleted``."""
+    known = lookup(sessions(events, accounts), deleted, "user_id")
     seq = F.col("seq")
     is_open = (seq > F.col("login_seq")) & (F.col("logout_seq").isNull() | (seq < F.col("logout_seq")))
-    standing = F.when(F.col("delete_seq") < seq, "user_deleted").otherwise("ok")
+    standing = F.when(F.col("end_seq") < seq, "user_deleted").otherwise("ok")
     return lookup(logged(events, "request", "token_id"), known, "token_id").select(
         "seq",
         "token_id",

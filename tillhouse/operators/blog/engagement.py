@@ -53,7 +53,8 @@ def most_viewed_posts(requests: DataFrame) -> DataFrame:
     sketches = hits.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
         F.count("*").alias("hits"), F.call_function("approx_top_k_accumulate", "post_id", tracked).alias("sketch")
     )
-    merged = sketches.agg(
+    # Grouped by a constant, because merging no sketches at all is an error in Spark.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("hits").alias("total_hits"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * POPULAR_ONE_IN))

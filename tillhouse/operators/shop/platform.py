@@ -23,7 +23,7 @@ from tillhouse.operators.shop.trading import Trading
 from tillhouse.session import checkpointed
 
 SHOPPER_KINDS = ("add", "remove", "checkout")
-NAMED_KINDS = ("login", "reset_request", "unlock", "delete_user")
+NAMED_KINDS = ("login", "reset_request", "unlock")
 
 
 @dataclass(frozen=True)
@@ -59,13 +59,12 @@ def serve_accounts(users: DataFrame, events: DataFrame, last_id: int) -> Account
     resolved = checkpointed(named.withColumn("username", owner_id).drop("owner")).unionByName(
         of_kind(events, "request", "logout", "reset_use")
     )
-    staff = accounts.where(F.col("seq") == BEFORE_LOG)
     resets = checkpointed(tokens.audit_resets(resolved, accounts))
-    lock_events = logins.lock_events(resolved, having(resets, "accepted"), staff)
+    lock_events = logins.lock_events(resolved, having(resets, "accepted"), staff=users)
     locks = checkpointed(logins.apply_lockout(lock_events, accounts, logins.lockout_rule()))
     attempts = logins.login_outcomes(locks)
     opened = resolved.join(attempts.where(F.col("outcome") != "success"), "seq", "left_anti")
-    requests = tokens.audit_sessions(opened, accounts, staff)
+    requests = tokens.audit_sessions(opened, accounts, everyone.select("user_id", "end_seq"))
 
     remaining = accounts.where(F.col("end_seq").isNull())
     current = logins.with_locks(remaining, logins.closing_locks(locks)).drop("username")

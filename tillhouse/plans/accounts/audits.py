@@ -34,7 +34,7 @@ def login_lockout_replay(
 def session_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each request to a user through its session token, exposing stale tokens."""
     events, accounts = read_tables(spark, data_dir, "auth_events", "accounts")
-    return tokens.audit_sessions(events, accounts, staff=accounts)
+    return tokens.audit_sessions(events, accounts, tokens.deleted_accounts(events, accounts))
 
 
 def reset_token_audit(spark: SparkSession, data_dir: str) -> DataFrame:
