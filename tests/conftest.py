@@ -32,6 +32,7 @@ def crowded_spark(spark):
     """A session that treats small tables as large ones: it slices their busy keys and broadcasts nothing itself."""
     session = spark.newSession()
     session.conf.set(MIN_ROWS_SETTING, "5")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "2k")
     return session

@@ -14,10 +14,11 @@ SALE_COLUMNS = "sale_id sale_date product category quantity unit_price revenue c
 
 
 def csv_records(content):
+    """A file's records, or None if its quoting is broken."""
     try:
         return [record for record in csv.reader(io.StringIO(content, newline=""), strict=True) if record]
     except csv.Error:
-        return []
+        return None
 
 
 def real_date(text):
@@ -26,27 +27,39 @@ def real_date(text):
 
 
 def typed_sales(content):
-    header, *records = csv_records(content) or [[]]
-    if set(TITLES) - set(header) or any(len(record) > len(header) for record in records):
-        return []
-    readers = {"Date": real_date, "Quantity": integer, "Unit_Price": money, "Revenue": money}
-    sales = []
-    for record in records:
-        given = {title: text for title, text in zip(header, record) if text not in ("", "NA", "N/A", "NaN", "null")}
-        typed = {title: readers.get(title, str)(text) for title, text in given.items()}
-        if None in typed.values():
-            return []
-        sales.append({name: typed.get(title) for name, title in zip(SALE_COLUMNS, TITLES)})
-    return sales
+    """A file's records, and its faults with their record numbers."""
+    lines = csv_records(content)
+    header, *records = lines or [[]]
+    if set(TITLES) - set(header):
+        return [], [(None, "broken_quoting" if lines is None else "missing_column")]
+    readers = {"sale_date": real_date, "quantity": integer, "unit_price": money, "revenue": money}
+    sales, faults = [], []
+    for number, record in enumerate(records, 1):
+        fields = {title: text for title, text in zip(header, record) if text not in ("", "NA", "N/A", "NaN", "null")}
+        given = {name: fields[title] for name, title in zip(SALE_COLUMNS, TITLES) if title in fields}
+        typed = {name: readers.get(name, str)(text) for name, text in given.items()}
+        faults += [(number, "surplus_field")] * (len(record) > len(header))
+        faults += [(number, f"unreadable_{name}") for name, value in typed.items() if value is None]
+        sales.append(dict.fromkeys(SALE_COLUMNS) | typed)
+    return sales, faults
 
 
 def sales_csv_ingest(data):
     for file in data.rows("stored_files", "sales_csv"):
-        for number, sale in enumerate(typed_sales(file.content), 1):
-            if (sale["revenue"] or 0) > 0:
+        sales, faults = typed_sales(file.content)
+        for number, sale in enumerate(sales, 1):
+            if (sale["revenue"] or 0) > 0 and not faults:
                 yield {"file_id": file.file_id, "record_no": number, **sale}
 
 
+def sales_file_audit(data):
+    for file in data.rows("stored_files", "sales_csv"):
+        sales, faults = typed_sales(file.content)
+        counts = {"records": len(sales), "dropped": sum((sale["revenue"] or 0) <= 0 for sale in sales)}
+        record_no, reason = faults[0] if faults else (None, None)
+        yield {"file_id": file.file_id, **counts, "record_no": record_no, "reason": reason}
+
+
 def sales_analysis_report(data):
     sales = list(sales_csv_ingest(data))
     if not sales:
@@ -74,7 +87,7 @@ def sales_analysis_report(data):
 
 def expense_ledger_scan(data):
     for file in data.rows("stored_files", "expense_csv"):
-        for number, record in enumerate(csv_records(file.content), 1):
+        for number, record in enumerate(csv_records(file.content) or [], 1):
             fields = zip(("date_text", "amount_text", "category", "note"), record if len(record) == 4 else [None] * 4)
             yield {"file_id": file.file_id, "record_no": number, "field_count": len(record), **dict(fields)}
 

@@ -22,6 +22,9 @@ class Receipt:
         self.checkout, (self.status, self.rule), self.lines = checkout, rule, lines
         self.paid_at = checkout.ts if self.status == "success" else None
         self.attempts = self.failures = 0
+        self.bank_ack = None
+        if self.status == "failed":
+            self.restock()
 
     @property
     def order_status(self):
@@ -37,11 +40,16 @@ class Receipt:
             self.status, self.paid_at = "success", self.paid_at or event.ts
         else:
             self.status, self.failures = "failed", self.failures + 1
-            for product, quantity in self.lines:
-                product.level += quantity
-                product.failed_units += quantity
+            self.restock()
+        if self.rule == "always":
+            self.bank_ack = "manual" if event.transaction_id is None else event.transaction_id
         return self.status
 
+    def restock(self):
+        for product, quantity in self.lines:
+            product.level += quantity
+            product.failed_units += quantity
+
 
 class Entry:
     def __init__(self, kind, entry_id, name, created_at, price=None, stock=None, category_id=None):
@@ -162,6 +170,32 @@ def shop_order_replay(data):
         yield pick(order.checkout, "seq user_id method reference", status=order.order_status, **totals)
 
 
+def shop_request_outcomes(data):
+    shop = Shop(data)
+    for event in data.log("shop_events", *TRADE_KINDS):
+        yield pick(event, "seq kind", outcome=getattr(shop, event.kind)(event))
+
+
+def checkout_order_lines(data):
+    for order in traded(data).orders:
+        for position, (product, quantity) in enumerate(order.lines, 1):
+            line = {"position": position, "product_id": product.entry_id, "quantity": quantity}
+            checkout = {"checkout_seq": order.checkout.seq, "user_id": order.checkout.user_id}
+            yield checkout | line | {"line_total": worth([(product, quantity)])}
+
+
+def payment_receipts(data):
+    details = {
+        "card": '{"processor":"VISA","challenge":"otp"}',
+        "bank_transfer": '{"bank":"Demo Bank"}',
+        "upi": '{"handle":"merchant@upi"}',
+        "cod": '{"instructions":"Collect cash on delivery"}',
+    }
+    for order in traded(data).orders:
+        receipt = pick(order.checkout, "seq method", amount=worth(order.lines), reference=order.checkout.reference)
+        yield receipt | pick(order, "status", details=details[order.checkout.method], bank_ack=order.bank_ack)
+
+
 def open_cart_totals(data):
     for user_id, cart in traded(data).carts.items():
         for position, (product, quantity) in enumerate(cart.items(), 1):
@@ -181,6 +215,13 @@ def shop_catalog_merge(data):
         yield pick(entry, "kind entry_id name price stock category_id created_at")
 
 
+def catalog_change_audit(data):
+    admins, shop = Gate(data).admins, Shop(data)
+    for event in data.log("shop_events", *CATALOG_KINDS):
+        outcome = getattr(shop, event.kind)(event) if event.user_id in admins else "denied"
+        yield pick(event, "seq kind user_id category_id product_id", outcome=outcome)
+
+
 def payment_method_rules(data):
     shop = Shop(data)
     for event in data.log("shop_events", "checkout", "register_method", "remove_method"):
@@ -200,8 +241,7 @@ def settled(data):
             receipt = current.get(event.reference)
             method, before = (receipt.checkout.method, receipt.status) if receipt else (None, None)
             outcome = receipt.confirm(event) if receipt else "unknown_reference"
-            ack = "manual" if event.transaction_id is None else event.transaction_id
-            flags = {"bank_ack": ack if method == "bank_transfer" else None, "anomaly": outcome == "failed" and before != "pending"}
+            flags = {"bank_ack": receipt and receipt.bank_ack, "anomaly": outcome == "failed" and before != "pending"}
             decisions.append(pick(event, "seq reference", method=method, outcome=outcome, **flags))
         elif event.method in METHODS and event.reference is not None:
             current[event.reference] = Receipt(event, METHODS[event.method])

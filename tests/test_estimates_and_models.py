@@ -171,7 +171,7 @@ def test_offers_are_unbought_products_and_their_hits_are_counted(request, out, n
     for customer, products in unbought.items():
         assert [row.rank for row in offers[customer]] == list(range(1, len(products[:5]) + 1))
         assert len({row.product for row in offers[customer]}) == len(offers[customer])
-    hits = {row.method: row.hits for row in Output(spark, out).read("hits").collect()}
+    hits = Output(spark, out).read("hits").first()
     assert hits["model"] == sum(row.is_hit for rows in offers.values() for row in rows)
     assert hits["baseline"] == sum((c, product) in later for c, products in unbought.items() for product in products[:5])
     assert name == "messy" or hits["model"] >= 1.1 * hits["baseline"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given, settings
@@ -11,14 +12,23 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import column
-from tillhouse.operators.ordering import settling
+from tillhouse.operators.ordering import replay as replay_module
 from tillhouse.operators.ordering.numbering import list_in_arrival_order, numbered, with_new_ids
 from tillhouse.operators.ordering.replay import replay
-from tillhouse.operators.ordering.slices import SLICE, find_slices
+from tillhouse.operators.ordering.slices import MIN_ROWS_SETTING, SLICE, find_slices
 from tillhouse.operators.ordering.timeline import Timeline, as_of
 from tillhouse.operators.shop.stock import RESERVATION
 
 
+@pytest.fixture(scope="module")
+def crowded_spark(crowded_spark):
+    """The same kind of session with more partitions, and so with more slices."""
+    session = crowded_spark.newSession()
+    for name in (MIN_ROWS_SETTING, "spark.sql.adaptive.coalescePartitions.minPartitionSize"):
+        session.conf.set(name, crowded_spark.conf.get(name))
+    return session
+
+
 def skewed(spark, count):
     """Rows of which the key ``busy`` and the null key each hold a third, bunched at the end of ``seq``."""
     number = F.col("id")
@@ -97,10 +107,11 @@ def test_a_sliced_replay_equals_one_walk(crowded_spark, stock, changes):
 def test_drift_settles_an_ample_stock_in_two_passes_instead_of_one_per_slice(crowded_spark, monkeypatch):
     events = crowded_spark.range(600).select(F.lit("p").alias("product_id"), F.col("id").alias("seq"), F.lit(-1).alias("change"))
     opening = crowded_spark.createDataFrame([("p", 1_000)], "product_id string, stock bigint")
-    passes = []
-    monkeypatch.setattr(settling, "checkpointed", lambda rows: passes.append(rows) or rows.checkpoint())
+    walks = Mock(wraps=replay_module.walk)
+    monkeypatch.setattr(replay_module, "walk", walks)
 
     assert column(replay(events, RESERVATION, opening), "stock") == list(range(999, 399, -1))
-    assert len(passes) == 2
+    assert walks.call_count == 4, "one walk of the ordinary keys, two trials and the final walk"
+    walks.reset_mock()
     assert column(replay(events, replace(RESERVATION, drift=None), opening), "stock") == list(range(999, 399, -1))
-    assert len(passes) > 10
+    assert walks.call_count > 10

@@ -7,35 +7,35 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import stripped
-
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
-# A typed number is readable if it has one of these shapes and is below a billion in size.
-INTEGER_SHAPE = r"\A[+-]?[0-9]++\z"
-DECIMAL_SHAPE = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# A typed number is readable if, once stripped, it has one of these shapes and is below a billion in size.
+INTEGER_SHAPE = r"[+-]?0*[0-9]{1,9}"
+DECIMAL_SHAPE = r"[+-]?(?:0*[0-9]{1,9}(?:\.[0-9]*+)?|\.[0-9]++)"
+SCIENTIFIC_SHAPE = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)[eE][+-]?[0-9]++"
 SIZE_LIMIT = 1_000_000_000
 
 
 def read_integer(text: Column | str) -> Column:
     """Typed text as a bigint, or null if it is unreadable; ``2.0`` and ``1_000`` are."""
-    digits = stripped(text)
-    value = digits.try_cast("bigint")
-    return F.when(digits.rlike(INTEGER_SHAPE) & value.between(1 - SIZE_LIMIT, SIZE_LIMIT - 1), value)
+    return _shaped(text, INTEGER_SHAPE).try_cast("bigint")
 
 
 def read_money(text: Column | str) -> Column:
     """Typed text rounded half up to cents, or null if it is unreadable; ``$5`` and ``NaN`` are."""
-    digits = stripped(text)
+    scientific = _shaped(text, SCIENTIFIC_SHAPE)
     # The size is judged on a double, so that a wild exponent never reaches decimal arithmetic.
-    size = F.abs(digits.try_cast("double"))
-    just_below_limit = (size == SIZE_LIMIT) & digits.rlike(r"\A[+-]?[0.]*9")
-    return (
-        F.when(~digits.rlike(DECIMAL_SHAPE), None)
-        .when(size < 0.001, F.lit(0).cast(MONEY))
-        .when((size < SIZE_LIMIT) | just_below_limit, digits.try_cast(MONEY))
-    )
+    size = F.abs(scientific.try_cast("double"))
+    is_in_range = (size < SIZE_LIMIT) | ((size == SIZE_LIMIT) & scientific.rlike(r"\A[+-]?[0.]*9"))
+    digits = F.coalesce(_shaped(text, DECIMAL_SHAPE), F.when(size < 0.001, "0").when(is_in_range, scientific))
+    return digits.try_cast(MONEY)
+
+
+def _shaped(text: Column | str, shape: str) -> Column:
+    """The stripped text if it has a shape, else null."""
+    found = F.regexp_extract_all(text, F.lit(rf"(?U)\A\s*+({shape})\s*+\z"), 1)
+    return F.get(found, 0)
 
 
 def or_zero(number: Column | str) -> Column:

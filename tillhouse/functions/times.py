@@ -11,6 +11,9 @@ from tillhouse.functions.numbers import or_zero
 
 TIME = "timestamp_ntz"
 
+MONTHS = "January February March April May June July August September October November December".split()
+WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
 # Spark's casts also take '2025' or '2025-1-1 junk', so text must have one of these shapes first.
 DAY_SHAPE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 SCHEDULE_SHAPE = rf"\A{DAY_SHAPE}(?:[T ][0-9]{{2}}:[0-9]{{2}}(?::[0-9]{{2}})?)?\z"
@@ -65,12 +68,22 @@ def from_micros(micros: Column) -> Column:
 
 def month_label(day: Column | str) -> Column:
     """A date's month, like ``2024-02``."""
-    return F.date_format(day, "yyyy-MM")
+    return F.concat(_year_text(day), F.lit("-"), _two_digits(F.month(day)))
 
 
 def quarter_label(day: Column | str) -> Column:
     """A date's quarter, like ``2024Q1``."""
-    return F.date_format(day, "yyyy'Q'Q")
+    return F.concat(_year_text(day), F.lit("Q"), F.quarter(day).cast("string"))
+
+
+def month_name(month: Column) -> Column:
+    """The English name of a month from 1 to 12. A look-up is several times faster than ``date_format``."""
+    return F.get(F.lit(MONTHS), month - 1)
+
+
+def weekday_name(weekday: Column) -> Column:
+    """The English name of a weekday from 1 for Monday to 7."""
+    return F.get(F.lit(WEEKDAYS), weekday - 1)
 
 
 def month_number(day: Column | str) -> Column:
@@ -95,5 +108,10 @@ def clock_12(time: Column) -> Column:
     return F.concat(_two_digits((hour + 11) % 12 + 1), F.lit(":"), _two_digits(F.minute(time)), half)
 
 
+def _year_text(day: Column | str) -> Column:
+    year = F.year(day)
+    return F.when(year.between(0, 999), F.lpad(year.cast("string"), 4, "0")).otherwise(year.cast("string"))
+
+
 def _two_digits(number: Column) -> Column:
     return F.lpad(number.cast("string"), 2, "0")

@@ -18,6 +18,7 @@ from tillhouse.session import checkpointed
 
 MAX_FAILURES = 5
 LOCK_MINUTES = 15
+LOCK_STATE = ("failed_attempts", "locked_until")
 
 
 def resolve_identifiers(events: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -103,20 +104,19 @@ def login_outcomes(decided: DataFrame) -> DataFrame:
         "seq",
         "username",
         F.when(outcome == "locked_out", "failed").otherwise(outcome).alias("outcome"),
-        *(F.when(outcome != "invalid", F.col(name)).alias(name) for name in ("failed_attempts", "locked_until")),
+        *(F.when(outcome != "invalid", F.col(name)).alias(name) for name in LOCK_STATE),
     )
 
 
 def closing_locks(decided: DataFrame) -> DataFrame:
-    """Each username's count and lock after its last decided event, and that event's ``seq``."""
+    """Each username's count and lock after its last decided event, whose ``seq`` is its ``last_seq``."""
     return decided.groupBy("username").agg(
-        F.max("seq").alias("seq"), *(F.max_by(name, "seq").alias(name) for name in ("failed_attempts", "locked_until"))
+        F.max("seq").alias("last_seq"), *(F.max_by(name, "seq").alias(name) for name in LOCK_STATE)
     )
 
 
 def with_locks(accounts: DataFrame, locks: DataFrame) -> DataFrame:
     """The accounts with the result of :func:`closing_locks` in place of their stored count and lock."""
-    state = ["failed_attempts", "locked_until"]
-    merged = accounts.join(locks.select("username", F.struct(*state).alias("lock")), "username", "left")
-    current = F.coalesce("lock", F.struct(*state))
-    return merged.withColumns({name: current[name] for name in state}).select(*accounts.columns)
+    merged = accounts.join(locks.select("username", F.struct(*LOCK_STATE).alias("lock")), "username", "left")
+    current = F.coalesce("lock", F.struct(*LOCK_STATE))
+    return merged.withColumns({name: current[name] for name in LOCK_STATE}).select(*accounts.columns)

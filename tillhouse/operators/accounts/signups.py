@@ -38,12 +38,8 @@ def admit_blog_signups(events: DataFrame, accounts: DataFrame) -> DataFrame:
     signups = logged(events, "signup", "ts", *cleaned, "password_given", "confirm_ok").select(
         "seq", "ts", *UNIQUE_FIELDS, fault.alias("outcome")
     )
-    claims = signups.where(F.col("outcome").isNull()).drop("outcome")
-    for field in UNIQUE_FIELDS:
-        claims = lookup(claims, accounts.select(field, F.lit(True).alias(f"stored_{field}")).distinct(), field)
-    clashes = F.coalesce(*(f"stored_{field}" for field in UNIQUE_FIELDS), F.lit(False))
-    claims = claims.select("seq", "ts", *UNIQUE_FIELDS, clashes.alias("clashes"), clashes.alias(ASSUMED))
-    settled = settle_claims(claims, UNIQUE_FIELDS, _signup_judge, _with_earlier_clash)
+    claims = _screened(signups.where(F.col("outcome").isNull()).drop("outcome"), accounts)
+    settled = settle_claims(claims.withColumn(ASSUMED, F.lit(False)), UNIQUE_FIELDS, _judge, _with_earlier_clash)
 
     founder = settled.where("accepted").agg(F.min("seq")).first()[0] if accounts.isEmpty() else None
     outcome = F.when(F.col("accepted"), "accepted").otherwise("taken").alias("outcome")
@@ -99,7 +95,17 @@ def without_deleted(users: DataFrame, decided: DataFrame) -> DataFrame:
     return users.join(deletions, "username", "left").where(remains).select(*users.columns).drop("seq")
 
 
-def _signup_judge() -> Callable[..., tuple]:
+def _screened(claims: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add ``accepted`` where order plays no part: false on a clash with an account, true without any rival."""
+    screened = claims
+    for field in UNIQUE_FIELDS:
+        users = stacked(claims.select(field, "seq"), accounts.select(field))
+        standing = F.when(F.count("seq") < F.count("*"), False).when(F.count("*") == 1, True)
+        screened = lookup(screened, users.groupBy(field).agg(standing.alias(f"free_{field}")), field)
+    return screened.select(*claims.columns, (F.col("free_username") & F.col("free_email")).alias("accepted"))
+
+
+def _judge(_slice: tuple) -> Callable[..., tuple]:
     usernames, emails = set(), set()
 
     def decide(username: str, email: str, clashes: bool) -> tuple[bool]:
@@ -113,10 +119,10 @@ def _signup_judge() -> Callable[..., tuple]:
 
 
 def _with_earlier_clash(decided: DataFrame) -> DataFrame:
-    """Add whether each sign-up clashes with a stored account or with one admitted in an earlier slice."""
+    """Add whether each sign-up clashes with one admitted in an earlier slice."""
     reviewed = decided
     for field in UNIQUE_FIELDS:
         taken = decided.where("accepted").groupBy(field).agg(F.min(SLICE).alias(f"{field}_slice"))
         reviewed = lookup(reviewed, taken, field)
     taken_earlier = F.least(*(f"{field}_slice" for field in UNIQUE_FIELDS), SLICE) < F.col(SLICE)
-    return reviewed.withColumn(ACTUAL, F.col("clashes") | taken_earlier)
+    return reviewed.withColumn(ACTUAL, taken_earlier)

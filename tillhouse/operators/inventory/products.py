@@ -7,6 +7,7 @@ each form against the table as the forms before it left it, so a freed SKU can p
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,18 +94,25 @@ def decide_in_order(products: DataFrame, forms: DataFrame) -> DataFrame:
     stored_id = F.col("product_id").cast("string")
     claimant = F.when(is_create, F.concat(F.lit("form "), "seq")).otherwise(stored_id)
     holders = products.select("sku", stored_id.alias("claimant"))
-    claims = having(checked, "ok").withColumn("claimant", claimant)
-    settled = settle_claims(
-        lookup(claims, holders.withColumnRenamed("claimant", ASSUMED), "sku"),
-        ["claimant", "sku"],
-        _sku_judge,
-        lambda decided: _with_earlier_holder(decided, holders),
-    )
+    claims = _screened(having(checked, "ok").withColumn("claimant", claimant), holders)
+    settled = settle_claims(claims, ["claimant", "sku"], _sku_judge, partial(_with_earlier_holder, holders=holders))
     judged = settled.withColumn("outcome", F.when(F.col("accepted"), "ok").otherwise("sku_taken"))
     return judged.select(*typed.columns).unionByName(checked.where(F.col("outcome") != "ok"))
 
 
-def _sku_judge() -> Callable[..., tuple]:
+def _screened(claims: DataFrame, holders: DataFrame) -> DataFrame:
+    """Accept at once all claims of those who never want or hold a SKU that another does, and add the stored holder."""
+    interests = stacked(claims.select("sku", "claimant").dropna(), holders.withColumn(ASSUMED, F.col("claimant")))
+    rivalries = interests.groupBy("sku").agg(
+        (F.min("claimant") != F.max("claimant")).alias("is_contested"), F.max(ASSUMED).alias(ASSUMED)
+    )
+    contested = checkpointed(rivalries.where("is_contested").drop("is_contested"))
+    rivals = interests.join(contested, "sku", "left_semi").select("claimant", F.lit(True).alias("has_rival")).distinct()
+    marked = lookup(lookup(claims, contested, "sku"), rivals, "claimant")
+    return marked.select(*claims.columns, ASSUMED, F.when(F.col("has_rival").isNull(), True).alias("accepted"))
+
+
+def _sku_judge(_slice: tuple) -> Callable[..., tuple]:
     """Grants a SKU unless its last taker still has it. A delete claims no SKU, and so frees its own."""
     last_taker, sku_of = {}, {}
 

@@ -6,18 +6,18 @@ from a stock of 5, taking 3, 3 and 2 ends at 0, not at -3.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.keyed import lookup
-from tillhouse.operators.ordering.settling import ACTUAL, ASSUMED, settle, walk
+from tillhouse.operators.ordering.settling import ACTUAL, ASSUMED, SETTLE_SLICE_FACTOR, in_order, settle, walk
 from tillhouse.operators.ordering.slices import SLICE, find_slices
+from tillhouse.session import checkpointed
 
 # The outcome of an event at or below the last ``seq`` applied for its key.
 LATE = "late"
@@ -25,7 +25,7 @@ LATE = "late"
 
 @dataclass(frozen=True)
 class Rule:
-    """How the events of one key change its state. Batch jobs and streams share rules.
+    """How the events of one key change its state.
 
     Attributes:
         key: The column whose values have independent states.
@@ -58,20 +58,30 @@ class Rule:
         return ", ".join(f"{name} {kind}" for name, kind in self.state.items())
 
 
+class _Trial(NamedTuple):
+    """One walk of a slice. It was ``idle`` if all its events left the same state."""
+
+    opened: tuple
+    closed: tuple
+    idle: bool
+    drift: int
+
+
 def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> DataFrame:
     """Add to each event its ``outcome`` and the state after it. Copies of an event count once.
 
     ``opening`` has the key and its state before the log. Ordinary keys take one shuffle and one
-    pass. Busy keys are cut into slices that are settled in parallel.
+    pass. Busy keys are cut into slices that are walked side by side, each from a guess at its
+    opening state, until every guess has proved right.
     """
-    slicing = find_slices(events, [rule.key], [F.col("seq")])
+    slicing = find_slices(events, [rule.key], [F.col("seq")], SETTLE_SLICE_FACTOR if rule.tally_by else 1)
     ordinary = events.where(~slicing.is_busy) if slicing else events
-    decided = _decide(_opened(ordinary, rule, opening), rule, [rule.key])
+    decided = _decide(in_order(_opened(ordinary, rule, opening), [rule.key]), rule, [rule.key], {})
     if slicing:
         # At most one row per busy key, and there are fewer of those than slices.
         busy_opening = None if opening is None else F.broadcast(opening.where(slicing.is_busy))
         busy = _opened(slicing.label(events.where(slicing.is_busy)), rule, busy_opening)
-        settled = settle(busy, partial(_decide, rule=rule, by=[rule.key, SLICE]), partial(_review, rule=rule))
+        settled = _settle_with_tallies(busy, rule) if rule.tally_by else _settle_states(busy, rule)
         decided = decided.unionByName(settled.drop(SLICE))
     return decided.where(F.col("outcome") != LATE).drop(ASSUMED)
 
@@ -86,14 +96,16 @@ def _opened(events: DataFrame, rule: Rule, opening: DataFrame | None) -> DataFra
     return events.withColumn(ASSUMED, assumed).drop(*rule.key_state)
 
 
-def _decide(events: DataFrame, rule: Rule, by: list[str]) -> DataFrame:
+def _decide(events: DataFrame, rule: Rule, by: list[str], openings: Mapping[tuple, tuple]) -> DataFrame:
+    """Walk sorted groups of events, each from its entry in ``openings`` or else from what it assumes."""
     inputs = ["seq", ASSUMED, *([rule.tally_by] if rule.tally_by else []), *rule.inputs]
-    judge = partial(_tallying_judge if rule.tally_by else _judge, rule.step)
-    return walk(events, by, inputs, f"outcome string, {rule.state_schema}", judge)
+    judge, step = _tallying_judge if rule.tally_by else _judge, rule.step
+    outputs = f"outcome string, {rule.state_schema}"
+    return walk(events, by, inputs, outputs, lambda group: judge(step, openings.get(group)))
 
 
-def _judge(step: Callable[..., tuple]) -> Callable[..., tuple]:
-    last_seq = state = None
+def _judge(step: Callable[..., tuple], state: tuple | None) -> Callable[..., tuple]:
+    last_seq = None
 
     def decide(seq: int, assumed: tuple, *inputs) -> tuple:
         nonlocal last_seq, state
@@ -104,9 +116,8 @@ def _judge(step: Callable[..., tuple]) -> Callable[..., tuple]:
     return decide
 
 
-def _tallying_judge(step: Callable[..., tuple]) -> Callable[..., tuple]:
-    last_seq = state = None
-    tallies = {}
+def _tallying_judge(step: Callable[..., tuple], state: tuple | None) -> Callable[..., tuple]:
+    last_seq, tallies = None, {}
 
     def decide(seq: int, assumed: tuple, owner, *inputs) -> tuple:
         nonlocal last_seq, state
@@ -119,55 +130,69 @@ def _tallying_judge(step: Callable[..., tuple]) -> Callable[..., tuple]:
     return decide
 
 
-def _review(decided: DataFrame, rule: Rule) -> DataFrame:
-    """Add the state that each event's slice opens with, going by the decisions so far."""
-    part = F.struct(rule.key, SLICE)
-    before = F.struct(*(F.col(ASSUMED)[name].alias(name) for name in rule.key_state))
-    after = F.struct(*rule.key_state)
-    trials = decided.groupBy(part.alias("_part")).agg(
-        F.min_by(before, "seq").alias("opened"),
-        F.max_by(after, "seq").alias("closed"),
-        F.bool_and(before == after).alias("idle"),
-        F.sum(F.when(F.col("outcome") != LATE, F.expr(rule.drift or "0"))).alias("drift"),
+def _settle_states(busy: DataFrame, rule: Rule) -> DataFrame:
+    """Settle slices that hand on one small state each. The events are sorted once and then only read."""
+    by = [rule.key, SLICE]
+    events = checkpointed(in_order(busy, by))
+    unsettled, openings, trials = events, {}, {}
+    while True:
+        trials |= _trials(_decide(unsettled, rule, by, openings), rule, openings)
+        openings = dict(_chain(trials, rule))
+        stale = [number for (key, number), trial in trials.items() if trial.opened != openings[key, number]]
+        if not stale:
+            return _decide(events, rule, by, openings)
+        unsettled = events.where(F.col(SLICE).isin(stale))
+
+
+def _settle_with_tallies(busy: DataFrame, rule: Rule) -> DataFrame:
+    """Settle slices that also hand on tallies. Those can be many, so they travel by join."""
+    by, tally = [rule.key, SLICE], list(rule.state)[-1]
+    part, share = F.struct(*by), F.struct(*by, rule.tally_by)
+
+    def review(decided: DataFrame) -> DataFrame:
+        schema = decided.select(part.alias("_part"), F.struct(*rule.key_state).alias("_opening")).schema
+        openings = decided.sparkSession.createDataFrame(list(_chain(_trials(decided, rule, {}), rule)), schema)
+        closing = decided.groupBy(*by, rule.tally_by).agg(F.max_by(tally, "seq").alias(tally))
+        previous = F.lag(tally).over(Window.partitionBy(rule.key, rule.tally_by).orderBy(SLICE))
+        handed_on = closing.select(share.alias("_share"), previous.alias("_tally")).where(F.col("_tally") != 0)
+        # One opening per slice, which ``MAX_SLICES`` bounds.
+        opened = decided.withColumns({"_part": part, "_share": share}).join(F.broadcast(openings), "_part")
+        actual = F.struct("_opening.*", or_zero("_tally").alias(tally))
+        return lookup(opened, handed_on, "_share").withColumn(ACTUAL, actual)
+
+    return settle(busy, lambda events: _decide(in_order(events, by), rule, by, {}), review)
+
+
+def _trials(decided: DataFrame, rule: Rule, openings: Mapping[tuple, tuple]) -> dict[tuple, _Trial]:
+    """What walking each slice showed, by key and slice."""
+    state = rule.key_state
+    summaries = decided.groupBy(rule.key, SLICE).agg(
+        F.struct(*(F.min_by(F.col(ASSUMED)[name], "seq") for name in state)),
+        F.struct(*(F.max_by(name, "seq") for name in state)),
+        F.min(F.xxhash64(*state)) == F.max(F.xxhash64(*state)),
+        F.sum(F.when(F.col("outcome") != LATE, F.expr(rule.drift or "0"))),
     )
-    openings = decided.sparkSession.createDataFrame(
-        list(_chain(trials.collect(), rule)),
-        StructType([trials.schema["_part"], trials.schema["closed"]]),
-    )
-    # One row per slice, which ``MAX_SLICES`` bounds.
-    reviewed = decided.withColumn("_part", part).join(F.broadcast(openings.toDF("_part", "_opening")), "_part")
-    actual = [F.col("_opening")[name].alias(name) for name in rule.key_state]
-    if rule.tally_by:
-        reviewed = _with_earlier_tally(reviewed, decided, rule)
-        actual.append(or_zero("_tally").alias(list(rule.state)[-1]))
-    return reviewed.select(*decided.columns, F.struct(*actual).alias(ACTUAL))
-
-
-def _with_earlier_tally(rows: DataFrame, decided: DataFrame, rule: Rule) -> DataFrame:
-    """Add ``_tally``: the count that the row's owner reached in its previous slice."""
-    owner = [rule.key, rule.tally_by]
-    closing = decided.groupBy(*owner, SLICE).agg(F.max_by(list(rule.state)[-1], "seq").alias("_tally"))
-    previous = F.lag("_tally").over(Window.partitionBy(*owner).orderBy(SLICE))
-    handed_on = closing.select(F.struct(*owner, SLICE).alias("_owner"), previous.alias("_tally"))
-    owned = rows.withColumn("_owner", F.struct(*owner, SLICE))
-    return lookup(owned, handed_on.where(F.col("_tally") != 0), "_owner")
+    return {
+        (key, number): _Trial(openings.get((key, number), tuple(assumed)), tuple(closed), idle, drift)
+        for key, number, assumed, closed, idle, drift in summaries.collect()
+    }
 
 
-def _chain(trials: list[Row], rule: Rule) -> Iterator[tuple]:
-    """Hand each key's state along its slices.
+def _chain(trials: Mapping[tuple, _Trial], rule: Rule) -> Iterator[tuple[tuple, tuple]]:
+    """Hand each key's state along its slices, giving the state that each should open with.
 
     A slice that was walked from the right state gives its exact closing state. For any other the
-    closing state is guessed, so that the slices after it need not wait for it.
+    closing state is guessed, so that the slices after it need not wait for it: a level moves by
+    its drift, a state that has come to rest stays, and any other ends as it did in the trial.
     """
     reached = {}
-    for trial in sorted(trials, key=lambda row: row["_part"][SLICE]):
-        key = trial["_part"][rule.key]
-        state, resting = reached.get(key, (tuple(trial.opened), False))
-        yield trial["_part"], state
-        if state == tuple(trial.opened):
-            reached[key] = tuple(trial.closed), trial.idle
+    for (key, number), trial in sorted(trials.items(), key=lambda entry: entry[0][1]):
+        state, resting = reached.get(key, (trial.opened, False))
+        yield (key, number), state
+        if state == trial.opened:
+            reached[key] = trial.closed, trial.idle
         elif rule.drift:
             ran_out = trial.closed[0] > trial.opened[0] + trial.drift
             reached[key] = (max(state[0] + trial.drift, trial.closed[0] if ran_out else 0),), False
         elif not (resting or trial.idle):
-            reached[key] = tuple(trial.closed), False
+            reached[key] = trial.closed, False

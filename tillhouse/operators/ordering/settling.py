@@ -3,8 +3,8 @@
 Each slice is walked in ``seq`` order from an assumption about what the earlier slices left behind.
 The assumptions are then compared with what those slices really decided, and the slices that assumed
 wrongly are walked again. The first slice assumes nothing, so every pass settles at least one more,
-and the end result is that of a single walk through the log. Decisions seldom reach far, so a few
-passes usually suffice.
+and the end result is that of a single walk through the log. A few passes suffice unless one decision
+keeps changing those far behind it.
 """
 
 from __future__ import annotations
@@ -24,15 +24,23 @@ from tillhouse.session import checkpointed
 ASSUMED = "_assumed"
 ACTUAL = "_actual"
 
-# Called at the start of a group; the result takes one row's inputs and returns its outputs.
-Judge = Callable[[], Callable[..., tuple]]
+# A pass of ``settle`` costs several shuffles, so its slices are this many times the smallest size.
+SETTLE_SLICE_FACTOR = 3
+
+# Called with a group's key as it starts; the result takes one row's inputs and returns its outputs.
+Judge = Callable[[tuple], Callable[..., tuple]]
+
+
+def in_order(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's rows together in one partition, by ``seq``."""
+    return rows.repartition(*by).sortWithinPartitions(*by, "seq")
 
 
 def walk(rows: DataFrame, by: Sequence[str], inputs: Sequence[str], outputs: str, judge: Judge) -> DataFrame:
-    """Show each group's rows to a fresh judge in ``seq`` order, and add its ``outputs`` (as DDL).
+    """Show each group of rows that are :func:`in_order` to a fresh judge, and add its ``outputs`` (as DDL).
 
-    Spark shuffles and sorts; the rows then stream through in Arrow batches, so a group is never
-    held in memory. A struct column reaches the judge as a tuple.
+    The rows stream through in Arrow batches, so a group is never held in memory. A struct column
+    reaches the judge as a tuple.
     """
     added = StructType.fromDDL(outputs)
     fields = list(to_arrow_schema(added))
@@ -43,15 +51,14 @@ def walk(rows: DataFrame, by: Sequence[str], inputs: Sequence[str], outputs: str
             decisions = []
             for group, values in zip(_tuples(batch.select(by).columns), _tuples(batch.select(inputs).columns)):
                 if group != current:
-                    current, decide = group, judge()
+                    current, decide = group, judge(group)
                 decisions.append(decide(*values))
             for field, column in zip(fields, zip(*decisions)):
                 batch = batch.append_column(field, pa.array(column, field.type))
             if decisions:
                 yield batch
 
-    in_order = rows.repartition(*by).sortWithinPartitions(*by, "seq")
-    return in_order.mapInArrow(decide_batches, StructType(rows.schema.fields + added.fields))
+    return rows.mapInArrow(decide_batches, StructType(rows.schema.fields + added.fields))
 
 
 def settle(
@@ -60,32 +67,35 @@ def settle(
     """Decide rows that carry ``SLICE`` and ``ASSUMED`` until ``review`` adds an equal ``ACTUAL`` to all."""
     decided = checkpointed(decide(sliced))
     while True:
-        reviewed = review(decided)
+        reviewed = checkpointed(review(decided).select(*decided.columns, ACTUAL))
         mistaken = reviewed.where(~F.col(ASSUMED).eqNullSafe(F.col(ACTUAL)))
         stale = [row[SLICE] for row in mistaken.select(SLICE).distinct().collect()]
         if not stale:
-            return decided
+            return reviewed.drop(ACTUAL)
         is_stale = F.col(SLICE).isin(stale)
         corrected = reviewed.where(is_stale).withColumn(ASSUMED, F.col(ACTUAL)).select(*sliced.columns)
-        decided = checkpointed(decided.where(~is_stale).unionByName(decide(corrected)))
+        decided = reviewed.where(~is_stale).drop(ACTUAL).unionByName(checkpointed(decide(corrected)))
 
 
 def settle_claims(
     claims: DataFrame, inputs: Sequence[str], judge: Judge, review: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Add ``accepted`` to claims that compete across keys, such as for unique names.
+    """Fill in ``accepted`` where it is null, for claims that compete across keys, such as for unique names.
 
-    No key separates such claims, so the whole log is sliced by ``seq``. ``ASSUMED`` starts as what
+    No key separates such claims, so they are sliced by ``seq`` alone. ``ASSUMED`` starts as what
     held before the log. A judge's memory is limited to one slice.
     """
     claims = checkpointed(claims)
+    contested = claims.where(F.col("accepted").isNull()).drop("accepted")
 
     def decide(rows: DataFrame) -> DataFrame:
-        return walk(rows, [SLICE], [*inputs, ASSUMED], "accepted boolean", judge)
+        return walk(in_order(rows, [SLICE]), [SLICE], [*inputs, ASSUMED], "accepted boolean", judge)
 
-    if slicing := find_slices(claims, [], [F.col("seq")]):
-        return settle(slicing.label(claims), decide, review).drop(SLICE, ASSUMED)
-    return checkpointed(decide(claims.withColumn(SLICE, F.lit(0))).drop(SLICE, ASSUMED))
+    if slicing := find_slices(contested, [], [F.col("seq")], SETTLE_SLICE_FACTOR):
+        settled = settle(slicing.label(contested), decide, review)
+    else:
+        settled = checkpointed(decide(contested.withColumn(SLICE, F.lit(0))))
+    return claims.dropna(subset="accepted").unionByName(settled.drop(SLICE)).drop(ASSUMED)
 
 
 def _tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:

@@ -20,7 +20,7 @@ SLICE = "_slice"
 
 # A key with fewer rows than this is not worth cutting.
 MIN_ROWS_SETTING = "spark.tillhouse.slice.minRows"
-DEFAULT_MIN_ROWS = 50_000
+DEFAULT_MIN_ROWS = 100_000
 
 SLICES_PER_PARTITION = 2
 MAX_SLICES = 20_000
@@ -48,15 +48,16 @@ class Slicing:
         return rows.drop("_place")
 
 
-def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Slicing | None:
+def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column], factor: int = 1) -> Slicing | None:
     """Plan slices for the keys ``by`` along the ascending ``order``; None if no key needs any.
 
-    Without keys the whole table is one ordered group. This reads the key and order columns twice.
+    A slice is half a shuffle partition, but at least ``factor`` times the smallest size. Without keys
+    the whole table is one ordered group. This counts the rows and, if they are many, samples them.
     """
     settings = rows.sparkSession.conf
     total = rows.count()
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-    slice_rows = max(int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), -(-total // slices))
+    slice_rows = max(factor * int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), -(-total // slices))
     if total <= slice_rows:
         return None
 

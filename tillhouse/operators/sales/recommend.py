@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
@@ -23,8 +23,8 @@ from tillhouse.session import checkpointed
 # The taste of all customers counts as this many purchases of each, which steadies short histories.
 COMMON_TASTE_PURCHASES = 3
 
-# A shelf is a category or, with ``overall`` set, the whole range. Every product is on two.
-SHELF = "shelf"
+# Every product is on two shelves: that of its category, known by a hash, and this one for the whole range.
+WHOLE_RANGE = 0
 
 
 @dataclass(frozen=True)
@@ -42,67 +42,84 @@ def backtest_offers(sales: DataFrame, count: int = 5, held_out: int = HELD_OUT_M
     """
     known = sales.dropna(subset=["customer_id", "product", "sale_date"]).withColumn("month", period("month"))
     is_later = F.col("month").isin(latest_months(known, held_out))
-    candidates = checkpointed(offer_candidates(known.where(~is_later), count))
-    offers = stacked(
-        best_offers(candidates, count).withColumn("method", F.lit("model")),
-        best_offers(candidates.where(F.col("overall")), count).withColumn("method", F.lit("baseline")),
+    history = checkpointed(
+        known.groupBy("customer_id", "product").agg(
+            F.count_if(~is_later).alias("purchases"), F.bool_or(is_later).alias("is_hit")
+        )
     )
-    bought = known.where(is_later).select("customer_id", "product", F.lit(True).alias("is_hit")).distinct()
-    tested = checkpointed(offers.join(bought, ["customer_id", "product"], "left").fillna({"is_hit": False}))
+    purchases = history.where(F.col("purchases") > 0).drop("is_hit")
+    candidates = offer_candidates(purchases, product_shelves(known.where(~is_later), purchases), count)
+    hits = history.where("is_hit").drop("purchases")
+    tested = checkpointed(best_offers(candidates, count).join(hits, ["customer_id", "product"], "left"))
+    is_hit, is_offered = F.col("is_hit").isNotNull(), F.col("rank") <= count
     return Backtest(
-        offers=tested.where(F.col("method") == "model").select("customer_id", "rank", "product", "is_hit"),
-        hits=tested.groupBy("method").agg(F.count("*").alias("offers"), F.count_if("is_hit").alias("hits")),
+        offers=tested.where(is_offered).select("customer_id", "rank", "product", is_hit.alias("is_hit")),
+        hits=tested.agg(
+            F.count_if(is_offered & is_hit).alias("model"), F.count_if(F.col("is_popular") & is_hit).alias("baseline")
+        ),
     )
 
 
-def offer_candidates(sales: DataFrame, count: int) -> DataFrame:
-    """The ``count`` most popular unbought products of each of a customer's shelves, with a ``score``."""
-    purchases = checkpointed(sales.groupBy("customer_id", "product").agg(F.count("*").alias("purchases")))
-    shelves = checkpointed(_shelves(sales, purchases))
-    bought = checkpointed(purchases.join(shelves, "product").select("customer_id", SHELF, "place", "purchases"))
-    tastes = bought.groupBy("customer_id", SHELF).agg(F.sum("purchases").alias("taste"))
-
-    sizes = shelves.groupBy(SHELF).agg(F.sum("buyers").alias("shelf_buyers"))
-    all_buyers = purchases.agg(F.count("*")).scalar()
-    free = _first_free_places(bought, tastes, count).join(tastes, ["customer_id", SHELF])
-    offered = lookup(free, lookup(shelves, sizes, SHELF, "inner"), [SHELF, "place"], "inner")
-    overall = F.col(SHELF).overall
-    own_taste = F.when(~overall, F.col("taste") / F.col("shelf_buyers"))
-    score = F.col("buyers") * (or_zero(own_taste) + COMMON_TASTE_PURCHASES / all_buyers)
-    return offered.select("customer_id", "product", overall.alias("overall"), score.alias("score"))
-
-
-def best_offers(candidates: DataFrame, count: int) -> DataFrame:
-    """Each customer's ``count`` best products with their ``rank``, ties by name."""
-    scored = candidates.repartition("customer_id").groupBy("customer_id", "product").agg(F.max("score").alias("score"))
-    return _first(scored, ["customer_id"], [F.desc("score"), F.col("product")], count).drop("score")
-
+def product_shelves(sales: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Every product's ``place`` by buyers, overall and in the category under which it mostly sells.
 
-def _shelves(sales: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Every product's ``place`` by buyers, overall and in the category under which it mostly sells."""
+    ``share`` is its part of that shelf's buyers, and ``overall_share`` its part of all buyers.
+    """
     listings = sales.groupBy("product", "category").agg((-F.count("category")).alias("rarity"))
     usual = first_per_key(listings, "product", order=["rarity", "category"])
-    both = F.array(
-        F.struct(F.lit(False).alias("overall"), "category"),
-        F.struct(F.lit(True).alias("overall"), F.lit("").alias("category")),
-    )
     products = purchases.groupBy("product").agg(F.count("*").alias("buyers")).join(usual, "product")
-    shelved = checkpointed(products.select("product", "buyers", F.explode(both).alias(SHELF)))
-    return Timeline.of(shelved, SHELF, [-F.col("buyers"), "product"]).with_rank("place").rows
+    both = F.array(F.xxhash64("category").bitwiseOR(1), F.lit(WHOLE_RANGE))
+    shelved = checkpointed(products.select("product", "buyers", F.explode(both).alias("shelf")))
 
+    buyers = F.col("buyers")
+    placed = Timeline.of(shelved, "shelf", [-buyers, "product"]).with_rank("place").rows
+    sizes = shelved.groupBy("shelf").agg(F.sum(buyers).alias("shelf_buyers"))
+    all_buyers = shelved.where(F.col("shelf") == WHOLE_RANGE).agg(F.sum(buyers)).scalar()
+    shares = {"share": buyers / F.col("shelf_buyers"), "overall_share": buyers / all_buyers}
+    return checkpointed(lookup(placed, sizes, "shelf").withColumns(shares).select("shelf", "place", "product", *shares))
 
-def _first_free_places(bought: DataFrame, tastes: DataFrame, count: int) -> DataFrame:
-    """The lowest ``count`` places on each of a customer's shelves that they have not bought."""
-    visit = ["customer_id", SHELF]
-    # A stop without a place closes each shelf, so that the gap after the last purchase is seen too.
-    stops = stacked(bought.select(*visit, "place"), tastes.select(*visit))
-    place = F.col("place")
-    gaps = Timeline.of(stops, visit, [place.isNull(), place]).with_previous("before", place).rows
-    first, last = or_zero("before") + 1, F.least(or_zero("before") + count, place - 1)
-    free = gaps.where(first <= last).select(*visit, F.explode(F.sequence(first, last)).alias("place"))
-    return _first(free, visit, [place], count).drop("rank")
+
+def offer_candidates(purchases: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """The ``count`` most popular unbought products of each of a customer's shelves, with a ``score``."""
+    visit, place = ["customer_id", "shelf"], F.col("place")
+    bought = purchases.join(shelves, "product").select(*visit, "place", "purchases")
+    visits = bought.groupBy(*visit).agg(
+        F.sum("purchases").alias("taste"), (F.count("*") + count).alias("reach"), F.min(place).alias("best_place")
+    )
+    visits = checkpointed(visits)
+    top_is_free = F.col("best_place") > count
+    free = stacked(
+        visits.where(top_is_free).withColumn("place", F.explode(F.sequence(F.lit(1), F.lit(count)))),
+        _first_free_places(bought, visits.where(~top_is_free), count),
+    )
+    is_popular = F.col("shelf") == WHOLE_RANGE
+    own_taste = F.when(~is_popular, F.col("taste") * F.col("share"))
+    score = or_zero(own_taste) + COMMON_TASTE_PURCHASES * F.col("overall_share")
+    offered = free.join(shelves, ["shelf", "place"])
+    return offered.select("customer_id", "product", is_popular.alias("is_popular"), score.alias("score"))
 
 
-def _first(rows: DataFrame, by: list[str], order: list[Column], count: int) -> DataFrame:
-    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
-    return ranked.where(F.col("rank") <= count).withColumn("rank", F.col("rank").cast("bigint"))
+def best_offers(candidates: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best and ``count`` most popular candidates, with their ``rank`` by score.
+
+    A customer has ``count`` candidates per category, however much they buy, so the window is small.
+    """
+    scored = (
+        candidates.repartition("customer_id")
+        .groupBy("customer_id", "product")
+        .agg(F.max("score").alias("score"), F.bool_or("is_popular").alias("is_popular"))
+    )
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product"))
+    ranked = scored.withColumn("rank", rank.cast("bigint")).drop("score")
+    return ranked.where((F.col("rank") <= count) | F.col("is_popular"))
+
+
+def _first_free_places(bought: DataFrame, visits: DataFrame, count: int) -> DataFrame:
+    """The lowest ``count`` unbought places of each visit to a shelf. They all lie within its ``reach``."""
+    visit, place = ["customer_id", "shelf"], F.col("place")
+    in_reach = bought.join(visits, visit).where(place <= F.col("reach"))
+    # A last stop just out of reach closes the gap after the last purchase.
+    stops = stacked(in_reach, visits.withColumn("place", F.col("reach") + 1)).select(*visit, "taste", "place")
+    gaps = Timeline.of(checkpointed(stops), visit, [place]).with_rank("stop").with_previous("before", place).rows
+    first, last = or_zero("before") + 1, F.least(place - 1, F.col("stop") - 1 + count)
+    return gaps.where(first <= last).select(*visit, "taste", F.explode(F.sequence(first, last)).alias("place"))

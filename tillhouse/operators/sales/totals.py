@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.numbers import MONEY, money_sum, or_zero, ratio
-from tillhouse.functions.times import month_label, quarter_label
+from tillhouse.functions.times import month_label, month_name, quarter_label, weekday_name
 from tillhouse.session import checkpointed
 
-# The additive measures and how to total them further. ``sales`` counts ids, ``transactions`` rows.
+# The measures that can be totalled further. ``sales`` counts ids, ``transactions`` rows.
 MEASURES = ("revenue", "quantity", "sales", "transactions", "price_sum", "prices")
 
 
@@ -30,10 +30,10 @@ def with_calendar(sales: DataFrame) -> DataFrame:
             "year": F.year(day).cast("bigint"),
             "month": F.month(day).cast("bigint"),
             "year_month": month_label(day),
-            "month_name": F.date_format(day, "MMMM"),
+            "month_name": month_name(F.month(day)),
             "quarter": F.quarter(day).cast("bigint"),
             "year_quarter": quarter_label(day),
-            "day_name": F.date_format(day, "EEEE"),
+            "day_name": weekday_name(F.weekday(day) + 1),
         }
     )
 

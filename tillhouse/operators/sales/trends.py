@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import percent_change, ratio
-from tillhouse.functions.times import month_label, quarter_label
+from tillhouse.functions.times import month_label, quarter_label, weekday_name
 from tillhouse.operators.sales.totals import avg_price, avg_transaction, period, totals_by
 
-WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 TREND_MONTHS = 3
 
 
@@ -72,7 +71,7 @@ def weekday_revenue(sales: DataFrame) -> DataFrame:
     """Revenue per day of the week; ``weekday`` runs from 1 for Monday to 7."""
     weekday = (F.weekday("sale_date") + 1).alias("weekday")
     return totals_by(sales, weekday).select(
-        F.col("weekday").cast("bigint"), F.element_at(F.lit(WEEKDAYS), F.col("weekday")).alias("day_name"), "revenue"
+        F.col("weekday").cast("bigint"), weekday_name(F.col("weekday")).alias("day_name"), "revenue"
     )
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio
+from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.operators.keyed import BEFORE_LOG, last_per_key, lookup, of_kind, stacked
 from tillhouse.operators.ordering.timeline import as_of
 from tillhouse.session import checkpointed
@@ -101,44 +101,52 @@ def judge_confirms(confirms: DataFrame) -> DataFrame:
 
 
 def opened_receipts(events: DataFrame) -> DataFrame:
-    """The checkouts by a built-in method under a reference, whatever the cart held; copies included."""
-    checkouts = with_built_in_rule(checkout_requests(events).drop("user_id"))
-    return checkouts.where(F.col("available") & F.col("reference").isNotNull()).drop("available")
-
-
-def settle_payments(events: DataFrame) -> DataFrame:
-    """Judge each confirmation against the latest receipt under its reference."""
-    receipts = opened_receipts(events).select("reference", "seq", "method", "confirm_rule")
-    addressed = as_of(confirm_requests(events), receipts, "reference", "receipt").withColumns(
-        {
-            "checkout_seq": F.col("receipt.seq"),
-            "method": F.col("receipt.method"),
-            "confirm_rule": F.col("receipt.confirm_rule"),
-            "code_spent": F.lit(False),
-        }
+    """A new receipt for each checkout by a built-in method under a reference, whatever its cart; copies included."""
+    checkouts = with_built_in_rule(checkout_requests(events)).where("available").dropna(subset="reference")
+    status = F.col("initial_status")
+    return checkouts.select(
+        "seq",
+        "ts",
+        "reference",
+        "method",
+        "confirm_rule",
+        status.alias("status"),
+        F.when(status == "success", F.col("ts")).alias("paid_at"),
+        *(F.lit(0).cast("bigint").alias(name) for name in ("attempts", "failures")),
     )
-    return judge_confirms(addressed.drop("receipt"))
 
 
-def final_receipts(events: DataFrame, settled: DataFrame) -> DataFrame:
-    """Every receipt, replaced ones too, with its last status, its order's status and when it was first paid."""
+def settle_payments(events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Judge each confirmation against the latest earlier receipt under its reference."""
+    terms = receipts.select("reference", "seq", "method", "confirm_rule", F.col("paid_at").isNotNull().alias("code_spent"))
+    addressed = as_of(confirm_requests(events), terms, "reference", "receipt")
+    receipt = {name: F.col("receipt")[name] for name in ("method", "confirm_rule", "code_spent")}
+    return judge_confirms(addressed.withColumns({"checkout_seq": F.col("receipt.seq"), **receipt}).drop("receipt"))
+
+
+def final_receipts(receipts: DataFrame, settled: DataFrame) -> DataFrame:
+    """The receipts after their settled confirmations, each with the status of its order."""
     succeeded = F.col("outcome") == "success"
     results = (
         settled.where(F.col("outcome").isin("success", "failed"))
         .groupBy(F.col("checkout_seq").alias("seq"))
-        .agg(F.max_by(succeeded, "seq").alias("ends_paid"), F.min_by("ts", F.when(succeeded, F.col("seq"))).alias("paid_at"))
-    )
-    ends_paid = F.col("ends_paid")
-    status = F.when(ends_paid, "success").when(~ends_paid, "failed").otherwise(F.col("initial_status"))
-    return opened_receipts(events).dropDuplicates(["seq"]).join(results, "seq", "left").select(
-        "seq",
-        "ts",
-        "reference",
-        "method",
-        status.alias("status"),
-        order_status(status).alias("order_status"),
-        F.when(F.col("initial_status") == "success", F.col("ts")).otherwise(F.col("paid_at")).alias("paid_at"),
+        .agg(
+            F.max_by(succeeded, "seq").alias("ends_paid"),
+            F.min_by("ts", F.when(succeeded, F.col("seq"))).alias("first_success"),
+            F.count("*").alias("new_attempts"),
+            F.count_if(~succeeded).alias("new_failures"),
+        )
     )
+    status = F.when(F.col("ends_paid"), "success").when(~F.col("ends_paid"), "failed").otherwise(F.col("status"))
+    changed = {
+        "status": status,
+        "order_status": order_status(status),
+        "paid_at": F.coalesce("paid_at", "first_success"),
+        **{name: F.col(name) + or_zero(f"new_{name}") for name in ("attempts", "failures")},
+    }
+    # Partitioned first, so that dropping the copies and the join share a shuffle.
+    merged = receipts.repartition("seq").distinct().join(results, "seq", "left")
+    return merged.withColumns(changed).select(*receipts.columns, "order_status")
 
 
 def payment_funnel(receipts: DataFrame) -> DataFrame:

@@ -21,6 +21,12 @@ def low_stock_report(spark: SparkSession, data_dir: str, threshold: int = report
     return reports.low_stock_list(*_current_stockroom(spark, data_dir), threshold)
 
 
+def stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every stock record after all counts, adjustments and sales, with the time of its last change."""
+    _, stock = _current_stockroom(spark, data_dir)
+    return stock
+
+
 def inventory_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product's gross margin on its recorded sales, and its rank in its category."""
     stored, forms = read_tables(spark, data_dir, "inventory_products", "inventory_forms")

@@ -40,10 +40,15 @@ SELECT seq, product_id, kind, ts,
     balance - coalesce(lag(balance) OVER (PARTITION BY product_id ORDER BY seq), stock_quantity) AS change, balance
 FROM balances"""
 
+STOCK_BALANCE = f"""
+SELECT product_id, coalesce(arg_max(balance, seq), p.stock_quantity) AS stock_quantity,
+    coalesce(arg_max(ts, seq), p.stock_updated_at) AS stock_updated_at
+FROM inventory_products p LEFT JOIN ({STOCK_LEDGER}) USING (product_id) WHERE p.stock_quantity IS NOT NULL
+GROUP BY product_id, p.stock_quantity, p.stock_updated_at"""
+
 _STOCKED = f"""{_REMAINING}, stocked AS (
-    SELECT remaining.*, coalesce(closing, stock_quantity, 0) AS quantity
-    FROM remaining
-    LEFT JOIN (SELECT product_id, arg_max(balance, seq) AS closing FROM ({STOCK_LEDGER}) GROUP BY ALL) USING (product_id))"""
+    SELECT remaining.*, coalesce(closing.stock_quantity, 0) AS quantity
+    FROM remaining LEFT JOIN ({STOCK_BALANCE}) closing USING (product_id))"""
 
 INVENTORY_REPORT = f"""
 WITH {_STOCKED}

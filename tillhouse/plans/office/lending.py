@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.keyed import of_kind, stacked
+from tillhouse.operators.keyed import key_lookup, logged, of_kind, stacked
 from tillhouse.operators.office import lending
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Output, append, remember, replace
@@ -42,6 +42,13 @@ def library_member_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return lending.member_loans(members, books, loans)
 
 
+def library_book_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each borrow and return the title and author of its book, showing the isbns that the library never had."""
+    entries = read_table(spark, data_dir, "console_entries")
+    named = key_lookup(lending.added_books(entries), logged(entries, ["borrow", "return"], "kind", "isbn"), "isbn")
+    return named.select("seq", "kind", "isbn", "found", "title", "author")
+
+
 def _replay_library(entries: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     books, members = lending.added_books(entries), lending.added_members(entries)
     return books, members, lending.open_loans(lending.decide_loans(entries, books, members))

@@ -22,3 +22,8 @@ SELECT seq, row_number() OVER (ORDER BY seq) AS position, name, marks,
     CASE WHEN marks >= 90 THEN 'Excellent' WHEN marks >= 75 THEN 'Very Good' WHEN marks >= 60 THEN 'Good'
         WHEN marks >= 40 THEN 'Needs Improvement' WHEN marks < 40 THEN 'Failed' END AS comment
 FROM (SELECT seq, name, {integer("marks")} AS marks FROM {logged("console_entries", "add_marks")})"""
+
+LIBRARY_BOOK_LOOKUP = f"""
+SELECT r.seq, r.kind, isbn, b.seq IS NOT NULL AS found, b.title, b.author
+FROM {logged("console_entries", "borrow", "return")} r LEFT JOIN {logged("console_entries", "add_book")} b USING (isbn)
+QUALIFY row_number() OVER (PARTITION BY r.seq ORDER BY b.seq) = 1"""

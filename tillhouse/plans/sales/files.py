@@ -60,6 +60,11 @@ def sales_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None)
     return output.read("sales")
 
 
+def sales_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every delivered sales file: its records, those without revenue, and its first fault if it has one."""
+    return load_sales_files(stored_files(spark, data_dir, "sales_csv")).files
+
+
 def sales_csv_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export every sale record as headed CSV, and return the rows as read back."""
     return _export(read_table(spark, data_dir, "sale_records"), out)

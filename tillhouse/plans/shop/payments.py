@@ -15,8 +15,9 @@ from tillhouse.sources.tables import read_table, read_tables
 def payment_settlement(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Settle each confirmation by its method's rule, and publish the final status of all ``receipts``."""
     events = read_table(spark, data_dir, "shop_events")
-    settled = payments.settle_payments(events)
-    Output(spark, out).publish(receipts=replace(payments.final_receipts(events, settled)))
+    receipts = payments.opened_receipts(events)
+    settled = payments.settle_payments(events, receipts)
+    Output(spark, out).publish(receipts=replace(payments.final_receipts(receipts, settled)))
     return settled.select("seq", "reference", "method", "outcome", "bank_ack", "anomaly")
 
 
@@ -31,7 +32,8 @@ def payment_method_rules(spark: SparkSession, data_dir: str, out: str | None = N
 def payment_method_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track by day and method how many payments succeed, fail or stay pending, and how fast they are paid."""
     events = read_table(spark, data_dir, "shop_events")
-    return payments.payment_funnel(payments.final_receipts(events, payments.settle_payments(events)))
+    receipts = payments.opened_receipts(events)
+    return payments.payment_funnel(payments.final_receipts(receipts, payments.settle_payments(events, receipts)))
 
 
 def payment_order_match(spark: SparkSession, data_dir: str) -> DataFrame:

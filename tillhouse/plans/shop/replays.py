@@ -23,7 +23,23 @@ def stock_reservation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_cart_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the carts still open at the end of the log, with their lines in order and their totals."""
-    return cart_totals(Trading(*read_tables(spark, data_dir, "shop_catalog", "shop_events")).carts)
+    return cart_totals(_trade_whole_log(spark, data_dir).carts)
+
+
+def checkout_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List what every checkout ordered, line by line in cart order."""
+    lines = in_cart_order(_trade_whole_log(spark, data_dir).order_lines)
+    return lines.select("checkout_seq", "user_id", "position", "product_id", "quantity", "line_total")
+
+
+def payment_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each order's receipt with its amount, final status and the details of its method as JSON."""
+    return receipts_of(_trade_whole_log(spark, data_dir).checkouts).withColumn("details", F.to_json("details"))
+
+
+def shop_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say what became of every cart request, restock, checkout and confirmation."""
+    return _trade_whole_log(spark, data_dir).outcomes
 
 
 def shop_closing_stock(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -76,6 +92,12 @@ def shop_catalog_merge(spark: SparkSession, data_dir: str, out: str | None = Non
     return _published_catalog(output).select("kind", "entry_id", "name", "price", "stock", "category_id", "created_at")
 
 
+def catalog_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every requested catalog change whether it is accepted, and if not, why."""
+    decided = decide_changes(*read_tables(spark, data_dir, "shop_events", "shop_catalog", "accounts"))
+    return decided.select("seq", "kind", "user_id", "category_id", "product_id", "outcome")
+
+
 def shop_platform_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run the whole shop: load its state, serve accounts, catalog, carts and payments in order, and save it.
 
@@ -106,5 +128,9 @@ def shop_platform_replay(spark: SparkSession, data_dir: str, out: str | None = N
     return output.read("journal")
 
 
+def _trade_whole_log(spark: SparkSession, data_dir: str) -> Trading:
+    return Trading(*read_tables(spark, data_dir, "shop_catalog", "shop_events"))
+
+
 def _published_catalog(output: Output) -> DataFrame:
     return output.read("categories").unionByName(output.read("products"))

@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.keyed import last_per_key
+from tillhouse.operators.keyed import delete_by_key, last_per_key, stacked
 from tillhouse.session import scratch_folder
 from tillhouse.sources.folders import Folder
 
@@ -69,7 +68,7 @@ def append(rows: DataFrame, file_format: FileFormat = FileFormat()) -> Change:
 
 
 def upsert(rows: DataFrame, key: str) -> Change:
-    """Each of ``rows`` takes the place of the table's row with the same key, or is added."""
+    """Each of ``rows`` takes the place of the table's row with the same non-null key, or is added."""
     return Change(rows, True, key=key)
 
 
@@ -109,14 +108,19 @@ class Output:
         """A table if it has been published, else ``default``."""
         return self.read(name) if name in self.tables else default
 
-    def read(self, name: str) -> DataFrame:
-        """A published table."""
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """A published table. Of an upserted one, ``keys`` can ask for some rows without merging the rest."""
         table = self._release["tables"][name]
         reader = self.spark.read.format(table["format"]).options(**table["options"])
-        reader = reader.schema(StructType.fromJson(table["schema"]))
-        if table["key"] is None:
+        schema, key = StructType.fromJson(table["schema"]), table["key"]
+        reader = reader.schema(schema)
+        if key is None or (keys is None and len(table["parts"]) == 1):
             return reader.load(self.paths(name))
-        return _newest_rows([reader.load(path) for path in self.paths(name)], table["key"])
+        parts = enumerate(self.paths(name))
+        versions = stacked(*(reader.load(path).withColumn("_part", F.lit(age)) for age, path in parts))
+        if keys is not None:
+            versions = versions.join(keys.select(key).distinct(), key, "left_semi")
+        return last_per_key(versions, key, order="_part").select(*schema.names)
 
     def unseen(self, rows: DataFrame, key: str = "seq", seen: str = "seen") -> DataFrame:
         """The input rows whose key no earlier release recorded in the table ``seen``.
@@ -149,7 +153,7 @@ class Output:
         rows, file_format = change.rows, change.file_format
         parts = self._release["tables"][name]["parts"] if change.keeps_earlier and name in self.tables else []
         if change.key and len(parts) >= MAX_UPSERT_PARTS:
-            rows, parts = _newest_rows([self.read(name), rows], change.key), []
+            rows, parts = delete_by_key(self.read(name), rows, change.key).unionByName(rows), []
         writer = rows.write.format(file_format.name).options(**file_format.options)
         writer.save(self.folder.path(f"{name}/{part}"))
         return {
@@ -159,10 +163,3 @@ class Output:
             "options": dict(file_format.options),
             "key": change.key,
         }
-
-
-def _newest_rows(parts: list[DataFrame], key: str) -> DataFrame:
-    if len(parts) == 1:
-        return parts[0]
-    aged = [part.withColumn("_part", F.lit(index)) for index, part in enumerate(parts)]
-    return last_per_key(reduce(DataFrame.unionByName, aged), key, order="_part").drop("_part")

@@ -4,7 +4,7 @@ Each has two entry points. One takes any streaming DataFrame and returns a write
 start. The other, named ``stream_...``, feeds a stored table through that writer in several batches
 and returns the final result.
 
-State that grows with the log, such as receipts, tokens and seen requests, lives in Spark's state
-store. State with one row per product or account lives in a published table, so that a batch can be
-decided by the operators that split a busy key over many tasks. No state expires.
+Running totals, seen requests and reset tokens live in Spark's state store. Stock, locks and receipts
+live in published tables instead: the state store gives each key to one task, whereas the batch
+operators split a busy one. No state expires.
 """

@@ -21,7 +21,7 @@ from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, append, upsert
 from tillhouse.sources.tables import read_tables
 from tillhouse.streaming.feed import play, publishing
-from tillhouse.streaming.state import follow, split_late
+from tillhouse.streaming.state import follow, resume
 
 LIFETIME_MICROS = RESET_LIFETIME // timedelta(microseconds=1)
 
@@ -51,17 +51,18 @@ def lockout_writer(
         "token_id", "seq", "kind", F.col("username").alias("asked_for"), to_micros(F.col("ts")).alias("at")
     )
     attempts = of_kind(events, "login", "unlock").select("seq", "ts", "kind", "username", "password_ok", "actor_id")
-
-    def changes(batch: DataFrame) -> dict[str, Change]:
-        locks = output.get("locks")
-        timely, late = split_late(logins.lock_events(batch, having(batch, "accepted"), accounts), locks, "username")
-        current = accounts if locks is None else logins.with_locks(accounts, locks)
-        decided = checkpointed(logins.apply_lockout(timely, current, rule))
-        alerts = having(decided, "locked_out").join(accounts.select("username", "user_id"), "username")
+    stored = accounts.select("username", "user_id", "active", "failed_attempts", "locked_until")
+
+    def changes(arrived: DataFrame) -> dict[str, Change]:
+        by_account = logins.lock_events(arrived, having(arrived, "accepted"), accounts)
+        batch = resume(by_account, "username", stored, output, "locks")
+        decided = checkpointed(logins.apply_lockout(batch.timely, batch.state, rule))
+        owners = batch.state.select("username", "user_id", "active")
+        alerts = having(decided, "locked_out").join(owners, "username")
         return {
             "alerts": append(alerts.select("seq", "user_id", "username", "locked_until")),
-            "locks": upsert(logins.closing_locks(decided).join(accounts, "username", "left_semi"), "username"),
-            "late": append(stacked(late, having(batch, LATE)).select("seq", "kind", "username", "token_id")),
+            "locks": upsert(logins.closing_locks(decided).join(owners, "username"), "username"),
+            "late": append(stacked(batch.late, having(arrived, LATE)).select("seq", "kind", "username", "token_id")),
         }
 
     return publishing(stacked(attempts, follow(token_events, RESET_TOKENS)), output, changes)

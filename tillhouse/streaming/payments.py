@@ -6,61 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.keyed import having, last_per_key
-from tillhouse.operators.ordering.replay import LATE, Rule
-from tillhouse.operators.shop.payments import BUILT_IN_METHODS, CONFIRMABLE_RULES, order_status
+from tillhouse.operators.keyed import last_per_key
+from tillhouse.operators.shop.payments import BUILT_IN_METHODS, final_receipts, opened_receipts, settle_payments
+from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, append, upsert
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.feed import play, publishing
-from tillhouse.streaming.state import follow
+from tillhouse.streaming.state import resume
 
-
-def _settle(
-    method: str | None,
-    status: str | None,
-    attempts: int,
-    failures: int,
-    paid_by: str | None,
-    code_ok: bool | None,
-    delivered: bool | None,
-) -> tuple:
-    if paid_by is not None:
-        return "opened", paid_by, BUILT_IN_METHODS[paid_by][0], 0, 0
-    rule = method and BUILT_IN_METHODS[method][1]
-    if rule not in CONFIRMABLE_RULES:
-        return "ignored", method, status, attempts, failures
-    code_spent = attempts > failures
-    succeeds = {"always": True, "delivered": delivered, "code": code_ok is None if code_spent else code_ok}[rule]
-    return "confirmed", method, "success" if succeeds else "failed", attempts + 1, failures + (not succeeds)
-
-
-SETTLEMENT = Rule(
-    key="reference",
-    state={"method": "string", "status": "string", "attempts": "bigint", "failures": "bigint"},
-    inputs=("paid_by", "code_ok", "delivered"),
-    step=_settle,
-    initial=(None, None, 0, 0),
-)
+EVENT_FIELDS = ["seq", "ts", "kind", "user_id", "method", "reference", "code_ok", "transaction_id", "delivered"]
 
 
 def settlement_writer(events: DataFrame, output: Output) -> DataStreamWriter:
-    """Upsert into ``receipts`` the latest receipt of each reference that a batch touches; late events go to ``late``."""
+    """Upsert into ``receipts`` the latest receipt of each reference in a batch. Late events go to ``late``."""
     opens = (F.col("kind") == "checkout") & F.col("method").isin(*BUILT_IN_METHODS)
-    requests = events.where((opens | (F.col("kind") == "confirm")) & F.col("reference").isNotNull()).select(
-        "reference", "seq", F.when(opens, F.col("method")).alias("paid_by"), "code_ok", "delivered"
-    )
+    requests = events.where(opens | (F.col("kind") == "confirm")).dropna(subset="reference").select(*EVENT_FIELDS)
 
-    def changes(decided: DataFrame) -> dict[str, Change]:
-        receipts = last_per_key(having(decided, "opened", "confirmed"), "reference").select(
-            "reference", "method", "status", order_status(F.col("status")).alias("order_status"), "attempts", "failures"
-        )
-        return {"receipts": upsert(receipts, "reference"), "late": append(having(decided, LATE).select(*requests.columns))}
+    def changes(arrived: DataFrame) -> dict[str, Change]:
+        no_receipts = opened_receipts(arrived).limit(0)
+        batch = resume(arrived, "reference", no_receipts, output, "receipts")
+        timely = checkpointed(batch.timely)
+        receipts = opened_receipts(timely).unionByName(batch.state)
+        latest = final_receipts(last_per_key(receipts, "reference"), settle_payments(timely, receipts))
+        progress = timely.groupBy("reference").agg(F.max("seq").alias("last_seq"))
+        return {"receipts": upsert(latest.join(progress, "reference"), "reference"), "late": append(batch.late)}
 
-    return publishing(follow(requests, SETTLEMENT), output, changes)
+    return publishing(requests, output, changes)
 
 
 def stream_payment_settlement(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep receipt and order statuses current as checkouts and confirmations arrive."""
     output = Output(spark, out)
-    play(read_table(spark, data_dir, "shop_events"), output, lambda stream: settlement_writer(stream, output), in_order=True)
-    return output.read("receipts")
+    events = read_table(spark, data_dir, "shop_events")
+    play(events, output, lambda stream: settlement_writer(stream, output), in_order=True)
+    return output.read("receipts").select("reference", "method", "status", "order_status", "attempts", "failures")

@@ -7,6 +7,7 @@ Batches must arrive by rising ``seq``, in any order within each. An event at or
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.keyed import lookup
+from tillhouse.operators.keyed import last_per_key, lookup, stacked
 from tillhouse.operators.ordering.replay import LATE, Rule
 from tillhouse.session import checkpointed
+from tillhouse.sources.output import Output
 
 
 def follow(events: DataFrame, rule: Rule) -> DataFrame:
@@ -51,19 +53,22 @@ def follow(events: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
-def split_late(events: DataFrame, applied: DataFrame | None, key: str) -> tuple[DataFrame, DataFrame]:
-    """A batch's timely and its late events, given a table with each key's last applied ``seq``."""
-    if applied is None:
-        return events, events.limit(0)
-    # As a struct, the null key has a last ``seq`` like any other.
-    marks = applied.select(F.struct(key).alias("_key"), F.col("seq").alias("_last_seq"))
-    marked = checkpointed(lookup(events.withColumn("_key", F.struct(key)), marks, "_key").drop("_key"))
-    is_late = (F.col("seq") <= F.col("_last_seq")).eqNullSafe(True)
-    return marked.where(~is_late).drop("_last_seq"), marked.where(is_late).drop("_last_seq")
+@dataclass(frozen=True)
+class Resumed:
+    """A batch split into ``timely`` and ``late`` events, with the ``state`` of its keys before it."""
 
+    timely: DataFrame
+    late: DataFrame
+    state: DataFrame
 
-def overlay(stored: DataFrame, changed: DataFrame | None, key: str) -> DataFrame:
-    """The stored rows, with those that the stream has changed in their place."""
-    if changed is None:
-        return stored
-    return stored.join(changed, key, "left_anti").unionByName(changed.select(*stored.columns))
+
+def resume(events: DataFrame, key: str, stored: DataFrame, output: Output, table: str) -> Resumed:
+    """Pick up a batch's keys from a published table of their state and ``last_seq``, or else from ``stored``."""
+    state = stored.join(events.select(key).distinct(), key, "left_semi")
+    if table not in output.tables:
+        return Resumed(events, events.limit(0), state)
+    state = checkpointed(last_per_key(stacked(state, output.read(table, keys=events)), key, order="last_seq"))
+    marked = lookup(events, state.select(key, "last_seq"), key)
+    is_late = (F.col("seq") <= F.col("last_seq")).eqNullSafe(True)
+    timely, late = (marked.where(chosen).select(*events.columns) for chosen in (~is_late, is_late))
+    return Resumed(timely, late, state.select(*stored.columns))

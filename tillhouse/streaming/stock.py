@@ -17,20 +17,21 @@ from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, append, upsert
 from tillhouse.sources.tables import read_tables
 from tillhouse.streaming.feed import play, publishing
-from tillhouse.streaming.state import overlay, split_late
+from tillhouse.streaming.state import resume
 
 
 def reservation_writer(events: DataFrame, catalog: DataFrame, output: Output) -> DataStreamWriter:
     """Append to ``decisions`` whether each add, remove and restock is accepted, and the stock after it."""
 
     def changes(requests: DataFrame) -> dict[str, Change]:
-        levels = output.get("stock")
-        timely, late = split_late(requests, levels, "product_id")
-        decided = checkpointed(replay(timely, RESERVATION, overlay(opening_stock(catalog), levels, "product_id")))
+        # A request that names no product has no state to be late for, but a copy of it still counts once.
+        keyless = output.unseen(requests.where(F.col("product_id").isNull()), seen="decisions")
+        batch = resume(requests.dropna(subset="product_id"), "product_id", opening_stock(catalog), output, "stock")
+        decided = checkpointed(replay(batch.timely.unionByName(keyless), RESERVATION, batch.state))
         return {
             "decisions": append(reservation_columns(decided)),
-            "stock": _last_level(decided, "stock"),
-            "late": append(late),
+            "stock": _last_level(decided.dropna(subset="product_id"), "stock"),
+            "late": append(batch.late),
         }
 
     return publishing(stock_requests(events), output, changes)
@@ -51,9 +52,8 @@ def low_stock_writer(
     stored = stock_records(products).drop("stock_updated_at")
 
     def changes(movements: DataFrame) -> dict[str, Change]:
-        levels = output.get("stock")
-        timely, late = split_late(movements, levels, "product_id")
-        ledger = checkpointed(running_stock(overlay(stored, levels, "product_id"), timely))
+        batch = resume(movements, "product_id", stored, output, "stock")
+        ledger = checkpointed(running_stock(batch.state, batch.timely))
         before, after = F.col("balance") - F.col("change"), F.col("balance")
         alerts = ledger.where((before > threshold) & (after <= threshold)).join(products, "product_id")
         return {
@@ -61,7 +61,7 @@ def low_stock_writer(
                 alerts.select("seq", "product_id", "sku", "ts", before.alias("stock_before"), after.alias("stock_after"))
             ),
             "stock": _last_level(ledger.withColumnRenamed("balance", "stock_quantity"), "stock_quantity"),
-            "late": append(late),
+            "late": append(batch.late),
         }
 
     return publishing(having(stock_forms(forms), "ok"), output, changes)
@@ -78,5 +78,5 @@ def stream_low_stock_alerts(
 
 
 def _last_level(decided: DataFrame, level: str) -> Change:
-    last = decided.groupBy("product_id").agg(F.max("seq").alias("seq"), F.max_by(level, "seq").alias(level))
+    last = decided.groupBy("product_id").agg(F.max("seq").alias("last_seq"), F.max_by(level, "seq").alias(level))
     return upsert(last, "product_id")
