@@ -69,6 +69,16 @@ def test_a_timeline_equals_plain_windows(crowded_spark):
     assert actual.orderBy("seq").collect() == expected.orderBy("seq").collect()
 
 
+def test_a_row_with_very_many_copies_counts_once(crowded_spark):
+    seq = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("seq")
+    events = crowded_spark.range(1_000).select(F.lit("p").alias("product_id"), seq, F.lit(1).alias("change"))
+    opening = crowded_spark.createDataFrame([("p", 0)], "product_id string, stock bigint")
+
+    assert find_slices(events, ["product_id"], [F.col("seq")]).has_many_copies
+    assert column(Timeline.of(events, "product_id", distinct=True).with_rank("rank").rows, "rank") == [*range(1, 502)]
+    assert column(replay(events, RESERVATION, opening), "stock") == [*range(1, 502)]
+
+
 @pytest.mark.parametrize(("following", "expected"), [(False, [None, None, "x", "y", None]), (True, ["x", "y", "y", None, None])])
 def test_as_of_looks_strictly_to_one_side_and_never_matches_null(spark, following, expected):
     requests = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("a", 5), (None, 6)], "key string, seq bigint")

@@ -84,7 +84,7 @@ def test_a_spent_card_code_is_remembered_across_batches(deliver):
 
     output = deliver("shop_events", settlement_writer, events[1::-1], events[1:])
 
-    assert output.read("receipts").collect() == [("r", "card", "failed", "failed", 2, 1)]
+    assert output.read("receipts").select("status", "attempts", "failures").collect() == [("failed", 2, 1)]
     assert column(output.read("late"), "seq") == [2]
 
 

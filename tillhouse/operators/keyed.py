@@ -60,12 +60,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> D
     """Join ``rows``, among which a key may be very busy, to a table with one row per key.
 
     Spark broadcasts the table if it measures it as small, and otherwise splits the busy partitions.
-    It only splits a join that reads two shuffles directly, which a table just grouped by the same
-    key would prevent. Restating the key gives that side a shuffle of its own.
+    But it only splits a join that shares its partitioning with no other step, such as a grouping by
+    the same key before or after it. Restating the key on the way in and out keeps the join apart.
     """
-    keys = as_list(on)
-    restated = table.withColumns({key: F.when(F.col(key).isNotNull(), F.col(key)) for key in keys})
-    return rows.join(restated, keys, how)
+    same_keys = {key: F.greatest(key, key) for key in as_list(on)}
+    return rows.join(table.withColumns(same_keys), list(same_keys), how).withColumns(same_keys)
 
 
 def key_lookup(table: DataFrame, keys: DataFrame, on: Names) -> DataFrame:

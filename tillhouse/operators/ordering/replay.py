@@ -74,7 +74,11 @@ def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> D
     pass. Busy keys are cut into slices that are walked side by side, each from a guess at its
     opening state, until every guess has proved right.
     """
-    slicing = find_slices(events, [rule.key], [F.col("seq")], SETTLE_SLICE_FACTOR if rule.tally_by else 1)
+    factor = SETTLE_SLICE_FACTOR if rule.tally_by else 1
+    slicing = find_slices(events, [rule.key], [F.col("seq")], factor)
+    if slicing and slicing.has_many_copies:
+        events = checkpointed(events.distinct())
+        slicing = find_slices(events, [rule.key], [F.col("seq")], factor)
     ordinary = events.where(~slicing.is_busy) if slicing else events
     decided = _decide(in_order(_opened(ordinary, rule, opening), [rule.key]), rule, [rule.key], {})
     if slicing:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +29,17 @@ SAMPLES_PER_SLICE = 20
 
 @dataclass(frozen=True)
 class Slicing:
-    """Sorted cuts through the busy keys, of which there are about ``MAX_SLICES`` at most."""
+    """Sorted cuts through the busy keys, of which there are about ``MAX_SLICES`` at most.
+
+    No cut can part the copies of one row. If ``has_many_copies``, drop them first with ``distinct``,
+    which does so in every task before it shuffles.
+    """
 
     is_busy: Column
     place: Column
     cuts: Column
     cut_count: int
+    has_many_copies: bool
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE``, which rises along a busy key and is constant within any other key."""
@@ -74,4 +79,5 @@ def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column], fac
         place=place,
         cuts=F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema["place"].dataType)),
         cut_count=len(cuts),
+        has_many_copies=any(cut == following for cut, following in pairwise(cuts)),
     )

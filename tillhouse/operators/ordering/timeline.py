@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.keyed import Names, as_list
 from tillhouse.operators.ordering.slices import SLICE, Slicing, find_slices
+from tillhouse.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,8 @@ class Timeline:
         keys = as_list(by)
         columns = [F.col(column) if isinstance(column, str) else column for column in order]
         slicing = find_slices(rows, keys, columns)
+        if distinct and slicing and slicing.has_many_copies:
+            return cls.of(checkpointed(rows.distinct()), by, order)
         timeline = cls(slicing.label(rows) if slicing else rows, keys, columns, slicing)
         if distinct:
             return replace(timeline, _rows=timeline._rows.repartition(*timeline._partition).distinct())

@@ -39,15 +39,15 @@ def with_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     worded = lines.withColumn("words", F.concat("name", F.lit(" x"), F.col("quantity").cast("string")))
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "words"))).words
     totals = worded.groupBy("order_id").agg(
+        F.count("*").alias("lines"),
         if_complete("words", F.array_join(in_order, ", ")).alias("summary"),
         if_complete("line_total", money_sum("line_total")).alias("subtotal"),
     )
-    is_empty = F.size("order_items") == 0
-    return orders.join(totals, "order_id", "left").withColumns(
-        {
-            "summary": F.when(is_empty, "").otherwise(F.col("summary")),
-            "subtotal": F.when(is_empty, F.lit(0).cast(MONEY_TOTAL)).otherwise(F.col("subtotal")),
-        }
+    is_empty = F.col("lines").isNull()
+    return orders.join(totals, "order_id", "left").select(
+        *orders.columns,
+        F.when(is_empty, "").otherwise(F.col("summary")).alias("summary"),
+        F.when(is_empty, F.lit(0).cast(MONEY_TOTAL)).otherwise(F.col("subtotal")).alias("subtotal"),
     )
 
 

@@ -144,8 +144,7 @@ def final_receipts(receipts: DataFrame, settled: DataFrame) -> DataFrame:
         "paid_at": F.coalesce("paid_at", "first_success"),
         **{name: F.col(name) + or_zero(f"new_{name}") for name in ("attempts", "failures")},
     }
-    # Partitioned first, so that dropping the copies and the join share a shuffle.
-    merged = receipts.repartition("seq").distinct().join(results, "seq", "left")
+    merged = receipts.dropDuplicates(["seq"]).join(results, "seq", "left")
     return merged.withColumns(changed).select(*receipts.columns, "order_status")
 
 

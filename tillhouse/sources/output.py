@@ -74,7 +74,7 @@ def upsert(rows: DataFrame, key: str) -> Change:
 
 def remember(rows: DataFrame, key: str = "seq") -> Change:
     """Record the keys of handled input rows, for :meth:`Output.unseen` to skip next time."""
-    return append(rows.select(key))
+    return append(rows.select(key).distinct())
 
 
 class Output:
