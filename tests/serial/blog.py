@@ -8,7 +8,9 @@ from types import SimpleNamespace
 from tests.serial.accounts import blog_signup_admission
 from tests.serial.reading import iso_time, pick, strip
 
-POST_FIELDS = "post_id title content author author_id status scheduled_for is_deleted created_at updated_at published_at views category"
+POST_FIELDS = """
+    post_id title content author author_id status scheduled_for is_deleted
+    created_at updated_at published_at views category"""
 
 
 def form_tags(form):
@@ -54,7 +56,9 @@ class Blog:
         fault = form_fault(form) if form.user_id in self.users else "denied"
         post = SimpleNamespace(**dict.fromkeys(POST_FIELDS.split()))
         if not fault:
-            vars(post).update(author_id=form.user_id, status="published", is_deleted=False, created_at=form.ts, views=0, comments=0)
+            vars(post).update(
+                author_id=form.user_id, status="published", is_deleted=False, created_at=form.ts, views=0, comments=0
+            )
             self.fill(post, form)
         return fault or "created", post
 
@@ -84,7 +88,9 @@ class Blog:
 
     def signup(self, admitted):
         user_id = max(self.users, default=0) + 1
-        self.users[user_id] = SimpleNamespace(user_id=user_id, username=admitted.username, role="admin" if admitted.is_admin else None)
+        self.users[user_id] = SimpleNamespace(
+            user_id=user_id, username=admitted.username, role="admin" if admitted.is_admin else None
+        )
 
     def serve(self, requests):
         for request in requests:
@@ -107,7 +113,9 @@ def post_edit_merge(data):
 
 def post_tags_replace(data):
     for post in Blog(data).serve(data.log("blog_requests", "edit")):
-        yield from ({"post_id": post.post_id, "tag": tag, "edit_seq": post.edit_seq} for tag in set(post.tags or []) - {None})
+        yield from (
+            {"post_id": post.post_id, "tag": tag, "edit_seq": post.edit_seq} for tag in set(post.tags or []) - {None}
+        )
 
 
 def taxonomy_upsert(data):
@@ -128,7 +136,9 @@ def taxonomy_upsert(data):
 
 
 def blog_site_replay(data):
-    signups = [SimpleNamespace(kind="signup", **row) for row in blog_signup_admission(data) if row["outcome"] == "accepted"]
+    signups = [
+        SimpleNamespace(kind="signup", **row) for row in blog_signup_admission(data) if row["outcome"] == "accepted"
+    ]
     requests = data.log("blog_requests", "create", "edit", "delete", "view", "comment")
     for post in Blog(data).serve(sorted(requests + signups, key=lambda request: request.seq)):
         yield pick(post, POST_FIELDS, tags=", ".join(sorted(set(post.tags or []) - {None})), comments=post.comments)

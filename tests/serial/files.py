@@ -100,7 +100,12 @@ def expense_tracker_report(data):
     for entry in data.log("console_entries", "add_expense"):
         amounts[f"{entry.ts:%Y-%m}"].append(money(entry.amount))
     for month, values in amounts.items():
-        yield {"month": month, "entries": len(values), "total": sum(filter(None, values)), "bad_amounts": values.count(None)}
+        yield {
+            "month": month,
+            "entries": len(values),
+            "total": sum(filter(None, values)),
+            "bad_amounts": values.count(None),
+        }
 
 
 def as_object(value):
@@ -150,13 +155,22 @@ def shop_catalog_import(data):
                 "price": money(str(record["price"])),
                 "stock": integer(str(record["stock"])),
                 "category_id": record["category_id"],
-                "metadata": ";".join(f"{name}={value}" for name, value in sorted(as_object(record["metadata"]).items())),
+                "metadata": ";".join(
+                    f"{name}={value}" for name, value in sorted(as_object(record["metadata"]).items())
+                ),
             }
-            needed = [record["id"], record["name"], *times(record).values(), *(goods.values() if section == "products" else [])]
+            needed = [
+                record["id"],
+                record["name"],
+                *times(record).values(),
+                *(goods.values() if section == "products" else []),
+            ]
             values = {"name": record["name"], "description": record["description"] or ""}
             values |= blanked(goods, section == "products") | times(record)
             outcome = "invalid" if None in needed else "ok"
-            yield {"file_id": file_id, "section": section, "record_key": key, "outcome": outcome} | blanked(values, outcome == "ok")
+            yield {
+                "file_id": file_id, "section": section, "record_key": key, "outcome": outcome
+            } | blanked(values, outcome == "ok")
 
 
 def shop_orders_import(data):

@@ -17,7 +17,9 @@ def inventory_forms_replay(data):
         elif product and product.stock_quantity is not None and integer(form.quantity) is not None:
             move(form, product)
     for product in by_sku.values():
-        yield pick(product, "sku product_id name category cost_price selling_price", quantity=product.stock_quantity or 0)
+        yield pick(
+            product, "sku product_id name category cost_price selling_price", quantity=product.stock_quantity or 0
+        )
 
 
 def save(form, product, by_sku):

@@ -63,7 +63,10 @@ class Shop:
 
     def __init__(self, data):
         self.categories, self.products = (
-            {row.entry_id: Entry(**pick(row, f"kind entry_id name created_at {more}")) for row in data.rows("shop_catalog", kind)}
+            {
+                row.entry_id: Entry(**pick(row, f"kind entry_id name created_at {more}"))
+                for row in data.rows("shop_catalog", kind)
+            }
             for kind, more in (("category", ""), ("product", "price stock category_id"))
         )
         self.carts, self.orders, self.references, self.methods = defaultdict(dict), [], {}, dict(METHODS)
@@ -205,7 +208,9 @@ def open_cart_totals(data):
 
 def shop_closing_stock(data):
     for product in traded(data).products.values():
-        yield {"product_id": product.entry_id, "closing_stock": product.level} | pick(product, "refused_adds failed_units")
+        yield {"product_id": product.entry_id, "closing_stock": product.level} | pick(
+            product, "refused_adds failed_units"
+        )
 
 
 def shop_catalog_merge(data):
@@ -226,8 +231,12 @@ def payment_method_rules(data):
     shop = Shop(data)
     for event in data.log("shop_events", "checkout", "register_method", "remove_method"):
         if event.kind == "checkout":
-            available, receipt = event.method in shop.methods, Receipt(event, shop.methods.get(event.method, (None, None)))
-            rule = {"initial_status": receipt.status, "confirm_rule": receipt.rule, "order_status": receipt.order_status}
+            available, receipt = event.method in shop.methods, Receipt(
+                event, shop.methods.get(event.method, (None, None))
+            )
+            rule = {
+                "initial_status": receipt.status, "confirm_rule": receipt.rule, "order_status": receipt.order_status
+            }
             yield pick(event, "seq method", available=available) | blanked(rule, available)
         else:
             shop.serve([event])
@@ -265,7 +274,12 @@ def payment_method_funnel(data):
     for (method, day), receipts in days.items():
         count = [receipt.status for receipt in receipts].count
         waits = [(receipt.paid_at - receipt.checkout.ts).total_seconds() for receipt in receipts if receipt.paid_at]
-        counts = {"receipts": len(receipts), "succeeded": count("success"), "failed": count("failed"), "pending": count("pending")}
+        counts = {
+            "receipts": len(receipts),
+            "succeeded": count("success"),
+            "failed": count("failed"),
+            "pending": count("pending"),
+        }
         yield {"method": method, "checkout_date": day, **counts, "avg_seconds_to_pay": fmean(waits) if waits else None}
 
 
@@ -285,7 +299,9 @@ class Platform:
         if event.kind in ("add", "remove", "checkout"):
             permitted = any(user.user_id == event.user_id for user in self.gate.users.values())
         else:
-            permitted = event.user_id in self.gate.admins or event.kind in ("restock", "register_method", "remove_method")
+            permitted = event.user_id in self.gate.admins or event.kind in (
+                "restock", "register_method", "remove_method"
+            )
         return getattr(self.shop, event.kind)(event) if permitted else "denied"
 
 

@@ -27,7 +27,11 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
 
 
 def _exact_part(row: dict) -> list[str]:
-    return [repr(float(value)) if hasattr(value, "real") else repr(value) for value in row.values() if type(value) is not float]
+    return [
+        repr(float(value)) if hasattr(value, "real") else repr(value)
+        for value in row.values()
+        if type(value) is not float
+    ]
 
 
 def _loosened(value):

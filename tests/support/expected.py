@@ -27,5 +27,7 @@ def expected_rows(job: str, data: Dataset) -> list[dict]:
     package = JOBS[job].__module__.rpartition(".")[0]
     if query := getattr(import_module(f"{package}.sql"), job.upper(), None):
         return data.sql(query)
-    model = next(vars(module)[job] for module in (accounts, blog, files, inventory, lending, shop) if job in vars(module))
+    model = next(
+        vars(module)[job] for module in (accounts, blog, files, inventory, lending, shop) if job in vars(module)
+    )
     return list(model(data))

@@ -18,13 +18,41 @@ from decimal import Decimal
 LOG_START = datetime(2025, 3, 9)
 LAST_SEQ = 100_000
 
-TEXTS = ["plain", "Plain", " plain\t", "", " ", "\xa0", None, "NA", 'a,"b"', "line\nbreak\r\n", "é雲🌿", "\uffff", "a\\", "50%_"]
+TEXTS = [
+    "plain",
+    "Plain",
+    " plain\t",
+    "",
+    " ",
+    "\xa0",
+    None,
+    "NA",
+    'a,"b"',
+    "line\nbreak\r\n",
+    "é雲🌿",
+    "\uffff",
+    "a\\",
+    "50%_",
+]
 NAMES = ["Mug", "mug", "Pen, red", " Mug", "Élan", "雲"]
 INTEGERS = ["1", "2", "3", "7", "12", "-4", "0", " 5\xa0", "+6", "007"]
 DECIMALS = ["1.50", "19.995", "-0.005", "2e1", ".5", "3.", "\u20032.25 ", "0", "999999999.99"]
 UNREADABLE = ["", " ", None, "2.0", "1,299.00", "$5", "NaN", "1_000", "1e9", "1000000000", "٣", "1\n2"]
-SCHEDULES = [None, None, "", " ", "2025-01-01", "2030-01-01T10:00", " 2025-03-09 02:30:15 ", "2025-02-30", "2025", "2025-01-01T25:00"]
-ISO_TIMES = ["2024-03-10T02:30:00+00:00", "2024-05-01T23:59:59.250000-05:30", "2024-01-01T00:00:00", "2024-01-01T10:00:00Z"]
+SCHEDULES = [
+    None,
+    None,
+    "",
+    " ",
+    "2025-01-01",
+    "2030-01-01T10:00",
+    " 2025-03-09 02:30:15 ",
+    "2025-02-30",
+    "2025",
+    "2025-01-01T25:00",
+]
+ISO_TIMES = [
+    "2024-03-10T02:30:00+00:00", "2024-05-01T23:59:59.250000-05:30", "2024-01-01T00:00:00", "2024-01-01T10:00:00Z"
+]
 SALES_HEADER = ["Sale_ID", "Date", "Product", "Category", "Quantity", "Unit_Price", "Revenue", "Customer_ID", "Region"]
 
 
@@ -46,7 +74,9 @@ class Messy:
             "blog_requests": self.log(1200, self.blog_request),
             "accounts": [self.account(number) for number in range(1, 13)],
             "auth_events": self.log(1500, self.auth_event),
-            "shop_catalog": [self.catalog_entry(f"{kind}{n}") for kind, size in (("c", 4), ("p", 12)) for n in range(size)],
+            "shop_catalog": [
+                self.catalog_entry(f"{kind}{n}") for kind, size in (("c", 4), ("p", 12)) for n in range(size)
+            ],
             "shop_orders": [self.order(number) for number in range(120)],
             "shop_events": self.log(1500, self.shop_event),
         }
@@ -74,7 +104,9 @@ class Messy:
         return Decimal(self.pick(0, -300, 100, 100, 250, 1999, 123_456)).scaleb(-2)
 
     def past(self) -> datetime:
-        return datetime(2024, 3, 10, 2, 30) + timedelta(hours=self.pick(0, 0, 10, 22, 900), microseconds=self.pick(0, 250))
+        return datetime(2024, 3, 10, 2, 30) + timedelta(
+            hours=self.pick(0, 0, 10, 22, 900), microseconds=self.pick(0, 250)
+        )
 
     def with_copies(self, rows: list[dict]) -> list[dict]:
         rows = rows + self.random.sample(rows, len(rows) // 10)
@@ -96,7 +128,9 @@ class Messy:
     def sale(self, number: int) -> dict:
         return {
             "sale_id": self.mostly(f"S{number}", None, "", "S1"),
-            "sale_date": self.mostly(date(self.pick(2021, 2023, 2024), self.pick(1, 2, 4, 12), self.pick(1, 15, 28)), None),
+            "sale_date": self.mostly(
+                date(self.pick(2021, 2023, 2024), self.pick(1, 2, 4, 12), self.pick(1, 15, 28)), None
+            ),
             "product": self.mostly(self.key(14, "item "), *TEXTS),
             "category": self.pick(*NAMES, None, ""),
             "quantity": self.mostly(self.pick(1, 2), None, -3),
@@ -107,7 +141,12 @@ class Messy:
         }
 
     def stored_files(self) -> list[dict]:
-        makers = {"sales_csv": self.sales_csv, "expense_csv": self.expense_csv, "weather": self.weather, "shop_state": self.snapshot}
+        makers = {
+            "sales_csv": self.sales_csv,
+            "expense_csv": self.expense_csv,
+            "weather": self.weather,
+            "shop_state": self.snapshot,
+        }
         kinds = [kind for _ in range(60) for kind in makers]
         return [
             {"file_id": file_id, "kind": kind, "saved_at": LOG_START, "content": self.damaged(makers[kind]())}
@@ -174,12 +213,19 @@ class Messy:
 
         def product() -> dict:
             price, stock = self.mostly(self.pick(*DECIMALS, 4.5), "on request"), self.mostly(3, 2.5)
-            return entry(price=price, stock=stock, category_id="c", metadata=self.pick({}, {"é": "1", "b": 'x"', "B": ""}))
+            return entry(
+                price=price, stock=stock, category_id="c", metadata=self.pick({}, {"é": "1", "b": 'x"', "B": ""})
+            )
 
         def order() -> dict:
-            items = [self.patchy(product_id=f"k{self.pick(0, 1)}", quantity=self.mostly(2, -1, 0, 1.5)) for _ in range(self.pick(0, 1, 3))]
+            items = [
+                self.patchy(product_id=f"k{self.pick(0, 1)}", quantity=self.mostly(2, -1, 0, 1.5))
+                for _ in range(self.pick(0, 1, 3))
+            ]
             status = self.mostly("paid", "Paid", "shipped")
-            return self.patchy(id="o", user_id="u", items=items, status=status, payment_reference="R", subtotal="1.00", **times())
+            return self.patchy(
+                id="o", user_id="u", items=items, status=status, payment_reference="R", subtotal="1.00", **times()
+            )
 
         def user() -> dict:
             return self.patchy(
@@ -196,14 +242,27 @@ class Messy:
 
         def section(record: Callable[[], dict]) -> str:
             keys = ["k0", "k1", "", "k1", "k0"][: self.random.randrange(6)]
-            return "{" + ",\n".join(f'"{key}": {json.dumps(self.mostly(record(), record(), None, 5))}' for key in keys) + "}"
+            return "{" + ",\n".join(
+                f'"{key}": {json.dumps(self.mostly(record(), record(), None, 5))}' for key in keys
+            ) + "}"
 
         sections = {"users": user, "categories": entry, "products": product, "orders": order}
-        return "{" + ",\n".join(f'"{name}": {section(record)}' for name, record in sections.items() if self.mostly(True, False)) + "}"
+        return "{" + ",\n".join(
+            f'"{name}": {section(record)}' for name, record in sections.items() if self.mostly(True, False)
+        ) + "}"
 
     def console_entry(self, progress: float) -> dict:
         return {
-            "kind": self.kind(add_book=2, add_member=2, borrow=8, add_expense=2, add_contact=3, find_contact=3, add_marks=2, **{"return": 8}),
+            "kind": self.kind(
+                add_book=2,
+                add_member=2,
+                borrow=8,
+                add_expense=2,
+                add_contact=3,
+                find_contact=3,
+                add_marks=2,
+                **{"return": 8},
+            ),
             "isbn": self.key(5 + int(progress * 10), "isbn-"),
             "member_id": self.key(3 + int(progress * 4), "m"),
             "marks": self.pick("39", "40", "59", "60", "74", "75", "89", "90", "101", "-1", *UNREADABLE),
@@ -235,7 +294,10 @@ class Messy:
             "name": self.mostly(self.pick(*NAMES), *TEXTS),
             "category": self.pick(*TEXTS),
             "quantity": self.mostly(self.pick(*INTEGERS), *UNREADABLE),
-            **{field: self.mostly(self.pick(*DECIMALS), *UNREADABLE) for field in ("cost_price", "selling_price", "unit_price")},
+            **{
+                field: self.mostly(self.pick(*DECIMALS), *UNREADABLE)
+                for field in ("cost_price", "selling_price", "unit_price")
+            },
         }
 
     def prose(self) -> str:
@@ -261,7 +323,26 @@ class Messy:
 
     def blog_request(self, progress: float) -> dict:
         kind = self.kind(view=15, comment=15, create=5, edit=25, delete=3, feed=15, dashboard=2)
-        terms = [None, " ", "spark", " SPARK ", "a_c", "50%", "%", "_", "___", "é", "\\", "c:\\d", "a%c%k", "(x", "🌿", "_🌿", "k s", "nope"]
+        terms = [
+            None,
+            " ",
+            "spark",
+            " SPARK ",
+            "a_c",
+            "50%",
+            "%",
+            "_",
+            "___",
+            "é",
+            "\\",
+            "c:\\d",
+            "a%c%k",
+            "(x",
+            "🌿",
+            "_🌿",
+            "k s",
+            "nope",
+        ]
         return {
             "kind": kind,
             "user_id": self.key(22),
@@ -291,7 +372,9 @@ class Messy:
         }
 
     def auth_event(self, progress: float) -> dict:
-        kind = self.kind(signup=15, login=45, request=15, logout=3, reset_request=5, reset_use=6, unlock=1, delete_user=3)
+        kind = self.kind(
+            signup=15, login=45, request=15, logout=3, reset_request=5, reset_use=6, unlock=1, delete_user=3
+        )
         name = self.key(80 if kind == "signup" else 18, "u")
         return {
             "kind": kind,
@@ -308,13 +391,20 @@ class Messy:
     def catalog_entry(self, entry_id: str) -> dict:
         entry = {"entry_id": entry_id, "kind": "category", "name": self.pick(*NAMES), "description": self.pick(*TEXTS)}
         entry |= {"created_at": self.past(), "updated_at": self.past()}
-        goods = {"price": self.mostly(self.money(), None), "stock": self.pick(0, 3, 9, 40, -2, None), "category_id": self.key(6, "c")}
+        goods = {
+            "price": self.mostly(self.money(), None),
+            "stock": self.pick(0, 3, 9, 40, -2, None),
+            "category_id": self.key(6, "c"),
+        }
         if entry_id.startswith("p"):
             return entry | goods | {"kind": "product", "metadata": self.pick(None, "{}", '{"size": "2\\""}', "{broken")}
         return entry | self.pick({}, goods)
 
     def order(self, number: int) -> dict:
-        items = [{"product_id": self.key(14, "p"), "quantity": self.mostly(2, 1, -1, 0, None)} for _ in range(self.pick(0, 1, 2, 3, 5, 9))]
+        items = [
+            {"product_id": self.key(14, "p"), "quantity": self.mostly(2, 1, -1, 0, None)}
+            for _ in range(self.pick(0, 1, 2, 3, 5, 9))
+        ]
         return {
             "order_id": f"{number * 7919 % 1000:03d}-order-id",
             "user_id": self.key(14) or 1,
@@ -327,13 +417,27 @@ class Messy:
 
     def shop_event(self, progress: float) -> dict:
         trade = self.kind(add=45, remove=8, restock=6, checkout=16, confirm=18)
-        kind = self.mostly(trade, self.kind(view_payment=4, list_orders=1, create_category=4, delete_category=1, add_product=8, remove_product=1, register_method=3, remove_method=1))
+        kind = self.mostly(
+            trade,
+            self.kind(
+                view_payment=4,
+                list_orders=1,
+                create_category=4,
+                delete_category=1,
+                add_product=8,
+                remove_product=1,
+                register_method=3,
+                remove_method=1,
+            ),
+        )
         return {
             "kind": kind,
             "user_id": self.key(16),
             "product_id": self.key(14, "p"),
             "quantity": self.mostly(self.pick(1, 1, 2, 3, 5), 0, -1, None),
-            "method": self.pick("card", "card", "cod", "cod", "upi", "bank_transfer", "wallet", self.pick("Card", None)),
+            "method": self.pick(
+                "card", "card", "cod", "cod", "upi", "bank_transfer", "wallet", self.pick("Card", None)
+            ),
             "reference": self.recent("r", progress, 70),
             "code_ok": self.flag(),
             "transaction_id": self.pick(None, "", "T1"),

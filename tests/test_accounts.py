@@ -44,7 +44,9 @@ def test_the_lockout_limits_are_parameters(spark, folder):
 
 def test_a_reset_token_works_once_and_for_thirty_minutes(spark, folder):
     uses = (at(minutes, kind="reset_use", token_id="t") for minutes in (30.01, 30, 30, 31))
-    events = log_of(at(0, kind="reset_use", token_id="t"), at(0, kind="reset_request", username="ann", token_id="t"), *uses)
+    events = log_of(
+        at(0, kind="reset_use", token_id="t"), at(0, kind="reset_request", username="ann", token_id="t"), *uses
+    )
     audit = reset_token_audit(spark, folder(accounts=ACCOUNTS, auth_events=events))
     assert column(audit, "outcome") == ["unknown", "expired", "accepted", "used", "used"]
 

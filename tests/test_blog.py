@@ -112,10 +112,14 @@ def test_the_tables_of_the_whole_blog_agree_with_each_other(spark, messy, out):
     output = Output(spark, out)
     users, stored, comments = (output.read(name).collect() for name in ("users", "posts", "comments"))
     links = with_tag_names(output.read("post_tags"), output.read("tags")).select("post_id", "tag").collect()
-    assert sorted(links) == sorted({(post.post_id, tag) for post in stored for tag in post.tags or [] if tag is not None})
+    assert sorted(links) == sorted(
+        {(post.post_id, tag) for post in stored for tag in post.tags or [] if tag is not None}
+    )
     assert {post.category for post in stored} <= {None, *column(output.read("categories"), "name", "name_id")}
     assert len({user.user_id for user in users}) == len({user.username for user in users}) == len(users)
     assert {comment.user_id for comment in comments} <= {None, *(user.user_id for user in users)}
-    assert Counter(comment.post_id for comment in comments) == Counter({post.post_id: post.comments for post in overview})
+    assert Counter(comment.post_id for comment in comments) == Counter(
+        {post.post_id: post.comments for post in overview}
+    )
     refused = Counter(column(output.read("quarantine"), "kind"))
     assert refused["comment"] + len(comments) == len(messy.log("blog_requests", "comment"))

@@ -173,14 +173,18 @@ def test_offers_are_unbought_products_and_their_hits_are_counted(request, out, n
         assert len({row.product for row in offers[customer]}) == len(offers[customer])
     hits = Output(spark, out).read("hits").first()
     assert hits["model"] == sum(row.is_hit for rows in offers.values() for row in rows)
-    assert hits["baseline"] == sum((c, product) in later for c, products in unbought.items() for product in products[:5])
+    assert hits["baseline"] == sum(
+        (c, product) in later for c, products in unbought.items() for product in products[:5]
+    )
     assert name == "messy" or hits["model"] >= 1.1 * hits["baseline"]
 
 
 def test_offers_do_not_depend_on_what_sold_in_the_held_out_months(spark, sample):
     sales = reports.sales_valid_rows(spark, sample.path)
     product = F.when(F.col("sale_date") >= HELD_OUT_FROM, "novelty").otherwise(F.col("product"))
-    first, second = (backtest_offers(rows).offers.drop("is_hit") for rows in (sales, sales.withColumn("product", product)))
+    first, second = (
+        backtest_offers(rows).offers.drop("is_hit") for rows in (sales, sales.withColumn("product", product))
+    )
     assert sorted(first.collect()) == sorted(second.collect())
 
 

@@ -32,11 +32,14 @@ def check(apply):
 
 
 def test_stripping_covers_unicode_white_space_only(check):
-    check(text.stripped, {"\t a b\xa0 \n": "a b", "​a": "​a", "　": "", None: None})
+    check(text.stripped, {"\t a b\xa0\u2003\n": "a b", "\u200ba": "\u200ba", "\u3000": "", None: None})
 
 
 def test_title_case_restarts_at_every_run_of_letters(check):
-    check(text.title_case, {"sleet/snow MIX": "Sleet/Snow Mix", "o'erhead 2nd éclat": "O'Erhead 2Nd Éclat", "ΟΣ": "Ος", "": ""})
+    check(
+        text.title_case,
+        {"sleet/snow MIX": "Sleet/Snow Mix", "o'erhead 2nd éclat": "O'Erhead 2Nd Éclat", "ΟΣ": "Ος", "": ""},
+    )
 
 
 def test_an_excerpt_counts_code_points_and_marks_only_a_cut(check):
@@ -65,7 +68,9 @@ def test_ratios_are_rounded_only_once(check):
 
 def test_schedules(check):
     readable = {"2025-03-09": datetime(2025, 3, 9), "2025-03-09T02:30": datetime(2025, 3, 9, 2, 30)}
-    unreadable = ["2025", "2025-02-29", "0000-01-01", "2025-03-09T24:00", "2025-03-09 10", "2025-03-09T10:00Z", "2025-03-09\n"]
+    unreadable = [
+        "2025", "2025-02-29", "0000-01-01", "2025-03-09T24:00", "2025-03-09 10", "2025-03-09T10:00Z", "2025-03-09\n"
+    ]
     check(times.read_schedule, readable | dict.fromkeys(unreadable))
 
 

@@ -36,7 +36,9 @@ def test_low_stock_includes_negative_and_missing_stock(spark, folder):
 def test_sales_may_overdraw_stock_and_outlive_their_product(spark, folder, out):
     forms = log_of(form("sale", 1, quantity="5"), form("sale", 9, quantity="1"), form("sale", 1), form("delete", 1))
 
-    history = maintenance.inventory_sales_history(spark, folder(inventory_products=products(2), inventory_forms=forms), out)
+    history = maintenance.inventory_sales_history(
+        spark, folder(inventory_products=products(2), inventory_forms=forms), out
+    )
 
     assert history.collect() == []
     assert published(spark, out, "sales", "product_id", "total_price") == [(1, 10), (9, 2)]
@@ -73,12 +75,16 @@ def test_a_replay_explains_refusals_and_never_reuses_an_id(spark, folder, out):
 
 
 def test_a_bulk_insert_keeps_the_first_valid_form_of_a_sku(spark, folder, out):
-    forms = log_of(*(form("create", sku="N", quantity=quantity) for quantity in ("2.0", "3", "4")), form("create", sku="S1"))
+    forms = log_of(
+        *(form("create", sku="N", quantity=quantity) for quantity in ("2.0", "3", "4")), form("create", sku="S1")
+    )
 
     maintenance.product_bulk_insert(spark, folder(inventory_products=products(None), inventory_forms=forms), out)
 
     assert published(spark, out, "stock", "product_id", "stock_quantity") == [(2, 3)]
-    assert published(spark, out, "quarantine", "seq", "reason") == [(1, "bad_number"), (3, "sku_taken"), (4, "sku_taken")]
+    assert published(spark, out, "quarantine", "seq", "reason") == [
+        (1, "bad_number"), (3, "sku_taken"), (4, "sku_taken")
+    ]
 
 
 def test_the_stock_record_is_stamped_by_its_last_form_even_if_the_clock_stepped_back(spark, folder, out):

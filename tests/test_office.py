@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support.compare import column
 from tests.support.datasets import files_of, log_of
@@ -33,7 +34,7 @@ def test_the_tracker_keeps_unreadable_amounts_and_quarantines_what_is_wrong(spar
 def test_a_missing_ledger_is_empty_but_a_missing_data_folder_is_an_error(spark, tmp_path):
     assert scan_ledger(spark, str(tmp_path / "ledger")).collect() == []
     assert expense_ledger_scan(spark, str(tmp_path)).collect() == []
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         expense_ledger_scan(spark, str(tmp_path / "mistyped"))
 
 
@@ -58,7 +59,9 @@ def test_only_complete_weather_responses_become_readings(spark, folder, out):
     weather_response_ingest(spark, folder(stored_files=files), out)
 
     assert Output(spark, out).read("readings").collect() == [(2, "Testville", "XA", 7.0, 80, "Sleet/Snow Mix")]
-    assert column(Output(spark, out).read("quarantine"), "reason", "file_id") == ["malformed", "not_found", "incomplete"]
+    assert column(Output(spark, out).read("quarantine"), "reason", "file_id") == [
+        "malformed", "not_found", "incomplete"
+    ]
 
 
 def test_only_the_holder_can_return_a_book(spark, folder, out):

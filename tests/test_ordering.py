@@ -79,10 +79,14 @@ def test_a_row_with_very_many_copies_counts_once(crowded_spark):
     assert column(replay(events, RESERVATION, opening), "stock") == [*range(1, 502)]
 
 
-@pytest.mark.parametrize(("following", "expected"), [(False, [None, None, "x", "y", None]), (True, ["x", "y", "y", None, None])])
+@pytest.mark.parametrize(
+    ("following", "expected"), [(False, [None, None, "x", "y", None]), (True, ["x", "y", "y", None, None])]
+)
 def test_as_of_looks_strictly_to_one_side_and_never_matches_null(spark, following, expected):
     requests = spark.createDataFrame([("a", 1), ("a", 2), ("a", 3), ("a", 5), (None, 6)], "key string, seq bigint")
-    changes = spark.createDataFrame([("a", 2, "x"), ("a", 4, "y"), (None, 0, "z"), (None, 9, "z")], "key string, seq bigint, value string")
+    changes = spark.createDataFrame(
+        [("a", 2, "x"), ("a", 4, "y"), (None, 0, "z"), (None, 9, "z")], "key string, seq bigint, value string"
+    )
     matched = as_of(requests, changes, "key", "change", following)
     assert column(matched.select("seq", "change.value"), "value") == expected
 
@@ -105,7 +109,9 @@ def test_new_ids_and_previews_follow_arrival_order(spark):
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(stock=st.integers(-3, 20), changes=st.lists(st.integers(-6, 5), min_size=25, max_size=60))
 def test_a_sliced_replay_equals_one_walk(crowded_spark, stock, changes):
-    events = crowded_spark.createDataFrame([("p", *event) for event in enumerate(changes)], "product_id string, seq bigint, change bigint")
+    events = crowded_spark.createDataFrame(
+        [("p", *event) for event in enumerate(changes)], "product_id string, seq bigint, change bigint"
+    )
     opening = crowded_spark.createDataFrame([("p", stock)], "product_id string, stock bigint")
     levels = []
     for change in changes:
@@ -115,7 +121,9 @@ def test_a_sliced_replay_equals_one_walk(crowded_spark, stock, changes):
 
 
 def test_drift_settles_an_ample_stock_in_two_passes_instead_of_one_per_slice(crowded_spark, monkeypatch):
-    events = crowded_spark.range(600).select(F.lit("p").alias("product_id"), F.col("id").alias("seq"), F.lit(-1).alias("change"))
+    events = crowded_spark.range(600).select(
+        F.lit("p").alias("product_id"), F.col("id").alias("seq"), F.lit(-1).alias("change")
+    )
     opening = crowded_spark.createDataFrame([("p", 1_000)], "product_id string, stock bigint")
     walks = Mock(wraps=replay_module.walk)
     monkeypatch.setattr(replay_module, "walk", walks)

@@ -17,7 +17,9 @@ def ids(rows):
 
 
 def test_a_release_changes_only_the_tables_it_names(spark, out):
-    Output(spark, out).publish(notes={"mark": 1}, a=replace(spark.range(2)), b=append(spark.range(2)), c=replace(spark.range(1)))
+    Output(spark, out).publish(
+        notes={"mark": 1}, a=replace(spark.range(2)), b=append(spark.range(2)), c=replace(spark.range(1))
+    )
     Output(spark, out).publish(a=replace(spark.range(5, 6)), b=append(spark.range(5, 6)))
 
     output = Output(spark, out)
@@ -52,11 +54,12 @@ def test_replacing_a_table_deletes_nothing(spark, out):
     bystander.write_text("keep me")
     output = Output(spark, out)
     output.publish(a=replace(spark.range(2)))
-    earlier = output.read("a")
+    earlier, earlier_paths = output.read("a"), output.paths("a")
 
     output.publish(a=replace(earlier.where("id > 0")))
 
     assert (ids(earlier), ids(output.read("a")), bystander.read_text()) == ([0, 1], [1], "keep me")
+    assert output.superseded() == earlier_paths
 
 
 def test_upserts_keep_the_newest_row_and_are_compacted(spark, out, monkeypatch):

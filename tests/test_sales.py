@@ -89,7 +89,9 @@ def test_the_report_goes_from_plain_files_to_text_and_replaces_the_earlier_one(s
         *["", banner, "END OF REPORT", banner],
     ]
     assert column(output.read("quarantine"), "reason", "file_id") == ["missing_column"]
-    sizes = {name: output.read(name).count() for name in ("products_by_revenue", "months", "years", "categories", "kpis")}
+    sizes = {
+        name: output.read(name).count() for name in ("products_by_revenue", "months", "years", "categories", "kpis")
+    }
     assert list(sizes.values()) == [1, 2, 2, 1, 1]
 
 

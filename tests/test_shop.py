@@ -30,7 +30,14 @@ def product(entry_id="a", price="15.00", stock=5, **fields):
 
 def order(order_id, *product_ids):
     items = [{"product_id": product_id, "quantity": 2} for product_id in product_ids]
-    return {"order_id": order_id, "user_id": 1, "order_items": items, "status": "paid", "created_at": START, "updated_at": START}
+    return {
+        "order_id": order_id,
+        "user_id": 1,
+        "order_items": items,
+        "status": "paid",
+        "created_at": START,
+        "updated_at": START,
+    }
 
 
 def add(quantity=1, product_id="a", kind="add"):
@@ -54,7 +61,9 @@ SCENARIOS = {
     "a code works only once": ([add(), checkout("card"), confirm(True), confirm(True)], ["failed"], 5),
     "a refused add changes nothing": ([add(3), add(3), add(2)], [], 0),
     "a remove returns more than the cart held": ([add(), add(3, kind="remove"), checkout("upi")], [], 7),
-    "returned stock can be sold": ([add(5), checkout("cod"), confirm(None), add(5), checkout("upi")], ["failed", "paid"], 0),
+    "returned stock can be sold": (
+        [add(5), checkout("cod"), confirm(None), add(5), checkout("upi")], ["failed", "paid"], 0
+    ),
     "an unknown method keeps the cart": ([add(), checkout("barter"), checkout("upi")], ["paid"], 4),
 }
 
@@ -137,12 +146,16 @@ def test_receipts_and_rules_are_published_in_their_final_state(spark, folder, tm
 
     output = Output(spark, str(tmp_path))
     assert column(output.read("receipts"), "order_status") == ["failed", "created"]
-    assert sorted(output.read("rules").collect()) == [("bank_transfer", "pending", "always"), ("voucher", "failed", "none")]
+    assert sorted(output.read("rules").collect()) == [
+        ("bank_transfer", "pending", "always"), ("voucher", "failed", "none")
+    ]
 
 
 def test_one_customers_orders_are_their_part_of_the_history(spark, messy):
     mine = orders_for_user(*read_tables(spark, messy.path, "shop_orders", "shop_catalog"), user_id=2)
-    assert_same_rows(rows_of(mine), [row for row in expected_rows("customer_order_history", messy) if row["user_id"] == 2])
+    assert_same_rows(
+        rows_of(mine), [row for row in expected_rows("customer_order_history", messy) if row["user_id"] == 2]
+    )
 
 
 @pytest.mark.parametrize("long_basket", [1, 6])
@@ -167,7 +180,9 @@ def test_an_export_reads_back_as_a_snapshot_and_sections_are_rewritten_alone(spa
     snapshots.shop_state_export(spark, folder(accounts=[ADMIN]), out, sections=["users"])
 
     output = Output(spark, out)
-    users, products, orders = (exported_records(spark, output.paths(name), name) for name in ("users", "products", "orders"))
+    users, products, orders = (
+        exported_records(spark, output.paths(name), name) for name in ("users", "products", "orders")
+    )
     assert "locked_until" not in json.loads(users.first().record)
     assert json.loads(orders.first().record)["payment_reference"] is None
     assert typed_users(users).select("username", "role", "active").collect() == [("boss", "admin", True)]

@@ -52,7 +52,9 @@ def test_a_copy_in_a_later_batch_is_not_a_new_view(deliver, table):
     posts = table("blog_posts", [{"post_id": 1, "is_deleted": False, "views": 10}])
     first, second, third = log_of(*[{"kind": "view", "post_id": 1}] * 3)
 
-    output = deliver("blog_requests", lambda stream, to: view_counts_writer(stream, posts, to), [first, third], [first, second])
+    output = deliver(
+        "blog_requests", lambda stream, to: view_counts_writer(stream, posts, to), [first, third], [first, second]
+    )
 
     assert output.read("counters").collect() == [(1, 3, 13, third["ts"])]
 
@@ -70,11 +72,17 @@ def test_reservations_set_aside_what_is_late_for_their_own_product(deliver, tabl
 
 def test_low_stock_alerts_again_only_after_recovering(deliver, table):
     products = table("inventory_products", [{"product_id": 1, "sku": "A", "stock_quantity": 6}])
-    forms = log_of(*({"kind": "adjust", "product_id": 1, "quantity": change} for change in ("50", "-1", "-1", "2", "-6")))
+    forms = log_of(
+        *({"kind": "adjust", "product_id": 1, "quantity": change} for change in ("50", "-1", "-1", "2", "-6"))
+    )
 
-    output = deliver("inventory_forms", lambda stream, to: low_stock_writer(stream, products, to), [forms[1]], forms[::-1])
+    output = deliver(
+        "inventory_forms", lambda stream, to: low_stock_writer(stream, products, to), [forms[1]], forms[::-1]
+    )
 
-    assert sorted(output.read("alerts").select("seq", "stock_before", "stock_after").collect()) == [(2, 6, 5), (5, 6, 0)]
+    assert sorted(
+        output.read("alerts").select("seq", "stock_before", "stock_after").collect()
+    ) == [(2, 6, 5), (5, 6, 0)]
     assert column(output.read("late"), "seq") == [1, 2]
 
 
@@ -92,7 +100,9 @@ def test_a_reset_token_from_an_earlier_batch_clears_the_count(deliver, table):
     # The account and its token are made up for the test.
     accounts = table("accounts", [{"user_id": 1, "username": "ann", "failed_attempts": 3}])
     failure, use = {"kind": "login", "username": "ann"}, {"kind": "reset_use", "token_id": "t"}
-    events = log_of({"kind": "reset_request", "username": "ann", "token_id": "t"}, failure, use, failure, use, *[failure] * 5)
+    events = log_of(
+        {"kind": "reset_request", "username": "ann", "token_id": "t"}, failure, use, failure, use, *[failure] * 5
+    )
 
     output = deliver("auth_events", lambda stream, to: lockout_writer(stream, accounts, to), events[:2], events)
 

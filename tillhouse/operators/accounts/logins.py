@@ -69,7 +69,8 @@ def lock_events(events: DataFrame, resets: DataFrame, staff: DataFrame) -> DataF
     clearing = stacked(
         unlocks.select("seq", "kind", "username"), resets.select("seq", F.lit("reset_use").alias("kind"), "username")
     )
-    logins = of_kind(events, "login").select("seq", "kind", "username", to_micros(F.col("ts")).alias("at"), "password_ok")
+    at = to_micros(F.col("ts")).alias("at")
+    logins = of_kind(events, "login").select("seq", "kind", "username", at, "password_ok")
     return stacked(logins, checkpointed(clearing))
 
 

@@ -67,9 +67,8 @@ def audit_permissions(
     )
     shop = with_admin_flag(logged(shop_events, SHOP_ADMIN_ACTIONS, "kind", "user_id"), accounts)
     guarded = auth_events.where((F.col("kind") != "signup") | (F.col("role") == ADMIN))
-    auth = with_admin_flag(
-        logged(guarded, ["signup", "unlock", "delete_user"], "kind", "actor_id", "username", "role"), accounts, "actor_id"
-    )
+    changes = logged(guarded, ["signup", "unlock", "delete_user"], "kind", "actor_id", "username", "role")
+    auth = with_admin_flag(changes, accounts, "actor_id")
     admins_only = _verdict(F.col("is_admin"))
     return stacked(
         _audited(blog, "blog", "user_id", F.when(F.col("kind") == "dashboard", admins_only).otherwise(F.col("access"))),

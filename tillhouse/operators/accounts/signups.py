@@ -74,7 +74,9 @@ def decide_registry(events: DataFrame, users: DataFrame, staff: DataFrame) -> Da
     """
     requests = logged(events, ["signup", "delete_user"], "ts", "kind", "username", "email", "role", "actor_id")
     screened = with_admin_flag(requests, staff, "actor_id").withColumn("permitted", may_manage_account())
-    stored = users.select("username", F.lit(BEFORE_LOG).alias("seq"), F.lit("signup").alias("kind"), F.lit(True).alias("permitted"))
+    stored = users.select("username").withColumns(
+        {"seq": F.lit(BEFORE_LOG), "kind": F.lit("signup"), "permitted": F.lit(True)}
+    )
     log = stacked(checkpointed(screened.select(*requests.columns, "permitted")), stored)
 
     is_signup, permitted, unnamed = F.col("kind") == "signup", F.col("permitted"), F.col("username").isNull()
@@ -85,7 +87,7 @@ def decide_registry(events: DataFrame, users: DataFrame, staff: DataFrame) -> Da
         .when(is_signup, F.when(F.col("registered"), "taken").otherwise("registered"))
         .otherwise(F.when(F.col("registered"), "deleted").otherwise("absent"))
     )
-    return walked.rows.where(F.col("ts").isNotNull()).select(*requests.columns, outcome.alias("outcome"))
+    return walked.rows.where(F.col("seq") > BEFORE_LOG).select(*requests.columns, outcome.alias("outcome"))
 
 
 def without_deleted(users: DataFrame, decided: DataFrame) -> DataFrame:

@@ -67,7 +67,8 @@ def decide_comments(requests: DataFrame, posts: DataFrame, accounts: DataFrame)
     submitted = logged(requests, "comment", "ts", "post_id", "user_id", "author", unless_blank("content").alias("body"))
     live = live_posts(posts).select("post_id", F.lit(True).alias("is_live"))
     outcome = F.when(F.col("is_live").isNull(), "not_found").when(F.col("body").isNull(), "empty_body")
-    decided = lookup(with_caller(submitted, accounts), live, "post_id").withColumn("outcome", outcome.otherwise("accepted"))
+    known = lookup(with_caller(submitted, accounts), live, "post_id")
+    decided = known.withColumn("outcome", outcome.otherwise("accepted"))
     comment = {
         "user_id": F.when(F.col("caller").isNotNull(), F.col("user_id")),
         "author_name": F.coalesce(unless_empty("author"), "caller", F.lit(ANONYMOUS)),
@@ -85,7 +86,8 @@ def comment_counts(requests: DataFrame) -> DataFrame:
 
 def comment_threads(requests: DataFrame, posts: DataFrame) -> DataFrame:
     """The comments of each live post, numbered from the oldest, with the size of their thread."""
-    comments = of_kind(requests, "comment").select("seq", "ts", "post_id", unless_blank("content").alias("body")).dropna()
+    body = unless_blank("content").alias("body")
+    comments = of_kind(requests, "comment").select("seq", "ts", "post_id", body).dropna()
     threads = Timeline.of(comments, "post_id", ["ts", "seq"], distinct=True).with_rank("position").rows
     sizes = comment_counts(requests).join(live_posts(posts), "post_id", "left_semi")
     posted = F.concat_ws(" ", day_text(F.col("ts")), clock_12(F.col("ts")))

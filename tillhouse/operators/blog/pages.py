@@ -43,7 +43,8 @@ def paging_flags() -> list[Column]:
 
 def feed_pages(posts: DataFrame, per_page: int = POSTS_PER_PAGE) -> DataFrame:
     """Lay posts out newest first on pages, each with its slot, excerpt and date."""
-    cards = posts.select("post_id", "created_at", "title", "author", excerpt("content", EXCERPT_LENGTH).alias("excerpt"))
+    opening = excerpt("content", EXCERPT_LENGTH).alias("excerpt")
+    cards = posts.select("post_id", "created_at", "title", "author", opening)
     position = F.col("position")
     paged = numbered(cards, newest_first()).withColumns(
         {"page": page_of(position, per_page), "pages": page_of(posts.agg(F.count("*")).scalar(), per_page)}

@@ -52,7 +52,8 @@ def serve_site(users: DataFrame, posts: DataFrame, auth_events: DataFrame, reque
     hits = checkpointed(_page_requests(requests, posts, good_deletes))
     comments = checkpointed(decide_comments(hits, posts, users))
 
-    changed = post_rules.archive_posts(add_views(post_rules.apply_edits(posts, good_edits), hit_counts(hits)), good_deletes)
+    viewed = add_views(post_rules.apply_edits(posts, good_edits), hit_counts(hits))
+    changed = post_rules.archive_posts(viewed, good_deletes)
     lost_views = of_kind(hits, "view").where(F.col("post_id").isNull()).distinct()
     refusals = {
         "signup": refused(signups, "accepted"),
@@ -85,7 +86,8 @@ def post_overview(posts: DataFrame, comments: DataFrame) -> DataFrame:
 def _unless_too_early(requests: DataFrame, newcomers: DataFrame, key: str) -> DataFrame:
     """Blank an id in the requests that name it before the request that gave it out."""
     dated = lookup(requests, newcomers.select(key, F.col("seq").alias("given_seq")), key)
-    return dated.withColumn(key, F.when(F.col("seq") <= F.col("given_seq"), None).otherwise(F.col(key))).drop("given_seq")
+    known_id = F.when(F.col("seq") <= F.col("given_seq"), None).otherwise(F.col(key))
+    return dated.withColumn(key, known_id).drop("given_seq")
 
 
 def _page_requests(requests: DataFrame, posts: DataFrame, deletes: DataFrame) -> DataFrame:

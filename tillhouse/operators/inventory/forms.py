@@ -9,7 +9,8 @@ from tillhouse.functions.numbers import read_integer, read_money
 from tillhouse.functions.text import or_empty, stripped, unless_empty
 from tillhouse.operators.keyed import Names, as_list, logged, of_kind
 
-PRODUCT_FIELDS = ["sku", "name", "category", "cost_price", "selling_price"]
+PRODUCT_DETAILS = ["name", "category", "cost_price", "selling_price"]
+PRODUCT_FIELDS = ["sku", *PRODUCT_DETAILS]
 STOCK_KINDS = ("sale", "set", "adjust")
 
 

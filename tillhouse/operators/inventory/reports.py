@@ -36,7 +36,8 @@ def low_stock_list(products: DataFrame, stock: DataFrame, threshold: int = REORD
 
 def recorded_sales(movements: DataFrame) -> DataFrame:
     """The sales among the movements with their totals, whether or not the product is known."""
-    sales = of_kind(movements, "sale").select("seq", "product_id", "quantity", "unit_price", F.col("ts").alias("sold_at"))
+    sold_at = F.col("ts").alias("sold_at")
+    sales = of_kind(movements, "sale").select("seq", "product_id", "quantity", "unit_price", sold_at)
     return sales.distinct().withColumn("total_price", line_total(F.col("unit_price"), F.col("quantity")))
 
 

@@ -82,7 +82,7 @@ def running_stock(stock: DataFrame, movements: DataFrame) -> DataFrame:
 
 def stock_after_ledger(stock: DataFrame, ledger: DataFrame) -> DataFrame:
     """The records as of each product's last line in the result of :func:`running_stock`."""
-    last = ledger.groupBy("product_id").agg(F.max_by("balance", "seq").alias("balance"), F.max_by("ts", "seq").alias("ts"))
+    last = ledger.groupBy("product_id").agg(*(F.max_by(name, "seq").alias(name) for name in ("balance", "ts")))
     return stock.join(last, "product_id", "left").select(
         "product_id",
         F.coalesce("balance", "stock_quantity").alias("stock_quantity"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, read_money
 from tillhouse.functions.text import or_empty
-from tillhouse.operators.keyed import logged
+from tillhouse.operators.keyed import logged, of_kind, stacked
 
 RUPEES_PER_DOLLAR = 83.2
 
@@ -15,7 +15,7 @@ RUPEES_PER_DOLLAR = 83.2
 def entered_expenses(entries: DataFrame) -> DataFrame:
     """Each typed expense as an unvalidated ledger record, dated by its entry. Also works on a stream."""
     return (
-        entries.where(F.col("kind") == "add_expense")
+        of_kind(entries, "add_expense")
         .select(
             "seq",
             F.col("ts").cast("date").cast("string").alias("date_text"),
@@ -32,9 +32,10 @@ def monthly_totals(ledger: DataFrame, earlier: DataFrame | None = None) -> DataF
 
     A record's month is the ``YYYY-MM`` with which its date text starts; that text is not checked.
     """
-    amounts = ledger.select(F.left(or_empty("date_text"), F.lit(7)).alias("month"), read_money("amount_text").alias("total"))
+    month = F.left(or_empty("date_text"), F.lit(len("YYYY-MM"))).alias("month")
+    amounts = ledger.select(month, read_money("amount_text").alias("total"))
     parts = amounts.withColumns({"entries": F.lit(1), "bad_amounts": F.col("total").isNull().cast("int")})
-    return (parts if earlier is None else parts.unionByName(earlier)).groupBy("month").agg(
+    return stacked(parts, earlier).groupBy("month").agg(
         F.sum("entries").alias("entries"), money_sum("total").alias("total"), F.sum("bad_amounts").alias("bad_amounts")
     )
 

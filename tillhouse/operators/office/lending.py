@@ -61,7 +61,8 @@ def open_loans(decided: DataFrame, loans: DataFrame | None = None) -> DataFrame:
 
 def book_status(books: DataFrame, loans: DataFrame) -> DataFrame:
     """Every book in the order it was added, as ``Available`` or ``Borrowed``."""
-    lent = _first_seq(books, "isbn", "seq").join(loans, "isbn", "left_semi").select("seq", F.lit("Borrowed").alias("status"))
+    first_copies = _first_seq(books, "isbn", "seq")
+    lent = first_copies.join(loans, "isbn", "left_semi").select("seq", F.lit("Borrowed").alias("status"))
     listed = list_in_arrival_order(books.join(lent, "seq", "left").fillna({"status": "Available"}))
     return listed.select("seq", "position", "isbn", "title", "author", "status")
 

@@ -9,6 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.keyed import stacked
 from tillhouse.session import checkpointed
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
@@ -61,7 +62,8 @@ def list_in_arrival_order(rows: DataFrame, first: int | None = None) -> DataFram
 
 def highest_id(name: str, *tables: DataFrame, at_least: int = 0) -> int:
     """The highest value of an id column in any of the tables."""
-    return max(at_least, *(table.agg(F.max(name)).first()[0] or 0 for table in tables))
+    ids = stacked(*(table.select(name) for table in tables))
+    return ids.agg(F.greatest(F.max(name), F.lit(at_least))).first()[0]
 
 
 def with_new_ids(rows: DataFrame, name: str, after: int, order: Sequence[str] = ("seq",)) -> DataFrame:

@@ -33,7 +33,8 @@ def backtest_forecast(sales: DataFrame, held_out: int = HELD_OUT_MONTHS) -> Data
     The baseline is a category's mean over as many training months, the last ones. With fewer
     training months than that there are no rows.
     """
-    history = checkpointed(totals_by(sales, "category", period("month")).drop("quantity", "sales", "price_sum", "prices"))
+    totals = totals_by(sales, "category", period("month"))
+    history = checkpointed(totals.select("category", "month", "revenue", "transactions"))
     months = latest_months(history, 2 * held_out)
     if len(months) < 2 * held_out:
         schema = f"category string, year_month string, actual {MONEY_TOTAL}, baseline double, forecast double"

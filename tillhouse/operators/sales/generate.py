@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import MONEY, line_total
+from tillhouse.functions.numbers import MONEY, line_total, or_zero
 from tillhouse.operators.keyed import lookup
 from tillhouse.operators.ordering.numbering import numbered
 
@@ -21,6 +21,10 @@ QUANTITY_PERCENT = {1: 70, 2: 15, 3: 8, 4: 5, 5: 2}
 
 ROWS_PER_TASK = 2_000_000
 
+# A larger catalog is joined by a shuffle. A row takes about ``ROW_BYTES`` besides its text.
+BROADCAST_BYTES = 32_000_000
+ROW_BYTES = 64
+
 
 def price_catalog(records: DataFrame) -> DataFrame:
     """Each product that was ever priced, with its price range and its first category by name."""
@@ -44,6 +48,10 @@ def generate_sales(catalog: DataFrame, count: int = 5000, seed: int = 42) -> Dat
     """
     spark = catalog.sparkSession
     products = numbered(catalog, ["product"], "choice")
+    row_bytes = F.octet_length(F.concat_ws("", "product", "category")) + ROW_BYTES
+    product_count, catalog_bytes = products.agg(F.count("*"), or_zero(F.sum(row_bytes))).first()
+    if catalog_bytes <= BROADCAST_BYTES:
+        products = F.broadcast(products)
 
     def draw(field: str, choices: Column | int) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed).cast("bigint"), F.lit(field), "id"), F.lit(choices).cast("bigint"))
@@ -52,7 +60,7 @@ def generate_sales(catalog: DataFrame, count: int = 5000, seed: int = 42) -> Dat
         return F.get(F.lit(values), draw(field, len(values)).cast("int"))
 
     tasks = max(spark.sparkContext.defaultParallelism, count // ROWS_PER_TASK)
-    chosen = spark.range(0, count, 1, tasks).withColumn("choice", draw("product", max(products.count(), 1)) + 1)
+    chosen = spark.range(0, count, 1, tasks).withColumn("choice", draw("product", max(product_count, 1)) + 1)
     first_day, last_day = DATE_RANGE
     first_customer, last_customer = CUSTOMER_RANGE
     cents = (F.col("highest_price") - F.col("lowest_price")) * 100 + 1

@@ -38,14 +38,16 @@ def frequent_bundles(
     # Numbers in the order of the ids are cheaper to shuffle than the ids themselves.
     products = numbered(popularity.where(F.col("orders") >= min_orders).drop("orders"), ["product_id"], "item")
     proposes = (~F.col("is_long") | F.col("recurs")).alias("proposes")
-    items = checkpointed(lookup(bought, products, "product_id", "inner").select("order_id", "item", "is_long", proposes))
+    coded = lookup(bought, products, "product_id", "inner")
+    items = checkpointed(coded.select("order_id", "item", "is_long", proposes))
 
     found = []
     contained = items.where("proposes").select("order_id", F.array("item").alias("bundle"))
     for size in range(2, max_size + 1):
         proposed = _extend(contained, size)
         counts = checkpointed(proposed.groupBy("bundle").agg(F.count("*").alias("orders")))
-        totals = stacked(counts, _unproposed(counts, items, size)).groupBy("bundle").agg(F.sum("orders").alias("orders"))
+        parts = stacked(counts, _unproposed(counts, items, size))
+        totals = parts.groupBy("bundle").agg(F.sum("orders").alias("orders"))
         found.append(checkpointed(totals.where(F.col("orders") >= min_orders)))
         contained = lookup(proposed, found[-1], "bundle", "left_semi")
 
@@ -64,7 +66,8 @@ def _extend(contained: DataFrame, size: int) -> DataFrame:
     stems = contained.groupBy("order_id", F.slice("bundle", 1, size - 2).alias("stem")).agg(
         F.sort_array(F.collect_list(F.element_at("bundle", -1))).alias("endings")
     )
-    branches = checkpointed(stems.where(F.size("endings") > 1)).select("*", F.posexplode("endings").alias("index", "first"))
+    forks = checkpointed(stems.where(F.size("endings") > 1))
+    branches = forks.select("*", F.posexplode("endings").alias("index", "first"))
     merged = branches.withColumn("second", F.explode(F.slice("endings", F.col("index") + 2, F.size("endings"))))
     return merged.select("order_id", F.concat("stem", F.array("first", "second")).alias("bundle"))
 
@@ -76,6 +79,7 @@ def _unproposed(candidates: DataFrame, items: DataFrame, size: int) -> DataFrame
     """
     members = candidates.select("bundle", F.explode("bundle").alias("item"))
     suspects = members.join(items.where(~F.col("proposes")), "item").select("bundle", "order_id").distinct()
-    present = suspects.withColumn("item", F.explode("bundle")).join(items.where("is_long"), ["order_id", "item"], "left_semi")
+    needed = suspects.withColumn("item", F.explode("bundle"))
+    present = needed.join(items.where("is_long"), ["order_id", "item"], "left_semi")
     whole = present.groupBy("bundle", "order_id").count().where(F.col("count") == size)
     return whole.select("bundle", F.lit(1).alias("orders"))

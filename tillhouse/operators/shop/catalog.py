@@ -14,6 +14,7 @@ from tillhouse.operators.ordering.timeline import as_of
 from tillhouse.session import checkpointed
 
 CHANGE_KINDS = ("create_category", "delete_category", "add_product", "remove_product")
+PRODUCT_ONLY = ("price", "stock", "category_id", "metadata")
 
 
 def listed_products(catalog: DataFrame, *columns: str) -> DataFrame:
@@ -28,8 +29,8 @@ def opening_stock(catalog: DataFrame) -> DataFrame:
 
 def with_stock(catalog: DataFrame, stock: DataFrame) -> DataFrame:
     """The catalog with new stock levels for the products in ``stock``."""
-    levels = stock.select(F.lit("product").alias("kind"), F.col("product_id").alias("entry_id"), F.col("stock").alias("level"))
-    merged = catalog.join(levels, ["kind", "entry_id"], "left")
+    levels = stock.select(F.col("product_id").alias("entry_id"), F.col("stock").alias("level"))
+    merged = catalog.join(levels, "entry_id", "left")
     return merged.withColumn("stock", F.coalesce("level", "stock")).select(*catalog.columns)
 
 
@@ -74,29 +75,31 @@ def decide_changes(events: DataFrame, catalog: DataFrame, accounts: DataFrame) -
     )
     changed = of_kind(having(screened, "accepted"), "create_category", "delete_category")
     history = stored.unionByName(changed.select("category_id", "seq", (kind == "create_category").alias("exists")))
-    is_homeless = (kind == "add_product") & (F.col("outcome") == "accepted") & ~F.col("category.exists").eqNullSafe(True)
     dated = as_of(screened, history, "category_id", "category")
-    return dated.withColumn("outcome", F.when(is_homeless, "unknown_category").otherwise(F.col("outcome"))).drop("category")
+    needs_category = (kind == "add_product") & (F.col("outcome") == "accepted")
+    outcome = F.when(needs_category & ~F.col("category.exists").eqNullSafe(True), "unknown_category")
+    return dated.withColumn("outcome", outcome.otherwise(F.col("outcome"))).drop("category")
 
 
 def entry_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every entry with its ``seq``: stored, added, or ``removed`` by an accepted change."""
-    is_product = F.col("kind").isin("add_product", "remove_product")
-    versions = changes.select(
+    is_product = F.col("kind").isin("product", "add_product", "remove_product")
+    stored = of_kind(catalog, "category", "product").withColumns({"seq": F.lit(BEFORE_LOG), "removed": F.lit(False)})
+    changed = changes.select(
         "seq",
         F.col("kind").isin("delete_category", "remove_product").alias("removed"),
         F.when(is_product, F.col("product_id")).otherwise(F.col("category_id")).alias("entry_id"),
         F.when(is_product, "product").otherwise("category").alias("kind"),
         "name",
         F.lit("").alias("description"),
-        F.when(is_product, F.col("price")).alias("price"),
-        F.when(is_product, F.col("quantity")).alias("stock"),
-        F.when(is_product, F.col("category_id")).alias("category_id"),
-        F.when(is_product, "{}").alias("metadata"),
+        "price",
+        F.col("quantity").alias("stock"),
+        "category_id",
+        F.lit("{}").alias("metadata"),
         F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"),
     )
-    return stacked(catalog.withColumns({"seq": F.lit(BEFORE_LOG), "removed": F.lit(False)}), versions)
+    return stacked(stored, changed).withColumns({name: F.when(is_product, F.col(name)) for name in PRODUCT_ONLY})
 
 
 def surviving_entries(catalog: DataFrame, changes: DataFrame) -> DataFrame:

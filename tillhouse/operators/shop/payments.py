@@ -118,7 +118,8 @@ def opened_receipts(events: DataFrame) -> DataFrame:
 
 def settle_payments(events: DataFrame, receipts: DataFrame) -> DataFrame:
     """Judge each confirmation against the latest earlier receipt under its reference."""
-    terms = receipts.select("reference", "seq", "method", "confirm_rule", F.col("paid_at").isNotNull().alias("code_spent"))
+    code_spent = F.col("paid_at").isNotNull().alias("code_spent")
+    terms = receipts.select("reference", "seq", "method", "confirm_rule", code_spent)
     addressed = as_of(confirm_requests(events), terms, "reference", "receipt")
     receipt = {name: F.col("receipt")[name] for name in ("method", "confirm_rule", "code_spent")}
     return judge_confirms(addressed.withColumns({"checkout_seq": F.col("receipt.seq"), **receipt}).drop("receipt"))
@@ -163,9 +164,9 @@ def payment_funnel(receipts: DataFrame) -> DataFrame:
 
 def _registry_history(events: DataFrame) -> DataFrame:
     registers = F.col("kind") == "register_method"
-    changes = of_kind(events, *REGISTRY_KINDS).dropna(subset="method").select(
-        "seq", "method", registers.alias("available"), *(F.when(registers, F.col(field)).alias(field) for field in RULE_FIELDS)
-    )
+    new_rule = (F.when(registers, F.col(field)).alias(field) for field in RULE_FIELDS)
+    requests = of_kind(events, *REGISTRY_KINDS).dropna(subset="method")
+    changes = requests.select("seq", "method", registers.alias("available"), *new_rule)
     rules = [F.struct(*map(F.lit, (name, *rule))) for name, rule in BUILT_IN_METHODS.items()]
     built_in = events.sparkSession.tvf.inline(F.array(*rules)).toDF("method", *RULE_FIELDS)
     return stacked(changes, built_in.withColumns({"seq": F.lit(BEFORE_LOG), "available": F.lit(True)}))

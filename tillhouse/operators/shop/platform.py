@@ -16,14 +16,14 @@ from tillhouse.operators.accounts import logins, signups, tokens
 from tillhouse.operators.accounts.permissions import SHOP_ADMIN_ACTIONS, with_admin_flag
 from tillhouse.operators.keyed import BEFORE_LOG, having, logged, lookup, of_kind, stacked
 from tillhouse.operators.ordering.timeline import as_of
-from tillhouse.operators.shop import catalog as catalog_rules
+from tillhouse.operators.shop.catalog import decide_changes, entry_history, surviving_entries
 from tillhouse.operators.shop.payments import checkout_requests, order_status, with_registered_rule
 from tillhouse.operators.shop.stock import STOCK_KINDS
 from tillhouse.operators.shop.trading import Trading
 from tillhouse.session import checkpointed
 
 SHOPPER_KINDS = ("add", "remove", "checkout")
-NAMED_KINDS = ("login", "reset_request", "unlock")
+LOOK_UP_KINDS = ("list_orders", "view_payment")
 
 
 @dataclass(frozen=True)
@@ -47,31 +47,24 @@ class StoreRun:
 def serve_accounts(users: DataFrame, events: DataFrame, last_id: int) -> AccountsRun:
     """Serve sign-ups, deletions, logins, password resets and session checks. A locked login opens no session."""
     registry = checkpointed(signups.decide_registry(events, users, staff=users))
-    newcomers = signups.new_accounts(having(registry, "registered"), last_id)
-    deletions = having(registry, "deleted").select("username", "seq")
-    lives = as_of(stacked(users.withColumn("seq", F.lit(BEFORE_LOG)), newcomers), deletions, "username", "end", following=True)
-    everyone = checkpointed(lives.withColumn("end_seq", F.col("end.seq")).drop("end"))
+    everyone = checkpointed(_lifetimes(users, registry, last_id))
 
     # From here on an account goes by its id, which unlike its name is never used again.
-    accounts = everyone.withColumn("username", F.col("user_id").cast("string"))
-    named = as_of(of_kind(events, *NAMED_KINDS), everyone.select("username", "seq", "user_id", "end_seq"), "username", "owner")
-    owner_id = F.when(_not_after("owner.end_seq"), F.col("owner.user_id").cast("string"))
-    resolved = checkpointed(named.withColumn("username", owner_id).drop("owner")).unionByName(
-        of_kind(events, "request", "logout", "reset_use")
-    )
-    resets = checkpointed(tokens.audit_resets(resolved, accounts))
-    lock_events = logins.lock_events(resolved, having(resets, "accepted"), staff=users)
+    accounts = everyone.withColumns({"chosen_name": F.col("username"), "username": F.col("user_id").cast("string")})
+    events = _addressed_by_id(events, everyone)
+    resets = checkpointed(tokens.audit_resets(events, accounts))
+    lock_events = logins.lock_events(events, having(resets, "accepted"), staff=users)
     locks = checkpointed(logins.apply_lockout(lock_events, accounts, logins.lockout_rule()))
     attempts = logins.login_outcomes(locks)
-    opened = resolved.join(attempts.where(F.col("outcome") != "success"), "seq", "left_anti")
-    requests = tokens.audit_sessions(opened, accounts, everyone.select("user_id", "end_seq"))
+    admitted = events.join(attempts.where(F.col("outcome") != "success"), "seq", "left_anti")
+    requests = tokens.audit_sessions(admitted, accounts, everyone.select("user_id", "end_seq"))
 
-    remaining = accounts.where(F.col("end_seq").isNull())
-    current = logins.with_locks(remaining, logins.closing_locks(locks)).drop("username")
+    remaining = logins.with_locks(accounts.where(F.col("end_seq").isNull()), logins.closing_locks(locks))
+    by_kind = {"login": attempts, "reset_use": resets, "request": requests}
     return AccountsRun(
-        users=current.join(everyone.select("user_id", "username"), "user_id").select(*users.columns),
+        users=remaining.withColumn("username", F.col("chosen_name")).select(*users.columns),
         everyone=everyone,
-        journal=_journal(registry, _as_kind(attempts, "login"), _as_kind(resets, "reset_use"), _as_kind(requests, "request")),
+        journal=_journal(registry, *(rows.withColumn("kind", F.lit(kind)) for kind, rows in by_kind.items())),
     )
 
 
@@ -81,42 +74,67 @@ def serve_store(catalog: DataFrame, events: DataFrame, staff: DataFrame, everyon
     Shoppers must be registered at that moment, and only administrators confirm payments. A line stays
     in its cart when its product is withdrawn. A receipt keeps the rule that was registered at its checkout.
     """
-    changes = checkpointed(catalog_rules.decide_changes(events, catalog, staff))
-    accepted = having(changes, "accepted")
-    purges = of_kind(accepted, "delete_category").select("category_id", "seq")
-    versions = of_kind(catalog_rules.entry_history(catalog, accepted), "product")
-    listings = checkpointed(
-        as_of(versions.select("seq", "entry_id", "removed", "price", "stock", "category_id"), purges, "category_id", "purge", following=True)
-        .withColumn("listing", F.when(~F.col("removed"), _listing_id()))
-    )
-
-    screened = checkpointed(_with_permission(events, staff, everyone))
-    permitted = screened.where("permitted")
-    offers = listings.select(F.col("entry_id").alias("product_id"), "seq", "listing", F.col("purge.seq").alias("end_seq"))
-    moves = as_of(of_kind(permitted, *STOCK_KINDS), offers, "product_id", "offer")
-    moves = moves.withColumn("product_id", F.when(_not_after("offer.end_seq"), F.col("offer.listing"))).drop("offer")
+    changes = checkpointed(decide_changes(events, catalog, staff))
+    listings = checkpointed(_listings(catalog, having(changes, "accepted")))
+    requests = checkpointed(_with_permission(events, staff, everyone))
+    permitted = requests.where("permitted")
     trading = Trading(
-        listings.where(~F.col("removed")).select(F.lit("product").alias("kind"), F.col("listing").alias("entry_id"), "price", "stock"),
-        checkpointed(moves).unionByName(of_kind(permitted, "confirm")),
+        listings.dropna(subset="listing").withColumn("entry_id", F.col("listing")),
+        stacked(checkpointed(_addressed_by_listing(permitted, listings)), of_kind(permitted, "confirm")),
         ruled_checkouts=checkpointed(with_registered_rule(checkout_requests(permitted), events)),
     )
 
-    entries = catalog_rules.surviving_entries(catalog, accepted).withColumns({"id": F.col("entry_id"), "entry_id": _listing_id()})
-    stocked = catalog_rules.with_stock(entries, trading.closing_stock).withColumn("entry_id", F.col("id"))
-    unserved = screened.where(~F.col("permitted") | F.col("kind").isin("list_orders", "view_payment"))
-    verdicts = unserved.withColumn("outcome", F.when(F.col("permitted"), "allowed").otherwise("denied"))
+    entries = surviving_entries(catalog, having(changes, "accepted")).withColumn("product_id", _listing_id())
+    untraded = requests.where(~F.col("permitted") | F.col("kind").isin(*LOOK_UP_KINDS))
+    verdicts = untraded.withColumn("outcome", F.when(F.col("permitted"), "allowed").otherwise("denied"))
     return StoreRun(
-        catalog=stocked.select(*catalog.columns),
+        catalog=lookup(entries.drop("stock"), trading.closing_stock, "product_id").select(*catalog.columns),
         new_orders=_stored_orders(trading, listings),
         journal=_journal(changes, verdicts, trading.outcomes),
     )
 
 
+def _lifetimes(users: DataFrame, registry: DataFrame, last_id: int) -> DataFrame:
+    """Stored and new accounts, each registered from its ``seq`` until any ``end_seq``."""
+    newcomers = signups.new_accounts(having(registry, "registered"), last_id)
+    accounts = stacked(users.withColumn("seq", F.lit(BEFORE_LOG)), newcomers)
+    deletions = having(registry, "deleted").select("username", "seq")
+    ended = as_of(accounts, deletions, "username", "end_seq", following=True)
+    return ended.withColumn("end_seq", F.col("end_seq.seq"))
+
+
+def _addressed_by_id(events: DataFrame, everyone: DataFrame) -> DataFrame:
+    """Login and token events, with each username replaced by the id of the account that had it then."""
+    named = of_kind(events, "login", "reset_request", "unlock")
+    owned = as_of(named, everyone.select("username", "seq", "user_id", "end_seq"), "username", "owner")
+    owner_id = F.when(_not_after("owner.end_seq"), F.col("owner.user_id").cast("string"))
+    addressed = checkpointed(owned.withColumn("username", owner_id).drop("owner"))
+    return addressed.unionByName(of_kind(events, "request", "logout", "reset_use"))
+
+
+def _listings(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every product: its ``listing`` id unless it is a removal, and when its category went."""
+    versions = of_kind(entry_history(catalog, changes), "product").select(
+        "seq", "kind", "entry_id", "removed", "price", "stock", "category_id"
+    )
+    purges = of_kind(changes, "delete_category").select("category_id", "seq")
+    return as_of(versions, purges, "category_id", "end_seq", following=True).withColumns(
+        {"end_seq": F.col("end_seq.seq"), "listing": F.when(~F.col("removed"), _listing_id())}
+    )
+
+
+def _addressed_by_listing(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Adds, removes and restocks, with each product id replaced by that of its listing then."""
+    moves = of_kind(requests, *STOCK_KINDS).select("seq", "kind", "user_id", "product_id", "quantity")
+    offers = listings.select(F.col("entry_id").alias("product_id"), "seq", "listing", "end_seq")
+    listing = F.when(_not_after("offer.end_seq"), F.col("offer.listing"))
+    return as_of(moves, offers, "product_id", "offer").withColumn("product_id", listing).drop("offer")
+
+
 def _with_permission(events: DataFrame, staff: DataFrame, everyone: DataFrame) -> DataFrame:
     """The trading requests and the look-ups, with whether each is ``permitted``. Restocks have no caller."""
-    kinds = [*STOCK_KINDS, "checkout", "confirm", "list_orders", "view_payment"]
     fields = ["user_id", "product_id", "quantity", "method", "reference", "code_ok", "transaction_id", "delivered"]
-    requests = logged(events, kinds, "ts", "kind", *fields)
+    requests = logged(events, [*STOCK_KINDS, "checkout", "confirm", *LOOK_UP_KINDS], "ts", "kind", *fields)
     lives = everyone.select("user_id", F.col("seq").alias("start_seq"), "end_seq")
     kind = F.col("kind")
     permitted = (
@@ -150,16 +168,12 @@ def _stored_orders(trading: Trading, listings: DataFrame) -> DataFrame:
 
 
 def _listing_id() -> Column:
-    return F.concat_ws("@", "entry_id", "seq")
+    return F.when(F.col("kind") == "product", F.concat_ws("@", "entry_id", "seq"))
 
 
 def _not_after(end: str) -> Column:
     return F.col(end).isNull() | (F.col("seq") <= F.col(end))
 
 
-def _as_kind(decided: DataFrame, kind: str) -> DataFrame:
-    return decided.withColumn("kind", F.lit(kind))
-
-
 def _journal(*decided: DataFrame) -> DataFrame:
     return stacked(*(rows.select("seq", "kind", "outcome") for rows in decided))

@@ -63,11 +63,11 @@ CYCLE = Rule(
 
 @dataclass(frozen=True)
 class Books:
-    """What earlier batches left: their :attr:`Trading.checkouts`, ``order_lines`` and open ``carts``."""
+    """What earlier batches left, if any: their :attr:`Trading.checkouts`, ``order_lines`` and open ``carts``."""
 
-    checkouts: DataFrame
-    order_lines: DataFrame
-    carts: DataFrame
+    checkouts: DataFrame | None = None
+    order_lines: DataFrame | None = None
+    carts: DataFrame | None = None
 
 
 class Trading:
@@ -80,7 +80,7 @@ class Trading:
         self,
         catalog: DataFrame,
         events: DataFrame,
-        earlier: Books | None = None,
+        earlier: Books = Books(),
         ruled_checkouts: DataFrame | None = None,
     ) -> None:
         self._catalog, self._events, self._earlier = catalog, events, earlier
@@ -114,7 +114,7 @@ class Trading:
 
     @cached_property
     def checkouts(self) -> DataFrame:
-        """The checkouts that this batch made or confirmed. One that made no order has no ``status``."""
+        """The checkouts that this batch made or tried to confirm. One that made no order has no ``status``."""
         totals = self.order_lines.groupBy(F.col("checkout_seq").alias("seq")).agg(
             F.sum("quantity").alias("units"), money_sum("line_total").alias("subtotal")
         )
@@ -125,12 +125,12 @@ class Trading:
                 "updated_at": F.col("ts"),
             }
         )
-        settled = self._confirms.where(F.col("outcome").isin("success", "failed"))
-        results = settled.groupBy(F.col("checkout_seq").alias("seq")).agg(
-            F.max_by(F.struct("outcome", "bank_ack", "ts"), "seq").alias("last"),
+        settling_seq = F.when(F.col("outcome").isin("success", "failed"), F.col("seq"))
+        results = self._confirms.groupBy(F.col("checkout_seq").alias("seq")).agg(
+            F.max_by(F.struct("outcome", "bank_ack", "ts"), settling_seq).alias("last"),
             F.bool_or(F.col("outcome") == "success").alias("ever_paid"),
         )
-        if self._earlier:
+        if self._earlier.checkouts is not None:
             made = made.unionByName(self._earlier.checkouts.join(results, "seq", "left_semi"))
         last = F.when(F.col("status").isNotNull(), F.col("last"))
         changed = {
@@ -145,24 +145,23 @@ class Trading:
     def outcomes(self) -> DataFrame:
         """The ``outcome`` of every cart request, restock, checkout and confirmation."""
         invalid = stock_requests(self._events).where(F.col("change") == 0).distinct()
-        checkout_outcome = (
-            F.when(~F.col("available"), "unknown_method").when(F.col("status").isNull(), "empty_cart").otherwise("ordered")
+        refusal = F.when(~F.col("available"), "unknown_method").when(F.col("status").isNull(), "empty_cart")
+        made = self.checkouts.join(self._new_checkouts.select("seq").distinct(), "seq")
+        voids = self.checkouts.where(F.col("status").isNull()).select(
+            F.col("seq").alias("checkout_seq"), F.lit("unknown_reference").alias("void")
         )
-        made = self.checkouts.join(self._new_checkouts, "seq", "left_semi") if self._earlier else self.checkouts
-        orderless = stacked(self.checkouts, self._earlier and self._earlier.checkouts).where(F.col("status").isNull())
-        voids = orderless.select(F.col("seq").alias("checkout_seq"), F.lit("unknown_reference").alias("void")).distinct()
         confirms = lookup(self._confirms, voids, "checkout_seq")
         return stacked(
             of_kind(self._moves, *STOCK_KINDS),
             invalid.withColumn("outcome", F.lit("invalid")),
-            made.withColumns({"kind": F.lit("checkout"), "outcome": checkout_outcome}),
+            made.withColumns({"kind": F.lit("checkout"), "outcome": refusal.otherwise("ordered")}),
             confirms.withColumns({"kind": F.lit("confirm"), "outcome": F.coalesce("void", "outcome")}),
         ).select("seq", "kind", "outcome")
 
     @cached_property
     def _confirms(self) -> DataFrame:
         """Confirmations, judged against the first checkout under their reference as if it had made an order."""
-        known = stacked(self._new_checkouts, self._earlier and self._earlier.checkouts).dropna(subset="reference")
+        known = stacked(self._new_checkouts, self._earlier.checkouts).dropna(subset="reference")
         receipt = F.struct(F.col("seq").alias("checkout_seq"), "confirm_rule", "code_spent").alias("receipt")
         owners = first_per_key(known.select("reference", "seq", receipt), "reference").drop("seq")
         requests = confirm_requests(self._events).distinct()
@@ -174,18 +173,14 @@ class Trading:
     def _moves(self) -> DataFrame:
         """Everything that touches a product, with the ``stock`` and the quantity ``held`` by its cart afterwards."""
         requests = stock_requests(self._events, "user_id").where(F.col("change") != 0)
-        for_carts = stacked(of_kind(requests, "add", "remove"), self._earlier and _as_moves(self._earlier.carts, "kept"))
-        closings = self._new_checkouts.where("available").select("user_id", "seq")
-        dated = as_of(for_carts.drop("checkout_seq"), closings, "user_id", "closing", following=True)
-        in_carts = checkpointed(dated.withColumn("checkout_seq", F.col("closing.seq")).drop("closing"))
-
         declined = self._new_checkouts.where(F.col("initial_status") == "failed")
         failures = stacked(
             self._confirms.where(F.col("outcome") == "failed").select("seq", "checkout_seq"),
             declined.select("seq", F.col("seq").alias("checkout_seq")),
         )
-        if self._earlier:
-            reopened = self._earlier.order_lines.join(failures, "checkout_seq", "left_semi")
+        in_carts = self._assign_carts(of_kind(requests, "add", "remove"))
+        if self._earlier.order_lines is not None:
+            reopened = self._earlier.order_lines.join(failures.select("checkout_seq").distinct(), "checkout_seq")
             in_carts = in_carts.unionByName(_as_moves(reopened, "ordered"))
         asked_for = in_carts.where(F.col("kind") != "remove").select(*CART, "product_id").distinct()
         returns = failures.join(asked_for, "checkout_seq").withColumns({"kind": F.lit("failure"), "change": F.lit(0)})
@@ -194,6 +189,14 @@ class Trading:
         moves = moves.select("seq", "kind", "product_id", "change", F.struct(*CART).alias("cart"))
         return checkpointed(replay(moves, CYCLE, opening_stock(self._catalog)))
 
+    def _assign_carts(self, requests: DataFrame) -> DataFrame:
+        """Give cart requests, and the lines of earlier open carts, the ``checkout_seq`` that closes their cart."""
+        if self._earlier.carts is not None:
+            requests = requests.unionByName(_as_moves(self._earlier.carts, "kept").drop("checkout_seq"))
+        closings = self._new_checkouts.where("available").select("user_id", "seq")
+        closed = as_of(requests, closings, "user_id", "closing", following=True)
+        return checkpointed(closed.select(*requests.columns, F.col("closing.seq").alias("checkout_seq")))
+
     @cached_property
     def _lines(self) -> DataFrame:
         """What each cart ends up holding, priced, with the ``seq`` at which the line last rose from 0."""
@@ -203,7 +206,8 @@ class Trading:
             F.max_by("held", "seq").alias("quantity"),
         )
         priced = lookup(lines.where(F.col("quantity") > 0), listed_products(self._catalog, "price"), "product_id")
-        return checkpointed(priced.withColumn("line_total", line_total(or_zero("price"), F.col("quantity"))).drop("price"))
+        total = line_total(or_zero("price"), F.col("quantity"))
+        return checkpointed(priced.select(*lines.columns, total.alias("line_total")))
 
 
 def in_cart_order(lines: DataFrame) -> DataFrame:
@@ -221,8 +225,8 @@ def cart_totals(carts: DataFrame) -> DataFrame:
 
 def orders_of(checkouts: DataFrame) -> DataFrame:
     """The orders that checkouts made."""
-    status = order_status(F.col("status")).alias("status")
-    return checkouts.dropna(subset="status").select("seq", "user_id", "method", "reference", status, "units", "subtotal")
+    orders = checkouts.dropna(subset="status").withColumn("status", order_status(F.col("status")))
+    return orders.select("seq", "user_id", "method", "reference", "status", "units", "subtotal")
 
 
 def receipts_of(checkouts: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ WITH typed AS (SELECT seq, {stripped("username")} AS identifier FROM {logged("au
     UNION ALL
     SELECT seq, user_id, 'email' FROM typed JOIN accounts ON identifier = email AND identifier <> '')
 SELECT seq, identifier, user_id, coalesce(field, 'none') AS matched_on
-FROM typed LEFT JOIN matches USING (seq) QUALIFY row_number() OVER (PARTITION BY seq ORDER BY user_id, field DESC) = 1"""
+FROM typed LEFT JOIN matches USING (seq)
+QUALIFY row_number() OVER (PARTITION BY seq ORDER BY user_id, field DESC) = 1"""
 
 PERMISSION_AUDIT = f"""
 SELECT 'blog' AS source, seq, kind, user_id AS actor_id,

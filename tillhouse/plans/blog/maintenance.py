@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.blog import engagement, taxonomy
 from tillhouse.operators.blog.posts import (
+    FORM_FIELDS,
     apply_edits,
     archive_posts,
     decide_creates,
@@ -52,9 +53,7 @@ def post_edit_merge(spark: SparkSession, data_dir: str, out: str | None = None)
         quarantine=_quarantine(decided, "edited"),
         seen=remember(decided),
     )
-    return output.read("posts").select(
-        "post_id", "title", "content", "author", "status", "scheduled_for", "category", "updated_at", "published_at", "edits"
-    )
+    return output.read("posts").select("post_id", *FORM_FIELDS, "updated_at", "published_at", "edits").drop("tags")
 
 
 def post_tags_replace(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.inventory import reports
-from tillhouse.operators.inventory.forms import PRODUCT_FIELDS, STOCK_KINDS, stock_forms
+from tillhouse.operators.inventory.forms import PRODUCT_DETAILS, PRODUCT_FIELDS, STOCK_KINDS, stock_forms
 from tillhouse.operators.inventory.products import (
     create_products,
     decide_in_order,
@@ -56,7 +56,7 @@ def inventory_forms_replay(spark: SparkSession, data_dir: str, out: str | None =
     )
     listed = reports.with_quantity(output.read("products"), output.read("stock"))
     stored_id = F.when(F.col("create_seq").isNull(), F.col("product_id")).alias("product_id")
-    return listed.select("sku", stored_id, *PRODUCT_FIELDS[1:], "quantity")
+    return listed.select("sku", stored_id, *PRODUCT_DETAILS, "quantity")
 
 
 def product_bulk_insert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def product_bulk_insert(spark: SparkSession, data_dir: str, out: str | None = No
         quarantine=_quarantine(decided, "ok"),
         seen=remember(forms),
     )
-    return _stocked(output).select("sku", "product_id", "create_seq", *PRODUCT_FIELDS[1:], "stock_quantity", "created_at")
+    return _stocked(output).select("sku", "product_id", "create_seq", *PRODUCT_DETAILS, "stock_quantity", "created_at")
 
 
 def product_bulk_update(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

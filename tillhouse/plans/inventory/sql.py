@@ -68,7 +68,8 @@ PRODUCT_BULK_INSERT = f"""
 WITH {_FORMS}, inserted AS (
     SELECT * FROM forms WHERE kind = 'create' AND outcome = 'ok' AND sku NOT IN (SELECT sku FROM inventory_products)
     QUALIFY seq = min(seq) OVER (PARTITION BY sku))
-SELECT sku, product_id, NULL::BIGINT AS create_seq, name, category, cost_price, selling_price, stock_quantity, created_at
+SELECT sku, product_id, NULL::BIGINT AS create_seq, name, category, cost_price, selling_price,
+    stock_quantity, created_at
 FROM inventory_products
 UNION ALL
 SELECT sku, (SELECT greatest(max(product_id), 0) FROM inventory_products) + row_number() OVER (ORDER BY seq), seq,
@@ -101,6 +102,7 @@ WITH {_MOVES}, sold AS (
         coalesce(sum(quantity * unit_price::DECIMAL(38, 2)), 0) AS revenue
     FROM inventory_products p LEFT JOIN moves m ON m.product_id = p.product_id AND kind = 'sale' GROUP BY ALL
 ), earned AS (SELECT *, revenue - units * cost_price::DECIMAL(38, 2) AS margin FROM sold)
-SELECT product_id, sku, category, units, revenue, margin, 100 * margin::DOUBLE / nullif(revenue, 0)::DOUBLE AS margin_pct,
+SELECT product_id, sku, category, units, revenue, margin,
+    100 * margin::DOUBLE / nullif(revenue, 0)::DOUBLE AS margin_pct,
     row_number() OVER (PARTITION BY category ORDER BY margin DESC, product_id) AS category_rank
 FROM earned"""

@@ -22,7 +22,7 @@ def expense_tracker_report(spark: SparkSession, data_dir: str, out: str | None =
     without four fields, which stay out of the ledger, and the unreadable amounts, which stay in.
     """
     output = Output(spark, out)
-    files = output.unseen(stored_files(spark, data_dir, "expense_csv"), "file_id", "seen_files")
+    files = output.unseen(stored_files(spark, data_dir, "expense_csv", missing_ok=True), "file_id", "seen_files")
     typed = entered_expenses(output.unseen(read_table(spark, data_dir, "console_entries")))
     malformed = F.col("field_count") != len(FIELDS)
     reason = F.when(malformed, "wrong_field_count").when(read_money("amount_text").isNull(), "unreadable_amount")
@@ -39,7 +39,7 @@ def expense_tracker_report(spark: SparkSession, data_dir: str, out: str | None =
 
 def expense_ledger_scan(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Read delivered ledgers record by record, text intact; files with broken quoting go to ``quarantine``."""
-    files = stored_files(spark, data_dir, "expense_csv")
+    files = stored_files(spark, data_dir, "expense_csv", missing_ok=True)
     Output(spark, out).publish(quarantine=replace(broken_ledgers(files)))
     return ledger_records(files)
 

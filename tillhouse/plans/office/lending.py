@@ -17,9 +17,8 @@ def library_loan_replay(spark: SparkSession, data_dir: str, out: str | None = No
     log = read_table(spark, data_dir, "console_entries")
     entries = output.unseen(of_kind(log, "add_book", "add_member", "borrow", "return"))
     books, members, loans = lending.added_books(entries), lending.added_members(entries), output.get("loans")
-    decided = checkpointed(
-        lending.decide_loans(entries, stacked(books, output.get("books")), stacked(members, output.get("members")), loans)
-    )
+    all_books, all_members = stacked(books, output.get("books")), stacked(members, output.get("members"))
+    decided = checkpointed(lending.decide_loans(entries, all_books, all_members, loans))
     output.publish(
         books=append(books),
         members=append(members),

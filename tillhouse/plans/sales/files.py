@@ -67,7 +67,9 @@ def sales_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_csv_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export every sale record as headed CSV, and return the rows as read back."""
-    return _export(read_table(spark, data_dir, "sale_records"), out)
+    output = Output(spark, out)
+    output.publish(sales=replace(with_header_names(read_table(spark, data_dir, "sale_records")), SALES_CSV))
+    return with_table_names(output.read("sales"))
 
 
 def sales_generate(
@@ -75,10 +77,6 @@ def sales_generate(
 ) -> DataFrame:
     """Generate repeatable sales of the known products as CSV, by default as many as there are records."""
     records = read_table(spark, data_dir, "sale_records")
-    return _export(generate_sales(price_catalog(records), records.count() if count is None else count, seed), out)
-
-
-def _export(sales: DataFrame, out: str | None) -> DataFrame:
-    output = Output(sales.sparkSession, out)
-    output.publish(sales=replace(with_header_names(sales), SALES_CSV))
-    return with_table_names(output.read("sales"))
+    sales = generate_sales(price_catalog(records), records.count() if count is None else count, seed)
+    Output(spark, out).publish(sales=replace(with_header_names(sales), SALES_CSV))
+    return sales

@@ -36,7 +36,8 @@ def _trend(key: str) -> str:
 
 def _rounded(part: str, whole: str, scale: int) -> str:
     """``scale * part / whole`` in size, rounded half up to a whole number."""
-    return f"(((abs({part}) * 100)::HUGEINT * {2 * scale} + ({whole} * 100)::HUGEINT) // ({whole} * 200)::HUGEINT)::BIGINT"
+    above, below = f"(abs({part}) * 100)::HUGEINT", f"({whole} * 100)::HUGEINT"
+    return f"(({above} * {2 * scale} + {below}) // (2 * {below}))::BIGINT"
 
 
 def _dollars(part: str, whole: str = "1") -> str:
@@ -46,7 +47,8 @@ def _dollars(part: str, whole: str = "1") -> str:
 
 def _percent(part: str, whole: str) -> str:
     tenths = _rounded(part, whole, 1000)
-    return f"format('{{}}{{}}.{{}}%', CASE WHEN {part} < 0 AND {tenths} > 0 THEN '-' ELSE '' END, {tenths} // 10, {tenths} % 10)"
+    sign = f"CASE WHEN {part} < 0 AND {tenths} > 0 THEN '-' ELSE '' END"
+    return f"format('{{}}{{}}.{{}}%', {sign}, {tenths} // 10, {tenths} % 10)"
 
 
 SALES_VALID_ROWS = "SELECT * FROM sale_records WHERE revenue > 0"

@@ -61,8 +61,7 @@ def shop_order_replay(spark: SparkSession, data_dir: str, out: str | None = None
     stored, log = read_tables(spark, data_dir, "shop_catalog", "shop_events")
     catalog = output.get("catalog", stored)
     events = output.unseen(of_kind(log, *STOCK_KINDS, "checkout", "confirm"))
-    earlier = Books(*map(output.read, ["checkouts", "order_lines", "carts"])) if output.tables else None
-    trading = Trading(catalog, events, earlier)
+    trading = Trading(catalog, events, Books(output.get("checkouts"), output.get("order_lines"), output.get("carts")))
     output.publish(
         orders=upsert(orders_of(trading.checkouts), "seq"),
         order_lines=append(in_cart_order(trading.order_lines)),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import or_empty
 from tillhouse.operators.keyed import having, refused, stacked
+from tillhouse.operators.shop.catalog import PRODUCT_ONLY
 from tillhouse.session import checkpointed
 from tillhouse.sources import snapshot_export
 from tillhouse.sources.delivered import stored_files
@@ -30,7 +31,7 @@ def shop_catalog_import(spark: SparkSession, data_dir: str, out: str | None = No
     entries = checkpointed(typed_entries(snapshot_records(files, "categories", "products")))
     valid, section = having(entries, "ok"), F.col("section")
     Output(spark, out).publish(
-        categories=replace(valid.where(section == "categories").drop("section", "price", "stock", "category_id", "metadata")),
+        categories=replace(valid.where(section == "categories").drop("section", *PRODUCT_ONLY)),
         products=replace(valid.where(section == "products").drop("section")),
         quarantine=_quarantine(files, entries),
     )
@@ -42,7 +43,9 @@ def shop_orders_import(spark: SparkSession, data_dir: str, out: str | None = Non
     """Restore ``orders`` with their items from the stored snapshots, checking them and pricing them anew."""
     files = stored_files(spark, data_dir, "shop_state")
     orders = checkpointed(typed_orders(snapshot_records(files, "orders", "products")))
-    Output(spark, out).publish(orders=replace(having(orders, "ok").drop("section")), quarantine=_quarantine(files, orders))
+    Output(spark, out).publish(
+        orders=replace(having(orders, "ok").drop("section")), quarantine=_quarantine(files, orders)
+    )
     counted = orders.withColumn("items", F.array_size("items").cast("bigint")).withColumnRenamed("items", "item_count")
     return counted.drop("section", "id")
 

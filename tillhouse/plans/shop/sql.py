@@ -15,7 +15,8 @@ FROM shop_catalog p LEFT JOIN shop_catalog c ON c.kind = 'category' AND c.entry_
 WHERE p.kind = 'product'"""
 
 ORDER_LINES = """
-WITH items AS (SELECT order_id, generate_subscripts(order_items, 1) AS line_no, unnest(order_items) AS item FROM shop_orders)
+WITH items AS (
+    SELECT order_id, generate_subscripts(order_items, 1) AS line_no, unnest(order_items) AS item FROM shop_orders)
 SELECT order_id, line_no, item.product_id AS product_id, item.quantity AS quantity,
     CASE WHEN entry_id IS NULL THEN 'missing_product' ELSE 'ok' END AS outcome, name, price,
     price::DECIMAL(38, 2) * item.quantity AS line_total
@@ -30,7 +31,8 @@ SELECT order_id, user_id, row_number() OVER (PARTITION BY user_id ORDER BY creat
 FROM shop_orders LEFT JOIN ({ORDER_LINES}) USING (order_id) GROUP BY order_id, user_id, created_at, status"""
 
 PAYMENT_ORDER_MATCH = f"""
-SELECT seq, reference, count(order_id) OVER (PARTITION BY seq) AS candidates, order_id, o.user_id AS order_user_id, status
+SELECT seq, reference, count(order_id) OVER (PARTITION BY seq) AS candidates,
+    order_id, o.user_id AS order_user_id, status
 FROM {logged("shop_events", "view_payment")} LEFT JOIN shop_orders o ON payment_reference = reference
 QUALIFY row_number() OVER (PARTITION BY seq ORDER BY created_at, order_id) = 1"""
 
@@ -39,19 +41,26 @@ SELECT 'users' AS section, username AS record_key, full_name AS name, NULL::VARC
     NULL::BIGINT AS item_count, NULL::VARCHAR AS created_text, {_iso("locked_until")} AS locked_text
 FROM accounts
 UNION ALL
-SELECT 'categories', entry_id, name, NULL, NULL, {_iso("created_at")}, NULL FROM shop_catalog WHERE kind = 'category'
+SELECT 'categories', entry_id, name, NULL, NULL, {_iso("created_at")}, NULL
+FROM shop_catalog WHERE kind = 'category'
 UNION ALL
-SELECT 'products', entry_id, name, price::VARCHAR, NULL, {_iso("created_at")}, NULL FROM shop_catalog WHERE kind = 'product'
+SELECT 'products', entry_id, name, price::VARCHAR, NULL, {_iso("created_at")}, NULL
+FROM shop_catalog WHERE kind = 'product'
 UNION ALL
 SELECT 'orders', order_id, NULL, subtotal::VARCHAR, len(order_items), {_iso("created_at")}, NULL
 FROM shop_orders JOIN ({CUSTOMER_ORDER_HISTORY}) USING (order_id)"""
 
 FREQUENT_PRODUCT_BUNDLES = """
 WITH baskets AS (SELECT * FROM shop_orders WHERE status IN ('paid', 'shipped')),
-items AS (SELECT DISTINCT order_id, item.product_id AS id FROM (SELECT order_id, unnest(order_items) AS item FROM baskets)),
-twos AS (SELECT order_id, a.id || ',' || b.id AS ids, b.id FROM items a JOIN items b USING (order_id) WHERE a.id < b.id),
-threes AS (SELECT order_id, ids || ',' || b.id AS ids, b.id FROM twos a JOIN items b USING (order_id) WHERE a.id < b.id),
-fours AS (SELECT order_id, ids || ',' || b.id AS ids FROM threes a JOIN items b USING (order_id) WHERE a.id < b.id)
-SELECT ids AS product_ids, size::BIGINT AS size, count(*) AS orders, count(*) / (SELECT count(*) FROM baskets) AS support
+items AS (
+    SELECT DISTINCT order_id, item.product_id AS id FROM (SELECT order_id, unnest(order_items) AS item FROM baskets)),
+twos AS (
+    SELECT order_id, a.id || ',' || b.id AS ids, b.id FROM items a JOIN items b USING (order_id) WHERE a.id < b.id),
+threes AS (
+    SELECT order_id, ids || ',' || b.id AS ids, b.id FROM twos a JOIN items b USING (order_id) WHERE a.id < b.id),
+fours AS (
+    SELECT order_id, ids || ',' || b.id AS ids FROM threes a JOIN items b USING (order_id) WHERE a.id < b.id)
+SELECT ids AS product_ids, size::BIGINT AS size, count(*) AS orders,
+    count(*) / (SELECT count(*) FROM baskets) AS support
 FROM (SELECT ids, 2 AS size FROM twos UNION ALL SELECT ids, 3 FROM threes UNION ALL SELECT ids, 4 FROM fours)
 GROUP BY ids, size HAVING count(*) >= 3"""

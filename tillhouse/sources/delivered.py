@@ -13,11 +13,10 @@ from tillhouse.sources.tables import SCHEMAS, read_table, spread
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def stored_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The files of one kind from the ``stored_files`` table; none if there is no such table yet."""
-    if not Folder(spark, data_dir).exists():
-        raise FileNotFoundError(data_dir)
-    if not Folder(spark, data_dir).exists("stored_files.parquet"):
+def stored_files(spark: SparkSession, data_dir: str, kind: str, missing_ok: bool = False) -> DataFrame:
+    """The files of one kind from the ``stored_files`` table. With ``missing_ok`` the data folder may lack it."""
+    folder = Folder(spark, data_dir)
+    if missing_ok and folder.exists() and not folder.exists("stored_files.parquet"):
         return spark.createDataFrame([], SCHEMAS["stored_files"])
     return spread(of_kind(read_table(spark, data_dir, "stored_files"), kind), "file_id")
 

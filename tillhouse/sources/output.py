@@ -8,6 +8,8 @@ earlier tables in force. Nothing is overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
+import re
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,7 +25,10 @@ from tillhouse.operators.keyed import delete_by_key, last_per_key, stacked
 from tillhouse.session import scratch_folder
 from tillhouse.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 RELEASES = "_releases"
+PART_NAME = r"\d{6,}-[0-9a-f]{8}"
 
 # An upserted table is rewritten as one part when it has gathered this many.
 MAX_UPSERT_PARTS = 16
@@ -104,6 +109,15 @@ class Output:
         """The folders that hold a table's files, oldest first."""
         return [self.folder.path(part) for part in self._release["tables"][name]["parts"]]
 
+    def superseded(self) -> list[str]:
+        """The table folders that this release does not use, which may be removed while no job is writing."""
+        return [
+            self.folder.path(f"{name}/{part}")
+            for name, table in self._release["tables"].items()
+            for part in self.folder.names(name)
+            if re.fullmatch(PART_NAME, part) and f"{name}/{part}" not in table["parts"]
+        ]
+
     def get(self, name: str, default: DataFrame | None = None) -> DataFrame | None:
         """A table if it has been published, else ``default``."""
         return self.read(name) if name in self.tables else default
@@ -148,6 +162,7 @@ class Output:
         }
         self.folder.create_text(f"{RELEASES}/{number:012d}.json", json.dumps(release))
         self._release = release
+        log.info("Published release %d of %s: %s", number, self.folder.root, ", ".join(changes))
 
     def _write(self, name: str, part: str, change: Change) -> dict[str, Any]:
         rows, file_format = change.rows, change.file_format

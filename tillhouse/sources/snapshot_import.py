@@ -65,7 +65,8 @@ def exported_records(spark: SparkSession, paths: list[str], section: str) -> Dat
 
 def unreadable_snapshots(files: DataFrame) -> DataFrame:
     """The files that are not one JSON object."""
-    return files.where(whole_object(F.col("content")).isNull()).select("file_id", F.lit("unreadable_file").alias("reason"))
+    unreadable = files.where(whole_object(F.col("content")).isNull())
+    return unreadable.select("file_id", F.lit("unreadable_file").alias("reason"))
 
 
 def typed_entries(records: DataFrame) -> DataFrame:
@@ -128,7 +129,9 @@ def typed_orders(records: DataFrame) -> DataFrame:
 def typed_users(records: DataFrame) -> DataFrame:
     """Users with defaults filled in, each ``ok`` or ``invalid``. Only customers have a shipping address."""
     active, failures, lock = F.col("active"), F.col("failed_attempts"), unless_empty("locked_until")
-    users = _fields(records, USER, "users").withColumns({"role": known_role(F.col("role")), "lock_end": read_iso_time(lock)})
+    users = _fields(records, USER, "users").withColumns(
+        {"role": known_role(F.col("role")), "lock_end": read_iso_time(lock)}
+    )
     is_mistyped = (
         (is_given(active) & as_boolean(active).isNull())
         | (is_given(failures) & as_integer(failures).isNull())

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.times import to_micros
 from tillhouse.operators.accounts import logins
 from tillhouse.operators.accounts.tokens import RESET_LIFETIME
-from tillhouse.operators.keyed import having, of_kind, stacked
+from tillhouse.operators.keyed import having, lookup, of_kind, stacked
 from tillhouse.operators.ordering.replay import LATE, Rule
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, append, upsert
@@ -46,7 +46,7 @@ RESET_TOKENS = Rule(
 def lockout_writer(
     events: DataFrame, accounts: DataFrame, output: Output, rule: Rule = logins.lockout_rule()
 ) -> DataStreamWriter:
-    """Append to ``alerts`` each login that locks an account. Counts are kept in ``locks``; late events go to ``late``."""
+    """Append to ``alerts`` each login that locks an account. Counts go to ``locks``, late events to ``late``."""
     token_events = of_kind(events, "reset_request", "reset_use").dropna(subset="token_id").select(
         "token_id", "seq", "kind", F.col("username").alias("asked_for"), to_micros(F.col("ts")).alias("at")
     )
@@ -58,7 +58,7 @@ def lockout_writer(
         batch = resume(by_account, "username", stored, output, "locks")
         decided = checkpointed(logins.apply_lockout(batch.timely, batch.state, rule))
         owners = batch.state.select("username", "user_id", "active")
-        alerts = having(decided, "locked_out").join(owners, "username")
+        alerts = lookup(having(decided, "locked_out"), owners, "username")
         return {
             "alerts": append(alerts.select("seq", "user_id", "username", "locked_until")),
             "locks": upsert(logins.closing_locks(decided).join(owners, "username"), "username"),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.operators.inventory.forms import stock_forms
 from tillhouse.operators.inventory.reports import REORDER_THRESHOLD
 from tillhouse.operators.inventory.stock import running_stock, stock_records
-from tillhouse.operators.keyed import having
+from tillhouse.operators.keyed import having, lookup
 from tillhouse.operators.ordering.replay import replay
 from tillhouse.operators.shop.catalog import opening_stock
 from tillhouse.operators.shop.stock import RESERVATION, reservation_columns, stock_requests
@@ -54,12 +54,10 @@ def low_stock_writer(
     def changes(movements: DataFrame) -> dict[str, Change]:
         batch = resume(movements, "product_id", stored, output, "stock")
         ledger = checkpointed(running_stock(batch.state, batch.timely))
-        before, after = F.col("balance") - F.col("change"), F.col("balance")
-        alerts = ledger.where((before > threshold) & (after <= threshold)).join(products, "product_id")
+        before, after = (F.col("balance") - F.col("change")).alias("stock_before"), F.col("balance")
+        falls = lookup(ledger.where((before > threshold) & (after <= threshold)), products, "product_id")
         return {
-            "alerts": append(
-                alerts.select("seq", "product_id", "sku", "ts", before.alias("stock_before"), after.alias("stock_after"))
-            ),
+            "alerts": append(falls.select("seq", "product_id", "sku", "ts", before, after.alias("stock_after"))),
             "stock": _last_level(ledger.withColumnRenamed("balance", "stock_quantity"), "stock_quantity"),
             "late": append(batch.late),
         }
