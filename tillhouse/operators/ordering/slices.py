@@ -11,6 +11,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,8 +62,10 @@ def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column], fac
     """
     settings = rows.sparkSession.conf
     total = rows.count()
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")))
-    slice_rows = max(factor * int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), -(-total // slices))
+    initial_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial_partitions or settings.get("spark.sql.shuffle.partitions"))
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
+    slice_rows = max(factor * int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), ceil(total / slices))
     if total <= slice_rows:
         return None
 

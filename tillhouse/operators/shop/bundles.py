@@ -4,14 +4,14 @@ Sets grow one product at a time, and only from two frequent sets that a basket c
 Srikant, "Fast Algorithms for Mining Association Rules", 1994). Spark's FP-growth has no limit on
 the size of a set, so a few similar long baskets would make it list exponentially many.
 
-A long basket proposes sets only among its products that recur in enough long baskets. A frequent set
-with any other of its products must also lie in a short basket, which proposes it; the long basket's
-share of the count is then found by joins.
+Listing the pairs of a very long basket is avoided too. A frequent set lies in ``min_orders`` baskets,
+and it is enough that the shortest of them proposes it. So a product proposes nothing in its
+``min_orders - 1`` longest baskets; their share of each count is found afterwards, by joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import lookup, stacked
@@ -19,6 +19,9 @@ from tillhouse.operators.ordering.numbering import numbered
 from tillhouse.session import checkpointed
 
 BOUGHT_STATUSES = ("paid", "shipped")
+BASKET_ITEM = ["order_id", "item"]
+
+# A basket with no more products than this always proposes its sets itself.
 LONG_BASKET = 24
 
 
@@ -30,23 +33,22 @@ def frequent_bundles(
         "order_id", F.array_distinct(F.array_compact("order_items.product_id")).alias("products")
     )
     bought = baskets.where(F.size("products") > 1).select(
-        "order_id", (F.size("products") > long_basket).alias("is_long"), F.explode("products").alias("product_id")
-    )
-    popularity = bought.groupBy("product_id").agg(
-        F.count("*").alias("orders"), (F.count_if("is_long") >= min_orders).alias("recurs")
+        "order_id", F.size("products").alias("length"), F.explode("products").alias("product_id")
     )
+    popular = bought.groupBy("product_id").count().where(F.col("count") >= min_orders).drop("count")
     # Numbers in the order of the ids are cheaper to shuffle than the ids themselves.
-    products = numbered(popularity.where(F.col("orders") >= min_orders).drop("orders"), ["product_id"], "item")
-    proposes = (~F.col("is_long") | F.col("recurs")).alias("proposes")
-    coded = lookup(bought, products, "product_id", "inner")
-    items = checkpointed(coded.select("order_id", "item", "is_long", proposes))
+    products = numbered(popular, ["product_id"], "item")
+    items = checkpointed(lookup(bought, products, "product_id", "inner").drop("product_id"))
+    long_items = items.where(F.col("length") > long_basket)
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("length"), "order_id"))
+    silent = checkpointed(long_items.withColumn("place", place).where(F.col("place") < min_orders))
 
     found = []
-    contained = items.where("proposes").select("order_id", F.array("item").alias("bundle"))
+    contained = items.join(silent, BASKET_ITEM, "left_anti").select("order_id", F.array("item").alias("bundle"))
     for size in range(2, max_size + 1):
         proposed = _extend(contained, size)
         counts = checkpointed(proposed.groupBy("bundle").agg(F.count("*").alias("orders")))
-        parts = stacked(counts, _unproposed(counts, items, size))
+        parts = stacked(counts, _unproposed(counts, silent, long_items))
         totals = parts.groupBy("bundle").agg(F.sum("orders").alias("orders"))
         found.append(checkpointed(totals.where(F.col("orders") >= min_orders)))
         contained = lookup(proposed, found[-1], "bundle", "left_semi")
@@ -72,14 +74,13 @@ def _extend(contained: DataFrame, size: int) -> DataFrame:
     return merged.select("order_id", F.concat("stem", F.array("first", "second")).alias("bundle"))
 
 
-def _unproposed(candidates: DataFrame, items: DataFrame, size: int) -> DataFrame:
+def _unproposed(candidates: DataFrame, silent: DataFrame, long_items: DataFrame) -> DataFrame:
     """One row for each candidate and long basket that contains it without having proposed it.
 
-    A product that proposes nothing is in fewer than ``min_orders`` long baskets, so neither join multiplies rows.
+    A product is silent in fewer than ``min_orders`` baskets, so neither join multiplies rows.
     """
     members = candidates.select("bundle", F.explode("bundle").alias("item"))
-    suspects = members.join(items.where(~F.col("proposes")), "item").select("bundle", "order_id").distinct()
-    needed = suspects.withColumn("item", F.explode("bundle"))
-    present = needed.join(items.where("is_long"), ["order_id", "item"], "left_semi")
-    whole = present.groupBy("bundle", "order_id").count().where(F.col("count") == size)
+    suspects = members.join(silent, "item").select("bundle", "order_id").distinct()
+    present = suspects.withColumn("item", F.explode("bundle")).join(long_items, BASKET_ITEM, "left_semi")
+    whole = present.groupBy("bundle", "order_id").count().where(F.col("count") == F.size("bundle"))
     return whole.select("bundle", F.lit(1).alias("orders"))

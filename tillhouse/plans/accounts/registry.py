@@ -19,7 +19,7 @@ def blog_signup_admission(spark: SparkSession, data_dir: str, out: str | None =
     users = output.get("users", accounts)
     decided = signups.admit_blog_signups(output.unseen(of_kind(log, "signup"), seen="decisions"), users)
     admitted = signups.blog_accounts(decided, highest_id("user_id", users))
-    output.publish(users=replace(stacked(users, admitted.drop("seq"))), decisions=append(decided.drop("ts")))
+    output.publish(users=output.extend("users", admitted.drop("seq"), users), decisions=append(decided.drop("ts")))
     return output.read("decisions")
 
 

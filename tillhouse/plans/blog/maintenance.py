@@ -36,7 +36,7 @@ def post_create_ingest(spark: SparkSession, data_dir: str, out: str | None = Non
     created = new_posts(having(decided, "created"), highest_id("post_id", posts)).select(*posts.columns)
     fields = {name: F.col(name) for name in decided.drop("seq", "outcome").columns}
     output.publish(
-        posts=append(created if "posts" in output.tables else posts.unionByName(created)),
+        posts=output.extend("posts", created, posts),
         decisions=append(blank_unless(decided, "created", fields).drop("tags")),
         seen=remember(decided),
     )

@@ -66,8 +66,8 @@ def product_bulk_insert(spark: SparkSession, data_dir: str, out: str | None = No
     decided = checkpointed(decide_inserts(products, forms))
     new_products, new_stock = create_products(having(decided, "ok"), highest_id("product_id", products))
     output.publish(
-        products=replace(products.unionByName(new_products)),
-        stock=replace(stock.unionByName(new_stock)),
+        products=output.extend("products", new_products, products),
+        stock=output.extend("stock", new_stock, stock),
         quarantine=_quarantine(decided, "ok"),
         seen=remember(forms),
     )

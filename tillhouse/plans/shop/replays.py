@@ -119,7 +119,7 @@ def shop_platform_replay(spark: SparkSession, data_dir: str, out: str | None = N
         notes={"last_id": highest_id("user_id", people.everyone, at_least=last_id)},
         users=replace(people.users),
         catalog=replace(store.catalog),
-        orders=append(store.new_orders if output.tables else orders.unionByName(store.new_orders)),
+        orders=output.extend("orders", store.new_orders, orders),
         journal=append(stacked(*(rows.select(F.lit(name).alias("source"), "*") for name, rows in journals.items()))),
         seen_auth=remember(auth_events),
         seen_shop=remember(shop_events),

@@ -136,6 +136,10 @@ class Output:
             versions = versions.join(keys.select(key).distinct(), key, "left_semi")
         return last_per_key(versions, key, order="_part").select(*schema.names)
 
+    def extend(self, name: str, rows: DataFrame, initial: DataFrame) -> Change:
+        """The change that appends to a table, which on the first run starts with the rows of ``initial``."""
+        return append(stacked(initial.limit(0) if name in self.tables else initial, rows))
+
     def unseen(self, rows: DataFrame, key: str = "seq", seen: str = "seen") -> DataFrame:
         """The input rows whose key no earlier release recorded in the table ``seen``.
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.session import checkpointed
@@ -18,6 +21,11 @@ MIN_BATCHES = 3
 MAX_BATCH_ROWS = 20_000_000
 MAX_FILE_ROWS = 500_000
 
+MIN_STATE_PARTITIONS = 4
+ROWS_PER_STATE_PARTITION = 50_000
+
+_starting = threading.Lock()
+
 
 def publishing(
     stream: DataFrame, output: Output, changes: Callable[[DataFrame], dict[str, Change]], mode: str = "append"
@@ -44,20 +52,40 @@ def play(table: DataFrame, output: Output, job: Callable[[DataFrame], DataStream
     The stream stops after each delivery and resumes from its checkpoint for the next, so it never
     sees half of one. Playing to the same output again carries on with what is left.
     """
-    for _ in _deliveries(table, output.folder, in_order):
-        stream = output.spark.readStream.schema(table.schema).parquet(output.folder.path(INBOX))
-        job(stream).trigger(availableNow=True).start().awaitTermination()
+    total = max(table.count(), 1)
+    for _ in _deliveries(table, total, output.folder, in_order):
+        writer = job(output.spark.readStream.schema(table.schema).parquet(output.folder.path(INBOX)))
+        with _partitions_for(output.spark, total):
+            query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
-def _deliveries(table: DataFrame, folder: Folder, in_order: bool) -> Iterator[None]:
-    total = max(table.count(), 1)
-    batch_rows = min(-(-total // MIN_BATCHES), MAX_BATCH_ROWS)
-    batch_files = -(-batch_rows // MAX_FILE_ROWS)
-    file_rows = -(-batch_rows // batch_files)
+@contextmanager
+def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Let a stream that starts now take no more partitions than its table can fill.
+
+    Spark never merges state partitions, and each writes files in every batch. A stream copies the
+    session's settings as it starts, so they are restored at once.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _starting:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, min(int(usual), max(MIN_STATE_PARTITIONS, rows // ROWS_PER_STATE_PARTITION)))
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
+
+
+def _deliveries(table: DataFrame, total: int, folder: Folder, in_order: bool) -> Iterator[None]:
+    """Write the table's ``total`` rows as files once, then move one batch of them to the inbox per step."""
+    batch_rows = min(ceil(total / MIN_BATCHES), MAX_BATCH_ROWS)
+    batch_files = ceil(batch_rows / MAX_FILE_ROWS)
+    file_rows = ceil(batch_rows / batch_files)
     if not folder.exists(PENDING) and not folder.exists(INBOX):
         draft = f"feed/draft-{uuid.uuid4().hex}"
         if in_order:
-            table.repartitionByRange(-(-total // file_rows), "seq").write.parquet(folder.path(draft))
+            table.repartitionByRange(ceil(total / file_rows), "seq").write.parquet(folder.path(draft))
         else:
             table.write.option("maxRecordsPerFile", file_rows).parquet(folder.path(draft))
         folder.move(draft, PENDING)
