@@ -8,6 +8,7 @@ from unittest.mock import Mock
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -120,13 +121,12 @@ def test_a_sliced_replay_equals_one_walk(crowded_spark, stock, changes):
     assert column(replay(events.union(events), RESERVATION, opening), "stock") == levels
 
 
-def test_drift_settles_an_ample_stock_in_two_passes_instead_of_one_per_slice(crowded_spark, monkeypatch):
-    events = crowded_spark.range(600).select(
-        F.lit("p").alias("product_id"), F.col("id").alias("seq"), F.lit(-1).alias("change")
-    )
+def test_drift_settles_an_ample_stock_without_a_pass_per_slice(crowded_spark, monkeypatch):
+    events = crowded_spark.range(600).selectExpr("'p' AS product_id", "id AS seq", "-1 AS change")
     opening = crowded_spark.createDataFrame([("p", 1_000)], "product_id string, stock bigint")
     walks = Mock(wraps=replay_module.walk)
     monkeypatch.setattr(replay_module, "walk", walks)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 100)
 
     assert column(replay(events, RESERVATION, opening), "stock") == list(range(999, 399, -1))
     assert walks.call_count == 4, "one walk of the ordinary keys, two trials and the final walk"

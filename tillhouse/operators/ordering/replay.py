@@ -6,6 +6,8 @@ from a stock of 5, taking 3, 3 and 2 ends at 0, not at -3.
 
 from __future__ import annotations
 
+import logging
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,6 +21,8 @@ from tillhouse.operators.ordering.settling import ACTUAL, ASSUMED, SETTLE_SLICE_
 from tillhouse.operators.ordering.slices import SLICE, find_slices
 from tillhouse.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 # The outcome of an event at or below the last ``seq`` applied for its key.
 LATE = "late"
 
@@ -135,17 +139,24 @@ def _tallying_judge(step: Callable[..., tuple], state: tuple | None) -> Callable
 
 
 def _settle_states(busy: DataFrame, rule: Rule) -> DataFrame:
-    """Settle slices that hand on one small state each. The events are sorted once and then only read."""
-    by = [rule.key, SLICE]
+    """Settle slices that hand on one small state each. The events are sorted once and then only read.
+
+    A later pass takes no more slices of a key than can run at once, so wrong guesses waste little time.
+    """
+    by, cores = [rule.key, SLICE], busy.sparkSession.sparkContext.defaultParallelism
     events = checkpointed(in_order(busy, by))
     unsettled, openings, trials = events, {}, {}
     while True:
         trials |= _trials(_decide(unsettled, rule, by, openings), rule, openings)
         openings = dict(_chain(trials, rule))
-        stale = [number for (key, number), trial in trials.items() if trial.opened != openings[key, number]]
+        stale = defaultdict(list)
+        for (key, number), state in openings.items():
+            if state != trials[key, number].opened:
+                stale[key].append(number)
         if not stale:
             return _decide(events, rule, by, openings)
-        unsettled = events.where(F.col(SLICE).isin(stale))
+        log.info("Slices to walk again by %s: %d", rule.key, sum(map(len, stale.values())))
+        unsettled = events.where(F.col(SLICE).isin([n for numbers in stale.values() for n in numbers[:cores]]))
 
 
 def _settle_with_tallies(busy: DataFrame, rule: Rule) -> DataFrame:

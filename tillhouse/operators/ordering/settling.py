@@ -9,6 +9,7 @@ keeps changing those far behind it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.ordering.slices import SLICE, find_slices
 from tillhouse.session import checkpointed
 
+log = logging.getLogger(__name__)
+
 # What a row was told about the earlier slices, and what it should have been told.
 ASSUMED = "_assumed"
 ACTUAL = "_actual"
@@ -72,6 +75,7 @@ def settle(
         stale = [row[SLICE] for row in mistaken.select(SLICE).distinct().collect()]
         if not stale:
             return reviewed.drop(ACTUAL)
+        log.info("Slices to walk again: %d", len(stale))
         is_stale = F.col(SLICE).isin(stale)
         corrected = reviewed.where(is_stale).withColumn(ASSUMED, F.col(ACTUAL)).select(*sliced.columns)
         decided = reviewed.where(~is_stale).drop(ACTUAL).unionByName(checkpointed(decide(corrected)))
