@@ -18,6 +18,7 @@ def spark():
     """A local session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -38,7 +38,9 @@ def skewed(spark, count):
     return spark.range(count).select(key.alias("key"), (-number * number).alias("seq"), value.alias("value"))
 
 
-def test_busy_keys_are_cut_into_even_consecutive_slices(crowded_spark):
+@pytest.mark.parametrize("max_samples", [100_000, 1_000], ids=["whole sample", "thinned sample"])
+def test_busy_keys_are_cut_into_even_consecutive_slices(crowded_spark, monkeypatch, max_samples):
+    monkeypatch.setattr("tillhouse.operators.ordering.slices.MAX_SAMPLES", max_samples)
     rows = skewed(crowded_spark, 48_000)
     sliced = find_slices(rows, ["key"], [F.col("seq")]).label(rows)
     slices = sliced.groupBy("key", SLICE).agg(F.count("*"), F.min("seq"), F.max("seq")).orderBy(SLICE).collect()
@@ -121,6 +123,17 @@ def test_a_sliced_replay_equals_one_walk(crowded_spark, stock, changes):
     assert column(replay(events.union(events), RESERVATION, opening), "stock") == levels
 
 
+def test_a_key_stays_in_one_walk_when_spark_turns_the_opening_join_into_a_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "10m")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    events = session.range(0, 80, 1, 8).selectExpr("string(id % 2) AS product_id", "id AS seq", "-1 AS change")
+    opening = session.range(2).selectExpr("string(id) AS product_id", "5L AS stock")
+
+    assert column(replay(events, RESERVATION, opening), "outcome") == ["accepted"] * 10 + ["insufficient"] * 70
+
+
 def test_drift_settles_an_ample_stock_without_a_pass_per_slice(crowded_spark, monkeypatch):
     events = crowded_spark.range(600).selectExpr("'p' AS product_id", "id AS seq", "-1 AS change")
     opening = crowded_spark.createDataFrame([("p", 1_000)], "product_id string, stock bigint")

@@ -23,9 +23,6 @@ from tillhouse.session import checkpointed
 
 log = logging.getLogger(__name__)
 
-# The outcome of an event at or below the last ``seq`` applied for its key.
-LATE = "late"
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -91,7 +88,7 @@ def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> D
         busy = _opened(slicing.label(events.where(slicing.is_busy)), rule, busy_opening)
         settled = _settle_with_tallies(busy, rule) if rule.tally_by else _settle_states(busy, rule)
         decided = decided.unionByName(settled.drop(SLICE))
-    return decided.where(F.col("outcome") != LATE).drop(ASSUMED)
+    return decided.drop(ASSUMED)
 
 
 def _opened(events: DataFrame, rule: Rule, opening: DataFrame | None) -> DataFrame:
@@ -106,33 +103,29 @@ def _opened(events: DataFrame, rule: Rule, opening: DataFrame | None) -> DataFra
 
 def _decide(events: DataFrame, rule: Rule, by: list[str], openings: Mapping[tuple, tuple]) -> DataFrame:
     """Walk sorted groups of events, each from its entry in ``openings`` or else from what it assumes."""
-    inputs = ["seq", ASSUMED, *([rule.tally_by] if rule.tally_by else []), *rule.inputs]
+    inputs = [ASSUMED, *([rule.tally_by] if rule.tally_by else []), *rule.inputs]
     judge, step = _tallying_judge if rule.tally_by else _judge, rule.step
     outputs = f"outcome string, {rule.state_schema}"
     return walk(events, by, inputs, outputs, lambda group: judge(step, openings.get(group)))
 
 
 def _judge(step: Callable[..., tuple], state: tuple | None) -> Callable[..., tuple]:
-    last_seq = None
-
-    def decide(seq: int, assumed: tuple, *inputs) -> tuple:
-        nonlocal last_seq, state
-        decision = (LATE, *state) if seq == last_seq else step(*(state or assumed), *inputs)
-        last_seq, state = seq, decision[1:]
+    def decide(assumed: tuple, *inputs) -> tuple:
+        nonlocal state
+        decision = step(*(state or assumed), *inputs)
+        state = decision[1:]
         return decision
 
     return decide
 
 
 def _tallying_judge(step: Callable[..., tuple], state: tuple | None) -> Callable[..., tuple]:
-    last_seq, tallies = None, {}
+    tallies = {}
 
-    def decide(seq: int, assumed: tuple, owner, *inputs) -> tuple:
-        nonlocal last_seq, state
-        if seq == last_seq:
-            return (LATE, *state)
+    def decide(assumed: tuple, owner, *inputs) -> tuple:
+        nonlocal state
         decision = step(*(state or assumed)[:-1], tallies.get(owner, assumed[-1]), *inputs)
-        last_seq, state, tallies[owner] = seq, decision[1:], decision[-1]
+        state, tallies[owner] = decision[1:], decision[-1]
         return decision
 
     return decide
@@ -185,7 +178,7 @@ def _trials(decided: DataFrame, rule: Rule, openings: Mapping[tuple, tuple]) ->
         F.struct(*(F.min_by(F.col(ASSUMED)[name], "seq") for name in state)),
         F.struct(*(F.max_by(name, "seq") for name in state)),
         F.min(F.xxhash64(*state)) == F.max(F.xxhash64(*state)),
-        F.sum(F.when(F.col("outcome") != LATE, F.expr(rule.drift or "0"))),
+        F.sum(F.expr(rule.drift or "0")),
     )
     return {
         (key, number): _Trial(openings.get((key, number), tuple(assumed)), tuple(closed), idle, drift)

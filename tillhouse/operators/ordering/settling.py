@@ -13,7 +13,7 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,8 +35,14 @@ Judge = Callable[[tuple], Callable[..., tuple]]
 
 
 def in_order(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's rows together in one partition, by ``seq``."""
-    return rows.repartition(*by).sortWithinPartitions(*by, "seq")
+    """Each group's rows together in one partition, by ``seq`` and without copies.
+
+    The window makes the grouping a requirement of the plan. A bare ``repartition`` would not do:
+    Spark drops it after a join on the same key, and may then re-plan that join and scatter the groups.
+    """
+    previous = F.lag("seq").over(Window.partitionBy(*by).orderBy("seq"))
+    marked = rows.withColumn("_is_copy", previous.eqNullSafe(F.col("seq")))
+    return marked.where(~F.col("_is_copy")).drop("_is_copy").sortWithinPartitions(*by, "seq")
 
 
 def walk(rows: DataFrame, by: Sequence[str], inputs: Sequence[str], outputs: str, judge: Judge) -> DataFrame:

@@ -11,12 +11,13 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby, pairwise
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillhouse.session import checkpointed
+
 SLICE = "_slice"
 
 # A key with fewer rows than this is not worth cutting.
@@ -26,6 +27,7 @@ DEFAULT_MIN_ROWS = 100_000
 SLICES_PER_PARTITION = 2
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
+MAX_SAMPLES = MAX_SLICES * SAMPLES_PER_SLICE
 
 
 @dataclass(frozen=True)
@@ -58,22 +60,19 @@ def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column], fac
     """Plan slices for the keys ``by`` along the ascending ``order``; None if no key needs any.
 
     A slice is half a shuffle partition, but at least ``factor`` times the smallest size. Without keys
-    the whole table is one ordered group. This counts the rows and, if they are many, samples them.
+    the whole table is one ordered group. Only the key and order columns are read.
     """
     settings = rows.sparkSession.conf
-    total = rows.count()
+    min_rows = factor * int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     initial_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     partitions = int(initial_partitions or settings.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
-    slice_rows = max(factor * int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS))), ceil(total / slices))
-    if total <= slice_rows:
-        return None
 
     key = F.xxhash64(F.lit(0), *by)
     place = F.struct(key.alias("key"), *(column.alias(f"order_{i}") for i, column in enumerate(order)))
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    places = rows.select(place.alias("place")).sample(stride / slice_rows, seed=0)
-    sample = json.loads(places.agg(F.to_json(F.sort_array(F.collect_list("place")))).first()[0])
+    places = rows.select(place.alias("place"))
+    min_stride = min(SAMPLES_PER_SLICE, min_rows)
+    sample = _sorted_sample(places, min_stride / min_rows)
+    stride = max(min_stride, len(sample) // min(MAX_SLICES, SLICES_PER_PARTITION * partitions))
     cuts = [cut for _, run in groupby(sample, lambda row: row["key"]) for cut in list(run)[stride::stride]]
     if not cuts:
         return None
@@ -84,3 +83,17 @@ def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column], fac
         cut_count=len(cuts),
         has_many_copies=any(cut == following for cut, following in pairwise(cuts)),
     )
+
+
+def _sorted_sample(places: DataFrame, fraction: float) -> list[dict]:
+    """A fraction of the places, thinned to about ``MAX_SAMPLES`` if there are billions."""
+
+    def gather(drawn: DataFrame) -> list[dict]:
+        return json.loads(drawn.agg(F.to_json(F.sort_array(F.collect_list("place")))).first()[0])
+
+    drawn = places.sample(fraction, seed=0)
+    sample = gather(drawn.limit(MAX_SAMPLES))
+    if len(sample) < MAX_SAMPLES:
+        return sample
+    drawn = checkpointed(drawn)
+    return gather(drawn.sample(min(1.0, MAX_SAMPLES / drawn.count()), seed=1))

@@ -19,10 +19,10 @@ PENDING, INBOX, CHECKPOINT = "feed/pending", "feed/inbox", "_checkpoint"
 
 MIN_BATCHES = 3
 MAX_BATCH_ROWS = 20_000_000
-MAX_FILE_ROWS = 500_000
-
 MIN_STATE_PARTITIONS = 4
-ROWS_PER_STATE_PARTITION = 50_000
+
+# Fewer rows than this are not worth a file or a state partition of their own.
+ROWS_PER_TASK = 50_000
 
 _starting = threading.Lock()
 
@@ -70,7 +70,7 @@ def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
     setting = "spark.sql.shuffle.partitions"
     with _starting:
         usual = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(usual), max(MIN_STATE_PARTITIONS, rows // ROWS_PER_STATE_PARTITION)))
+        spark.conf.set(setting, min(int(usual), max(MIN_STATE_PARTITIONS, rows // ROWS_PER_TASK)))
         try:
             yield
         finally:
@@ -79,20 +79,21 @@ def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
 
 def _deliveries(table: DataFrame, total: int, folder: Folder, in_order: bool) -> Iterator[None]:
     """Write the table's ``total`` rows as files once, then move one batch of them to the inbox per step."""
-    batch_rows = min(ceil(total / MIN_BATCHES), MAX_BATCH_ROWS)
-    batch_files = ceil(batch_rows / MAX_FILE_ROWS)
-    file_rows = ceil(batch_rows / batch_files)
+    batches = max(MIN_BATCHES, ceil(total / MAX_BATCH_ROWS))
     if not folder.exists(PENDING) and not folder.exists(INBOX):
+        cores = table.sparkSession.sparkContext.defaultParallelism
+        file_count = batches * min(cores, ceil(total / batches / ROWS_PER_TASK))
         draft = f"feed/draft-{uuid.uuid4().hex}"
         if in_order:
-            table.repartitionByRange(ceil(total / file_rows), "seq").write.parquet(folder.path(draft))
+            table.repartitionByRange(file_count, "seq").write.parquet(folder.path(draft))
         else:
-            table.write.option("maxRecordsPerFile", file_rows).parquet(folder.path(draft))
+            table.write.option("maxRecordsPerFile", ceil(total / file_count)).parquet(folder.path(draft))
         folder.move(draft, PENDING)
 
     # Spark's file names start with ``part-<partition>``.
-    files = sorted(folder.names(PENDING), key=lambda name: int(name.split("-")[1]))
-    for start in range(0, max(len(files), 1), batch_files):
-        for name in files[start : start + batch_files]:
+    pending = sorted(folder.names(PENDING), key=lambda name: int(name.split("-")[1]))
+    batch_files = max(1, round((len(pending) + len(folder.names(INBOX))) / batches))
+    for start in range(0, max(len(pending), 1), batch_files):
+        for name in pending[start : start + batch_files]:
             folder.move(f"{PENDING}/{name}", f"{INBOX}/{name}")
         yield

@@ -16,12 +16,12 @@ from tillhouse.functions.times import to_micros
 from tillhouse.operators.accounts import logins
 from tillhouse.operators.accounts.tokens import RESET_LIFETIME
 from tillhouse.operators.keyed import having, lookup, of_kind, stacked
-from tillhouse.operators.ordering.replay import LATE, Rule
+from tillhouse.operators.ordering.replay import Rule
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, append, upsert
 from tillhouse.sources.tables import read_tables
 from tillhouse.streaming.feed import play, publishing
-from tillhouse.streaming.state import follow, resume
+from tillhouse.streaming.state import LATE, follow, resume
 
 LIFETIME_MICROS = RESET_LIFETIME // timedelta(microseconds=1)
 

@@ -16,10 +16,12 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.keyed import last_per_key, lookup, stacked
-from tillhouse.operators.ordering.replay import LATE, Rule
+from tillhouse.operators.ordering.replay import Rule
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Output
 
+LATE = "late"
+
 
 def follow(events: DataFrame, rule: Rule) -> DataFrame:
     """Add each event's ``outcome`` and the state after it, keeping that state in Spark's state store.
