@@ -176,7 +176,11 @@ def shop_order_replay(data):
 def shop_request_outcomes(data):
     shop = Shop(data)
     for event in data.log("shop_events", *TRADE_KINDS):
-        yield pick(event, "seq kind", outcome=getattr(shop, event.kind)(event))
+        held = shop.carts[event.user_id].get(shop.products.get(event.product_id), 0)
+        was_pending = getattr(shop.references.get(event.reference), "status", None) == "pending"
+        outcome = getattr(shop, event.kind)(event)
+        beyond_cart = event.kind == "remove" and outcome == "accepted" and event.quantity > held
+        yield pick(event, "seq kind", outcome=outcome, anomaly=beyond_cart or (outcome == "failed" and not was_pending))
 
 
 def checkout_order_lines(data):
@@ -196,7 +200,10 @@ def payment_receipts(data):
     }
     for order in traded(data).orders:
         receipt = pick(order.checkout, "seq method", amount=worth(order.lines), reference=order.checkout.reference)
-        yield receipt | pick(order, "status", details=details[order.checkout.method], bank_ack=order.bank_ack)
+        text = details[order.checkout.method]
+        if order.rule == "code" and order.paid_at:
+            text = text.replace("}", ',"verified_at":"otp"}')
+        yield receipt | pick(order, "status", details=text, bank_ack=order.bank_ack)
 
 
 def open_cart_totals(data):

@@ -27,3 +27,9 @@ def test_job_returns_the_expected_rows(results, job, data):
     actual, expected = results(job=job, data=data)
     assert expected or data == "empty"
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize("name", ["sales_csv_ingest", "expense_ledger_scan", "shop_orders_import"])
+def test_sharing_out_the_records_of_large_files_changes_nothing(spark, messy, monkeypatch, name):
+    monkeypatch.setattr("tillhouse.sources.delivered.LARGE_FILE_BYTES", 100)
+    assert_same_rows(rows_of(JOBS[name](spark, messy.path)), expected_rows(name, messy))

@@ -25,7 +25,7 @@ def read_integer(text: Column | str) -> Column:
 def read_money(text: Column | str) -> Column:
     """Typed text rounded half up to cents, or null if it is unreadable; ``$5`` and ``NaN`` are."""
     scientific = _shaped(text, SCIENTIFIC_SHAPE)
-    # The size is judged on a double, so that a wild exponent never reaches decimal arithmetic.
+    # The size is tested on a double, so that a wild exponent never reaches decimal arithmetic.
     size = F.abs(scientific.try_cast("double"))
     is_in_range = (size < SIZE_LIMIT) | ((size == SIZE_LIMIT) & scientific.rlike(r"\A[+-]?[0.]*9"))
     digits = F.coalesce(_shaped(text, DECIMAL_SHAPE), F.when(size < 0.001, "0").when(is_in_range, scientific))

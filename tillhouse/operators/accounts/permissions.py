@@ -38,7 +38,7 @@ def with_post_access(requests: DataFrame, posts: DataFrame, accounts: DataFrame)
     access = (
         F.when(F.col("caller").isNull(), "denied")
         .when(F.col("post_exists").isNull(), "not_found")
-        .otherwise(_verdict(F.col("is_admin") | (F.col("owner_id") == F.col("user_id"))))
+        .otherwise(_ruling(F.col("is_admin") | (F.col("owner_id") == F.col("user_id"))))
     )
     known = lookup(with_caller(requests, accounts), owners, "post_id")
     return known.withColumn("access", access).drop("owner_id", "post_exists")
@@ -61,7 +61,7 @@ def may_manage_account() -> Column:
 def audit_permissions(
     blog_requests: DataFrame, shop_events: DataFrame, auth_events: DataFrame, accounts: DataFrame, posts: DataFrame
 ) -> DataFrame:
-    """Label every guarded action of the three logs, each judged alone against the stored tables."""
+    """Label every guarded action of the three logs, each decided alone against the stored tables."""
     blog = with_post_access(
         logged(blog_requests, ["dashboard", "edit", "delete"], "kind", "user_id", "post_id"), posts, accounts
     )
@@ -69,15 +69,15 @@ def audit_permissions(
     guarded = auth_events.where((F.col("kind") != "signup") | (F.col("role") == ADMIN))
     changes = logged(guarded, ["signup", "unlock", "delete_user"], "kind", "actor_id", "username", "role")
     auth = with_admin_flag(changes, accounts, "actor_id")
-    admins_only = _verdict(F.col("is_admin"))
+    admins_only = _ruling(F.col("is_admin"))
     return stacked(
         _audited(blog, "blog", "user_id", F.when(F.col("kind") == "dashboard", admins_only).otherwise(F.col("access"))),
         _audited(shop, "shop", "user_id", admins_only),
-        _audited(auth, "auth", "actor_id", _verdict(may_manage_account())),
+        _audited(auth, "auth", "actor_id", _ruling(may_manage_account())),
     )
 
 
-def _verdict(permitted: Column) -> Column:
+def _ruling(permitted: Column) -> Column:
     return F.when(permitted, "allowed").otherwise("denied")
 
 

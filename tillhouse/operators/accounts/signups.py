@@ -27,7 +27,7 @@ def known_role(role: Column) -> Column:
 
 
 def admit_blog_signups(events: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Judge sign-ups as if one at a time: ``accepted``, ``missing_field``, ``mismatch`` or ``taken``.
+    """Decide sign-ups as if one at a time: ``accepted``, ``missing_field``, ``mismatch`` or ``taken``.
 
     A refused sign-up reserves neither of its values, so of (a, x), (a, y) and (b, y) the first and
     the third get in. The first user of an empty site is its administrator.
@@ -39,12 +39,12 @@ def admit_blog_signups(events: DataFrame, accounts: DataFrame) -> DataFrame:
         "seq", "ts", *UNIQUE_FIELDS, fault.alias("outcome")
     )
     claims = _screened(signups.where(F.col("outcome").isNull()).drop("outcome"), accounts)
-    settled = settle_claims(claims.withColumn(ASSUMED, F.lit(False)), UNIQUE_FIELDS, _judge, _with_earlier_clash)
+    settled = settle_claims(claims.withColumn(ASSUMED, F.lit(False)), UNIQUE_FIELDS, _decider, _with_earlier_clash)
 
     founder = settled.where("accepted").agg(F.min("seq")).first()[0] if accounts.isEmpty() else None
     outcome = F.when(F.col("accepted"), "accepted").otherwise("taken").alias("outcome")
-    judged = settled.select("seq", "ts", *UNIQUE_FIELDS, outcome).unionByName(signups.dropna(subset="outcome"))
-    return judged.withColumn("is_admin", F.col("seq").eqNullSafe(F.lit(founder)))
+    labelled = settled.select("seq", "ts", *UNIQUE_FIELDS, outcome).unionByName(signups.dropna(subset="outcome"))
+    return labelled.withColumn("is_admin", F.col("seq").eqNullSafe(F.lit(founder)))
 
 
 def blog_accounts(admitted: DataFrame, after_id: int) -> DataFrame:
@@ -67,7 +67,7 @@ def new_accounts(signups: DataFrame, after_id: int) -> DataFrame:
 
 
 def decide_registry(events: DataFrame, users: DataFrame, staff: DataFrame) -> DataFrame:
-    """Judge the shop's sign-ups and deletions in order, with the administrators among ``staff``.
+    """Decide the shop's sign-ups and deletions in order, with the administrators among ``staff``.
 
     Whether or not it changed anything, a permitted sign-up leaves its name registered and a
     permitted deletion leaves it free. So each outcome follows from the permitted request before it.
@@ -107,7 +107,7 @@ def _screened(claims: DataFrame, accounts: DataFrame) -> DataFrame:
     return screened.select(*claims.columns, (F.col("free_username") & F.col("free_email")).alias("accepted"))
 
 
-def _judge(_slice: tuple) -> Callable[..., tuple]:
+def _decider(_slice: tuple) -> Callable[..., tuple]:
     usernames, emails = set(), set()
 
     def decide(username: str, email: str, clashes: bool) -> tuple[bool]:
@@ -122,9 +122,9 @@ def _judge(_slice: tuple) -> Callable[..., tuple]:
 
 def _with_earlier_clash(decided: DataFrame) -> DataFrame:
     """Add whether each sign-up clashes with one admitted in an earlier slice."""
-    reviewed = decided
+    rechecked = decided
     for field in UNIQUE_FIELDS:
         taken = decided.where("accepted").groupBy(field).agg(F.min(SLICE).alias(f"{field}_slice"))
-        reviewed = lookup(reviewed, taken, field)
+        rechecked = lookup(rechecked, taken, field)
     taken_earlier = F.least(*(f"{field}_slice" for field in UNIQUE_FIELDS), SLICE) < F.col(SLICE)
-    return reviewed.withColumn(ACTUAL, taken_earlier)
+    return rechecked.withColumn(ACTUAL, taken_earlier)

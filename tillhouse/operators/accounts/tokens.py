@@ -57,7 +57,7 @@ def audit_sessions(events: DataFrame, accounts: DataFrame, deleted: DataFrame) -
 
 
 def audit_resets(events: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Judge each use of a reset token: ``accepted``, ``unknown``, ``used`` or ``expired``, with its account.
+    """Decide each use of a reset token: ``accepted``, ``unknown``, ``used`` or ``expired``, with its account.
 
     Only a token's first request can issue it, and only to an existing account. It works once.
     """

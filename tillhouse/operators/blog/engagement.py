@@ -63,7 +63,7 @@ def most_viewed_posts(requests: DataFrame) -> DataFrame:
 
 
 def decide_comments(requests: DataFrame, posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Judge comments: ``accepted``, ``not_found`` or ``empty_body``, and name the authors of the accepted."""
+    """Decide comments: ``accepted``, ``not_found`` or ``empty_body``, and name the authors of the accepted."""
     submitted = logged(requests, "comment", "ts", "post_id", "user_id", "author", unless_blank("content").alias("body"))
     live = live_posts(posts).select("post_id", F.lit(True).alias("is_live"))
     outcome = F.when(F.col("is_live").isNull(), "not_found").when(F.col("body").isNull(), "empty_body")

@@ -27,7 +27,7 @@ def parse_tags(text: Column | str) -> Column:
 
 
 def decide_creates(requests: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Judge new-post forms: ``created``, ``denied``, ``missing_text`` or ``bad_schedule``, with the post's fields."""
+    """Decide new-post forms: ``created``, ``denied``, ``missing_text`` or ``bad_schedule``, with the post's fields."""
     forms = with_caller(_cleaned_forms(requests, "create"), accounts)
     status = F.coalesce("status", F.lit(PUBLISHED))
     return forms.select(
@@ -54,7 +54,7 @@ def new_posts(created: DataFrame, after_id: int) -> DataFrame:
 
 
 def decide_edits(requests: DataFrame, posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Judge edit forms: ``edited``, ``denied``, ``not_found``, ``missing_text`` or ``bad_schedule``.
+    """Decide edit forms: ``edited``, ``denied``, ``not_found``, ``missing_text`` or ``bad_schedule``.
 
     Archived posts can be edited too.
     """
@@ -94,7 +94,7 @@ def apply_edits(posts: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def decide_deletes(requests: DataFrame, posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Judge delete requests: ``allowed``, ``denied`` or ``not_found``."""
+    """Decide delete requests: ``allowed``, ``denied`` or ``not_found``."""
     deletes = with_post_access(logged(requests, "delete", "ts", "user_id", "post_id"), posts, accounts)
     return deletes.select("seq", "ts", "post_id", F.col("access").alias("outcome"))
 

@@ -20,7 +20,7 @@ def simple_posts(stored: DataFrame) -> DataFrame:
 
 
 def decide_requests(requests: DataFrame, posts: DataFrame) -> DataFrame:
-    """Judge creates, edits and deletes: ``ok``, ``not_found`` or ``missing_text``. None addresses a created post."""
+    """Decide creates, edits and deletes: ``ok``, ``not_found`` or ``missing_text``. None addresses a created post."""
     author = F.coalesce("author", F.lit(DEFAULT_AUTHOR)).alias("author")
     forms = logged(requests, ["create", "edit", "delete"], "ts", "kind", "post_id", "title", "content", author)
     ends = of_kind(requests, "delete").groupBy("post_id").agg(F.min("seq").alias("delete_seq"))

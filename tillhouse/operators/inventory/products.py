@@ -1,6 +1,6 @@
 """Maintaining the product table, in which no two products share a SKU.
 
-The bulk operators judge a batch against the table as it was before. :func:`decide_in_order` judges
+The bulk operators check a batch against the table as it was before. :func:`decide_in_order` checks
 each form against the table as the forms before it left it, so a freed SKU can pass to another product.
 """
 
@@ -45,7 +45,7 @@ def update_products(products: DataFrame, forms: DataFrame) -> DataFrame:
 
 
 def decide_inserts(products: DataFrame, forms: DataFrame) -> DataFrame:
-    """Judge a batch of create forms: the first valid one for an unused SKU is ``ok``, others ``sku_taken``."""
+    """Decide a batch of create forms: the first valid one for an unused SKU is ``ok``, others ``sku_taken``."""
     creates = checkpointed(product_forms(forms, "create"))
     firsts = having(creates, "ok").groupBy("sku").agg(F.min("seq").alias("seq"))
     winners = firsts.join(products, "sku", "left_anti").select("seq", F.lit(True).alias("wins"))
@@ -54,7 +54,7 @@ def decide_inserts(products: DataFrame, forms: DataFrame) -> DataFrame:
 
 
 def decide_updates(products: DataFrame, forms: DataFrame) -> DataFrame:
-    """Judge a batch of update forms. Of a product's valid forms only the last competes; the rest are ``superseded``.
+    """Decide a batch of update forms. Of a product's valid forms only the last competes; the rest are ``superseded``.
 
     It is ``sku_taken`` if another product held the SKU before the batch, or if the SKU is new and
     an earlier competitor wants it too.
@@ -68,7 +68,7 @@ def decide_updates(products: DataFrame, forms: DataFrame) -> DataFrame:
         .groupBy("sku")
         .agg(F.min(F.struct("seq", "product_id")).product_id.alias("owner"))
     )
-    verdicts = lookup(competitors, owners, "sku").select("product_id", F.col("seq").alias("last_seq"), "owner")
+    rulings = lookup(competitors, owners, "sku").select("product_id", F.col("seq").alias("last_seq"), "owner")
     outcome = (
         F.when(F.col("outcome") != "ok", F.col("outcome"))
         .when(F.col("last_seq").isNull(), "unknown_product")
@@ -76,11 +76,11 @@ def decide_updates(products: DataFrame, forms: DataFrame) -> DataFrame:
         .when(F.col("owner") != F.col("product_id"), "sku_taken")
         .otherwise("ok")
     )
-    return lookup(updates, verdicts, "product_id").withColumn("outcome", outcome).select(*updates.columns)
+    return lookup(updates, rulings, "product_id").withColumn("outcome", outcome).select(*updates.columns)
 
 
 def decide_in_order(products: DataFrame, forms: DataFrame) -> DataFrame:
-    """Judge create, update and delete forms as if one at a time. Forms do not address created products."""
+    """Decide create, update and delete forms as if one at a time. Forms do not address created products."""
     deletes = logged(forms, "delete", "ts", "kind", "product_id").withColumn("outcome", F.lit("ok"))
     ends = deletes.groupBy("product_id").agg(F.min("seq").alias("delete_seq"))
     lives = products.where(F.col("create_seq").isNull()).join(ends, "product_id", "left")
@@ -95,9 +95,9 @@ def decide_in_order(products: DataFrame, forms: DataFrame) -> DataFrame:
     claimant = F.when(is_create, F.concat(F.lit("form "), "seq")).otherwise(stored_id)
     holders = products.select("sku", stored_id.alias("claimant"))
     claims = _screened(having(checked, "ok").withColumn("claimant", claimant), holders)
-    settled = settle_claims(claims, ["claimant", "sku"], _sku_judge, partial(_with_earlier_holder, holders=holders))
-    judged = settled.withColumn("outcome", F.when(F.col("accepted"), "ok").otherwise("sku_taken"))
-    return judged.select(*typed.columns).unionByName(checked.where(F.col("outcome") != "ok"))
+    settled = settle_claims(claims, ["claimant", "sku"], _sku_decider, partial(_with_earlier_holder, holders=holders))
+    labelled = settled.withColumn("outcome", F.when(F.col("accepted"), "ok").otherwise("sku_taken"))
+    return labelled.select(*typed.columns).unionByName(checked.where(F.col("outcome") != "ok"))
 
 
 def _screened(claims: DataFrame, holders: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def _screened(claims: DataFrame, holders: DataFrame) -> DataFrame:
     return marked.select(*claims.columns, ASSUMED, F.when(F.col("has_rival").isNull(), True).alias("accepted"))
 
 
-def _sku_judge(_slice: tuple) -> Callable[..., tuple]:
+def _sku_decider(_slice: tuple) -> Callable[..., tuple]:
     """Grants a SKU unless its last taker still has it. A delete claims no SKU, and so frees its own."""
     last_taker, sku_of = {}, {}
 

@@ -104,12 +104,12 @@ def _opened(events: DataFrame, rule: Rule, opening: DataFrame | None) -> DataFra
 def _decide(events: DataFrame, rule: Rule, by: list[str], openings: Mapping[tuple, tuple]) -> DataFrame:
     """Walk sorted groups of events, each from its entry in ``openings`` or else from what it assumes."""
     inputs = [ASSUMED, *([rule.tally_by] if rule.tally_by else []), *rule.inputs]
-    judge, step = _tallying_judge if rule.tally_by else _judge, rule.step
+    decider, step = _tallying_decider if rule.tally_by else _decider, rule.step
     outputs = f"outcome string, {rule.state_schema}"
-    return walk(events, by, inputs, outputs, lambda group: judge(step, openings.get(group)))
+    return walk(events, by, inputs, outputs, lambda group: decider(step, openings.get(group)))
 
 
-def _judge(step: Callable[..., tuple], state: tuple | None) -> Callable[..., tuple]:
+def _decider(step: Callable[..., tuple], state: tuple | None) -> Callable[..., tuple]:
     def decide(assumed: tuple, *inputs) -> tuple:
         nonlocal state
         decision = step(*(state or assumed), *inputs)
@@ -119,7 +119,7 @@ def _judge(step: Callable[..., tuple], state: tuple | None) -> Callable[..., tup
     return decide
 
 
-def _tallying_judge(step: Callable[..., tuple], state: tuple | None) -> Callable[..., tuple]:
+def _tallying_decider(step: Callable[..., tuple], state: tuple | None) -> Callable[..., tuple]:
     tallies = {}
 
     def decide(assumed: tuple, owner, *inputs) -> tuple:
@@ -157,7 +157,7 @@ def _settle_with_tallies(busy: DataFrame, rule: Rule) -> DataFrame:
     by, tally = [rule.key, SLICE], list(rule.state)[-1]
     part, share = F.struct(*by), F.struct(*by, rule.tally_by)
 
-    def review(decided: DataFrame) -> DataFrame:
+    def recheck(decided: DataFrame) -> DataFrame:
         schema = decided.select(part.alias("_part"), F.struct(*rule.key_state).alias("_opening")).schema
         openings = decided.sparkSession.createDataFrame(list(_chain(_trials(decided, rule, {}), rule)), schema)
         closing = decided.groupBy(*by, rule.tally_by).agg(F.max_by(tally, "seq").alias(tally))
@@ -168,7 +168,7 @@ def _settle_with_tallies(busy: DataFrame, rule: Rule) -> DataFrame:
         actual = F.struct("_opening.*", or_zero("_tally").alias(tally))
         return lookup(opened, handed_on, "_share").withColumn(ACTUAL, actual)
 
-    return settle(busy, lambda events: _decide(in_order(events, by), rule, by, {}), review)
+    return settle(busy, lambda events: _decide(in_order(events, by), rule, by, {}), recheck)
 
 
 def _trials(decided: DataFrame, rule: Rule, openings: Mapping[tuple, tuple]) -> dict[tuple, _Trial]:

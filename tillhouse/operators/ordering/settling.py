@@ -31,7 +31,7 @@ ACTUAL = "_actual"
 SETTLE_SLICE_FACTOR = 3
 
 # Called with a group's key as it starts; the result takes one row's inputs and returns its outputs.
-Judge = Callable[[tuple], Callable[..., tuple]]
+Decider = Callable[[tuple], Callable[..., tuple]]
 
 
 def in_order(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -45,11 +45,11 @@ def in_order(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return marked.where(~F.col("_is_copy")).drop("_is_copy").sortWithinPartitions(*by, "seq")
 
 
-def walk(rows: DataFrame, by: Sequence[str], inputs: Sequence[str], outputs: str, judge: Judge) -> DataFrame:
-    """Show each group of rows that are :func:`in_order` to a fresh judge, and add its ``outputs`` (as DDL).
+def walk(rows: DataFrame, by: Sequence[str], inputs: Sequence[str], outputs: str, start: Decider) -> DataFrame:
+    """Show each group of rows that are :func:`in_order` to a fresh decider, and add its ``outputs`` (as DDL).
 
     The rows stream through in Arrow batches, so a group is never held in memory. A struct column
-    reaches the judge as a tuple.
+    reaches the decider as a tuple.
     """
     added = StructType.fromDDL(outputs)
     fields = list(to_arrow_schema(added))
@@ -60,7 +60,7 @@ def walk(rows: DataFrame, by: Sequence[str], inputs: Sequence[str], outputs: str
             decisions = []
             for group, values in zip(_tuples(batch.select(by).columns), _tuples(batch.select(inputs).columns)):
                 if group != current:
-                    current, decide = group, judge(group)
+                    current, decide = group, start(group)
                 decisions.append(decide(*values))
             for field, column in zip(fields, zip(*decisions)):
                 batch = batch.append_column(field, pa.array(column, field.type))
@@ -71,38 +71,38 @@ def walk(rows: DataFrame, by: Sequence[str], inputs: Sequence[str], outputs: str
 
 
 def settle(
-    sliced: DataFrame, decide: Callable[[DataFrame], DataFrame], review: Callable[[DataFrame], DataFrame]
+    sliced: DataFrame, decide: Callable[[DataFrame], DataFrame], recheck: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Decide rows that carry ``SLICE`` and ``ASSUMED`` until ``review`` adds an equal ``ACTUAL`` to all."""
+    """Decide rows that carry ``SLICE`` and ``ASSUMED`` until ``recheck`` adds an equal ``ACTUAL`` to all."""
     decided = checkpointed(decide(sliced))
     while True:
-        reviewed = checkpointed(review(decided).select(*decided.columns, ACTUAL))
-        mistaken = reviewed.where(~F.col(ASSUMED).eqNullSafe(F.col(ACTUAL)))
+        rechecked = checkpointed(recheck(decided).select(*decided.columns, ACTUAL))
+        mistaken = rechecked.where(~F.col(ASSUMED).eqNullSafe(F.col(ACTUAL)))
         stale = [row[SLICE] for row in mistaken.select(SLICE).distinct().collect()]
         if not stale:
-            return reviewed.drop(ACTUAL)
+            return rechecked.drop(ACTUAL)
         log.info("Slices to walk again: %d", len(stale))
         is_stale = F.col(SLICE).isin(stale)
-        corrected = reviewed.where(is_stale).withColumn(ASSUMED, F.col(ACTUAL)).select(*sliced.columns)
-        decided = reviewed.where(~is_stale).drop(ACTUAL).unionByName(checkpointed(decide(corrected)))
+        corrected = rechecked.where(is_stale).withColumn(ASSUMED, F.col(ACTUAL)).select(*sliced.columns)
+        decided = rechecked.where(~is_stale).drop(ACTUAL).unionByName(checkpointed(decide(corrected)))
 
 
 def settle_claims(
-    claims: DataFrame, inputs: Sequence[str], judge: Judge, review: Callable[[DataFrame], DataFrame]
+    claims: DataFrame, inputs: Sequence[str], start: Decider, recheck: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Fill in ``accepted`` where it is null, for claims that compete across keys, such as for unique names.
 
     No key separates such claims, so they are sliced by ``seq`` alone. ``ASSUMED`` starts as what
-    held before the log. A judge's memory is limited to one slice.
+    held before the log. A decider's memory is limited to one slice.
     """
     claims = checkpointed(claims)
     contested = claims.where(F.col("accepted").isNull()).drop("accepted")
 
     def decide(rows: DataFrame) -> DataFrame:
-        return walk(in_order(rows, [SLICE]), [SLICE], [*inputs, ASSUMED], "accepted boolean", judge)
+        return walk(in_order(rows, [SLICE]), [SLICE], [*inputs, ASSUMED], "accepted boolean", start)
 
     if slicing := find_slices(contested, [], [F.col("seq")], SETTLE_SLICE_FACTOR):
-        settled = settle(slicing.label(contested), decide, review)
+        settled = settle(slicing.label(contested), decide, recheck)
     else:
         settled = checkpointed(decide(contested.withColumn(SLICE, F.lit(0))))
     return claims.dropna(subset="accepted").unionByName(settled.drop(SLICE)).drop(ASSUMED)

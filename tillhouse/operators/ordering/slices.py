@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -62,17 +62,14 @@ def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column], fac
     A slice is half a shuffle partition, but at least ``factor`` times the smallest size. Without keys
     the whole table is one ordered group. Only the key and order columns are read.
     """
-    settings = rows.sparkSession.conf
-    min_rows = factor * int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-    initial_partitions = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    partitions = int(initial_partitions or settings.get("spark.sql.shuffle.partitions"))
-
+    spark = rows.sparkSession
+    min_rows = factor * int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     key = F.xxhash64(F.lit(0), *by)
     place = F.struct(key.alias("key"), *(column.alias(f"order_{i}") for i, column in enumerate(order)))
     places = rows.select(place.alias("place"))
     min_stride = min(SAMPLES_PER_SLICE, min_rows)
     sample = _sorted_sample(places, min_stride / min_rows)
-    stride = max(min_stride, len(sample) // min(MAX_SLICES, SLICES_PER_PARTITION * partitions))
+    stride = max(min_stride, len(sample) // min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark)))
     cuts = [cut for _, run in groupby(sample, lambda row: row["key"]) for cut in list(run)[stride::stride]]
     if not cuts:
         return None

@@ -53,7 +53,7 @@ def storefront(catalog: DataFrame) -> DataFrame:
 
 
 def decide_changes(events: DataFrame, catalog: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Judge catalog changes: ``accepted``, ``denied``, ``invalid`` or ``unknown_category``.
+    """Decide catalog changes: ``accepted``, ``denied``, ``invalid`` or ``unknown_category``.
 
     A new product needs some stock and a category that exists at that moment. Its price may have
     any sign, and names may repeat.

@@ -27,6 +27,8 @@ METHOD_DETAILS = {
     "upi": {"handle": "merchant@upi"},
     "cod": {"instructions": "Collect cash on delivery"},
 }
+VERIFIED_CARD_DETAILS = {**METHOD_DETAILS["card"], "verified_at": "otp"}
+
 RULE_FIELDS = ("initial_status", "confirm_rule")
 CONFIRMABLE_RULES = ("always", "code", "delivered")
 REGISTRY_KINDS = ("register_method", "remove_method")
@@ -37,6 +39,16 @@ def order_status(receipt_status: Column) -> Column:
     return F.when(receipt_status == "success", "paid").when(receipt_status == "failed", "failed").otherwise("created")
 
 
+def method_details(method: Column, code_spent: Column) -> Column:
+    """What a receipt says about a built-in method, as a map."""
+
+    def as_map(details: dict[str, str]) -> Column:
+        return F.map_from_arrays(F.lit(list(details)), F.lit(list(details.values())))
+
+    verified = F.when((method == "card") & code_spent, as_map(VERIFIED_CARD_DETAILS))
+    return F.coalesce(verified, *(F.when(method == name, as_map(details)) for name, details in METHOD_DETAILS.items()))
+
+
 def with_built_in_rule(checkouts: DataFrame) -> DataFrame:
     """Add whether a checkout's method is ``available`` among the built-in ones, and its rule."""
     method = F.col("method")
@@ -69,7 +81,7 @@ def confirm_requests(events: DataFrame) -> DataFrame:
     return of_kind(events, "confirm").select("seq", "ts", "reference", "code_ok", "transaction_id", "delivered")
 
 
-def judge_confirms(confirms: DataFrame) -> DataFrame:
+def decide_confirms(confirms: DataFrame) -> DataFrame:
     """Add the ``outcome`` of confirmations that know their receipt's ``checkout_seq`` and ``confirm_rule``.
 
     A code works once. After that the receipt has none, so only a confirmation without a code
@@ -117,12 +129,12 @@ def opened_receipts(events: DataFrame) -> DataFrame:
 
 
 def settle_payments(events: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Judge each confirmation against the latest earlier receipt under its reference."""
+    """Decide each confirmation against the latest earlier receipt under its reference."""
     code_spent = F.col("paid_at").isNotNull().alias("code_spent")
     terms = receipts.select("reference", "seq", "method", "confirm_rule", code_spent)
     addressed = as_of(confirm_requests(events), terms, "reference", "receipt")
     receipt = {name: F.col("receipt")[name] for name in ("method", "confirm_rule", "code_spent")}
-    return judge_confirms(addressed.withColumns({"checkout_seq": F.col("receipt.seq"), **receipt}).drop("receipt"))
+    return decide_confirms(addressed.withColumns({"checkout_seq": F.col("receipt.seq"), **receipt}).drop("receipt"))
 
 
 def final_receipts(receipts: DataFrame, settled: DataFrame) -> DataFrame:

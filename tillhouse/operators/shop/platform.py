@@ -86,11 +86,11 @@ def serve_store(catalog: DataFrame, events: DataFrame, staff: DataFrame, everyon
 
     entries = surviving_entries(catalog, having(changes, "accepted")).withColumn("product_id", _listing_id())
     untraded = requests.where(~F.col("permitted") | F.col("kind").isin(*LOOK_UP_KINDS))
-    verdicts = untraded.withColumn("outcome", F.when(F.col("permitted"), "allowed").otherwise("denied"))
+    rulings = untraded.withColumn("outcome", F.when(F.col("permitted"), "allowed").otherwise("denied"))
     return StoreRun(
         catalog=lookup(entries.drop("stock"), trading.closing_stock, "product_id").select(*catalog.columns),
         new_orders=_stored_orders(trading, listings),
-        journal=_journal(changes, verdicts, trading.outcomes),
+        journal=_journal(changes, rulings, trading.outcomes),
     )
 
 

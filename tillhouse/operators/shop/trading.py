@@ -10,7 +10,7 @@ So every failure is copied to the products that its cart asked for, and each pro
 alone, with its stock and the quantity that each cart holds of it.
 
 Two rules can inflate stock: a remove returns its whole quantity whatever the cart held, and every
-failed confirmation restocks its order anew.
+failed confirmation restocks its order anew. Requests that may have done so are flagged as an ``anomaly``.
 """
 
 from __future__ import annotations
@@ -22,15 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_total, money_sum, or_zero
-from tillhouse.operators.keyed import first_per_key, lookup, of_kind, stacked
+from tillhouse.operators.keyed import first_per_key, having, lookup, of_kind, stacked
 from tillhouse.operators.ordering.replay import Rule, replay
 from tillhouse.operators.ordering.timeline import Timeline, as_of
 from tillhouse.operators.shop.catalog import listed_products, opening_stock
 from tillhouse.operators.shop.payments import (
-    METHOD_DETAILS,
     checkout_requests,
     confirm_requests,
-    judge_confirms,
+    decide_confirms,
+    method_details,
     order_status,
     with_built_in_rule,
 )
@@ -47,7 +47,9 @@ def _move(stock: int | None, held: int, kind: str, change: int) -> tuple[str, in
     if kind == "failure":
         return "accepted", None if stock is None else stock + held, held
     outcome, stock = RESERVATION.step(stock, change)
-    return outcome, stock, max(held - change, 0) if outcome == "accepted" else held
+    if outcome != "accepted" or kind == "restock":
+        return outcome, stock, held
+    return ("beyond_cart", stock, 0) if change > held else (outcome, stock, held - change)
 
 
 CYCLE = Rule(
@@ -143,7 +145,7 @@ class Trading:
 
     @property
     def outcomes(self) -> DataFrame:
-        """The ``outcome`` of every cart request, restock, checkout and confirmation."""
+        """The ``outcome`` of every cart request, restock, checkout and confirmation, and any ``anomaly``."""
         invalid = stock_requests(self._events).where(F.col("change") == 0).distinct()
         refusal = F.when(~F.col("available"), "unknown_method").when(F.col("status").isNull(), "empty_cart")
         made = self.checkouts.join(self._new_checkouts.select("seq").distinct(), "seq")
@@ -151,23 +153,27 @@ class Trading:
             F.col("seq").alias("checkout_seq"), F.lit("unknown_reference").alias("void")
         )
         confirms = lookup(self._confirms, voids, "checkout_seq")
-        return stacked(
-            of_kind(self._moves, *STOCK_KINDS),
+        beyond_cart = F.col("outcome") == "beyond_cart"
+        moved = {"anomaly": beyond_cart, "outcome": F.when(beyond_cart, "accepted").otherwise(F.col("outcome"))}
+        confirmed = {"anomaly": F.col("anomaly") & F.col("void").isNull(), "outcome": F.coalesce("void", "outcome")}
+        decided = stacked(
+            of_kind(self._moves, *STOCK_KINDS).withColumns(moved),
             invalid.withColumn("outcome", F.lit("invalid")),
             made.withColumns({"kind": F.lit("checkout"), "outcome": refusal.otherwise("ordered")}),
-            confirms.withColumns({"kind": F.lit("confirm"), "outcome": F.coalesce("void", "outcome")}),
-        ).select("seq", "kind", "outcome")
+            confirms.withColumns({"kind": F.lit("confirm"), **confirmed}),
+        )
+        return decided.select("seq", "kind", "outcome", "anomaly").fillna({"anomaly": False})
 
     @cached_property
     def _confirms(self) -> DataFrame:
-        """Confirmations, judged against the first checkout under their reference as if it had made an order."""
+        """Confirmations, decided against the first checkout under their reference as if it had made an order."""
         known = stacked(self._new_checkouts, self._earlier.checkouts).dropna(subset="reference")
         receipt = F.struct(F.col("seq").alias("checkout_seq"), "confirm_rule", "code_spent").alias("receipt")
         owners = first_per_key(known.select("reference", "seq", receipt), "reference").drop("seq")
         requests = confirm_requests(self._events).distinct()
         earlier = F.when(F.col("receipt.checkout_seq") < F.col("seq"), F.col("receipt"))
         addressed = lookup(requests, owners, "reference").withColumn("receipt", earlier)
-        return checkpointed(judge_confirms(addressed.select(*requests.columns, "receipt.*")))
+        return checkpointed(decide_confirms(addressed.select(*requests.columns, "receipt.*")))
 
     @cached_property
     def _moves(self) -> DataFrame:
@@ -200,7 +206,7 @@ class Trading:
     @cached_property
     def _lines(self) -> DataFrame:
         """What each cart ends up holding, priced, with the ``seq`` at which the line last rose from 0."""
-        accepted = of_kind(self._moves, "add", "remove", "kept").where(F.col("outcome") == "accepted")
+        accepted = having(of_kind(self._moves, "add", "remove", "kept"), "accepted", "beyond_cart")
         lines = accepted.groupBy("cart.user_id", "cart.checkout_seq", "product_id").agg(
             F.max(F.when(F.col("held") == -F.col("change"), F.col("seq"))).alias("seq"),
             F.max_by("held", "seq").alias("quantity"),
@@ -231,19 +237,9 @@ def orders_of(checkouts: DataFrame) -> DataFrame:
 
 def receipts_of(checkouts: DataFrame) -> DataFrame:
     """One receipt per order, with the ``details`` of its method and any acknowledgement by the bank."""
-    details = [
-        F.when(F.col("method") == method, F.create_map(*(F.lit(text) for entry in entries.items() for text in entry)))
-        for method, entries in METHOD_DETAILS.items()
-    ]
-    return checkouts.dropna(subset="status").select(
-        "seq",
-        "method",
-        F.col("subtotal").alias("amount"),
-        "reference",
-        "status",
-        F.coalesce(*details).alias("details"),
-        "bank_ack",
-    )
+    details = method_details(F.col("method"), F.col("code_spent")).alias("details")
+    amount = F.col("subtotal").alias("amount")
+    return checkouts.dropna(subset="status").select("seq", "method", amount, "reference", "status", details, "bank_ack")
 
 
 def _as_moves(lines: DataFrame, kind: str) -> DataFrame:

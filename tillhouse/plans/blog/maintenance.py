@@ -105,7 +105,7 @@ def post_view_counts(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def comment_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Judge submitted comments, name their authors and append the accepted ones to ``comments``."""
+    """Decide submitted comments, name their authors and append the accepted ones to ``comments``."""
     output = Output(spark, out)
     decided = checkpointed(engagement.decide_comments(*_open(output, data_dir, "comment")))
     output.publish(comments=append(having(decided, "accepted")), decisions=append(decided), seen=remember(decided))

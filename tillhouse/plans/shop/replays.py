@@ -38,7 +38,7 @@ def payment_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shop_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say what became of every cart request, restock, checkout and confirmation."""
+    """Say what became of every cart request, restock, checkout and confirmation, flagging suspect ones."""
     return _trade_whole_log(spark, data_dir).outcomes
 
 
@@ -67,7 +67,7 @@ def shop_order_replay(spark: SparkSession, data_dir: str, out: str | None = None
         order_lines=append(in_cart_order(trading.order_lines)),
         receipts=upsert(receipts_of(trading.checkouts), "seq"),
         catalog=replace(with_stock(catalog, trading.closing_stock)),
-        quarantine=append(refused(trading.outcomes, "accepted", "ordered", "success", "failed")),
+        quarantine=append(refused(trading.outcomes.drop("anomaly"), "accepted", "ordered", "success", "failed")),
         carts=replace(trading.carts),
         checkouts=upsert(trading.checkouts, "seq"),
         seen=remember(events),

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import TIME
 from tillhouse.operators.keyed import of_kind
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import SCHEMAS, read_table, spread
 
+LARGE_FILE_BYTES = 2_000_000
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -33,3 +37,11 @@ def read_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
             F.ltrim(F.col("content").cast("string"), F.lit(BYTE_ORDER_MARK)).alias("content"),
         )
     )
+
+
+def split_files(files: DataFrame, split: Callable[[DataFrame], DataFrame], record_key: str) -> DataFrame:
+    """Turn files into one row per record with ``split``, and share the records of large files out over all tasks."""
+    is_large = F.octet_length("content") > LARGE_FILE_BYTES
+    # The count is explicit, because Spark would merge partitions by their bytes and not by the parsing ahead.
+    shared_out = split(files.where(is_large)).repartition(shuffle_partitions(files.sparkSession), "file_id", record_key)
+    return split(files.where(~is_large)).unionByName(shared_out)

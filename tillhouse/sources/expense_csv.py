@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import has_broken_quoting, split_fields, split_records
+from tillhouse.sources.delivered import split_files
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.output import LOSSLESS_CSV, FileFormat
 
@@ -21,8 +22,8 @@ def ledger_records(files: DataFrame) -> DataFrame:
     A file with broken quoting gives no records.
     """
     content = F.col("content")
-    records = F.when(~has_broken_quoting(content), split_records(content))
-    lines = files.select("file_id", F.posexplode(records).alias("index", "line"))
+    line = F.posexplode(F.when(~has_broken_quoting(content), split_records(content))).alias("index", "line")
+    lines = split_files(files, lambda some: some.select("file_id", line), "index")
     count = F.size("fields")
     return lines.withColumn("fields", split_fields(F.col("line"))).select(
         "file_id",

@@ -13,6 +13,7 @@ from tillhouse.functions.times import read_date
 from tillhouse.operators.keyed import lookup
 from tillhouse.operators.sales.totals import valid_sales
 from tillhouse.session import checkpointed
+from tillhouse.sources.delivered import split_files
 from tillhouse.sources.output import LOSSLESS_CSV, FileFormat
 
 # Each column's name in the header, and the texts that stand for a missing value.
@@ -58,8 +59,8 @@ class SalesLoad:
 
 def load_sales_files(files: DataFrame) -> SalesLoad:
     """Type the records of delivered files, finding columns by name. One bad record rejects its file."""
-    records = checkpointed(_typed_records(files))
-    verdicts = records.groupBy("file_id").agg(
+    records = checkpointed(_typed_records(split_files(files, _lines, "index")))
+    rulings = records.groupBy("file_id").agg(
         F.count("record_no").alias("records"),
         (F.count("record_no") - F.count_if(F.col("revenue") > 0)).alias("dropped"),
     )
@@ -68,7 +69,7 @@ def load_sales_files(files: DataFrame) -> SalesLoad:
     )
     return SalesLoad(
         sales=lookup(valid_sales(records), faults, "file_id", "left_anti").drop("reason"),
-        files=verdicts.join(faults.select("file_id", "first.*"), "file_id", "left"),
+        files=rulings.join(faults.select("file_id", "first.*"), "file_id", "left"),
     )
 
 
@@ -99,8 +100,8 @@ def _unless_marker(field: Column) -> Column:
     return F.when(~field.isin(NULL_MARKERS), field)
 
 
-def _typed_records(files: DataFrame) -> DataFrame:
-    """One row per record, with a ``reason`` if it is bad. A file without usable records keeps one row."""
+def _lines(files: DataFrame) -> DataFrame:
+    """One row per record, with the ``places`` of the nine columns. A file without usable records keeps one row."""
     content, header = F.col("content"), F.col("header")
     split = files.select("file_id", has_broken_quoting(content).alias("broken"), split_records(content).alias("lines"))
     places = F.array(*(F.array_position(header, title).cast("int") - 1 for title in HEADER.values()))
@@ -109,10 +110,13 @@ def _typed_records(files: DataFrame) -> DataFrame:
         header.isNull() | F.array_contains("places", -1), "missing_column"
     )
     body = F.when(file_fault.isNull(), F.slice("lines", 2, F.size("lines")))
-    lines = headed.select(
-        "file_id", "places", F.size(header).alias("width"), file_fault.alias("file_fault"), body.alias("body")
-    ).select("*", F.posexplode_outer("body").alias("index", "line"))
+    described = headed.withColumns({"width": F.size(header), "file_fault": file_fault, "body": body})
+    line = F.posexplode_outer("body").alias("index", "line")
+    return described.select("file_id", "places", "width", "file_fault", line)
 
+
+def _typed_records(lines: DataFrame) -> DataFrame:
+    """The records as sales, each with a ``reason`` if it or its file is bad."""
     fields = lines.withColumn("fields", split_fields(F.col("line"))).withColumns(
         {name: _unless_marker(F.get("fields", F.col("places")[index])) for index, name in enumerate(HEADER)}
     )

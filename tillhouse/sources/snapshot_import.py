@@ -2,7 +2,7 @@
 
 A snapshot is one JSON object whose sections ``categories``, ``products``, ``orders`` and ``users``
 map keys to records. Each belongs to a shop of its own. Password hashes are in no schema here, so
-they never leave the task that reads the file.
+they reach no table, not even the quarantine.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from tillhouse.operators.accounts.signups import DEFAULT_ROLE, known_role
 from tillhouse.operators.keyed import blank_unless, lookup
 from tillhouse.operators.shop.orders import ORDER_STATUSES
 from tillhouse.session import checkpointed
+from tillhouse.sources.delivered import split_files
 
 RECORD_KEY = ["file_id", "section", "record_key"]
 TIMES = ("created_at", "updated_at")
@@ -45,11 +46,16 @@ USER = """
 def snapshot_records(files: DataFrame, *sections: str) -> DataFrame:
     """The JSON ``record`` under each ``RECORD_KEY``. A missing section is empty; of a repeated key the last wins."""
     document = parse(whole_object(F.col("content")), ", ".join(f"{section} string" for section in sections))
-    texts = files.select("file_id", F.inline(F.array(document))).unpivot("file_id", list(sections), "section", "text")
-    members = texts.withColumn("members", sorted_members(F.col("text")))
-    return members.select("file_id", "section", F.inline(last_of_each_key(F.col("members")))).select(
-        "file_id", "section", F.col("key").alias("record_key"), F.col("value").alias("record")
-    )
+
+    def split(some: DataFrame) -> DataFrame:
+        parsed = some.select("file_id", F.inline(F.array(document)))
+        texts = parsed.unpivot("file_id", list(sections), "section", "text")
+        members = texts.withColumn("members", sorted_members(F.col("text")))
+        return members.select("file_id", "section", F.inline(last_of_each_key(F.col("members")))).select(
+            "file_id", "section", F.col("key").alias("record_key"), F.col("value").alias("record")
+        )
+
+    return split_files(files, split, "record_key")
 
 
 def exported_records(spark: SparkSession, paths: list[str], section: str) -> DataFrame:
@@ -90,7 +96,7 @@ def typed_entries(records: DataFrame) -> DataFrame:
         "metadata": F.when(is_product, F.map_from_arrays(details.key, details.value)),
         **{name: F.col(name) for name in TIMES},
     }
-    return _judged(entries, F.when(is_valid, "ok").otherwise("invalid"), values)
+    return _labelled(entries, F.when(is_valid, "ok").otherwise("invalid"), values)
 
 
 def typed_orders(records: DataFrame) -> DataFrame:
@@ -123,7 +129,7 @@ def typed_orders(records: DataFrame) -> DataFrame:
         "subtotal": or_zero("subtotal").cast(MONEY_TOTAL),
         **{name: F.col(name) for name in TIMES},
     }
-    return _judged(orders.join(totals, RECORD_KEY, "left"), outcome, values)
+    return _labelled(orders.join(totals, RECORD_KEY, "left"), outcome, values)
 
 
 def typed_users(records: DataFrame) -> DataFrame:
@@ -145,7 +151,7 @@ def typed_users(records: DataFrame) -> DataFrame:
         "locked_until": F.col("lock_end"),
     }
     is_valid = _all_known("id", "username", "full_name") & ~is_mistyped
-    return _judged(users, F.when(is_valid, "ok").otherwise("invalid"), values)
+    return _labelled(users, F.when(is_valid, "ok").otherwise("invalid"), values)
 
 
 def _fields(records: DataFrame, schema: str, *sections: str) -> DataFrame:
@@ -158,5 +164,5 @@ def _all_known(*names: str) -> Column:
     return F.least(*(F.col(name).isNotNull() for name in names))
 
 
-def _judged(records: DataFrame, outcome: Column, values: dict[str, Column]) -> DataFrame:
+def _labelled(records: DataFrame, outcome: Column, values: dict[str, Column]) -> DataFrame:
     return blank_unless(records.withColumn("outcome", outcome), "ok", values).select(*RECORD_KEY, "outcome", *values)

@@ -32,5 +32,5 @@ def weather_readings(files: DataFrame) -> DataFrame:
         .when(F.greatest(*(F.col(name).isNull() for name in reading)), "incomplete")
         .otherwise("ok")
     )
-    judged = measured.withColumns(reading).withColumn("outcome", outcome)
-    return blank_unless(judged, "ok", {name: F.col(name) for name in reading}).select("file_id", "outcome", *reading)
+    labelled = measured.withColumns(reading).withColumn("outcome", outcome)
+    return blank_unless(labelled, "ok", {name: F.col(name) for name in reading}).select("file_id", "outcome", *reading)

@@ -38,7 +38,9 @@ def publishing(
 
     def publish(batch: DataFrame, number: int) -> None:
         if number > output.notes.get("batch", -1):
-            output.publish(notes={"batch": number}, **changes(checkpointed(batch)))
+            # The union moves the batch out of the stream's own session, which may lack adaptive execution.
+            rows = output.spark.createDataFrame([], batch.schema).limit(0).union(checkpointed(batch))
+            output.publish(notes={"batch": number}, **changes(rows))
         else:
             batch.write.format("noop").mode("append").save()
 
