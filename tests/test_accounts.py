@@ -42,6 +42,15 @@ def test_the_lockout_limits_are_parameters(spark, folder):
     assert column(logins, "outcome") == ["failed", "locked", "success"]
 
 
+def test_a_repeated_username_stands_for_its_lowest_account(spark, folder):
+    accounts = [{"user_id": 3, "username": "ann", "active": False}, *ACCOUNTS]
+    reset = ({"kind": kind, "username": "ann", "token_id": "t"} for kind in ("reset_request", "reset_use"))
+    data_dir = folder(accounts=accounts, auth_events=log_of(login(0, True), *reset))
+
+    assert column(login_lockout_replay(spark, data_dir), "outcome") == ["success"]
+    assert column(reset_token_audit(spark, data_dir), "user_id") == [2]
+
+
 def test_a_reset_token_works_once_and_for_thirty_minutes(spark, folder):
     uses = (at(minutes, kind="reset_use", token_id="t") for minutes in (30.01, 30, 30, 31))
     events = log_of(

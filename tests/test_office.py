@@ -34,6 +34,7 @@ def test_the_tracker_keeps_unreadable_amounts_and_quarantines_what_is_wrong(spar
 def test_a_missing_ledger_is_empty_but_a_missing_data_folder_is_an_error(spark, tmp_path):
     assert scan_ledger(spark, str(tmp_path / "ledger")).collect() == []
     assert expense_ledger_scan(spark, str(tmp_path)).collect() == []
+    assert expense_ledger_scan(spark, str(tmp_path), path="ledger.csv").collect() == []
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         expense_ledger_scan(spark, str(tmp_path / "mistyped"))
 

@@ -76,7 +76,7 @@ def test_the_report_goes_from_plain_files_to_text_and_replaces_the_earlier_one(s
     (inbox / "short.csv").write_text("Sale_ID,Date\n")
     sales_analysis_report(spark, empty.path, out)
 
-    sales_analysis_report(spark, empty.path, out, csv_path=str(inbox))
+    sales_analysis_report(spark, str(tmp_path), out, path="inbox")
 
     output, banner, rule = Output(spark, out), "=" * 80, "-" * 80
     (text,) = written_text(output, "report")

@@ -13,12 +13,11 @@ from tests.support.compare import assert_same_rows, column, rows_of
 from tests.support.datasets import START, log_of
 from tests.support.expected import expected_rows
 from tillhouse.operators.shop.bundles import frequent_bundles
-from tillhouse.operators.shop.orders import orders_for_user
-from tillhouse.plans.shop import replays, snapshots
+from tillhouse.plans.shop import replays, reports, snapshots
 from tillhouse.plans.shop.payments import payment_method_rules, payment_settlement
 from tillhouse.sources.output import Output
 from tillhouse.sources.snapshot_import import exported_records, typed_entries, typed_orders, typed_users
-from tillhouse.sources.tables import read_table, read_tables
+from tillhouse.sources.tables import read_table
 
 ADMIN = {"user_id": 1, "username": "boss", "full_name": "The Boss", "role": "admin"}
 
@@ -152,7 +151,7 @@ def test_receipts_and_rules_are_published_in_their_final_state(spark, folder, tm
 
 
 def test_one_customers_orders_are_their_part_of_the_history(spark, messy):
-    mine = orders_for_user(*read_tables(spark, messy.path, "shop_orders", "shop_catalog"), user_id=2)
+    mine = reports.customer_order_history(spark, messy.path, user_id=2)
     assert_same_rows(
         rows_of(mine), [row for row in expected_rows("customer_order_history", messy) if row["user_id"] == 2]
     )

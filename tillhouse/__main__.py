@@ -24,6 +24,7 @@ OPTION_TYPES = {
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job and show the start of its result.")
+    parser.add_argument("--spark-log-level", default="ERROR", help="how much Spark itself logs (default: %(default)s)")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
         summary = inspect.getdoc(job)
@@ -42,10 +43,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(argv))
-    job, show, save = (options.pop(name) for name in ("job", "show", "save"))
+    job, show, save, log_level = (options.pop(name) for name in ("job", "show", "save", "spark_log_level"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session()
+    spark.sparkContext.setLogLevel(log_level)
     result = job(spark, **options)
     if save:
         result.write.parquet(save)

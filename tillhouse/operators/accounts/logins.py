@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import or_empty, stripped
 from tillhouse.functions.times import from_micros, to_micros
-from tillhouse.operators.accounts.permissions import with_admin_flag
+from tillhouse.operators.accounts.permissions import named_accounts, with_admin_flag
 from tillhouse.operators.accounts.tokens import audit_resets
 from tillhouse.operators.keyed import having, logged, lookup, of_kind, stacked
 from tillhouse.operators.ordering.replay import Rule, replay
@@ -76,7 +76,7 @@ def lock_events(events: DataFrame, resets: DataFrame, staff: DataFrame) -> DataF
 
 def apply_lockout(events: DataFrame, accounts: DataFrame, rule: Rule) -> DataFrame:
     """Decide the result of :func:`lock_events`, with ``failed_attempts`` and ``locked_until`` after each."""
-    opening = accounts.select(
+    opening = named_accounts(accounts, "active", *LOCK_STATE).select(
         "username",
         (~F.col("active").eqNullSafe(False)).alias("usable"),
         or_zero("failed_attempts").alias("failures"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import logged, lookup, stacked
+from tillhouse.operators.keyed import first_per_key, logged, lookup, stacked
 
 ADMIN = "admin"
 SHOP_ADMIN_ACTIONS = (
@@ -19,6 +19,11 @@ SHOP_ADMIN_ACTIONS = (
 )
 
 
+def named_accounts(accounts: DataFrame, *columns: str) -> DataFrame:
+    """The account that each ``username`` stands for: should a name repeat, the one with the lowest ``user_id``."""
+    return first_per_key(accounts.select("username", "user_id", *columns), "username", order="user_id")
+
+
 def with_caller(requests: DataFrame, accounts: DataFrame, id_column: str = "user_id") -> DataFrame:
     """Add ``caller``, the username of the account behind ``id_column`` if there is one, and ``is_admin``."""
     callers = accounts.select(

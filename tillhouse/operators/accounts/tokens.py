@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.accounts.permissions import may_manage_account, with_admin_flag
+from tillhouse.operators.accounts.permissions import may_manage_account, named_accounts, with_admin_flag
 from tillhouse.operators.keyed import first_per_key, logged, lookup, of_kind
 
 RESET_LIFETIME = timedelta(minutes=30)
@@ -23,7 +23,7 @@ def sessions(events: DataFrame, accounts: DataFrame) -> DataFrame:
     A token opens once, at the first login to an active account with the right password, and closes
     for good at the next logout. There is no timeout.
     """
-    usable = accounts.where(~F.col("active").eqNullSafe(False)).select("username", "user_id")
+    usable = named_accounts(accounts.where(~F.col("active").eqNullSafe(False)))
     logins = of_kind(events, "login").where(F.col("password_ok") & F.col("token_id").isNotNull())
     opened = (
         lookup(logins.select("seq", "username", "token_id"), usable, "username", "inner")
@@ -62,7 +62,7 @@ def audit_resets(events: DataFrame, accounts: DataFrame) -> DataFrame:
     Only a token's first request can issue it, and only to an existing account. It works once.
     """
     requests = of_kind(events, "reset_request").select("seq", "ts", "token_id", "username").dropna(subset="token_id")
-    issued = lookup(first_per_key(requests, "token_id"), accounts.select("username", "user_id"), "username", "inner")
+    issued = lookup(first_per_key(requests, "token_id"), named_accounts(accounts), "username", "inner")
     uses = lookup(
         logged(events, "reset_use", "ts", "token_id"),
         issued.select("token_id", F.struct("seq", "ts", "user_id", "username").alias("issue")),

@@ -66,7 +66,7 @@ def feed_page(posts: DataFrame, page: int = 1, per_page: int = POSTS_PER_PAGE) -
     """One page of posts with the ``total`` and the paging, without sorting them all. Pages below 1 mean 1."""
     page = max(page, 1)
     shown = posts.orderBy(*newest_first()).offset((page - 1) * per_page).limit(per_page)
-    counted = shown.withColumns({"page": F.lit(page), "total": posts.agg(F.count("*")).scalar()})
+    counted = shown.withColumns({"page": F.lit(page).cast("bigint"), "total": posts.agg(F.count("*")).scalar()})
     return counted.withColumn("pages", page_of(F.col("total"), per_page)).select("*", *paging_flags())
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.functions.text import ascii_lower, or_empty, stripped
+from tillhouse.functions.text import WHITE_SPACE, ascii_lower, or_empty, stripped
 from tillhouse.functions.times import to_micros
 from tillhouse.operators.blog.pages import POSTS_PER_PAGE, page_of, paging_flags
 from tillhouse.operators.keyed import logged, lookup
@@ -33,6 +33,8 @@ TEXTS = ("title", "content")
 
 def search_posts(posts: DataFrame, term: str) -> DataFrame:
     """The posts that match one term; a blank term matches all."""
+    if not term.strip(WHITE_SPACE):
+        return posts
     pattern = _pattern(_search_term(F.lit(term)))
     return posts.where(F.regexp_like(ascii_lower("title"), pattern) | F.regexp_like(ascii_lower("content"), pattern))
 

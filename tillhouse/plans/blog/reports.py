@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.blog import engagement, pages
-from tillhouse.operators.blog.search import answer_feed_requests
+from tillhouse.operators.blog.search import answer_feed_requests, search_posts
 from tillhouse.sources.tables import STORED_AT, read_table, read_tables, spread
 
 
@@ -18,6 +18,19 @@ def blog_home_feed(
     return pages.feed_pages(pages.visible_posts(read_table(spark, data_dir, "blog_posts"), as_of), per_page)
 
 
+def post_feed_page(
+    spark: SparkSession,
+    data_dir: str,
+    term: str = "",
+    page: int = 1,
+    as_of: datetime = STORED_AT,
+    per_page: int = pages.POSTS_PER_PAGE,
+) -> DataFrame:
+    """Answer a single feed or search request: one page of the visible posts that match a term."""
+    matches = search_posts(pages.visible_posts(read_table(spark, data_dir, "blog_posts"), as_of), term)
+    return pages.feed_page(matches.select("post_id", "title", "author", "created_at"), page, per_page)
+
+
 def blog_search_requests(
     spark: SparkSession, data_dir: str, as_of: datetime = STORED_AT, per_page: int = pages.POSTS_PER_PAGE
 ) -> DataFrame:

@@ -24,6 +24,12 @@ SELECT post_id, page, slot, pages, page > 1 AS has_prev, page < pages AS has_nex
     strftime(created_at, '%B %d, %Y') AS date_text
 FROM paged"""
 
+POST_FEED_PAGE = f"""
+WITH {_VISIBLE}
+SELECT post_id, title, author, created_at, 1::BIGINT AS page, count(*) OVER () AS total, (total + 4) // 5 AS pages,
+    false AS has_prev, total > 5 AS has_next
+FROM visible {_NEWEST_FIRST} LIMIT 5"""
+
 POST_DETAIL_PAGES = """
 SELECT post_id, title, coalesce(category, '') AS category,
     coalesce(array_to_string(list_sort(list_distinct(tags)), ', '), '') AS tag_list,

@@ -9,20 +9,23 @@ from tillhouse.functions.numbers import read_money
 from tillhouse.operators.keyed import stacked
 from tillhouse.operators.office.expenses import RUPEES_PER_DOLLAR, convert_currency, entered_expenses, monthly_totals
 from tillhouse.session import checkpointed
-from tillhouse.sources.delivered import stored_files
+from tillhouse.sources.delivered import delivered_files
 from tillhouse.sources.expense_csv import FIELDS, LEDGER_CSV, broken_ledgers, ledger_records
 from tillhouse.sources.output import Output, append, remember, replace
 from tillhouse.sources.tables import read_table
 
 
-def expense_tracker_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def expense_tracker_report(
+    spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None
+) -> DataFrame:
     """Append delivered ledgers and typed expenses to the CSV ``ledger``, and total it by month.
 
     Nothing is appended twice. ``quarantine`` lists the files with broken quoting and the records
     without four fields, which stay out of the ledger, and the unreadable amounts, which stay in.
     """
     output = Output(spark, out)
-    files = output.unseen(stored_files(spark, data_dir, "expense_csv", missing_ok=True), "file_id", "seen_files")
+    ledgers = delivered_files(spark, data_dir, "expense_csv", path, missing_ok=True)
+    files = output.unseen(ledgers, "file_id", "seen_files")
     typed = entered_expenses(output.unseen(read_table(spark, data_dir, "console_entries")))
     malformed = F.col("field_count") != len(FIELDS)
     reason = F.when(malformed, "wrong_field_count").when(read_money("amount_text").isNull(), "unreadable_amount")
@@ -37,9 +40,11 @@ def expense_tracker_report(spark: SparkSession, data_dir: str, out: str | None =
     return monthly_totals(output.read("ledger"))
 
 
-def expense_ledger_scan(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def expense_ledger_scan(
+    spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None
+) -> DataFrame:
     """Read delivered ledgers record by record, text intact; files with broken quoting go to ``quarantine``."""
-    files = stored_files(spark, data_dir, "expense_csv", missing_ok=True)
+    files = delivered_files(spark, data_dir, "expense_csv", path, missing_ok=True)
     Output(spark, out).publish(quarantine=replace(broken_ledgers(files)))
     return ledger_records(files)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators.keyed import having, of_kind, refused
 from tillhouse.operators.office import contacts, grades
 from tillhouse.session import checkpointed
-from tillhouse.sources.delivered import stored_files
+from tillhouse.sources.delivered import delivered_files
 from tillhouse.sources.output import Output, remember, replace
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.weather import weather_readings
@@ -31,9 +31,11 @@ def grade_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return grades.grade_sheet(read_table(spark, data_dir, "console_entries"))
 
 
-def weather_response_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def weather_response_ingest(
+    spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None
+) -> DataFrame:
     """Flatten stored weather responses into ``readings``, and put the failed ones in ``quarantine``."""
-    responses = checkpointed(weather_readings(stored_files(spark, data_dir, "weather")))
+    responses = checkpointed(weather_readings(delivered_files(spark, data_dir, "weather", path)))
     Output(spark, out).publish(
         readings=replace(having(responses, "ok")),
         quarantine=replace(refused(responses, "ok").select("file_id", "reason")),

@@ -10,23 +10,21 @@ from tillhouse.operators.sales import rankings, summaries, trends
 from tillhouse.operators.sales.generate import generate_sales, price_catalog
 from tillhouse.operators.sales.totals import Breakdown
 from tillhouse.session import checkpointed
-from tillhouse.sources.delivered import read_files, stored_files
+from tillhouse.sources.delivered import delivered_files
 from tillhouse.sources.output import FileFormat, Output, append, remember, replace
 from tillhouse.sources.sales_csv import SALES_CSV, load_sales_files, with_header_names, with_table_names
 from tillhouse.sources.tables import read_table
 
 
 def sales_analysis_report(
-    spark: SparkSession, data_dir: str, out: str | None = None, csv_path: str | None = None
+    spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None
 ) -> DataFrame:
     """Run the whole sales analysis, from delivered CSV files to the business report.
 
-    Reads the stored sales files, or the files under ``csv_path`` instead. Publishes the text
-    ``report``, the tables behind it and the ``quarantine`` of rejected files, all in place of the
-    earlier run's. Returns the report's lines.
+    Publishes the text ``report``, the tables behind it and the ``quarantine`` of rejected files, all
+    in place of the earlier run's. Returns the report's lines.
     """
-    files = read_files(spark, csv_path, "sales_csv") if csv_path else stored_files(spark, data_dir, "sales_csv")
-    load = load_sales_files(files)
+    load = load_sales_files(delivered_files(spark, data_dir, "sales_csv", path))
     totals = Breakdown(load.sales)
     lines = checkpointed(summaries.report_lines(totals))
     Output(spark, out).publish(
@@ -42,14 +40,14 @@ def sales_analysis_report(
     return lines
 
 
-def sales_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def sales_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None) -> DataFrame:
     """Load new sales files into the typed table ``sales``, each file whole or not at all.
 
     ``loaded`` counts each file's records and those dropped for their revenue; ``quarantine`` says
     why the other files were rejected. No file is loaded twice.
     """
     output = Output(spark, out)
-    files = output.unseen(stored_files(spark, data_dir, "sales_csv"), "file_id")
+    files = output.unseen(delivered_files(spark, data_dir, "sales_csv", path), "file_id")
     load = load_sales_files(files)
     output.publish(
         sales=append(load.sales),
@@ -60,9 +58,9 @@ def sales_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None)
     return output.read("sales")
 
 
-def sales_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_file_audit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Check every delivered sales file: its records, those without revenue, and its first fault if it has one."""
-    return load_sales_files(stored_files(spark, data_dir, "sales_csv")).files
+    return load_sales_files(delivered_files(spark, data_dir, "sales_csv", path)).files
 
 
 def sales_csv_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

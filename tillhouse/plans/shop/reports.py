@@ -20,9 +20,10 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_lines(*read_tables(spark, data_dir, "shop_orders", "shop_catalog"))
 
 
-def customer_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every customer's orders by creation, each with its item summary and subtotal."""
-    return orders.order_history(*read_tables(spark, data_dir, "shop_orders", "shop_catalog"))
+def customer_order_history(spark: SparkSession, data_dir: str, user_id: int | None = None) -> DataFrame:
+    """List the orders of every customer, or of one, by creation, each with its item summary and subtotal."""
+    tables = read_tables(spark, data_dir, "shop_orders", "shop_catalog")
+    return orders.order_history(*tables) if user_id is None else orders.orders_for_user(*tables, user_id)
 
 
 def frequent_product_bundles(spark: SparkSession, data_dir: str, min_orders: int = 3, max_size: int = 4) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.operators.keyed import having, refused, stacked
 from tillhouse.operators.shop.catalog import PRODUCT_ONLY
 from tillhouse.session import checkpointed
 from tillhouse.sources import snapshot_export
-from tillhouse.sources.delivered import stored_files
+from tillhouse.sources.delivered import delivered_files
 from tillhouse.sources.output import Change, Output, replace
 from tillhouse.sources.snapshot_import import (
     RECORD_KEY,
@@ -25,9 +25,11 @@ from tillhouse.sources.snapshot_import import (
 from tillhouse.sources.tables import read_tables
 
 
-def shop_catalog_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def shop_catalog_import(
+    spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None
+) -> DataFrame:
     """Restore typed ``categories`` and ``products`` from the stored snapshots."""
-    files = stored_files(spark, data_dir, "shop_state")
+    files = delivered_files(spark, data_dir, "shop_state", path)
     entries = checkpointed(typed_entries(snapshot_records(files, "categories", "products")))
     valid, section = having(entries, "ok"), F.col("section")
     Output(spark, out).publish(
@@ -39,9 +41,11 @@ def shop_catalog_import(spark: SparkSession, data_dir: str, out: str | None = No
     return entries.withColumn("metadata", F.array_join(pairs, ";")).drop("id")
 
 
-def shop_orders_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def shop_orders_import(
+    spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None
+) -> DataFrame:
     """Restore ``orders`` with their items from the stored snapshots, checking them and pricing them anew."""
-    files = stored_files(spark, data_dir, "shop_state")
+    files = delivered_files(spark, data_dir, "shop_state", path)
     orders = checkpointed(typed_orders(snapshot_records(files, "orders", "products")))
     Output(spark, out).publish(
         orders=replace(having(orders, "ok").drop("section")), quarantine=_quarantine(files, orders)
@@ -50,9 +54,9 @@ def shop_orders_import(spark: SparkSession, data_dir: str, out: str | None = Non
     return counted.drop("section", "id")
 
 
-def shop_users_import(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def shop_users_import(spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None) -> DataFrame:
     """Restore ``users`` from the stored snapshots, with defaults and without password hashes."""
-    files = stored_files(spark, data_dir, "shop_state")
+    files = delivered_files(spark, data_dir, "shop_state", path)
     users = checkpointed(typed_users(snapshot_records(files, "users")))
     Output(spark, out).publish(users=replace(having(users, "ok").drop("section")), quarantine=_quarantine(files, users))
     return users.drop("section")

@@ -17,11 +17,18 @@ LARGE_FILE_BYTES = 2_000_000
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def stored_files(spark: SparkSession, data_dir: str, kind: str, missing_ok: bool = False) -> DataFrame:
-    """The files of one kind from the ``stored_files`` table. With ``missing_ok`` the data folder may lack it."""
+def delivered_files(
+    spark: SparkSession, data_dir: str, kind: str, path: str | None = None, missing_ok: bool = False
+) -> DataFrame:
+    """The files of one kind from the ``stored_files`` table or, if given, from a ``path`` within the data folder.
+
+    With ``missing_ok`` the data folder may lack that table or path, which then holds no files.
+    """
     folder = Folder(spark, data_dir)
-    if missing_ok and folder.exists() and not folder.exists("stored_files.parquet"):
+    if missing_ok and folder.exists() and not folder.exists(path or "stored_files.parquet"):
         return spark.createDataFrame([], SCHEMAS["stored_files"])
+    if path:
+        return read_files(spark, folder.path(path), kind)
     return spread(of_kind(read_table(spark, data_dir, "stored_files"), kind), "file_id")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.times import to_micros
 from tillhouse.operators.accounts import logins
+from tillhouse.operators.accounts.permissions import named_accounts
 from tillhouse.operators.accounts.tokens import RESET_LIFETIME
 from tillhouse.operators.keyed import having, lookup, of_kind, stacked
 from tillhouse.operators.ordering.replay import Rule
@@ -51,13 +52,13 @@ def lockout_writer(
         "token_id", "seq", "kind", F.col("username").alias("asked_for"), to_micros(F.col("ts")).alias("at")
     )
     attempts = of_kind(events, "login", "unlock").select("seq", "ts", "kind", "username", "password_ok", "actor_id")
-    stored = accounts.select("username", "user_id", "active", "failed_attempts", "locked_until")
+    stored = accounts.select("username", "user_id", "active", *logins.LOCK_STATE)
 
     def changes(arrived: DataFrame) -> dict[str, Change]:
         by_account = logins.lock_events(arrived, having(arrived, "accepted"), accounts)
         batch = resume(by_account, "username", stored, output, "locks")
         decided = checkpointed(logins.apply_lockout(batch.timely, batch.state, rule))
-        owners = batch.state.select("username", "user_id", "active")
+        owners = named_accounts(batch.state, "active")
         alerts = lookup(having(decided, "locked_out"), owners, "username")
         return {
             "alerts": append(alerts.select("seq", "user_id", "username", "locked_until")),
