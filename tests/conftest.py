@@ -18,7 +18,10 @@ def spark():
     """A local session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.driver.memory": "6g",
+        # Tiny tables leave no time for optimised code or large memory pages to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from importlib import import_module
+from pathlib import Path
 
 from tests.serial import accounts, blog, files, inventory, lending, shop
 from tests.support.datasets import Dataset
@@ -23,6 +25,13 @@ INEXACT_JOBS = (
 EXACT_JOBS = [name for name in JOBS if name not in INEXACT_JOBS]
 
 
+def documented_columns(job: str) -> list[tuple[str, ...]]:
+    """The names and types that the documentation gives for a job's result."""
+    text = (Path(__file__).parents[2] / "docs" / "jobs.md").read_text()
+    listed = re.search(rf"^### {job}$.*?^- Returns: (.*?)$", text, re.MULTILINE | re.DOTALL)[1]
+    return [tuple(column.strip("`").split("` ")) for column in listed.split(", ")]
+
+
 def expected_rows(job: str, data: Dataset) -> list[dict]:
     package = JOBS[job].__module__.rpartition(".")[0]
     if query := getattr(import_module(f"{package}.sql"), job.upper(), None):

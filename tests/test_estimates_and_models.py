@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.expected import INEXACT_JOBS, JOBS
+from tests.support.expected import INEXACT_JOBS, JOBS, documented_columns
 from tillhouse.operators.blog.engagement import most_viewed_posts
 from tillhouse.operators.sales.customers import customer_profiles, segment_customers
 from tillhouse.operators.sales.forecast import backtest_forecast
@@ -33,7 +33,8 @@ def sales_in(data, *needed):
 
 @pytest.mark.parametrize("job", INEXACT_JOBS)
 def test_no_input_gives_no_rows(spark, empty, job):
-    assert JOBS[job](spark, empty.path).collect() == []
+    result = JOBS[job](spark, empty.path)
+    assert (result.dtypes, result.collect()) == (documented_columns(job), [])
 
 
 @pytest.mark.parametrize("name", ["sample", "messy"])

@@ -42,7 +42,7 @@ def skewed(spark, count):
 def test_busy_keys_are_cut_into_even_consecutive_slices(crowded_spark, monkeypatch, max_samples):
     monkeypatch.setattr("tillhouse.operators.ordering.slices.MAX_SAMPLES", max_samples)
     rows = skewed(crowded_spark, 48_000)
-    sliced = find_slices(rows, ["key"], [F.col("seq")]).label(rows)
+    sliced = find_slices(rows, ["key"], ["seq"]).label(rows)
     slices = sliced.groupBy("key", SLICE).agg(F.count("*"), F.min("seq"), F.max("seq")).orderBy(SLICE).collect()
 
     assert max(row[2] for row in slices) < 48_000 / 8
@@ -53,7 +53,7 @@ def test_busy_keys_are_cut_into_even_consecutive_slices(crowded_spark, monkeypat
 
 
 def test_nothing_is_cut_when_no_key_is_busy(spark, crowded_spark):
-    assert find_slices(skewed(spark, 3_000), ["key"], [F.col("seq")]) is None
+    assert find_slices(skewed(spark, 3_000), ["key"], ["seq"]) is None
     assert find_slices(skewed(crowded_spark, 3_000), ["seq"], [F.col("value")]) is None
 
 
@@ -77,7 +77,7 @@ def test_a_row_with_very_many_copies_counts_once(crowded_spark):
     events = crowded_spark.range(1_000).select(F.lit("p").alias("product_id"), seq, F.lit(1).alias("change"))
     opening = crowded_spark.createDataFrame([("p", 0)], "product_id string, stock bigint")
 
-    assert find_slices(events, ["product_id"], [F.col("seq")]).has_many_copies
+    assert find_slices(events, ["product_id"], ["seq"]).has_many_copies
     assert column(Timeline.of(events, "product_id", distinct=True).with_rank("rank").rows, "rank") == [*range(1, 502)]
     assert column(replay(events, RESERVATION, opening), "stock") == [*range(1, 502)]
 

@@ -34,12 +34,17 @@ def test_regional_rankings_scan_once_and_cut_before_the_shuffle(spark, sample, p
     assert re.search(r"row_number\(\), 11, Partial", text)
 
 
-def test_an_as_of_lookup_drops_copies_and_matches_in_one_shuffle(spark, sample, plan):
+def test_an_as_of_lookup_drops_copies_and_matches_in_one_shuffle_and_sort(spark, sample, plan):
     text = plan(JOBS["contact_lookup"](spark, sample.path))
-    assert len(re.findall(r"\) Exchange", text)) == 1
+    assert len(re.findall(r"\) Exchange", text)) == len(re.findall(r"\) Sort\b", text)) == 1
     assert "Join" not in text
 
 
+def test_the_calendar_table_is_read_by_year(spark, sample, plan):
+    one_year = JOBS["sales_calendar_table"](spark, sample.path).where("year = 2023")
+    assert re.search(r"PartitionFilters: .*year#\d+L = 2023", plan(one_year))
+
+
 @pytest.mark.parametrize("job", ["grade_sheet", "storefront_listing", "inventory_report", "login_identifier_resolve"])
 def test_whole_tables_stay_partitioned_and_are_joined_by_key(spark, sample, plan, job):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan(JOBS[job](spark, sample.path)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.expected import EXACT_JOBS, JOBS, expected_rows
+from tests.support.expected import EXACT_JOBS, JOBS, documented_columns, expected_rows
 from tests.support.parallel import run_ahead
 
 
@@ -15,7 +15,8 @@ def results(request, spark, crowded_spark, sample, messy, empty):
 
     def compute(job, data):
         session, dataset = setups[data]
-        return rows_of(JOBS[job](session, dataset.path)), expected_rows(job, dataset)
+        result = JOBS[job](session, dataset.path)
+        return result.dtypes, rows_of(result), expected_rows(job, dataset)
 
     with run_ahead(request, compute) as result:
         yield result
@@ -24,7 +25,8 @@ def results(request, spark, crowded_spark, sample, messy, empty):
 @pytest.mark.parametrize("job", EXACT_JOBS)
 @pytest.mark.parametrize("data", ["sample", "messy", "empty"])
 def test_job_returns_the_expected_rows(results, job, data):
-    actual, expected = results(job=job, data=data)
+    columns, actual, expected = results(job=job, data=data)
+    assert columns == documented_columns(job)
     assert expected or data == "empty"
     assert_same_rows(actual, expected)
 

@@ -98,6 +98,28 @@ def test_a_cart_and_its_payment_may_span_three_runs(spark, folder, out):
     assert output.read("quarantine").collect() == [(2, "add", "insufficient")]
 
 
+def test_deleting_a_category_takes_only_the_products_that_name_it_then(spark, folder, out):
+    def change(kind, category_id, product_id=None):
+        return add(1, product_id, kind) | {"category_id": category_id, "name": "new", "price": Decimal(-1)}
+
+    stored = [product("a", category_id="c"), product("b", category_id="lost"), product("c", kind="category")]
+    events = log_of(
+        change("add_product", "lost", "x"),
+        change("create_category", "d"),
+        change("add_product", "d", "y"),
+        change("delete_category", "d"),
+        change("create_category", "d"),
+        change("add_product", "d", "z"),
+        change("delete_category", "lost"),
+        change("delete_category", "c") | {"user_id": 2},
+    )
+
+    merged = replays.shop_catalog_merge(spark, folder(accounts=[ADMIN], shop_catalog=stored, shop_events=events), out)
+
+    assert sorted(merged.select("entry_id", "price").collect()) == [("a", 15), ("c", None), ("d", None), ("z", -1)]
+    assert column(Output(spark, out).read("quarantine"), "reason") == ["unknown_category", "denied"]
+
+
 def test_the_whole_shop_saves_the_state_that_a_serial_run_reaches(spark, messy, out):
     replays.shop_platform_replay(spark, messy.path, out)
 

@@ -76,10 +76,10 @@ def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> D
     opening state, until every guess has proved right.
     """
     factor = SETTLE_SLICE_FACTOR if rule.tally_by else 1
-    slicing = find_slices(events, [rule.key], [F.col("seq")], factor)
+    slicing = find_slices(events, [rule.key], ["seq"], factor)
     if slicing and slicing.has_many_copies:
         events = checkpointed(events.distinct())
-        slicing = find_slices(events, [rule.key], [F.col("seq")], factor)
+        slicing = find_slices(events, [rule.key], ["seq"], factor)
     ordinary = events.where(~slicing.is_busy) if slicing else events
     decided = _decide(in_order(_opened(ordinary, rule, opening), [rule.key]), rule, [rule.key], {})
     if slicing:

@@ -13,12 +13,13 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.ordering.slices import SLICE, find_slices
+from tillhouse.operators.ordering.timeline import without_copies
 from tillhouse.session import checkpointed
 
 log = logging.getLogger(__name__)
@@ -37,12 +38,10 @@ Decider = Callable[[tuple], Callable[..., tuple]]
 def in_order(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's rows together in one partition, by ``seq`` and without copies.
 
-    The window makes the grouping a requirement of the plan. A bare ``repartition`` would not do:
-    Spark drops it after a join on the same key, and may then re-plan that join and scatter the groups.
+    The window that finds copies also makes the grouping a requirement of the plan. A bare ``repartition``
+    would not: Spark drops it after a join on the same key, and may then re-plan that join and scatter the groups.
     """
-    previous = F.lag("seq").over(Window.partitionBy(*by).orderBy("seq"))
-    marked = rows.withColumn("_is_copy", previous.eqNullSafe(F.col("seq")))
-    return marked.where(~F.col("_is_copy")).drop("_is_copy").sortWithinPartitions(*by, "seq")
+    return without_copies(rows, by, ["seq"]).sortWithinPartitions(*by, "seq")
 
 
 def walk(rows: DataFrame, by: Sequence[str], inputs: Sequence[str], outputs: str, start: Decider) -> DataFrame:
@@ -101,7 +100,7 @@ def settle_claims(
     def decide(rows: DataFrame) -> DataFrame:
         return walk(in_order(rows, [SLICE]), [SLICE], [*inputs, ASSUMED], "accepted boolean", start)
 
-    if slicing := find_slices(contested, [], [F.col("seq")], SETTLE_SLICE_FACTOR):
+    if slicing := find_slices(contested, [], ["seq"], SETTLE_SLICE_FACTOR):
         settled = settle(slicing.label(contested), decide, recheck)
     else:
         settled = checkpointed(decide(contested.withColumn(SLICE, F.lit(0))))

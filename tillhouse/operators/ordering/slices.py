@@ -56,7 +56,7 @@ class Slicing:
         return rows.drop("_place")
 
 
-def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column], factor: int = 1) -> Slicing | None:
+def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], factor: int = 1) -> Slicing | None:
     """Plan slices for the keys ``by`` along the ascending ``order``; None if no key needs any.
 
     A slice is half a shuffle partition, but at least ``factor`` times the smallest size. Without keys
@@ -65,16 +65,16 @@ def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column], fac
     spark = rows.sparkSession
     min_rows = factor * int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     key = F.xxhash64(F.lit(0), *by)
-    place = F.struct(key.alias("key"), *(column.alias(f"order_{i}") for i, column in enumerate(order)))
+    place = F.struct(key.alias("_key"), *order)
     places = rows.select(place.alias("place"))
     min_stride = min(SAMPLES_PER_SLICE, min_rows)
     sample = _sorted_sample(places, min_stride / min_rows)
     stride = max(min_stride, len(sample) // min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark)))
-    cuts = [cut for _, run in groupby(sample, lambda row: row["key"]) for cut in list(run)[stride::stride]]
+    cuts = [cut for _, run in groupby(sample, lambda row: row["_key"]) for cut in list(run)[stride::stride]]
     if not cuts:
         return None
     return Slicing(
-        is_busy=key.isin(sorted({cut["key"] for cut in cuts})),
+        is_busy=key.isin(sorted({cut["_key"] for cut in cuts})),
         place=place,
         cuts=F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema["place"].dataType)),
         cut_count=len(cuts),

@@ -13,6 +13,8 @@ from tillhouse.operators.keyed import Names, as_list
 from tillhouse.operators.ordering.slices import SLICE, Slicing, find_slices
 from tillhouse.session import checkpointed
 
+SORT_KEY = "_sort_key_"
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -25,28 +27,30 @@ class Timeline:
 
     _rows: DataFrame
     _by: list[str]
-    _order: list[Column]
+    _order: list[str]
     _slicing: Slicing | None
 
     @classmethod
     def of(
         cls, rows: DataFrame, by: Names, order: Sequence[Column | str] = ("seq",), distinct: bool = False
     ) -> Timeline:
-        """Order rows ascending and without ties; ``distinct`` drops copies within the same shuffle."""
-        keys = as_list(by)
-        columns = [F.col(column) if isinstance(column, str) else column for column in order]
-        slicing = find_slices(rows, keys, columns)
+        """Order rows ascending. Only copies may tie, and ``distinct`` drops them within the same shuffle."""
+        slicing = find_slices(rows, as_list(by), order)
         if distinct and slicing and slicing.has_many_copies:
             return cls.of(checkpointed(rows.distinct()), by, order)
-        timeline = cls(slicing.label(rows) if slicing else rows, keys, columns, slicing)
+        # Computed sort keys become columns, because Spark would sort anew for every window over an expression.
+        names = [key if isinstance(key, str) else f"{SORT_KEY}{index}" for index, key in enumerate(order)]
+        computed = {name: key for name, key in zip(names, order) if not isinstance(key, str)}
+        keyed = (slicing.label(rows) if slicing else rows).withColumns(computed)
+        timeline = cls(keyed, as_list(by), names, slicing)
         if distinct:
-            return replace(timeline, _rows=timeline._rows.repartition(*timeline._partition).distinct())
+            return replace(timeline, _rows=without_copies(keyed, timeline._partition, timeline._order))
         return timeline
 
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self._rows.drop(SLICE)
+        return self._rows.drop(SLICE, *(name for name in self._order if name.startswith(SORT_KEY)))
 
     def with_rank(self, name: str) -> Timeline:
         """Add each row's place within its key, from 1."""
@@ -96,18 +100,27 @@ class Timeline:
         return replace(self, _rows=rows)
 
 
-def as_of(requests: DataFrame, changes: DataFrame, on: str, name: str, following: bool = False) -> DataFrame:
+def without_copies(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep one of the rows that tie within a group. Later windows over the same groups reuse the shuffle and sort."""
+    place = F.struct(*order)
+    marked = rows.withColumn("_is_copy", F.lag(place).over(Window.partitionBy(*by).orderBy(*order)).eqNullSafe(place))
+    return marked.where(~F.col("_is_copy")).drop("_is_copy")
+
+
+def as_of(
+    requests: DataFrame, changes: DataFrame, on: str, name: str, following: bool = False, identity: Names = ()
+) -> DataFrame:
     """Give each request the latest change with the same key and a lower ``seq``.
 
     The change's other columns come as the struct ``name``, which is null if there is none; a null
     key matches nothing. With ``following`` it is the next change instead. Requests and changes
-    share one sort, so a key with many of both costs their sum rather than their product. Copies
-    of a request count once.
+    share one sort, so a key with many of both costs their sum rather than their product. Requests
+    with equal ``seq`` are copies and count once, unless their ``identity`` columns tell them apart.
     """
     values = F.struct(*(column for column in changes.columns if column != on))
     stated = changes.where(F.col(on).isNotNull()).select(on, "seq", values.alias("_change"))
     merged = requests.unionByName(stated, allowMissingColumns=True)
-    order = [F.bitwise_not("seq") if following else F.col("seq"), F.col("_change").isNotNull()]
+    order = [F.bitwise_not("seq") if following else "seq", F.col("_change").isNotNull(), *as_list(identity)]
     matched = Timeline.of(merged, on, order, distinct=True).with_previous(name, F.col("_change")).rows
     return matched.where(F.col("_change").isNull()).drop("_change")
 

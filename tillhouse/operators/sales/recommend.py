@@ -120,6 +120,6 @@ def _first_free_places(bought: DataFrame, visits: DataFrame, count: int) -> Data
     in_reach = bought.join(visits, visit).where(place <= F.col("reach"))
     # A last stop just out of reach closes the gap after the last purchase.
     stops = stacked(in_reach, visits.withColumn("place", F.col("reach") + 1)).select(*visit, "taste", "place")
-    gaps = Timeline.of(checkpointed(stops), visit, [place]).with_rank("stop").with_previous("before", place).rows
+    gaps = Timeline.of(checkpointed(stops), visit, ["place"]).with_rank("stop").with_previous("before", place).rows
     first, last = or_zero("before") + 1, F.least(place - 1, F.col("stop") - 1 + count)
     return gaps.where(first <= last).select(*visit, "taste", F.explode(F.sequence(first, last)).alias("place"))

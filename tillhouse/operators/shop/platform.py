@@ -118,7 +118,7 @@ def _listings(catalog: DataFrame, changes: DataFrame) -> DataFrame:
         "seq", "kind", "entry_id", "removed", "price", "stock", "category_id"
     )
     purges = of_kind(changes, "delete_category").select("category_id", "seq")
-    return as_of(versions, purges, "category_id", "end_seq", following=True).withColumns(
+    return as_of(versions, purges, "category_id", "end_seq", following=True, identity="entry_id").withColumns(
         {"end_seq": F.col("end_seq.seq"), "listing": F.when(~F.col("removed"), _listing_id())}
     )
 

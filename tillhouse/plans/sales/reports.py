@@ -16,9 +16,9 @@ def sales_valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_calendar_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish the sales with calendar columns as ``sales``, the base table for further reports."""
+    """Publish the sales with calendar columns as ``sales``, partitioned by year, as a base for further reports."""
     output = Output(spark, out)
-    output.publish(sales=replace(with_calendar(sales_valid_rows(spark, data_dir))))
+    output.publish(sales=replace(with_calendar(sales_valid_rows(spark, data_dir)), partition_by="year"))
     return output.read("sales")
 
 

@@ -60,11 +60,12 @@ class Change:
     keeps_earlier: bool
     file_format: FileFormat = FileFormat()
     key: str | None = None
+    partition_by: str | None = None
 
 
-def replace(rows: DataFrame, file_format: FileFormat = FileFormat()) -> Change:
-    """The table becomes ``rows``."""
-    return Change(rows, False, file_format)
+def replace(rows: DataFrame, file_format: FileFormat = FileFormat(), partition_by: str | None = None) -> Change:
+    """The table becomes ``rows``, optionally in one subfolder per value of a column."""
+    return Change(rows, False, file_format, partition_by=partition_by)
 
 
 def append(rows: DataFrame, file_format: FileFormat = FileFormat()) -> Change:
@@ -129,7 +130,7 @@ class Output:
         schema, key = StructType.fromJson(table["schema"]), table["key"]
         reader = reader.schema(schema)
         if key is None or (keys is None and len(table["parts"]) == 1):
-            return reader.load(self.paths(name))
+            return reader.load(self.paths(name)).select(*schema.names)
         parts = enumerate(self.paths(name))
         versions = stacked(*(reader.load(path).withColumn("_part", F.lit(age)) for age, path in parts))
         if keys is not None:
@@ -174,7 +175,7 @@ class Output:
         if change.key and len(parts) >= MAX_UPSERT_PARTS:
             rows, parts = delete_by_key(self.read(name), rows, change.key).unionByName(rows), []
         writer = rows.write.format(file_format.name).options(**file_format.options)
-        writer.save(self.folder.path(f"{name}/{part}"))
+        writer.save(self.folder.path(f"{name}/{part}"), partitionBy=change.partition_by)
         return {
             "parts": [*parts, f"{name}/{part}"],
             "schema": rows.schema.jsonValue(),
