@@ -25,10 +25,9 @@ def settlement_writer(events: DataFrame, output: Output) -> DataStreamWriter:
     def changes(arrived: DataFrame) -> dict[str, Change]:
         no_receipts = opened_receipts(arrived).limit(0)
         batch = resume(arrived, "reference", no_receipts, output, "receipts")
-        timely = checkpointed(batch.timely)
-        receipts = opened_receipts(timely).unionByName(batch.state)
-        latest = final_receipts(last_per_key(receipts, "reference"), settle_payments(timely, receipts))
-        progress = timely.groupBy("reference").agg(F.max("seq").alias("last_seq"))
+        receipts = opened_receipts(batch.timely).unionByName(batch.state)
+        latest = final_receipts(last_per_key(receipts, "reference"), settle_payments(batch.timely, receipts))
+        progress = batch.timely.groupBy("reference").agg(F.max("seq").alias("last_seq"))
         return {"receipts": upsert(latest.join(progress, "reference"), "reference"), "late": append(batch.late)}
 
     return publishing(requests, output, changes)

@@ -69,8 +69,12 @@ def resume(events: DataFrame, key: str, stored: DataFrame, output: Output, table
     state = stored.join(events.select(key).distinct(), key, "left_semi")
     if table not in output.tables:
         return Resumed(events, events.limit(0), state)
-    state = checkpointed(last_per_key(stacked(state, output.read(table, keys=events)), key, order="last_seq"))
-    marked = lookup(events, state.select(key, "last_seq"), key)
+    known = checkpointed(last_per_key(stacked(state, output.read(table, keys=events)), key, order="last_seq"))
+    state = known.select(*stored.columns)
+    # Usually no key is ahead of the batch, and the events need not be joined to anything.
+    ahead = known.where(F.col("last_seq") >= events.agg(F.min("seq")).scalar()).select(key, "last_seq")
+    if ahead.count() == 0:
+        return Resumed(events, events.limit(0), state)
+    marked = checkpointed(lookup(events, ahead, key))
     is_late = (F.col("seq") <= F.col("last_seq")).eqNullSafe(True)
-    timely, late = (marked.where(chosen).select(*events.columns) for chosen in (~is_late, is_late))
-    return Resumed(timely, late, state.select(*stored.columns))
+    return Resumed(marked.where(~is_late).drop("last_seq"), marked.where(is_late).drop("last_seq"), state)
