@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.keyed import last_per_key
 from tillhouse.operators.shop.payments import BUILT_IN_METHODS, final_receipts, opened_receipts, settle_payments
-from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, append, upsert
 from tillhouse.sources.tables import read_table
 from tillhouse.streaming.feed import play, publishing
