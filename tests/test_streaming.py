@@ -130,3 +130,10 @@ def test_a_stream_that_dies_in_a_batch_resumes_without_loss_or_repeat(spark, fol
     for _ in range(2):
         assert stream_expense_ledger(spark, data_dir, out).collect() == [("2025-01", 6, Decimal("9.00"), 0)]
     assert Output(spark, out).read("ledger").collect() == [("2025-01-01", "1.50", None, 'a,"b"\nc')] * 6
+
+
+def test_a_table_that_has_grown_is_not_silently_played_from_its_old_copy(spark, folder, out):
+    expenses = log_of(*[{"kind": "add_expense", "amount": "1"}] * 2)
+    stream_expense_ledger(spark, folder(console_entries=expenses[:1]), out)
+    with pytest.raises(ValueError, match="different table"):
+        stream_expense_ledger(spark, folder(console_entries=expenses), out)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -16,6 +14,7 @@ from tillhouse.session import checkpointed
 
 FEATURES = ("recency_days", "transactions", "revenue")
 CUSTOMERS_PER_PARTITION = 100_000
+MIN_PARTITIONS = 8
 
 
 def retention_cohorts(sales: DataFrame) -> DataFrame:
@@ -65,7 +64,7 @@ def segment_customers(profiles: DataFrame, segments: int = 5, seed: int = 42) ->
     if count == 0:
         return profiles.withColumn("segment", F.lit(None).cast("bigint"))
     point = F.array(*((value - mean) / (spread or 1.0) for value, (mean, spread) in zip(logs, scales)))
-    laid_out = profiles.repartition(ceil(count / CUSTOMERS_PER_PARTITION), "customer_id")
+    laid_out = profiles.repartition(max(MIN_PARTITIONS, count // CUSTOMERS_PER_PARTITION), "customer_id")
     points = checkpointed(laid_out.sortWithinPartitions("customer_id").withColumn("features", array_to_vector(point)))
 
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, initSteps=3).fit(points)

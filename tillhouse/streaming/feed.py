@@ -52,9 +52,9 @@ def play(table: DataFrame, output: Output, job: Callable[[DataFrame], DataStream
     """Run a streaming job over a table, delivered to an inbox in batches; ``in_order`` means by rising ``seq``.
 
     The stream stops after each delivery and resumes from its checkpoint for the next, so it never
-    sees half of one. Playing to the same output again carries on with what is left.
+    sees half of one. Playing the same table to the same output again carries on with what is left.
     """
-    total = max(table.count(), 1)
+    total = table.count()
     for _ in _deliveries(table, total, output.folder, in_order):
         writer = job(output.spark.readStream.schema(table.schema).parquet(output.folder.path(INBOX)))
         with _partitions_for(output.spark, total):
@@ -82,9 +82,12 @@ def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
 def _deliveries(table: DataFrame, total: int, folder: Folder, in_order: bool) -> Iterator[None]:
     """Write the table's ``total`` rows as files once, then move one batch of them to the inbox per step."""
     batches = max(MIN_BATCHES, ceil(total / MAX_BATCH_ROWS))
-    if not folder.exists(PENDING) and not folder.exists(INBOX):
+    if staged := [folder.path(name) for name in (PENDING, INBOX) if folder.exists(name)]:
+        if table.sparkSession.read.schema(table.schema).parquet(*staged).count() != total:
+            raise ValueError(f"{folder.root} is playing a different table; give a growing source to the job's writer")
+    else:
         cores = table.sparkSession.sparkContext.defaultParallelism
-        file_count = batches * min(cores, ceil(total / batches / ROWS_PER_TASK))
+        file_count = batches * min(cores, total // batches // ROWS_PER_TASK + 1)
         draft = f"feed/draft-{uuid.uuid4().hex}"
         if in_order:
             table.repartitionByRange(file_count, "seq").write.parquet(folder.path(draft))
