@@ -168,9 +168,8 @@ def shop_catalog_import(data):
             values = {"name": record["name"], "description": record["description"] or ""}
             values |= blanked(goods, section == "products") | times(record)
             outcome = "invalid" if None in needed else "ok"
-            yield {
-                "file_id": file_id, "section": section, "record_key": key, "outcome": outcome
-            } | blanked(values, outcome == "ok")
+            label = {"file_id": file_id, "section": section, "record_key": key, "outcome": outcome}
+            yield label | blanked(values, outcome == "ok")
 
 
 def shop_orders_import(data):

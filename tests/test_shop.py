@@ -185,6 +185,12 @@ def test_bundles_do_not_depend_on_which_baskets_count_as_long(spark, messy, long
     assert_same_rows(rows_of(bundles), expected_rows("frequent_product_bundles", messy))
 
 
+def test_equal_baskets_are_counted_together(table):
+    orders = [order(f"{products} {n}", *products) for products, count in (("abc", 3), ("cde", 2)) for n in range(count)]
+    bundles = frequent_bundles(table("shop_orders", [*orders, order("pair", "e", "d", "d")]), long_basket=1)
+    assert dict(bundles.select("product_ids", "orders").collect()) == dict.fromkeys("a,b a,c b,c a,b,c d,e".split(), 3)
+
+
 def test_giant_baskets_count_without_their_pairs_being_listed(table):
     everything = [f"p{number}" for number in range(30_000)]
     pairs = [order(f"pair {n}", everything[n], everything[n + 1]) for n in range(4, len(everything), 2)]

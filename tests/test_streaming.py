@@ -80,9 +80,8 @@ def test_low_stock_alerts_again_only_after_recovering(deliver, table):
         "inventory_forms", lambda stream, to: low_stock_writer(stream, products, to), [forms[1]], forms[::-1]
     )
 
-    assert sorted(
-        output.read("alerts").select("seq", "stock_before", "stock_after").collect()
-    ) == [(2, 6, 5), (5, 6, 0)]
+    alerts = output.read("alerts").select("seq", "stock_before", "stock_after")
+    assert sorted(alerts.collect()) == [(2, 6, 5), (5, 6, 0)]
     assert column(output.read("late"), "seq") == [1, 2]
 
 

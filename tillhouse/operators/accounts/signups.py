@@ -108,6 +108,7 @@ def _screened(claims: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _decider(_slice: tuple) -> Callable[..., tuple]:
+    """Admits a sign-up unless it clashes with an earlier slice or with one admitted in its own."""
     usernames, emails = set(), set()
 
     def decide(username: str, email: str, clashes: bool) -> tuple[bool]:

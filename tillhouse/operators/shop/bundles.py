@@ -4,9 +4,9 @@ Sets grow one product at a time, and only from two frequent sets that a basket c
 Srikant, "Fast Algorithms for Mining Association Rules", 1994). Spark's FP-growth has no limit on
 the size of a set, so a few similar long baskets would make it list exponentially many.
 
-Listing the pairs of a very long basket is avoided too. A frequent set lies in ``min_orders`` baskets,
-and it is enough that the shortest of them proposes it. So a product proposes nothing in its
-``min_orders - 1`` longest baskets; their share of each count is found afterwards, by joins.
+Listing the pairs of a very long basket is avoided too. A frequent set lies in ``min_orders`` orders,
+and it is enough that the shortest of them proposes it. So a product stays silent in its
+``min_orders - 1`` longest orders; their share of each count is found afterwards, by joins.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tillhouse.operators.ordering.numbering import numbered
 from tillhouse.session import checkpointed
 
 BOUGHT_STATUSES = ("paid", "shipped")
-BASKET_ITEM = ["order_id", "item"]
+BASKET_ITEM = ["basket", "item"]
 
 # A basket with no more products than this always proposes its sets itself.
 LONG_BASKET = 24
@@ -29,28 +29,25 @@ def frequent_bundles(
     orders: DataFrame, min_orders: int = 3, max_size: int = 4, long_basket: int = LONG_BASKET
 ) -> DataFrame:
     """Every set of 2 to ``max_size`` products that at least ``min_orders`` paid or shipped orders contain."""
-    baskets = orders.where(F.col("status").isin(*BOUGHT_STATUSES)).select(
-        "order_id", F.array_distinct(F.array_compact("order_items.product_id")).alias("products")
+    bought = orders.where(F.col("status").isin(*BOUGHT_STATUSES))
+    contents = _distinct_baskets(bought).select(
+        "basket", "orders", F.size("products").alias("length"), F.explode("products").alias("product_id")
     )
-    bought = baskets.where(F.size("products") > 1).select(
-        "order_id", F.size("products").alias("length"), F.explode("products").alias("product_id")
-    )
-    popular = bought.groupBy("product_id").count().where(F.col("count") >= min_orders).drop("count")
-    # Numbers in the order of the ids are cheaper to shuffle than the ids themselves.
+    popular = _with_enough_orders(contents, "product_id", min_orders).drop("orders")
+    # Numbers are cheaper to shuffle than the ids themselves.
     products = numbered(popular, ["product_id"], "item")
-    items = checkpointed(lookup(bought, products, "product_id", "inner").drop("product_id"))
+    items = checkpointed(lookup(contents, products, "product_id", "inner").drop("product_id"))
     long_items = items.where(F.col("length") > long_basket)
-    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("length"), "order_id"))
-    silent = checkpointed(long_items.withColumn("place", place).where(F.col("place") < min_orders))
+    silent = checkpointed(_longest_baskets(long_items, min_orders - 1))
 
     found = []
-    contained = items.join(silent, BASKET_ITEM, "left_anti").select("order_id", F.array("item").alias("bundle"))
+    proposing = items.join(silent, BASKET_ITEM, "left_anti")
+    contained = proposing.select("basket", "orders", F.array("item").alias("bundle"))
     for size in range(2, max_size + 1):
         proposed = _extend(contained, size)
-        counts = checkpointed(proposed.groupBy("bundle").agg(F.count("*").alias("orders")))
+        counts = checkpointed(proposed.groupBy("bundle").agg(F.sum("orders").alias("orders")))
         parts = stacked(counts, _unproposed(counts, silent, long_items))
-        totals = parts.groupBy("bundle").agg(F.sum("orders").alias("orders"))
-        found.append(checkpointed(totals.where(F.col("orders") >= min_orders)))
+        found.append(checkpointed(_with_enough_orders(parts, "bundle", min_orders)))
         contained = lookup(proposed, found[-1], "bundle", "left_semi")
 
     members = lookup(stacked(*found).withColumn("item", F.explode("bundle")), products, "item", "inner")
@@ -59,19 +56,39 @@ def frequent_bundles(
         F.array_join("ids", ",").alias("product_ids"),
         F.size("ids").cast("bigint").alias("size"),
         "orders",
-        (F.col("orders") / baskets.agg(F.count("*")).scalar()).alias("support"),
+        (F.col("orders") / bought.agg(F.count("*")).scalar()).alias("support"),
     )
 
 
+def _distinct_baskets(orders: DataFrame) -> DataFrame:
+    """Each set of several ``products`` once, with its number of ``orders`` and an id that the checkpoint fixes."""
+    products = F.sort_array(F.array_distinct(F.array_compact("order_items.product_id"))).alias("products")
+    counted = orders.where(F.size("order_items") > 1).groupBy(products).agg(F.count("*").alias("orders"))
+    return checkpointed(counted.withColumn("basket", F.monotonically_increasing_id()))
+
+
+def _with_enough_orders(rows: DataFrame, key: str, min_orders: int) -> DataFrame:
+    return rows.groupBy(key).agg(F.sum("orders").alias("orders")).where(F.col("orders") >= min_orders)
+
+
+def _longest_baskets(items: DataFrame, max_orders: int) -> DataFrame:
+    """For each item, its longest baskets up to ``max_orders`` orders in all."""
+    longest_first = Window.partitionBy("item").orderBy(F.desc("length"), "basket")
+    # Spark applies this first cut before it shuffles.
+    few = items.withColumn("place", F.row_number().over(longest_first)).where(F.col("place") <= max_orders)
+    counted = few.withColumn("so_far", F.sum("orders").over(longest_first))
+    return counted.where(F.col("so_far") <= max_orders).select(*BASKET_ITEM)
+
+
 def _extend(contained: DataFrame, size: int) -> DataFrame:
     """Merge every two of a basket's frequent sets that differ only in their last product."""
-    stems = contained.groupBy("order_id", F.slice("bundle", 1, size - 2).alias("stem")).agg(
+    stems = contained.groupBy("basket", "orders", F.slice("bundle", 1, size - 2).alias("stem")).agg(
         F.sort_array(F.collect_list(F.element_at("bundle", -1))).alias("endings")
     )
     forks = checkpointed(stems.where(F.size("endings") > 1))
     branches = forks.select("*", F.posexplode("endings").alias("index", "first"))
     merged = branches.withColumn("second", F.explode(F.slice("endings", F.col("index") + 2, F.size("endings"))))
-    return merged.select("order_id", F.concat("stem", F.array("first", "second")).alias("bundle"))
+    return merged.select("basket", "orders", F.concat("stem", F.array("first", "second")).alias("bundle"))
 
 
 def _unproposed(candidates: DataFrame, silent: DataFrame, long_items: DataFrame) -> DataFrame:
@@ -80,7 +97,7 @@ def _unproposed(candidates: DataFrame, silent: DataFrame, long_items: DataFrame)
     A product is silent in fewer than ``min_orders`` baskets, so neither join multiplies rows.
     """
     members = candidates.select("bundle", F.explode("bundle").alias("item"))
-    suspects = members.join(silent, "item").select("bundle", "order_id").distinct()
-    present = suspects.withColumn("item", F.explode("bundle")).join(long_items, BASKET_ITEM, "left_semi")
-    whole = present.groupBy("bundle", "order_id").count().where(F.col("count") == F.size("bundle"))
-    return whole.select("bundle", F.lit(1).alias("orders"))
+    suspects = members.join(silent, "item").select("bundle", "basket").distinct()
+    present = suspects.withColumn("item", F.explode("bundle")).join(long_items, BASKET_ITEM)
+    whole = present.groupBy("bundle", "basket", "orders").count().where(F.col("count") == F.size("bundle"))
+    return whole.select("bundle", "orders")

@@ -28,6 +28,7 @@ LIFETIME_MICROS = RESET_LIFETIME // timedelta(microseconds=1)
 
 
 def _redeem(username: str | None, deadline: int | None, used: bool, kind: str, asked_for: str | None, at: int) -> tuple:
+    """A token's first request names its user and starts its lifetime; its first timely use spends it."""
     if kind == "reset_request" and deadline is None:
         return "issued", asked_for, at + LIFETIME_MICROS, False
     if kind == "reset_use" and deadline is not None and at <= deadline and not used:
