@@ -70,19 +70,20 @@ def match_terms(terms: DataFrame, texts: DataFrame, broadcast_limit: int = BROAD
     anchor = F.array_max(pieces).text
     prepared = checkpointed(terms.withColumns({"anchor": anchor, "pattern": F.when(term != anchor, _pattern(term))}))
     size = prepared.agg(or_zero(F.sum(F.length(term) + 1))).first()[0]
-    candidates = _scan_for_anchors(prepared, texts) if size <= broadcast_limit else _join_by_grams(prepared, texts)
-
-    def holds_term(text: str) -> Column:
-        is_plain = F.col("pattern").isNull()
-        return F.when(is_plain, F.col(text).contains(term)).otherwise(F.regexp_like(text, "pattern"))
-
-    return candidates.where(holds_term("title") | holds_term("content")).drop("anchor", "pattern", *TEXTS)
+    found = _scan_for_anchors(prepared, texts) if size <= broadcast_limit else _join_by_grams(prepared, texts)
+    fits = F.col("pattern").isNull() | F.regexp_like("title", "pattern") | F.regexp_like("content", "pattern")
+    return found.where(fits).drop("anchor", "pattern", *TEXTS)
 
 
 def _search_term(typed: Column) -> Column:
     return ascii_lower(or_empty(stripped(typed)))
 
 
+def _whole_text() -> Column:
+    """Title and content, parted by a character that no anchor contains."""
+    return F.concat_ws("%", *TEXTS)
+
+
 def _pattern(term: Column) -> Column:
     """A term as a regular expression. Each piece commits to its first place, so nothing backtracks."""
     escaped = F.regexp_replace(term, r"[\p{Punct}&&[^%_]]", r"\\$0")
@@ -91,7 +92,7 @@ def _pattern(term: Column) -> Column:
 
 
 def _scan_for_anchors(terms: DataFrame, texts: DataFrame) -> DataFrame:
-    """Candidates from one pass over each text with an Aho-Corasick automaton; the caller has checked its size."""
+    """Terms with the posts that hold their anchor, by one Aho-Corasick pass. The caller has checked their size."""
     automaton = ahocorasick.Automaton()
     for row in terms.where(F.col("anchor") != "").select("anchor").collect():
         automaton.add_word(row.anchor, row.anchor)
@@ -104,12 +105,12 @@ def _scan_for_anchors(terms: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.map(lambda text: ["", *{anchor for _, anchor in find(text)}])
 
-    found = texts.withColumn("anchor", F.explode(anchors_in(F.concat_ws("%", *TEXTS))))
+    found = texts.withColumn("anchor", F.explode(anchors_in(_whole_text())))
     return found.join(F.broadcast(terms), "anchor")
 
 
 def _join_by_grams(terms: DataFrame, texts: DataFrame) -> DataFrame:
-    """Candidates for any number of terms: a post is one if it has the rarest n-gram of the term's anchor."""
+    """The same for any number of terms: only posts with the rarest n-gram of an anchor are searched for it."""
 
     def grams(text: Column, length: Column) -> Column:
         window = F.concat(F.lit("(?s)(?=(.{"), length, F.lit("}))."))
@@ -117,12 +118,12 @@ def _join_by_grams(terms: DataFrame, texts: DataFrame) -> DataFrame:
 
     length = F.least(F.length("anchor"), F.lit(GRAM_LENGTH))
     lengths = [row[0] for row in terms.select(length).distinct().collect()]
-    text = F.concat_ws("%", *TEXTS)
+    text = _whole_text()
     postings = texts.select("post_id", F.explode(F.concat(*(grams(text, F.lit(n)) for n in lengths))).alias("gram"))
-    choices = terms.select("term", "pattern", F.explode(grams(F.col("anchor"), length)).alias("gram"))
+    choices = terms.select("*", F.explode(grams(F.col("anchor"), length)).alias("gram"))
     rarest = (
         lookup(choices, postings.groupBy("gram").count(), "gram")
-        .groupBy("term", "pattern")
+        .groupBy(*terms.columns)
         .agg(F.min_by("gram", F.struct(or_zero("count"), "gram")).alias("gram"))
     )
-    return postings.join(rarest, "gram").drop("gram").join(texts, "post_id")
+    return postings.join(rarest, "gram").drop("gram").join(texts, "post_id").where(text.contains(F.col("anchor")))
