@@ -70,6 +70,7 @@ def test_upserts_keep_the_newest_row_and_are_compacted(spark, out, monkeypatch):
 
     assert sorted(output.read("a").collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
     assert len(output.paths("a")) == 2
+    assert sorted(output.read("a", keys=spark.range(2, 4)).collect()) == [(2, 2), (3, 3)]
 
 
 def test_scratch_output_goes_to_the_sessions_shared_folder(spark, tmp_path):

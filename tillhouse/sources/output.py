@@ -129,13 +129,12 @@ class Output:
         reader = self.spark.read.format(table["format"]).options(**table["options"])
         schema, key = StructType.fromJson(table["schema"]), table["key"]
         reader = reader.schema(schema)
-        if key is None or (keys is None and len(table["parts"]) == 1):
+        if key is None:
             return reader.load(self.paths(name)).select(*schema.names)
-        parts = enumerate(self.paths(name))
-        versions = stacked(*(reader.load(path).withColumn("_part", F.lit(age)) for age, path in parts))
+        parts = [reader.load(path) for path in self.paths(name)]
         if keys is not None:
-            versions = versions.join(keys.select(key).distinct(), key, "left_semi")
-        return last_per_key(versions, key, order="_part").select(*schema.names)
+            parts = [part.join(keys.select(key).distinct(), key, "left_semi") for part in parts]
+        return _merged(parts, key).select(*schema.names)
 
     def extend(self, name: str, rows: DataFrame, initial: DataFrame) -> Change:
         """The change that appends to a table, which on the first run starts with the rows of ``initial``."""
@@ -173,7 +172,7 @@ class Output:
         rows, file_format = change.rows, change.file_format
         parts = self._release["tables"][name]["parts"] if change.keeps_earlier and name in self.tables else []
         if change.key and len(parts) >= MAX_UPSERT_PARTS:
-            rows, parts = delete_by_key(self.read(name), rows, change.key).unionByName(rows), []
+            rows, parts = _merged([self.read(name), rows], change.key), []
         writer = rows.write.format(file_format.name).options(**file_format.options)
         writer.save(self.folder.path(f"{name}/{part}"), partitionBy=change.partition_by)
         return {
@@ -183,3 +182,12 @@ class Output:
             "options": dict(file_format.options),
             "key": change.key,
         }
+
+
+def _merged(parts: list[DataFrame], key: str) -> DataFrame:
+    """Each key's row from the last part that has it. The first part is usually the largest, so it is only filtered."""
+    oldest, *later = parts
+    if not later:
+        return oldest
+    versions = stacked(*(part.withColumn("_part", F.lit(number)) for number, part in enumerate(later)))
+    return delete_by_key(oldest, versions, key).unionByName(last_per_key(versions, key, "_part").drop("_part"))
