@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import lookup
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, saved
 
 LINKS = "id bigint, leader bigint"
 
@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     downward = links.select(F.greatest("id", "leader").alias("id"), F.least("id", "leader").alias("leader"))
     edges = checkpointed(downward.where(F.col("id") != F.col("leader")).distinct())
     while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = saved(_small_star(_large_star(edges)))
     return edges
 
 

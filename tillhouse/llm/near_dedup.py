@@ -23,7 +23,7 @@ from tillhouse.llm.columns import each_below, or_empty, prefiltered, with_fields
 from tillhouse.llm.components import LINKS, connected_components
 from tillhouse.llm.shingles import TOKENS, link_within_nodes, minwise_tokens, shingle_sets
 from tillhouse.operators.keyed import lookup
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, saved
 
 log = logging.getLogger(__name__)
 
@@ -135,7 +135,7 @@ def _leaders(
             return links
         log.info("Some nodes at depth %d are too large for one task", depth)
         links = connected_components(links)
-        mixed = checkpointed(_with_strays(large, links))
+        mixed = saved(_with_strays(large, links))
         is_nearly_done = (F.col("stray_weight") <= capacity) | (F.col("strays") == 1)
         visits = _seats(mixed.where(is_nearly_done), F.col("is_stray"))
         crowded = mixed.where(~is_nearly_done).select("node", "id").join(weighed, "id")
