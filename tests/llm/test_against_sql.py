@@ -25,6 +25,7 @@ def test_near_duplicate_embeddings(spark, corpus, tmp_path):
     # The sample has no close vectors, so blurred copies of some are added.
     vectors = np.array([row["embedding"] for row in stored(corpus, "embeddings")])
     blurred = np.repeat(vectors[:30], 4, axis=0) + np.random.default_rng(0).normal(0, 0.055, (120, vectors.shape[1]))
-    frame(spark, VECTORS, enumerate(np.vstack([vectors, blurred]).tolist())).write.parquet(f"{tmp_path}/embeddings.parquet")
+    embeddings = frame(spark, VECTORS, enumerate(np.vstack([vectors, blurred]).tolist()))
+    embeddings.write.parquet(f"{tmp_path}/embeddings.parquet")
     result = jobs.near_duplicate_embeddings(spark, str(tmp_path))
     assert_agrees(result, sql.NEAR_DUPLICATE_EMBEDDINGS, "embeddings", f"{tmp_path}/embeddings.parquet/*.parquet")

@@ -27,8 +27,8 @@ def brute_force(rows: list[tuple[int, str]], max_edits: int = 2, min_near_chars:
             line = padded.strip(PADDING)
             lengths = range(max(len(line) - max_edits, min_near_chars), len(line) + max_edits + 1)
             earlier = (other for length in lengths for other in by_length.get(length, ()))
-            repeats = line in seen or len(line) >= min_near_chars and any(are_close(line, o, max_edits) for o in earlier)
-            if not (line and repeats):
+            is_near = len(line) >= min_near_chars and any(are_close(line, other, max_edits) for other in earlier)
+            if not (line and (line in seen or is_near)):
                 kept.append(padded)
             if line:
                 seen.add(line)

@@ -20,7 +20,8 @@ def model():
 def awkward_texts(model) -> list[str]:
     """Random pieces run together, with stretches of spaces, control strings and characters that have no piece."""
     rng = random.Random(0)
-    bits = list(model.pieces) + [" ", "   ", " " * 19, "\n", "\x00", "<s>", "<0x41>", "𓀀", "�", "=" * 23, "ﬁ"] * 900
+    odd = [" ", "   ", " " * 19, "\n", "\x00", "<s>", "<0x41>", "𓀀", "�", "=" * 23, "ﬁ"]
+    bits = list(model.pieces) + odd * 900
     return ["".join(rng.choices(bits, k=rng.randint(0, 25))) for _ in range(3_000)]
 
 
@@ -70,7 +71,8 @@ def test_null_empty_repeated_and_lossy_texts(spark, model):
 
 def test_decoding_any_ids_agrees_with_the_library(spark, model):
     rng = random.Random(2)
-    lists = [rng.choices([0, 1, 2, 35, 258, *rng.sample(range(259, 32_000), 9)], k=rng.randint(1, 6)) for _ in range(500)]
+    ids = [0, 1, 2, 35, 258] * 3_000 + list(range(259, 32_000))
+    lists = [rng.choices(ids, k=rng.randint(1, 6)) for _ in range(500)]
     odd = [None, [], [None, -1, 10**6]]
     decoded = decode_ids(frame(spark, "token_ids array<int>", zip(lists + odd)).coalesce(1), model).collect()
     expected = SentencePieceProcessor(model_proto=model.serialized).decode(lists)

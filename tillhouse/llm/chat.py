@@ -106,11 +106,10 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     run together. SHA-256 has no partial form, so this check, unlike the formatting, holds a conversation in one row.
     """
     transcript = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct("first_token", F.array_join(transcript, "").alias("turns"), F.array_join("targets", "").alias("loss"))
-    gathered = read_back(windows).groupBy("conv_id")
-    whole = gathered.agg(
+    texts = F.array_join(transcript, "").alias("turns"), F.array_join("targets", "").alias("loss")
+    whole = read_back(windows).groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
+        F.sort_array(F.collect_list(F.struct("first_token", *texts))).alias("parts"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_windows"),
     )

@@ -48,7 +48,9 @@ def search_layers(points: np.ndarray, layers: list[np.ndarray], queries: np.ndar
     return found
 
 
-def _beam_search(points: np.ndarray, layer: np.ndarray, queries: np.ndarray, found: np.ndarray, beam: int) -> np.ndarray:
+def _beam_search(
+    points: np.ndarray, layer: np.ndarray, queries: np.ndarray, found: np.ndarray, beam: int
+) -> np.ndarray:
     """Expand each query's best unexpanded nodes until its beam holds none."""
     rows = np.arange(len(queries))[:, None]
     seen = np.zeros((len(queries), len(layer) + 1), bool)

@@ -116,7 +116,8 @@ def _entries(lines: DataFrame, max_edits: int) -> DataFrame:
     distinct = prefiltered(keyed, shared, "key").groupBy("line", "chars").agg(F.min("place").alias("place"))
     described = with_fields(distinct, F.struct(gram_parities(F.col("line")).alias("parities")))
     entry = F.struct("place", "chars", "parities", "line").alias("entry")
-    return checkpointed(lookup(_with_keys(described, max_edits).select("key", "indexed", entry), shared, "key", "inner"))
+    entries = _with_keys(described, max_edits).select("key", "indexed", entry)
+    return checkpointed(lookup(entries, shared, "key", "inner"))
 
 
 def _with_keys(lines: DataFrame, max_edits: int) -> DataFrame:

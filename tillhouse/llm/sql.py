@@ -8,7 +8,7 @@ NEAR_DUPLICATE_DOCUMENTS = r"""
         FROM documents
     ), shingles AS (
         SELECT DISTINCT doc_id,
-            unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, greatest(len(words) - 4, 1) + 1)]) AS shingle
+            unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))]) AS shingle
         FROM split WHERE len(words) > 0
     ), sizes AS (
         SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
