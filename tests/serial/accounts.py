@@ -41,7 +41,7 @@ class Gate:
             return "taken"
         self.last_id += 1
         self.users[event.username] = SimpleNamespace(
-            user_id=self.last_id, username=event.username, active=True, failed_attempts=0, locked_until=None
+            **pick(event, "username role"), user_id=self.last_id, active=True, failed_attempts=0, locked_until=None
         )
         return "registered"
 
@@ -106,6 +106,68 @@ class Gate:
             yield event, getattr(self, event.kind)(event)
 
 
+class LiveGate(Gate):
+    """The same where rights come and go with the accounts."""
+
+    def signup(self, event):
+        return self._with_admins_updated(super().signup(event))
+
+    def delete_user(self, event):
+        return self._with_admins_updated(super().delete_user(event))
+
+    def _with_admins_updated(self, outcome):
+        self.admins = {user.user_id: name for name, user in self.users.items() if user.role == "admin"}
+        return outcome
+
+
+class TokenGate(Gate):
+    """The same where only a session token tells who calls."""
+
+    def open_session(self, event, user):
+        if event.session_token is not None:
+            self.sessions[event.session_token] = user
+
+    def admit(self, event):
+        holder = self.sessions.get(event.session_token)
+        caller = holder if holder and self.users.get(holder.username) is holder else None
+        allowed = bool(self.allows(event, caller, self.users.get(event.username)))
+        return pick(event, "seq kind", caller=caller and caller.username, allowed=allowed)
+
+    def allows(self, event, caller, named):
+        is_admin = caller and caller.role == "admin"
+        match event.kind:
+            case "login":
+                return self.login(event) == "success"
+            case "signup":
+                by_setup = SimpleNamespace(**vars(event), actor_id=None)
+                return (event.role != "admin" or is_admin or not caller) and self.signup(by_setup) == "registered"
+            case "reset_use":
+                issue = self.resets.get(event.reset_token)
+                if not (issue and issue.username in self.users and event.ts <= issue.ts + timedelta(minutes=30)):
+                    return False
+                clear(self.users[self.resets.pop(event.reset_token).username])
+            case "reset_request" if named:
+                if event.reset_token is not None:
+                    self.resets[event.reset_token] = event
+            case "unlock" if named and is_admin:
+                clear(named)
+            case "delete_user" if is_admin and named is not caller:
+                self.users.pop(event.username, None)
+            case "reset_request" | "unlock" | "delete_user":
+                return False
+            case "logout":
+                self.sessions.pop(event.session_token, None)
+            case "add" | "remove" | "checkout":
+                return caller
+            case kind:
+                return is_admin or kind in ("restock", "register_method", "remove_method")
+        return True
+
+
+def shop_access_replay(data):
+    return map(TokenGate(data).admit, data.log("shop_requests"))
+
+
 def clear(user):
     user.failed_attempts, user.locked_until = 0, None
 

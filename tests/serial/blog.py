@@ -160,21 +160,55 @@ def legacy_blog_replay(data):
         yield {"position": position} | pick(post, "post_id create_seq title content author created_at updated_at")
 
 
-def blog_search_requests(data):
-    def is_visible(post):
-        due = post.status == "draft" and (post.scheduled_for or datetime.max) <= datetime(2025, 1, 1)
-        return post.is_deleted is False and (post.status == "published" or due)
+def is_visible(post, now):
+    due = post.status == "draft" and (post.scheduled_for or datetime.max) <= now
+    return post.is_deleted is False and (post.status == "published" or due)
+
+
+def newest_first(posts):
+    return sorted(posts, key=lambda post: (age(post), post.post_id))
+
 
-    posts = sorted(filter(is_visible, data.rows("blog_posts")), key=lambda post: (age(post), post.post_id))
+@cache
+def mentions(text, term):
+    pattern = "".join({"%": ".*", "_": "."}.get(letter) or re.escape(letter) for letter in term)
+    return bool(re.search(pattern, text, re.ASCII | re.IGNORECASE | re.DOTALL))
 
-    @cache
-    def matches(term):
-        pattern = "".join({"%": ".*", "_": "."}.get(letter) or re.escape(letter) for letter in term)
-        search = re.compile(pattern, re.ASCII | re.IGNORECASE | re.DOTALL).search
-        return [str(post.post_id) for post in posts if search(post.title) or search(post.content)]
 
+def matching_ids(posts, term):
+    return [str(post.post_id) for post in posts if mentions(post.title, term) or mentions(post.content, term)]
+
+
+def blog_feed_replay(data):
+    blog = Blog(data)
+    for request in data.log("blog_requests", "create", "edit", "delete", "feed"):
+        if request.kind != "feed":
+            blog.serve([request])
+            continue
+        visible = newest_first(post for post in blog.posts.values() if is_visible(post, request.ts))
+        found, page = matching_ids(visible, strip(request.term)), max(request.page or 1, 1)
+        yield pick(request, "seq", page=page, total=len(found), post_ids=",".join(found[5 * page - 5 : 5 * page]))
+
+
+def blog_dashboard_replay(data):
+    blog = Blog(data)
+    for request in data.log("blog_requests", "create", "edit", "delete", "view", "comment", "dashboard"):
+        if request.kind != "dashboard":
+            blog.serve([request])
+        elif request.user_id in blog.users and blog.users[request.user_id].role == "admin":
+            posts = blog.posts.values()
+            live = newest_first(post for post in posts if post.is_deleted is False)
+            views, comments = (sum(getattr(post, name) or 0 for post in posts) for name in ("views", "comments"))
+            totals = {"total_posts": len(live), "total_views": views, "total_comments": comments}
+            for position, post in enumerate(live[:10], 1):
+                shown = pick(post, "post_id title status views comments")
+                yield pick(request, "seq", position=position, **shown, **totals)
+
+
+def blog_search_requests(data):
+    posts = newest_first(post for post in data.rows("blog_posts") if is_visible(post, datetime(2025, 1, 1)))
     for request in data.log("blog_requests", "feed"):
-        found, page = matches(strip(request.term)), max(request.page or 1, 1)
+        found, page = matching_ids(posts, strip(request.term)), max(request.page or 1, 1)
         pages = max((len(found) + 4) // 5, 1)
         paging = {"page": page, "total": len(found), "pages": pages, "has_prev": page > 1, "has_next": page < pages}
         yield {"seq": request.seq, **paging, "post_ids": ",".join(found[5 * page - 5 : 5 * page])}

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import zip_longest
 from statistics import fmean
 from types import SimpleNamespace
 
-from tests.serial.accounts import Gate
+from tests.serial.accounts import Gate, LiveGate
 from tests.serial.reading import blanked, pick
 
 METHODS = {
@@ -18,11 +19,11 @@ TRADE_KINDS = ("add", "remove", "restock", "checkout", "confirm")
 
 
 class Receipt:
-    def __init__(self, checkout, rule, lines=()):
-        self.checkout, (self.status, self.rule), self.lines = checkout, rule, lines
+    def __init__(self, checkout, rule, lines=(), shop=None):
+        self.checkout, (self.status, self.rule), self.lines, self.shop = checkout, rule, lines, shop
         self.paid_at = checkout.ts if self.status == "success" else None
         self.attempts = self.failures = 0
-        self.bank_ack = None
+        self.bank_ack, self.code_spent = None, False
         if self.status == "failed":
             self.restock()
 
@@ -31,13 +32,14 @@ class Receipt:
         return {"success": "paid", "failed": "failed"}.get(self.status, "created")
 
     def confirm(self, event):
-        right_code = event.code_ok is None if self.attempts > self.failures else event.code_ok
+        right_code = event.code_ok is None if self.code_spent else event.code_ok
         passes = {"always": True, "delivered": event.delivered, "code": right_code}
         if self.rule not in passes:
             return "not_confirmable"
         self.attempts += 1
         if passes[self.rule]:
             self.status, self.paid_at = "success", self.paid_at or event.ts
+            self.code_spent |= self.rule == "code"
         else:
             self.status, self.failures = "failed", self.failures + 1
             self.restock()
@@ -46,9 +48,10 @@ class Receipt:
         return self.status
 
     def restock(self):
-        for product, quantity in self.lines:
-            product.level += quantity
-            product.failed_units += quantity
+        for ordered, quantity in self.lines:
+            if product := self.shop.products.get(ordered.entry_id):
+                product.level += quantity
+                product.failed_units += quantity
 
 
 class Entry:
@@ -57,6 +60,12 @@ class Entry:
         self.price, self.stock, self.category_id = price, stock, category_id
         self.level, self.refused_adds, self.failed_units = stock or 0, 0, 0
 
+    def __eq__(self, other):
+        return self.entry_id == other.entry_id
+
+    def __hash__(self):
+        return hash(self.entry_id)
+
 
 class Shop:
     """The shop's catalog, carts and orders, with one method per kind of event."""
@@ -73,6 +82,8 @@ class Shop:
 
     def move(self, event):
         product = self.products.get(event.product_id)
+        if event.kind == "remove" and not product:
+            product = next((held for held in self.carts[event.user_id] if held.entry_id == event.product_id), None)
         if (event.quantity or 0) < 1 or (event.user_id is None and event.kind != "restock"):
             return "invalid"
         if not product:
@@ -94,15 +105,17 @@ class Shop:
     def checkout(self, event):
         order = None
         if event.method in self.methods and self.carts[event.user_id]:
-            order = Receipt(event, self.methods[event.method], list(self.carts.pop(event.user_id).items()))
+            order = Receipt(event, self.methods[event.method], list(self.carts.pop(event.user_id).items()), self)
             self.orders.append(order)
         if event.reference is not None:
             self.references.setdefault(event.reference, order)
-        return "ordered" if order else "empty_cart" if event.method in self.methods else "unknown_method"
+        return "ordered" if order else "unknown_method" if self.carts[event.user_id] else "empty_cart"
 
     def confirm(self, event):
-        order = self.references.get(event.reference)
-        return order.confirm(event) if order else "unknown_reference"
+        if not (order := self.references.get(event.reference)):
+            return "unknown_reference"
+        _, order.rule = self.methods.get(order.checkout.method, (None, None))
+        return order.confirm(event)
 
     def create_category(self, event):
         if None in (event.category_id, event.name):
@@ -141,7 +154,8 @@ class Shop:
     def list_orders(self, event):
         return "allowed"
 
-    view_payment = list_orders
+    def view_payment(self, event):
+        return "allowed" if self.references.get(event.reference) else "unknown_reference"
 
     def serve(self, events):
         for event in events:
@@ -290,12 +304,26 @@ def payment_method_funnel(data):
         yield {"method": method, "checkout_date": day, **counts, "avg_seconds_to_pay": fmean(waits) if waits else None}
 
 
+def payment_receipt_lookup(data):
+    shop = Shop(data)
+    for event in data.log("shop_requests", "checkout", "confirm", "view_payment", "register_method", "remove_method"):
+        if event.kind == "view_payment":
+            receipt = shop.references.get(event.reference)
+            values = receipt and [receipt.checkout.seq, receipt.checkout.method, receipt.status, receipt.bank_ack]
+            details = dict(zip_longest(["checkout_seq", "method", "status", "bank_ack"], values or []))
+            yield pick(event, "seq reference", found=bool(receipt), **details)
+        elif event.kind != "checkout":
+            shop.serve([event])
+        elif event.method in shop.methods and event.reference is not None:
+            shop.references[event.reference] = Receipt(event, shop.methods[event.method])
+
+
 class Platform:
     """Accounts and shop together."""
 
     def __init__(self, data):
         used_ids = [row.user_id for table in ("accounts", "shop_orders") for row in data.rows(table)]
-        self.gate, self.shop, self.journal = Gate(data, max(used_ids, default=0)), Shop(data), []
+        self.gate, self.shop, self.journal = LiveGate(data, max(used_ids, default=0)), Shop(data), []
         events = [(event, source) for source in ("shop", "auth") for event in data.log(f"{source}_events")]
         for event, source in sorted(events, key=lambda pair: pair[0].seq):
             outcome = getattr(self.gate, event.kind)(event) if source == "auth" else self.shop_outcome(event)

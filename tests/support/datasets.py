@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.sources.tables import SCHEMAS
 
-LOGS = ("console_entries", "inventory_forms", "blog_requests", "auth_events", "shop_events")
+LOGS = ("console_entries", "inventory_forms", "blog_requests", "auth_events", "shop_events", "shop_requests")
 START = datetime(2025, 1, 1)
 
 
@@ -57,6 +58,11 @@ class Dataset:
         tables["stored_files"] = [row for row in tables["stored_files"] if row["file_id"] <= file_id]
         return Dataset.write(folder, **tables)
 
+    def part(self, folder: Path, choose: Callable[[list[dict]], list[dict]]) -> Dataset:
+        """The same stored tables, with the rows of each log that ``choose`` picks."""
+        tables = {name: self.dicts(name) for name in SCHEMAS}
+        return Dataset.write(folder, **tables | {name: choose(tables[name]) for name in LOGS})
+
 
 @cache
 def arrow_schema(name: str) -> pa.Schema:

@@ -79,6 +79,7 @@ class Messy:
             ],
             "shop_orders": [self.order(number) for number in range(120)],
             "shop_events": self.log(1500, self.shop_event),
+            "shop_requests": self.log(1500, self.shop_request),
         }
 
     def pick(self, *choices):
@@ -448,3 +449,16 @@ class Messy:
             "initial_status": self.pick("pending", "success", "failed", "odd", None),
             "confirm_rule": self.pick("code", "always", "delivered", "none", None),
         }
+
+    def shop_request(self, progress: float) -> dict:
+        trade = self.shop_event(progress)
+        del trade["user_id"]
+        access = self.kind(login=30, logout=3, signup=8, unlock=3, delete_user=3, reset_request=4, reset_use=5)
+        return trade | {
+            "kind": self.pick(trade["kind"], trade["kind"], "view_payment", access, access),
+            "session_token": self.key(8),
+            "username": self.key(16, "u"),
+            "role": self.pick("admin", "customer", "Admin", None),
+            "password_ok": self.flag(),
+            "reset_token": self.key(3),
+        }

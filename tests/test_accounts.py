@@ -9,7 +9,7 @@ import pytest
 from tests.support.compare import column
 from tests.support.datasets import START, log_of
 from tillhouse.plans.accounts.audits import login_lockout_replay, reset_token_audit
-from tillhouse.plans.accounts.registry import blog_signup_admission, shop_user_registry
+from tillhouse.plans.accounts.registry import blog_signup_admission, shop_access_replay, shop_user_registry
 from tillhouse.sources.output import Output
 
 ACCOUNTS = [{"user_id": 1, "username": "boss", "role": "admin"}, {"user_id": 2, "username": "ann"}]
@@ -82,3 +82,35 @@ def test_a_deleted_name_comes_back_under_a_new_id(spark, folder, out):
 
     assert column(decisions, "outcome") == ["denied", "deleted", "registered", "taken"]
     assert sorted(Output(spark, out).read("users").select("user_id", "username").collect()) == [(1, "boss"), (3, "ann")]
+
+
+def test_sessions_follow_their_account_across_runs_and_refusals_are_explained(spark, folder, out):
+    def call(kind, token=None, username=None, **fields):
+        return {"kind": kind, "session_token": token, "username": username, **fields}
+
+    stored = [ACCOUNTS[0], {"user_id": 9, "username": "ann", "failed_attempts": 4}]
+    cases = [
+        (call("login", 1, "boss", password_ok=True), None),
+        (call("login", 2, "ann"), "wrong_password"),
+        (call("reset_request", None, "ann", reset_token=5), None),
+        (call("login", 2, "ann", password_ok=True), "locked"),
+        (call("reset_use", reset_token=5), None),
+        (call("reset_use", reset_token=5), "bad_reset_token"),
+        (call("login", 2, "ann", password_ok=True), None),
+        (call("signup", 2, "cy", role="admin"), "not_admin"),
+        (call("delete_user", 1, "boss"), "own_account"),
+        (call("delete_user", 1, "ann"), None),
+        (call("signup", None, "ann"), None),
+        (call("add", 2), "no_session"),
+        (call("login", 3, "ann"), "wrong_password"),
+    ]
+    log = log_of(*(request for request, _ in cases))
+
+    for arrived in (log[:3], log):
+        decisions = shop_access_replay(spark, folder(accounts=stored, shop_requests=arrived), out)
+
+    output = Output(spark, out)
+    assert column(decisions, "allowed") == [reason is None for _, reason in cases]
+    assert column(output.read("quarantine"), "reason") == [reason for _, reason in cases if reason]
+    users = output.read("users").select("user_id", "username", "failed_attempts")
+    assert sorted(users.collect()) == [(1, "boss", 0), (10, "ann", 1)]

@@ -14,6 +14,7 @@ from tillhouse.operators.blog.pages import feed_page, visible_posts
 from tillhouse.operators.blog.search import answer_feed_requests, search_posts
 from tillhouse.operators.blog.taxonomy import with_tag_names
 from tillhouse.plans.blog import maintenance
+from tillhouse.plans.blog.reports import blog_feed_replay
 from tillhouse.plans.blog.sites import blog_site_replay, legacy_blog_replay
 from tillhouse.sources.output import Output
 from tillhouse.sources.tables import read_tables
@@ -60,6 +61,25 @@ def test_search_gives_the_same_answers_when_the_terms_are_too_many_to_broadcast(
     assert_same_rows(rows_of(answers), serial.blog_search_requests(messy))
 
 
+def test_a_feed_follows_edits_and_a_clock_that_steps_back(spark, folder):
+    def feed(hour, term=None, page=None):
+        return {"kind": "feed", "ts": START + timedelta(hours=hour), "term": term, "page": page}
+
+    stored = posts({"status": "draft", "scheduled_for": START + timedelta(hours=2)}, *[{}] * 5)
+    requests = log_of(
+        *(feed(hour, page=2) for hour in (1, 2, 1)),
+        form("create"),
+        form("edit", post_id=2),
+        feed(3, "N_W"),
+        form("delete", post_id=7),
+        feed(3, "%__"),
+        feed(3, page=2**63 - 1),
+    )
+    answers = blog_feed_replay(spark, folder(blog_posts=stored, blog_requests=requests, accounts=ACCOUNTS))
+
+    assert [row[2:] for row in sorted(answers.collect())] == [(5, ""), (6, "6"), (5, ""), (2, "7,2"), (1, "2"), (6, "")]
+
+
 def test_a_single_page_past_the_end_is_empty(table):
     stored = table("blog_posts", posts(*[{}] * 11))
     assert ids(feed_page(stored, 0)) == [1, 2, 3, 4, 5]

@@ -67,13 +67,22 @@ def test_a_replay_explains_refusals_and_never_reuses_an_id(spark, folder, out):
         data_dir = folder(inventory_products=products(1, 1), inventory_forms=arrived)
         maintenance.inventory_forms_replay(spark, data_dir, out)
 
-    assert published(spark, out, "products", "product_id", "sku") == [(1, "S1"), (8, "S2")]
-    assert published(spark, out, "stock", "product_id", "stock_quantity") == [(1, 1), (2, 0), (8, 4)]
+    assert published(spark, out, "products", "product_id", "sku") == [(1, "S1"), (3, "S2")]
+    assert published(spark, out, "stock", "product_id", "stock_quantity") == [(1, 1), (2, 0), (3, 4)]
     assert published(spark, out, "sales", "seq") == [(6,)]
     reasons = column(Output(spark, out).read("quarantine"), "reason")
     assert reasons == ["sku_taken", "unknown_product", "no_stock_record", "missing_text"]
 
 
+def test_new_ids_ignore_refused_forms_and_pass_over_those_that_sales_name(spark, folder, out):
+    strays = [form("delete", 2**63 - 1), *(form("sale", product_id, quantity="1") for product_id in (3, 2**63 - 1))]
+    forms = log_of(*strays, form("create", sku="A"), form("create", sku="B"))
+
+    maintenance.inventory_forms_replay(spark, folder(inventory_products=products(1), inventory_forms=forms), out)
+
+    assert published(spark, out, "products", "product_id", "sku") == [(1, "S1"), (2, "A"), (4, "B")]
+
+
 def test_a_bulk_insert_keeps_the_first_valid_form_of_a_sku(spark, folder, out):
     forms = log_of(
         *(form("create", sku="N", quantity=quantity) for quantity in ("2.0", "3", "4")), form("create", sku="S1")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -31,6 +34,28 @@ def test_the_tracker_keeps_unreadable_amounts_and_quarantines_what_is_wrong(spar
     ]
 
 
+def test_records_appended_to_a_ledger_file_are_taken_in_once(spark, folder, out):
+    data_dir = folder()
+
+    def totals_of(*amounts):
+        Path(data_dir, "ledger.csv").write_text("".join(f"2025-01-06,{amount},food,\n" for amount in amounts))
+        return expense_tracker_report(spark, data_dir, out, path="ledger.csv").collect()
+
+    assert totals_of(10) == [("2025-01", 1, 10, 0)]
+    assert totals_of(10, 90) == totals_of(10, 90) == [("2025-01", 2, 100, 0)]
+    assert totals_of(20, 90) == [("2025-01", 2, 110, 0)]
+
+
+def test_a_text_that_spells_json_is_not_read_as_it(spark, folder):
+    parts = {"sys": {"country": "XA"}, "main": {"temp": 7, "humidity": 80}, "weather": [{"description": "fog"}]}
+    spelled = [{name: json.dumps(part)} for name, part in parts.items()] + [{"weather": ['{"description": "fog"}']}]
+    responses = (json.dumps({"cod": 200, "name": "{Town}", **parts, **change}) for change in [{}, *spelled])
+
+    readings = weather_response_ingest(spark, folder(stored_files=files_of("weather", *responses)))
+
+    assert column(readings, "outcome", "file_id") == ["ok"] + ["incomplete"] * 4
+
+
 def test_a_missing_ledger_is_empty_but_a_missing_data_folder_is_an_error(spark, tmp_path):
     assert scan_ledger(spark, str(tmp_path / "ledger")).collect() == []
     assert expense_ledger_scan(spark, str(tmp_path)).collect() == []

@@ -46,8 +46,19 @@ def test_the_calendar_table_is_read_by_year(spark, sample, plan):
 
 
 @pytest.mark.parametrize("job", ["grade_sheet", "storefront_listing", "inventory_report", "login_identifier_resolve"])
-def test_whole_tables_stay_partitioned_and_are_joined_by_key(spark, sample, plan, job):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop", plan(JOBS[job](spark, sample.path)))
+def test_whole_tables_stay_partitioned_and_are_joined_by_key(spark, sample, plan, monkeypatch, job):
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def record(rows):
+        plans.append(plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record)
+    plans.append(plan(JOBS[job](spark, sample.path)))
+
+    assert "Scan parquet" in plans[0]
+    assert not re.search("SinglePartition|Cartesian|NestedLoop", "".join(plans))
 
 
 def test_a_lookup_in_an_aggregate_lets_spark_split_the_busy_key(spark, plan):

@@ -11,12 +11,14 @@ from tests.support.datasets import log_of
 from tests.support.expected import JOBS, expected_rows
 from tests.support.messy import LAST_SEQ
 from tests.support.parallel import run_ahead
+from tillhouse.plans.accounts.registry import shop_user_registry
 from tillhouse.plans.blog.maintenance import post_view_counts
 from tillhouse.plans.office.records import contact_book_upsert
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.output import Output
 
 INCREMENTAL_JOBS = (
+    "shop_access_replay",
     "shop_order_replay",
     "blog_site_replay",
     "sales_csv_ingest",
@@ -40,6 +42,15 @@ INCREMENTAL_JOBS = (
     "shop_catalog_merge",
 )
 REPEATABLE_JOBS = ("shop_platform_replay", "product_bulk_update", "sales_csv_export", "shop_state_export")
+ANY_ORDER_JOBS = (
+    "stock_ledger",
+    "post_edit_merge",
+    "post_tags_replace",
+    "post_soft_delete",
+    "post_view_counts",
+    "comment_ingest",
+    "contact_book_upsert",
+)
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +77,42 @@ def test_half_of_the_input_and_then_all_of_it_equal_one_run(results, job):
     assert_same_rows(*results(job=job))
 
 
+@pytest.fixture(scope="module")
+def shuffled(request, spark, messy, tmp_path_factory):
+    def part(choose):
+        return messy.part(tmp_path_factory.mktemp("part"), choose)
+
+    def third(number):
+        return part(lambda rows: [row for row in rows if row["seq"] * 3 // LAST_SEQ == number])
+
+    arrivals = {"by place": [part(lambda rows: rows[: len(rows) // 2]), messy], "reversed": [*map(third, (2, 1, 0))]}
+    outputs = tmp_path_factory.mktemp("outputs")
+
+    def compute(job, order):
+        for data in arrivals[order]:
+            result = JOBS[job](spark, data.path, str(outputs / job / order))
+        return rows_of(result), expected_rows(job, messy)
+
+    with run_ahead(request, compute) as result:
+        yield result
+
+
+@pytest.mark.parametrize("job", ANY_ORDER_JOBS)
+@pytest.mark.parametrize("order", ["by place", "reversed"])
+def test_batches_out_of_order_equal_one_run(shuffled, job, order):
+    assert_same_rows(*shuffled(job=job, order=order))
+
+
+def test_a_job_whose_decisions_are_final_reports_the_requests_that_missed_their_turn(spark, folder, out):
+    signups = log_of(*({"kind": "signup", "username": name} for name in "aab"))
+    shop_user_registry(spark, folder(auth_events=signups[1:2]), out)
+
+    decisions = shop_user_registry(spark, folder(auth_events=signups), out)
+
+    assert column(decisions, "outcome") == ["taken", "registered", "registered"]
+    assert Output(spark, out).read("late").select("seq", "reason").collect() == [(1, "applied_after_later_requests")]
+
+
 @pytest.fixture
 def viewed(folder):
     posts = [{"post_id": 1, "title": "t", "content": "c", "is_deleted": False, "views": 10}]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import random
 import re
 from datetime import date
 from decimal import Decimal
@@ -13,9 +14,10 @@ from pyspark.errors import PySparkException
 
 from tests.support.compare import column
 from tests.support.datasets import files_of
+from tillhouse.operators.ordering.slices import MIN_ROWS_SETTING
 from tillhouse.operators.sales import summaries, trends
 from tillhouse.operators.sales.totals import Breakdown, valid_sales
-from tillhouse.plans.sales.files import sales_analysis_report, sales_csv_export, sales_csv_ingest
+from tillhouse.plans.sales.files import sales_analysis_report, sales_csv_export, sales_csv_ingest, sales_csv_report
 from tillhouse.sources.output import Output
 from tillhouse.sources.sales_csv import scan_sales_csv
 
@@ -130,3 +132,48 @@ def test_a_direct_scan_reads_markers_as_null_and_fails_on_a_bad_value(spark, tmp
     ]
     with pytest.raises(PySparkException, match="unreadable Date: 31/01/2024"):
         scan_sales_csv(spark, str(tmp_path / "bad.csv")).collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_is_read_in_many_parts_although_its_fields_span_lines(crowded_spark, tmp_path, line_end):
+    session, rng, path = crowded_spark.newSession(), random.Random(0), tmp_path / "sales.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    session.conf.set(MIN_ROWS_SETTING, "50")
+    names = ["".join(rng.choices(['"', "\n", "\r\n", ",", "é ", "a"], k=rng.choice([1, 3, 9]))) for _ in range(400)]
+    names.append("long\n" * 1_500)
+    with path.open("w", encoding="utf-8-sig", newline="") as file:
+        file.write(HEADER.strip() + line_end)
+        for number, name in enumerate(names):
+            quoted = name.replace('"', '""')
+            file.write(f'{number:03},,"{quoted}",2" nails,,,1,,{line_end * rng.choice([1, 2])}')
+
+    sales = scan_sales_csv(session, str(path))
+
+    assert session.read.text(str(path)).rdd.getNumPartitions() > 8
+    assert column(sales, "product", "sale_id") == names
+
+
+def test_the_report_from_one_file_follows_it_and_survives_a_failed_load(spark, tmp_path, out):
+    path = tmp_path / "sales.csv"
+
+    def report(text):
+        path.write_text(text)
+        return sales_csv_report(spark, str(path), out).where("section = 'summary' AND position = 1").first().line
+
+    assert report(HEADER + KETTLE) == "Total Revenue: $1,234.50"
+    assert report(HEADER + KETTLE * 2) == "Total Revenue: $2,469.00"
+    # These files are damaged on purpose.
+    for damaged in (HEADER + KETTLE + 'S2,,"open', HEADER + KETTLE.strip() + ",more", "Sale_ID,Date\n", ""):
+        with pytest.raises((PySparkException, ValueError), match="malformed record|has no"):
+            report(damaged)
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        sales_csv_report(spark, str(tmp_path / "missing.csv"), out)
+    assert "$2,469.00" in written_text(Output(spark, out), "report")[0]
+
+
+def test_a_sales_file_that_has_grown_replaces_its_earlier_rows(spark, tmp_path, out):
+    for count in (1, 3):
+        (tmp_path / "sales.csv").write_text(HEADER + KETTLE * count)
+        sales = sales_csv_ingest(spark, str(tmp_path), out, path="sales.csv")
+    assert column(sales, "record_no", "record_no") == [1, 2, 3]
+    assert column(Output(spark, out).read("loaded"), "records", "file_id") == [3]

@@ -10,11 +10,11 @@ import pytest
 
 from tests.serial.shop import Platform
 from tests.support.compare import assert_same_rows, column, rows_of
-from tests.support.datasets import START, log_of
+from tests.support.datasets import START, files_of, log_of
 from tests.support.expected import expected_rows
 from tillhouse.operators.shop.bundles import frequent_bundles
 from tillhouse.plans.shop import replays, reports, snapshots
-from tillhouse.plans.shop.payments import payment_method_rules, payment_settlement
+from tillhouse.plans.shop.payments import payment_method_rules, payment_receipt_lookup, payment_settlement
 from tillhouse.sources.output import Output
 from tillhouse.sources.snapshot_import import exported_records, typed_entries, typed_orders, typed_users
 from tillhouse.sources.tables import read_table
@@ -157,6 +157,75 @@ def test_a_restart_of_the_whole_shop_loses_carts_receipts_and_sessions(spark, fo
     assert column(Output(spark, out).read("catalog"), "stock", "entry_id") == [2]
 
 
+@pytest.fixture
+def serve(spark, folder, out):
+    """Runs the whole shop over requests of both logs, and checks the outcome that is given with each."""
+
+    def run(*cases):
+        log = log_of(*(request for request, _ in cases))
+        auth = [request for request in log if request["kind"] in ("signup", "delete_user")]
+        shop = [request for request in log if request not in auth]
+        catalog = [product("a"), product("b")]
+        data_dir = folder(accounts=[ADMIN], shop_catalog=catalog, auth_events=auth, shop_events=shop)
+        journal = replays.shop_platform_replay(spark, data_dir, out)
+        assert column(journal, "outcome") == [outcome for _, outcome in cases if outcome]
+        return Output(spark, out)
+
+    return run
+
+
+def test_rights_begin_with_a_sign_up_and_end_with_a_deletion(serve):
+    def change(kind, username, actor_id):
+        return {"kind": kind, "username": username, "actor_id": actor_id, "role": "admin"}
+
+    def list_orders(user_id):
+        return {"kind": "list_orders", "user_id": user_id}
+
+    output = serve(
+        (list_orders(2), "denied"),
+        (change("signup", "second", 1), "registered"),
+        (list_orders(2), "allowed"),
+        (change("delete_user", "boss", 2), "deleted"),
+        (change("delete_user", "second", 1), "denied"),
+        (list_orders(1), "denied"),
+        (add(kind="remove_product"), "denied"),
+        (confirm(True), "denied"),
+    )
+    assert column(output.read("users"), "username", "user_id") == ["second"]
+
+
+def test_carts_and_receipts_follow_products_and_methods_that_go(serve):
+    view = {"kind": "view_payment", "user_id": 1, "reference": "s"}
+    output = serve(
+        (add(), "accepted"),
+        (add(kind="remove_product"), "accepted"),
+        (add(kind="remove"), "accepted"),
+        (checkout("upi"), "empty_cart"),
+        (checkout("barter"), "empty_cart"),
+        (add(1, "b"), "accepted"),
+        (checkout("barter"), "unknown_method"),
+        (view, "unknown_reference"),
+        (checkout("card", "s"), "ordered"),
+        (view, "allowed"),
+        ({"kind": "remove_method", "method": "card"}, None),
+        (confirm(True, "s"), "not_confirmable"),
+    )
+    assert output.read("orders").select("status", "order_items").collect() == [("created", [("b", 1)])]
+
+
+def test_a_lookup_shows_the_receipt_as_the_rules_of_the_time_left_it(spark, folder):
+    view = {"kind": "view_payment", "reference": "r"}
+    relaxed = {"kind": "register_method", "method": "card", "initial_status": "pending", "confirm_rule": "always"}
+    steps = [checkout("card"), confirm(False), relaxed, confirm(False), checkout("upi")]
+    requests = [{name: value for name, value in step.items() if name != "user_id"} for step in steps]
+    log = log_of(view, *(event for request in requests for event in (request, view)))
+
+    answers = payment_receipt_lookup(spark, folder(shop_requests=log))
+
+    assert column(answers, "status") == [None, "pending", "failed", "failed", "success", "success"]
+    assert column(answers, "bank_ack") == [None] * 4 + ["manual", None]
+
+
 def test_receipts_and_rules_are_published_in_their_final_state(spark, folder, tmp_path):
     voucher = {"kind": "register_method", "method": "voucher", "initial_status": "failed", "confirm_rule": "none"}
     removals = ({"kind": "remove_method", "method": method} for method in ("card", "cod", "upi", "never seen"))
@@ -218,6 +287,46 @@ def test_an_export_reads_back_as_a_snapshot_and_sections_are_rewritten_alone(spa
     assert restored.collect() == [([("b", 2), ("a", 2)], 31, START)]
 
 
+def test_a_load_keeps_large_numbers_and_quarantines_what_it_cannot_use(spark, folder, tmp_path, out):
+    dear = product("a", "5000000000.25", 2**40, category_id="c", metadata='{"size": "L"}')
+    data_dir = folder(shop_catalog=[dear, product("b")], shop_orders=[order("o", "b", "a"), order("p", "lost")])
+    exported = str(tmp_path / "exported")
+    snapshots.shop_state_export(spark, data_dir, exported, sections=["products", "orders"])
+    # A line that is cut off on purpose.
+    Path(Output(spark, exported).paths("orders")[0], "extra.json").write_text('{"id": "q", "user_id"')
+
+    snapshots.shop_state_load(spark, exported, out)
+
+    output = Output(spark, out)
+    assert output.read("users").count() == output.read("categories").count() == 0
+    products = output.read("products").select("price", "stock", "metadata")
+    assert products.collect() == [(dear["price"], 2**40, {"size": "L"})]
+    assert output.read("orders").select("user_id", "items").collect() == [(1, [("b", 2), ("a", 2)])]
+    assert column(output.read("quarantine"), "reason", "reason") == ["invalid", "missing_product", "unreadable"]
+
+
+def test_a_text_that_spells_a_record_is_not_imported_as_one(spark, folder):
+    times = {"created_at": "2024-01-01", "updated_at": "2024-01-01"}
+    user = {"id": "1", "username": "u", "full_name": "{U}"}
+    item = {"product_id": "p", "quantity": 1}
+    sale = {"id": "o", "user_id": "1", "items": [item], "status": "paid", **times}
+    entry = {"id": "p", "name": "P", "price": "1", "stock": 1, "category_id": "c", **times}
+    orders = [sale, json.dumps(sale), sale | {"items": json.dumps([item])}, sale | {"items": [json.dumps(item)]}]
+    snapshot = {
+        "users": {"a": user, "b": json.dumps(user)},
+        "products": {"p": entry, "q": " " + json.dumps(entry)},
+        "categories": json.dumps({"c": entry}),
+        "orders": dict(zip("abcd", orders)),
+    }
+    data_dir = folder(stored_files=files_of("shop_state", json.dumps(snapshot)))
+
+    def outcomes(job):
+        return column(job(spark, data_dir), "outcome", "record_key")
+
+    assert outcomes(snapshots.shop_users_import) == outcomes(snapshots.shop_catalog_import) == ["ok", "invalid"]
+    assert outcomes(snapshots.shop_orders_import) == ["ok"] + ["invalid"] * 3
+
+
 def test_an_import_reports_what_it_refuses_and_writes_no_password_hash(spark, messy, out):
     users = snapshots.shop_users_import(spark, messy.path, out)
 

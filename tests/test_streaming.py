@@ -11,15 +11,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import column
+from tests.support.compare import assert_same_rows, column, rows_of
 from tests.support.datasets import START, arrow_table, log_of
+from tests.support.expected import JOBS, expected_rows
+from tests.support.messy import LAST_SEQ
+from tests.support.parallel import run_ahead
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.output import Output
 from tillhouse.sources.tables import SCHEMAS
 from tillhouse.streaming.lockout import lockout_writer
 from tillhouse.streaming.payments import settlement_writer
 from tillhouse.streaming.stock import low_stock_writer, reservation_writer
-from tillhouse.streaming.totals import monthly_sales_writer, stream_expense_ledger, view_counts_writer
+from tillhouse.streaming.totals import (
+    monthly_sales_writer,
+    stream_expense_ledger,
+    stream_monthly_sales,
+    view_counts_writer,
+)
+
+STREAMS = [job for job in JOBS if job.startswith("stream_")]
 
 
 @pytest.fixture
@@ -131,8 +141,54 @@ def test_a_stream_that_dies_in_a_batch_resumes_without_loss_or_repeat(spark, fol
     assert Output(spark, out).read("ledger").collect() == [("2025-01-01", "1.50", None, 'a,"b"\nc')] * 6
 
 
-def test_a_table_that_has_grown_is_not_silently_played_from_its_old_copy(spark, folder, out):
+def test_a_grown_log_is_taken_in_exactly_once(spark, folder, out):
     expenses = log_of(*[{"kind": "add_expense", "amount": "1"}] * 2)
     stream_expense_ledger(spark, folder(console_entries=expenses[:1]), out)
-    with pytest.raises(ValueError, match="different table"):
-        stream_expense_ledger(spark, folder(console_entries=expenses), out)
+    assert stream_expense_ledger(spark, folder(console_entries=expenses), out).collect() == [("2025-01", 2, 2, 0)]
+
+
+def test_sales_follow_files_that_are_added_rewritten_or_elsewhere(spark, folder, tmp_path, out):
+    files = tmp_path / "sale_records.parquet"
+    files.mkdir()
+
+    def sales(*revenues):
+        return [{"sale_date": date(2024, 1, 1), "revenue": Decimal(revenue)} for revenue in revenues]
+
+    def revenue_with(**contents):
+        for name, revenues in contents.items():
+            pq.write_table(arrow_table("sale_records", sales(*revenues)), files / f"{name}.parquet")
+        return stream_monthly_sales(spark, str(tmp_path), out).first().revenue, Output(spark, out).notes["batch"] + 1
+
+    assert revenue_with(a=[1]) == (1, 1)
+    assert revenue_with(a=[500]) == (500, 1)
+    assert revenue_with(b=[7, 7], c=[6]) == (520, 3)
+    assert stream_monthly_sales(spark, folder(sale_records=sales(9)), out).first().revenue == 9
+
+
+@pytest.fixture(scope="module")
+def interrupted(request, spark, messy, tmp_path_factory):
+    """Runs a stream on the first half of its table until its first batch fails, and then on the whole table."""
+    earlier = messy.until(tmp_path_factory.mktemp("earlier"), seq=LAST_SEQ // 2, file_id=0)
+    outputs, create_text = tmp_path_factory.mktemp("outputs"), Folder.create_text
+    doomed = {str(outputs / job) for job in STREAMS}
+
+    def fail_once(self, name, text):
+        if self.root in doomed and '"batch"' in text:
+            doomed.remove(self.root)
+            raise OSError("power cut")
+        create_text(self, name, text)
+
+    def compute(job):
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            JOBS[job](spark, earlier.path, str(outputs / job), batches=2)
+        return rows_of(JOBS[job](spark, messy.path, str(outputs / job), batches=1)), expected_rows(job, messy)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "create_text", fail_once)
+        with run_ahead(request, compute) as result:
+            yield result
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_every_stream_resumes_after_a_failure_and_takes_in_its_grown_table(interrupted, job):
+    assert_same_rows(*interrupted(job=job))

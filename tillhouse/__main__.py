@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from tillhouse.jobs import all_jobs
+from tillhouse.jobs import all_jobs, source_jobs
 from tillhouse.session import build_session
 
 # How to read an option, by the annotation of the job's parameter.
@@ -20,20 +20,23 @@ OPTION_TYPES = {
     "Sequence[str]": {"nargs": "+"},
 }
 
+INPUT_HELP = {"data_dir": "the folder that holds the input tables", "source": "the file or export to read"}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job and show the start of its result.")
     parser.add_argument("--spark-log-level", default="ERROR", help="how much Spark itself logs (default: %(default)s)")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (all_jobs() | source_jobs()).items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        _, given, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(given.name, help=INPUT_HELP[given.name])
         command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         command.add_argument("--save", help="write the whole result as Parquet to this new folder")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in parameters:
             reading = OPTION_TYPES[parameter.annotation.removesuffix(" | None")]
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+QUOTED_FIELD = f'{OPEN_FIELD}"'
 PLAIN_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 FIELD = f"(?>{QUOTED_FIELD}|{PLAIN_FIELD})"
 RECORD = f"{FIELD}(?:,{FIELD})*+"
@@ -22,6 +23,11 @@ def has_broken_quoting(content: Column) -> Column:
     return ~content.rlike(rf"\A{RECORD}(?:{LINE_END}{RECORD})*+\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record ends within a quoted field."""
+    return line.contains('"') & line.rlike(rf"\A(?:{FIELD},)*+{OPEN_FIELD}\z")
+
+
 def split_records(content: Column) -> Column:
     """The text of each record, in order and without empty lines."""
     records = F.regexp_extract_all(content, F.lit(rf"\G({RECORD})(?:{LINE_END}|\z)"), 1)

@@ -1,7 +1,8 @@
 """Strict reading of JSON text, one level at a time, so that a bad field spoils nothing beside it.
 
 A field declared ``string`` yields a scalar's text or a nested value's JSON. A field declared
-``variant`` keeps its JSON type, which tells the number 200 from the text "200".
+``variant`` keeps its JSON type, which tells the number 200 from the text "200". Where a nested value
+is expected, a text that merely spells one is null.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Only where a quote is followed by a bracket or an escape can a text spell an object or array.
+MAY_SPELL_JSON = r'" *+[{\[\\]'
+
 
 def parse(text: Column | str, schema: str) -> Column:
     """JSON text read with a fixed schema."""
@@ -28,9 +32,35 @@ def whole_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A[ \t\r\n]*\{") & reached_end, text)
 
 
-def sorted_members(text: Column) -> Column:
-    """An object's members as ``(key, place, value)`` in key order; ``place`` counts from 0."""
+def fields(text: Column, schema: str, *nested: str) -> Column:
+    """An object's fields by a schema, followed by the JSON of the ``nested`` objects or arrays with those names."""
+    declared = ", ".join(filter(None, [schema, *(f"{name} string" for name in nested)]))
+    found = parse(text, declared)
+    checked = found
+    for name in nested:
+        checked = checked.withField(name, _unless_text(found[name], parse(text, f"{name} variant")[name]))
+    return F.when(text.rlike(MAY_SPELL_JSON), checked).otherwise(found) if nested else found
+
+
+def nested_elements(text: Column) -> Column:
+    """The JSON of each object or array within an array."""
+    typed = F.when(text.rlike(MAY_SPELL_JSON), parse(text, "array<variant>"))
+    return F.zip_with(parse(text, "array<string>"), F.coalesce(typed, F.array()), _unless_text)
+
+
+def sorted_members(text: Column, nested: bool = False) -> Column:
+    """An object's members as ``(key, place, value)`` in key order; ``place`` counts from 0.
+
+    With ``nested``, the values are meant to be objects or arrays themselves.
+    """
     entries = F.map_entries(parse(text, "map<string,string>"))
+    if nested:
+        typed = F.when(text.rlike(MAY_SPELL_JSON), F.map_values(parse(text, "map<string,variant>")))
+        entries = F.zip_with(
+            entries,
+            F.coalesce(typed, F.array()),
+            lambda entry, value: entry.withField("value", _unless_text(entry.value, value)),
+        )
     placed = F.transform(entries, lambda entry, place: F.struct(entry.key, place.alias("place"), entry.value))
     return F.sort_array(placed.cast("array<struct<key:string,place:int,value:string>>"))
 
@@ -60,3 +90,7 @@ def as_number(value: Column) -> Column:
 def as_boolean(value: Column) -> Column:
     """A variant as a boolean if it is JSON true or false, else null."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+
+
+def _unless_text(json: Column, value: Column) -> Column:
+    return F.when(~F.schema_of_variant(value).eqNullSafe("STRING"), json)

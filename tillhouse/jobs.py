@@ -34,7 +34,16 @@ MODULES = (
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The jobs, in the order of ``MODULES``."""
+    """The jobs over a data folder, in the order of ``MODULES``."""
+    return _functions_of("data_dir")
+
+
+def source_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that read one file or export, their ``source``, in place of a data folder."""
+    return _functions_of("source")
+
+
+def _functions_of(parameter: str) -> dict[str, Callable[..., DataFrame]]:
     modules = [importlib.import_module(f"tillhouse.{name}") for name in MODULES]
     return {
         name: function
@@ -43,5 +52,5 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", parameter]
     }

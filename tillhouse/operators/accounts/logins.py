@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
@@ -13,7 +14,7 @@ from tillhouse.functions.times import from_micros, to_micros
 from tillhouse.operators.accounts.permissions import named_accounts, with_admin_flag
 from tillhouse.operators.accounts.tokens import audit_resets
 from tillhouse.operators.keyed import having, logged, lookup, of_kind, stacked
-from tillhouse.operators.ordering.replay import Rule, replay
+from tillhouse.operators.ordering.replay import Rule, replay, so_far
 from tillhouse.session import checkpointed
 
 MAX_FAILURES = 5
@@ -54,12 +55,28 @@ def lockout_rule(max_failures: int = MAX_FAILURES, lock_minutes: int = LOCK_MINU
             return "locked_out", usable, 0, at + lock_micros
         return "failed", usable, failures + 1, lock_end
 
+    def while_never_locked(opened: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+        is_login, is_right = F.col("kind") == "login", F.col("password_ok").eqNullSafe(True)
+        failed = F.count_if(is_login & opened["usable"] & ~is_right).over(so_far(window))
+        forgiven = F.max(F.when(~is_login | (opened["usable"] & is_right), failed)).over(so_far(window))
+        failures = F.try_add(failed, F.coalesce(-forgiven, opened["failures"]))
+        outcome = (
+            F.when(~is_login, "cleared")
+            .when(~opened["usable"], "invalid")
+            .when(F.col("at") < opened["lock_end"], None)
+            .when(is_right, "success")
+            .when(failures < max_failures, "failed")
+        )
+        lock_end = F.when(forgiven.isNull(), opened["lock_end"])
+        return {"outcome": outcome, "usable": opened["usable"], "failures": failures, "lock_end": lock_end}
+
     return Rule(
         key="username",
         state={"usable": "boolean", "failures": "bigint", "lock_end": "bigint"},
         inputs=("kind", "at", "password_ok"),
         step=attempt,
         initial=(False, 0, None),
+        shortcut=while_never_locked,
     )
 
 

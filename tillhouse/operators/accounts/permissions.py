@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.keyed import first_per_key, logged, lookup, stacked
 
 ADMIN = "admin"
+SHOPPER_ACTIONS = ("add", "remove", "checkout")
 SHOP_ADMIN_ACTIONS = (
     "create_category",
     "delete_category",
@@ -25,11 +26,17 @@ def named_accounts(accounts: DataFrame, *columns: str) -> DataFrame:
 
 
 def with_caller(requests: DataFrame, accounts: DataFrame, id_column: str = "user_id") -> DataFrame:
-    """Add ``caller``, the username of the account behind ``id_column`` if there is one, and ``is_admin``."""
-    callers = accounts.select(
-        F.col("user_id").alias(id_column), F.col("username").alias("caller"), (F.col("role") == ADMIN).alias("is_admin")
-    )
-    return lookup(requests, callers, id_column).fillna({"is_admin": False})
+    """Add ``caller``, the username of the account behind ``id_column`` if there is one, and ``is_admin``.
+
+    Accounts that have a lifetime, from ``seq`` until any ``end_seq``, count only for the requests within it.
+    """
+    lifetime = ["seq", "end_seq"] if "end_seq" in accounts.columns else []
+    callers = accounts.select(F.col("user_id").alias(id_column), F.struct("username", "role", *lifetime).alias("_by"))
+    account, seq = F.col("_by"), F.col("seq")
+    if lifetime:
+        account = F.when((account.seq < seq) & (seq <= F.coalesce(account.end_seq, seq)), account)
+    found = {"caller": account.username, "is_admin": account.role.eqNullSafe(ADMIN)}
+    return lookup(requests, callers, id_column).withColumns(found).drop("_by")
 
 
 def with_admin_flag(requests: DataFrame, accounts: DataFrame, id_column: str = "user_id") -> DataFrame:

@@ -66,18 +66,27 @@ def new_accounts(signups: DataFrame, after_id: int) -> DataFrame:
     )
 
 
-def decide_registry(events: DataFrame, users: DataFrame, staff: DataFrame) -> DataFrame:
-    """Decide the shop's sign-ups and deletions in order, with the administrators among ``staff``.
+def registry_requests(events: DataFrame) -> DataFrame:
+    """The shop's sign-ups and deletions."""
+    return logged(events, ["signup", "delete_user"], "ts", "kind", "username", "email", "role", "actor_id")
+
+
+def with_permission(requests: DataFrame, staff: DataFrame) -> DataFrame:
+    """Add whether each of those is ``permitted``, with the administrators among ``staff``."""
+    screened = with_admin_flag(requests, staff, "actor_id")
+    return screened.select(*requests.columns, may_manage_account().alias("permitted"))
+
+
+def decide_registry(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Decide in order the sign-ups and deletions that know whether they are ``permitted``.
 
     Whether or not it changed anything, a permitted sign-up leaves its name registered and a
     permitted deletion leaves it free. So each outcome follows from the permitted request before it.
     """
-    requests = logged(events, ["signup", "delete_user"], "ts", "kind", "username", "email", "role", "actor_id")
-    screened = with_admin_flag(requests, staff, "actor_id").withColumn("permitted", may_manage_account())
     stored = users.select("username").withColumns(
         {"seq": F.lit(BEFORE_LOG), "kind": F.lit("signup"), "permitted": F.lit(True)}
     )
-    log = stacked(checkpointed(screened.select(*requests.columns, "permitted")), stored)
+    log = stacked(checkpointed(requests), stored)
 
     is_signup, permitted, unnamed = F.col("kind") == "signup", F.col("permitted"), F.col("username").isNull()
     walked = Timeline.of(log, "username").with_previous("registered", F.when(permitted & ~unnamed, is_signup))
@@ -87,7 +96,8 @@ def decide_registry(events: DataFrame, users: DataFrame, staff: DataFrame) -> Da
         .when(is_signup, F.when(F.col("registered"), "taken").otherwise("registered"))
         .otherwise(F.when(F.col("registered"), "deleted").otherwise("absent"))
     )
-    return walked.rows.where(F.col("seq") > BEFORE_LOG).select(*requests.columns, outcome.alias("outcome"))
+    decided = walked.rows.where(F.col("seq") > BEFORE_LOG).select(*requests.columns, outcome.alias("outcome"))
+    return decided.drop("permitted")
 
 
 def without_deleted(users: DataFrame, decided: DataFrame) -> DataFrame:

@@ -31,13 +31,14 @@ def hit_counts(requests: DataFrame) -> DataFrame:
 
 
 def add_views(posts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add hits to the ``views`` and the count ``hits`` of live posts. A hit also moves ``updated_at``."""
+    """Add hits to the ``views`` and the count ``hits`` of live posts. ``updated_at`` is the time of the latest hit."""
     merged = posts.join(counts.withColumnRenamed("hits", "new_hits"), "post_id", "left")
     new_hits = F.when(~F.col("is_deleted"), F.col("new_hits"))
+    last_hit = F.greatest("last_hit_at", F.when(counter(posts, "hits") > 0, F.col("updated_at")))
     changed = {
         "hits": counter(posts, "hits") + or_zero(new_hits),
         "views": F.coalesce(or_zero("views") + new_hits, "views"),
-        "updated_at": F.when(new_hits.isNotNull(), F.col("last_hit_at")).otherwise(F.col("updated_at")),
+        "updated_at": F.when(new_hits.isNotNull(), last_hit).otherwise(F.col("updated_at")),
     }
     return merged.withColumns(changed).drop("new_hits", "last_hit_at")
 

@@ -105,8 +105,9 @@ def archive_posts(posts: DataFrame, deletes: DataFrame) -> DataFrame:
     No row is removed, so views, tags and comments are kept.
     """
     firsts = deletes.groupBy("post_id").agg(F.min("seq").alias("first_seq"), F.min_by("ts", "seq").alias("first_ts"))
-    is_archived = F.col("first_seq").isNotNull() & ~F.col("is_deleted").eqNullSafe(True)
-    earlier_seq = F.col("delete_seq") if "delete_seq" in posts.columns else None
+    earlier_seq = F.col("delete_seq") if "delete_seq" in posts.columns else F.lit(None)
+    is_first = ~F.col("is_deleted").eqNullSafe(True) | (F.col("first_seq") < earlier_seq)
+    is_archived = F.col("first_seq").isNotNull() & is_first
     changed = {
         "is_deleted": F.when(is_archived, True).otherwise(F.col("is_deleted")),
         "updated_at": F.when(is_archived, F.col("first_ts")).otherwise(F.col("updated_at")),

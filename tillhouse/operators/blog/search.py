@@ -5,6 +5,7 @@ of characters and ``_`` for one. Case matters, except that of ASCII letters.
 
 Terms and posts are never paired up. Every match contains its term's anchor, the longest piece
 without wildcards, so each text is scanned once for anchors and only those finds are checked.
+A term of wildcards alone has no anchor, and matches by the length of the texts.
 """
 
 from __future__ import annotations
@@ -13,16 +14,16 @@ from collections.abc import Iterator
 
 import ahocorasick
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import WHITE_SPACE, ascii_lower, or_empty, stripped
 from tillhouse.functions.times import to_micros
 from tillhouse.operators.blog.pages import POSTS_PER_PAGE, page_of, paging_flags
-from tillhouse.operators.keyed import logged, lookup
+from tillhouse.operators.keyed import logged, lookup, stacked
 from tillhouse.operators.ordering.timeline import Timeline
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, saved
 
 # Terms with more characters than this in all are not broadcast, but joined to the posts by n-grams.
 BROADCAST_CHARACTERS = 2_000_000
@@ -30,6 +31,9 @@ GRAM_LENGTH = 4
 
 TEXTS = ("title", "content")
 
+# Matches are counted in periods of two to this power microseconds, which is about thirteen days.
+PERIOD_BITS = 40
+
 
 def search_posts(posts: DataFrame, term: str) -> DataFrame:
     """The posts that match one term; a blank term matches all."""
@@ -39,44 +43,76 @@ def search_posts(posts: DataFrame, term: str) -> DataFrame:
     return posts.where(F.regexp_like(ascii_lower("title"), pattern) | F.regexp_like(ascii_lower("content"), pattern))
 
 
+def feed_requests(requests: DataFrame, *columns: str) -> DataFrame:
+    """The feed requests with their ``term`` ready for matching and their ``page`` from 1."""
+    page = F.greatest("page", F.lit(1)).alias("page")
+    return logged(requests, "feed", _search_term(F.col("term")).alias("term"), page, *columns)
+
+
+def ids_in_order(order: str) -> Column:
+    """An aggregate that lists the posts of a page."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "post_id"))).post_id.cast("array<string>"), ",")
+
+
 def answer_feed_requests(
     requests: DataFrame, posts: DataFrame, per_page: int = POSTS_PER_PAGE, broadcast_limit: int = BROADCAST_CHARACTERS
 ) -> DataFrame:
-    """Answer each feed request with its number of matches, its paging and the ids on the page it asked for."""
-    page = F.greatest("page", F.lit(1)).alias("page")
-    asked = checkpointed(logged(requests, "feed", _search_term(F.col("term")).alias("term"), page))
-    age = F.coalesce(-to_micros(F.col("created_at")), F.lit(2**63 - 1)).alias("age")
-    texts = posts.select("post_id", age, *(ascii_lower(name).alias(name) for name in TEXTS))
-    matches = checkpointed(match_terms(asked.select("term").distinct(), texts, broadcast_limit))
-
-    ranked = Timeline.of(matches, "term", ["age", "post_id"]).with_rank("position").rows
-    shown = ranked.withColumn("page", page_of(F.col("position"), per_page)).join(
-        asked.select("term", "page").distinct(), ["term", "page"], "left_semi"
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "post_id"))).post_id
-    pages = shown.groupBy("term", "page").agg(F.array_join(in_order.cast("array<string>"), ",").alias("post_ids"))
-    totals = matches.groupBy("term").agg(F.count("*").alias("total"))
-
-    answered = lookup(lookup(asked, totals, "term"), pages, ["term", "page"]).withColumn("total", or_zero("total"))
+    """Answer each feed request with its number of matches, its paging and the ids on the page it asked for.
+
+    Matches are counted by term and by the period in which their post was written, within the tasks that find them.
+    The counts show which periods hold a requested page, and only the matches of those are kept and ranked.
+    """
+    asked = checkpointed(feed_requests(requests))
+    age = F.coalesce(-to_micros(F.col("created_at")), F.lit(2**63 - 1))
+    period = F.shiftright(age, PERIOD_BITS).alias("period")
+    texts = posts.select("post_id", age.alias("age"), period, *(ascii_lower(name).alias(name) for name in TEXTS))
+    matches = match_terms(asked.select("term").distinct(), texts, broadcast_limit)
+
+    found, by_term = F.col("count"), Window.partitionBy("term")
+    spans = {"newer": F.sum(found).over(by_term.orderBy("period")) - found, "total": F.sum(found).over(by_term)}
+    periods = matches.groupBy("term", "period").count().withColumns(spans)
+    first, last = (page_of(F.col("newer") + step, per_page) for step in (1, found))
+    holds_page = F.col("page").between(first, last).alias("holds_page")
+    paired = asked.select("term", "page").distinct().join(periods, "term").select("*", holds_page)
+    needed = saved(paired.where(F.col("holds_page") | (F.col("newer") == 0)))
+
+    wanted = needed.where("holds_page").select("term", "period", "newer").distinct()
+    candidates = checkpointed(lookup(matches, wanted, ["term", "period"], "inner"))
+    ranked = Timeline.of(candidates, ["term", "period"], ["age", "post_id"]).with_rank("rank").rows
+    placed = ranked.withColumn("position", F.col("newer") + F.col("rank"))
+    by_page = placed.groupBy("term", page_of(F.col("position"), per_page).alias("page"))
+    pages = by_page.agg(ids_in_order("position").alias("post_ids"))
+
+    answers = needed.where(F.col("newer") == 0).select("term", "page", "total").join(pages, ["term", "page"], "left")
+    answered = lookup(asked, answers, ["term", "page"]).withColumn("total", or_zero("total"))
     return answered.withColumn("pages", page_of(F.col("total"), per_page)).select(
         "seq", "page", "total", "pages", *paging_flags(), or_empty("post_ids").alias("post_ids")
     )
 
 
 def match_terms(terms: DataFrame, texts: DataFrame, broadcast_limit: int = BROADCAST_CHARACTERS) -> DataFrame:
-    """One row per distinct ``term`` and post that it matches. Both must be in ASCII lower case already."""
+    """One row per distinct ``term`` of :func:`feed_requests` and post that it matches. Texts must be in lower case."""
     term = F.col("term")
     pieces = F.transform(F.split(term, "[%_]"), lambda piece: F.struct(F.length(piece), piece.alias("text")))
     anchor = F.array_max(pieces).text
     prepared = checkpointed(terms.withColumns({"anchor": anchor, "pattern": F.when(term != anchor, _pattern(term))}))
-    size = prepared.agg(or_zero(F.sum(F.length(term) + 1))).first()[0]
-    found = _scan_for_anchors(prepared, texts) if size <= broadcast_limit else _join_by_grams(prepared, texts)
+    # Distinct lengths are few: there are n of them only if the terms have some n * n / 2 characters.
+    bare_lengths = F.collect_set(F.when(F.col("anchor") == "", F.length(term)))
+    size, lengths = prepared.agg(or_zero(F.sum(F.length(term) + 1)), bare_lengths).first()
+
+    anchored = prepared.where(F.col("anchor") != "")
+    found = _scan_for_anchors(anchored, texts) if size <= broadcast_limit else _join_by_grams(anchored, texts)
     fits = F.col("pattern").isNull() | F.regexp_like("title", "pattern") | F.regexp_like("content", "pattern")
-    return found.where(fits).drop("anchor", "pattern", *TEXTS)
+    measured = texts.withColumn("longest", F.greatest(*map(F.length, TEXTS)))
+    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda length: length <= F.col("longest"))
+    by_length = measured.withColumn("term", F.explode(F.transform(fitting, lambda n: F.repeat(F.lit("_"), n))))
+    return stacked(found.where(fits), by_length).drop("anchor", "pattern", "longest", *TEXTS)
 
 
 def _search_term(typed: Column) -> Column:
-    return ascii_lower(or_empty(stripped(typed)))
+    """A term in lower case. One of wildcards alone is reduced to its ``_``, the length that it asks for."""
+    term = ascii_lower(or_empty(stripped(typed)))
+    return F.when(term.rlike(r"\A[%_]*+\z"), F.replace(term, F.lit("%"))).otherwise(term)
 
 
 def _whole_text() -> Column:
@@ -103,7 +139,7 @@ def _scan_for_anchors(terms: DataFrame, texts: DataFrame) -> DataFrame:
     def anchors_in(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         find = shared.value.iter if len(shared.value) else lambda text: ()
         for batch in batches:
-            yield batch.map(lambda text: ["", *{anchor for _, anchor in find(text)}])
+            yield batch.map(lambda text: list({anchor for _, anchor in find(text)}))
 
     found = texts.withColumn("anchor", F.explode(anchors_in(_whole_text())))
     return found.join(F.broadcast(terms), "anchor")
@@ -114,10 +150,10 @@ def _join_by_grams(terms: DataFrame, texts: DataFrame) -> DataFrame:
 
     def grams(text: Column, length: Column) -> Column:
         window = F.concat(F.lit("(?s)(?=(.{"), length, F.lit("}))."))
-        return F.when(length == 0, F.lit([""])).otherwise(F.array_distinct(F.regexp_extract_all(text, window, 1)))
+        return F.array_distinct(F.regexp_extract_all(text, window, 1))
 
     length = F.least(F.length("anchor"), F.lit(GRAM_LENGTH))
-    lengths = [row[0] for row in terms.select(length).distinct().collect()]
+    lengths = [row[0] for row in terms.select(length).distinct().collect()] or [GRAM_LENGTH]
     text = _whole_text()
     postings = texts.select("post_id", F.explode(F.concat(*(grams(text, F.lit(n)) for n in lengths))).alias("gram"))
     choices = terms.select("*", F.explode(grams(F.col("anchor"), length)).alias("gram"))

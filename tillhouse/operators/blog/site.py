@@ -39,12 +39,12 @@ def serve_site(users: DataFrame, posts: DataFrame, auth_events: DataFrame, reque
     signups = admit_blog_signups(auth_events, users)
     new_users = blog_accounts(signups, highest_id("user_id", users))
     users = stacked(users, new_users.drop("seq"))
-    requests = _unless_too_early(requests, new_users, "user_id")
+    requests = unless_too_early(requests, new_users, "user_id")
 
     creates = checkpointed(post_rules.decide_creates(requests, users))
     new_posts = post_rules.new_posts(having(creates, "created"), highest_id("post_id", posts))
     posts = posts.unionByName(new_posts.drop("seq"))
-    requests = _unless_too_early(requests, new_posts, "post_id")
+    requests = unless_too_early(requests, new_posts, "post_id")
 
     edits = checkpointed(post_rules.decide_edits(requests, posts, users))
     deletes = checkpointed(post_rules.decide_deletes(requests, posts, users))
@@ -83,7 +83,7 @@ def post_overview(posts: DataFrame, comments: DataFrame) -> DataFrame:
     )
 
 
-def _unless_too_early(requests: DataFrame, newcomers: DataFrame, key: str) -> DataFrame:
+def unless_too_early(requests: DataFrame, newcomers: DataFrame, key: str) -> DataFrame:
     """Blank an id in the requests that name it before the request that gave it out."""
     dated = lookup(requests, newcomers.select(key, F.col("seq").alias("given_seq")), key)
     known_id = F.when(F.col("seq") <= F.col("given_seq"), None).otherwise(F.col(key))

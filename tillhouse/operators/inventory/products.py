@@ -27,9 +27,9 @@ def product_records(stored: DataFrame) -> DataFrame:
     return stored.withColumn("create_seq", F.lit(None).cast("bigint")).select(*PRODUCT_COLUMNS)
 
 
-def create_products(forms: DataFrame, after_id: int) -> tuple[DataFrame, DataFrame]:
-    """The products and the stock records that accepted forms create, under ids above ``after_id``."""
-    made = with_new_ids(forms.select("seq", "ts", *PRODUCT_FIELDS, "quantity"), "product_id", after_id)
+def create_products(forms: DataFrame, after_id: int, taken: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The products and the stock records that accepted forms create, under ids above ``after_id`` and not ``taken``."""
+    made = with_new_ids(forms.select("seq", "ts", *PRODUCT_FIELDS, "quantity"), "product_id", after_id, taken=taken)
     products = made.withColumnsRenamed({"ts": "created_at", "seq": "create_seq"}).select(*PRODUCT_COLUMNS)
     stock = made.select("product_id", F.col("quantity").alias("stock_quantity"), F.col("ts").alias("stock_updated_at"))
     return products, stock

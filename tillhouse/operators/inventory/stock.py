@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.keyed import BEFORE_LOG, lookup, of_kind, stacked
 from tillhouse.operators.ordering.timeline import Timeline
+from tillhouse.session import checkpointed
 
 
 def stock_records(stored: DataFrame) -> DataFrame:
@@ -80,6 +81,18 @@ def running_stock(stock: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
+def rewind_ledger(stock: DataFrame, ledger: DataFrame, movements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stock before each product's first new movement, and the movements with the ledger's lines after that."""
+    firsts = movements.groupBy("product_id").agg(F.min("seq").alias("first_seq"))
+    undone = checkpointed(lookup(ledger, firsts, "product_id", "inner").where(F.col("seq") > F.col("first_seq")))
+    kind, change, balance = F.col("kind"), F.col("change"), F.col("balance")
+    levels = undone.groupBy("product_id").agg(F.min_by(balance - change, "seq").alias("level"))
+    level = F.coalesce("level", "stock_quantity").alias("stock_quantity")
+    quantity = F.when(kind == "set", balance).when(kind == "sale", -change).otherwise(change)
+    redone = undone.select("seq", "product_id", "kind", "ts", quantity.alias("quantity"))
+    return stock.join(levels, "product_id", "left").select("product_id", level), stacked(movements, redone)
+
+
 def stock_after_ledger(stock: DataFrame, ledger: DataFrame) -> DataFrame:
     """The records as of each product's last line in the result of :func:`running_stock`."""
     last = ledger.groupBy("product_id").agg(*(F.max_by(name, "seq").alias(name) for name in ("balance", "ts")))

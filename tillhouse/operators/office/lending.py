@@ -6,14 +6,16 @@ takes part in loans. There is no loan limit and no due date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import or_empty
 from tillhouse.operators.keyed import first_per_key, last_per_key, logged, lookup, of_kind
 from tillhouse.operators.ordering.numbering import list_in_arrival_order
-from tillhouse.operators.ordering.replay import Rule, replay
+from tillhouse.operators.ordering.replay import Rule, replay, so_far
 from tillhouse.session import checkpointed
 
 
@@ -25,8 +27,29 @@ def _lend(holder: str | None, kind: str, member_id: str | None, both_exist: bool
     return ("returned", None) if holder == member_id else ("not_holder", holder)
 
 
+def _while_no_borrow_is_refused(opened: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+    member, is_known = F.col("member_id"), F.col("both_exist")
+    borrows = is_known & (F.col("kind") == "borrow")
+    borrower = F.coalesce(F.last(F.when(borrows, member), ignorenulls=True).over(so_far(window)), opened["holder"])
+    is_out = F.last(F.when(is_known & (member == borrower), borrows), ignorenulls=True)
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    before, after = (F.coalesce(is_out.over(rows), opened["holder"].isNotNull()) for rows in (earlier, so_far(window)))
+    outcome = (
+        F.when(~is_known, "not_found")
+        .when(borrows, F.when(~before, "borrowed"))
+        .when(before & (member == borrower), "returned")
+        .otherwise("not_holder")
+    )
+    return {"outcome": outcome, "holder": F.when(after, borrower)}
+
+
 LENDING = Rule(
-    key="isbn", state={"holder": "string"}, inputs=("kind", "member_id", "both_exist"), step=_lend, initial=(None,)
+    key="isbn",
+    state={"holder": "string"},
+    inputs=("kind", "member_id", "both_exist"),
+    step=_lend,
+    initial=(None,),
+    shortcut=_while_no_borrow_is_refused,
 )
 
 

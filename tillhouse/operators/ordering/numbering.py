@@ -66,6 +66,14 @@ def highest_id(name: str, *tables: DataFrame, at_least: int = 0) -> int:
     return ids.agg(F.greatest(F.max(name), F.lit(at_least))).first()[0]
 
 
-def with_new_ids(rows: DataFrame, name: str, after: int, order: Sequence[str] = ("seq",)) -> DataFrame:
-    """Give rows consecutive ids that start above ``after``."""
-    return numbered(rows, order, name).withColumn(name, F.col(name) + after)
+def with_new_ids(
+    rows: DataFrame, name: str, after: int, order: Sequence[str] = ("seq",), taken: DataFrame | None = None
+) -> DataFrame:
+    """Give rows the lowest ids above ``after``, passing over any that the table ``taken`` has."""
+    counted = numbered(rows, order, name)
+    blocked = None if taken is None else taken.select(name).where(F.col(name) > after).distinct()
+    if blocked is None or not (gaps := blocked.count()):
+        return counted.withColumn(name, F.col(name) + after)
+    enough = rows.sparkSession.range(after + 1, after + 1 + counted.count() + gaps).toDF(name)
+    free = numbered(enough.join(blocked, name, "left_anti"), [name], "_turn")
+    return counted.withColumnRenamed(name, "_turn").join(free, "_turn").select(*counted.columns)

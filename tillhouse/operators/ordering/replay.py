@@ -1,27 +1,37 @@
 """Replaying a log through a rule whose decisions depend on its earlier decisions.
 
-A refused request changes nothing, so no running sum or window can tell which requests succeed:
-from a stock of 5, taking 3, 3 and 2 ends at 0, not at -3.
+A refused request changes nothing, so no running sum can tell which requests succeed: from a stock of 5,
+taking 3, 3 and 2 ends at 0, not at -3. But most keys never come to such a point. Window functions decide
+those, and only the others are walked event by event.
+
+A busy key is cut into slices that are decided side by side, once the state at which each opens is known.
+For that, every run of a few thousand events is boiled down to one row, and a relay hands the state along those
+rows. It leaps over a run whose summary fits the state at hand, and steps through the packed inputs of any
+other. So no event is stepped through more than three times, however the decisions depend on each other.
 """
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
+from itertools import islice, pairwise
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.keyed import lookup
-from tillhouse.operators.ordering.settling import ACTUAL, ASSUMED, SETTLE_SLICE_FACTOR, in_order, settle, walk
+from tillhouse.operators.keyed import BEFORE_LOG, stacked
+from tillhouse.operators.ordering.settling import as_tuples, in_order, with_decisions
 from tillhouse.operators.ordering.slices import SLICE, find_slices
 from tillhouse.session import checkpointed
 
-log = logging.getLogger(__name__)
+# The state with which a key or slice opens: on a row of its own in the log, and then on its first event.
+OPENING = "_opening"
 
 
 @dataclass(frozen=True)
@@ -34,10 +44,11 @@ class Rule:
         inputs: The event columns that ``step`` reads.
         step: ``step(*state, *inputs)`` returns ``(outcome, *state)`` after the event.
         initial: The state of a key that has no opening state.
-        tally_by: If set, the last state column is a count from 0 that is kept for each value of
-            this column, not once for the key.
-        drift: If a key's state is one level that cannot be overdrawn, SQL for the change that a
-            decided event asked for. It helps busy keys to settle in few passes, and affects no result.
+        shortcut: From the opening state and the window over a key's events, the columns for outcome and state
+            as long as nothing out of the ordinary happens. Where something may have, the outcome is null.
+        leap: If the first state column is a level, what a run of inputs needs of it for none to be refused, and
+            what they then add to it. None for a run that does more than move the level.
+        keeps_tallies: Whether ``step`` first takes a dictionary of whole numbers that it keeps for the key.
     """
 
     key: str
@@ -45,162 +56,177 @@ class Rule:
     inputs: tuple[str, ...]
     step: Callable[..., tuple]
     initial: tuple
-    tally_by: str | None = None
-    drift: str | None = None
-
-    @property
-    def key_state(self) -> list[str]:
-        """The state columns that are kept once per key."""
-        return list(self.state)[:-1] if self.tally_by else list(self.state)
+    shortcut: Callable[[Mapping[str, Column], WindowSpec], dict[str, Column]]
+    leap: Callable[[pa.RecordBatch], tuple[int, int] | None] | None = None
+    keeps_tallies: bool = False
 
     @property
     def state_schema(self) -> str:
         """The state as DDL."""
         return ", ".join(f"{name} {kind}" for name, kind in self.state.items())
 
+    @property
+    def opening_type(self) -> str:
+        """The type of ``OPENING``: the state, and any tallies as JSON."""
+        return f"struct<{self.state_schema}, tallies string>"
 
-class _Trial(NamedTuple):
-    """One walk of a slice. It was ``idle`` if all its events left the same state."""
 
-    opened: tuple
-    closed: tuple
-    idle: bool
-    drift: int
+def so_far(window: WindowSpec) -> WindowSpec:
+    """A window up to and including each row."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> DataFrame:
     """Add to each event its ``outcome`` and the state after it. Copies of an event count once.
 
-    ``opening`` has the key and its state before the log. Ordinary keys take one shuffle and one
-    pass. Busy keys are cut into slices that are walked side by side, each from a guess at its
-    opening state, until every guess has proved right.
+    ``opening`` has the key and its state before the log; what it lacks of that is the rule's initial state.
     """
-    factor = SETTLE_SLICE_FACTOR if rule.tally_by else 1
-    slicing = find_slices(events, [rule.key], ["seq"], factor)
+    slicing = find_slices(events, [rule.key], ["seq"])
     if slicing and slicing.has_many_copies:
         events = checkpointed(events.distinct())
-        slicing = find_slices(events, [rule.key], ["seq"], factor)
-    ordinary = events.where(~slicing.is_busy) if slicing else events
-    decided = _decide(in_order(_opened(ordinary, rule, opening), [rule.key]), rule, [rule.key], {})
+        slicing = find_slices(events, [rule.key], ["seq"])
+    opening = events.select(rule.key).limit(0) if opening is None else opening
+    opening = opening.withColumns({name: F.lit(None) for name in rule.state if name not in opening.columns})
+    stated = _opening(rule, (F.coalesce(name, F.lit(value)) for name, value in zip(rule.state, rule.initial)))
+    openings, by = opening.dropna(subset=rule.key).select(rule.key, stated.alias(OPENING)), [rule.key]
     if slicing:
+        events, by = slicing.label(events), [rule.key, SLICE]
         # At most one row per busy key, and there are fewer of those than slices.
-        busy_opening = None if opening is None else F.broadcast(opening.where(slicing.is_busy))
-        busy = _opened(slicing.label(events.where(slicing.is_busy)), rule, busy_opening)
-        settled = _settle_with_tallies(busy, rule) if rule.tally_by else _settle_states(busy, rule)
-        decided = decided.unionByName(settled.drop(SLICE))
-    return decided.drop(ASSUMED)
-
-
-def _opened(events: DataFrame, rule: Rule, opening: DataFrame | None) -> DataFrame:
-    """Events that all assume their key's opening state."""
-    state = {name: F.lit(value).cast(kind) for (name, kind), value in zip(rule.state.items(), rule.initial)}
-    if opening is not None:
-        events = events.join(opening.select(rule.key, *rule.key_state), rule.key, "left")
-        state |= {name: F.coalesce(name, state[name]) for name in rule.key_state}
-    assumed = F.struct(*(value.alias(name) for name, value in state.items()))
-    return events.withColumn(ASSUMED, assumed).drop(*rule.key_state)
-
-
-def _decide(events: DataFrame, rule: Rule, by: list[str], openings: Mapping[tuple, tuple]) -> DataFrame:
-    """Walk sorted groups of events, each from its entry in ``openings`` or else from what it assumes."""
-    inputs = [ASSUMED, *([rule.tally_by] if rule.tally_by else []), *rule.inputs]
-    decider, step = _tallying_decider if rule.tally_by else _decider, rule.step
-    outputs = f"outcome string, {rule.state_schema}"
-    return walk(events, by, inputs, outputs, lambda group: decider(step, openings.get(group)))
-
-
-def _decider(step: Callable[..., tuple], state: tuple | None) -> Callable[..., tuple]:
-    def decide(assumed: tuple, *inputs) -> tuple:
-        nonlocal state
-        decision = step(*(state or assumed), *inputs)
-        state = decision[1:]
-        return decision
-
-    return decide
-
-
-def _tallying_decider(step: Callable[..., tuple], state: tuple | None) -> Callable[..., tuple]:
-    tallies = {}
-
-    def decide(assumed: tuple, owner, *inputs) -> tuple:
-        nonlocal state
-        decision = step(*(state or assumed)[:-1], tallies.get(owner, assumed[-1]), *inputs)
-        state, tallies[owner] = decision[1:], decision[-1]
-        return decision
-
-    return decide
-
-
-def _settle_states(busy: DataFrame, rule: Rule) -> DataFrame:
-    """Settle slices that hand on one small state each. The events are sorted once and then only read.
-
-    A later pass takes no more slices of a key than can run at once, so wrong guesses waste little time.
-    """
-    by, cores = [rule.key, SLICE], busy.sparkSession.sparkContext.defaultParallelism
-    events = checkpointed(in_order(busy, by))
-    unsettled, openings, trials = events, {}, {}
-    while True:
-        trials |= _trials(_decide(unsettled, rule, by, openings), rule, openings)
-        openings = dict(_chain(trials, rule))
-        stale = defaultdict(list)
-        for (key, number), state in openings.items():
-            if state != trials[key, number].opened:
-                stale[key].append(number)
-        if not stale:
-            return _decide(events, rule, by, openings)
-        log.info("Slices to walk again by %s: %d", rule.key, sum(map(len, stale.values())))
-        unsettled = events.where(F.col(SLICE).isin([n for numbers in stale.values() for n in numbers[:cores]]))
-
-
-def _settle_with_tallies(busy: DataFrame, rule: Rule) -> DataFrame:
-    """Settle slices that also hand on tallies. Those can be many, so they travel by join."""
-    by, tally = [rule.key, SLICE], list(rule.state)[-1]
-    part, share = F.struct(*by), F.struct(*by, rule.tally_by)
-
-    def recheck(decided: DataFrame) -> DataFrame:
-        schema = decided.select(part.alias("_part"), F.struct(*rule.key_state).alias("_opening")).schema
-        openings = decided.sparkSession.createDataFrame(list(_chain(_trials(decided, rule, {}), rule)), schema)
-        closing = decided.groupBy(*by, rule.tally_by).agg(F.max_by(tally, "seq").alias(tally))
-        previous = F.lag(tally).over(Window.partitionBy(rule.key, rule.tally_by).orderBy(SLICE))
-        handed_on = closing.select(share.alias("_share"), previous.alias("_tally")).where(F.col("_tally") != 0)
-        # One opening per slice, which ``MAX_SLICES`` bounds.
-        opened = decided.withColumns({"_part": part, "_share": share}).join(F.broadcast(openings), "_part")
-        actual = F.struct("_opening.*", or_zero("_tally").alias(tally))
-        return lookup(opened, handed_on, "_share").withColumn(ACTUAL, actual)
-
-    return settle(busy, lambda events: _decide(in_order(events, by), rule, by, {}), recheck)
-
-
-def _trials(decided: DataFrame, rule: Rule, openings: Mapping[tuple, tuple]) -> dict[tuple, _Trial]:
-    """What walking each slice showed, by key and slice."""
-    state = rule.key_state
-    summaries = decided.groupBy(rule.key, SLICE).agg(
-        F.struct(*(F.min_by(F.col(ASSUMED)[name], "seq") for name in state)),
-        F.struct(*(F.max_by(name, "seq") for name in state)),
-        F.min(F.xxhash64(*state)) == F.max(F.xxhash64(*state)),
-        F.sum(F.expr(rule.drift or "0")),
-    )
-    return {
-        (key, number): _Trial(openings.get((key, number), tuple(assumed)), tuple(closed), idle, drift)
-        for key, number, assumed, closed, idle, drift in summaries.collect()
-    }
-
-
-def _chain(trials: Mapping[tuple, _Trial], rule: Rule) -> Iterator[tuple[tuple, tuple]]:
-    """Hand each key's state along its slices, giving the state that each should open with.
-
-    A slice that was walked from the right state gives its exact closing state. For any other the
-    closing state is guessed, so that the slices after it need not wait for it: a level moves by
-    its drift, a state that has come to rest stays, and any other ends as it did in the trial.
+        known = {key: tuple(state) for key, state in openings.where(slicing.is_busy).collect()}
+        busy = events.where(slicing.is_busy).select(*by, "seq", *rule.inputs)
+        runs = _boiled_down(_started(busy, openings.limit(0), rule, by), rule, known)
+        ordinary = slicing.label(openings.where(~slicing.is_busy).withColumn("seq", F.lit(BEFORE_LOG)))
+        openings = stacked(ordinary, checkpointed(_relayed(runs, rule, known)))
+    return _decided(_started(events, openings, rule, by), rule, by).drop(SLICE)
+
+
+def _opening(rule: Rule, state: Iterable[Column]) -> Column:
+    return F.struct(*state, F.lit(None)).cast(rule.opening_type)
+
+
+def _started(events: DataFrame, openings: DataFrame, rule: Rule, by: list[str]) -> DataFrame:
+    """The events in order, the first of each group with its ``OPENING``. Openings share their sort, to spare a join."""
+    log = in_order(stacked(events, openings.withColumn("seq", F.lit(BEFORE_LOG))), by)
+    window = Window.partitionBy(*by).orderBy("seq")
+    is_first = F.lag("seq", 1, BEFORE_LOG).over(window) == BEFORE_LOG
+    opening = F.coalesce(F.lag(OPENING).over(window), _opening(rule, map(F.lit, rule.initial)))
+    return log.withColumn(OPENING, F.when(is_first, opening)).where(F.col("seq") != BEFORE_LOG)
+
+
+def _decided(started: DataFrame, rule: Rule, by: list[str]) -> DataFrame:
+    """Decide each group by the shortcut if that holds to its end, and by a walk otherwise."""
+    window = Window.partitionBy(*by).orderBy("seq")
+    opened = {name: F.first(F.col(OPENING)[name]).over(so_far(window)) for name in rule.state}
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    guessed = started.withColumns(rule.shortcut(opened, window))
+    guessed = guessed.withColumn("_holds", F.bool_and(F.col("outcome").isNotNull()).over(whole))
+    contested = guessed.where(~F.col("_holds")).select(*started.columns).sortWithinPartitions(*by, "seq")
+    added = StructType.fromDDL(f"outcome string, {rule.state_schema}")
+    fields = list(to_arrow_schema(added))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walker = None
+        for batch in batches:
+            inputs, decisions = as_tuples(batch.select(rule.inputs).columns), []
+            for opening, run in _runs(batch):
+                walker = _Walker(rule, opening) if opening else walker
+                decisions += walker.run(islice(inputs, run.stop - run.start))
+            yield with_decisions(batch.drop_columns(OPENING), fields, decisions)
+
+    walked = contested.mapInArrow(walk, StructType(started.drop(OPENING).schema.fields + added.fields))
+    return walked.unionByName(guessed.where("_holds").select(*walked.columns))
+
+
+def _boiled_down(started: DataFrame, rule: Rule, known: Mapping[object, tuple]) -> DataFrame:
+    """One row per run of events, with its packed ``inputs`` and a summary.
+
+    That is its ``leap`` if the rule has those. Otherwise it is the state that the run ``opened`` and ``closed`` with
+    on a trial walk of its slice, which is the true one from wherever the rule has forgotten how the slice began.
     """
-    reached = {}
-    for (key, number), trial in sorted(trials.items(), key=lambda entry: entry[0][1]):
-        state, resting = reached.get(key, (trial.opened, False))
-        yield (key, number), state
-        if state == trial.opened:
-            reached[key] = trial.closed, trial.idle
-        elif rule.drift:
-            ran_out = trial.closed[0] > trial.opened[0] + trial.drift
-            reached[key] = (max(state[0] + trial.drift, trial.closed[0] if ran_out else 0),), False
-        elif not (resting or trial.idle):
-            reached[key] = trial.closed, False
+    kind = rule.opening_type
+    summary = StructType.fromDDL(f"opened {kind}, closed {kind}, leap struct<need bigint, net bigint>, inputs binary")
+    places = started.select(rule.key, SLICE, "seq").schema
+    fields, names = list(to_arrow_schema(summary)), places.names
+
+    def boil_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walker = None
+        for batch in batches:
+            for opening, run in _runs(batch):
+                first, inputs = batch.select(names).slice(run.start, 1), batch.select(rule.inputs)[run]
+                if rule.leap:
+                    yield with_decisions(first, fields, [(None, None, rule.leap(inputs), _packed(inputs))])
+                    continue
+                walker = _Walker(rule, known.get(first[rule.key][0].as_py())) if opening else walker
+                opened = walker.opening
+                walker.run(as_tuples(inputs.columns))
+                yield with_decisions(first, fields, [(opened, walker.opening, None, _packed(inputs))])
+
+    return started.mapInArrow(boil_down, StructType(places.fields + summary.fields))
+
+
+def _relayed(runs: DataFrame, rule: Rule, known: Mapping[object, tuple]) -> DataFrame:
+    """The true ``OPENING`` of every slice."""
+    schema = runs.select(rule.key, SLICE, F.col("opened").alias(OPENING)).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walker = key = number = None
+        for run in (run for batch in batches for run in batch.to_pylist()):
+            if walker is None or run[rule.key] != key:
+                walker, key, number = _Walker(rule, known.get(run[rule.key])), run[rule.key], None
+            if run[SLICE] != number:
+                number = run[SLICE]
+                yield pa.record_batch([[key], [number], [walker.opening]], schema=arrow_schema)
+            walker.pass_over(run)
+
+    return in_order(runs, [rule.key]).mapInArrow(relay, schema)
+
+
+class _Walker:
+    """The state of one key as its events go by."""
+
+    def __init__(self, rule: Rule, opening: tuple | None) -> None:
+        *self._state, tallies = opening or (*rule.initial, None)
+        self._tallies = dict(json.loads(tallies)) if tallies else {}
+        self._step = partial(rule.step, self._tallies) if rule.keeps_tallies else rule.step
+
+    @property
+    def opening(self) -> tuple:
+        """What a walker needs to carry on from here."""
+        return *self._state, json.dumps(list(self._tallies.items())) if self._tallies else None
+
+    def run(self, events: Iterable[tuple]) -> list[tuple]:
+        """Decide the next events from their inputs."""
+        step, state, decisions = self._step, self._state, []
+        for inputs in events:
+            decision = step(*state, *inputs)
+            state = decision[1:]
+            decisions.append(decision)
+        self._state = state
+        return decisions
+
+    def pass_over(self, run: dict) -> None:
+        """Move on to the state after a boiled-down run."""
+        level, *rest = self._state
+        if run["leap"] and (level is None or level >= run["leap"]["need"]):
+            self._state = None if level is None else level + run["leap"]["net"], *rest
+        elif run["opened"] and tuple(run["opened"].values()) == self.opening and not run["closed"]["tallies"]:
+            *self._state, _ = run["closed"].values()
+            self._tallies.clear()
+        else:
+            self.run(as_tuples(pa.ipc.open_stream(run["inputs"]).read_next_batch().columns))
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple | None, slice]]:
+    """The rows of each group in a batch, with its opening unless it goes on from the batch before."""
+    starts = np.flatnonzero(batch[OPENING].is_valid()).tolist()
+    openings = [None, *as_tuples(batch[OPENING].drop_null().flatten())]
+    bounds = pairwise([0, *starts, batch.num_rows])
+    return ((opening, slice(start, stop)) for opening, (start, stop) in zip(openings, bounds) if start < stop)
+
+
+def _packed(inputs: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, inputs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write(inputs)
+    return sink.getvalue().to_pybytes()

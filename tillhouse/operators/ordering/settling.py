@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.ordering.slices import SLICE, find_slices
 from tillhouse.operators.ordering.timeline import without_copies
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, saved
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,8 @@ SETTLE_SLICE_FACTOR = 3
 # Called with a group's key as it starts; the result takes one row's inputs and returns its outputs.
 Decider = Callable[[tuple], Callable[..., tuple]]
 
+T = TypeVar("T")
+
 
 def in_order(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's rows together in one partition, by ``seq`` and without copies.
@@ -57,14 +60,11 @@ def walk(rows: DataFrame, by: Sequence[str], inputs: Sequence[str], outputs: str
         current = decide = None
         for batch in batches:
             decisions = []
-            for group, values in zip(_tuples(batch.select(by).columns), _tuples(batch.select(inputs).columns)):
+            for group, values in zip(as_tuples(batch.select(by).columns), as_tuples(batch.select(inputs).columns)):
                 if group != current:
                     current, decide = group, start(group)
                 decisions.append(decide(*values))
-            for field, column in zip(fields, zip(*decisions)):
-                batch = batch.append_column(field, pa.array(column, field.type))
-            if decisions:
-                yield batch
+            yield with_decisions(batch, fields, decisions)
 
     return rows.mapInArrow(decide_batches, StructType(rows.schema.fields + added.fields))
 
@@ -75,7 +75,7 @@ def settle(
     """Decide rows that carry ``SLICE`` and ``ASSUMED`` until ``recheck`` adds an equal ``ACTUAL`` to all."""
     decided = checkpointed(decide(sliced))
     while True:
-        rechecked = checkpointed(recheck(decided).select(*decided.columns, ACTUAL))
+        rechecked = saved(recheck(decided).select(*decided.columns, ACTUAL))
         mistaken = rechecked.where(~F.col(ASSUMED).eqNullSafe(F.col(ACTUAL)))
         stale = [row[SLICE] for row in mistaken.select(SLICE).distinct().collect()]
         if not stale:
@@ -107,13 +107,36 @@ def settle_claims(
     return claims.dropna(subset="accepted").unionByName(settled.drop(SLICE)).drop(ASSUMED)
 
 
-def _tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+def until_stable(granted: DataFrame, unfold: Callable[[DataFrame], T], deserved: Callable[[T], DataFrame]) -> T:
+    """Work out what follows from a guess at which requests are granted, until those are the ones that deserve it.
+
+    Both are sets of ``seq``. What a request deserves must depend only on earlier requests. Each pass then puts
+    at least the earliest mistake right, and the only stable guess is the result of serving them one at a time.
+    """
+    while True:
+        consequences = unfold(granted)
+        guess, granted = granted, saved(deserved(consequences))
+        mistakes = guess.union(granted).groupBy("seq").count().where(F.col("count") == 1).count()
+        if not mistakes:
+            return consequences
+        log.info("Rights that were guessed wrongly: %d", mistakes)
+
+
+def with_decisions(batch: pa.RecordBatch, fields: Sequence[pa.Field], decisions: Sequence[tuple]) -> pa.RecordBatch:
+    """A batch with further columns, which are given row by row."""
+    for place, field in enumerate(fields):
+        batch = batch.append_column(field, pa.array([decision[place] for decision in decisions], field.type))
+    return batch
+
+
+def as_tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    """The rows of some columns as Python values, with a struct as a tuple."""
     return zip(*(_values(column) for column in columns))
 
 
 def _values(column: pa.Array) -> list:
     if pa.types.is_struct(column.type):
-        return list(_tuples(column.flatten()))
+        return list(as_tuples(column.flatten()))
     # NumPy converts much faster, but would turn integers with nulls among them into floats.
     if column.null_count and pa.types.is_integer(column.type):
         return column.to_pylist()

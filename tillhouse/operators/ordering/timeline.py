@@ -68,6 +68,11 @@ class Timeline:
         last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.struct(*self._order)))
         return self._with(name, previous, last_in_slice, _last_known, F.coalesce)
 
+    def with_lowest(self, name: str, value: Column) -> Timeline:
+        """Add the smallest ``value`` among the key's earlier rows."""
+        lowest = F.min(value).over(self._window.rowsBetween(Window.unboundedPreceding, -1))
+        return self._with(name, lowest, F.min(value), F.min, F.least)
+
     @property
     def _partition(self) -> list[str]:
         return [*self._by, SLICE] if self._slicing else self._by

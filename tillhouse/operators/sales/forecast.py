@@ -17,8 +17,8 @@ HELD_OUT_MONTHS = 3
 # With this many sales in a season, a category's own record weighs as much as the common pattern.
 EVEN_WEIGHT_SALES = 300
 
-# Growth is never extrapolated beyond this factor's natural logarithm, however far apart months lie.
-MAX_LOG_GROWTH = 5.0
+# The trend is damped: however far apart two months lie, at most this many months of growth lie between them.
+TREND_MONTHS = 120
 
 
 def latest_months(sales: DataFrame, count: int) -> list[date]:
@@ -97,5 +97,5 @@ def _growth_factor(history: DataFrame, since: date) -> Column:
         F.regr_sxy("size", month_number("month")).alias("rise"), F.regr_sxx("size", month_number("month")).alias("run")
     )
     rate = seasons.agg(ratio(F.sum("rise"), F.sum("run"))).first()[0] or 0.0
-    exponent = (month_number("month") - month_number(F.lit(since))) * rate
-    return F.exp(F.greatest(F.least(exponent, F.lit(MAX_LOG_GROWTH)), F.lit(-MAX_LOG_GROWTH)))
+    apart = month_number("month") - month_number(F.lit(since))
+    return F.exp(rate * TREND_MONTHS * F.tanh(apart / TREND_MONTHS))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.operators.keyed import BEFORE_LOG, last_per_key, lookup, of_kind, stacked
-from tillhouse.operators.ordering.timeline import as_of
+from tillhouse.operators.ordering.timeline import Timeline, as_of
 from tillhouse.session import checkpointed
 
 # The built-in methods with their initial status and confirm rule, and the details on their receipts.
@@ -91,7 +91,7 @@ def decide_confirms(confirms: DataFrame) -> DataFrame:
     seq, rule, code_ok = F.col("seq"), F.col("confirm_rule"), F.col("code_ok")
     confirms = checkpointed(confirms)
     firsts = confirms.groupBy("checkout_seq").agg(
-        F.min(seq).alias("first_seq"), F.min(F.when(code_ok, seq)).alias("code_seq")
+        F.min(seq).alias("first_seq"), F.min(F.when(code_ok & (rule == "code"), seq)).alias("code_seq")
     )
     has_no_code = F.col("code_spent") | (F.col("code_seq") < seq)
     succeeds = (
@@ -161,6 +161,34 @@ def final_receipts(receipts: DataFrame, settled: DataFrame) -> DataFrame:
     return merged.withColumns(changed).select(*receipts.columns, "order_status")
 
 
+def look_up_receipts(events: DataFrame) -> DataFrame:
+    """Answer each ``view_payment`` with the latest receipt under its reference as it stood then, if one was ``found``.
+
+    Checkouts and confirmations follow the rule that is registered for their method at their own moment.
+    """
+    checkouts = with_registered_rule(of_kind(events, "checkout").select("seq", "method", "reference"), events)
+    opened = checkouts.where("available").dropna(subset="reference").withColumn("checkout_seq", F.col("seq"))
+    receipts = checkpointed(opened.select("reference", "seq", "checkout_seq", "method", "initial_status"))
+    confirms = confirm_requests(events)
+    addressed = as_of(confirms, receipts, "reference", "receipt").dropna(subset="receipt")
+    addressed = checkpointed(addressed.select(*confirms.columns, "receipt.checkout_seq", "receipt.method"))
+    decided = decide_confirms(with_registered_rule(addressed, events).withColumn("code_spent", F.lit(False)))
+    settled = decided.where(F.col("outcome").isin("success", "failed")).withColumnRenamed("outcome", "status")
+
+    changes = stacked(receipts.withColumnRenamed("initial_status", "status"), settled).select(
+        "reference",
+        "seq",
+        F.struct("checkout_seq", "method", "status").alias("change"),
+        F.when(F.col("bank_ack").isNotNull(), F.struct("checkout_seq", "bank_ack")).alias("new_ack"),
+    )
+    log = stacked(checkpointed(changes), of_kind(events, "view_payment").select("reference", "seq"))
+    timeline = Timeline.of(log, "reference", distinct=True).with_previous("receipt", F.col("change"))
+    answers = timeline.with_previous("ack", F.col("new_ack")).rows.where(F.col("change").isNull())
+    own_ack = F.when(F.col("ack.checkout_seq") == F.col("receipt.checkout_seq"), F.col("ack.bank_ack"))
+    found = F.col("receipt").isNotNull().alias("found")
+    return answers.select("seq", "reference", found, "receipt.*", own_ack.alias("bank_ack"))
+
+
 def payment_funnel(receipts: DataFrame) -> DataFrame:
     """By method and day of checkout, how many receipts end in each status and how long paying took."""
     status = F.col("status")

@@ -1,29 +1,28 @@
 """The whole shop for one run: accounts, logins, catalog changes, carts and payments.
 
-The two logs share one ``seq`` order. Roles are read when the run starts. Users and products come
-and go during it, and a name or id may come back for something new, so every request is first tied
-to the account and the listing that existed at its moment. The other operators then apply unchanged.
+The two logs share one ``seq`` order. Users, administrators and products come and go during a run, and a
+name or id may come back for something new, so every request is judged by what existed at its moment.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.accounts import logins, signups, tokens
-from tillhouse.operators.accounts.permissions import SHOP_ADMIN_ACTIONS, with_admin_flag
+from tillhouse.operators.accounts.deletions import effective_deletions
+from tillhouse.operators.accounts.permissions import ADMIN, SHOP_ADMIN_ACTIONS, SHOPPER_ACTIONS, with_caller
 from tillhouse.operators.keyed import BEFORE_LOG, having, logged, lookup, of_kind, stacked
-from tillhouse.operators.ordering.timeline import as_of
-from tillhouse.operators.shop.catalog import decide_changes, entry_history, surviving_entries
-from tillhouse.operators.shop.payments import checkout_requests, order_status, with_registered_rule
+from tillhouse.operators.ordering.settling import until_stable
+from tillhouse.operators.ordering.timeline import Timeline, as_of
+from tillhouse.operators.shop.catalog import decide_changes, entry_history, surviving_entries, with_stock
+from tillhouse.operators.shop.payments import order_status, with_registered_rule
 from tillhouse.operators.shop.stock import STOCK_KINDS
 from tillhouse.operators.shop.trading import Trading
-from tillhouse.session import checkpointed
-
-SHOPPER_KINDS = ("add", "remove", "checkout")
-LOOK_UP_KINDS = ("list_orders", "view_payment")
+from tillhouse.session import checkpointed, saved
 
 
 @dataclass(frozen=True)
@@ -46,14 +45,13 @@ class StoreRun:
 
 def serve_accounts(users: DataFrame, events: DataFrame, last_id: int) -> AccountsRun:
     """Serve sign-ups, deletions, logins, password resets and session checks. A locked login opens no session."""
-    registry = checkpointed(signups.decide_registry(events, users, staff=users))
-    everyone = checkpointed(_lifetimes(users, registry, last_id))
+    registry, everyone = _registered(users, events, last_id)
 
     # From here on an account goes by its id, which unlike its name is never used again.
     accounts = everyone.withColumns({"chosen_name": F.col("username"), "username": F.col("user_id").cast("string")})
     events = _addressed_by_id(events, everyone)
     resets = checkpointed(tokens.audit_resets(events, accounts))
-    lock_events = logins.lock_events(events, having(resets, "accepted"), staff=users)
+    lock_events = logins.lock_events(events, having(resets, "accepted"), staff=everyone)
     locks = checkpointed(logins.apply_lockout(lock_events, accounts, logins.lockout_rule()))
     attempts = logins.login_outcomes(locks)
     admitted = events.join(attempts.where(F.col("outcome") != "success"), "seq", "left_anti")
@@ -68,32 +66,57 @@ def serve_accounts(users: DataFrame, events: DataFrame, last_id: int) -> Account
     )
 
 
-def serve_store(catalog: DataFrame, events: DataFrame, staff: DataFrame, everyone: DataFrame) -> StoreRun:
+def serve_store(catalog: DataFrame, events: DataFrame, everyone: DataFrame) -> StoreRun:
     """Serve catalog changes, carts, checkouts and confirmations, starting with empty carts and no receipts.
 
-    Shoppers must be registered at that moment, and only administrators confirm payments. A line stays
-    in its cart when its product is withdrawn. A receipt keeps the rule that was registered at its checkout.
+    Shoppers and administrators must be registered at that moment. A confirmation follows the rule that its
+    receipt's method has then, and is refused if the method is gone.
     """
-    changes = checkpointed(decide_changes(events, catalog, staff))
-    listings = checkpointed(_listings(catalog, having(changes, "accepted")))
-    requests = checkpointed(_with_permission(events, staff, everyone))
-    permitted = requests.where("permitted")
+    changes = saved(decide_changes(events, catalog, everyone))
+    requests = saved(_with_permission(events, everyone))
+    accepted, permitted = having(changes, "accepted"), requests.where("permitted")
     trading = Trading(
-        listings.dropna(subset="listing").withColumn("entry_id", F.col("listing")),
-        stacked(checkpointed(_addressed_by_listing(permitted, listings)), of_kind(permitted, "confirm")),
-        ruled_checkouts=checkpointed(with_registered_rule(checkout_requests(permitted), events)),
+        catalog,
+        permitted,
+        with_rule=lambda rows: checkpointed(with_registered_rule(rows, events)),
+        relistings=_relistings(catalog, accepted),
     )
 
-    entries = surviving_entries(catalog, having(changes, "accepted")).withColumn("product_id", _listing_id())
-    untraded = requests.where(~F.col("permitted") | F.col("kind").isin(*LOOK_UP_KINDS))
-    rulings = untraded.withColumn("outcome", F.when(F.col("permitted"), "allowed").otherwise("denied"))
+    stocked = with_stock(surviving_entries(catalog, accepted).drop("seq"), trading.stock_changes)
+    viewed = trading.find_receipts(of_kind(permitted, "view_payment"))
+    rulings = stacked(viewed, requests.where(~F.col("permitted") | (F.col("kind") == "list_orders")))
+    ruling = F.when(~F.col("permitted"), "denied").when(~F.col("found"), "unknown_reference").otherwise("allowed")
     return StoreRun(
-        catalog=lookup(entries.drop("stock"), trading.closing_stock, "product_id").select(*catalog.columns),
-        new_orders=_stored_orders(trading, listings),
-        journal=_journal(changes, rulings, trading.outcomes),
+        catalog=stocked.withColumn("stock", F.when(F.col("kind") == "product", or_zero("stock"))),
+        new_orders=_stored_orders(trading),
+        journal=_journal(changes, rulings.withColumn("outcome", ruling), trading.outcomes),
     )
 
 
+def _registered(users: DataFrame, events: DataFrame, last_id: int) -> tuple[DataFrame, DataFrame]:
+    """The decided sign-ups and deletions, and the lifetimes of all accounts.
+
+    Each depends on the other, since it takes an administrator to delete or create one. The first guess is
+    that the stored administrators are the only ones, and stay.
+    """
+    requests = saved(signups.registry_requests(events))
+
+    def unfold(granted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        marked = requests.join(granted.withColumn("permitted", F.lit(True)), "seq", "left")
+        registry = checkpointed(signups.decide_registry(marked.fillna({"permitted": False}), users))
+        return registry, saved(_lifetimes(users, registry, last_id))
+
+    def deserved(everyone: DataFrame) -> DataFrame:
+        admins = everyone.where(F.col("role") == ADMIN).select("user_id", "username", "seq")
+        callers = admins.toDF("actor_id", "caller", "since")
+        deletions = lookup(of_kind(requests, "delete_user"), callers, "actor_id").where(F.col("since") < F.col("seq"))
+        others = signups.with_permission(of_kind(requests, "signup"), everyone).where("permitted").select("seq")
+        return others.union(effective_deletions(deletions.where(~F.col("caller").eqNullSafe(F.col("username")))))
+
+    guess = signups.with_permission(requests, users).where("permitted").select("seq")
+    return until_stable(guess, unfold, lambda unfolded: deserved(unfolded[1]))
+
+
 def _lifetimes(users: DataFrame, registry: DataFrame, last_id: int) -> DataFrame:
     """Stored and new accounts, each registered from its ``seq`` until any ``end_seq``."""
     newcomers = signups.new_accounts(having(registry, "registered"), last_id)
@@ -107,53 +130,44 @@ def _addressed_by_id(events: DataFrame, everyone: DataFrame) -> DataFrame:
     """Login and token events, with each username replaced by the id of the account that had it then."""
     named = of_kind(events, "login", "reset_request", "unlock")
     owned = as_of(named, everyone.select("username", "seq", "user_id", "end_seq"), "username", "owner")
-    owner_id = F.when(_not_after("owner.end_seq"), F.col("owner.user_id").cast("string"))
+    owner_id = F.when(F.col("seq") <= F.coalesce("owner.end_seq", "seq"), F.col("owner.user_id").cast("string"))
     addressed = checkpointed(owned.withColumn("username", owner_id).drop("owner"))
     return addressed.unionByName(of_kind(events, "request", "logout", "reset_use"))
 
 
-def _listings(catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every version of every product: its ``listing`` id unless it is a removal, and when its category went."""
+def _relistings(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """When products are ``listed`` with some stock, and when they are ``withdrawn``, alone or with their category."""
     versions = of_kind(entry_history(catalog, changes), "product").select(
-        "seq", "kind", "entry_id", "removed", "price", "stock", "category_id"
+        "seq", F.col("entry_id").alias("product_id"), "removed", or_zero("stock").alias("change"), "category_id"
     )
+    spans = Timeline.of(versions, "product_id", [F.bitwise_not("seq")]).with_previous("next_seq", F.col("seq")).rows
     purges = of_kind(changes, "delete_category").select("category_id", "seq")
-    return as_of(versions, purges, "category_id", "end_seq", following=True, identity="entry_id").withColumns(
-        {"end_seq": F.col("end_seq.seq"), "listing": F.when(~F.col("removed"), _listing_id())}
-    )
-
+    dated = as_of(spans, purges, "category_id", "purge", following=True, identity="product_id")
+    purged = dated.where(F.col("purge.seq") <= F.coalesce("next_seq", "purge.seq"))
+    withdrawals = purged.withColumns({"seq": F.col("purge.seq"), "removed": F.lit(True)})
+    events = stacked(versions.where(F.col("seq") > BEFORE_LOG), withdrawals)
+    kind = F.when(F.col("removed"), "withdrawn").otherwise("listed").alias("kind")
+    return events.select("seq", kind, "product_id", "change")
 
-def _addressed_by_listing(requests: DataFrame, listings: DataFrame) -> DataFrame:
-    """Adds, removes and restocks, with each product id replaced by that of its listing then."""
-    moves = of_kind(requests, *STOCK_KINDS).select("seq", "kind", "user_id", "product_id", "quantity")
-    offers = listings.select(F.col("entry_id").alias("product_id"), "seq", "listing", "end_seq")
-    listing = F.when(_not_after("offer.end_seq"), F.col("offer.listing"))
-    return as_of(moves, offers, "product_id", "offer").withColumn("product_id", listing).drop("offer")
 
-
-def _with_permission(events: DataFrame, staff: DataFrame, everyone: DataFrame) -> DataFrame:
+def _with_permission(events: DataFrame, everyone: DataFrame) -> DataFrame:
     """The trading requests and the look-ups, with whether each is ``permitted``. Restocks have no caller."""
     fields = ["user_id", "product_id", "quantity", "method", "reference", "code_ok", "transaction_id", "delivered"]
-    requests = logged(events, [*STOCK_KINDS, "checkout", "confirm", *LOOK_UP_KINDS], "ts", "kind", *fields)
-    lives = everyone.select("user_id", F.col("seq").alias("start_seq"), "end_seq")
-    kind = F.col("kind")
+    kinds = [*STOCK_KINDS, "checkout", "confirm", "list_orders", "view_payment"]
+    requests, kind = logged(events, kinds, "ts", "kind", *fields), F.col("kind")
     permitted = (
-        F.when(kind.isin(*SHOPPER_KINDS), (F.col("start_seq") < F.col("seq")) & _not_after("end_seq"))
+        F.when(kind.isin(*SHOPPER_ACTIONS), F.col("caller").isNotNull())
         .when(kind.isin(*SHOP_ADMIN_ACTIONS), F.col("is_admin"))
         .otherwise(True)
     )
-    known = lookup(with_admin_flag(requests, staff), lives, "user_id")
-    return known.select(*requests.columns, permitted.eqNullSafe(True).alias("permitted"))
+    return with_caller(requests, everyone).select(*requests.columns, permitted.alias("permitted"))
 
 
-def _stored_orders(trading: Trading, listings: DataFrame) -> DataFrame:
+def _stored_orders(trading: Trading) -> DataFrame:
     """The new orders with their items in cart order, under ids in UUID form that follow from the checkout."""
-    products = listings.select(F.col("listing").alias("product_id"), "entry_id")
-    item = F.struct(F.col("entry_id").alias("product_id"), "quantity").alias("item")
-    items = (
-        lookup(trading.order_lines, products, "product_id")
-        .groupBy(F.col("checkout_seq").alias("seq"))
-        .agg(F.sort_array(F.collect_list(F.struct("seq", item)))["item"].alias("order_items"))
+    item = F.struct("product_id", "quantity").alias("item")
+    items = trading.order_lines.groupBy(F.col("checkout_seq").alias("seq")).agg(
+        F.sort_array(F.collect_list(F.struct("seq", item)))["item"].alias("order_items")
     )
     digest = F.md5(F.col("seq").cast("string"))
     return trading.checkouts.join(items, "seq").select(
@@ -167,13 +181,5 @@ def _stored_orders(trading: Trading, listings: DataFrame) -> DataFrame:
     )
 
 
-def _listing_id() -> Column:
-    return F.when(F.col("kind") == "product", F.concat_ws("@", "entry_id", "seq"))
-
-
-def _not_after(end: str) -> Column:
-    return F.col(end).isNull() | (F.col("seq") <= F.col(end))
-
-
 def _journal(*decided: DataFrame) -> DataFrame:
     return stacked(*(rows.select("seq", "kind", "outcome") for rows in decided))

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import of_kind
-from tillhouse.operators.ordering.replay import Rule, replay
+from tillhouse.operators.ordering.replay import Rule, replay, so_far
 from tillhouse.operators.shop.catalog import opening_stock
 
 STOCK_KINDS = ("add", "remove", "restock")
 
+# Sums of changes below this size cannot overflow.
+SAFE_TOTAL = 2**62
+
 
-def _reserve(stock: int | None, change: int) -> tuple[str, int | None]:
+def reserve(stock: int | None, change: int) -> tuple[str, int | None]:
+    """Decide one request for a change of stock, and give the stock after it."""
     if change == 0:
         return "invalid", stock
     if stock is None:
@@ -22,8 +30,29 @@ def _reserve(stock: int | None, change: int) -> tuple[str, int | None]:
     return "accepted", stock + change
 
 
+def _while_stock_lasts(opened: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+    change = F.col("change")
+    stock = F.try_add(opened["stock"], F.try_sum(change).over(so_far(window)))
+    outcome = F.when(change == 0, "invalid").when(opened["stock"].isNull(), "unknown_product")
+    return {"outcome": outcome.when((stock >= 0) | ((stock < 0) & (change > 0)), "accepted"), "stock": stock}
+
+
+def _need_and_net(inputs: pa.RecordBatch) -> tuple[int, int] | None:
+    changes = inputs["change"].to_numpy()
+    if np.abs(changes).sum(dtype=float) >= SAFE_TOTAL:
+        return None
+    running = changes.cumsum()
+    return -int(running[changes < 0].min(initial=SAFE_TOTAL)), int(running[-1])
+
+
 RESERVATION = Rule(
-    key="product_id", state={"stock": "bigint"}, inputs=("change",), step=_reserve, initial=(None,), drift="change"
+    key="product_id",
+    state={"stock": "bigint"},
+    inputs=("change",),
+    step=reserve,
+    initial=(None,),
+    shortcut=_while_stock_lasts,
+    leap=_need_and_net,
 )
 
 

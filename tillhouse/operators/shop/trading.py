@@ -6,8 +6,9 @@ lines to stock. The cycle still splits by product, since its other links do not
 1. Which checkout a cart request belongs to: the user's next one by an available method.
 2. Which confirmations fail: that follows from the method and the earlier confirmations.
 
-So every failure is copied to the products that its cart asked for, and each product is replayed
-alone, with its stock and the quantity that each cart holds of it.
+So every failure is copied to the products that its cart asked for, and each product is replayed alone,
+with its stock and what the carts that are going to fail hold of it. The lines of all carts then follow
+from the accepted requests by running totals.
 
 Two rules can inflate stock: a remove returns its whole quantity whatever the cart held, and every
 failed confirmation restocks its order anew. Requests that may have done so are flagged as an ``anomaly``.
@@ -15,14 +16,17 @@ failed confirmation restocks its order anew. Requests that may have done so are
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_total, money_sum, or_zero
-from tillhouse.operators.keyed import first_per_key, having, lookup, of_kind, stacked
+from tillhouse.operators.keyed import BEFORE_LOG, first_per_key, lookup, of_kind, stacked
 from tillhouse.operators.ordering.replay import Rule, replay
 from tillhouse.operators.ordering.timeline import Timeline, as_of
 from tillhouse.operators.shop.catalog import listed_products, opening_stock
@@ -34,32 +38,55 @@ from tillhouse.operators.shop.payments import (
     order_status,
     with_built_in_rule,
 )
-from tillhouse.operators.shop.stock import RESERVATION, STOCK_KINDS, stock_requests
+from tillhouse.operators.shop.stock import RESERVATION, STOCK_KINDS, reserve, stock_requests
 from tillhouse.session import checkpointed
 
 CART = ["user_id", "checkout_seq"]
 
+# Besides requests, a product's events are the lines that earlier batches ``kept`` in a cart or ``ordered``, a
+# ``failure`` or the ``last_failure`` of an order's payment, and its being ``listed`` with some stock or ``withdrawn``.
+CARRIED_KINDS = ("kept", "ordered")
 
-def _move(stock: int | None, held: int, kind: str, change: int) -> tuple[str, int | None, int]:
-    """Move units between the stock and one cart. Lines of earlier batches come in without touching the stock."""
-    if kind in ("kept", "ordered"):
-        return "accepted", stock, held - change
-    if kind == "failure":
-        return "accepted", None if stock is None else stock + held, held
-    outcome, stock = RESERVATION.step(stock, change)
-    if outcome != "accepted" or kind == "restock":
-        return outcome, stock, held
-    return ("beyond_cart", stock, 0) if change > held else (outcome, stock, held - change)
+# Stands in for the checkout of a cart whose payment never fails, and so needs no tally.
+NEVER_FAILS = BEFORE_LOG
+
+
+def _move(at_risk: dict[int, int], stock: int | None, _returned: int, kind: str, change: int, checkout: int) -> tuple:
+    """Apply one event to a product's stock, and say how many units a failed payment ``returned`` with it."""
+    outcome = "accepted"
+    if kind in STOCK_KINDS:
+        outcome, stock = reserve(stock, change)
+    elif kind in ("listed", "withdrawn"):
+        stock = change if kind == "listed" else None
+    elif kind not in CARRIED_KINDS:
+        held = at_risk.pop(checkout, 0) if kind == "last_failure" else at_risk.get(checkout, 0)
+        return outcome, None if stock is None else stock + held, held
+    if checkout != NEVER_FAILS and (outcome == "accepted" or kind == "remove"):
+        if (held := at_risk.pop(checkout, 0) - change) > 0:
+            at_risk[checkout] = held
+    return outcome, stock, 0
+
+
+def _requests_only(opened: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
+    guess = RESERVATION.shortcut(opened, window)
+    outcome = F.when(F.col("kind").isin(*STOCK_KINDS), guess["outcome"])
+    return guess | {"outcome": outcome, "returned": F.lit(0).cast("bigint")}
+
+
+def _leap_without_failures(inputs: pa.RecordBatch) -> tuple[int, int] | None:
+    is_plain = pc.and_(pc.is_in(inputs["kind"], pa.array(STOCK_KINDS)), pc.equal(inputs["checkout"], NEVER_FAILS))
+    return RESERVATION.leap(inputs) if pc.all(is_plain).as_py() else None
 
 
 CYCLE = Rule(
     key="product_id",
-    state={"stock": "bigint", "held": "bigint"},
-    inputs=("kind", "change"),
+    state={"stock": "bigint", "returned": "bigint"},
+    inputs=("kind", "change", "checkout"),
     step=_move,
     initial=(None, 0),
-    tally_by="cart",
-    drift="CASE WHEN kind = 'failure' THEN held WHEN kind IN ('kept', 'ordered') THEN 0 ELSE change END",
+    shortcut=_requests_only,
+    leap=_leap_without_failures,
+    keeps_tallies=True,
 )
 
 
@@ -75,7 +102,9 @@ class Books:
 class Trading:
     """One batch of shop requests, served from a catalog's stock. Each result is computed on first use.
 
-    ``ruled_checkouts`` are the batch's checkouts with their payment rule, by default the built-in one.
+    ``with_rule`` gives checkouts and confirmations the rule of their method at their moment. ``relistings`` are
+    the events at which products are ``listed`` or ``withdrawn`` during the batch. A cart keeps the line of a
+    withdrawn product, and a remove still lowers it.
     """
 
     def __init__(
@@ -83,24 +112,29 @@ class Trading:
         catalog: DataFrame,
         events: DataFrame,
         earlier: Books = Books(),
-        ruled_checkouts: DataFrame | None = None,
+        with_rule: Callable[[DataFrame], DataFrame] = with_built_in_rule,
+        relistings: DataFrame | None = None,
     ) -> None:
         self._catalog, self._events, self._earlier = catalog, events, earlier
-        if ruled_checkouts is None:
-            ruled_checkouts = with_built_in_rule(checkout_requests(events))
-        self._new_checkouts = ruled_checkouts.withColumn("code_spent", F.lit(False))
+        self._with_rule, self._relistings = with_rule, relistings
+        self._new_checkouts = with_rule(checkout_requests(events)).withColumn("code_spent", F.lit(False))
 
     @property
-    def closing_stock(self) -> DataFrame:
-        """Each listed product's final ``stock``, its ``refused_adds`` and the ``failed_units`` that came back."""
-        totals = self._moves.groupBy("product_id").agg(
-            F.max_by("stock", "seq").alias("closing"),
+    def stock_changes(self) -> DataFrame:
+        """Each traded product's final ``stock``, its ``refused_adds`` and the ``failed_units`` that came back."""
+        return self._moves.groupBy("product_id").agg(
+            F.max_by("stock", "seq").alias("stock"),
             F.count_if(F.col("outcome") == "insufficient").alias("refused_adds"),
-            F.sum(F.when(F.col("kind") == "failure", F.col("held"))).alias("failed_units"),
+            F.sum("returned").alias("failed_units"),
         )
-        return opening_stock(self._catalog).join(totals, "product_id", "left").select(
+
+    @property
+    def closing_stock(self) -> DataFrame:
+        """The same for every product of the catalog."""
+        opening = opening_stock(self._catalog).withColumnRenamed("stock", "opening")
+        return opening.join(self.stock_changes, "product_id", "left").select(
             "product_id",
-            F.coalesce("closing", "stock").alias("stock"),
+            F.coalesce("stock", "opening").alias("stock"),
             *(or_zero(name).alias(name) for name in ("refused_adds", "failed_units")),
         )
 
@@ -145,39 +179,62 @@ class Trading:
 
     @property
     def outcomes(self) -> DataFrame:
-        """The ``outcome`` of every cart request, restock, checkout and confirmation, and any ``anomaly``."""
+        """The ``outcome`` of every cart request, restock, checkout and confirmation, and any ``anomaly``.
+
+        A checkout is refused for an empty cart first, and only then for an unknown method.
+        """
         invalid = stock_requests(self._events).where(F.col("change") == 0).distinct()
-        refusal = F.when(~F.col("available"), "unknown_method").when(F.col("status").isNull(), "empty_cart")
-        made = self.checkouts.join(self._new_checkouts.select("seq").distinct(), "seq")
+        removal = F.when(F.col("held_before") > 0, "accepted").otherwise(F.col("outcome"))
+        removed = {"anomaly": (removal == "accepted") & (F.col("change") > F.col("held_before")), "outcome": removal}
+        served = self.checkouts.join(self._new_checkouts.where("available").select("seq").distinct(), "seq")
+        ordering = F.when(F.col("status").isNull(), "empty_cart").otherwise("ordered")
         voids = self.checkouts.where(F.col("status").isNull()).select(
             F.col("seq").alias("checkout_seq"), F.lit("unknown_reference").alias("void")
         )
         confirms = lookup(self._confirms, voids, "checkout_seq")
-        beyond_cart = F.col("outcome") == "beyond_cart"
-        moved = {"anomaly": beyond_cart, "outcome": F.when(beyond_cart, "accepted").otherwise(F.col("outcome"))}
         confirmed = {"anomaly": F.col("anomaly") & F.col("void").isNull(), "outcome": F.coalesce("void", "outcome")}
         decided = stacked(
-            of_kind(self._moves, *STOCK_KINDS).withColumns(moved),
+            of_kind(self._moves, "add", "restock"),
+            of_kind(self._holdings, "remove").withColumns(removed),
             invalid.withColumn("outcome", F.lit("invalid")),
-            made.withColumns({"kind": F.lit("checkout"), "outcome": refusal.otherwise("ordered")}),
+            stacked(served.withColumn("outcome", ordering), self._unpayable).withColumn("kind", F.lit("checkout")),
             confirms.withColumns({"kind": F.lit("confirm"), **confirmed}),
         )
         return decided.select("seq", "kind", "outcome", "anomaly").fillna({"anomaly": False})
 
+    def find_receipts(self, requests: DataFrame) -> DataFrame:
+        """Add whether each request ``found`` a receipt: whether its reference's first checkout has made an order."""
+        owners = first_per_key(self.checkouts.select("reference", "seq", "status"), "reference").dropna()
+        dated = lookup(requests, owners.select("reference", F.col("seq").alias("checkout_seq")), "reference")
+        return dated.select(*requests.columns, (F.col("checkout_seq") < F.col("seq")).eqNullSafe(True).alias("found"))
+
+    @property
+    def _unpayable(self) -> DataFrame:
+        """The checkouts by a method that is not available, refused by whether their cart had a line just then."""
+        checkouts = self._new_checkouts.select("user_id", "seq", "available")
+        gained = (F.col("held") > 0).cast("int") - (F.col("held_before") > 0).cast("int")
+        log = stacked(checkouts, self._holdings.select("user_id", "seq", gained.alias("gained")))
+        concerned = log.join(checkouts.where(~F.col("available")).select("user_id").distinct(), "user_id", "left_semi")
+        timeline = Timeline.of(checkpointed(concerned.distinct()), "user_id").with_total("lines", F.col("gained"))
+        counted = timeline.with_previous("ordered", F.when(F.col("available"), F.col("lines"))).rows
+        outcome = F.when(F.col("lines") > or_zero("ordered"), "unknown_method").otherwise("empty_cart")
+        everyone = stacked(counted, checkouts.where(F.col("user_id").isNull()).distinct())
+        return everyone.where(~F.col("available")).select("seq", outcome.alias("outcome"))
+
     @cached_property
     def _confirms(self) -> DataFrame:
         """Confirmations, decided against the first checkout under their reference as if it had made an order."""
         known = stacked(self._new_checkouts, self._earlier.checkouts).dropna(subset="reference")
-        receipt = F.struct(F.col("seq").alias("checkout_seq"), "confirm_rule", "code_spent").alias("receipt")
+        receipt = F.struct(F.col("seq").alias("checkout_seq"), "method", "code_spent").alias("receipt")
         owners = first_per_key(known.select("reference", "seq", receipt), "reference").drop("seq")
         requests = confirm_requests(self._events).distinct()
         earlier = F.when(F.col("receipt.checkout_seq") < F.col("seq"), F.col("receipt"))
         addressed = lookup(requests, owners, "reference").withColumn("receipt", earlier)
-        return checkpointed(decide_confirms(addressed.select(*requests.columns, "receipt.*")))
+        return checkpointed(decide_confirms(self._with_rule(addressed.select(*requests.columns, "receipt.*"))))
 
     @cached_property
     def _moves(self) -> DataFrame:
-        """Everything that touches a product, with the ``stock`` and the quantity ``held`` by its cart afterwards."""
+        """Everything that touches a product, with its ``outcome`` and the ``stock`` afterwards."""
         requests = stock_requests(self._events, "user_id").where(F.col("change") != 0)
         declined = self._new_checkouts.where(F.col("initial_status") == "failed")
         failures = stacked(
@@ -186,14 +243,19 @@ class Trading:
         )
         in_carts = self._assign_carts(of_kind(requests, "add", "remove"))
         if self._earlier.order_lines is not None:
-            reopened = self._earlier.order_lines.join(failures.select("checkout_seq").distinct(), "checkout_seq")
-            in_carts = in_carts.unionByName(_as_moves(reopened, "ordered"))
-        asked_for = in_carts.where(F.col("kind") != "remove").select(*CART, "product_id").distinct()
-        returns = failures.join(asked_for, "checkout_seq").withColumns({"kind": F.lit("failure"), "change": F.lit(0)})
-
-        moves = stacked(in_carts, checkpointed(returns), of_kind(requests, "restock").drop("user_id"))
-        moves = moves.select("seq", "kind", "product_id", "change", F.struct(*CART).alias("cart"))
-        return checkpointed(replay(moves, CYCLE, opening_stock(self._catalog)))
+            in_carts = in_carts.unionByName(_as_moves(self._earlier.order_lines, "ordered"))
+        fails = F.col("last_failure").isNotNull()
+        fates = failures.groupBy("checkout_seq").agg(F.max("seq").alias("last_failure"))
+        in_carts = checkpointed(lookup(in_carts, fates, "checkout_seq").where(fails | (F.col("kind") != "ordered")))
+
+        asked_for = in_carts.where(fails & (F.col("kind") != "remove")).select(*CART, "product_id", "last_failure")
+        kind = F.when(F.col("seq") == F.col("last_failure"), "last_failure").otherwise("failure")
+        returns = failures.join(asked_for.distinct(), "checkout_seq").withColumns({"kind": kind, "change": F.lit(0)})
+        derived = checkpointed(stacked(returns, self._relistings))
+        checkout = F.when(fails, F.col("checkout_seq")).otherwise(NEVER_FAILS).alias("checkout")
+        moves = stacked(in_carts, derived, of_kind(requests, "restock"))
+        events = moves.select("seq", "kind", "product_id", "change", *CART, checkout)
+        return checkpointed(replay(events, CYCLE, opening_stock(self._catalog)).drop("checkout"))
 
     def _assign_carts(self, requests: DataFrame) -> DataFrame:
         """Give cart requests, and the lines of earlier open carts, the ``checkout_seq`` that closes their cart."""
@@ -201,14 +263,25 @@ class Trading:
             requests = requests.unionByName(_as_moves(self._earlier.carts, "kept").drop("checkout_seq"))
         closings = self._new_checkouts.where("available").select("user_id", "seq")
         closed = as_of(requests, closings, "user_id", "closing", following=True)
-        return checkpointed(closed.select(*requests.columns, F.col("closing.seq").alias("checkout_seq")))
+        return closed.select(*requests.columns, F.col("closing.seq").alias("checkout_seq"))
+
+    @cached_property
+    def _holdings(self) -> DataFrame:
+        """Every change to a cart's line, with the quantity ``held_before`` and ``held`` after it.
+
+        A line stops at 0, so it holds its running total less the lowest that this total has been below 0.
+        """
+        kind, change = F.col("kind"), F.col("change")
+        moves = self._moves.where((kind == "remove") | (kind.isin("add", "kept") & (F.col("outcome") == "accepted")))
+        timeline = Timeline.of(moves, [*CART, "product_id"]).with_total("net", -change).with_lowest("low", F.col("net"))
+        before = F.col("net") + change - F.least("low", F.lit(0))
+        return timeline.rows.withColumns({"held_before": before, "held": F.greatest(before - change, F.lit(0))})
 
     @cached_property
     def _lines(self) -> DataFrame:
         """What each cart ends up holding, priced, with the ``seq`` at which the line last rose from 0."""
-        accepted = having(of_kind(self._moves, "add", "remove", "kept"), "accepted", "beyond_cart")
-        lines = accepted.groupBy("cart.user_id", "cart.checkout_seq", "product_id").agg(
-            F.max(F.when(F.col("held") == -F.col("change"), F.col("seq"))).alias("seq"),
+        lines = self._holdings.groupBy(*CART, "product_id").agg(
+            F.max(F.when(F.col("held_before") == 0, F.col("seq"))).alias("seq"),
             F.max_by("held", "seq").alias("quantity"),
         )
         priced = lookup(lines.where(F.col("quantity") > 0), listed_products(self._catalog, "price"), "product_id")

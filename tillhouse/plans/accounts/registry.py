@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.accounts import signups
+from tillhouse.operators.accounts import logins, signups
+from tillhouse.operators.accounts.access import AccessState, replay_access
 from tillhouse.operators.keyed import having, of_kind, stacked
 from tillhouse.operators.ordering.numbering import highest_id
 from tillhouse.session import checkpointed
@@ -19,7 +21,11 @@ def blog_signup_admission(spark: SparkSession, data_dir: str, out: str | None =
     users = output.get("users", accounts)
     decided = signups.admit_blog_signups(output.unseen(of_kind(log, "signup"), seen="decisions"), users)
     admitted = signups.blog_accounts(decided, highest_id("user_id", users))
-    output.publish(users=output.extend("users", admitted.drop("seq"), users), decisions=append(decided.drop("ts")))
+    output.publish(
+        users=output.extend("users", admitted.drop("seq"), users),
+        decisions=append(decided.drop("ts")),
+        **output.late(decisions=decided),
+    )
     return output.read("decisions")
 
 
@@ -29,12 +35,44 @@ def shop_user_registry(spark: SparkSession, data_dir: str, out: str | None = Non
     log, accounts = read_tables(spark, data_dir, "auth_events", "accounts")
     users = output.get("users", accounts)
     events = output.unseen(of_kind(log, "signup", "delete_user"), seen="decisions")
-    decided = checkpointed(signups.decide_registry(events, users, staff=accounts))
+    requests = signups.with_permission(signups.registry_requests(events), staff=accounts)
+    decided = checkpointed(signups.decide_registry(requests, users))
     last_id = highest_id("user_id", users, at_least=output.notes.get("last_id", 0))
     admitted = signups.new_accounts(having(decided, "registered"), last_id)
     output.publish(
         notes={"last_id": highest_id("user_id", admitted, at_least=last_id)},
         users=replace(signups.without_deleted(stacked(users, admitted), decided)),
         decisions=append(decided.select("seq", "kind", "username", "outcome")),
+        **output.late(decisions=decided),
+    )
+    return output.read("decisions")
+
+
+def shop_access_replay(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    max_failures: int = logins.MAX_FAILURES,
+    lock_minutes: int = logins.LOCK_MINUTES,
+) -> DataFrame:
+    """Run the account service, and admit each shop request by its session token and its caller's rights then.
+
+    ``quarantine`` says why a request was refused. Open ``sessions`` and unused ``resets`` are kept for the next run.
+    """
+    output = Output(spark, out)
+    log, accounts = read_tables(spark, data_dir, "shop_requests", "accounts")
+    state = AccessState(output.get("users", accounts), output.get("sessions"), output.get("resets"))
+    last_id = highest_id("user_id", state.users, at_least=output.notes.get("last_id", 0))
+    rule = logins.lockout_rule(max_failures, lock_minutes)
+    run = replay_access(output.unseen(log, seen="decisions"), state, last_id, rule)
+    decided = checkpointed(run.decisions)
+    output.publish(
+        notes={"last_id": highest_id("user_id", run.newcomers, at_least=last_id)},
+        users=replace(run.state.users),
+        sessions=replace(run.state.sessions),
+        resets=replace(run.state.resets),
+        decisions=append(decided.select("seq", "kind", "caller", F.col("reason").isNull().alias("allowed"))),
+        quarantine=append(decided.dropna(subset="reason")),
+        **output.late(decisions=decided),
     )
     return output.read("decisions")

@@ -2,6 +2,9 @@
 
 The first run starts from the stored posts. Later runs start from the published tables and apply only
 the requests they have not seen. Refused requests go to ``quarantine`` or are kept among ``decisions``.
+
+Edits, deletes, views and comments may arrive in any order, with the same result. Ids are never taken back,
+so the jobs that give them out list in ``late`` the requests that would have got lower ones in their turn.
 """
 
 from __future__ import annotations
@@ -19,10 +22,10 @@ from tillhouse.operators.blog.posts import (
     decide_edits,
     new_posts,
 )
-from tillhouse.operators.keyed import blank_unless, having, of_kind, refused, stacked
+from tillhouse.operators.keyed import blank_unless, delete_by_key, having, last_per_key, of_kind, refused, stacked
 from tillhouse.operators.ordering.numbering import highest_id
 from tillhouse.session import checkpointed
-from tillhouse.sources.output import Change, Output, append, remember, replace
+from tillhouse.sources.output import Change, Output, append, remember, replace, upsert
 from tillhouse.sources.tables import read_tables
 
 NAME_TABLES = {"category": "categories", "tag": "tags"}
@@ -39,17 +42,31 @@ def post_create_ingest(spark: SparkSession, data_dir: str, out: str | None = Non
         posts=output.extend("posts", created, posts),
         decisions=append(blank_unless(decided, "created", fields).drop("tags")),
         seen=remember(decided),
+        **output.late(seen=decided),
     )
     return output.read("decisions")
 
 
 def post_edit_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge the edits of owners and administrators into ``posts``."""
+    """Merge the edits of owners and administrators into ``posts``.
+
+    An edited post is rebuilt from its row in ``originals`` and all its accepted ``edits``, so one that arrives
+    late takes its proper place among them.
+    """
     output = Output(spark, out)
     requests, posts, accounts = _open(output, data_dir, "edit")
     decided = checkpointed(decide_edits(requests, posts, accounts))
+    edits = having(decided, "edited")
+    touched = edits.select("post_id").distinct()
+    if "edits" in output.tables:
+        posts, originals = _rewound(posts, output.read("originals"), touched)
+        history = edits.unionByName(output.read("edits").join(touched, "post_id", "left_semi"))
+    else:
+        originals, history = posts.join(touched, "post_id", "left_semi"), edits
     output.publish(
-        posts=replace(apply_edits(posts, having(decided, "edited"))),
+        posts=replace(apply_edits(posts, history)),
+        originals=append(originals),
+        edits=append(edits),
         quarantine=_quarantine(decided, "edited"),
         seen=remember(decided),
     )
@@ -57,14 +74,21 @@ def post_edit_merge(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def post_tags_replace(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Rebuild ``post_tags``, where an edit replaces its post's whole tag set. Unused ``tags`` stay."""
+    """Rebuild ``post_tags``, where an edit replaces its post's whole tag set. Unused ``tags`` stay.
+
+    ``deciding`` has the ``seq`` of each post's last edit, so that an earlier one which arrives late changes no link.
+    """
     output = Output(spark, out)
     requests, posts, accounts = _open(output, data_dir, "edit")
     edits = checkpointed(having(decide_edits(requests, posts, accounts), "edited").select("seq", "post_id", "tags"))
     tags = taxonomy.next_names(output.get("tags"), "tag", posts, edits)
     links = output.get("post_tags", taxonomy.tag_links(posts, tags))
+    latest = last_per_key(stacked(edits, output.get("deciding")), "post_id").dropna(subset="tags")
     output.publish(
-        tags=replace(tags), post_tags=replace(taxonomy.replace_links(links, edits, tags)), seen=remember(requests)
+        tags=replace(tags),
+        post_tags=replace(taxonomy.replace_links(links, latest, tags)),
+        deciding=upsert(latest.select("post_id", "seq"), "post_id"),
+        seen=remember(requests),
     )
     return taxonomy.with_tag_names(output.read("post_tags"), output.read("tags")).select("post_id", "tag", "edit_seq")
 
@@ -75,7 +99,7 @@ def taxonomy_upsert(spark: SparkSession, data_dir: str, out: str | None = None)
     requests, posts, accounts = _open(output, data_dir, "create", "edit")
     decided = stacked(decide_creates(requests, accounts), decide_edits(requests, posts, accounts))
     forms = checkpointed(having(decided, "created", "edited").select("seq", "category", "tags"))
-    output.publish(**name_tables(output, posts, forms), seen=remember(requests))
+    output.publish(**name_tables(output, posts, forms), seen=remember(requests), **output.late(seen=requests))
     return stacked(
         *(output.read(table).select(F.lit(name).alias("dimension"), "*") for name, table in NAME_TABLES.items())
     )
@@ -126,5 +150,12 @@ def _open(output: Output, data_dir: str, *kinds: str) -> tuple[DataFrame, DataFr
     return output.unseen(of_kind(requests, *kinds)), output.get("posts", posts), accounts
 
 
+def _rewound(posts: DataFrame, originals: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The posts with the touched ones as they were before any edit, and those of them that are edited first now."""
+    restored = originals.join(touched, "post_id", "left_semi").withColumn("edits", F.lit(0))
+    unedited = posts.where(F.col("edits") == 0).join(touched, "post_id", "left_semi").drop("edits")
+    return delete_by_key(posts, restored, "post_id").unionByName(restored), unedited
+
+
 def _quarantine(decided: DataFrame, accepted: str) -> Change:
     return append(refused(decided, accepted).select("seq", "post_id", "reason"))

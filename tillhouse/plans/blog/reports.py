@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.blog import engagement, pages
+from tillhouse.operators.blog import engagement, history, pages
 from tillhouse.operators.blog.search import answer_feed_requests, search_posts
 from tillhouse.sources.tables import STORED_AT, read_table, read_tables, spread
 
@@ -54,6 +54,18 @@ def blog_admin_dashboard(spark: SparkSession, data_dir: str, count: int = 10) ->
     return engagement.admin_dashboard(*read_tables(spark, data_dir, "blog_posts", "blog_requests"), count)
 
 
+def blog_feed_replay(spark: SparkSession, data_dir: str, per_page: int = pages.POSTS_PER_PAGE) -> DataFrame:
+    """Answer every feed or search request from the posts as the earlier creates, edits and deletes had left them."""
+    requests, posts, accounts = read_tables(spark, data_dir, "blog_requests", "blog_posts", "accounts")
+    return history.replay_feeds(requests, history.PostHistory(requests, posts, accounts), per_page)
+
+
+def blog_dashboard_replay(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """Answer every administrator's dashboard request with the totals and the newest posts as they stood then."""
+    tables = read_tables(spark, data_dir, "blog_requests", "blog_posts", "accounts")
+    return history.replay_dashboards(*tables, history.PostHistory(*tables), count)
+
+
 def tag_engagement(spark: SparkSession, data_dir: str, as_of: datetime = STORED_AT) -> DataFrame:
     """Compare tags by the views and comments of their visible posts."""
     posts, requests = read_tables(spark, data_dir, "blog_posts", "blog_requests")

@@ -39,6 +39,7 @@ def blog_site_replay(spark: SparkSession, data_dir: str, out: str | None = None)
         quarantine=append(site.refusals),
         seen=remember(requests),
         seen_signups=remember(signups),
+        **output.late(seen=requests, seen_signups=signups),
     )
     return post_overview(output.read("posts"), output.read("comments"))
 
@@ -57,5 +58,6 @@ def legacy_blog_replay(spark: SparkSession, data_dir: str, out: str | None = Non
         posts=replace(simple.edit_and_delete(posts, accepted).unionByName(created)),
         quarantine=append(refused(decided, "ok").select("seq", "kind", "post_id", "reason")),
         seen=remember(decided),
+        **output.late(seen=decided),
     )
     return simple.list_newest_first(output.read("posts"))

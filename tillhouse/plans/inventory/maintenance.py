@@ -1,7 +1,8 @@
 """Jobs that apply stockroom forms and publish the next ``products``, ``stock`` and ``sales`` together.
 
 The first run starts from the stored product table. Later runs start from the published tables and
-apply only the forms they have not seen. Refused forms go to ``quarantine`` with a reason.
+apply only the forms they have not seen. Refused forms go to ``quarantine`` with a reason, and
+``late`` lists the forms that took effect after later ones.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tillhouse.operators.inventory.products import (
 from tillhouse.operators.inventory.stock import (
     check_stock_records,
     closing_stock,
+    rewind_ledger,
     running_stock,
     stock_after_ledger,
     stock_records,
@@ -29,7 +31,7 @@ from tillhouse.operators.inventory.stock import (
 from tillhouse.operators.keyed import delete_by_key, having, of_kind, refused, stacked
 from tillhouse.operators.ordering.numbering import highest_id
 from tillhouse.session import checkpointed
-from tillhouse.sources.output import Change, Output, append, remember, replace
+from tillhouse.sources.output import Change, Output, append, remember, replace, upsert
 from tillhouse.sources.tables import read_tables
 
 
@@ -39,20 +41,23 @@ def inventory_forms_replay(spark: SparkSession, data_dir: str, out: str | None =
     products, stock, forms = _open(output, data_dir, "create", "update", "delete", *STOCK_KINDS)
     decided = decide_in_order(products, forms)
     accepted = having(decided, "ok")
-    # Sales are recorded under any id that a form names, so those ids count as used too.
-    last_id = highest_id("product_id", products, forms, at_least=output.notes.get("last_id", 0))
-    new_products, new_stock = create_products(of_kind(accepted, "create"), last_id)
     updated = update_products(products, of_kind(accepted, "update")).drop("updated")
 
     addressable = delete_by_key(stock, products.dropna(subset="create_seq"), "product_id")
     moves = checkpointed(check_stock_records(stock_forms(forms), addressable))
+    sales = reports.recorded_sales(having(moves, "ok", "sold_without_stock"))
+
+    # A sale is recorded under whatever id its form names, and no new product may inherit it.
+    last_id = highest_id("product_id", products, at_least=output.notes.get("last_id", 0))
+    new_products, new_stock = create_products(of_kind(accepted, "create"), last_id, stacked(sales, output.get("sales")))
     output.publish(
         notes={"last_id": highest_id("product_id", new_products, at_least=last_id)},
         products=replace(delete_by_key(updated, of_kind(accepted, "delete"), "product_id").unionByName(new_products)),
         stock=replace(closing_stock(stock, having(moves, "ok")).unionByName(new_stock)),
-        sales=append(reports.recorded_sales(having(moves, "ok", "sold_without_stock"))),
+        sales=append(sales),
         quarantine=_quarantine(stacked(decided, moves), "ok", "sold_without_stock"),
         seen=remember(forms),
+        **output.late(seen=forms),
     )
     listed = reports.with_quantity(output.read("products"), output.read("stock"))
     stored_id = F.when(F.col("create_seq").isNull(), F.col("product_id")).alias("product_id")
@@ -70,6 +75,7 @@ def product_bulk_insert(spark: SparkSession, data_dir: str, out: str | None = No
         stock=output.extend("stock", new_stock, stock),
         quarantine=_quarantine(decided, "ok"),
         seen=remember(forms),
+        **output.late(seen=forms),
     )
     return _stocked(output).select("sku", "product_id", "create_seq", *PRODUCT_DETAILS, "stock_quantity", "created_at")
 
@@ -85,6 +91,7 @@ def product_bulk_update(spark: SparkSession, data_dir: str, out: str | None = No
         stock=replace(stock),
         quarantine=_quarantine(decided, "ok", "superseded"),
         seen=remember(forms),
+        **output.late(seen=forms),
     )
     return _stocked(output).select("product_id", *PRODUCT_FIELDS, "stock_quantity", "updated")
 
@@ -100,16 +107,23 @@ def inventory_sales_history(spark: SparkSession, data_dir: str, out: str | None
         sales=append(reports.recorded_sales(having(decided, "ok"))),
         quarantine=_quarantine(decided, "ok"),
         seen=remember(forms),
+        **output.late(seen=forms),
     )
     return reports.sales_history(output.read("sales"), output.read("products"))
 
 
 def stock_ledger(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Extend the ``ledger`` with the balance after every count, adjustment and sale, and return it."""
+    """Extend the ``ledger`` with the balance after every count, adjustment and sale, and return it.
+
+    A form that arrives late takes its proper place, and the later lines of its product are worked out again.
+    """
     output = Output(spark, out)
     _, stock, forms = _open(output, data_dir, *STOCK_KINDS)
-    ledger = checkpointed(running_stock(stock, having(checkpointed(stock_forms(forms)), "ok")))
-    output.publish(ledger=append(ledger), stock=replace(stock_after_ledger(stock, ledger)), seen=remember(forms))
+    opening, movements = stock, having(checkpointed(stock_forms(forms)), "ok")
+    if "ledger" in output.tables:
+        opening, movements = rewind_ledger(stock, output.read("ledger"), movements)
+    ledger = checkpointed(running_stock(opening, movements))
+    output.publish(ledger=upsert(ledger, "seq"), stock=replace(stock_after_ledger(stock, ledger)), seen=remember(forms))
     return output.read("ledger")
 
 

@@ -9,9 +9,9 @@ from tillhouse.functions.numbers import read_money
 from tillhouse.operators.keyed import stacked
 from tillhouse.operators.office.expenses import RUPEES_PER_DOLLAR, convert_currency, entered_expenses, monthly_totals
 from tillhouse.session import checkpointed
-from tillhouse.sources.delivered import delivered_files
+from tillhouse.sources.delivered import Arrivals, delivered_files
 from tillhouse.sources.expense_csv import FIELDS, LEDGER_CSV, broken_ledgers, ledger_records
-from tillhouse.sources.output import Output, append, remember, replace
+from tillhouse.sources.output import Change, Output, remember, replace
 from tillhouse.sources.tables import read_table
 
 
@@ -20,22 +20,25 @@ def expense_tracker_report(
 ) -> DataFrame:
     """Append delivered ledgers and typed expenses to the CSV ``ledger``, and total it by month.
 
-    Nothing is appended twice. ``quarantine`` lists the files with broken quoting and the records
-    without four fields, which stay out of the ledger, and the unreadable amounts, which stay in.
+    Nothing is appended twice, and a file that has grown or changed since the last run is taken in anew;
+    ``entries`` says where each record of the ledger came from. ``quarantine`` lists the files with broken quoting
+    and the records without four fields, which stay out of the ledger, and the unreadable amounts, which stay in.
     """
     output = Output(spark, out)
-    ledgers = delivered_files(spark, data_dir, "expense_csv", path, missing_ok=True)
-    files = output.unseen(ledgers, "file_id", "seen_files")
+    arrivals = Arrivals(output, delivered_files(spark, data_dir, "expense_csv", path, missing_ok=True), "seen_files")
     typed = entered_expenses(output.unseen(read_table(spark, data_dir, "console_entries")))
     malformed = F.col("field_count") != len(FIELDS)
     reason = F.when(malformed, "wrong_field_count").when(read_money("amount_text").isNull(), "unreadable_amount")
-    records = stacked(ledger_records(files), typed.withColumn("field_count", F.lit(len(FIELDS))))
+    records = stacked(ledger_records(arrivals.files), typed.withColumn("field_count", F.lit(len(FIELDS))))
     records = checkpointed(records.withColumn("reason", reason))
+    entries = arrivals.merge("entries", records.where(~malformed).select("file_id", "record_no", "seq", *FIELDS))
+    faults = stacked(records.dropna(subset="reason"), broken_ledgers(arrivals.files))
     output.publish(
-        ledger=append(records.where(~malformed).select(*FIELDS), LEDGER_CSV),
-        quarantine=append(stacked(records.dropna(subset="reason"), broken_ledgers(files))),
+        entries=entries,
+        ledger=Change(entries.rows.select(*FIELDS), entries.keeps_earlier, LEDGER_CSV),
+        quarantine=arrivals.merge("quarantine", faults),
         seen=remember(records.dropna(subset="seq")),
-        seen_files=remember(files, "file_id"),
+        **arrivals.loaded(),
     )
     return monthly_totals(output.read("ledger"))
 

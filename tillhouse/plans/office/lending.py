@@ -25,6 +25,7 @@ def library_loan_replay(spark: SparkSession, data_dir: str, out: str | None = No
         loans=replace(lending.open_loans(decided, loans)),
         decisions=append(decided),
         seen=remember(entries),
+        **output.late(seen=entries),
     )
     return output.read("decisions")
 

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.sales import rankings, summaries, trends
 from tillhouse.operators.sales.generate import generate_sales, price_catalog
-from tillhouse.operators.sales.totals import Breakdown
-from tillhouse.session import checkpointed
-from tillhouse.sources.delivered import delivered_files
-from tillhouse.sources.output import FileFormat, Output, append, remember, replace
-from tillhouse.sources.sales_csv import SALES_CSV, load_sales_files, with_header_names, with_table_names
+from tillhouse.operators.sales.totals import Breakdown, valid_sales
+from tillhouse.session import checkpointed, saved
+from tillhouse.sources.delivered import Arrivals, delivered_files
+from tillhouse.sources.output import Change, FileFormat, Output, replace
+from tillhouse.sources.sales_csv import SALES_CSV, load_sales_files, scan_sales_csv, with_header_names, with_table_names
 from tillhouse.sources.tables import read_table
 
 
@@ -25,36 +25,29 @@ def sales_analysis_report(
     in place of the earlier run's. Returns the report's lines.
     """
     load = load_sales_files(delivered_files(spark, data_dir, "sales_csv", path))
-    totals = Breakdown(load.sales)
-    lines = checkpointed(summaries.report_lines(totals))
-    Output(spark, out).publish(
-        report=replace(summaries.report_text(lines, datetime.now(UTC)), FileFormat("text")),
-        products_by_revenue=replace(rankings.top_products_by_revenue(totals.products)),
-        products_by_quantity=replace(rankings.top_products_by_quantity(totals.products)),
-        months=replace(trends.monthly_trends(totals.days)),
-        years=replace(trends.yearly_growth(totals.days)),
-        categories=replace(rankings.category_performance(totals.categories)),
-        kpis=replace(summaries.sales_kpis(load.sales)),
-        quarantine=replace(load.rejected),
-    )
-    return lines
+    return _publish_report(Output(spark, out), load.sales, quarantine=replace(load.rejected))
+
+
+def sales_csv_report(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Run the whole sales analysis from one CSV file of any size, which is read in parallel.
+
+    A missing file or column, broken quoting, a bad date or an unreadable number fails the whole load, and the
+    earlier report stays in force.
+    """
+    return _publish_report(Output(spark, out), valid_sales(saved(scan_sales_csv(spark, source))))
 
 
 def sales_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None) -> DataFrame:
     """Load new sales files into the typed table ``sales``, each file whole or not at all.
 
     ``loaded`` counts each file's records and those dropped for their revenue; ``quarantine`` says
-    why the other files were rejected. No file is loaded twice.
+    why the other files were rejected. No file is loaded twice, and one that has changed replaces its earlier rows.
     """
     output = Output(spark, out)
-    files = output.unseen(delivered_files(spark, data_dir, "sales_csv", path), "file_id")
-    load = load_sales_files(files)
-    output.publish(
-        sales=append(load.sales),
-        loaded=append(load.accepted),
-        quarantine=append(load.rejected),
-        seen=remember(files, "file_id"),
-    )
+    arrivals = Arrivals(output, delivered_files(spark, data_dir, "sales_csv", path), "seen")
+    load = load_sales_files(arrivals.files)
+    tables = {"sales": load.sales, "loaded": load.accepted, "quarantine": load.rejected}
+    output.publish(**{name: arrivals.merge(name, rows) for name, rows in tables.items()}, **arrivals.loaded())
     return output.read("sales")
 
 
@@ -78,3 +71,19 @@ def sales_generate(
     sales = generate_sales(price_catalog(records), records.count() if count is None else count, seed)
     Output(spark, out).publish(sales=replace(with_header_names(sales), SALES_CSV))
     return sales
+
+
+def _publish_report(output: Output, sales: DataFrame, **more: Change) -> DataFrame:
+    totals = Breakdown(sales)
+    lines = checkpointed(summaries.report_lines(totals))
+    output.publish(
+        report=replace(summaries.report_text(lines, datetime.now(UTC)), FileFormat("text")),
+        products_by_revenue=replace(rankings.top_products_by_revenue(totals.products)),
+        products_by_quantity=replace(rankings.top_products_by_quantity(totals.products)),
+        months=replace(trends.monthly_trends(totals.days)),
+        years=replace(trends.yearly_growth(totals.days)),
+        categories=replace(rankings.category_performance(totals.categories)),
+        kpis=replace(summaries.sales_kpis(sales)),
+        **more,
+    )
+    return lines

@@ -1,4 +1,4 @@
-"""Jobs that learn from the sales, and publish how well they did beside their result."""
+"""Jobs that learn from the sales. Those that predict publish how well they did beside their result."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.sales.customers import customer_profiles, segment_centres, segment_customers
 from tillhouse.operators.sales.forecast import backtest_forecast, forecast_errors
+from tillhouse.operators.sales.pricing import price_elasticity
 from tillhouse.operators.sales.recommend import backtest_offers
 from tillhouse.plans.sales.reports import sales_valid_rows
 from tillhouse.session import checkpointed
@@ -34,3 +35,8 @@ def cross_sell_recommendations(
     output = Output(spark, out)
     output.publish(offers=replace(backtest.offers), hits=replace(backtest.hits))
     return output.read("offers")
+
+
+def category_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure in each category how the units per sale respond to a product's price."""
+    return price_elasticity(sales_valid_rows(spark, data_dir))

@@ -193,3 +193,14 @@ sizes AS (SELECT cohort, count(DISTINCT customer_id) AS cohort_size FROM members
 SELECT cohort, date_diff('month', first_date, sale_date) AS months_since, count(DISTINCT customer_id) AS customers,
     cohort_size, 100 * count(DISTINCT customer_id) / cohort_size AS retention_pct, sum(revenue) AS revenue
 FROM members JOIN sizes USING (cohort) GROUP BY cohort, months_since, cohort_size"""
+
+CATEGORY_PRICE_ELASTICITY = """
+WITH centred AS (
+    SELECT category, product, ln(unit_price) - avg(ln(unit_price)) OVER own AS x,
+        ln(quantity) - avg(ln(quantity)) OVER own AS y, min(unit_price) OVER own < max(unit_price) OVER own AS varies
+    FROM sale_records
+    WHERE revenue > 0 AND quantity > 0 AND unit_price > 0 AND category IS NOT NULL AND product IS NOT NULL
+    WINDOW own AS (PARTITION BY category, product))
+SELECT category, count(*) AS transactions, count(DISTINCT product) AS products,
+    CASE WHEN bool_or(varies) THEN sum(x * y) / sum(x * x) END AS elasticity
+FROM centred GROUP BY category"""

@@ -39,3 +39,8 @@ def payment_method_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_order_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match looked-up payments to stored orders, showing those with no order or several."""
     return match_payments(*read_tables(spark, data_dir, "shop_events", "shop_orders"))
+
+
+def payment_receipt_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every payment lookup with the receipt as it stood then, under the methods registered at the time."""
+    return payments.look_up_receipts(read_table(spark, data_dir, "shop_requests"))

@@ -71,6 +71,7 @@ def shop_order_replay(spark: SparkSession, data_dir: str, out: str | None = None
         carts=replace(trading.carts),
         checkouts=upsert(trading.checkouts, "seq"),
         seen=remember(events),
+        **output.late(seen=events),
     )
     return output.read("orders")
 
@@ -87,6 +88,7 @@ def shop_catalog_merge(spark: SparkSession, data_dir: str, out: str | None = Non
         products=replace(of_kind(entries, "product")),
         quarantine=append(refused(decided, "accepted")),
         seen=remember(decided),
+        **output.late(seen=decided),
     )
     return _published_catalog(output).select("kind", "entry_id", "name", "price", "stock", "category_id", "created_at")
 
@@ -113,7 +115,7 @@ def shop_platform_replay(spark: SparkSession, data_dir: str, out: str | None = N
     # Orders outlive their users, so the ids on them are not given out again either.
     last_id = output.notes.get("last_id") or highest_id("user_id", accounts, orders)
     people = serve_accounts(users, auth_events, last_id)
-    store = serve_store(output.get("catalog", catalog), shop_events, users, people.everyone)
+    store = serve_store(output.get("catalog", catalog), shop_events, people.everyone)
     journals = {"auth": people.journal, "shop": store.journal}
     output.publish(
         notes={"last_id": highest_id("user_id", people.everyone, at_least=last_id)},
@@ -123,6 +125,7 @@ def shop_platform_replay(spark: SparkSession, data_dir: str, out: str | None = N
         journal=append(stacked(*(rows.select(F.lit(name).alias("source"), "*") for name, rows in journals.items()))),
         seen_auth=remember(auth_events),
         seen_shop=remember(shop_events),
+        **output.late(seen_auth=auth_events, seen_shop=shop_events),
     )
     return output.read("journal")
 

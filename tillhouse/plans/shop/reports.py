@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.shop import orders
+from tillhouse.operators.shop.admin import admin_lists
 from tillhouse.operators.shop.bundles import frequent_bundles
 from tillhouse.operators.shop.catalog import storefront
 from tillhouse.sources.tables import read_table, read_tables
@@ -29,3 +30,8 @@ def customer_order_history(spark: SparkSession, data_dir: str, user_id: int | No
 def frequent_product_bundles(spark: SparkSession, data_dir: str, min_orders: int = 3, max_size: int = 4) -> DataFrame:
     """Find the sets of products that are often bought together."""
     return frequent_bundles(read_table(spark, data_dir, "shop_orders"), min_orders, max_size)
+
+
+def shop_admin_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all categories, orders and users for the administrator, each in the order of their creation."""
+    return admin_lists(*read_tables(spark, data_dir, "accounts", "shop_catalog", "shop_orders"))

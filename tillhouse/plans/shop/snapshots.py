@@ -16,6 +16,8 @@ from tillhouse.sources.delivered import delivered_files
 from tillhouse.sources.output import Change, Output, replace
 from tillhouse.sources.snapshot_import import (
     RECORD_KEY,
+    RECORDS,
+    exported_records,
     snapshot_records,
     typed_entries,
     typed_orders,
@@ -24,6 +26,10 @@ from tillhouse.sources.snapshot_import import (
 )
 from tillhouse.sources.tables import read_tables
 
+RESTORED_COLUMNS = """
+    section record_key outcome user_id name role active shipping_address failed_attempts locked_until description
+    price stock category_id status payment_reference items subtotal created_at updated_at""".split()
+
 
 def shop_catalog_import(
     spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None
@@ -31,12 +37,7 @@ def shop_catalog_import(
     """Restore typed ``categories`` and ``products`` from the stored snapshots."""
     files = delivered_files(spark, data_dir, "shop_state", path)
     entries = checkpointed(typed_entries(snapshot_records(files, "categories", "products")))
-    valid, section = having(entries, "ok"), F.col("section")
-    Output(spark, out).publish(
-        categories=replace(valid.where(section == "categories").drop("section", *PRODUCT_ONLY)),
-        products=replace(valid.where(section == "products").drop("section")),
-        quarantine=_quarantine(files, entries),
-    )
+    Output(spark, out).publish(**_catalog_tables(entries), quarantine=_quarantine(files, entries))
     pairs = F.transform(F.map_entries("metadata"), lambda entry: F.concat(entry.key, F.lit("="), or_empty(entry.value)))
     return entries.withColumn("metadata", F.array_join(pairs, ";")).drop("id")
 
@@ -78,5 +79,42 @@ def shop_state_export(
     return stacked(*(snapshot_export.record_index(output.read(name), name) for name in output.tables))
 
 
+def shop_state_load(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Restore typed ``users``, ``categories``, ``products`` and ``orders`` from the folder of an export.
+
+    A section that was never exported is empty. Returns one row per record, with its values if it is ``ok``.
+    """
+    export = Output(spark, source)
+    sections = [exported_records(spark, export.paths(name), name) for name in export.tables]
+    records = stacked(spark.createDataFrame([], RECORDS).limit(0), *sections)
+    users = typed_users(records).withColumn("user_id", F.col("id").try_cast("bigint")).drop("id")
+    orders = typed_orders(records, exported=True).withColumn("user_id", F.col("user_id").try_cast("bigint"))
+    users, entries, orders = (
+        checkpointed(typed.drop("file_id")) for typed in (users, typed_entries(records, exported=True), orders)
+    )
+    items = F.transform("items", lambda item: F.concat_ws(":", item.product_id, item.quantity))
+    everything = stacked(
+        users.withColumnRenamed("full_name", "name"), entries, orders.withColumn("items", F.array_join(items, ","))
+    )
+    unreadable = records.where(F.col("record").isNull()).withColumn("reason", F.lit("unreadable"))
+    refusals = refused(everything, "ok").select("section", "record_key", "reason")
+    readable_refusals = refusals.exceptAll(unreadable.select("section", "record_key", F.lit("invalid")))
+    Output(spark, out).publish(
+        users=replace(having(users, "ok").drop("section")),
+        **_catalog_tables(entries),
+        orders=replace(having(orders, "ok").drop("section")),
+        quarantine=replace(readable_refusals.unionByName(unreadable.select(*refusals.columns))),
+    )
+    return everything.select(*RESTORED_COLUMNS)
+
+
+def _catalog_tables(entries: DataFrame) -> dict[str, Change]:
+    valid, section = having(entries, "ok"), F.col("section")
+    return {
+        "categories": replace(valid.where(section == "categories").drop("section", *PRODUCT_ONLY)),
+        "products": replace(valid.where(section == "products").drop("section")),
+    }
+
+
 def _quarantine(files: DataFrame, records: DataFrame) -> Change:
     return replace(stacked(refused(records, "ok").select(*RECORD_KEY, "reason"), unreadable_snapshots(files)))

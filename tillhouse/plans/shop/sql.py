@@ -64,3 +64,17 @@ SELECT ids AS product_ids, size::BIGINT AS size, count(*) AS orders,
     count(*) / (SELECT count(*) FROM baskets) AS support
 FROM (SELECT ids, 2 AS size FROM twos UNION ALL SELECT ids, 3 FROM threes UNION ALL SELECT ids, 4 FROM fours)
 GROUP BY ids, size HAVING count(*) >= 3"""
+
+SHOP_ADMIN_LISTS = f"""
+WITH records AS (
+    SELECT 'categories' AS section, created_at, entry_id AS record_key, name AS label, description AS detail
+    FROM shop_catalog WHERE kind = 'category'
+    UNION ALL BY NAME
+    SELECT 'orders' AS section, created_at, order_id AS record_key, '#' || short_id AS label, summary AS detail,
+        status, subtotal
+    FROM ({CUSTOMER_ORDER_HISTORY}) JOIN (SELECT order_id, created_at FROM shop_orders) USING (order_id)
+    UNION ALL BY NAME
+    SELECT 'users' AS section, created_at, username AS record_key, full_name AS label, role AS detail FROM accounts)
+SELECT section, row_number() OVER (PARTITION BY section ORDER BY created_at NULLS LAST, record_key) AS position,
+    record_key, label, detail, status, subtotal
+FROM records"""

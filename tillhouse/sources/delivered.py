@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import TIME
-from tillhouse.operators.keyed import of_kind
-from tillhouse.session import shuffle_partitions
+from tillhouse.operators.keyed import delete_by_key, of_kind
+from tillhouse.session import saved, shuffle_partitions
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.output import Change, Output, append, replace
 from tillhouse.sources.tables import SCHEMAS, read_table, spread
 
 LARGE_FILE_BYTES = 2_000_000
 BYTE_ORDER_MARK = "\ufeff"
+FILE_KEY = ["file_id", "version"]
 
 
 def delivered_files(
@@ -46,6 +48,32 @@ def read_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     )
 
 
+class Arrivals:
+    """The delivered ``files`` that an output has not loaded yet, or has loaded with another content.
+
+    The rows of a file that has grown or changed take the place of its earlier rows, so none is lost or loaded twice.
+    """
+
+    def __init__(self, output: Output, delivered: DataFrame, seen: str) -> None:
+        self._output, self._seen, self._changed = output, seen, None
+        self.files = delivered.withColumn("version", F.xxhash64("content"))
+        if seen in output.tables:
+            fresh = saved(self.files.select(*FILE_KEY).join(output.read(seen), FILE_KEY, "left_anti").select("file_id"))
+            changed = fresh.join(output.read(seen), "file_id", "left_semi")
+            self.files = self.files.join(fresh, "file_id", "left_semi")
+            self._changed = None if changed.isEmpty() else changed
+
+    def merge(self, name: str, rows: DataFrame) -> Change:
+        """The change that adds the files' rows to a table, which is only rewritten if it has outdated ones."""
+        if self._changed is None:
+            return append(rows)
+        return replace(delete_by_key(self._output.read(name), self._changed, "file_id").unionByName(rows))
+
+    def loaded(self) -> dict[str, Change]:
+        """The change that records the files as loaded."""
+        return {self._seen: self.merge(self._seen, self.files.select(*FILE_KEY))}
+
+
 def split_files(files: DataFrame, split: Callable[[DataFrame], DataFrame], record_key: str) -> DataFrame:
     """Turn files into one row per record with ``split``, and share the records of large files out over all tasks."""
     is_large = F.octet_length("content") > LARGE_FILE_BYTES

@@ -150,6 +150,23 @@ class Output:
         lowest = rows.agg(F.min(key)).first()[0]
         return rows.join(self.read(seen).where(F.col(key) >= F.lit(lowest)), key, "left_anti")
 
+    def late(self, **arrivals: DataFrame) -> dict[str, Change]:
+        """The change that lists in ``late`` the new requests that come after later ones were applied.
+
+        Each argument is named after the table that has the ``seq`` of its log's earlier requests.
+        """
+        applied = {seen: self.read(seen).agg(F.max("seq")).scalar() for seen in arrivals if seen in self.tables}
+        overtaken = [
+            arrivals[seen].where(F.col("seq") < last).select("seq", F.lit(seen).alias("log"))
+            for seen, last in applied.items()
+        ]
+        reason = F.lit("applied_after_later_requests")
+        return {"late": append(stacked(*overtaken).distinct().withColumn("reason", reason))} if overtaken else {}
+
+    def start_over(self, notes: Mapping[str, Any]) -> None:
+        """Let the next release keep none of the present tables and notes, and begin with the given notes."""
+        self._release = {"number": self._release["number"], "tables": {}, "notes": dict(notes)}
+
     def publish(self, notes: Mapping[str, Any] | None = None, **changes: Change) -> None:
         """Write the changed tables side by side, then switch to all of them at once."""
         number = self._release["number"] + 1

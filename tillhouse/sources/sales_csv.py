@@ -14,6 +14,7 @@ from tillhouse.operators.keyed import lookup
 from tillhouse.operators.sales.totals import valid_sales
 from tillhouse.session import checkpointed
 from tillhouse.sources.delivered import split_files
+from tillhouse.sources.large_csv import read_csv_records
 from tillhouse.sources.output import LOSSLESS_CSV, FileFormat
 
 # Each column's name in the header, and the texts that stand for a missing value.
@@ -74,9 +75,18 @@ def load_sales_files(files: DataFrame) -> SalesLoad:
 
 
 def scan_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of any size that share one header, failing on the first malformed value."""
-    text = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST")
-    fields = text.select(*(_unless_marker(F.col(title)).alias(name) for name, title in HEADER.items()))
+    """Read one CSV file of any size in parallel, finding columns by name and failing on any malformed record."""
+    titles, records = read_csv_records(spark, path)
+    if missing := [title for title in HEADER.values() if title not in titles]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    record = F.col("record")
+    split = records.withColumn("values", F.explode(F.array(split_fields(record))))
+    is_malformed = (record.contains('"') & has_broken_quoting(record)) | (F.size("values") > len(titles))
+    complaint = F.raise_error(F.concat(F.lit("malformed record: "), F.left(record, F.lit(200))))
+    checked = split.where(F.when(is_malformed, complaint).otherwise(True))
+    fields = checked.select(
+        *(_unless_marker(F.get("values", titles.index(title))).alias(name) for name, title in HEADER.items())
+    )
 
     def typed(name: str) -> Column:
         field, value = F.col(name), READERS[name](F.col(name))

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_text import (
     as_boolean,
     as_integer,
+    fields,
     is_given,
     last_of_each_key,
+    nested_elements,
     parse,
     sorted_members,
     whole_object,
 )
-from tillhouse.functions.numbers import MONEY_TOTAL, line_total, or_zero, read_integer, read_money
+from tillhouse.functions.numbers import MONEY, MONEY_TOTAL, line_total, or_zero, read_integer, read_money
 from tillhouse.functions.text import or_empty, unless_empty
 from tillhouse.functions.times import read_iso_time
 from tillhouse.operators.accounts.signups import DEFAULT_ROLE, known_role
@@ -29,14 +31,13 @@ from tillhouse.session import checkpointed
 from tillhouse.sources.delivered import split_files
 
 RECORD_KEY = ["file_id", "section", "record_key"]
+RECORDS = "file_id bigint, section string, record_key string, record string"
 TIMES = ("created_at", "updated_at")
 
 ENTRY = """
-    id string, name string, description string, price string, stock string, category_id string, metadata string,
-    created_at string, updated_at string"""
-ORDER = """
-    id string, user_id string, items string, status string, payment_reference string,
+    id string, name string, description string, price string, stock string, category_id string,
     created_at string, updated_at string"""
+ORDER = "id string, user_id string, status string, payment_reference string, created_at string, updated_at string"
 ITEM = "product_id string, quantity variant"
 USER = """
     id string, username string, full_name string, role string, active variant, shipping_address string,
@@ -45,12 +46,12 @@ USER = """
 
 def snapshot_records(files: DataFrame, *sections: str) -> DataFrame:
     """The JSON ``record`` under each ``RECORD_KEY``. A missing section is empty; of a repeated key the last wins."""
-    document = parse(whole_object(F.col("content")), ", ".join(f"{section} string" for section in sections))
 
     def split(some: DataFrame) -> DataFrame:
-        parsed = some.select("file_id", F.inline(F.array(document)))
+        objects = some.select("file_id", whole_object(F.col("content")).alias("content"))
+        parsed = objects.select("file_id", F.inline(F.array(fields(F.col("content"), "", *sections))))
         texts = parsed.unpivot("file_id", list(sections), "section", "text")
-        members = texts.withColumn("members", sorted_members(F.col("text")))
+        members = texts.withColumn("members", sorted_members(F.col("text"), nested=True))
         return members.select("file_id", "section", F.inline(last_of_each_key(F.col("members")))).select(
             "file_id", "section", F.col("key").alias("record_key"), F.col("value").alias("record")
         )
@@ -65,7 +66,7 @@ def exported_records(spark: SparkSession, paths: list[str], section: str) -> Dat
         F.lit(0).cast("bigint").alias("file_id"),
         F.lit(section).alias("section"),
         F.get_json_object("value", key).alias("record_key"),
-        F.col("value").alias("record"),
+        whole_object(F.col("value")).alias("record"),
     )
 
 
@@ -75,14 +76,17 @@ def unreadable_snapshots(files: DataFrame) -> DataFrame:
     return unreadable.select("file_id", F.lit("unreadable_file").alias("reason"))
 
 
-def typed_entries(records: DataFrame) -> DataFrame:
-    """Categories and products, each ``ok`` or ``invalid``. A product's category need not exist."""
+def typed_entries(records: DataFrame, exported: bool = False) -> DataFrame:
+    """Categories and products, each ``ok`` or ``invalid``. A product's category need not exist.
+
+    Numbers that this library has ``exported`` were not typed by anyone, and may be of any size.
+    """
     is_product = F.col("section") == "products"
     details = F.coalesce(last_of_each_key(F.col("metadata")), F.array())
-    entries = _fields(records, ENTRY, "categories", "products").withColumns(
+    entries = _fields(records, ["categories", "products"], ENTRY, "metadata").withColumns(
         {
-            "price": read_money("price"),
-            "stock": read_integer("stock"),
+            "price": _price(exported),
+            "stock": F.col("stock").try_cast("bigint") if exported else read_integer("stock"),
             "metadata": sorted_members(F.col("metadata")),
             **{name: read_iso_time(F.col(name)) for name in TIMES},
         }
@@ -99,18 +103,18 @@ def typed_entries(records: DataFrame) -> DataFrame:
     return _labelled(entries, F.when(is_valid, "ok").otherwise("invalid"), values)
 
 
-def typed_orders(records: DataFrame) -> DataFrame:
+def typed_orders(records: DataFrame, exported: bool = False) -> DataFrame:
     """Orders priced anew from their snapshot's products: ``ok``, ``invalid``, ``missing_product`` or ``bad_status``."""
 
     def typed_item(item: Column) -> Column:
         return F.struct(item.product_id.alias("product_id"), as_integer(item.quantity).alias("quantity"))
 
     records = checkpointed(records.where(F.col("section").isin("orders", "products")))
-    items = F.transform(F.transform(parse("items", "array<string>"), lambda text: parse(text, ITEM)), typed_item)
+    items = F.transform(F.transform(nested_elements(F.col("items")), lambda text: parse(text, ITEM)), typed_item)
     times = {name: read_iso_time(F.col(name)) for name in TIMES}
-    orders = _fields(records, ORDER, "orders").withColumns({"items": items, **times})
-    prices = _fields(records, "price string", "products").select(
-        "file_id", F.col("record_key").alias("product_id"), read_money("price").alias("price")
+    orders = _fields(records, ["orders"], ORDER, "items").withColumns({"items": items, **times})
+    prices = _fields(records, ["products"], "price string").select(
+        "file_id", F.col("record_key").alias("product_id"), _price(exported).alias("price")
     )
     lines = lookup(orders.select(*RECORD_KEY, F.inline("items")), prices, ["file_id", "product_id"])
     totals = lines.groupBy(*RECORD_KEY).agg(
@@ -135,7 +139,7 @@ def typed_orders(records: DataFrame) -> DataFrame:
 def typed_users(records: DataFrame) -> DataFrame:
     """Users with defaults filled in, each ``ok`` or ``invalid``. Only customers have a shipping address."""
     active, failures, lock = F.col("active"), F.col("failed_attempts"), unless_empty("locked_until")
-    users = _fields(records, USER, "users").withColumns(
+    users = _fields(records, ["users"], USER).withColumns(
         {"role": known_role(F.col("role")), "lock_end": read_iso_time(lock)}
     )
     is_mistyped = (
@@ -154,10 +158,14 @@ def typed_users(records: DataFrame) -> DataFrame:
     return _labelled(users, F.when(is_valid, "ok").otherwise("invalid"), values)
 
 
-def _fields(records: DataFrame, schema: str, *sections: str) -> DataFrame:
+def _fields(records: DataFrame, sections: list[str], schema: str, *nested: str) -> DataFrame:
     """The records of some sections with one column per field. A generator parses each record just once."""
     chosen = records.where(F.col("section").isin(*sections))
-    return chosen.select(*RECORD_KEY, F.inline_outer(F.array(parse("record", schema))))
+    return chosen.select(*RECORD_KEY, F.inline_outer(F.array(fields(F.col("record"), schema, *nested))))
+
+
+def _price(exported: bool) -> Column:
+    return F.col("price").try_cast(MONEY) if exported else read_money("price")
 
 
 def _all_known(*names: str) -> Column:

@@ -1,6 +1,6 @@
 """The input tables: their schemas, and how to find them in a data folder.
 
-Five of them are logs of requests. A log's ``seq`` gives the order of the calls, and rows with
+Six of them are logs of requests. A log's ``seq`` gives the order of the calls, and rows with
 equal ``seq`` are copies. ``ts`` may tie or step back, so it never decides the order.
 """
 
@@ -15,6 +15,8 @@ STORED_AT = datetime(2025, 1, 1)
 
 LOG = "seq bigint, ts timestamp_ntz, kind string"
 
+FILE_VERSION = ["path", "length", "modificationTime"]
+
 SCHEMAS = {
     "sale_records": """
         sale_id string, sale_date date, product string, category string, quantity bigint,
@@ -54,6 +56,11 @@ SCHEMAS = {
         {LOG}, user_id bigint, product_id string, quantity bigint, method string, reference string,
         code_ok boolean, transaction_id string, delivered boolean, category_id string, name string,
         price decimal(18,2), initial_status string, confirm_rule string""",
+    "shop_requests": f"""
+        {LOG}, session_token bigint, username string, role string, password_ok boolean, reset_token bigint,
+        product_id string, quantity bigint, method string, reference string, code_ok boolean,
+        transaction_id string, delivered boolean, category_id string, name string, price decimal(18,2),
+        initial_status string, confirm_rule string""",
 }
 
 
@@ -67,6 +74,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    """The same table as a stream of its files. The path is a pattern, since a plain one would have to be a folder."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a new file whose time is a week behind that of the newest.
+    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``FILE_VERSION`` of each of a table's files. Their content is not read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir}/{name}.parquet")
+    return listed.select(*FILE_VERSION)
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share out a table kept in fewer files than there are cores, ahead of heavy work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

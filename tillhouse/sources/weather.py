@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_text import as_integer, as_number, is_given, parse, whole_object
+from tillhouse.functions.json_text import as_integer, as_number, fields, is_given, nested_elements, parse, whole_object
 from tillhouse.functions.text import title_case
 from tillhouse.operators.keyed import blank_unless
 
-RESPONSE = "cod variant, name string, sys string, main string, weather string"
 FOUND = 200
 
 
 def weather_readings(files: DataFrame) -> DataFrame:
     """One row per response: ``ok`` with a reading, or ``malformed``, ``not_found`` or ``incomplete``."""
-    responses = files.select("file_id", F.inline_outer(F.array(parse(whole_object(F.col("content")), RESPONSE))))
+    objects = files.select("file_id", whole_object(F.col("content")).alias("content"))
+    response = fields(F.col("content"), "cod variant, name string", "sys", "main", "weather")
+    responses = objects.select("file_id", F.inline_outer(F.array(response)))
     measured = responses.withColumn("main", parse("main", "temp variant, humidity variant"))
-    first_condition = F.get(parse("weather", "array<string>"), 0)
+    first_condition = F.get(nested_elements(F.col("weather")), 0)
     reading = {
         "city": F.col("name"),
         "country": parse("sys", "country string").country,

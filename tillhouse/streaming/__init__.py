@@ -1,10 +1,10 @@
 """Structured Streaming jobs.
 
 Each has two entry points. One takes any streaming DataFrame and returns a writer that is ready to
-start. The other, named ``stream_...``, feeds a stored table through that writer in several batches
-and returns the final result.
+start. The other, named ``stream_...``, feeds the new files of a stored table through that writer and
+returns the result so far.
 
-Running totals, seen requests and reset tokens live in Spark's state store. Stock, locks and receipts
+Running totals and seen requests live in Spark's state store. Stock, locks, reset tokens and receipts
 live in published tables instead: the state store gives each key to one task, whereas the batch
 operators split a busy one. No state expires.
 """

@@ -1,30 +1,32 @@
-"""Playing a stored table into a stream, and publishing a stream's batches exactly once."""
+"""Streaming a stored table, and publishing a stream's batches exactly once.
+
+Every run takes in the table's files that are new or have changed, which the published table ``files`` tells apart.
+"""
 
 from __future__ import annotations
 
-import threading
+import logging
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillhouse.operators.keyed import BEFORE_LOG
 from tillhouse.session import checkpointed
-from tillhouse.sources.folders import Folder
-from tillhouse.sources.output import Change, Output
-
-PENDING, INBOX, CHECKPOINT = "feed/pending", "feed/inbox", "_checkpoint"
+from tillhouse.sources.output import Change, Output, replace
+from tillhouse.sources.tables import FILE_VERSION, SCHEMAS, read_stream, table_files
 
-MIN_BATCHES = 3
-MAX_BATCH_ROWS = 20_000_000
-MIN_STATE_PARTITIONS = 4
+log = logging.getLogger(__name__)
 
-# Fewer rows than this are not worth a file or a state partition of their own.
-ROWS_PER_TASK = 50_000
+BATCHES = 3
+INBOX = "feed/inbox"
+LAST_SEQ = 2**63 - 1
 
-_starting = threading.Lock()
+StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
 def publishing(
@@ -45,60 +47,64 @@ def publishing(
             batch.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish)
-    return writer.option("checkpointLocation", output.folder.path(CHECKPOINT))
+    return writer.option("checkpointLocation", output.folder.path(output.notes.get("checkpoint", "_checkpoint")))
 
 
-def play(table: DataFrame, output: Output, job: Callable[[DataFrame], DataStreamWriter], in_order: bool) -> None:
-    """Run a streaming job over a table, delivered to an inbox in batches; ``in_order`` means by rising ``seq``.
+def follow_table(output: Output, data_dir: str, name: str, job: StreamJob, batches: int = BATCHES) -> None:
+    """Run a job over a table's own files, in up to ``batches`` batches of whole files.
 
-    The stream stops after each delivery and resumes from its checkpoint for the next, so it never
-    sees half of one. Playing the same table to the same output again carries on with what is left.
+    Spark knows a file by its path and cannot take its rows back. So if a file has been rewritten, the stream
+    starts again from the table as it is now. It also does if a file is gone from a table without ``seq``, as its
+    rows may have moved to another file and would count twice.
     """
-    total = table.count()
-    for _ in _deliveries(table, total, output.folder, in_order):
-        writer = job(output.spark.readStream.schema(table.schema).parquet(output.folder.path(INBOX)))
-        with _partitions_for(output.spark, total):
-            query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-
-
-@contextmanager
-def _partitions_for(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Let a stream that starts now take no more partitions than its table can fill.
-
-    Spark never merges state partitions, and each writes files in every batch. A stream copies the
-    session's settings as it starts, so they are restored at once.
+    files = table_files(output.spark, data_dir, name)
+    stream = read_stream(output.spark, data_dir, name, max(1, ceil(len(files.inputFiles()) / batches)))
+    if "files" in output.tables:
+        outdated = output.read("files").join(files, FILE_VERSION, "left_anti")
+        if not (outdated.join(files, "path", "left_semi") if "seq" in stream.columns else outdated).isEmpty():
+            log.warning("Files of %s have been rewritten; %s is built anew", name, output.folder.root)
+            output.start_over({"checkpoint": f"_checkpoint-{uuid.uuid4().hex}"})
+    output.publish(files=replace(files))
+    job(stream).trigger(availableNow=True).start().awaitTermination()
+
+
+def play_in_order(
+    output: Output,
+    data_dir: str,
+    name: str,
+    select: Callable[[DataFrame], DataFrame],
+    job: StreamJob,
+    batches: int = BATCHES,
+) -> None:
+    """Run a job over what ``select`` leaves of a log's new and changed files, in batches of rising ``seq``.
+
+    Files are not in that order, so the selected rows are written out by ranges of ``seq``, without a shuffle.
+    The stream is stopped while a range is moved to its inbox, so it never sees half of one on any file system.
     """
-    setting = "spark.sql.shuffle.partitions"
-    with _starting:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, min(int(usual), max(MIN_STATE_PARTITIONS, rows // ROWS_PER_TASK)))
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, usual)
-
-
-def _deliveries(table: DataFrame, total: int, folder: Folder, in_order: bool) -> Iterator[None]:
-    """Write the table's ``total`` rows as files once, then move one batch of them to the inbox per step."""
-    batches = max(MIN_BATCHES, ceil(total / MAX_BATCH_ROWS))
-    if staged := [folder.path(name) for name in (PENDING, INBOX) if folder.exists(name)]:
-        if table.sparkSession.read.schema(table.schema).parquet(*staged).count() != total:
-            raise ValueError(f"{folder.root} is playing a different table; give a growing source to the job's writer")
-    else:
-        cores = table.sparkSession.sparkContext.defaultParallelism
-        file_count = batches * min(cores, total // batches // ROWS_PER_TASK + 1)
-        draft = f"feed/draft-{uuid.uuid4().hex}"
-        if in_order:
-            table.repartitionByRange(file_count, "seq").write.parquet(folder.path(draft))
-        else:
-            table.write.option("maxRecordsPerFile", ceil(total / file_count)).parquet(folder.path(draft))
-        folder.move(draft, PENDING)
-
-    # Spark's file names start with ``part-<partition>``.
-    pending = sorted(folder.names(PENDING), key=lambda name: int(name.split("-")[1]))
-    batch_files = max(1, round((len(pending) + len(folder.names(INBOX))) / batches))
-    for start in range(0, max(len(pending), 1), batch_files):
-        for name in pending[start : start + batch_files]:
-            folder.move(f"{PENDING}/{name}", f"{INBOX}/{name}")
-        yield
+    spark, folder = output.spark, output.folder
+    files = table_files(spark, data_dir, name)
+    fresh = files.join(output.get("files", files.limit(0)), FILE_VERSION, "left_anti")
+    schema = select(spark.createDataFrame([], SCHEMAS[name])).schema
+
+    def run() -> None:
+        stream = spark.readStream.schema(schema).parquet(folder.path(f"{INBOX}/*"))
+        job(stream).trigger(availableNow=True).start().awaitTermination()
+
+    def deliver_pending() -> None:
+        for batch in filter(folder.exists, output.notes.get("pending", [])):
+            folder.move(batch, f"{INBOX}/{uuid.uuid4().hex}")
+            run()
+
+    if folder.exists(INBOX):
+        run()
+    deliver_pending()
+    # Spark itself keeps the list of a table's files on the machine that submits the job.
+    if paths := [row.path for row in fresh.select("path").collect()]:
+        rows = select(spark.read.schema(SCHEMAS[name]).parquet(*paths))
+        cuts = rows.agg(F.percentile_approx("seq", [step / batches for step in range(1, batches + 1)])).first()[0]
+        bounds = [BEFORE_LOG, *sorted(set((cuts or [])[:-1])), LAST_SEQ]
+        ranges = {f"feed/{uuid.uuid4().hex}": span for span in pairwise(bounds)}
+        for batch, (after, last) in ranges.items():
+            rows.where((F.col("seq") > after) & (F.col("seq") <= last)).write.parquet(folder.path(batch))
+        output.publish(notes={"pending": list(ranges)}, files=replace(files))
+        deliver_pending()

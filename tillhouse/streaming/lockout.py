@@ -1,73 +1,58 @@
 """Live lockout alerts.
 
-A password reset names only its token, so reset tokens are followed first, in the state store. The
-accepted resets then join the logins and unlocks of their account.
+A password reset names only its token, so each batch decides its reset tokens first. The accepted resets
+then join the logins and unlocks of their account.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.functions.times import to_micros
 from tillhouse.operators.accounts import logins
 from tillhouse.operators.accounts.permissions import named_accounts
-from tillhouse.operators.accounts.tokens import RESET_LIFETIME
+from tillhouse.operators.accounts.tokens import audit_resets
 from tillhouse.operators.keyed import having, lookup, of_kind, stacked
 from tillhouse.operators.ordering.replay import Rule
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, append, upsert
-from tillhouse.sources.tables import read_tables
-from tillhouse.streaming.feed import play, publishing
-from tillhouse.streaming.state import LATE, follow, resume
+from tillhouse.sources.tables import read_table
+from tillhouse.streaming.feed import BATCHES, play_in_order, publishing
+from tillhouse.streaming.state import Resumed, resume
 
-LIFETIME_MICROS = RESET_LIFETIME // timedelta(microseconds=1)
-
-
-def _redeem(username: str | None, deadline: int | None, used: bool, kind: str, asked_for: str | None, at: int) -> tuple:
-    """A token's first request names its user and starts its lifetime; its first timely use spends it."""
-    if kind == "reset_request" and deadline is None:
-        return "issued", asked_for, at + LIFETIME_MICROS, False
-    if kind == "reset_use" and deadline is not None and at <= deadline and not used:
-        return "accepted", username, deadline, True
-    return "ignored", username, deadline, used
-
-
-RESET_TOKENS = Rule(
-    key="token_id",
-    state={"username": "string", "deadline": "bigint", "used": "boolean"},
-    inputs=("kind", "asked_for", "at"),
-    step=_redeem,
-    initial=(None, None, False),
-)
+TOKEN_KINDS = ("reset_request", "reset_use")
 
 
 def lockout_writer(
     events: DataFrame, accounts: DataFrame, output: Output, rule: Rule = logins.lockout_rule()
 ) -> DataStreamWriter:
-    """Append to ``alerts`` each login that locks an account. Counts go to ``locks``, late events to ``late``."""
-    token_events = of_kind(events, "reset_request", "reset_use").dropna(subset="token_id").select(
-        "token_id", "seq", "kind", F.col("username").alias("asked_for"), to_micros(F.col("ts")).alias("at")
-    )
-    attempts = of_kind(events, "login", "unlock").select("seq", "ts", "kind", "username", "password_ok", "actor_id")
+    """Append to ``alerts`` each login that locks an account.
+
+    Counts go to ``locks``, each reset token's first request and whether it is spent to ``tokens``, and late
+    events to ``late``.
+    """
     stored = accounts.select("username", "user_id", "active", *logins.LOCK_STATE)
 
     def changes(arrived: DataFrame) -> dict[str, Change]:
-        by_account = logins.lock_events(arrived, having(arrived, "accepted"), accounts)
-        batch = resume(by_account, "username", stored, output, "locks")
+        token_events = of_kind(arrived, *TOKEN_KINDS).dropna(subset="token_id")
+        no_tokens = token_events.limit(0).select("token_id", "seq", "ts", "username", F.lit(False).alias("spent"))
+        tokens = resume(token_events, "token_id", no_tokens, output, "tokens")
+        resets = checkpointed(_accepted_resets(tokens, accounts))
+        batch = resume(logins.lock_events(arrived, resets, accounts), "username", stored, output, "locks")
         decided = checkpointed(logins.apply_lockout(batch.timely, batch.state, rule))
         owners = named_accounts(batch.state, "active")
         alerts = lookup(having(decided, "locked_out"), owners, "username")
         return {
             "alerts": append(alerts.select("seq", "user_id", "username", "locked_until")),
             "locks": upsert(logins.closing_locks(decided).join(owners, "username"), "username"),
-            "late": append(stacked(batch.late, having(arrived, LATE)).select("seq", "kind", "username", "token_id")),
+            "tokens": upsert(_next_tokens(tokens, resets), "token_id"),
+            "late": append(stacked(batch.late, tokens.late).select("seq", "kind", "username", "token_id")),
         }
 
-    return publishing(stacked(attempts, follow(token_events, RESET_TOKENS)), output, changes)
+    return publishing(_lockout_events(events), output, changes)
 
 
 def stream_login_lockout(
@@ -76,9 +61,34 @@ def stream_login_lockout(
     out: str | None = None,
     max_failures: int = logins.MAX_FAILURES,
     lock_minutes: int = logins.LOCK_MINUTES,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Raise an alert whenever repeated login failures lock an account."""
     output, rule = Output(spark, out), logins.lockout_rule(max_failures, lock_minutes)
-    events, accounts = read_tables(spark, data_dir, "auth_events", "accounts")
-    play(events, output, lambda stream: lockout_writer(stream, accounts, output, rule), in_order=True)
+    job = partial(lockout_writer, accounts=read_table(spark, data_dir, "accounts"), output=output, rule=rule)
+    play_in_order(output, data_dir, "auth_events", _lockout_events, job, batches)
     return output.read("alerts")
+
+
+def _lockout_events(events: DataFrame) -> DataFrame:
+    fields = ["seq", "ts", "kind", "username", "password_ok", "actor_id", "token_id"]
+    return of_kind(events, "login", "unlock", *TOKEN_KINDS).select(*fields)
+
+
+def _with_first_requests(tokens: Resumed) -> DataFrame:
+    return stacked(tokens.timely, tokens.state.dropna(subset="seq").withColumn("kind", F.lit("reset_request")))
+
+
+def _accepted_resets(tokens: Resumed, accounts: DataFrame) -> DataFrame:
+    accepted = having(audit_resets(_with_first_requests(tokens), accounts), "accepted")
+    return accepted.join(tokens.state.where("spent"), "token_id", "left_anti")
+
+
+def _next_tokens(tokens: Resumed, resets: DataFrame) -> DataFrame:
+    history = stacked(_with_first_requests(tokens), resets.select("token_id", F.lit(True).alias("spent")))
+    summed_up = history.groupBy("token_id").agg(
+        F.min(F.when(F.col("kind") == "reset_request", F.struct("seq", "ts", "username"))).alias("first"),
+        F.bool_or("spent").eqNullSafe(True).alias("spent"),
+        F.max("seq").alias("last_seq"),
+    )
+    return summed_up.select("token_id", "first.*", "spent", "last_seq").join(tokens.timely, "token_id", "left_semi")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,8 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.operators.keyed import last_per_key
 from tillhouse.operators.shop.payments import BUILT_IN_METHODS, final_receipts, opened_receipts, settle_payments
 from tillhouse.sources.output import Change, Output, append, upsert
-from tillhouse.sources.tables import read_table
-from tillhouse.streaming.feed import play, publishing
+from tillhouse.streaming.feed import BATCHES, play_in_order, publishing
 from tillhouse.streaming.state import resume
 
 EVENT_FIELDS = ["seq", "ts", "kind", "user_id", "method", "reference", "code_ok", "transaction_id", "delivered"]
@@ -18,8 +19,6 @@ EVENT_FIELDS = ["seq", "ts", "kind", "user_id", "method", "reference", "code_ok"
 
 def settlement_writer(events: DataFrame, output: Output) -> DataStreamWriter:
     """Upsert into ``receipts`` the latest receipt of each reference in a batch. Late events go to ``late``."""
-    opens = (F.col("kind") == "checkout") & F.col("method").isin(*BUILT_IN_METHODS)
-    requests = events.where(opens | (F.col("kind") == "confirm")).dropna(subset="reference").select(*EVENT_FIELDS)
 
     def changes(arrived: DataFrame) -> dict[str, Change]:
         no_receipts = opened_receipts(arrived).limit(0)
@@ -29,12 +28,18 @@ def settlement_writer(events: DataFrame, output: Output) -> DataStreamWriter:
         progress = batch.timely.groupBy("reference").agg(F.max("seq").alias("last_seq"))
         return {"receipts": upsert(latest.join(progress, "reference"), "reference"), "late": append(batch.late)}
 
-    return publishing(requests, output, changes)
+    return publishing(_payment_events(events), output, changes)
 
 
-def stream_payment_settlement(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_payment_settlement(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep receipt and order statuses current as checkouts and confirmations arrive."""
     output = Output(spark, out)
-    events = read_table(spark, data_dir, "shop_events")
-    play(events, output, lambda stream: settlement_writer(stream, output), in_order=True)
+    play_in_order(output, data_dir, "shop_events", _payment_events, partial(settlement_writer, output=output), batches)
     return output.read("receipts").select("reference", "method", "status", "order_status", "attempts", "failures")
+
+
+def _payment_events(events: DataFrame) -> DataFrame:
+    opens = (F.col("kind") == "checkout") & F.col("method").isin(*BUILT_IN_METHODS)
+    return events.where(opens | (F.col("kind") == "confirm")).dropna(subset="reference").select(*EVENT_FIELDS)

@@ -6,54 +6,15 @@ Batches must arrive by rising ``seq``, in any order within each. An event at or
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.keyed import last_per_key, lookup, stacked
-from tillhouse.operators.ordering.replay import Rule
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Output
 
-LATE = "late"
-
-
-def follow(events: DataFrame, rule: Rule) -> DataFrame:
-    """Add each event's ``outcome`` and the state after it, keeping that state in Spark's state store.
-
-    A task holds one key's share of one batch at a time, so limit the batch size at the source.
-    """
-    columns = [*events.columns, "outcome", *rule.state]
-    seq_index, *input_indexes = (columns.index(name) for name in ("seq", *rule.inputs))
-    step, initial = rule.step, rule.initial
-
-    def decide_key(key: tuple, frames: Iterator[pd.DataFrame], memory: GroupState) -> Iterator[pd.DataFrame]:
-        last_seq, *state = memory.get if memory.exists else (None, *initial)
-        rows = [row for frame in frames for row in frame.to_numpy(object).tolist()]
-        rows.sort(key=lambda row: row[seq_index])
-        for row in rows:
-            outcome = LATE
-            if last_seq is None or row[seq_index] > last_seq:
-                last_seq = row[seq_index]
-                outcome, *state = step(*state, *(row[index] for index in input_indexes))
-            row += (outcome, *state)
-        memory.update((last_seq, *state))
-        yield pd.DataFrame(rows, columns=columns, dtype=object)
-
-    added = StructType.fromDDL(f"outcome string, {rule.state_schema}")
-    return events.groupBy(rule.key).applyInPandasWithState(
-        decide_key,
-        StructType(events.schema.fields + added.fields),
-        f"last_seq bigint, {rule.state_schema}",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
 
 @dataclass(frozen=True)
 class Resumed:

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.inventory.forms import stock_forms
+from tillhouse.operators.inventory import forms as form_rules
 from tillhouse.operators.inventory.reports import REORDER_THRESHOLD
 from tillhouse.operators.inventory.stock import running_stock, stock_records
-from tillhouse.operators.keyed import having, lookup
+from tillhouse.operators.keyed import having, lookup, of_kind
 from tillhouse.operators.ordering.replay import replay
 from tillhouse.operators.shop.catalog import opening_stock
-from tillhouse.operators.shop.stock import RESERVATION, reservation_columns, stock_requests
+from tillhouse.operators.shop.stock import RESERVATION, STOCK_KINDS, reservation_columns, stock_requests
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, append, upsert
-from tillhouse.sources.tables import read_tables
-from tillhouse.streaming.feed import play, publishing
+from tillhouse.sources.tables import read_table
+from tillhouse.streaming.feed import BATCHES, play_in_order, publishing
 from tillhouse.streaming.state import resume
 
 
@@ -37,11 +39,13 @@ def reservation_writer(events: DataFrame, catalog: DataFrame, output: Output) ->
     return publishing(stock_requests(events), output, changes)
 
 
-def stream_stock_reservation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_stock_reservation(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Accept or refuse cart additions live, against each product's remaining stock."""
     output = Output(spark, out)
-    events, catalog = read_tables(spark, data_dir, "shop_events", "shop_catalog")
-    play(events, output, lambda stream: reservation_writer(stream, catalog, output), in_order=True)
+    job = partial(reservation_writer, catalog=read_table(spark, data_dir, "shop_catalog"), output=output)
+    play_in_order(output, data_dir, "shop_events", _stock_events, job, batches)
     return output.read("decisions")
 
 
@@ -62,19 +66,32 @@ def low_stock_writer(
             "late": append(batch.late),
         }
 
-    return publishing(having(stock_forms(forms), "ok"), output, changes)
+    return publishing(having(form_rules.stock_forms(forms), "ok"), output, changes)
 
 
 def stream_low_stock_alerts(
-    spark: SparkSession, data_dir: str, out: str | None = None, threshold: int = REORDER_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    threshold: int = REORDER_THRESHOLD,
+    batches: int = BATCHES,
 ) -> DataFrame:
     """Raise an alert whenever a product's stock falls to the reorder threshold."""
     output = Output(spark, out)
-    forms, products = read_tables(spark, data_dir, "inventory_forms", "inventory_products")
-    play(forms, output, lambda stream: low_stock_writer(stream, products, output, threshold), in_order=True)
+    products = read_table(spark, data_dir, "inventory_products")
+    job = partial(low_stock_writer, products=products, output=output, threshold=threshold)
+    play_in_order(output, data_dir, "inventory_forms", _movement_forms, job, batches)
     return output.read("alerts")
 
 
+def _stock_events(events: DataFrame) -> DataFrame:
+    return of_kind(events, *STOCK_KINDS).select("seq", "kind", "user_id", "product_id", "quantity")
+
+
+def _movement_forms(forms: DataFrame) -> DataFrame:
+    return of_kind(forms, *form_rules.STOCK_KINDS).select("seq", "ts", "kind", "product_id", "quantity", "unit_price")
+
+
 def _last_level(decided: DataFrame, level: str) -> Change:
     last = decided.groupBy("product_id").agg(F.max("seq").alias("last_seq"), F.max_by(level, "seq").alias(level))
     return upsert(last, "product_id")

@@ -14,8 +14,8 @@ from tillhouse.operators.sales.totals import valid_sales
 from tillhouse.operators.sales.trends import monthly_summary
 from tillhouse.sources.expense_csv import FIELDS, LEDGER_CSV
 from tillhouse.sources.output import Change, Output, append, replace, upsert
-from tillhouse.sources.tables import read_table, read_tables
-from tillhouse.streaming.feed import play, publishing
+from tillhouse.sources.tables import read_table
+from tillhouse.streaming.feed import BATCHES, follow_table, publishing
 
 
 def monthly_sales_writer(records: DataFrame, output: Output) -> DataStreamWriter:
@@ -24,11 +24,12 @@ def monthly_sales_writer(records: DataFrame, output: Output) -> DataStreamWriter
     return publishing(summary, output, lambda months: {"months": upsert(months, "year_month")}, "update")
 
 
-def stream_monthly_sales(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_monthly_sales(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the monthly sales summary current, correcting old months for late sales."""
     output = Output(spark, out)
-    records = read_table(spark, data_dir, "sale_records")
-    play(records, output, lambda stream: monthly_sales_writer(stream, output), in_order=False)
+    follow_table(output, data_dir, "sale_records", lambda stream: monthly_sales_writer(stream, output), batches)
     return output.read("months")
 
 
@@ -43,11 +44,13 @@ def view_counts_writer(requests: DataFrame, posts: DataFrame, output: Output) ->
     return publishing(hit_counts(requests), output, changes, "update")
 
 
-def stream_view_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_view_counts(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Keep the posts' view counters current, counting a request once however much later its copy arrives."""
     output = Output(spark, out)
-    requests, posts = read_tables(spark, data_dir, "blog_requests", "blog_posts")
-    play(requests, output, lambda stream: view_counts_writer(stream, posts, output), in_order=False)
+    posts = read_table(spark, data_dir, "blog_posts")
+    follow_table(output, data_dir, "blog_requests", lambda stream: view_counts_writer(stream, posts, output), batches)
     return output.read("counters")
 
 
@@ -63,9 +66,10 @@ def expense_ledger_writer(entries: DataFrame, output: Output) -> DataStreamWrite
     return publishing(entered_expenses(entries), output, changes)
 
 
-def stream_expense_ledger(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_expense_ledger(
+    spark: SparkSession, data_dir: str, out: str | None = None, batches: int = BATCHES
+) -> DataFrame:
     """Append expenses to the ledger as they are entered, and keep the monthly totals current."""
     output = Output(spark, out)
-    entries = read_table(spark, data_dir, "console_entries")
-    play(entries, output, lambda stream: expense_ledger_writer(stream, output), in_order=False)
+    follow_table(output, data_dir, "console_entries", lambda stream: expense_ledger_writer(stream, output), batches)
     return output.read("months")
