@@ -13,6 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The size of the filter in ``prefiltered``: at most 2^19 rows of 64 bits each.
 FILTER_BITS = 1 << 25
 
+# A sample first draws this many times the rows that it needs, since some will be copies.
+OVERSAMPLING = 4
+
 
 def words(text: Column) -> Column:
     """The words of a text; none if it is null."""
@@ -61,6 +64,20 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), (word == F.col(word_name)) & (F.bit_get(bits_name, bit) == 1), "left_semi")
 
 
+def uniform(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on the given values."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
+
+
+def hash_sample(rows: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` distinct rows, the same ones however the table is laid out.
+
+    Only a few times that many leave their task. A plain top-k would send ``size`` rows from every task to one.
+    """
+    draw = uniform(*rows.columns)
+    return rows.where(draw * rows.count() < OVERSAMPLING * size).distinct().orderBy(draw).limit(size)
+
+
 def single_bit(position: Column) -> Column:
     """The 64-bit number in which only the bit ``position`` modulo 64 is set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import batch_function
-from tillhouse.llm.columns import or_empty, with_fields
+from tillhouse.llm.columns import OVERSAMPLING, or_empty, uniform, with_fields
+from tillhouse.session import checkpointed
 
 UNDETERMINED = "und"
 
@@ -32,22 +33,24 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """Build one dictionary for each ``lang`` from the ``text`` of its examples.
 
-    Every example offers one passage, from a place that its hash picks, and each language takes the
-    ``passages`` distinct ones with the smallest hashes. The model thus holds at most ``passages *
-    passage_chars`` characters for each of at most ``max_languages`` languages; more languages are an error.
-    Examples without a language or a letter are ignored, copies count once, and no examples give no dictionaries.
+    Every example offers one passage, from a place that its hash picks, and each language takes up to
+    ``passages`` distinct ones, again by their hashes. The model thus holds at most ``passages * passage_chars``
+    characters for each of at most ``max_languages`` languages; more languages are an error. Examples without a
+    language or a letter are ignored, copies count once, and no examples give no dictionaries.
     """
+    sizes = checkpointed(examples.groupBy("lang").count().dropna())
+    if sizes.count() > max_languages:
+        raise ValueError(f"the examples name more than {max_languages} languages")
     text = F.col("text")
+    counted = examples.select("lang", "text").join(F.broadcast(sizes), "lang")
+    likely = counted.where((uniform(text) * F.col("count") < OVERSAMPLING * passages) & text.rlike(r"\p{L}"))
     place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - passage_chars, F.lit(0)) + 1).cast("int")
-    usable = examples.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
-    offered = usable.select("lang", F.substring(text, place + 1, passage_chars).alias("passage")).distinct()
+    offered = likely.select("lang", F.substring(text, place + 1, passage_chars).alias("passage")).distinct()
     draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
     drawn = offered.withColumn("draw", draw).where(F.col("draw") <= passages)
     in_order = F.sort_array(F.collect_list(F.struct("draw", "passage")))["passage"]
-    samples = drawn.groupBy("lang").agg(F.array_join(in_order, " ")).orderBy("lang").take(max_languages + 1)
-    if len(samples) > max_languages:
-        raise ValueError(f"the examples name more than {max_languages} languages")
-    return {lang: _letters(sample) for lang, sample in samples}
+    samples = drawn.groupBy("lang").agg(F.array_join(in_order, " ")).collect()
+    return {lang: _letters(sample) for lang, sample in sorted(samples)}
 
 
 def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import let, or_empty, with_fields, words
+from tillhouse.llm.columns import hash_sample, let, or_empty, with_fields, words
 from tillhouse.llm.rules import RuleEnsemble, fit_rules
 
 # Anything but letters, their marks, digits, white space and the punctuation of calm prose.
@@ -44,13 +44,13 @@ def text_statistics(text: Column) -> Column:
 def fit_quality(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> RuleEnsemble:
     """Learn rules from the documents whose ``quality`` in ``labels`` is 0 or 1; other labels are ignored.
 
-    The sample is the ``max_examples`` labelled ids with the smallest hashes. Only those labels are
+    The sample is at most ``max_examples`` labelled ids, chosen by their hashes. Only those labels are
     broadcast, and only the statistics of their documents are collected. Repeated rows count once.
     Without examples every text scores 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", (F.col("quality") == 1).alias("good"))
     present = known.distinct().join(documents.select("doc_id"), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(max_examples)
+    chosen = hash_sample(present, max_examples)
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = with_fields(examples, text_statistics(F.col("text"))).drop("text").distinct()
     sample = measured.orderBy(*measured.columns).limit(max_examples).drop("doc_id").toArrow()
