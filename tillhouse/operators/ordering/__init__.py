@@ -2,7 +2,8 @@
 
 - ``numbering``: positions and new ids over a whole table.
 - ``timeline``: ranks, running totals and previous values within a key.
+- ``ranking``: pages of lists as they stood at some moment.
 - ``replay``: rules in which each decision depends on the earlier decisions for its key.
 - ``settling``: decisions that depend on each other across keys.
-- ``slices``: how the last three cut a busy key into ranges.
+- ``slices``: how the last four cut a busy key into ranges.
 """
