@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import batch_function
-from tillhouse.llm.columns import or_empty, with_fields
+from tillhouse.llm.columns import hash_sample, or_empty, with_fields
 from tillhouse.llm.html_blocks import ARTICLE, BOILERPLATE, MAIN, UNMARKED, Block, page_blocks
 from tillhouse.llm.logistic import fit_logistic
 from tillhouse.llm.min_cut import minimum_cut
@@ -45,8 +45,8 @@ HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 def fit_block_weights(pages: DataFrame, max_pages: int = 500, blocks_per_page: int = 64) -> tuple[float, ...]:
     """Learn what content looks like from blocks that the markup itself marks as article or as furniture.
 
-    The sample is at most ``blocks_per_page`` blocks from each of the ``max_pages`` pages with the smallest
-    hashes of their ``html``. The weights are drawn towards ``PRIOR_WEIGHTS``, and equal those if no block is marked.
+    The sample is at most ``blocks_per_page`` blocks from each of up to ``max_pages`` pages, chosen by the
+    hash of their ``html``. The weights are drawn towards ``PRIOR_WEIGHTS``, and equal those if no block is marked.
     """
 
     def examples(html: str) -> list[list[float]]:
@@ -58,7 +58,7 @@ def fit_block_weights(pages: DataFrame, max_pages: int = 500, blocks_per_page: i
     describe = batch_function(
         lambda: lambda sources: [[examples(html) for html in sources.to_pylist()]], "examples array<array<double>>"
     )
-    sample = pages.select("html").dropna().orderBy(F.xxhash64("html")).limit(max_pages).distinct()
+    sample = hash_sample(pages.select(or_empty("html").alias("html")), max_pages)
     rows = sample.select(F.explode(describe(F.col("html"))["examples"])).collect()
     table = np.array([row[0] for row in rows]).reshape(len(rows), len(PRIOR_WEIGHTS))
     return tuple(fit_logistic(table[:, 1:], table[:, 0], ridge=PRIOR_STRENGTH, prior=np.array(PRIOR_WEIGHTS)).tolist())
