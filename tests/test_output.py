@@ -3,10 +3,13 @@ from __future__ import annotations
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests.support.compare import column
+from tests.support.datasets import arrow_table
 from tillhouse.session import CHECKPOINT_DIR, shared_folder
 from tillhouse.sources import output as output_module
 from tillhouse.sources.output import Output, append, replace, upsert
@@ -73,6 +76,23 @@ def test_upserts_keep_the_newest_row_and_are_compacted(spark, out, monkeypatch):
     assert sorted(output.read("a", keys=spark.range(2, 4)).collect()) == [(2, 2), (3, 3)]
 
 
+def test_only_the_files_of_a_log_that_no_release_has_recorded_are_read(spark, tmp_path, out):
+    log = tmp_path / "a b" / "auth_events.parquet"
+    log.mkdir(parents=True)
+
+    def unread(**files):
+        for name, seqs in files.items():
+            pq.write_table(arrow_table("auth_events", [{"seq": seq} for seq in seqs]), log / f"{name}.parquet")
+        output = Output(spark, out)
+        return output, column(*output.inputs(str(log.parent), "auth_events"), "seq")
+
+    assert unread(first=[1])[1] == [1]
+    for files, expected in [({"second": [2]}, [1, 2]), ({}, []), ({"second": [2, 3], "third": [0]}, [0, 2, 3])]:
+        output, seqs = unread(**files)
+        assert seqs == expected
+        output.publish()
+
+
 def test_scratch_output_goes_to_the_sessions_shared_folder(spark, tmp_path):
     shared_folder(spark)
     session = spark.newSession()

@@ -11,13 +11,12 @@ from tillhouse.operators.keyed import having, of_kind, stacked
 from tillhouse.operators.ordering.numbering import highest_id
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Output, append, replace
-from tillhouse.sources.tables import read_tables
 
 
 def blog_signup_admission(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Admit blog sign-ups in order, as long as both their username and their email are unused."""
     output = Output(spark, out)
-    log, accounts = read_tables(spark, data_dir, "auth_events", "accounts")
+    log, accounts = output.inputs(data_dir, "auth_events", "accounts")
     users = output.get("users", accounts)
     decided = signups.admit_blog_signups(output.unseen(of_kind(log, "signup"), seen="decisions"), users)
     admitted = signups.blog_accounts(decided, highest_id("user_id", users))
@@ -32,7 +31,7 @@ def blog_signup_admission(spark: SparkSession, data_dir: str, out: str | None =
 def shop_user_registry(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply the shop's sign-ups and user deletions. A deleted name is free again; its id and orders stay."""
     output = Output(spark, out)
-    log, accounts = read_tables(spark, data_dir, "auth_events", "accounts")
+    log, accounts = output.inputs(data_dir, "auth_events", "accounts")
     users = output.get("users", accounts)
     events = output.unseen(of_kind(log, "signup", "delete_user"), seen="decisions")
     requests = signups.with_permission(signups.registry_requests(events), staff=accounts)
@@ -60,7 +59,7 @@ def shop_access_replay(
     ``quarantine`` says why a request was refused. Open ``sessions`` and unused ``resets`` are kept for the next run.
     """
     output = Output(spark, out)
-    log, accounts = read_tables(spark, data_dir, "shop_requests", "accounts")
+    log, accounts = output.inputs(data_dir, "shop_requests", "accounts")
     state = AccessState(output.get("users", accounts), output.get("sessions"), output.get("resets"))
     last_id = highest_id("user_id", state.users, at_least=output.notes.get("last_id", 0))
     rule = logins.lockout_rule(max_failures, lock_minutes)

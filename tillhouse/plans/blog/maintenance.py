@@ -26,7 +26,6 @@ from tillhouse.operators.keyed import blank_unless, delete_by_key, having, last_
 from tillhouse.operators.ordering.numbering import highest_id
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, append, remember, replace, upsert
-from tillhouse.sources.tables import read_tables
 
 NAME_TABLES = {"category": "categories", "tag": "tags"}
 
@@ -121,7 +120,7 @@ def post_soft_delete(spark: SparkSession, data_dir: str, out: str | None = None)
 def post_view_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Add the logged page requests to the view counters of live ``posts``."""
     output = Output(spark, out)
-    log, stored = read_tables(spark, data_dir, "blog_requests", "blog_posts")
+    log, stored = output.inputs(data_dir, "blog_requests", "blog_posts")
     requests = output.unseen(of_kind(log, *engagement.HIT_KINDS))
     viewed = engagement.add_views(output.get("posts", stored), engagement.hit_counts(requests))
     output.publish(posts=replace(viewed), seen=remember(requests))
@@ -146,7 +145,7 @@ def name_tables(output: Output, posts: DataFrame, forms: DataFrame) -> dict[str,
 
 def _open(output: Output, data_dir: str, *kinds: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The requests of the given kinds that are still to be applied, the current posts and the accounts."""
-    requests, posts, accounts = read_tables(output.spark, data_dir, "blog_requests", "blog_posts", "accounts")
+    requests, posts, accounts = output.inputs(data_dir, "blog_requests", "blog_posts", "accounts")
     return output.unseen(of_kind(requests, *kinds)), output.get("posts", posts), accounts
 
 

@@ -12,7 +12,6 @@ from tillhouse.operators.ordering.numbering import highest_id
 from tillhouse.plans.blog.maintenance import name_tables
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Output, append, remember, replace
-from tillhouse.sources.tables import read_tables
 
 
 def blog_site_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -22,8 +21,8 @@ def blog_site_replay(spark: SparkSession, data_dir: str, out: str | None = None)
     ``quarantine`` of refused requests together. Returns every post with its tags and comment count.
     """
     output = Output(spark, out)
-    accounts, stored, auth_log, blog_log = read_tables(
-        spark, data_dir, "accounts", "blog_posts", "auth_events", "blog_requests"
+    accounts, stored, auth_log, blog_log = output.inputs(
+        data_dir, "accounts", "blog_posts", "auth_events", "blog_requests"
     )
     signups = output.unseen(of_kind(auth_log, "signup"), seen="seen_signups")
     requests = output.unseen(of_kind(blog_log, "create", "edit", "delete", "view", "comment"))
@@ -47,7 +46,7 @@ def blog_site_replay(spark: SparkSession, data_dir: str, out: str | None = None)
 def legacy_blog_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Run the simple blog: apply creates, edits and hard deletes to ``posts``, and list them newest first."""
     output = Output(spark, out)
-    stored, log = read_tables(spark, data_dir, "blog_posts", "blog_requests")
+    stored, log = output.inputs(data_dir, "blog_posts", "blog_requests")
     posts = output.get("posts", simple.simple_posts(stored))
     decided = checkpointed(simple.decide_requests(output.unseen(of_kind(log, "create", "edit", "delete")), posts))
     accepted = having(decided, "ok")

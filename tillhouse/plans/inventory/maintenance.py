@@ -32,7 +32,6 @@ from tillhouse.operators.keyed import delete_by_key, having, of_kind, refused, s
 from tillhouse.operators.ordering.numbering import highest_id
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, append, remember, replace, upsert
-from tillhouse.sources.tables import read_tables
 
 
 def inventory_forms_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -129,7 +128,7 @@ def stock_ledger(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def _open(output: Output, data_dir: str, *kinds: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The current products and stock, and the forms of the given kinds that are still to be applied."""
-    stored, forms = read_tables(output.spark, data_dir, "inventory_products", "inventory_forms")
+    stored, forms = output.inputs(data_dir, "inventory_products", "inventory_forms")
     return (
         output.get("products", product_records(stored)),
         output.get("stock", stock_records(stored)),

@@ -26,7 +26,7 @@ def expense_tracker_report(
     """
     output = Output(spark, out)
     arrivals = Arrivals(output, delivered_files(spark, data_dir, "expense_csv", path, missing_ok=True), "seen_files")
-    typed = entered_expenses(output.unseen(read_table(spark, data_dir, "console_entries")))
+    typed = entered_expenses(output.unseen(*output.inputs(data_dir, "console_entries")))
     malformed = F.col("field_count") != len(FIELDS)
     reason = F.when(malformed, "wrong_field_count").when(read_money("amount_text").isNull(), "unreadable_amount")
     records = stacked(ledger_records(arrivals.files), typed.withColumn("field_count", F.lit(len(FIELDS))))

@@ -14,7 +14,7 @@ from tillhouse.sources.tables import read_table
 def library_loan_replay(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Register new ``books`` and ``members``, decide each borrow and return, and publish the open ``loans``."""
     output = Output(spark, out)
-    log = read_table(spark, data_dir, "console_entries")
+    (log,) = output.inputs(data_dir, "console_entries")
     entries = output.unseen(of_kind(log, "add_book", "add_member", "borrow", "return"))
     books, members, loans = lending.added_books(entries), lending.added_members(entries), output.get("loans")
     all_books, all_members = stacked(books, output.get("books")), stacked(members, output.get("members"))

@@ -16,7 +16,7 @@ from tillhouse.sources.weather import weather_readings
 def contact_book_upsert(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge new entries into ``contacts``: a name's last phone wins, and its first entry sets its place."""
     output = Output(spark, out)
-    writes = output.unseen(of_kind(read_table(spark, data_dir, "console_entries"), "add_contact"))
+    writes = output.unseen(of_kind(*output.inputs(data_dir, "console_entries"), "add_contact"))
     output.publish(contacts=replace(contacts.write_contacts(writes, output.get("contacts"))), seen=remember(writes))
     return contacts.list_contacts(output.read("contacts"))
 

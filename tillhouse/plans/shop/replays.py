@@ -58,7 +58,7 @@ def shop_order_replay(spark: SparkSession, data_dir: str, out: str | None = None
     too, so a later run can finish a cart or confirm a payment that this one began.
     """
     output = Output(spark, out)
-    stored, log = read_tables(spark, data_dir, "shop_catalog", "shop_events")
+    stored, log = output.inputs(data_dir, "shop_catalog", "shop_events")
     catalog = output.get("catalog", stored)
     events = output.unseen(of_kind(log, *STOCK_KINDS, "checkout", "confirm"))
     trading = Trading(catalog, events, Books(output.get("checkouts"), output.get("order_lines"), output.get("carts")))
@@ -79,7 +79,7 @@ def shop_order_replay(spark: SparkSession, data_dir: str, out: str | None = None
 def shop_catalog_merge(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Apply administrators' changes to ``categories`` and ``products``; deleting a category deletes its products."""
     output = Output(spark, out)
-    stored, log, accounts = read_tables(spark, data_dir, "shop_catalog", "shop_events", "accounts")
+    stored, log, accounts = output.inputs(data_dir, "shop_catalog", "shop_events", "accounts")
     catalog = _published_catalog(output) if output.tables else stored
     decided = checkpointed(decide_changes(output.unseen(of_kind(log, *CHANGE_KINDS)), catalog, accounts))
     entries = checkpointed(surviving_entries(catalog, having(decided, "accepted")).drop("seq"))
@@ -107,8 +107,8 @@ def shop_platform_replay(spark: SparkSession, data_dir: str, out: str | None = N
     extra payment methods lost. Returns the ``journal`` of outcomes, one per request that gets a decision.
     """
     output = Output(spark, out)
-    accounts, catalog, orders, auth_log, shop_log = read_tables(
-        spark, data_dir, "accounts", "shop_catalog", "shop_orders", "auth_events", "shop_events"
+    accounts, catalog, orders, auth_log, shop_log = output.inputs(
+        data_dir, "accounts", "shop_catalog", "shop_orders", "auth_events", "shop_events"
     )
     users = output.get("users", accounts)
     auth_events, shop_events = output.unseen(auth_log, seen="seen_auth"), output.unseen(shop_log, seen="seen_shop")

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.keyed import delete_by_key, last_per_key, stacked
 from tillhouse.session import scratch_folder
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.tables import changed_paths, is_log, read_table, table_files
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +94,7 @@ class Output:
         self.spark = spark
         self.folder = Folder(spark, root or scratch_folder(spark))
         self._release = {"number": 0, "tables": {}, "notes": {}}
+        self._files_read: dict[str, Change] = {}
         if releases := self.folder.names(RELEASES):
             self._release = json.loads(self.folder.read_text(f"{RELEASES}/{releases[-1]}"))
 
@@ -140,6 +142,13 @@ class Output:
         """The change that appends to a table, which on the first run starts with the rows of ``initial``."""
         return append(stacked(initial.limit(0) if name in self.tables else initial, rows))
 
+    def inputs(self, data_dir: str, *names: str) -> list[DataFrame]:
+        """Read input tables, but of a log only the files that are new or have changed since the last release.
+
+        The next release records the files. Their rows may still be copies of earlier ones; see :meth:`unseen`.
+        """
+        return [self._log(data_dir, name) if is_log(name) else read_table(self.spark, data_dir, name) for name in names]
+
     def unseen(self, rows: DataFrame, key: str = "seq", seen: str = "seen") -> DataFrame:
         """The input rows whose key no earlier release recorded in the table ``seen``.
 
@@ -169,6 +178,7 @@ class Output:
 
     def publish(self, notes: Mapping[str, Any] | None = None, **changes: Change) -> None:
         """Write the changed tables side by side, then switch to all of them at once."""
+        changes, self._files_read = changes | self._files_read, {}
         number = self._release["number"] + 1
         part = f"{number:06d}-{uuid.uuid4().hex[:8]}"
         with ThreadPoolExecutor() as pool:
@@ -185,6 +195,11 @@ class Output:
         self._release = release
         log.info("Published release %d of %s: %s", number, self.folder.root, ", ".join(changes))
 
+    def _log(self, data_dir: str, name: str) -> DataFrame:
+        files, known = table_files(self.spark, data_dir, name), self.get(f"files_{name}")
+        self._files_read[f"files_{name}"] = replace(files)
+        return read_table(self.spark, data_dir, name, None if known is None else changed_paths(files, known))
+
     def _write(self, name: str, part: str, change: Change) -> dict[str, Any]:
         rows, file_format = change.rows, change.file_format
         parts = self._release["tables"][name]["parts"] if change.keeps_earlier and name in self.tables else []

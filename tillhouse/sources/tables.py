@@ -64,9 +64,17 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def is_log(name: str) -> bool:
+    """Whether a table is a log of requests."""
+    return LOG in SCHEMAS[name]
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, paths: list[str] | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder of files, or only some of its ``paths``."""
+    root, reader = f"{data_dir}/{name}.parquet", spark.read.schema(SCHEMAS[name])
+    if paths is None:
+        return reader.parquet(root)
+    return reader.option("basePath", data_dir).parquet(*paths) if paths else reader.parquet(root).limit(0)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -87,6 +95,11 @@ def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return listed.select(*FILE_VERSION)
 
 
+def changed_paths(files: DataFrame, known: DataFrame) -> list[str]:
+    """The paths of those files whose version is not known. Spark itself holds such a list for every table it reads."""
+    return [row.path for row in files.join(known, FILE_VERSION, "left_anti").select("path").collect()]
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share out a table kept in fewer files than there are cores, ahead of heavy work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.operators.keyed import BEFORE_LOG
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, replace
-from tillhouse.sources.tables import FILE_VERSION, SCHEMAS, read_stream, table_files
+from tillhouse.sources.tables import FILE_VERSION, changed_paths, is_log, read_stream, read_table, table_files
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +61,7 @@ def follow_table(output: Output, data_dir: str, name: str, job: StreamJob, batch
     stream = read_stream(output.spark, data_dir, name, max(1, ceil(len(files.inputFiles()) / batches)))
     if "files" in output.tables:
         outdated = output.read("files").join(files, FILE_VERSION, "left_anti")
-        if not (outdated.join(files, "path", "left_semi") if "seq" in stream.columns else outdated).isEmpty():
+        if not (outdated.join(files, "path", "left_semi") if is_log(name) else outdated).isEmpty():
             log.warning("Files of %s have been rewritten; %s is built anew", name, output.folder.root)
             output.start_over({"checkpoint": f"_checkpoint-{uuid.uuid4().hex}"})
     output.publish(files=replace(files))
@@ -83,11 +83,11 @@ def play_in_order(
     """
     spark, folder = output.spark, output.folder
     files = table_files(spark, data_dir, name)
-    fresh = files.join(output.get("files", files.limit(0)), FILE_VERSION, "left_anti")
-    schema = select(spark.createDataFrame([], SCHEMAS[name])).schema
+    paths = changed_paths(files, output.get("files", files.limit(0)))
+    rows = select(read_table(spark, data_dir, name, paths))
 
     def run() -> None:
-        stream = spark.readStream.schema(schema).parquet(folder.path(f"{INBOX}/*"))
+        stream = spark.readStream.schema(rows.schema).parquet(folder.path(f"{INBOX}/*"))
         job(stream).trigger(availableNow=True).start().awaitTermination()
 
     def deliver_pending() -> None:
@@ -98,9 +98,7 @@ def play_in_order(
     if folder.exists(INBOX):
         run()
     deliver_pending()
-    # Spark itself keeps the list of a table's files on the machine that submits the job.
-    if paths := [row.path for row in fresh.select("path").collect()]:
-        rows = select(spark.read.schema(SCHEMAS[name]).parquet(*paths))
+    if paths:
         cuts = rows.agg(F.percentile_approx("seq", [step / batches for step in range(1, batches + 1)])).first()[0]
         bounds = [BEFORE_LOG, *sorted(set((cuts or [])[:-1])), LAST_SEQ]
         ranges = {f"feed/{uuid.uuid4().hex}": span for span in pairwise(bounds)}
