@@ -29,6 +29,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Since 1901</table>",
     "comments inside": f"<article>{STORY}<section id='comments'><article><p>{OTHER}</p></article></section></article>",
     "comments outweigh": f"<div>{STORY}</div><div class='comments'>{f'<p>{OTHER}</p>' * 20}</div>",
+    "bare comments": f"<div><p>{OTHER}</p></div><div>{STORY}</div><div>{f'<div><p>{OTHER}</p></div>' * 12}</div>",
+    "teasers": f"<main><article>{STORY}<article><p>{OTHER}</article></article><article><h2>More</h2><p>{OTHER * 9}",
+    "bare sections": f"<div><p>{OTHER}</div><div><div><h1>Harbour open</h1></div><div><p>{LONG}<p>Yes.<p>{LONG} {LONG}",
     "advert inside": "<main>" + STORY.replace("<p>Yes", f"<div class='ad'>{OTHER}</div><p>Yes") + "</main>",
     "links inside": f"<article>{STORY}{LINKS}<form><label>Your name</label><button>Send</button></form></article>",
     "headline in header": "<article>" + re.sub("(<h1>.*</h1>)", r"<header>\1</header>", STORY) + "</article>",

@@ -20,7 +20,20 @@ UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-SELF_ENDING = frozenset("dd dt li p td th tr".split())
+LAYOUT = frozenset("article body main section td".split())
+
+# The open elements that a start tag ends, besides a paragraph.
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
+
+# How many of the block elements around a text are remembered.
+LINEAGE = 4
 
 # Words in a class, id or role that name page furniture, and those that name the article.
 FURNITURE_WORDS = frozenset(
@@ -41,12 +54,16 @@ OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element(NamedTuple):
-    """An open element. ``lineage`` numbers its nearest block elements from the inside out."""
+    """An open element. ``lineage`` numbers its nearest block elements from the inside out.
+
+    ``article`` is the number of the nearest ``<article>``, or 0 outside any.
+    """
 
     tag: str
     block_tag: str
-    lineage: tuple[int, int, int]
+    lineage: tuple[int, ...]
     region: str
+    article: int = 0
     linked: bool = False
     unread: bool = False
     # Set within a form or header that is furniture only by its tag, and may yet turn out to wrap the article.
@@ -59,8 +76,19 @@ class Block(NamedTuple):
     text: str
     link_share: float
     tag: str
-    lineage: tuple[int, int, int]
+    lineage: tuple[int, ...]
     region: str
+    article: int
+
+    @property
+    def prose(self) -> float:
+        """How many of its characters are outside links."""
+        return len(self.text) * (1 - self.link_share)
+
+    @property
+    def containers(self) -> tuple[int, ...]:
+        """The elements that hold it among its siblings, from the inside out."""
+        return self.lineage[:-1] if self.tag in LAYOUT else self.lineage[1:]
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -76,27 +104,25 @@ class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [Element("", "", (0, 0, 0), UNMARKED)]
+        self._open = [Element("", "", tuple(range(0, -LINEAGE, -1)), UNMARKED)]
         self._open_tags = Counter()
         self._opened = 0
         self._parts: list[str] = []
         self._link_chars = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE and tag not in UNREAD and not self._open[-1].unread:
+        if self._is_boundary(tag):
             self.end_block()
+            while tag not in VOID and (around := self._open[-1].block_tag) in ("p", *IMPLIED_ENDS.get(tag, ())):
+                self.handle_endtag(around)
         if tag in VOID:
             return
-        around = self._open[-1].block_tag
-        if around in SELF_ENDING and (tag == around or around == "p" and tag not in INLINE and tag not in UNREAD):
-            if not any(self._open_tags[name] for name in UNREAD):
-                self.handle_endtag(around)
         self._opened += 1
         self._open_tags[tag] += 1
         self._open.append(_child(self._open[-1], tag, dict(attrs), self._opened))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE and tag not in UNREAD and not self._open[-1].unread:
+        if self._is_boundary(tag):
             self.end_block()
         while self._open_tags[tag]:
             closed = self._open.pop().tag
@@ -119,9 +145,13 @@ class _BlockParser(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             element = self._open[-1]
             link_share = min(1.0, self._link_chars / len(text))
-            self.blocks.append(Block(text, link_share, element.block_tag, element.lineage, element.region))
+            place = element.block_tag, element.lineage, element.region, element.article
+            self.blocks.append(Block(text, link_share, *place))
         self._parts, self._link_chars = [], 0
 
+    def _is_boundary(self, tag: str) -> bool:
+        return tag not in INLINE and tag not in UNREAD and not self._open[-1].unread
+
 
 def _child(parent: Element, tag: str, attributes: dict[str, str | None], number: int) -> Element:
     names, unread = _names(attributes), parent.unread or tag in UNREAD or _is_hidden(attributes)
@@ -140,7 +170,8 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None], number:
         region, wrapped = BOILERPLATE, tag in ("form", "header") and FURNITURE_WORDS.isdisjoint(names)
     elif tag == "article" or not ARTICLE_WORDS.isdisjoint(names):
         region, wrapped = ARTICLE, False
-    return Element(tag, tag, (number, *parent.lineage[:2]), region, parent.linked, unread, wrapped)
+    article = number if tag == "article" else parent.article
+    return Element(tag, tag, (number, *parent.lineage[:-1]), region, article, parent.linked, unread, wrapped)
 
 
 def _names(attributes: dict[str, str | None]) -> set[str]:

@@ -25,12 +25,12 @@ from tillhouse.llm.logistic import fit_logistic
 from tillhouse.llm.min_cut import minimum_cut
 
 # What is believed before any page is seen: the intercept, then a weight for each value of ``_shapes``.
-PRIOR_WEIGHTS = (-3.5, 1.5, -5.0, 5.0, 0.8, 1.0, 0.5)
+PRIOR_WEIGHTS = (-4.5, 1.5, -5.0, 5.0, 1.0, 0.8, 1.0, 0.5)
 PRIOR_STRENGTH = 0.05
 
 # Log odds. The shape of a text counts for less than what the markup declares outright.
 SHAPE_LIMIT = 3.5
-REGION_ODDS = {BOILERPLATE: -9.0, UNMARKED: 0.0, MAIN: 1.5, ARTICLE: 4.0}
+REGION_ODDS = {BOILERPLATE: -9.0, UNMARKED: 0.0, MAIN: 0.5, ARTICLE: 4.0}
 OUTSIDE_ARTICLE_ODDS = -5.0
 
 # The cost of labelling two blocks differently, also in log odds.
@@ -41,6 +41,9 @@ CAPACITY_UNIT = 0.01
 
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
+# The text of an element counts this many times if a main headline stands in it.
+HEADLINE_FACTOR = 4
+
 
 def fit_block_weights(pages: DataFrame, max_pages: int = 500, blocks_per_page: int = 64) -> tuple[float, ...]:
     """Learn what content looks like from blocks that the markup itself marks as article or as furniture.
@@ -50,7 +53,7 @@ def fit_block_weights(pages: DataFrame, max_pages: int = 500, blocks_per_page: i
     """
 
     def examples(html: str) -> list[list[float]]:
-        blocks = page_blocks(html)
+        blocks = _without_side_articles(page_blocks(html))
         shapes = zip(blocks, _shapes(blocks))
         marked = [[float(b.region == ARTICLE), *shape] for b, shape in shapes if b.region in (ARTICLE, BOILERPLATE)]
         return marked[:: len(marked) // blocks_per_page + 1]
@@ -84,42 +87,59 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS
 
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     """The main text of one page."""
-    blocks = page_blocks(html)
+    blocks = _without_side_articles(page_blocks(html))
     preferences = [round(odds / CAPACITY_UNIT) for odds in _content_odds(blocks, weights)]
     edges = ((left, right, round(cost / CAPACITY_UNIT)) for left, right, cost in _smoothness(blocks))
     return "\n".join(block.text for block, is_content in zip(blocks, minimum_cut(preferences, edges)) if is_content)
 
 
+def _without_side_articles(blocks: list[Block]) -> list[Block]:
+    """Of several ``<article>`` elements, take all but the one with a headline and most prose for teasers or replies."""
+    standing: dict[int, tuple[bool, float]] = {}
+    for block in blocks:
+        if block.article and block.region == ARTICLE:
+            has_headline, prose = standing.get(block.article, (False, 0))
+            standing[block.article] = has_headline or _is_headline(block), prose + block.prose
+    main = max(standing, key=standing.get, default=0)
+    return [block if block.article in (0, main) else block._replace(region=BOILERPLATE) for block in blocks]
+
+
 def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """Each block's length, share of links, the prose beside it against the page's most, and three flags."""
+    """Each block's length and share of links, whether it lies where most prose is, the prose beside it, and flags.
+
+    Prose counts in full for its own container, and half for the one around that.
+    """
     prose = Counter()
-    for block in blocks:
-        if block.region != BOILERPLATE:
-            prose[_container(block)] += len(block.text) * (1 - block.link_share)
-    most = max(prose.values(), default=0) or 1
+    candidates = [block for block in blocks if block.region != BOILERPLATE]
+    for block in candidates:
+        prose.update(dict(zip(block.containers, (block.prose, block.prose / 2))))
+    for container in {block.containers[0] for block in candidates if _is_headline(block)}:
+        prose[container] *= HEADLINE_FACTOR
+    ((densest, most),) = prose.most_common(1) or [(None, 0)]
+    inside = [densest in block.containers for block in blocks]
     return [
         (
             min(math.log(len(block.text)) / math.log(200), 1.0),
             block.link_share,
-            prose[_container(block)] / most,
+            float(inside[place] or _is_headline(block) and any(inside[place : place + 3])),
+            prose[block.containers[0]] / (most or 1),
             float(block.tag == "p"),
             float(block.tag in HEADINGS),
             float(block.text[-1] in ".!?"),
         )
-        for block in blocks
+        for place, block in enumerate(blocks)
     ]
 
 
-def _container(block: Block) -> int:
-    """The element that holds a block among its siblings. Bare text in a layout element is held by that."""
-    return block.lineage[0 if block.tag in ("article", "body", "main", "section", "td") else 1]
+def _is_headline(block: Block) -> bool:
+    return block.tag == "h1" and not block.link_share
 
 
 def _content_odds(blocks: list[Block], weights: Sequence[float]) -> Iterator[float]:
     intercept, *slopes = weights
     prose = Counter()
     for block in blocks:
-        prose[block.region] += len(block.text) * (1 - block.link_share)
+        prose[block.region] += block.prose
     # A marked article is believed to be the only content unless it is a mere teaser beside far more text.
     has_article = 4 * prose[ARTICLE] > prose[UNMARKED] + prose[MAIN]
     for block, shape in zip(blocks, _shapes(blocks)):
@@ -134,7 +154,7 @@ def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
     """Edges from each block to the one before it, and to its previous sibling in the same region."""
     latest: dict[tuple[int, str], int] = {}
     for place, block in enumerate(blocks):
-        family = (_container(block), block.region)
+        family = (block.containers[0], block.region)
         if family in latest:
             yield latest[family], place, SIBLING_COST
         if place and latest.get(family) != place - 1:
