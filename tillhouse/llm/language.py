@@ -31,7 +31,7 @@ LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code
 def fit_dictionaries(
     examples: DataFrame, passages: int = 512, passage_chars: int = 512, max_languages: int = 256
 ) -> dict[str, bytes]:
-    """Build one dictionary for each ``lang`` from the ``text`` of its examples.
+    """Build one dictionary for each ``lang`` from the ``text`` of its examples, the commonest language first.
 
     Every example offers one passage, from a place that its hash picks, and each language takes up to
     ``passages`` distinct ones, again by their hashes. The model thus holds at most ``passages * passage_chars``
@@ -45,18 +45,18 @@ def fit_dictionaries(
     counted = examples.select("lang", "text").join(F.broadcast(sizes), "lang")
     likely = counted.where((uniform(text) * F.col("count") < OVERSAMPLING * passages) & text.rlike(r"\p{L}"))
     place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - passage_chars, F.lit(0)) + 1).cast("int")
-    offered = likely.select("lang", F.substring(text, place + 1, passage_chars).alias("passage")).distinct()
+    offered = likely.select("lang", "count", F.substring(text, place + 1, passage_chars).alias("passage")).distinct()
     draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
     drawn = offered.withColumn("draw", draw).where(F.col("draw") <= passages)
     in_order = F.sort_array(F.collect_list(F.struct("draw", "passage")))["passage"]
-    samples = drawn.groupBy("lang").agg(F.array_join(in_order, " ")).collect()
-    return {lang: _letters(sample) for lang, sample in sorted(samples)}
+    samples = drawn.groupBy(-F.col("count"), "lang").agg(F.array_join(in_order, " ")).collect()
+    return {lang: _letters(sample) for _, lang, sample in sorted(samples)}
 
 
 def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``rejected`` to every row, judging its whole ``text``.
 
-    ``lang_pred`` is the language whose dictionary gives the smallest encoding, and the first by name on
+    ``lang_pred`` is the language whose dictionary gives the smallest encoding, and the first of them on
     a tie. ``score`` is the share of bytes that it saves over the runner-up, or over no dictionary if only one
     language is known. A text is ``rejected`` if that is below ``min_margin``, as happens with unknown scripts.
 
