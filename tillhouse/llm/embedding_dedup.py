@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.batches import cell, offsets, one_row
+from tillhouse.llm.columns import hash_sample
 from tillhouse.llm.components import connected_components, unite
 from tillhouse.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
 from tillhouse.llm.vectors import as_matrix, count_and_width, directions, usable_vectors, vector_type
@@ -98,7 +99,7 @@ def _pivots(distinct: DataFrame, width: int, count: int) -> np.ndarray:
     """Up to ``count`` directions, each as far as possible from those before it."""
     if count == 1:
         return np.eye(1, width)
-    drawn = distinct.orderBy(F.xxhash64("id")).limit(PIVOT_SAMPLE).select("vector").toArrow()
+    drawn = hash_sample(distinct.select("vector"), PIVOT_SAMPLE).toArrow()
     sample = directions(as_matrix(drawn["vector"], width))
     chosen, closeness = [], np.full(len(sample), -np.inf)
     while len(chosen) < count and chord(closeness.min()) > SLACK:
