@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import TEXTS, frame, invented_words, runs_python, stored
+from tillhouse.llm import line_dedup
 from tillhouse.llm.edit_distance import gram_parities, parities_allow, within_edits
 from tillhouse.llm.jobs import deduplicated_lines
 from tillhouse.llm.line_dedup import PADDING, drop_repeated_lines
+from tillhouse.session import checkpointed
 
 
 def are_close(left: str, right: str, edits: int) -> bool:
@@ -66,6 +68,21 @@ def test_families_of_variants_in_tiled_buckets_equal_brute_force(spark, max_edit
     assert sorted(map(tuple, found.collect())) == brute_force(rows, max_edits, min_near_chars)
 
 
+def test_lines_from_one_template_are_not_all_compared(spark, monkeypatch):
+    rng, searched, tiled = random.Random(0), [], line_dedup._tiled
+    codes = ["".join(rng.choices("0123456789abcdef", k=12)) for _ in range(20_000)]
+    lines = [f"Thank you for your order, which we have filed as {code} and will send soon." for code in codes]
+    lines += [line.replace("soon", "son").replace("as ", "as #") for line in lines[:50]]
+
+    def record(rows, *arguments, **options):
+        searched.append(rows.agg(F.max("tiles")).first()[0])
+        return tiled(rows, *arguments, **options)
+
+    monkeypatch.setattr(line_dedup, "_tiled", record)
+    found = line_dedup.repeated_lines(checkpointed(frame(spark, TEXTS, enumerate(lines))))
+    assert sorted(row.doc_id for row in found.collect()) == list(range(20_000, 20_050)) and searched == [1, 1]
+
+
 def test_the_job_equals_brute_force_and_runs_no_python(spark, corpus):
     result = deduplicated_lines(spark, corpus)
     expected = brute_force([(row["doc_id"], row["text"]) for row in stored(corpus, "documents")])

@@ -3,6 +3,9 @@
 If a line is cut into ``max_edits + 1`` segments, that many edits must leave one of them intact (Li et al.,
 2011). So every line is indexed under its segments and its class of lengths, and probes that index with the
 few substrings at which an intact segment of a similar line could lie. Lines that meet in a bucket are verified.
+
+Lines from one template all share the segments that hold no blank of it. Any cuts will do as well as even ones,
+so the lines of such a crowded bucket are cut anew at the places where they differ.
 """
 
 from __future__ import annotations
@@ -10,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import each_below, let, prefiltered, spare_name, with_fields
+from tillhouse.llm.columns import each_below, let, prefiltered, spare_name, uniform, with_fields
 from tillhouse.llm.edit_distance import gram_parities, parities_allow, within_edits
 from tillhouse.operators.keyed import lookup
 from tillhouse.session import checkpointed
 
 PADDING = " \t\r\x0b\x0c"
 
+# How often crowded buckets are cut anew, and about how many lines of each are looked at to place the cuts.
+RECUTS = 2
+RECUT_SAMPLE = 32
+
 
 def drop_repeated_lines(
     documents: DataFrame, max_edits: int = 2, min_near_chars: int = 24, tile_lines: int = 512
@@ -49,7 +56,7 @@ def repeated_lines(
 
     Lines end at line feeds and are compared without their padding. A line repeats another if they are equal,
     or if both have ``min_near_chars`` code points and differ by at most ``max_edits`` edits. The result is exact.
-    A bucket of more than ``tile_lines`` distinct lines is searched in tiles of that size, which changes no result.
+    A bucket of more than ``tile_lines`` distinct lines is cut anew, and what stays crowded is searched in tiles.
 
     Returns ``doc_id``, the ``text_hash`` of the document, ``line_no`` from 0, and whether the line is an ``exact``
     copy. Blank lines and null texts repeat nothing. Rows equal in ``doc_id`` and ``text`` are one document; rows
@@ -86,9 +93,16 @@ def _near_repeats(lines: DataFrame, max_edits: int, tile_lines: int) -> DataFram
     large families of variants with one comparison each. The rest search their buckets until the first match.
     """
     entries = _entries(lines, max_edits)
+    buckets = _buckets(entries)
+    for _ in range(RECUTS):
+        crowded = buckets.where(F.col("size") > tile_lines)
+        if not crowded.count():
+            break
+        entries = _recut(entries, crowded, max_edits)
+        buckets = _buckets(entries)
+
     indexed = entries.where("indexed").select("key", F.col("entry").alias("other"))
-    buckets = indexed.groupBy("key").agg(F.min("other").alias("other"), F.count("*").alias("size"))
-    buckets = checkpointed(buckets.withColumn("tiles", F.ceil(F.col("size") / tile_lines)))
+    buckets = buckets.withColumn("tiles", F.ceil(F.col("size") / tile_lines))
     entry, other = F.col("entry"), F.col("other")
     is_earlier = other["place"] < entry["place"]
     plausible = is_earlier & (F.abs(other["chars"] - entry["chars"]) <= max_edits)
@@ -111,8 +125,7 @@ def _entries(lines: DataFrame, max_edits: int) -> DataFrame:
     Such keys are found from hashes alone, so the many lines that resemble no other are never shuffled.
     """
     keyed = _with_keys(lines.withColumn("hash", F.xxhash64("line")), max_edits)
-    is_shared = F.bool_or("indexed") & (F.min("hash") != F.max("hash"))
-    shared = checkpointed(keyed.groupBy("key").agg(is_shared.alias("shared")).where("shared").select("key"))
+    shared = _shared_keys(keyed)
     distinct = prefiltered(keyed, shared, "key").groupBy("line", "chars").agg(F.min("place").alias("place"))
     described = with_fields(distinct, F.struct(gram_parities(F.col("line")).alias("parities")))
     entry = F.struct("place", "chars", "parities", "line").alias("entry")
@@ -120,6 +133,40 @@ def _entries(lines: DataFrame, max_edits: int) -> DataFrame:
     return checkpointed(lookup(entries, shared, "key", "inner"))
 
 
+def _shared_keys(keyed: DataFrame) -> DataFrame:
+    is_shared = F.bool_or("indexed") & (F.min("hash") != F.max("hash"))
+    return checkpointed(keyed.groupBy("key").agg(is_shared.alias("shared")).where("shared").select("key"))
+
+
+def _buckets(entries: DataFrame) -> DataFrame:
+    """For each key, the earliest of the lines indexed under it, their number and the length of the ``shortest``."""
+    measures = F.min("entry").alias("other"), F.count("*").alias("size"), F.min("entry.chars").alias("shortest")
+    return checkpointed(entries.where("indexed").groupBy("key").agg(*measures))
+
+
+def _recut(entries: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
+    """Divide crowded buckets by new segments, each of which holds an equal share of their lines' differences."""
+    line, cuts = F.col("entry.line"), F.col("cuts")
+    drawn = F.col("indexed") & (uniform("entry.place") * F.col("size") < RECUT_SAMPLE)
+    differs = F.zip_with(F.split(line, ""), F.split("other.line", ""), lambda own, first: own != first)
+    places = F.array_compact(F.transform(F.slice(differs, 1, "shortest"), lambda flag, place: F.when(flag, place)))
+    sample = lookup(entries, crowded, "key", "inner").where(drawn).select("key", "shortest", F.explode(places))
+    inner = F.percentile_approx("col", [part / (max_edits + 1) for part in range(max_edits + 1)])
+    bounds = F.concat(F.array(F.lit(0)), F.slice(inner, 2, max_edits), F.array("shortest"))
+    plans = checkpointed(sample.groupBy("key", "shortest").agg(bounds.alias("cuts")))
+
+    probes = []
+    for before in range(max_edits + 1):
+        for shift in range(-before, before + 1):
+            segment = F.substring(line, cuts[before] + shift + 1, cuts[before + 1] - cuts[before])
+            key = F.xxhash64("key", F.lit(before), segment)
+            probes.append(F.struct(key.alias("key"), (F.col("indexed") & F.lit(shift == 0)).alias("indexed")))
+    planned = checkpointed(lookup(entries, plans.hint("shuffle_hash"), "key"))
+    keyed = planned.where(cuts.isNotNull()).select(F.inline(F.array(*probes)), "entry", F.xxhash64(line).alias("hash"))
+    divided = prefiltered(keyed, _shared_keys(keyed), "key").drop("hash")
+    return planned.where(cuts.isNull()).select(*divided.columns).union(divided)
+
+
 def _with_keys(lines: DataFrame, max_edits: int) -> DataFrame:
     """One row for each substring that a line probes with. Its own segments are among those, and are ``indexed``.
 
