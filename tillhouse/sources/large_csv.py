@@ -15,6 +15,9 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.ordering.timeline import Timeline
 from tillhouse.session import saved
 
+# No text in Spark can be longer, so a record that is must be the rest of a file behind a stray quote.
+MAX_RECORD_BYTES = 2**31
+
 
 def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """The names in a UTF-8 file's header line, and the text of each further ``record``. Empty lines are skipped."""
@@ -45,7 +48,9 @@ def _joined(lines: DataFrame) -> DataFrame:
         .with_previous("settled", F.when(opens == stays, opens.cast("int") - F.col("turns")))
         .with_previous("start", F.when(~starts_inside, F.col("place")))
     ).rows
-    parts = placed.where(starts_inside | opens).groupBy(F.when(starts_inside, F.col("start")).otherwise(F.col("place")))
+    runs_away = F.col("place.block") - F.col("start.block") > MAX_RECORD_BYTES
+    start = F.when(runs_away, F.raise_error("a quoted field never closes")).otherwise(F.col("start"))
+    parts = placed.where(starts_inside | opens).groupBy(F.when(starts_inside, start).otherwise(F.col("place")))
     in_order = F.sort_array(F.collect_list(F.struct("place", "record"))).record
     joined = parts.agg(F.array_join(in_order, "\n").alias("record")).select("record")
     return placed.where(~starts_inside & ~opens).select("record").union(joined)

@@ -15,7 +15,7 @@ STORED_AT = datetime(2025, 1, 1)
 
 LOG = "seq bigint, ts timestamp_ntz, kind string"
 
-FILE_VERSION = ["path", "length", "modificationTime"]
+FILE_VERSION = ["path", "file_size", "file_modification_time"]
 
 SCHEMAS = {
     "sale_records": """
@@ -90,9 +90,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The ``FILE_VERSION`` of each of a table's files. Their content is not read."""
+    """The ``FILE_VERSION`` of each of a table's files as they are at this call. Their content is not read."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir}/{name}.parquet")
-    return listed.select(*FILE_VERSION)
+    return listed.select("path", "_metadata.file_size", "_metadata.file_modification_time")
 
 
 def changed_paths(files: DataFrame, known: DataFrame) -> list[str]:

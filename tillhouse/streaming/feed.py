@@ -98,7 +98,7 @@ def play_in_order(
     if folder.exists(INBOX):
         run()
     deliver_pending()
-    if paths:
+    if paths or "batch" not in output.notes:
         cuts = rows.agg(F.percentile_approx("seq", [step / batches for step in range(1, batches + 1)])).first()[0]
         bounds = [BEFORE_LOG, *sorted(set((cuts or [])[:-1])), LAST_SEQ]
         ranges = {f"feed/{uuid.uuid4().hex}": span for span in pairwise(bounds)}
