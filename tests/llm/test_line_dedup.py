@@ -53,9 +53,9 @@ def test_the_bit_parallel_test_agrees_with_the_full_distance(spark, max_edits):
     pairs = frame(spark, "a string, b string", [(text, mutated(rng, text, rng.randint(0, 12))) for text in texts])
     a, b = F.col("a"), F.col("b")
     quick = parities_allow(gram_parities(a), gram_parities(b), max_edits)
-    verdicts = pairs.select(F.levenshtein(a, b) <= max_edits, within_edits(a, b, max_edits), quick).collect()
-    assert {(true, found) for true, found, _ in verdicts} == {(True, True), (False, False)}
-    assert all(allowed for true, _, allowed in verdicts if true)
+    answers = pairs.select(F.levenshtein(a, b) <= max_edits, within_edits(a, b, max_edits), quick).collect()
+    assert {(true, found) for true, found, _ in answers} == {(True, True), (False, False)}
+    assert all(allowed for true, _, allowed in answers if true)
 
 
 @pytest.mark.parametrize("max_edits, min_near_chars", [(1, 1), (2, 24), (3, 12)])
