@@ -8,7 +8,9 @@ decides only how evenly the work is shared, never a result.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillhouse.operators.keyed import stacked
 from tillhouse.session import checkpointed, shuffle_partitions
 
 SLICE = "_slice"
@@ -29,6 +32,8 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 MAX_SAMPLES = MAX_SLICES * SAMPLES_PER_SLICE
 
+_may_be_busy = ContextVar("may_be_busy", default=True)
+
 
 @dataclass(frozen=True)
 class Slicing:
@@ -56,14 +61,26 @@ class Slicing:
         return rows.drop("_place")
 
 
+@contextmanager
+def working_on(*tables: DataFrame) -> Iterator[None]:
+    """Name all that a job of many steps works on. If that is too little for any busy key, no step draws a sample."""
+    rows = stacked(*(table.select() for table in tables))
+    token = _may_be_busy.set(rows.count() >= _min_rows(rows))
+    try:
+        yield
+    finally:
+        _may_be_busy.reset(token)
+
+
 def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], factor: int = 1) -> Slicing | None:
     """Plan slices for the keys ``by`` along the ascending ``order``; None if no key needs any.
 
     A slice is half a shuffle partition, but at least ``factor`` times the smallest size. Without keys
     the whole table is one ordered group. Only the key and order columns are read.
     """
-    spark = rows.sparkSession
-    min_rows = factor * int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+    if not _may_be_busy.get():
+        return None
+    spark, min_rows = rows.sparkSession, factor * _min_rows(rows)
     key = F.xxhash64(F.lit(0), *by)
     place = F.struct(key.alias("_key"), *order)
     places = rows.select(place.alias("place"))
@@ -82,6 +99,10 @@ def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
     )
 
 
+def _min_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+
+
 def _sorted_sample(places: DataFrame, fraction: float) -> list[dict]:
     """A fraction of the places, thinned to about ``MAX_SAMPLES`` if there are billions."""
 

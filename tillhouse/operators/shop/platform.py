@@ -97,7 +97,7 @@ def _registered(users: DataFrame, events: DataFrame, last_id: int) -> tuple[Data
     """The decided sign-ups and deletions, and the lifetimes of all accounts.
 
     Each depends on the other, since it takes an administrator to delete or create one. The first guess is
-    that the stored administrators are the only ones, and stay.
+    that the stored administrators are the only ones.
     """
     requests = saved(signups.registry_requests(events))
 
@@ -113,8 +113,8 @@ def _registered(users: DataFrame, events: DataFrame, last_id: int) -> tuple[Data
         others = signups.with_permission(of_kind(requests, "signup"), everyone).where("permitted").select("seq")
         return others.union(effective_deletions(deletions.where(~F.col("caller").eqNullSafe(F.col("username")))))
 
-    guess = signups.with_permission(requests, users).where("permitted").select("seq")
-    return until_stable(guess, unfold, lambda unfolded: deserved(unfolded[1]))
+    stored = users.withColumns({"seq": F.lit(BEFORE_LOG), "end_seq": F.lit(None).cast("bigint")})
+    return until_stable(saved(deserved(stored)), unfold, lambda unfolded: deserved(unfolded[1]))
 
 
 def _lifetimes(users: DataFrame, registry: DataFrame, last_id: int) -> DataFrame:

@@ -186,7 +186,7 @@ class Trading:
         invalid = stock_requests(self._events).where(F.col("change") == 0).distinct()
         removal = F.when(F.col("held_before") > 0, "accepted").otherwise(F.col("outcome"))
         removed = {"anomaly": (removal == "accepted") & (F.col("change") > F.col("held_before")), "outcome": removal}
-        served = self.checkouts.join(self._new_checkouts.where("available").select("seq").distinct(), "seq")
+        served = self.checkouts.join(self._new_checkouts.where("available"), "seq", "left_semi")
         ordering = F.when(F.col("status").isNull(), "empty_cart").otherwise("ordered")
         voids = self.checkouts.where(F.col("status").isNull()).select(
             F.col("seq").alias("checkout_seq"), F.lit("unknown_reference").alias("void")
@@ -214,12 +214,10 @@ class Trading:
         checkouts = self._new_checkouts.select("user_id", "seq", "available")
         gained = (F.col("held") > 0).cast("int") - (F.col("held_before") > 0).cast("int")
         log = stacked(checkouts, self._holdings.select("user_id", "seq", gained.alias("gained")))
-        concerned = log.join(checkouts.where(~F.col("available")).select("user_id").distinct(), "user_id", "left_semi")
-        timeline = Timeline.of(checkpointed(concerned.distinct()), "user_id").with_total("lines", F.col("gained"))
+        timeline = Timeline.of(log, "user_id", distinct=True).with_total("lines", F.col("gained"))
         counted = timeline.with_previous("ordered", F.when(F.col("available"), F.col("lines"))).rows
         outcome = F.when(F.col("lines") > or_zero("ordered"), "unknown_method").otherwise("empty_cart")
-        everyone = stacked(counted, checkouts.where(F.col("user_id").isNull()).distinct())
-        return everyone.where(~F.col("available")).select("seq", outcome.alias("outcome"))
+        return counted.where(~F.col("available")).select("seq", outcome.alias("outcome"))
 
     @cached_property
     def _confirms(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import having, of_kind, refused, stacked
 from tillhouse.operators.ordering.numbering import highest_id
+from tillhouse.operators.ordering.slices import working_on
 from tillhouse.operators.shop.catalog import CHANGE_KINDS, decide_changes, surviving_entries, with_stock
 from tillhouse.operators.shop.platform import serve_accounts, serve_store
 from tillhouse.operators.shop.stock import STOCK_KINDS, reserve_stock
@@ -61,18 +62,20 @@ def shop_order_replay(spark: SparkSession, data_dir: str, out: str | None = None
     stored, log = output.inputs(data_dir, "shop_catalog", "shop_events")
     catalog = output.get("catalog", stored)
     events = output.unseen(of_kind(log, *STOCK_KINDS, "checkout", "confirm"))
-    trading = Trading(catalog, events, Books(output.get("checkouts"), output.get("order_lines"), output.get("carts")))
-    output.publish(
-        orders=upsert(orders_of(trading.checkouts), "seq"),
-        order_lines=append(in_cart_order(trading.order_lines)),
-        receipts=upsert(receipts_of(trading.checkouts), "seq"),
-        catalog=replace(with_stock(catalog, trading.closing_stock)),
-        quarantine=append(refused(trading.outcomes.drop("anomaly"), "accepted", "ordered", "success", "failed")),
-        carts=replace(trading.carts),
-        checkouts=upsert(trading.checkouts, "seq"),
-        seen=remember(events),
-        **output.late(seen=events),
-    )
+    books = Books(output.get("checkouts"), output.get("order_lines"), output.get("carts"))
+    with working_on(log, output.get("carts", log.limit(0))):
+        trading = Trading(catalog, events, books)
+        output.publish(
+            orders=upsert(orders_of(trading.checkouts), "seq"),
+            order_lines=append(in_cart_order(trading.order_lines)),
+            receipts=upsert(receipts_of(trading.checkouts), "seq"),
+            catalog=replace(with_stock(catalog, trading.closing_stock)),
+            quarantine=append(refused(trading.outcomes.drop("anomaly"), "accepted", "ordered", "success", "failed")),
+            carts=replace(trading.carts),
+            checkouts=upsert(trading.checkouts, "seq"),
+            seen=remember(events),
+            **output.late(seen=events),
+        )
     return output.read("orders")
 
 
@@ -110,12 +113,14 @@ def shop_platform_replay(spark: SparkSession, data_dir: str, out: str | None = N
     accounts, catalog, orders, auth_log, shop_log = output.inputs(
         data_dir, "accounts", "shop_catalog", "shop_orders", "auth_events", "shop_events"
     )
-    users = output.get("users", accounts)
+    users, catalog = output.get("users", accounts), output.get("catalog", catalog)
     auth_events, shop_events = output.unseen(auth_log, seen="seen_auth"), output.unseen(shop_log, seen="seen_shop")
     # Orders outlive their users, so the ids on them are not given out again either.
     last_id = output.notes.get("last_id") or highest_id("user_id", accounts, orders)
-    people = serve_accounts(users, auth_events, last_id)
-    store = serve_store(output.get("catalog", catalog), shop_events, people.everyone)
+    with working_on(auth_log):
+        people = serve_accounts(users, auth_events, last_id)
+    with working_on(shop_log, catalog):
+        store = serve_store(catalog, shop_events, people.everyone)
     journals = {"auth": people.journal, "shop": store.journal}
     output.publish(
         notes={"last_id": highest_id("user_id", people.everyone, at_least=last_id)},

@@ -97,6 +97,7 @@ def shop_state_load(spark: SparkSession, source: str, out: str | None = None) ->
         users.withColumnRenamed("full_name", "name"), entries, orders.withColumn("items", F.array_join(items, ","))
     )
     unreadable = records.where(F.col("record").isNull()).withColumn("reason", F.lit("unreadable"))
+    # An unreadable record is also among the invalid ones, and is to be listed once.
     refusals = refused(everything, "ok").select("section", "record_key", "reason")
     readable_refusals = refusals.exceptAll(unreadable.select("section", "record_key", F.lit("invalid")))
     Output(spark, out).publish(
