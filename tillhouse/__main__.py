@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from tillhouse.jobs import all_jobs, source_jobs
@@ -23,12 +23,12 @@ OPTION_TYPES = {
 INPUT_HELP = {"data_dir": "the folder that holds the input tables", "source": "the file or export to read"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job and show the start of its result.")
     parser.add_argument("--spark-log-level", default="ERROR", help="how much Spark itself logs (default: %(default)s)")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in (all_jobs() | source_jobs()).items():
+    for name, job in (jobs or all_jobs() | source_jobs()).items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
@@ -43,9 +43,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, show, save, log_level = (options.pop(name) for name in ("job", "show", "save", "spark_log_level"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -35,16 +35,17 @@ MODULES = (
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs over a data folder, in the order of ``MODULES``."""
-    return _functions_of("data_dir")
+    return jobs_in(MODULES)
 
 
 def source_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs that read one file or export, their ``source``, in place of a data folder."""
-    return _functions_of("source")
+    return jobs_in(MODULES, "source")
 
 
-def _functions_of(parameter: str) -> dict[str, Callable[..., DataFrame]]:
-    modules = [importlib.import_module(f"tillhouse.{name}") for name in MODULES]
+def jobs_in(module_names: Sequence[str], parameter: str = "data_dir") -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of some modules that take a session and then the given parameter."""
+    modules = [importlib.import_module(f"tillhouse.{name}") for name in module_names]
     return {
         name: function
         for module in modules

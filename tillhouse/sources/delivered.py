@@ -35,7 +35,10 @@ def delivered_files(
 
 
 def read_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """UTF-8 files under a path in the same form. A file keeps its ``file_id`` as long as it keeps its path."""
+    """UTF-8 files under a path in the same form. A file keeps its ``file_id`` as long as it keeps its path.
+
+    Unlike a stored file it can change. Its ``version`` is taken from the listing, before any content is read.
+    """
     return (
         spark.read.format("binaryFile")
         .load(path)
@@ -44,6 +47,7 @@ def read_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
             F.lit(kind).alias("kind"),
             F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast(TIME)).alias("saved_at"),
             F.ltrim(F.col("content").cast("string"), F.lit(BYTE_ORDER_MARK)).alias("content"),
+            F.xxhash64("_metadata.file_size", "_metadata.file_modification_time").alias("version"),
         )
     )
 
@@ -56,7 +60,7 @@ class Arrivals:
 
     def __init__(self, output: Output, delivered: DataFrame, seen: str) -> None:
         self._output, self._seen, self._changed = output, seen, None
-        self.files = delivered.withColumn("version", F.xxhash64("content"))
+        self.files = delivered if "version" in delivered.columns else delivered.withColumn("version", F.col("file_id"))
         if seen in output.tables:
             fresh = saved(self.files.select(*FILE_KEY).join(output.read(seen), FILE_KEY, "left_anti").select("file_id"))
             changed = fresh.join(output.read(seen), "file_id", "left_semi")
