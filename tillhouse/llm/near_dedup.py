@@ -64,7 +64,9 @@ def near_duplicate_groups(
     leaders = _leaders(distinct, texts, threshold, shingle_words, tree_count(threshold, recall), task_shingles)
 
     originals = linkable.groupBy("digest").agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
-    copies = lookup(linkable, originals.where(F.col("copies") > 1), "digest", "inner").select("id", "leader")
+    # Spark splits a busy key only in a shuffled join.
+    copied = originals.where(F.col("copies") > 1).hint("shuffle_hash")
+    copies = lookup(linkable, copied, "digest", "inner").select("id", "leader")
     grouped = lookup(sketches.select("id", "n_shingles"), connected_components(leaders.union(copies)), "id")
     return grouped.select(
         F.col("id").alias("doc_id"),
@@ -188,7 +190,7 @@ def _compared(seats: DataFrame, texts: DataFrame, threshold: float, shingle_word
         return pa.table({"id": ids[ids != leaders], "leader": leaders[ids != leaders]})
 
     fetched = wanted.join(prefiltered(texts, seats, "id").distinct(), "id")
-    return fetched.groupBy("task").applyInArrow(compare, LINKS)
+    return checkpointed(fetched.groupBy("task").applyInArrow(compare, LINKS))
 
 
 def _with_strays(members: DataFrame, leaders: DataFrame) -> DataFrame:
