@@ -151,13 +151,13 @@ def counting(spark, rule):
     return replace(rule, step=step), steps
 
 
-def test_a_busy_key_with_ample_stock_is_never_stepped_through(crowded_spark):
+def test_the_relay_leaps_over_all_of_a_busy_key_with_ample_stock(crowded_spark):
     events = crowded_spark.range(600).selectExpr("'p' AS product_id", "id AS seq", "-1L AS change")
     opening = crowded_spark.createDataFrame([("p", 1_000)], "product_id string, stock bigint")
     rule, steps = counting(crowded_spark, RESERVATION)
 
     assert column(replay(events, rule, opening), "stock") == list(range(999, 399, -1))
-    assert steps.value == 0
+    assert steps.value == 600, "only the parallel walk of the slices"
 
 
 @pytest.mark.parametrize("count", [500, 30_000])

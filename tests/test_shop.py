@@ -296,6 +296,8 @@ def test_a_load_keeps_large_numbers_and_quarantines_what_it_cannot_use(spark, fo
     Path(Output(spark, exported).paths("orders")[0], "extra.json").write_text('{"id": "q", "user_id"')
 
     snapshots.shop_state_load(spark, exported, out)
+    with pytest.raises(FileNotFoundError):
+        snapshots.shop_state_load(spark, str(tmp_path / "mistyped"), out)
 
     output = Output(spark, out)
     assert output.read("users").count() == output.read("categories").count() == 0

@@ -16,7 +16,8 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -88,16 +89,17 @@ def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> D
     opening = events.select(rule.key).limit(0) if opening is None else opening
     opening = opening.withColumns({name: F.lit(None) for name in rule.state if name not in opening.columns})
     stated = _opening(rule, (F.coalesce(name, F.lit(value)) for name, value in zip(rule.state, rule.initial)))
-    openings, by = opening.dropna(subset=rule.key).select(rule.key, stated.alias(OPENING)), [rule.key]
-    if slicing:
-        events, by = slicing.label(events), [rule.key, SLICE]
-        # At most one row per busy key, and there are fewer of those than slices.
-        known = {key: tuple(state) for key, state in openings.where(slicing.is_busy).collect()}
-        busy = events.where(slicing.is_busy).select(*by, "seq", *rule.inputs)
-        runs = _boiled_down(_started(busy, openings.limit(0), rule, by), rule, known)
-        ordinary = slicing.label(openings.where(~slicing.is_busy).withColumn("seq", F.lit(BEFORE_LOG)))
-        openings = stacked(ordinary, checkpointed(_relayed(runs, rule, known)))
-    return _decided(_started(events, openings, rule, by), rule, by).drop(SLICE)
+    openings = opening.dropna(subset=rule.key).select(rule.key, stated.alias(OPENING))
+    if not slicing:
+        return _decided(_started(events, openings, rule, [rule.key]), rule)
+
+    # At most one row per busy key, and there are fewer of those than slices.
+    known = {key: tuple(state) for key, state in openings.where(slicing.is_busy).collect()}
+    busy, by = slicing.label(events.where(slicing.is_busy)), [rule.key, SLICE]
+    runs = checkpointed(_boiled_down(_started(busy, openings.limit(0), rule, by), rule, known))
+    opened = _started(runs.select(*by, "seq", "events"), _relayed(runs.drop("events"), rule, known), rule, by)
+    ordinary = _decided(_started(events.where(~slicing.is_busy), openings, rule, [rule.key]), rule)
+    return ordinary.unionByName(_walked_runs(opened, rule, ordinary.schema))
 
 
 def _opening(rule: Rule, state: Iterable[Column]) -> Column:
@@ -105,22 +107,25 @@ def _opening(rule: Rule, state: Iterable[Column]) -> Column:
 
 
 def _started(events: DataFrame, openings: DataFrame, rule: Rule, by: list[str]) -> DataFrame:
-    """The events in order, the first of each group with its ``OPENING``. Openings share their sort, to spare a join."""
-    log = in_order(stacked(events, openings.withColumn("seq", F.lit(BEFORE_LOG))), by)
-    window = Window.partitionBy(*by).orderBy("seq")
-    is_first = F.lag("seq", 1, BEFORE_LOG).over(window) == BEFORE_LOG
-    opening = F.coalesce(F.lag(OPENING).over(window), _opening(rule, map(F.lit, rule.initial)))
-    return log.withColumn(OPENING, F.when(is_first, opening)).where(F.col("seq") != BEFORE_LOG)
+    """The events in order and without copies, the first of each group with its ``OPENING``.
+
+    The openings share their sort, which spares a join.
+    """
+    window, seq, before = Window.partitionBy(*by).orderBy("seq"), F.col("seq"), F.col("_before")
+    log = stacked(events, openings.withColumn("seq", F.lit(BEFORE_LOG)))
+    paired = log.withColumns({"_before": F.lag(seq, 1, BEFORE_LOG).over(window), OPENING: F.lag(OPENING).over(window)})
+    opening = F.when(before == BEFORE_LOG, F.coalesce(OPENING, _opening(rule, map(F.lit, rule.initial))))
+    return paired.where(seq != before).withColumn(OPENING, opening).drop("_before")
 
 
-def _decided(started: DataFrame, rule: Rule, by: list[str]) -> DataFrame:
-    """Decide each group by the shortcut if that holds to its end, and by a walk otherwise."""
-    window = Window.partitionBy(*by).orderBy("seq")
+def _decided(started: DataFrame, rule: Rule) -> DataFrame:
+    """Decide each key by the shortcut if that holds to its end. The events of any other stream through a walk."""
+    window = Window.partitionBy(rule.key).orderBy("seq")
     opened = {name: F.first(F.col(OPENING)[name]).over(so_far(window)) for name in rule.state}
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     guessed = started.withColumns(rule.shortcut(opened, window))
     guessed = guessed.withColumn("_holds", F.bool_and(F.col("outcome").isNotNull()).over(whole))
-    contested = guessed.where(~F.col("_holds")).select(*started.columns).sortWithinPartitions(*by, "seq")
+    contested = guessed.where(~F.col("_holds")).select(*started.columns).sortWithinPartitions(rule.key, "seq")
     added = StructType.fromDDL(f"outcome string, {rule.state_schema}")
     fields = list(to_arrow_schema(added))
 
@@ -138,30 +143,34 @@ def _decided(started: DataFrame, rule: Rule, by: list[str]) -> DataFrame:
 
 
 def _boiled_down(started: DataFrame, rule: Rule, known: Mapping[object, tuple]) -> DataFrame:
-    """One row per run of events, with its packed ``inputs`` and a summary.
+    """One row per run of events, with the packed ``events``, their ``inputs`` apart, and a summary.
 
     That is its ``leap`` if the rule has those. Otherwise it is the state that the run ``opened`` and ``closed`` with
     on a trial walk of its slice, which is the true one from wherever the rule has forgotten how the slice began.
     """
-    kind = rule.opening_type
-    summary = StructType.fromDDL(f"opened {kind}, closed {kind}, leap struct<need bigint, net bigint>, inputs binary")
+    added = StructType.fromDDL(
+        f"opened {rule.opening_type}, closed {rule.opening_type}, leap struct<need bigint, net bigint>,"
+        "inputs binary, events binary"
+    )
     places = started.select(rule.key, SLICE, "seq").schema
-    fields, names = list(to_arrow_schema(summary)), places.names
+    fields, names = list(to_arrow_schema(added)), places.names
 
     def boil_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         walker = None
         for batch in batches:
             for opening, run in _runs(batch):
-                first, inputs = batch.select(names).slice(run.start, 1), batch.select(rule.inputs)[run]
+                events, inputs = batch[run].drop_columns([SLICE, OPENING]), batch[run].select(rule.inputs)
                 if rule.leap:
-                    yield with_decisions(first, fields, [(None, None, rule.leap(inputs), _packed(inputs))])
-                    continue
-                walker = _Walker(rule, known.get(first[rule.key][0].as_py())) if opening else walker
-                opened = walker.opening
-                walker.run(as_tuples(inputs.columns))
-                yield with_decisions(first, fields, [(opened, walker.opening, None, _packed(inputs))])
+                    summary = None, None, rule.leap(inputs)
+                else:
+                    walker = _Walker(rule, known.get(events[rule.key][0].as_py())) if opening else walker
+                    opened = walker.opening
+                    walker.run(as_tuples(inputs.columns))
+                    summary = opened, walker.opening, None
+                place = batch.select(names).slice(run.start, 1)
+                yield with_decisions(place, fields, [(*summary, _packed(inputs), _packed(events))])
 
-    return started.mapInArrow(boil_down, StructType(places.fields + summary.fields))
+    return started.sortWithinPartitions(*names).mapInArrow(boil_down, StructType(places.fields + added.fields))
 
 
 def _relayed(runs: DataFrame, rule: Rule, known: Mapping[object, tuple]) -> DataFrame:
@@ -170,18 +179,30 @@ def _relayed(runs: DataFrame, rule: Rule, known: Mapping[object, tuple]) -> Data
     arrow_schema = to_arrow_schema(schema)
 
     def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker = key = number = None
-        for run in (run for batch in batches for run in batch.to_pylist()):
-            if walker is None or run[rule.key] != key:
-                walker, key, number = _Walker(rule, known.get(run[rule.key])), run[rule.key], None
-            if run[SLICE] != number:
-                number = run[SLICE]
+        for key, of_key in groupby((run for batch in batches for run in batch.to_pylist()), itemgetter(rule.key)):
+            walker = _Walker(rule, known.get(key))
+            for number, of_slice in groupby(of_key, itemgetter(SLICE)):
                 yield pa.record_batch([[key], [number], [walker.opening]], schema=arrow_schema)
-            walker.pass_over(run)
+                for run in of_slice:
+                    walker.pass_over(run)
 
     return in_order(runs, [rule.key]).mapInArrow(relay, schema)
 
 
+def _walked_runs(runs: DataFrame, rule: Rule, schema: StructType) -> DataFrame:
+    """Unpack the runs of each slice and decide their events from its opening."""
+    fields = list(to_arrow_schema(schema))[-1 - len(rule.state) :]
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        walker = None
+        for run in (run for batch in batches for run in batch.to_pylist()):
+            walker = _Walker(rule, tuple(run[OPENING].values())) if run[OPENING] else walker
+            events = _unpacked(run["events"])
+            yield with_decisions(events, fields, walker.run(as_tuples(events.select(rule.inputs).columns)))
+
+    return runs.sortWithinPartitions(rule.key, SLICE, "seq").mapInArrow(walk, schema)
+
+
 class _Walker:
     """The state of one key as its events go by."""
 
@@ -214,7 +235,7 @@ class _Walker:
             *self._state, _ = run["closed"].values()
             self._tallies.clear()
         else:
-            self.run(as_tuples(pa.ipc.open_stream(run["inputs"]).read_next_batch().columns))
+            self.run(as_tuples(_unpacked(run["inputs"]).columns))
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple | None, slice]]:
@@ -230,3 +251,7 @@ def _packed(inputs: pa.RecordBatch) -> bytes:
     with pa.ipc.new_stream(sink, inputs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write(inputs)
     return sink.getvalue().to_pybytes()
+
+
+def _unpacked(packed: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed).read_next_batch()

@@ -82,10 +82,14 @@ def shop_state_export(
 def shop_state_load(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Restore typed ``users``, ``categories``, ``products`` and ``orders`` from the folder of an export.
 
-    A section that was never exported is empty. Returns one row per record, with its values if it is ``ok``.
+    A missing section is empty, but a missing folder is an error. Returns one row per record, with its values
+    if it is ``ok``.
     """
     export = Output(spark, source)
-    sections = [exported_records(spark, export.paths(name), name) for name in export.tables]
+    if not export.folder.exists():
+        raise FileNotFoundError(source)
+    present = filter(export.folder.exists, export.tables)
+    sections = [exported_records(spark, export.paths(name), name) for name in present]
     records = stacked(spark.createDataFrame([], RECORDS).limit(0), *sections)
     users = typed_users(records).withColumn("user_id", F.col("id").try_cast("bigint")).drop("id")
     orders = typed_orders(records, exported=True).withColumn("user_id", F.col("user_id").try_cast("bigint"))
