@@ -44,6 +44,13 @@ def test_whole_texts_count_and_unclear_ones_are_rejected(spark, examples):
     assert [(row.lang_pred, row.score, row.value) for row in found[4:]] == [("und", 0.0, 1)] * 3
 
 
+def test_a_tie_goes_to_the_commonest_language(spark):
+    text = prose("xa", 40)
+    dictionaries = fit_dictionaries(frame(spark, EXAMPLES, [(text, "xa"), (text, "xb"), (text, "xb"), (text, "xc")]))
+    found = identify_languages(frame(spark, TEXTS, [(1, text)]), dictionaries)
+    assert found.select("lang_pred", "score", "rejected").first() == ("xb", 0.0, True)
+
+
 def test_the_model_is_bounded_and_repeatable(examples):
     dictionaries = fit_dictionaries(examples, passages=5, passage_chars=100)
     assert list(dictionaries) == ["xa", "xb"] and all(len(content) <= 505 for content in dictionaries.values())

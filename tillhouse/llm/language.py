@@ -77,9 +77,10 @@ def _judge(dictionaries: Mapping[str, bytes]) -> Callable[[pa.Array], list]:
             return UNDETERMINED, 0.0
         letters = _letters(text)
         frames = [letters[start : start + FRAME_BYTES] for start in range(0, len(letters), FRAME_BYTES)]
-        (best, lang), *others = sorted((_size(frames, compressor), lang) for lang, compressor in compressors.items())
-        runner_up = others[0][0] if others else _size(frames, plain)
-        return lang, max(0.0, 1 - best / runner_up)
+        sizes = {lang: _size(frames, compressor) for lang, compressor in compressors.items()}
+        best, *others = sorted(sizes, key=sizes.get)
+        runner_up = sizes[others[0]] if others else _size(frames, plain)
+        return best, max(0.0, 1 - sizes[best] / runner_up)
 
     return lambda texts: list(zip(*map(judge, texts.to_pylist())))
 
