@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -44,6 +45,13 @@ def test_whole_texts_count_and_unclear_ones_are_rejected(spark, examples):
     assert [(row.lang_pred, row.score, row.value) for row in found[4:]] == [("und", 0.0, 1)] * 3
 
 
+def test_two_words_are_enough(spark, examples):
+    long_words = {lang: [word for word in words if len(word) > 4] for lang, words in VOCABULARIES.items()}
+    rows = [(" ".join(pair), lang) for lang, words in long_words.items() for pair in pairwise(words)]
+    found = identify_languages(frame(spark, EXAMPLES, rows), fit_dictionaries(examples)).collect()
+    assert [(row.lang_pred, row.rejected) for row in found] == [(lang, False) for _, lang in rows]
+
+
 def test_a_tie_goes_to_the_commonest_language(spark):
     text = prose("xa", 40)
     dictionaries = fit_dictionaries(frame(spark, EXAMPLES, [(text, "xa"), (text, "xb"), (text, "xb"), (text, "xc")]))

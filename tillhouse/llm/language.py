@@ -24,6 +24,10 @@ COMPRESSION_LEVEL = 6
 # Texts are compressed in frames of this many bytes. In one long frame a text would become its own dictionary.
 FRAME_BYTES = 4096
 
+# zstandard seeks no match in the last bytes of a frame, and stores a frame raw if it gains little. A few words would
+# then have one size in every language. So each frame ends in filler, and spaces let its outer words match whole.
+FRAME = b" %b " + bytes(32)
+
 # Turns ASCII digits, punctuation and control characters, which all languages share, into spaces.
 LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code in range(256))
 
@@ -76,7 +80,7 @@ def _judge(dictionaries: Mapping[str, bytes]) -> Callable[[pa.Array], list]:
         if not compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         letters = _letters(text)
-        frames = [letters[start : start + FRAME_BYTES] for start in range(0, len(letters), FRAME_BYTES)]
+        frames = [FRAME % letters[start : start + FRAME_BYTES] for start in range(0, len(letters), FRAME_BYTES)]
         sizes = {lang: _size(frames, compressor) for lang, compressor in compressors.items()}
         best, *others = sorted(sizes, key=sizes.get)
         runner_up = sizes[others[0]] if others else _size(frames, plain)
