@@ -81,5 +81,10 @@ def test_named_weights_odd_rows_and_a_budget_beyond_all_caps(spark):
     assert Counter(row.doc_id for row in repeat_copies(mixed).select("doc_id").collect()) == {None: 3, 1: 6}
 
 
+def test_documents_without_ids_meet_their_targets(spark):
+    rows = [(None, f"note {number}", "ab"[number % 2]) for number in range(400)]
+    assert_mixed(mix_sources(frame(spark, SOURCED, rows), (5, 2, 1), 0.5).collect(), 0.5, 1)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert mix_sources(frame(spark, SOURCED, []), (1,)).count() == 0

@@ -41,13 +41,14 @@ def mix_sources(
 
     Adds ``size`` (words), ``source_size``, ``target`` and ``copies`` to every row, in place of columns with
     those names. A null text has no words, a null source is a source of its own, and a source without words
-    gives no copies. Rows with the same ``doc_id``, null included, have the same draw, so those of one source
-    are taken together. The result depends on ``seed`` and on the rows, not on their order.
+    gives no copies. Rows with the same ``doc_id`` have the same draw, so those of one source are taken together;
+    a row without an id is drawn by its text. The result depends on ``seed`` and on the rows, not on their order.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(*values, budget, max_repeats) < 0:
         raise ValueError("a mix needs weights, and neither they nor the budget or the repeats may be negative")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 64 - DRAW_BITS)
+    unnamed_text = F.when(F.col("doc_id").isNull(), F.col("text"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", unnamed_text), 64 - DRAW_BITS)
     sized = with_fields(documents, F.struct(F.size(words(F.col("text"))).cast("bigint").alias("size")))
     # Wrapped in a struct, a null source matches itself in joins.
     key, plan = spare_name(sized, "key"), spare_name(sized, "plan")
