@@ -76,6 +76,19 @@ def test_upserts_keep_the_newest_row_and_are_compacted(spark, out, monkeypatch):
     assert sorted(output.read("a", keys=spark.range(2, 4)).collect()) == [(2, 2), (3, 3)]
 
 
+def test_a_large_part_is_not_rewritten_until_later_ones_rival_it(spark, out, monkeypatch):
+    monkeypatch.setattr(output_module, "MAX_UPSERT_PARTS", 3)
+    output, expected, oldest = Output(spark, out), {}, []
+    for version, count in enumerate([50_000, 5, 4, 3, 2, 40_000, 1, 1]):
+        rows = spark.range(count, numPartitions=1).select(F.lit(version).alias("version"), "id")
+        output.publish(a=upsert(rows, "id"))
+        expected |= dict.fromkeys(range(count), version)
+        oldest.append(output.paths("a")[0])
+        assert len(output.paths("a")) <= 3
+        assert sorted((key, held) for held, key in output.read("a").collect()) == list(expected.items())
+    assert len(set(oldest[:6])) == 1 and oldest[-1] != oldest[0]
+
+
 def test_only_the_files_of_a_log_that_no_release_has_recorded_are_read(spark, tmp_path, out):
     log = tmp_path / "a b" / "auth_events.parquet"
     log.mkdir(parents=True)

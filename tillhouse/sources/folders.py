@@ -30,6 +30,10 @@ class Folder:
         entries = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))

@@ -31,8 +31,10 @@ log = logging.getLogger(__name__)
 RELEASES = "_releases"
 PART_NAME = r"\d{6,}-[0-9a-f]{8}"
 
-# An upserted table is rewritten as one part when it has gathered this many.
+# An upserted table that has gathered this many parts merges them. Old parts are left alone while each is more than
+# ``SETTLED_FACTOR`` times as large as all later ones together, so small batches do not rewrite a large table.
 MAX_UPSERT_PARTS = 16
+SETTLED_FACTOR = 2
 
 # Spark's CSV defaults would trim fields, escape with backslashes and cut records at quoted line breaks.
 LOSSLESS_CSV = {
@@ -127,16 +129,14 @@ class Output:
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
         """A published table. Of an upserted one, ``keys`` can ask for some rows without merging the rest."""
-        table = self._release["tables"][name]
-        reader = self.spark.read.format(table["format"]).options(**table["options"])
-        schema, key = StructType.fromJson(table["schema"]), table["key"]
-        reader = reader.schema(schema)
+        key = self._release["tables"][name]["key"]
         if key is None:
-            return reader.load(self.paths(name)).select(*schema.names)
-        parts = [reader.load(path) for path in self.paths(name)]
+            return self._load(name, *self.paths(name))
+        parts = [self._load(name, path) for path in self.paths(name)]
+        columns = parts[0].columns
         if keys is not None:
             parts = [part.join(keys.select(key).distinct(), key, "left_semi") for part in parts]
-        return _merged(parts, key).select(*schema.names)
+        return _merged(parts, key).select(*columns)
 
     def extend(self, name: str, rows: DataFrame, initial: DataFrame) -> Change:
         """The change that appends to a table, which on the first run starts with the rows of ``initial``."""
@@ -200,11 +200,24 @@ class Output:
         self._files_read[f"files_{name}"] = replace(files)
         return read_table(self.spark, data_dir, name, None if known is None else changed_paths(files, known))
 
+    def _load(self, name: str, *paths: str) -> DataFrame:
+        table = self._release["tables"][name]
+        schema = StructType.fromJson(table["schema"])
+        return self.spark.read.load(list(paths), table["format"], schema, **table["options"]).select(*schema.names)
+
+    def _settled_parts(self, parts: list[str]) -> list[str]:
+        sizes, count = [self.folder.size(part) for part in parts], 0
+        while count < len(parts) - 1 and sizes[count] > SETTLED_FACTOR * sum(sizes[count + 1 :]):
+            count += 1
+        return parts[:count]
+
     def _write(self, name: str, part: str, change: Change) -> dict[str, Any]:
         rows, file_format = change.rows, change.file_format
         parts = self._release["tables"][name]["parts"] if change.keeps_earlier and name in self.tables else []
         if change.key and len(parts) >= MAX_UPSERT_PARTS:
-            rows, parts = _merged([self.read(name), rows], change.key), []
+            parts = self._settled_parts(parts)
+            recent = [self._load(name, path) for path in self.paths(name)[len(parts) :]]
+            rows = _merged([*recent, rows], change.key)
         writer = rows.write.format(file_format.name).options(**file_format.options)
         writer.save(self.folder.path(f"{name}/{part}"), partitionBy=change.partition_by)
         return {
