@@ -15,8 +15,9 @@ from tillhouse.operators.ordering.slices import SLICE
 def effective_deletions(requests: DataFrame) -> DataFrame:
     """The ``seq`` of each request whose ``caller`` has not been deleted ``since`` they became its caller.
 
-    Each request is by an administrator and names another ``username``. If a deletes b, b deletes c and c deletes d,
-    then b and d go. Only the requests that involve someone who is both a caller and a target are taken in order.
+    Each request is by an administrator and names another ``username`` to delete, or null if it deletes no one.
+    If a deletes b, b deletes c and c deletes d, then b and d go. Only the requests that involve someone who is both
+    a caller and a target are taken in order.
     """
     both = requests.select("caller").intersect(requests.select("username")).withColumn("is_both", F.lit(True))
     marked = lookup(lookup(requests, both, "caller"), both.toDF("username", "names_both"), "username")

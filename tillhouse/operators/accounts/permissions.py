@@ -56,15 +56,19 @@ def with_post_access(requests: DataFrame, posts: DataFrame, accounts: DataFrame)
     return known.withColumn("access", access).drop("owner_id", "post_exists")
 
 
+def is_open_signup() -> Column:
+    """Whether this is a sign-up that needs no administrator: for another role, or by no actor as on first setup."""
+    return (F.col("kind") == "signup") & (F.col("actor_id").isNull() | ~F.col("role").eqNullSafe(ADMIN))
+
+
 def may_manage_account() -> Column:
     """Whether a sign-up, unlock or deletion is permitted, given the caller behind ``actor_id``.
 
-    An administrator may be created by another one or with no actor at all, as on first setup.
     Administrators may not delete themselves.
     """
     kind, is_admin = F.col("kind"), F.col("is_admin")
     return (
-        F.when(kind == "signup", is_admin | F.col("actor_id").isNull() | ~F.col("role").eqNullSafe(ADMIN))
+        F.when(kind == "signup", is_admin | is_open_signup())
         .when(kind == "delete_user", is_admin & ~F.col("caller").eqNullSafe(F.col("username")))
         .otherwise(is_admin)
     )

@@ -110,13 +110,14 @@ def settle_claims(
 def until_stable(granted: DataFrame, unfold: Callable[[DataFrame], T], deserved: Callable[[T], DataFrame]) -> T:
     """Work out what follows from a guess at which requests are granted, until those are the ones that deserve it.
 
-    Both are sets of ``seq``. What a request deserves must depend only on earlier requests. Each pass then puts
-    at least the earliest mistake right, and the only stable guess is the result of serving them one at a time.
+    Both have one row per ``seq``, with any grounds for it in further columns. What a request deserves must depend
+    only on earlier requests. Each pass then puts at least the earliest mistake right, and the only stable guess is
+    the result of serving them one at a time.
     """
     while True:
         consequences = unfold(granted)
         guess, granted = granted, saved(deserved(consequences))
-        mistakes = guess.union(granted).groupBy("seq").count().where(F.col("count") == 1).count()
+        mistakes = guess.union(granted).groupBy(*guess.columns).count().where(F.col("count") == 1).count()
         if not mistakes:
             return consequences
         log.info("Rights that were guessed wrongly: %d", mistakes)

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.accounts import logins, signups, tokens
 from tillhouse.operators.accounts.deletions import effective_deletions
-from tillhouse.operators.accounts.permissions import ADMIN, SHOP_ADMIN_ACTIONS, SHOPPER_ACTIONS, with_caller
+from tillhouse.operators.accounts.permissions import (
+    ADMIN,
+    SHOP_ADMIN_ACTIONS,
+    SHOPPER_ACTIONS,
+    is_open_signup,
+    with_caller,
+)
 from tillhouse.operators.keyed import BEFORE_LOG, having, logged, lookup, of_kind, stacked
 from tillhouse.operators.ordering.settling import until_stable
 from tillhouse.operators.ordering.timeline import Timeline, as_of
@@ -96,25 +102,27 @@ def serve_store(catalog: DataFrame, events: DataFrame, everyone: DataFrame) -> S
 def _registered(users: DataFrame, events: DataFrame, last_id: int) -> tuple[DataFrame, DataFrame]:
     """The decided sign-ups and deletions, and the lifetimes of all accounts.
 
-    Each depends on the other, since it takes an administrator to delete or create one. The first guess is
-    that the stored administrators are the only ones.
+    Each depends on the other, since it takes an administrator to delete or create one. Only who has become an
+    administrator is guessed, at first the stored ones; whether they still are follows from the deletions in order.
+    So a second pass is needed only if a new administrator acts.
     """
     requests = saved(signups.registry_requests(events))
+    target = F.when(F.col("kind") == "delete_user", F.col("username")).alias("username")
+    guarded = requests.where(~is_open_signup()).select("seq", "actor_id", target)
 
-    def unfold(granted: DataFrame) -> tuple[DataFrame, DataFrame]:
-        marked = requests.join(granted.withColumn("permitted", F.lit(True)), "seq", "left")
-        registry = checkpointed(signups.decide_registry(marked.fillna({"permitted": False}), users))
-        return registry, saved(_lifetimes(users, registry, last_id))
-
-    def deserved(everyone: DataFrame) -> DataFrame:
+    def by_admins(everyone: DataFrame) -> DataFrame:
         admins = everyone.where(F.col("role") == ADMIN).select("user_id", "username", "seq")
-        callers = admins.toDF("actor_id", "caller", "since")
-        deletions = lookup(of_kind(requests, "delete_user"), callers, "actor_id").where(F.col("since") < F.col("seq"))
-        others = signups.with_permission(of_kind(requests, "signup"), everyone).where("permitted").select("seq")
-        return others.union(effective_deletions(deletions.where(~F.col("caller").eqNullSafe(F.col("username")))))
+        known = lookup(guarded, admins.toDF("actor_id", "caller", "since"), "actor_id")
+        return known.where((F.col("since") < F.col("seq")) & ~F.col("caller").eqNullSafe(F.col("username")))
+
+    def unfold(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
+        marked = requests.join(effective_deletions(claims).withColumn("permitted", F.lit(True)), "seq", "left")
+        marked = marked.withColumn("permitted", F.coalesce("permitted", is_open_signup()))
+        registry = checkpointed(signups.decide_registry(marked, users))
+        return registry, saved(_lifetimes(users, registry, last_id))
 
-    stored = users.withColumns({"seq": F.lit(BEFORE_LOG), "end_seq": F.lit(None).cast("bigint")})
-    return until_stable(saved(deserved(stored)), unfold, lambda unfolded: deserved(unfolded[1]))
+    guess = saved(by_admins(users.withColumn("seq", F.lit(BEFORE_LOG))))
+    return until_stable(guess, unfold, lambda unfolded: by_admins(unfolded[1]))
 
 
 def _lifetimes(users: DataFrame, registry: DataFrame, last_id: int) -> DataFrame:
