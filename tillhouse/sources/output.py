@@ -12,17 +12,16 @@ import logging
 import re
 import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.keyed import delete_by_key, last_per_key, stacked
-from tillhouse.session import scratch_folder
+from tillhouse.session import scratch_folder, side_by_side
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import changed_paths, is_log, read_table, table_files
 
@@ -181,14 +180,10 @@ class Output:
         changes, self._files_read = changes | self._files_read, {}
         number = self._release["number"] + 1
         part = f"{number:06d}-{uuid.uuid4().hex[:8]}"
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, part, change)
-                for name, change in changes.items()
-            }
+        written = side_by_side(self.spark, *(partial(self._write, name, part, changes[name]) for name in changes))
         release = {
             "number": number,
-            "tables": self._release["tables"] | {name: write.result() for name, write in writes.items()},
+            "tables": self._release["tables"] | dict(zip(changes, written)),
             "notes": {**self.notes, **(notes or {})},
         }
         self.folder.create_text(f"{RELEASES}/{number:012d}.json", json.dumps(release))
