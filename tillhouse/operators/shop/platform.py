@@ -24,11 +24,11 @@ from tillhouse.operators.accounts.permissions import (
 from tillhouse.operators.keyed import BEFORE_LOG, having, logged, lookup, of_kind, stacked
 from tillhouse.operators.ordering.settling import until_stable
 from tillhouse.operators.ordering.timeline import Timeline, as_of
-from tillhouse.operators.shop.catalog import decide_changes, entry_history, surviving_entries, with_stock
-from tillhouse.operators.shop.payments import order_status, with_registered_rule
+from tillhouse.operators.shop.catalog import decide_changes, entry_history, surviving_entries
+from tillhouse.operators.shop.payments import order_status
 from tillhouse.operators.shop.stock import STOCK_KINDS
 from tillhouse.operators.shop.trading import Trading
-from tillhouse.session import checkpointed, saved
+from tillhouse.session import checkpointed, saved, side_by_side
 
 
 @dataclass(frozen=True)
@@ -49,10 +49,21 @@ class StoreRun:
     journal: DataFrame
 
 
-def serve_accounts(users: DataFrame, events: DataFrame, last_id: int) -> AccountsRun:
-    """Serve sign-ups, deletions, logins, password resets and session checks. A locked login opens no session."""
-    registry, everyone = _registered(users, events, last_id)
+def serve_shop(
+    users: DataFrame, catalog: DataFrame, auth_events: DataFrame, shop_events: DataFrame, last_id: int
+) -> tuple[AccountsRun, StoreRun]:
+    """Serve both logs. Once it is known who was registered when, logins and trade no longer depend on each other."""
+    registry, everyone = _registered(users, auth_events, last_id)
+    people, store = side_by_side(
+        users.sparkSession,
+        lambda: _serve_accounts(users, auth_events, registry, everyone),
+        lambda: _serve_store(catalog, shop_events, everyone),
+    )
+    return people, store
+
 
+def _serve_accounts(users: DataFrame, events: DataFrame, registry: DataFrame, everyone: DataFrame) -> AccountsRun:
+    """Serve logins, password resets and session checks. A locked login opens no session."""
     # From here on an account goes by its id, which unlike its name is never used again.
     accounts = everyone.withColumns({"chosen_name": F.col("username"), "username": F.col("user_id").cast("string")})
     events = _addressed_by_id(events, everyone)
@@ -72,28 +83,26 @@ def serve_accounts(users: DataFrame, events: DataFrame, last_id: int) -> Account
     )
 
 
-def serve_store(catalog: DataFrame, events: DataFrame, everyone: DataFrame) -> StoreRun:
+def _serve_store(catalog: DataFrame, events: DataFrame, everyone: DataFrame) -> StoreRun:
     """Serve catalog changes, carts, checkouts and confirmations, starting with empty carts and no receipts.
 
     Shoppers and administrators must be registered at that moment. A confirmation follows the rule that its
     receipt's method has then, and is refused if the method is gone.
     """
-    changes = saved(decide_changes(events, catalog, everyone))
-    requests = saved(_with_permission(events, everyone))
-    accepted, permitted = having(changes, "accepted"), requests.where("permitted")
-    trading = Trading(
-        catalog,
-        permitted,
-        with_rule=lambda rows: checkpointed(with_registered_rule(rows, events)),
-        relistings=_relistings(catalog, accepted),
+    changes, requests = side_by_side(
+        events.sparkSession,
+        lambda: saved(decide_changes(events, catalog, everyone)),
+        lambda: saved(_with_permission(events, everyone)),
     )
+    accepted, permitted = having(changes, "accepted"), requests.where("permitted")
+    trading = Trading(catalog, permitted, method_log=events, relistings=_relistings(catalog, accepted))
 
-    stocked = with_stock(surviving_entries(catalog, accepted).drop("seq"), trading.stock_changes)
+    stocked = trading.restocked(surviving_entries(catalog, accepted).drop("seq"))
     viewed = trading.find_receipts(of_kind(permitted, "view_payment"))
     rulings = stacked(viewed, requests.where(~F.col("permitted") | (F.col("kind") == "list_orders")))
     ruling = F.when(~F.col("permitted"), "denied").when(~F.col("found"), "unknown_reference").otherwise("allowed")
     return StoreRun(
-        catalog=stocked.withColumn("stock", F.when(F.col("kind") == "product", or_zero("stock"))),
+        catalog=stocked.withColumn("stock", F.when(F.col("kind") == "product", F.col("stock"))),
         new_orders=_stored_orders(trading),
         journal=_journal(changes, rulings.withColumn("outcome", ruling), trading.outcomes),
     )

@@ -16,7 +16,7 @@ failed confirmation restocks its order anew. Requests that may have done so are
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -29,7 +29,7 @@ from tillhouse.functions.numbers import line_total, money_sum, or_zero
 from tillhouse.operators.keyed import BEFORE_LOG, first_per_key, lookup, of_kind, stacked
 from tillhouse.operators.ordering.replay import Rule, replay
 from tillhouse.operators.ordering.timeline import Timeline, as_of
-from tillhouse.operators.shop.catalog import listed_products, opening_stock
+from tillhouse.operators.shop.catalog import listed_products, opening_stock, with_stock
 from tillhouse.operators.shop.payments import (
     checkout_requests,
     confirm_requests,
@@ -37,6 +37,7 @@ from tillhouse.operators.shop.payments import (
     method_details,
     order_status,
     with_built_in_rule,
+    with_registered_rule,
 )
 from tillhouse.operators.shop.stock import RESERVATION, STOCK_KINDS, reserve, stock_requests
 from tillhouse.session import checkpointed
@@ -102,8 +103,8 @@ class Books:
 class Trading:
     """One batch of shop requests, served from a catalog's stock. Each result is computed on first use.
 
-    ``with_rule`` gives checkouts and confirmations the rule of their method at their moment. ``relistings`` are
-    the events at which products are ``listed`` or ``withdrawn`` during the batch. A cart keeps the line of a
+    ``method_log`` registers and removes payment methods during the batch; without it the built-in ones apply.
+    ``relistings`` are the events at which products are ``listed`` or ``withdrawn``. A cart keeps the line of a
     withdrawn product, and a remove still lowers it.
     """
 
@@ -112,12 +113,11 @@ class Trading:
         catalog: DataFrame,
         events: DataFrame,
         earlier: Books = Books(),
-        with_rule: Callable[[DataFrame], DataFrame] = with_built_in_rule,
+        method_log: DataFrame | None = None,
         relistings: DataFrame | None = None,
     ) -> None:
         self._catalog, self._events, self._earlier = catalog, events, earlier
-        self._with_rule, self._relistings = with_rule, relistings
-        self._new_checkouts = with_rule(checkout_requests(events)).withColumn("code_spent", F.lit(False))
+        self._method_log, self._relistings = method_log, relistings
 
     @property
     def stock_changes(self) -> DataFrame:
@@ -186,7 +186,9 @@ class Trading:
         invalid = stock_requests(self._events).where(F.col("change") == 0).distinct()
         removal = F.when(F.col("held_before") > 0, "accepted").otherwise(F.col("outcome"))
         removed = {"anomaly": (removal == "accepted") & (F.col("change") > F.col("held_before")), "outcome": removal}
-        served = self.checkouts.join(self._new_checkouts.where("available"), "seq", "left_semi")
+        served = self.checkouts.where("available")
+        if self._earlier.checkouts is not None:
+            served = served.join(self._new_checkouts, "seq", "left_semi")
         ordering = F.when(F.col("status").isNull(), "empty_cart").otherwise("ordered")
         voids = self.checkouts.where(F.col("status").isNull()).select(
             F.col("seq").alias("checkout_seq"), F.lit("unknown_reference").alias("void")
@@ -208,6 +210,22 @@ class Trading:
         dated = lookup(requests, owners.select("reference", F.col("seq").alias("checkout_seq")), "reference")
         return dated.select(*requests.columns, (F.col("checkout_seq") < F.col("seq")).eqNullSafe(True).alias("found"))
 
+    def restocked(self, catalog: DataFrame) -> DataFrame:
+        """A catalog with each product's stock after the batch, in which an unknown stock is 0."""
+        stocked = with_stock(catalog, self.stock_changes)
+        return stocked.withColumn("stock", F.coalesce("stock", F.when(F.col("kind") == "product", 0)))
+
+    def _with_rule(self, requests: DataFrame) -> DataFrame:
+        if self._method_log is None:
+            return with_built_in_rule(requests)
+        return with_registered_rule(requests, self._method_log)
+
+    @cached_property
+    def _new_checkouts(self) -> DataFrame:
+        """The batch's checkouts with their rule. Finding it in a log takes a sort, which is done only once."""
+        ruled = self._with_rule(checkout_requests(self._events)).withColumn("code_spent", F.lit(False))
+        return ruled if self._method_log is None else checkpointed(ruled)
+
     @property
     def _unpayable(self) -> DataFrame:
         """The checkouts by a method that is not available, refused by whether their cart had a line just then."""

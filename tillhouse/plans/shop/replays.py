@@ -9,7 +9,7 @@ from tillhouse.operators.keyed import having, of_kind, refused, stacked
 from tillhouse.operators.ordering.numbering import highest_id
 from tillhouse.operators.ordering.slices import working_on
 from tillhouse.operators.shop.catalog import CHANGE_KINDS, decide_changes, surviving_entries, with_stock
-from tillhouse.operators.shop.platform import serve_accounts, serve_store
+from tillhouse.operators.shop.platform import serve_shop
 from tillhouse.operators.shop.stock import STOCK_KINDS, reserve_stock
 from tillhouse.operators.shop.trading import Books, Trading, cart_totals, in_cart_order, orders_of, receipts_of
 from tillhouse.session import checkpointed
@@ -69,7 +69,7 @@ def shop_order_replay(spark: SparkSession, data_dir: str, out: str | None = None
             orders=upsert(orders_of(trading.checkouts), "seq"),
             order_lines=append(in_cart_order(trading.order_lines)),
             receipts=upsert(receipts_of(trading.checkouts), "seq"),
-            catalog=replace(with_stock(catalog, trading.closing_stock)),
+            catalog=replace(trading.restocked(catalog)),
             quarantine=append(refused(trading.outcomes.drop("anomaly"), "accepted", "ordered", "success", "failed")),
             carts=replace(trading.carts),
             checkouts=upsert(trading.checkouts, "seq"),
@@ -117,10 +117,8 @@ def shop_platform_replay(spark: SparkSession, data_dir: str, out: str | None = N
     auth_events, shop_events = output.unseen(auth_log, seen="seen_auth"), output.unseen(shop_log, seen="seen_shop")
     # Orders outlive their users, so the ids on them are not given out again either.
     last_id = output.notes.get("last_id") or highest_id("user_id", accounts, orders)
-    with working_on(auth_log):
-        people = serve_accounts(users, auth_events, last_id)
-    with working_on(shop_log, catalog):
-        store = serve_store(catalog, shop_events, people.everyone)
+    with working_on(auth_log, shop_log, catalog):
+        people, store = serve_shop(users, catalog, auth_events, shop_events, last_id)
     journals = {"auth": people.journal, "shop": store.journal}
     output.publish(
         notes={"last_id": highest_id("user_id", people.everyone, at_least=last_id)},
