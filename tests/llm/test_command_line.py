@@ -10,4 +10,4 @@ def test_a_corpus_job_saves_its_result(spark, corpus, out, monkeypatch):
 
     command_line.main(["page_texts", corpus, "--save", out], JOBS)
 
-    assert len(JOBS) == 10 and spark.read.parquet(out).count() == len(stored(corpus, "pages"))
+    assert len(JOBS) == 14 and spark.read.parquet(out).count() == len(stored(corpus, "pages"))

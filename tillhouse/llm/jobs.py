@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.alignment import LinkCounts, count_links
+from tillhouse.llm.byte_tokenizers import load_tokenizer
 from tillhouse.llm.chat import chat_windows
 from tillhouse.llm.embedding_dedup import embedding_groups
 from tillhouse.llm.html_text import extract_main_text, fit_block_weights
 from tillhouse.llm.language import fit_dictionaries, identify_languages
+from tillhouse.llm.license_texts import BASE_PHRASES
+from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.line_dedup import drop_repeated_lines
 from tillhouse.llm.mixing import mix_sources
 from tillhouse.llm.near_dedup import near_duplicate_groups
 from tillhouse.llm.nearest import build_index, search_index
+from tillhouse.llm.negatives import mine_hard_negatives
 from tillhouse.llm.piece_model import PieceModel, load_piece_model
 from tillhouse.llm.quality import fit_quality, score_quality
 from tillhouse.llm.tables import held_out, read_corpus_table
@@ -24,7 +29,9 @@ from tillhouse.session import checkpointed
 # Sources weigh 5, 2 and 1 in turn and share one and a half times the corpus; no document is taken more than twice.
 MIX = {"weights": (5, 2, 1), "budget": 1.5, "max_repeats": 2}
 
+# The tokenizers that are looked for in the folder that the variable ``TOKENIZER_DIR`` names, if no path is given.
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_MODEL = "byte_bpe_50k.json"
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 20, k: int = 20) -> DataFrame:
@@ -88,6 +95,59 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Mine training triples among all embeddings for each whose id is divisible by ``anchor_every``."""
+    return triples_among(read_corpus_table(spark, data_dir, "embeddings"), anchor_every)
+
+
+def triples_among(embeddings: DataFrame, anchor_every: int = 50) -> DataFrame:
+    """The same for any table of labelled embeddings."""
+    return mine_hard_negatives(embeddings, embeddings.where(F.col("vec_id") % anchor_every == 0)).drop("label")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every document with the licences that it names or quotes, and locate the base phrases in it."""
+    scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    base = F.filter("mentions", lambda mention: mention["phrase"].isin(*BASE_PHRASES))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, path_a: str | None = None, path_b: str | None = None
+) -> DataFrame:
+    """Align every document's tokens under two tokenizers, and say how usual its links are in the corpus."""
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return _link_counts(spark, data_dir, path_a, path_b, digest).documents
+
+
+def token_pairs(spark: SparkSession, data_dir: str, path_a: str | None = None, path_b: str | None = None) -> DataFrame:
+    """Map one vocabulary to another: count the documents that link each two ids, and mark each id's best partners."""
+    return _link_counts(spark, data_dir, path_a, path_b).pairs
+
+
 def piece_model(path: str | None = None) -> PieceModel:
-    """The model at ``path``, by default ``PIECE_MODEL`` in the folder that the variable ``TOKENIZER_DIR`` names."""
-    return load_piece_model(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    """The model at ``path``, by default ``PIECE_MODEL``."""
+    return load_piece_model(path or tokenizer_path(PIECE_MODEL))
+
+
+def tokenizer_path(name: str) -> str:
+    """The path of a file in the folder that the variable ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give the path of {name}, or set the variable TOKENIZER_DIR to the folder that holds it")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _link_counts(
+    spark: SparkSession, data_dir: str, path_a: str | None, path_b: str | None, *keep: Column
+) -> LinkCounts:
+    paths = path_a or tokenizer_path(BYTE_MODEL), path_b or tokenizer_path(PIECE_MODEL)
+    return count_links(read_corpus_table(spark, data_dir, "documents"), *map(load_tokenizer, paths), keep)

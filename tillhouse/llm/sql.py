@@ -1,4 +1,4 @@
-"""The exact results of the near-duplicate jobs, restated by brute force for DuckDB."""
+"""The exact results of some corpus jobs, restated by brute force for DuckDB."""
 
 NEAR_DUPLICATE_DOCUMENTS = r"""
     WITH RECURSIVE split AS (
@@ -41,3 +41,22 @@ NEAR_DUPLICATE_EMBEDDINGS = """
         min(reached) AS component_id, min(reached) = vec_id AS kept
     FROM reach GROUP BY vec_id
 """
+
+HARD_NEGATIVES = """
+    WITH usable AS (
+        SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+        WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+    ), scored AS (
+        SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS same,
+            list_inner_product(a.vector, c.vector)::BIGINT AS score
+        FROM usable a JOIN usable c ON a.vec_id <> c.vec_id WHERE a.vec_id % 50 = 0
+    ), positives AS (
+        SELECT * FROM scored WHERE same
+        QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+    )
+    SELECT anchor_id, p.vec_id AS positive_id,
+        row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+        n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+    FROM positives p JOIN scored n USING (anchor_id)
+    WHERE NOT n.same AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score QUALIFY rank <= 3
+"""
