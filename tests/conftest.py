@@ -25,6 +25,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.stage.maxConsecutiveAttempts": "20",
+        # Some tests count the rows that earlier stages read.
+        "spark.ui.retainedJobs": "100000",
+        "spark.ui.retainedStages": "200000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

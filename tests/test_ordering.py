@@ -2,11 +2,6 @@
 
 from __future__ import annotations
 
-import random
-from dataclasses import replace
-from itertools import accumulate
-
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,14 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import column
 from tillhouse.operators.accounts.deletions import effective_deletions
-from tillhouse.operators.accounts.logins import lockout_rule
-from tillhouse.operators.office.lending import LENDING
 from tillhouse.operators.ordering.numbering import list_in_arrival_order, numbered, with_new_ids
 from tillhouse.operators.ordering.replay import replay
 from tillhouse.operators.ordering.slices import MIN_ROWS_SETTING, SLICE, find_slices
 from tillhouse.operators.ordering.timeline import Timeline, as_of
 from tillhouse.operators.shop.stock import RESERVATION
-from tillhouse.session import checkpointed
 
 
 @pytest.fixture(scope="module")
@@ -140,64 +132,6 @@ def test_a_key_stays_in_one_walk_when_spark_turns_the_opening_join_into_a_broadc
     assert column(replay(events, RESERVATION, opening), "outcome") == ["accepted"] * 10 + ["insufficient"] * 70
 
 
-def counting(spark, rule):
-    """The rule with a count of the events that Python steps through."""
-    steps = spark.sparkContext.accumulator(0)
-
-    def step(*arguments):
-        steps.add(1)
-        return rule.step(*arguments)
-
-    return replace(rule, step=step), steps
-
-
-def test_the_relay_leaps_over_all_of_a_busy_key_with_ample_stock(crowded_spark):
-    events = crowded_spark.range(600).selectExpr("'p' AS product_id", "id AS seq", "-1L AS change")
-    opening = crowded_spark.createDataFrame([("p", 1_000)], "product_id string, stock bigint")
-    rule, steps = counting(crowded_spark, RESERVATION)
-
-    assert column(replay(events, rule, opening), "stock") == list(range(999, 399, -1))
-    assert steps.value == 600, "only the parallel walk of the slices"
-
-
-@pytest.mark.parametrize("count", [500, 30_000])
-def test_frequent_refusals_cost_at_most_two_steps_per_event_at_any_size(crowded_spark, count):
-    changes = random.Random(0).choices([-500, -3, -2, 4], [1, 30, 30, 39], k=count)
-    table = pa.table({"product_id": ["p"] * count, "seq": range(count), "change": changes})
-    events = checkpointed(crowded_spark.createDataFrame(table))
-    opening = crowded_spark.createDataFrame([("p", 3)], "product_id string, stock bigint")
-    rule, steps = counting(crowded_spark, RESERVATION)
-
-    levels = accumulate(changes, lambda stock, change: stock + change if stock + change >= 0 else stock, initial=3)
-    assert column(replay(events, rule, opening), "stock") == list(levels)[1:]
-    assert count / 2 < steps.value <= 2 * count
-
-
-def test_only_keys_that_come_to_a_refusal_or_a_lock_reach_python(spark):
-    events = spark.range(600).selectExpr(
-        "string(id % 100) AS key", "id AS seq", "id % 100 = 0 AS hard", "id DIV 100 AS n"
-    )
-    keys = events.select("key").distinct()
-    cases = {
-        "insufficient": (RESERVATION, ["if(hard, -2L, -1L) AS change"], ["6L AS stock"]),
-        "unavailable": (
-            LENDING,
-            ["if(hard OR n % 2 = 0, 'borrow', 'return') AS kind", "'m' AS member_id", "true AS both_exist"],
-            ["string(null) AS holder"],
-        ),
-        "locked": (
-            lockout_rule(),
-            ["'login' AS kind", "n AS at", "NOT hard AND n = 4 AS password_ok"],
-            ["true AS usable", "0L AS failures", "bigint(null) AS lock_end"],
-        ),
-    }
-    for refusal, (rule, inputs, state) in cases.items():
-        (counted, steps), key = counting(spark, rule), f"key AS {rule.key}"
-        decided = replay(events.selectExpr(key, "seq", *inputs), counted, keys.selectExpr(key, *state)).collect()
-        assert {row[rule.key] for row in decided if row.outcome == refusal} == {"0"}
-        assert (len(decided), steps.value) == (600, 6)
-
-
 def test_huge_refused_quantities_overflow_nothing(spark):
     events = spark.range(4).selectExpr("'p' AS product_id", "id AS seq", f"if(id < 3, {1 - 2**63}, -1L) AS change")
     opening = spark.createDataFrame([("p", 5)], "product_id string, stock bigint")

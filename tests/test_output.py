@@ -12,6 +12,7 @@ from tests.support.compare import column
 from tests.support.datasets import arrow_table
 from tillhouse.session import CHECKPOINT_DIR, shared_folder
 from tillhouse.sources import output as output_module
+from tillhouse.sources.buckets import BUCKET_ROWS_SETTING
 from tillhouse.sources.output import Output, append, replace, upsert
 
 
@@ -89,6 +90,18 @@ def test_a_large_part_is_not_rewritten_until_later_ones_rival_it(spark, out, mon
     assert len(set(oldest[:6])) == 1 and oldest[-1] != oldest[0]
 
 
+def test_parts_with_different_numbers_of_buckets_are_read_and_merged_together(spark, out, monkeypatch):
+    monkeypatch.setattr(output_module, "MAX_UPSERT_PARTS", 3)
+    session, expected = spark.newSession(), {}
+    session.conf.set(BUCKET_ROWS_SETTING, "50")
+    output = Output(session, out)
+    for version, count in enumerate([400, 100, 10, 390]):
+        output.publish(a=upsert(session.range(count).withColumn("version", F.lit(version)), "id", at_most=count))
+        expected |= dict.fromkeys(range(count), version)
+        assert dict(output.read("a", keys=session.range(5, 500, 78)).collect()) == dict([*expected.items()][5::78])
+    assert dict(output.read("a").collect()) == expected and len(output.paths("a")) == 1
+
+
 def test_only_the_files_of_a_log_that_no_release_has_recorded_are_read(spark, tmp_path, out):
     log = tmp_path / "a b" / "auth_events.parquet"
     log.mkdir(parents=True)

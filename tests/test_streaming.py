@@ -7,25 +7,34 @@ from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support.compare import assert_same_rows, column, rows_of
 from tests.support.datasets import START, arrow_table, log_of
 from tests.support.expected import JOBS, expected_rows
 from tests.support.messy import LAST_SEQ
+from tests.support.metrics import measured
 from tests.support.parallel import run_ahead
+from tillhouse.sources.buckets import BUCKET_ROWS_SETTING
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.output import Output
 from tillhouse.sources.tables import SCHEMAS
+from tillhouse.streaming import feed
+from tillhouse.streaming.copies import pack_block, unpack_block
 from tillhouse.streaming.lockout import lockout_writer
 from tillhouse.streaming.payments import settlement_writer
-from tillhouse.streaming.stock import low_stock_writer, reservation_writer
+from tillhouse.streaming.stock import low_stock_writer, reservation_writer, stream_stock_reservation
 from tillhouse.streaming.totals import (
     monthly_sales_writer,
     stream_expense_ledger,
     stream_monthly_sales,
+    stream_view_counts,
     view_counts_writer,
 )
 
@@ -161,10 +170,77 @@ def test_sales_follow_files_that_are_added_rewritten_or_elsewhere(spark, folder,
 
     assert revenue_with(a=[1]) == (1, 1)
     assert revenue_with(a=[500]) == (500, 1)
-    assert revenue_with(b=[7, 7], c=[6]) == (520, 3)
+    assert revenue_with(b=[7, 7], c=[6]) == (520, 4)
     assert stream_monthly_sales(spark, folder(sale_records=sales(9)), out).first().revenue == 9
 
 
+def test_one_file_is_taken_in_by_one_query_in_more_batches_the_larger_it_is(spark, folder, out, monkeypatch):
+    cores, starts, start = spark.sparkContext.defaultParallelism, [], DataStreamWriter.start
+    monkeypatch.setattr(feed, "MAX_FILE_ROWS", 10)
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: starts.append(writer) or start(writer))
+    adds = log_of(*[{"kind": "add", "user_id": 1, "product_id": "p", "quantity": 1}] * (50 * cores))
+    data_dir = folder(shop_events=adds[::-1], shop_catalog=[{"entry_id": "p", "kind": "product", "stock": len(adds)}])
+
+    assert column(stream_stock_reservation(spark, data_dir, out), "stock_after") == list(reversed(range(len(adds))))
+    assert (len(starts), Output(spark, out).notes["batch"] + 1, Output(spark, out).read("late").count()) == (1, 5, 0)
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path, out):
+    session, inbox, products = spark.newSession(), tmp_path / "inbox", 64_000
+    session.conf.set(BUCKET_ROWS_SETTING, "2000")
+    inbox.mkdir()
+    catalog = session.range(products).selectExpr("string(id) AS entry_id", "'product' AS kind", "5L AS stock")
+    stream = session.readStream.schema(SCHEMAS["shop_events"]).parquet(str(inbox))
+    query = reservation_writer(stream, catalog, Output(session, out)).start()
+
+    def serve(seqs):
+        adds = [{"seq": n, "kind": "add", "user_id": 1, "product_id": str(n % products), "quantity": 2} for n in seqs]
+        pq.write_table(arrow_table("shop_events", adds), tmp_path / "draft")
+        (tmp_path / "draft").rename(inbox / f"{seqs[0]}.parquet")
+        query.processAllAvailable()
+
+    try:
+        serve(range(products))
+        with measured(session) as work:
+            serve([products + 7])
+    finally:
+        query.stop()
+
+    output = Output(session, out)
+    assert output.read("decisions").where(f"seq > {products}").first().stock_after == 1
+    assert sorted(output.read("stock").groupBy("stock").count().collect()) == [(1, 1), (3, products - 1)]
+    assert 0 < work.rows_read < products / 10
+
+
+@pytest.mark.parametrize("gap", [1, 10**9])
+def test_seen_requests_take_a_few_rows_of_state_however_far_apart_they_lie(spark, folder, out, gap):
+    views = [{"seq": (number - 9) * gap, "ts": START, "kind": "view", "post_id": 1} for number in range(30_000)]
+    data_dir = folder(blog_requests=views + views[::3], blog_posts=[{"post_id": 1, "is_deleted": False}])
+
+    assert stream_view_counts(spark, data_dir, out).collect() == [(1, 30_000, 30_000, START)]
+    assert Output(spark, out).notes["batch"] + 1 == feed.BATCHES
+    assert spark.read.format("statestore").load(f"{out}/feed/checkpoint").count() < 10
+
+
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
+@given(offsets=st.sets(st.integers(0, 40), min_size=1) | st.sets(st.integers(0, 2**62), min_size=1))
+def test_a_block_of_seen_requests_reads_back_in_either_form(offsets):
+    assert unpack_block(*pack_block(np.array(sorted(offsets)))).tolist() == sorted(offsets)
+
+
+def test_a_log_keeps_the_rows_of_a_removed_file_when_another_is_rewritten(spark, tmp_path, out):
+    files, expenses = tmp_path / "console_entries.parquet", log_of(*[{"kind": "add_expense", "amount": "1"}] * 3)
+    files.mkdir()
+    for name, rows in (("old", expenses[:1]), ("new", expenses[1:2])):
+        pq.write_table(arrow_table("console_entries", rows), files / f"{name}.parquet")
+    stream_expense_ledger(spark, str(tmp_path), out, batches=1)
+
+    (files / "old.parquet").unlink()
+    pq.write_table(arrow_table("console_entries", expenses[1:]), files / "new.parquet")
+
+    assert stream_expense_ledger(spark, str(tmp_path), out, batches=1).collect() == [("2025-01", 3, 3, 0)]
+
+
 @pytest.fixture(scope="module")
 def interrupted(request, spark, messy, tmp_path_factory):
     """Runs a stream on the first half of its table until its first batch fails, and then on the whole table."""

@@ -1,36 +1,26 @@
 """The account service over one log in which only a session token tells who calls.
 
-Causes run in a circle: rights decide who is deleted, created or unlocked, that decides which logins succeed,
-and logins decide who has rights. So the requests that need an administrator and change an account are first
-guessed to be granted or not, and everything else follows by sorts on username and on token. See
-:func:`~tillhouse.operators.ordering.settling.until_stable` for why correcting the guess ends at the true result.
-
-A name can be taken anew after a deletion. An ``account`` is therefore named by its username and its sign-up.
+``rights`` first finds out which guarded requests are granted, from the few rows that bear on that. ``outlook`` then
+decides the whole log once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import to_micros
 from tillhouse.operators.accounts import logins, signups
-from tillhouse.operators.accounts.deletions import effective_deletions
-from tillhouse.operators.accounts.permissions import ADMIN, SHOPPER_ACTIONS, named_accounts
-from tillhouse.operators.accounts.tokens import RESET_LIFETIME
-from tillhouse.operators.keyed import BEFORE_LOG, having, last_per_key, lookup, of_kind, stacked
-from tillhouse.operators.ordering.replay import Rule
-from tillhouse.operators.ordering.settling import until_stable
-from tillhouse.operators.ordering.timeline import Timeline, as_of
+from tillhouse.operators.accounts.lockout import Lockout
+from tillhouse.operators.accounts.outlook import ISSUE, SESSION, USER, Outlook, account_key, is_guarded
+from tillhouse.operators.accounts.permissions import ADMIN, named_accounts
+from tillhouse.operators.accounts.rights import granted_requests
+from tillhouse.operators.keyed import BEFORE_LOG, lookup, stacked
 from tillhouse.session import checkpointed, saved
 
 REQUEST_FIELDS = ("seq", "ts", "kind", "session_token", "username", "role", "password_ok", "reset_token")
 
-# These need no caller. Of the other kinds, those of shoppers need any caller and the rest an administrator.
-OPEN_KINDS = ("login", "logout", "reset_request", "reset_use", "restock", "register_method", "remove_method")
-
 
 @dataclass(frozen=True)
 class AccessState:
@@ -43,155 +33,38 @@ class AccessState:
 
 @dataclass(frozen=True)
 class AccessRun:
-    """The next ``state``, the ``newcomers`` who got an id, and each request's caller and any ``reason`` for refusal."""
+    """The next ``state``, ``everyone`` who was a user meanwhile, and the ``decisions`` of the :class:`Outlook`."""
 
     state: AccessState
-    newcomers: DataFrame
+    everyone: DataFrame
     decisions: DataFrame
 
+    @property
+    def admitted(self) -> DataFrame:
+        """The ``seq`` of the requests that were not refused, with the ``user_id`` of any caller."""
+        allowed = self.decisions.where(F.col("reason").isNull())
+        callers = self.everyone.groupBy("account").agg(F.min("user_id").alias("user_id"))
+        return lookup(allowed, callers, "account").select("seq", "user_id")
 
-def replay_access(requests: DataFrame, state: AccessState, last_id: int, rule: Rule) -> AccessRun:
-    """Decide a batch of requests as if one at a time. New users get ids above ``last_id``."""
-    log = saved(requests.select(*REQUEST_FIELDS).distinct())
-    guess = of_kind(log.where(_is_guarded()), "signup", "unlock").select("seq")
-    outlook = until_stable(guess, lambda granted: _Outlook(log, state, rule, granted), _Outlook.deserved)
-    newcomers = signups.new_accounts(outlook.registered.withColumn("email", F.lit(None).cast("string")), last_id)
-    return AccessRun(outlook.next_state(newcomers), newcomers, outlook.decisions())
-
-
-class _Outlook:
-    """What happens to names, resets, locks and sessions if just the ``granted`` guarded requests have the right."""
-
-    def __init__(self, log: DataFrame, state: AccessState, rule: Rule, granted: DataFrame) -> None:
-        self._log, self._state = log, state
-        permitted = stacked(log.where(~_is_guarded()), log.where(_is_guarded()).join(granted, "seq", "left_semi"))
-        stored = named_accounts(state.users, "role", "active", *logins.LOCK_STATE)
-        self._names = checkpointed(_name_changes(permitted, stored))
-        self._addressed = checkpointed(self._with_account(of_kind(permitted, "login", "unlock", "reset_request")))
-        self._redeemed = checkpointed(self._accepted_resets())
 
-        lock_events = stacked(of_kind(self._addressed, "login", "unlock"), self._redeemed).dropna(subset="account")
-        by_account = F.col("account").alias("username")
-        accounts = of_kind(self._names, "signup").select(by_account, "user_id", "active", *logins.LOCK_STATE)
-        attempts = lock_events.select("seq", "kind", by_account, to_micros(F.col("ts")).alias("at"), "password_ok")
-        self._locks = checkpointed(logins.apply_lockout(attempts, accounts, rule))
+def replay_access(requests: DataFrame, state: AccessState, last_id: int, rule: Lockout) -> AccessRun:
+    """Decide a batch of requests as if one at a time. New users get ids above ``last_id``."""
+    history = saved(stacked(requests.select(*REQUEST_FIELDS).distinct(), _stored_rows(state)))
+    granted = granted_requests(history, rule).withColumn("granted", F.lit(True))
+    guarded = saved(history.where(is_guarded()).join(granted, "seq", "left"))
+    outlook = Outlook(stacked(history.where(~is_guarded()), guarded), rule)
 
-    @property
-    def registered(self) -> DataFrame:
-        """The sign-ups that made an account."""
-        return of_kind(self._names, "signup").where(F.col("seq") > BEFORE_LOG)
-
-    def deserved(self) -> DataFrame:
-        """The ``seq`` of the guarded requests whose caller has the right, as things turn out."""
-        asked = checkpointed(self._with_caller(self._log.where(_is_guarded())))
-        # Whether its caller is still there is decided anew, so that a chain of deletions takes no pass per link.
-        deletions = of_kind(asked, "delete_user").where("session.is_admin").select(
-            "seq", "username", F.col("session.holder").alias("caller"), F.col("session.seq").alias("since")
-        )
-        others = of_kind(asked, "signup", "unlock").where(_lacking_right().isNull()).select("seq")
-        return others.union(effective_deletions(deletions.where(~F.col("caller").eqNullSafe(F.col("username")))))
-
-    def decisions(self) -> DataFrame:
-        """Every request with its ``caller`` and, if it is refused, the ``reason``."""
-        kind, outcome, done = F.col("kind"), F.col("outcome"), F.lit("success").alias("outcome")
-        succeeded = stacked(self.registered, self._redeemed, self._named("unlock", "reset_request"))
-        outcomes = stacked(succeeded.select("seq", done), of_kind(self._locks, "login").select("seq", "outcome"))
-        fault = (
-            F.when(outcome == "success", None)
-            .when(outcome.isNotNull(), F.lit("wrong_password"))
-            .when(kind == "signup", F.when(F.col("username").isNull(), "missing_name").otherwise("name_taken"))
-            .when(kind == "reset_use", "bad_reset_token")
-            .when(kind.isin("login", "unlock", "reset_request"), "unknown_user")
-        )
-        barred = F.when(outcome == "invalid", "inactive").when(outcome == "locked", "locked")
-        decided = self._with_caller(self._log).join(outcomes, "seq", "left")
-        return decided.select("seq", "kind", "caller", F.coalesce(_lacking_right(), barred, fault).alias("reason"))
-
-    def next_state(self, newcomers: DataFrame) -> AccessState:
-        """The users with their counts and locks, the open sessions and the unused reset tokens after the batch."""
-        everyone = stacked(self._state.users.withColumn("seq", F.lit(BEFORE_LOG)), newcomers)
-        remaining = everyone.withColumn("account", _account()).join(self._ends(), "account", "left_anti")
-        renamed = remaining.withColumns({"chosen_name": F.col("username"), "username": F.col("account")})
-        users = logins.with_locks(renamed, logins.closing_locks(self._locks))
-        bound = last_per_key(self._bindings(), "session_token").dropna().join(self._ends(), "account", "left_anti")
-        spent = self._redeemed.select("reset_token", F.col("issue_seq").alias("seq"))
-        return AccessState(
-            users=users.withColumn("username", F.col("chosen_name")).select(*self._state.users.columns),
-            sessions=bound.select("session_token", F.col("holder").alias("username"), "is_admin"),
-            resets=last_per_key(self._issues(), "reset_token").join(spent, ["reset_token", "seq"], "left_anti"),
-        )
-
-    def _with_account(self, requests: DataFrame) -> DataFrame:
-        """Add the ``account`` that had each request's username at its moment, and whether that ``is_admin``."""
-        dated = as_of(requests, self._names.select("username", "seq", "kind", "account", "role"), "username", "name")
-        holder = F.when(F.col("name.kind") == "signup", F.col("name"))
-        return dated.withColumns({"account": holder.account, "is_admin": holder.role.eqNullSafe(ADMIN)}).drop("name")
-
-    def _named(self, *kinds: str) -> DataFrame:
-        return of_kind(self._addressed, *kinds).dropna(subset="account")
-
-    def _ends(self) -> DataFrame:
-        return of_kind(self._names, "delete_user").select("account", F.col("seq").alias("end_seq"))
-
-    def _issues(self) -> DataFrame:
-        issued = self._named("reset_request").select("reset_token", "seq", "ts", "username")
-        return stacked(issued.dropna(subset="reset_token"), self._state.resets)
-
-    def _accepted_resets(self) -> DataFrame:
-        """For each issue of a token, its first use that is in time and finds the username taken."""
-        uses = of_kind(self._log, "reset_use").select("seq", "ts", "kind", "reset_token")
-        dated = as_of(uses, self._issues(), "reset_token", "issue")
-        timely = dated.where(F.col("ts") <= F.col("issue.ts") + F.lit(RESET_LIFETIME))
-        named = checkpointed(timely.select(*uses.columns, "issue.username", F.col("issue.seq").alias("issue_seq")))
-        firsts = self._with_account(named).dropna(subset="account").groupBy("kind", "reset_token", "issue_seq")
-        return firsts.agg(F.min("seq").alias("seq"), F.min_by("account", "seq").alias("account"))
-
-    def _bindings(self) -> DataFrame:
-        """Every change of a session token's ``holder``. A logout has none."""
-        opened = self._named("login").join(having(self._locks, "success"), "seq", "left_semi")
-        if self._state.sessions is not None:
-            earlier = self._state.sessions.withColumn("seq", F.lit(BEFORE_LOG))
-            opened = stacked(opened, earlier.withColumn("account", _account()))
-        bound = opened.select("session_token", "seq", F.col("username").alias("holder"), "account", "is_admin")
-        return stacked(bound, of_kind(self._log, "logout").select("session_token", "seq"))
-
-    def _with_caller(self, requests: DataFrame) -> DataFrame:
-        """Add the last binding of each request's token as ``session``, and its holder as ``caller`` if still there."""
-        asked = requests.select("seq", "kind", "session_token", "username", "role")
-        bound = as_of(asked, self._bindings(), "session_token", "session")
-        dated = lookup(bound.withColumn("account", F.col("session.account")), self._ends(), "account")
-        is_gone = (F.col("end_seq") < F.col("seq")).eqNullSafe(True)
-        return dated.withColumn("caller", F.when(~is_gone, F.col("session.holder")))
-
-
-def _name_changes(permitted: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored users, and the sign-ups and deletions that take effect, each with the ``account`` concerned."""
-    requests = of_kind(permitted, "signup", "delete_user").select("seq", "ts", "kind", "username", "role")
-    log = stacked(requests, stored.withColumns({"seq": F.lit(BEFORE_LOG), "kind": F.lit("signup")}))
-    is_signup = F.col("kind") == "signup"
-    takes_effect = is_signup != F.col("was_taken").eqNullSafe(True)
-    timeline = Timeline.of(log.dropna(subset="username"), "username").with_previous("was_taken", is_signup)
-    changes = timeline.with_previous("earlier", F.when(is_signup & takes_effect, _account())).rows.where(takes_effect)
-    return changes.select(*log.columns, F.when(is_signup, _account()).otherwise(F.col("earlier")).alias("account"))
-
-
-def _account() -> Column:
-    return F.concat_ws(":", "seq", "username")
-
-
-def _is_guarded() -> Column:
-    """Whether a request changes an account and depends on its caller's rights."""
-    kind = F.col("kind")
-    return kind.isin("unlock", "delete_user") | ((kind == "signup") & F.col("role").eqNullSafe(ADMIN))
-
-
-def _lacking_right() -> Column:
-    """Why the ``caller`` may not make a request; null if they may."""
-    kind, caller = F.col("kind"), F.col("caller")
-    is_open = kind.isin(*OPEN_KINDS) | ((kind == "signup") & (caller.isNull() | ~_is_guarded()))
-    return (
-        F.when(is_open, None)
-        .when(caller.isNull(), "no_session")
-        .when(~kind.isin(*SHOPPER_ACTIONS) & ~F.col("session.is_admin"), "not_admin")
-        .when((kind == "delete_user") & (caller == F.col("username")), "own_account")
-    )
+    newcomers = signups.new_accounts(outlook.registered.withColumn("email", F.lit(None).cast("string")), last_id)
+    everyone = stacked(state.users.withColumn("seq", F.lit(BEFORE_LOG)), newcomers).withColumn("account", account_key())
+    users = outlook.remaining(everyone).select(*state.users.columns)
+    following = AccessState(users, outlook.open_sessions(), outlook.unused_resets())
+    return AccessRun(following, everyone, checkpointed(outlook.decisions()))
+
+
+def _stored_rows(state: AccessState) -> DataFrame:
+    rows = named_accounts(state.users, "role", "active", *logins.LOCK_STATE).withColumn("kind", F.lit(USER))
+    if state.sessions is not None:
+        role = F.when(F.col("is_admin"), ADMIN).alias("role")
+        rows = stacked(rows, state.sessions.select("session_token", "username", role, F.lit(SESSION).alias("kind")))
+    issues = None if state.resets is None else state.resets.withColumn("kind", F.lit(ISSUE))
+    return stacked(rows.withColumn("seq", F.lit(BEFORE_LOG)), issues)

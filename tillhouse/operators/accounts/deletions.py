@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import BEFORE_LOG, lookup, stacked
+from tillhouse.operators.ordering.components import node
 from tillhouse.operators.ordering.settling import ACTUAL, ASSUMED, settle_claims
 from tillhouse.operators.ordering.slices import SLICE
 
@@ -29,7 +30,8 @@ def effective_deletions(requests: DataFrame) -> DataFrame:
         F.when(F.coalesce("is_both", "names_both").isNull(), True).alias("accepted"),
         F.lit(BEFORE_LOG).alias(ASSUMED),
     )
-    settled = settle_claims(claims, ["seq", "caller", "since", "username"], _decider, _with_earlier_deletion)
+    stakes = [node("name", "caller"), node("name", "username")]
+    settled = settle_claims(claims, stakes, ["seq", "caller", "since", "username"], _decider, _with_earlier_deletion)
     return settled.where("accepted").select("seq")
 
 

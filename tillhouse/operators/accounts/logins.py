@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import or_empty, stripped
 from tillhouse.functions.times import from_micros, to_micros
+from tillhouse.operators.accounts.lockout import Lockout
 from tillhouse.operators.accounts.permissions import named_accounts, with_admin_flag
 from tillhouse.operators.accounts.tokens import audit_resets
 from tillhouse.operators.keyed import having, logged, lookup, of_kind, stacked
-from tillhouse.operators.ordering.replay import Rule, replay, so_far
+from tillhouse.operators.ordering.replay import replay
 from tillhouse.session import checkpointed
 
-MAX_FAILURES = 5
-LOCK_MINUTES = 15
 LOCK_STATE = ("failed_attempts", "locked_until")
 
 
@@ -38,48 +34,6 @@ def resolve_identifiers(events: DataFrame, accounts: DataFrame) -> DataFrame:
     return lookup(typed, owners, "identifier").select("seq", "identifier", "user_id", matched_on.alias("matched_on"))
 
 
-def lockout_rule(max_failures: int = MAX_FAILURES, lock_minutes: int = LOCK_MINUTES) -> Rule:
-    """So many failures, however far apart, lock an account; attempts during the lock do not count."""
-    lock_micros = timedelta(minutes=lock_minutes) // timedelta(microseconds=1)
-
-    def attempt(usable: bool, failures: int, lock_end: int | None, kind: str, at: int, password_ok: bool) -> tuple:
-        if kind != "login":
-            return "cleared", usable, 0, None
-        if not usable:
-            return "invalid", usable, failures, lock_end
-        if lock_end is not None and at < lock_end:
-            return "locked", usable, failures, lock_end
-        if password_ok:
-            return "success", usable, 0, None
-        if failures + 1 >= max_failures:
-            return "locked_out", usable, 0, at + lock_micros
-        return "failed", usable, failures + 1, lock_end
-
-    def while_never_locked(opened: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
-        is_login, is_right = F.col("kind") == "login", F.col("password_ok").eqNullSafe(True)
-        failed = F.count_if(is_login & opened["usable"] & ~is_right).over(so_far(window))
-        forgiven = F.max(F.when(~is_login | (opened["usable"] & is_right), failed)).over(so_far(window))
-        failures = F.try_add(failed, F.coalesce(-forgiven, opened["failures"]))
-        outcome = (
-            F.when(~is_login, "cleared")
-            .when(~opened["usable"], "invalid")
-            .when(F.col("at") < opened["lock_end"], None)
-            .when(is_right, "success")
-            .when(failures < max_failures, "failed")
-        )
-        lock_end = F.when(forgiven.isNull(), opened["lock_end"])
-        return {"outcome": outcome, "usable": opened["usable"], "failures": failures, "lock_end": lock_end}
-
-    return Rule(
-        key="username",
-        state={"usable": "boolean", "failures": "bigint", "lock_end": "bigint"},
-        inputs=("kind", "at", "password_ok"),
-        step=attempt,
-        initial=(False, 0, None),
-        shortcut=while_never_locked,
-    )
-
-
 def lock_events(events: DataFrame, resets: DataFrame, staff: DataFrame) -> DataFrame:
     """The logins, and what clears a lock: unlocks by administrators and accepted password ``resets``."""
     unlocks = with_admin_flag(of_kind(events, "unlock"), staff, "actor_id").where("is_admin")
@@ -91,7 +45,7 @@ def lock_events(events: DataFrame, resets: DataFrame, staff: DataFrame) -> DataF
     return stacked(logins, checkpointed(clearing))
 
 
-def apply_lockout(events: DataFrame, accounts: DataFrame, rule: Rule) -> DataFrame:
+def apply_lockout(events: DataFrame, accounts: DataFrame, rule: Lockout) -> DataFrame:
     """Decide the result of :func:`lock_events`, with ``failed_attempts`` and ``locked_until`` after each."""
     opening = named_accounts(accounts, "active", *LOCK_STATE).select(
         "username",
@@ -109,7 +63,7 @@ def apply_lockout(events: DataFrame, accounts: DataFrame, rule: Rule) -> DataFra
     )
 
 
-def replay_logins(events: DataFrame, accounts: DataFrame, rule: Rule) -> DataFrame:
+def replay_logins(events: DataFrame, accounts: DataFrame, rule: Lockout) -> DataFrame:
     """Decide all logins, unlocks and password resets of a log."""
     resets = having(audit_resets(events, accounts), "accepted")
     return apply_lockout(lock_events(events, resets, accounts), accounts, rule)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import or_empty, stripped
 from tillhouse.operators.accounts.permissions import ADMIN, may_manage_account, with_admin_flag
 from tillhouse.operators.keyed import BEFORE_LOG, having, logged, lookup, stacked
+from tillhouse.operators.ordering.components import node
 from tillhouse.operators.ordering.numbering import with_new_ids
 from tillhouse.operators.ordering.settling import ACTUAL, ASSUMED, settle_claims
 from tillhouse.operators.ordering.slices import SLICE
@@ -39,7 +40,8 @@ def admit_blog_signups(events: DataFrame, accounts: DataFrame) -> DataFrame:
         "seq", "ts", *UNIQUE_FIELDS, fault.alias("outcome")
     )
     claims = _screened(signups.where(F.col("outcome").isNull()).drop("outcome"), accounts)
-    settled = settle_claims(claims.withColumn(ASSUMED, F.lit(False)), UNIQUE_FIELDS, _decider, _with_earlier_clash)
+    claims, stakes = claims.withColumn(ASSUMED, F.lit(False)), [node(field, field) for field in UNIQUE_FIELDS]
+    settled = settle_claims(claims, stakes, UNIQUE_FIELDS, _decider, _with_earlier_clash)
 
     founder = settled.where("accepted").agg(F.min("seq")).first()[0] if accounts.isEmpty() else None
     outcome = F.when(F.col("accepted"), "accepted").otherwise("taken").alias("outcome")

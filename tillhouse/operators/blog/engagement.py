@@ -24,10 +24,15 @@ POPULAR_ONE_IN = 7_500
 SKETCH_MERGERS = 256
 
 
+def hits(requests: DataFrame) -> DataFrame:
+    """The requests for a post's page, copies included. Also works on a stream."""
+    return of_kind(requests, *HIT_KINDS).select("seq", "ts", "kind", "post_id").dropna()
+
+
 def hit_counts(requests: DataFrame) -> DataFrame:
-    """Each requested post's ``hits`` and ``last_hit_at``, the greatest time among them. Also works on a stream."""
-    hits = of_kind(requests, *HIT_KINDS).select("seq", "ts", "post_id").dropna().dropDuplicates(["seq"])
-    return hits.groupBy("post_id").agg(F.count("*").alias("hits"), F.max("ts").alias("last_hit_at"))
+    """Each requested post's ``hits`` and ``last_hit_at``, the greatest time among them."""
+    distinct = hits(requests).drop("kind").distinct()
+    return distinct.groupBy("post_id").agg(F.count("*").alias("hits"), F.max("ts").alias("last_hit_at"))
 
 
 def add_views(posts: DataFrame, counts: DataFrame) -> DataFrame:

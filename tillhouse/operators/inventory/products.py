@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.inventory.forms import PRODUCT_FIELDS, product_forms
 from tillhouse.operators.keyed import having, last_per_key, logged, lookup, stacked
+from tillhouse.operators.ordering.components import node
 from tillhouse.operators.ordering.numbering import with_new_ids
 from tillhouse.operators.ordering.settling import ACTUAL, ASSUMED, settle_claims
 from tillhouse.operators.ordering.slices import SLICE
@@ -95,7 +96,9 @@ def decide_in_order(products: DataFrame, forms: DataFrame) -> DataFrame:
     claimant = F.when(is_create, F.concat(F.lit("form "), "seq")).otherwise(stored_id)
     holders = products.select("sku", stored_id.alias("claimant"))
     claims = _screened(having(checked, "ok").withColumn("claimant", claimant), holders)
-    settled = settle_claims(claims, ["claimant", "sku"], _sku_decider, partial(_with_earlier_holder, holders=holders))
+    stakes = [node("product", "claimant"), node("sku", "sku"), node("product", ASSUMED)]
+    recheck = partial(_with_earlier_holder, holders=holders)
+    settled = settle_claims(claims, stakes, ["claimant", "sku"], _sku_decider, recheck)
     labelled = settled.withColumn("outcome", F.when(F.col("accepted"), "ok").otherwise("sku_taken"))
     return labelled.select(*typed.columns).unionByName(checked.where(F.col("outcome") != "ok"))
 

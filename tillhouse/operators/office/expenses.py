@@ -12,19 +12,16 @@ from tillhouse.operators.keyed import logged, of_kind, stacked
 RUPEES_PER_DOLLAR = 83.2
 
 
+def expense_records(entries: DataFrame) -> DataFrame:
+    """Each typed expense as an unvalidated ledger record dated by its entry, copies included. Works on a stream."""
+    date_text = F.col("ts").cast("date").cast("string").alias("date_text")
+    amount_text = F.col("amount").alias("amount_text")
+    return of_kind(entries, "add_expense").select("seq", date_text, amount_text, "category", "note")
+
+
 def entered_expenses(entries: DataFrame) -> DataFrame:
-    """Each typed expense as an unvalidated ledger record, dated by its entry. Also works on a stream."""
-    return (
-        of_kind(entries, "add_expense")
-        .select(
-            "seq",
-            F.col("ts").cast("date").cast("string").alias("date_text"),
-            F.col("amount").alias("amount_text"),
-            "category",
-            "note",
-        )
-        .dropDuplicates(["seq"])
-    )
+    """The same with copies counted once."""
+    return expense_records(entries).dropDuplicates(["seq"])
 
 
 def monthly_totals(ledger: DataFrame, earlier: DataFrame | None = None) -> DataFrame:

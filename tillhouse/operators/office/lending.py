@@ -6,51 +6,51 @@ takes part in loans. There is no loan limit and no due date.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import or_empty
-from tillhouse.operators.keyed import first_per_key, last_per_key, logged, lookup, of_kind
+from tillhouse.operators.keyed import first_per_key, last_per_key, logged, lookup, of_kind, stacked
+from tillhouse.operators.ordering.chains import LINK, NEXT, links_in_force
 from tillhouse.operators.ordering.numbering import list_in_arrival_order
-from tillhouse.operators.ordering.replay import Rule, replay, so_far
-from tillhouse.session import checkpointed
-
-
-def _lend(holder: str | None, kind: str, member_id: str | None, both_exist: bool) -> tuple[str, str | None]:
-    if not both_exist:
-        return "not_found", holder
-    if kind == "borrow":
-        return ("borrowed", member_id) if holder is None else ("unavailable", holder)
-    return ("returned", None) if holder == member_id else ("not_holder", holder)
-
-
-def _while_no_borrow_is_refused(opened: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
-    member, is_known = F.col("member_id"), F.col("both_exist")
-    borrows = is_known & (F.col("kind") == "borrow")
-    borrower = F.coalesce(F.last(F.when(borrows, member), ignorenulls=True).over(so_far(window)), opened["holder"])
-    is_out = F.last(F.when(is_known & (member == borrower), borrows), ignorenulls=True)
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    before, after = (F.coalesce(is_out.over(rows), opened["holder"].isNotNull()) for rows in (earlier, so_far(window)))
-    outcome = (
-        F.when(~is_known, "not_found")
-        .when(borrows, F.when(~before, "borrowed"))
-        .when(before & (member == borrower), "returned")
-        .otherwise("not_holder")
-    )
-    return {"outcome": outcome, "holder": F.when(after, borrower)}
-
-
-LENDING = Rule(
-    key="isbn",
-    state={"holder": "string"},
-    inputs=("kind", "member_id", "both_exist"),
-    step=_lend,
-    initial=(None,),
-    shortcut=_while_no_borrow_is_refused,
-)
+from tillhouse.operators.ordering.replay import BLOCK, POSITION, Blocks, Rule, replay
+from tillhouse.operators.ordering.timeline import Timeline
+from tillhouse.session import checkpointed, saved
+
+
+class Lending(Rule):
+    """A book is lent only while it is free, and is returned only by its ``holder``."""
+
+    key = "isbn"
+    state = {"holder": ("string", None)}
+
+    def step(self, state: Column, event: Column) -> Column:
+        borrows, member = event["kind"] == "borrow", event["member_id"]
+        return (
+            F.when(~event["both_exist"], self.decision("not_found", state))
+            .when(borrows & state["holder"].isNull(), self.decision("borrowed", state, holder=member))
+            .when(borrows, self.decision("unavailable", state))
+            .when(state["holder"] == member, self.decision("returned", state, holder=None))
+            .otherwise(self.decision("not_holder", state))
+        )
+
+    def open_blocks(self, blocks: Blocks) -> DataFrame:
+        """A loan lasts until its member's next return, and a free book waits for the next borrow by anyone."""
+        is_valid, borrows = F.col("both_exist"), F.col("kind") == "borrow"
+        position, backwards = F.col(POSITION), [-F.col(POSITION)]
+        requests = blocks.events.withColumn("holder", F.when(borrows, F.col("member_id"))).drop("seq")
+        log = saved(stacked(blocks.starts.withColumn("member_id", F.col("holder")), requests))
+        by_member = Timeline.of(log, [self.key, "member_id"], backwards)
+        dated = saved(by_member.with_previous("next_return", F.when(is_valid & ~borrows, position)).rows)
+        by_book = Timeline.of(dated, self.key, backwards)
+        dated = by_book.with_previous("next_borrow", F.when(is_valid & borrows, position)).rows
+        following = F.when(F.col("holder").isNull(), F.col("next_borrow")).otherwise(F.col("next_return"))
+        links = dated.select(self.key, POSITION, following.alias(NEXT), "holder")
+        return links_in_force(links, blocks).select(self.key, BLOCK, f"{LINK}.holder")
+
+
+LENDING = Lending()
 
 
 def added_books(entries: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@
 - ``timeline``: ranks, running totals and previous values within a key.
 - ``ranking``: pages of lists as they stood at some moment.
 - ``replay``: rules in which each decision depends on the earlier decisions for its key.
+- ``chains``: pointer doubling, by which some of those rules get through a busy key.
 - ``settling``: decisions that depend on each other across keys.
-- ``slices``: how the last four cut a busy key into ranges.
+- ``components``: which of those have anything to do with each other.
+- ``slices``: how a busy key is cut into ranges.
 """

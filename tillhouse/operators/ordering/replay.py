@@ -1,257 +1,139 @@
 """Replaying a log through a rule whose decisions depend on its earlier decisions.
 
 A refused request changes nothing, so no running sum can tell which requests succeed: from a stock of 5,
-taking 3, 3 and 2 ends at 0, not at -3. But most keys never come to such a point. Window functions decide
-those, and only the others are walked event by event.
+taking 3, 3 and 2 ends at 0, not at -3. The events of a key are therefore gathered into a sorted array, and the rule,
+which is a column expression, is folded over it. That takes one shuffle and no Python.
 
-A busy key is cut into slices that are decided side by side, once the state at which each opens is known.
-For that, every run of a few thousand events is boiled down to one row, and a relay hands the state along those
-rows. It leaps over a run whose summary fits the state at hand, and steps through the packed inputs of any
-other. So no event is stepped through more than three times, however the decisions depend on each other.
+No array may grow with the data. A busy key is cut into blocks that are folded side by side, once the state with
+which each opens is known. Every rule has its own way of finding those states without stepping through the key.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
-from itertools import groupby, islice, pairwise
-from operator import itemgetter
+from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tillhouse.operators.keyed import BEFORE_LOG, stacked
-from tillhouse.operators.ordering.settling import as_tuples, in_order, with_decisions
-from tillhouse.operators.ordering.slices import SLICE, find_slices
-from tillhouse.session import checkpointed
+from tillhouse.functions.arrays import running
+from tillhouse.operators.keyed import lookup, stacked
+from tillhouse.operators.ordering.slices import may_be_busy, min_rows
+from tillhouse.operators.ordering.timeline import Timeline
+from tillhouse.session import checkpointed, saved
 
-# The state with which a key or slice opens: on a row of its own in the log, and then on its first event.
-OPENING = "_opening"
+BLOCK, EVENTS, OPENING, POSITION = "_block", "_events", "_opening", "_position"
+
+# A block has a tenth of the rows that make a key busy, but no fewer than this.
+MIN_BLOCK_SIZE = 16
 
 
 @dataclass(frozen=True)
-class Rule:
-    """How the events of one key change its state.
+class Blocks:
+    """The busy keys' ``rows``: the key, the ``BLOCK`` from 0, its sorted ``EVENTS``, and the key's ``OPENING``.
 
-    Attributes:
-        key: The column whose values have independent states.
-        state: The state's columns and their types.
-        inputs: The event columns that ``step`` reads.
-        step: ``step(*state, *inputs)`` returns ``(outcome, *state)`` after the event.
-        initial: The state of a key that has no opening state.
-        shortcut: From the opening state and the window over a key's events, the columns for outcome and state
-            as long as nothing out of the ordinary happens. Where something may have, the outcome is null.
-        leap: If the first state column is a level, what a run of inputs needs of it for none to be refused, and
-            what they then add to it. None for a run that does more than move the level.
-        keeps_tallies: Whether ``step`` first takes a dictionary of whole numbers that it keeps for the key.
+    All blocks of a key but its last have ``size`` events.
     """
 
+    rows: DataFrame
     key: str
-    state: dict[str, str]
-    inputs: tuple[str, ...]
-    step: Callable[..., tuple]
-    initial: tuple
-    shortcut: Callable[[Mapping[str, Column], WindowSpec], dict[str, Column]]
-    leap: Callable[[pa.RecordBatch], tuple[int, int] | None] | None = None
-    keeps_tallies: bool = False
+    size: int
 
     @property
-    def state_schema(self) -> str:
-        """The state as DDL."""
-        return ", ".join(f"{name} {kind}" for name, kind in self.state.items())
+    def events(self) -> DataFrame:
+        """One row per event, with its key, that key's ``OPENING`` and its ``POSITION`` there from 0."""
+        placed = self.rows.select(self.key, BLOCK, OPENING, F.posexplode(EVENTS).alias(POSITION, EVENTS))
+        position = F.col(BLOCK) * self.size + F.col(POSITION)
+        return placed.select(self.key, OPENING, position.alias(POSITION), f"{EVENTS}.*")
 
     @property
-    def opening_type(self) -> str:
-        """The type of ``OPENING``: the state, and any tallies as JSON."""
-        return f"struct<{self.state_schema}, tallies string>"
-
-
-def so_far(window: WindowSpec) -> WindowSpec:
-    """A window up to and including each row."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> DataFrame:
-    """Add to each event its ``outcome`` and the state after it. Copies of an event count once.
-
-    ``opening`` has the key and its state before the log; what it lacks of that is the rule's initial state.
-    """
-    slicing = find_slices(events, [rule.key], ["seq"])
-    if slicing and slicing.has_many_copies:
-        events = checkpointed(events.distinct())
-        slicing = find_slices(events, [rule.key], ["seq"])
-    opening = events.select(rule.key).limit(0) if opening is None else opening
-    opening = opening.withColumns({name: F.lit(None) for name in rule.state if name not in opening.columns})
-    stated = _opening(rule, (F.coalesce(name, F.lit(value)) for name, value in zip(rule.state, rule.initial)))
-    openings = opening.dropna(subset=rule.key).select(rule.key, stated.alias(OPENING))
-    if not slicing:
-        return _decided(_started(events, openings, rule, [rule.key]), rule)
+    def starts(self) -> DataFrame:
+        """Each key's state before the log, at ``POSITION`` -1."""
+        before = F.lit(-1).cast("bigint").alias(POSITION)
+        return self.rows.where(F.col(BLOCK) == 0).select(self.key, before, f"{OPENING}.*")
 
-    # At most one row per busy key, and there are fewer of those than slices.
-    known = {key: tuple(state) for key, state in openings.where(slicing.is_busy).collect()}
-    busy, by = slicing.label(events.where(slicing.is_busy)), [rule.key, SLICE]
-    runs = checkpointed(_boiled_down(_started(busy, openings.limit(0), rule, by), rule, known))
-    opened = _started(runs.select(*by, "seq", "events"), _relayed(runs.drop("events"), rule, known), rule, by)
-    ordinary = _decided(_started(events.where(~slicing.is_busy), openings, rule, [rule.key]), rule)
-    return ordinary.unionByName(_walked_runs(opened, rule, ordinary.schema))
 
+class Rule(ABC):
+    """How the events of one key change its state. Those of the null key must leave it as it is.
 
-def _opening(rule: Rule, state: Iterable[Column]) -> Column:
-    return F.struct(*state, F.lit(None)).cast(rule.opening_type)
-
-
-def _started(events: DataFrame, openings: DataFrame, rule: Rule, by: list[str]) -> DataFrame:
-    """The events in order and without copies, the first of each group with its ``OPENING``.
-
-    The openings share their sort, which spares a join.
-    """
-    window, seq, before = Window.partitionBy(*by).orderBy("seq"), F.col("seq"), F.col("_before")
-    log = stacked(events, openings.withColumn("seq", F.lit(BEFORE_LOG)))
-    paired = log.withColumns({"_before": F.lag(seq, 1, BEFORE_LOG).over(window), OPENING: F.lag(OPENING).over(window)})
-    opening = F.when(before == BEFORE_LOG, F.coalesce(OPENING, _opening(rule, map(F.lit, rule.initial))))
-    return paired.where(seq != before).withColumn(OPENING, opening).drop("_before")
-
-
-def _decided(started: DataFrame, rule: Rule) -> DataFrame:
-    """Decide each key by the shortcut if that holds to its end. The events of any other stream through a walk."""
-    window = Window.partitionBy(rule.key).orderBy("seq")
-    opened = {name: F.first(F.col(OPENING)[name]).over(so_far(window)) for name in rule.state}
-    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    guessed = started.withColumns(rule.shortcut(opened, window))
-    guessed = guessed.withColumn("_holds", F.bool_and(F.col("outcome").isNotNull()).over(whole))
-    contested = guessed.where(~F.col("_holds")).select(*started.columns).sortWithinPartitions(rule.key, "seq")
-    added = StructType.fromDDL(f"outcome string, {rule.state_schema}")
-    fields = list(to_arrow_schema(added))
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker = None
-        for batch in batches:
-            inputs, decisions = as_tuples(batch.select(rule.inputs).columns), []
-            for opening, run in _runs(batch):
-                walker = _Walker(rule, opening) if opening else walker
-                decisions += walker.run(islice(inputs, run.stop - run.start))
-            yield with_decisions(batch.drop_columns(OPENING), fields, decisions)
-
-    walked = contested.mapInArrow(walk, StructType(started.drop(OPENING).schema.fields + added.fields))
-    return walked.unionByName(guessed.where("_holds").select(*walked.columns))
-
-
-def _boiled_down(started: DataFrame, rule: Rule, known: Mapping[object, tuple]) -> DataFrame:
-    """One row per run of events, with the packed ``events``, their ``inputs`` apart, and a summary.
-
-    That is its ``leap`` if the rule has those. Otherwise it is the state that the run ``opened`` and ``closed`` with
-    on a trial walk of its slice, which is the true one from wherever the rule has forgotten how the slice began.
+    Attributes:
+        key: The column whose values have independent states.
+        state: The type and the initial value of each of the state's fields.
+        unreported: The fields that are too large to be listed with every event.
     """
-    added = StructType.fromDDL(
-        f"opened {rule.opening_type}, closed {rule.opening_type}, leap struct<need bigint, net bigint>,"
-        "inputs binary, events binary"
-    )
-    places = started.select(rule.key, SLICE, "seq").schema
-    fields, names = list(to_arrow_schema(added)), places.names
-
-    def boil_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker = None
-        for batch in batches:
-            for opening, run in _runs(batch):
-                events, inputs = batch[run].drop_columns([SLICE, OPENING]), batch[run].select(rule.inputs)
-                if rule.leap:
-                    summary = None, None, rule.leap(inputs)
-                else:
-                    walker = _Walker(rule, known.get(events[rule.key][0].as_py())) if opening else walker
-                    opened = walker.opening
-                    walker.run(as_tuples(inputs.columns))
-                    summary = opened, walker.opening, None
-                place = batch.select(names).slice(run.start, 1)
-                yield with_decisions(place, fields, [(*summary, _packed(inputs), _packed(events))])
-
-    return started.sortWithinPartitions(*names).mapInArrow(boil_down, StructType(places.fields + added.fields))
-
-
-def _relayed(runs: DataFrame, rule: Rule, known: Mapping[object, tuple]) -> DataFrame:
-    """The true ``OPENING`` of every slice."""
-    schema = runs.select(rule.key, SLICE, F.col("opened").alias(OPENING)).schema
-    arrow_schema = to_arrow_schema(schema)
-
-    def relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, of_key in groupby((run for batch in batches for run in batch.to_pylist()), itemgetter(rule.key)):
-            walker = _Walker(rule, known.get(key))
-            for number, of_slice in groupby(of_key, itemgetter(SLICE)):
-                yield pa.record_batch([[key], [number], [walker.opening]], schema=arrow_schema)
-                for run in of_slice:
-                    walker.pass_over(run)
-
-    return in_order(runs, [rule.key]).mapInArrow(relay, schema)
-
-
-def _walked_runs(runs: DataFrame, rule: Rule, schema: StructType) -> DataFrame:
-    """Unpack the runs of each slice and decide their events from its opening."""
-    fields = list(to_arrow_schema(schema))[-1 - len(rule.state) :]
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        walker = None
-        for run in (run for batch in batches for run in batch.to_pylist()):
-            walker = _Walker(rule, tuple(run[OPENING].values())) if run[OPENING] else walker
-            events = _unpacked(run["events"])
-            yield with_decisions(events, fields, walker.run(as_tuples(events.select(rule.inputs).columns)))
-
-    return runs.sortWithinPartitions(rule.key, SLICE, "seq").mapInArrow(walk, schema)
-
 
-class _Walker:
-    """The state of one key as its events go by."""
-
-    def __init__(self, rule: Rule, opening: tuple | None) -> None:
-        *self._state, tallies = opening or (*rule.initial, None)
-        self._tallies = dict(json.loads(tallies)) if tallies else {}
-        self._step = partial(rule.step, self._tallies) if rule.keeps_tallies else rule.step
+    key: str
+    state: Mapping[str, tuple[str, Any]]
+    unreported: tuple[str, ...] = ()
+
+    @abstractmethod
+    def step(self, state: Column, event: Column) -> Column:
+        """The :meth:`decision` on one event."""
+
+    @abstractmethod
+    def open_blocks(self, blocks: Blocks) -> DataFrame:
+        """For every key and ``BLOCK``, the fields of the state before its first event."""
+
+    def decision(self, outcome: Column | str, state: Column, **changed: Any) -> Column:
+        """An ``outcome`` together with the state after it."""
+        fields = (F.lit(changed.get(name, state[name])).cast(kind).alias(name) for name, kind in self._types)
+        return F.struct(F.lit(outcome).alias("outcome"), *fields)
+
+    def opening(self, rows: DataFrame) -> Column:
+        """The state that some rows give in their columns, with initial values where they give none."""
+        given = {name: F.col(name) for name in rows.columns}
+        fields = (
+            F.coalesce(given.get(name, F.lit(None)), F.lit(initial)).cast(kind).alias(name)
+            for name, (kind, initial) in self.state.items()
+        )
+        return F.struct(*fields)
+
+    def decisions(self) -> Column:
+        """The decision on each of a row's ``EVENTS``, starting from its ``OPENING``."""
+        fields = ", ".join(f"{name} {kind}" for name, kind in self._types)
+        start = self.decision("", F.col(OPENING)).cast(f"struct<outcome string, {fields}>")
+        decided = running(F.col(EVENTS), start, self.step)
+        return F.transform(decided, lambda state: state.dropFields(*self.unreported)) if self.unreported else decided
 
     @property
-    def opening(self) -> tuple:
-        """What a walker needs to carry on from here."""
-        return *self._state, json.dumps(list(self._tallies.items())) if self._tallies else None
-
-    def run(self, events: Iterable[tuple]) -> list[tuple]:
-        """Decide the next events from their inputs."""
-        step, state, decisions = self._step, self._state, []
-        for inputs in events:
-            decision = step(*state, *inputs)
-            state = decision[1:]
-            decisions.append(decision)
-        self._state = state
-        return decisions
-
-    def pass_over(self, run: dict) -> None:
-        """Move on to the state after a boiled-down run."""
-        level, *rest = self._state
-        if run["leap"] and (level is None or level >= run["leap"]["need"]):
-            self._state = None if level is None else level + run["leap"]["net"], *rest
-        elif run["opened"] and tuple(run["opened"].values()) == self.opening and not run["closed"]["tallies"]:
-            *self._state, _ = run["closed"].values()
-            self._tallies.clear()
-        else:
-            self.run(as_tuples(_unpacked(run["inputs"]).columns))
-
-
-def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple | None, slice]]:
-    """The rows of each group in a batch, with its opening unless it goes on from the batch before."""
-    starts = np.flatnonzero(batch[OPENING].is_valid()).tolist()
-    openings = [None, *as_tuples(batch[OPENING].drop_null().flatten())]
-    bounds = pairwise([0, *starts, batch.num_rows])
-    return ((opening, slice(start, stop)) for opening, (start, stop) in zip(openings, bounds) if start < stop)
+    def _types(self) -> list[tuple[str, str]]:
+        return [(name, kind) for name, (kind, _) in self.state.items()]
 
 
-def _packed(inputs: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, inputs.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write(inputs)
-    return sink.getvalue().to_pybytes()
-
+def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> DataFrame:
+    """Add to each event its ``outcome`` and the state after it. Copies of an event count once.
 
-def _unpacked(packed: bytes) -> pa.RecordBatch:
-    return pa.ipc.open_stream(packed).read_next_batch()
+    ``opening`` has the key and its state before the log; what it lacks of that is the rule's initial state.
+    """
+    key, limit = rule.key, max(MIN_BLOCK_SIZE, min_rows(events))
+    opening = events.select(key).limit(0) if opening is None else opening.dropna(subset=key)
+    openings = opening.select(key, rule.opening(opening).alias(OPENING))
+    initial = {OPENING: F.coalesce(OPENING, rule.opening(events.select()))}
+    packed = events.select(key, "seq", F.struct("seq", *events.drop(key, "seq").columns).alias(EVENTS))
+    in_order = F.sort_array(F.collect_set(EVENTS)).alias(EVENTS)
+
+    busy_keys, cut = events.groupBy(F.col(key).alias("_busy")).count().where(F.col("count") > limit), None
+    if may_be_busy() and not busy_keys.isEmpty():
+        busy_keys, is_busy = saved(busy_keys), F.col(key).eqNullSafe(F.col("_busy"))
+        busy, packed = (packed.join(busy_keys, is_busy, how) for how in ("left_semi", "left_anti"))
+        size = max(MIN_BLOCK_SIZE, limit // 10)
+        ranked = Timeline.of(saved(busy), key, distinct=True).with_rank(POSITION).rows
+        block = F.call_function("div", F.col(POSITION) - 1, F.lit(size)).alias(BLOCK)
+        blocks = checkpointed(lookup(ranked.groupBy(key, block).agg(in_order), openings, key).withColumns(initial))
+        opened = rule.open_blocks(Blocks(blocks.dropna(subset=key), key, size))
+        opened = saved(opened.select(key, BLOCK, rule.opening(opened).alias(OPENING)))
+        cut = blocks.drop(OPENING).join(opened, [key, BLOCK], "left")
+
+    # The openings share the shuffle of the events, which spares a join.
+    whole = stacked(packed, openings).repartition(key).groupBy(key).agg(in_order, F.max(OPENING).alias(OPENING))
+    ready = stacked(whole.where(F.size(EVENTS) > 0), cut).withColumns(initial)
+    reported = (name for name in rule.state if name not in rule.unreported)
+    return decided_events(ready, rule.decisions(), key).select(*events.columns, "outcome", *reported)
+
+
+def decided_events(blocks: DataFrame, decisions: Column, *kept: str) -> DataFrame:
+    """One row for each of the ``EVENTS`` of some blocks, with the fields of its decision."""
+    pairs = F.zip_with(EVENTS, decisions, lambda event, then: F.struct(event.alias("event"), then.alias("then")))
+    return blocks.select(*kept, F.inline_outer(pairs)).select(*kept, "event.*", "then.*")

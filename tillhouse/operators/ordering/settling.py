@@ -1,6 +1,9 @@
-"""Exact one-at-a-time decisions, made for many slices of a log at once.
+"""Exact one-at-a-time decisions, made for many parts of a log at once.
 
-Each slice is walked in ``seq`` order from an assumption about what the earlier slices left behind.
+Claims that have no rival in common, however indirectly, cannot affect each other, so each component of their conflicts
+is walked in ``seq`` order by itself. Only a component that is too large for one task is cut into slices.
+
+Each such slice is walked from an assumption about what the earlier slices left behind.
 The assumptions are then compared with what those slices really decided, and the slices that assumed
 wrongly are walked again. The first slice assumes nothing, so every pass settles at least one more,
 and the end result is that of a single walk through the log. A few passes suffice unless one decision
@@ -14,12 +17,14 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.ordering.slices import SLICE, find_slices
+from tillhouse.operators.keyed import stacked
+from tillhouse.operators.ordering.components import as_components, components
+from tillhouse.operators.ordering.slices import SLICE, find_slices, may_be_busy
 from tillhouse.operators.ordering.timeline import without_copies
 from tillhouse.session import checkpointed, saved
 
@@ -29,6 +34,8 @@ log = logging.getLogger(__name__)
 ASSUMED = "_assumed"
 ACTUAL = "_actual"
 
+COMPONENT = "_conflict"
+
 # A pass of ``settle`` costs several shuffles, so its slices are this many times the smallest size.
 SETTLE_SLICE_FACTOR = 3
 
@@ -38,13 +45,13 @@ Decider = Callable[[tuple], Callable[..., tuple]]
 T = TypeVar("T")
 
 
-def in_order(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each group's rows together in one partition, by ``seq`` and without copies.
+def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
+    """Each group's rows together in one partition, in ``order`` and without copies.
 
     The window that finds copies also makes the grouping a requirement of the plan. A bare ``repartition``
     would not: Spark drops it after a join on the same key, and may then re-plan that join and scatter the groups.
     """
-    return without_copies(rows, by, ["seq"]).sortWithinPartitions(*by, "seq")
+    return without_copies(rows, by, order).sortWithinPartitions(*by, *order)
 
 
 def walk(rows: DataFrame, by: Sequence[str], inputs: Sequence[str], outputs: str, start: Decider) -> DataFrame:
@@ -60,11 +67,11 @@ def walk(rows: DataFrame, by: Sequence[str], inputs: Sequence[str], outputs: str
         current = decide = None
         for batch in batches:
             decisions = []
-            for group, values in zip(as_tuples(batch.select(by).columns), as_tuples(batch.select(inputs).columns)):
+            for group, values in zip(_as_tuples(batch.select(by).columns), _as_tuples(batch.select(inputs).columns)):
                 if group != current:
                     current, decide = group, start(group)
                 decisions.append(decide(*values))
-            yield with_decisions(batch, fields, decisions)
+            yield _with_decisions(batch, fields, decisions)
 
     return rows.mapInArrow(decide_batches, StructType(rows.schema.fields + added.fields))
 
@@ -87,24 +94,33 @@ def settle(
 
 
 def settle_claims(
-    claims: DataFrame, inputs: Sequence[str], start: Decider, recheck: Callable[[DataFrame], DataFrame]
+    claims: DataFrame,
+    stakes: Sequence[Column],
+    inputs: Sequence[str],
+    start: Decider,
+    recheck: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Fill in ``accepted`` where it is null, for claims that compete across keys, such as for unique names.
 
-    No key separates such claims, so they are sliced by ``seq`` alone. ``ASSUMED`` starts as what
-    held before the log. A decider's memory is limited to one slice.
+    ``stakes`` are the nodes of all that a claim's decision reads or changes; the first must not be null.
+    ``ASSUMED`` starts as what held before the log. A decider's memory is limited to one component or slice.
     """
     claims = checkpointed(claims)
     contested = claims.where(F.col("accepted").isNull()).drop("accepted")
 
     def decide(rows: DataFrame) -> DataFrame:
-        return walk(in_order(rows, [SLICE]), [SLICE], [*inputs, ASSUMED], "accepted boolean", start)
+        group = [COMPONENT, SLICE]
+        return walk(in_order(rows, group), group, [*inputs, ASSUMED], "accepted boolean", start)
 
-    if slicing := find_slices(contested, [], ["seq"], SETTLE_SLICE_FACTOR):
-        settled = settle(slicing.label(contested), decide, recheck)
-    else:
-        settled = checkpointed(decide(contested.withColumn(SLICE, F.lit(0))))
-    return claims.dropna(subset="accepted").unionByName(settled.drop(SLICE)).drop(ASSUMED)
+    small, giants = contested.withColumn(COMPONENT, F.lit(0)), None
+    if may_be_busy():
+        conflicts = components(contested.select(stakes[0], F.explode(F.array(*stakes[1:]))))
+        small = checkpointed(as_components(contested.withColumn(COMPONENT, stakes[0]), COMPONENT, conflicts))
+    if slicing := find_slices(small, [COMPONENT], ["seq"], SETTLE_SLICE_FACTOR):
+        giants = settle(slicing.label(small.where(slicing.is_busy)), decide, recheck)
+        small = small.where(~slicing.is_busy)
+    settled = stacked(checkpointed(decide(small.withColumn(SLICE, F.lit(0)))), giants)
+    return claims.dropna(subset="accepted").unionByName(settled.drop(COMPONENT, SLICE)).drop(ASSUMED)
 
 
 def until_stable(granted: DataFrame, unfold: Callable[[DataFrame], T], deserved: Callable[[T], DataFrame]) -> T:
@@ -123,21 +139,21 @@ def until_stable(granted: DataFrame, unfold: Callable[[DataFrame], T], deserved:
         log.info("Rights that were guessed wrongly: %d", mistakes)
 
 
-def with_decisions(batch: pa.RecordBatch, fields: Sequence[pa.Field], decisions: Sequence[tuple]) -> pa.RecordBatch:
+def _with_decisions(batch: pa.RecordBatch, fields: Sequence[pa.Field], decisions: Sequence[tuple]) -> pa.RecordBatch:
     """A batch with further columns, which are given row by row."""
     for place, field in enumerate(fields):
         batch = batch.append_column(field, pa.array([decision[place] for decision in decisions], field.type))
     return batch
 
 
-def as_tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+def _as_tuples(columns: Sequence[pa.Array]) -> Iterator[tuple]:
     """The rows of some columns as Python values, with a struct as a tuple."""
     return zip(*(_values(column) for column in columns))
 
 
 def _values(column: pa.Array) -> list:
     if pa.types.is_struct(column.type):
-        return list(as_tuples(column.flatten()))
+        return list(_as_tuples(column.flatten()))
     # NumPy converts much faster, but would turn integers with nulls among them into floats.
     if column.null_count and pa.types.is_integer(column.type):
         return column.to_pylist()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from itertools import groupby, pairwise
@@ -61,11 +61,16 @@ class Slicing:
         return rows.drop("_place")
 
 
-@contextmanager
-def working_on(*tables: DataFrame) -> Iterator[None]:
-    """Name all that a job of many steps works on. If that is too little for any busy key, no step draws a sample."""
+def working_on(*tables: DataFrame) -> AbstractContextManager[None]:
+    """Name all that a job of many steps works on. If that is too little for any busy key, no step looks for one."""
     rows = stacked(*(table.select() for table in tables))
-    token = _may_be_busy.set(rows.count() >= _min_rows(rows))
+    return working_on_rows(rows, rows.count())
+
+
+@contextmanager
+def working_on_rows(rows: DataFrame, count: int) -> Iterator[None]:
+    """The same for rows that have been counted already."""
+    token = _may_be_busy.set(count >= min_rows(rows))
     try:
         yield
     finally:
@@ -78,14 +83,14 @@ def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
     A slice is half a shuffle partition, but at least ``factor`` times the smallest size. Without keys
     the whole table is one ordered group. Only the key and order columns are read.
     """
-    if not _may_be_busy.get():
+    if not may_be_busy():
         return None
-    spark, min_rows = rows.sparkSession, factor * _min_rows(rows)
+    spark, smallest = rows.sparkSession, factor * min_rows(rows)
     key = F.xxhash64(F.lit(0), *by)
     place = F.struct(key.alias("_key"), *order)
     places = rows.select(place.alias("place"))
-    min_stride = min(SAMPLES_PER_SLICE, min_rows)
-    sample = _sorted_sample(places, min_stride / min_rows)
+    min_stride = min(SAMPLES_PER_SLICE, smallest)
+    sample = _sorted_sample(places, min_stride / smallest)
     stride = max(min_stride, len(sample) // min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark)))
     cuts = [cut for _, run in groupby(sample, lambda row: row["_key"]) for cut in list(run)[stride::stride]]
     if not cuts:
@@ -99,7 +104,13 @@ def find_slices(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
     )
 
 
-def _min_rows(rows: DataFrame) -> int:
+def may_be_busy() -> bool:
+    """False if :func:`working_on` has found too few rows for any busy key."""
+    return _may_be_busy.get()
+
+
+def min_rows(rows: DataFrame) -> int:
+    """How many rows one task takes without their being worth cutting."""
     return int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
 
 

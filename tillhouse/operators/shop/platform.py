@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.accounts import logins, signups, tokens
 from tillhouse.operators.accounts.deletions import effective_deletions
+from tillhouse.operators.accounts.lockout import Lockout
 from tillhouse.operators.accounts.permissions import (
     ADMIN,
     SHOP_ADMIN_ACTIONS,
@@ -69,7 +70,7 @@ def _serve_accounts(users: DataFrame, events: DataFrame, registry: DataFrame, ev
     events = _addressed_by_id(events, everyone)
     resets = checkpointed(tokens.audit_resets(events, accounts))
     lock_events = logins.lock_events(events, having(resets, "accepted"), staff=everyone)
-    locks = checkpointed(logins.apply_lockout(lock_events, accounts, logins.lockout_rule()))
+    locks = checkpointed(logins.apply_lockout(lock_events, accounts, Lockout()))
     attempts = logins.login_outcomes(locks)
     admitted = events.join(attempts.where(F.col("outcome") != "success"), "seq", "left_anti")
     requests = tokens.audit_sessions(admitted, accounts, everyone.select("user_id", "end_seq"))

@@ -2,58 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import of_kind
-from tillhouse.operators.ordering.replay import Rule, replay, so_far
+from tillhouse.operators.ordering.replay import BLOCK, EVENTS, OPENING, Blocks, Rule, replay
 from tillhouse.operators.shop.catalog import opening_stock
+from tillhouse.operators.shop.stock_maps import PLACE, block_openings
 
 STOCK_KINDS = ("add", "remove", "restock")
 
-# Sums of changes below this size cannot overflow.
-SAFE_TOTAL = 2**62
 
+class Reservation(Rule):
+    """A request's ``change`` of the stock is made unless it would take more than there is."""
+
+    key = "product_id"
+    state = {"stock": ("bigint", None)}
+
+    def step(self, state: Column, event: Column) -> Column:
+        stock, change = state["stock"], event["change"]
+        return self.decision(request_outcome(stock, change), state, stock=stock_after(stock, change))
 
-def reserve(stock: int | None, change: int) -> tuple[str, int | None]:
-    """Decide one request for a change of stock, and give the stock after it."""
-    if change == 0:
-        return "invalid", stock
-    if stock is None:
-        return "unknown_product", stock
-    if change < 0 and stock + change < 0:
-        return "insufficient", stock
-    return "accepted", stock + change
+    def open_blocks(self, blocks: Blocks) -> DataFrame:
+        products = blocks.rows.select(self.key, BLOCK, f"{OPENING}.stock", F.col(EVENTS)["change"].cast("array<long>"))
+        return block_openings(products.toDF(*PLACE, "stock", "changes")).toDF(self.key, BLOCK, "stock")
 
 
-def _while_stock_lasts(opened: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
-    change = F.col("change")
-    stock = F.try_add(opened["stock"], F.try_sum(change).over(so_far(window)))
-    outcome = F.when(change == 0, "invalid").when(opened["stock"].isNull(), "unknown_product")
-    return {"outcome": outcome.when((stock >= 0) | ((stock < 0) & (change > 0)), "accepted"), "stock": stock}
+RESERVATION = Reservation()
 
 
-def _need_and_net(inputs: pa.RecordBatch) -> tuple[int, int] | None:
-    changes = inputs["change"].to_numpy()
-    if np.abs(changes).sum(dtype=float) >= SAFE_TOTAL:
-        return None
-    running = changes.cumsum()
-    return -int(running[changes < 0].min(initial=SAFE_TOTAL)), int(running[-1])
+def request_outcome(stock: Column, change: Column) -> Column:
+    """The answer to a request for a change of stock."""
+    known = F.when(change == 0, "invalid").when(stock.isNull(), "unknown_product")
+    return known.when(_is_covered(stock, change), "accepted").otherwise("insufficient")
 
 
-RESERVATION = Rule(
-    key="product_id",
-    state={"stock": "bigint"},
-    inputs=("change",),
-    step=reserve,
-    initial=(None,),
-    shortcut=_while_stock_lasts,
-    leap=_need_and_net,
-)
+def stock_after(stock: Column, change: Column) -> Column:
+    """The stock after that answer."""
+    return F.when(_is_covered(stock, change), stock + change).otherwise(stock)
 
 
 def stock_requests(events: DataFrame, *columns: str) -> DataFrame:
@@ -74,6 +60,10 @@ def reservation_columns(decided: DataFrame) -> DataFrame:
     return decided.select("seq", "kind", "product_id", "outcome", F.col("stock").alias("stock_after"))
 
 
+def _is_covered(stock: Column, change: Column) -> Column:
+    return (change > 0) | (stock >= -change)
+
+
 def _change() -> Column:
     kind, quantity = F.col("kind"), F.col("quantity")
     is_valid = (quantity > 0) & ((kind == "restock") | F.col("user_id").isNotNull())

@@ -16,20 +16,18 @@ failed confirmation restocks its order anew. Requests that may have done so are
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_total, money_sum, or_zero
-from tillhouse.operators.keyed import BEFORE_LOG, first_per_key, lookup, of_kind, stacked
-from tillhouse.operators.ordering.replay import Rule, replay
+from tillhouse.operators.keyed import first_per_key, lookup, of_kind, stacked
+from tillhouse.operators.ordering.replay import replay
 from tillhouse.operators.ordering.timeline import Timeline, as_of
 from tillhouse.operators.shop.catalog import listed_products, opening_stock, with_stock
+from tillhouse.operators.shop.cycle import NEVER_FAILS, Cycle, with_holdings
 from tillhouse.operators.shop.payments import (
     checkout_requests,
     confirm_requests,
@@ -39,57 +37,11 @@ from tillhouse.operators.shop.payments import (
     with_built_in_rule,
     with_registered_rule,
 )
-from tillhouse.operators.shop.stock import RESERVATION, STOCK_KINDS, reserve, stock_requests
+from tillhouse.operators.shop.stock import STOCK_KINDS, stock_requests
 from tillhouse.session import checkpointed
 
 CART = ["user_id", "checkout_seq"]
 
-# Besides requests, a product's events are the lines that earlier batches ``kept`` in a cart or ``ordered``, a
-# ``failure`` or the ``last_failure`` of an order's payment, and its being ``listed`` with some stock or ``withdrawn``.
-CARRIED_KINDS = ("kept", "ordered")
-
-# Stands in for the checkout of a cart whose payment never fails, and so needs no tally.
-NEVER_FAILS = BEFORE_LOG
-
-
-def _move(at_risk: dict[int, int], stock: int | None, _returned: int, kind: str, change: int, checkout: int) -> tuple:
-    """Apply one event to a product's stock, and say how many units a failed payment ``returned`` with it."""
-    outcome = "accepted"
-    if kind in STOCK_KINDS:
-        outcome, stock = reserve(stock, change)
-    elif kind in ("listed", "withdrawn"):
-        stock = change if kind == "listed" else None
-    elif kind not in CARRIED_KINDS:
-        held = at_risk.pop(checkout, 0) if kind == "last_failure" else at_risk.get(checkout, 0)
-        return outcome, None if stock is None else stock + held, held
-    if checkout != NEVER_FAILS and (outcome == "accepted" or kind == "remove"):
-        if (held := at_risk.pop(checkout, 0) - change) > 0:
-            at_risk[checkout] = held
-    return outcome, stock, 0
-
-
-def _requests_only(opened: Mapping[str, Column], window: WindowSpec) -> dict[str, Column]:
-    guess = RESERVATION.shortcut(opened, window)
-    outcome = F.when(F.col("kind").isin(*STOCK_KINDS), guess["outcome"])
-    return guess | {"outcome": outcome, "returned": F.lit(0).cast("bigint")}
-
-
-def _leap_without_failures(inputs: pa.RecordBatch) -> tuple[int, int] | None:
-    is_plain = pc.and_(pc.is_in(inputs["kind"], pa.array(STOCK_KINDS)), pc.equal(inputs["checkout"], NEVER_FAILS))
-    return RESERVATION.leap(inputs) if pc.all(is_plain).as_py() else None
-
-
-CYCLE = Rule(
-    key="product_id",
-    state={"stock": "bigint", "returned": "bigint"},
-    inputs=("kind", "change", "checkout"),
-    step=_move,
-    initial=(None, 0),
-    shortcut=_requests_only,
-    leap=_leap_without_failures,
-    keeps_tallies=True,
-)
-
 
 @dataclass(frozen=True)
 class Books:
@@ -271,7 +223,7 @@ class Trading:
         checkout = F.when(fails, F.col("checkout_seq")).otherwise(NEVER_FAILS).alias("checkout")
         moves = stacked(in_carts, derived, of_kind(requests, "restock"))
         events = moves.select("seq", "kind", "product_id", "change", *CART, checkout)
-        return checkpointed(replay(events, CYCLE, opening_stock(self._catalog)).drop("checkout"))
+        return checkpointed(replay(events, Cycle(), opening_stock(self._catalog)).drop("checkout"))
 
     def _assign_carts(self, requests: DataFrame) -> DataFrame:
         """Give cart requests, and the lines of earlier open carts, the ``checkout_seq`` that closes their cart."""
@@ -283,15 +235,10 @@ class Trading:
 
     @cached_property
     def _holdings(self) -> DataFrame:
-        """Every change to a cart's line, with the quantity ``held_before`` and ``held`` after it.
-
-        A line stops at 0, so it holds its running total less the lowest that this total has been below 0.
-        """
-        kind, change = F.col("kind"), F.col("change")
+        """Every change to a cart's line, with the quantity ``held_before`` and ``held`` after it."""
+        kind = F.col("kind")
         moves = self._moves.where((kind == "remove") | (kind.isin("add", "kept") & (F.col("outcome") == "accepted")))
-        timeline = Timeline.of(moves, [*CART, "product_id"]).with_total("net", -change).with_lowest("low", F.col("net"))
-        before = F.col("net") + change - F.least("low", F.lit(0))
-        return timeline.rows.withColumns({"held_before": before, "held": F.greatest(before - change, F.lit(0))})
+        return with_holdings(moves, [*CART, "product_id"])
 
     @cached_property
     def _lines(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.accounts import logins, tokens
+from tillhouse.operators.accounts.lockout import LOCK_MINUTES, MAX_FAILURES, Lockout
 from tillhouse.operators.accounts.permissions import audit_permissions
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Output, replace
@@ -20,12 +21,12 @@ def login_lockout_replay(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
-    max_failures: int = logins.MAX_FAILURES,
-    lock_minutes: int = logins.LOCK_MINUTES,
+    max_failures: int = MAX_FAILURES,
+    lock_minutes: int = LOCK_MINUTES,
 ) -> DataFrame:
     """Replay the logins under the lockout rule, and publish each account's final count and lock as ``locks``."""
     events, accounts = read_tables(spark, data_dir, "auth_events", "accounts")
-    decided = checkpointed(logins.replay_logins(events, accounts, logins.lockout_rule(max_failures, lock_minutes)))
+    decided = checkpointed(logins.replay_logins(events, accounts, Lockout(max_failures, lock_minutes)))
     stored = accounts.select("user_id", "username", "failed_attempts", "locked_until")
     Output(spark, out).publish(locks=replace(logins.with_locks(stored, logins.closing_locks(decided))))
     return logins.login_outcomes(decided)

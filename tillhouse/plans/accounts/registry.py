@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.accounts import logins, signups
 from tillhouse.operators.accounts.access import AccessState, replay_access
+from tillhouse.operators.accounts.lockout import LOCK_MINUTES, MAX_FAILURES, Lockout
 from tillhouse.operators.keyed import having, of_kind, stacked
 from tillhouse.operators.ordering.numbering import highest_id
+from tillhouse.operators.ordering.slices import working_on
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Output, append, replace
 
@@ -51,8 +53,8 @@ def shop_access_replay(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
-    max_failures: int = logins.MAX_FAILURES,
-    lock_minutes: int = logins.LOCK_MINUTES,
+    max_failures: int = MAX_FAILURES,
+    lock_minutes: int = LOCK_MINUTES,
 ) -> DataFrame:
     """Run the account service, and admit each shop request by its session token and its caller's rights then.
 
@@ -62,11 +64,11 @@ def shop_access_replay(
     log, accounts = output.inputs(data_dir, "shop_requests", "accounts")
     state = AccessState(output.get("users", accounts), output.get("sessions"), output.get("resets"))
     last_id = highest_id("user_id", state.users, at_least=output.notes.get("last_id", 0))
-    rule = logins.lockout_rule(max_failures, lock_minutes)
-    run = replay_access(output.unseen(log, seen="decisions"), state, last_id, rule)
-    decided = checkpointed(run.decisions)
+    with working_on(log, state.users):
+        run = replay_access(output.unseen(log, seen="decisions"), state, last_id, Lockout(max_failures, lock_minutes))
+    decided = run.decisions.drop("account")
     output.publish(
-        notes={"last_id": highest_id("user_id", run.newcomers, at_least=last_id)},
+        notes={"last_id": highest_id("user_id", run.everyone, at_least=last_id)},
         users=replace(run.state.users),
         sessions=replace(run.state.sessions),
         resets=replace(run.state.resets),

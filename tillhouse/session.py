@@ -80,12 +80,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def saved(rows: DataFrame) -> DataFrame:
+def saved(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`checkpointed`, but as a Parquet table, whose size Spark knows and whose columns it can prune.
 
     Loops need this. A checkpoint keeps the size estimate of its plan, which every join multiplies, so after
     some passes Spark spends all its time on the digits of that number.
     """
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -61,5 +61,9 @@ class Folder:
         if not self._files.rename(self._at(name), target):
             raise OSError(f"could not move {self.path(name)} to {self.path(new_name)}")
 
+    def set_time(self, name: str, millis: int) -> None:
+        """Set a file's modification time. An object store ignores this, and goes by when the file was moved."""
+        self._files.setTimes(self._at(name), millis, -1)
+
     def _at(self, name: str):
         return self._hadoop_path(self.path(name))

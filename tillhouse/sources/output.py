@@ -16,12 +16,13 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.keyed import delete_by_key, last_per_key, stacked
 from tillhouse.session import scratch_folder, side_by_side
+from tillhouse.sources.buckets import BUCKET, bucket_bits, holding, in_buckets
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.tables import changed_paths, is_log, read_table, table_files
 
@@ -63,6 +64,7 @@ class Change:
     file_format: FileFormat = FileFormat()
     key: str | None = None
     partition_by: str | None = None
+    at_most: int = 0
 
 
 def replace(rows: DataFrame, file_format: FileFormat = FileFormat(), partition_by: str | None = None) -> Change:
@@ -75,9 +77,12 @@ def append(rows: DataFrame, file_format: FileFormat = FileFormat()) -> Change:
     return Change(rows, True, file_format)
 
 
-def upsert(rows: DataFrame, key: str) -> Change:
-    """Each of ``rows`` takes the place of the table's row with the same non-null key, or is added."""
-    return Change(rows, True, key=key)
+def upsert(rows: DataFrame, key: str, at_most: int = 0) -> Change:
+    """Each of ``rows`` takes the place of the table's row with the same non-null key, or is added.
+
+    Told how many there are ``at_most``, they are written in ``buckets`` that a read of a few keys can skip.
+    """
+    return Change(rows, True, key=key, at_most=at_most)
 
 
 def remember(rows: DataFrame, key: str = "seq") -> Change:
@@ -131,11 +136,11 @@ class Output:
         key = self._release["tables"][name]["key"]
         if key is None:
             return self._load(name, *self.paths(name))
-        parts = [self._load(name, path) for path in self.paths(name)]
-        columns = parts[0].columns
-        if keys is not None:
-            parts = [part.join(keys.select(key).distinct(), key, "left_semi") for part in parts]
-        return _merged(parts, key).select(*columns)
+        return _merged(self._parts(name, keys), key).select(*self._schema(name).names)
+
+    def versions(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that an upserted table has for some keys, and maybe some that they replaced."""
+        return stacked(*self._parts(name, keys))
 
     def extend(self, name: str, rows: DataFrame, initial: DataFrame) -> Change:
         """The change that appends to a table, which on the first run starts with the rows of ``initial``."""
@@ -195,10 +200,22 @@ class Output:
         self._files_read[f"files_{name}"] = replace(files)
         return read_table(self.spark, data_dir, name, None if known is None else changed_paths(files, known))
 
-    def _load(self, name: str, *paths: str) -> DataFrame:
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._release["tables"][name]["schema"])
+
+    def _load(self, name: str, *paths: str, buckets: Column | None = None) -> DataFrame:
+        table, schema = self._release["tables"][name], self._schema(name)
+        stored = schema if buckets is None else StructType([*schema]).add(BUCKET, "integer")
+        rows = self.spark.read.load(list(paths), table["format"], stored, **table["options"])
+        return (rows if buckets is None else rows.where(buckets)).select(*schema.names)
+
+    def _parts(self, name: str, keys: DataFrame | None) -> list[DataFrame]:
+        if keys is None:
+            return [self._load(name, path) for path in self.paths(name)]
         table = self._release["tables"][name]
-        schema = StructType.fromJson(table["schema"])
-        return self.spark.read.load(list(paths), table["format"], schema, **table["options"]).select(*schema.names)
+        buckets, wanted = holding(keys, table["key"], table.get("bits", 0)), keys.select(table["key"]).distinct()
+        parts = (self._load(name, path, buckets=buckets) for path in self.paths(name))
+        return [part.join(wanted, table["key"], "left_semi") for part in parts]
 
     def _settled_parts(self, parts: list[str]) -> list[str]:
         sizes, count = [self.folder.size(part) for part in parts], 0
@@ -207,20 +224,23 @@ class Output:
         return parts[:count]
 
     def _write(self, name: str, part: str, change: Change) -> dict[str, Any]:
-        rows, file_format = change.rows, change.file_format
-        parts = self._release["tables"][name]["parts"] if change.keeps_earlier and name in self.tables else []
+        rows, file_format, partition_by, size = change.rows, change.file_format, change.partition_by, change.at_most
+        earlier = self._release["tables"].get(name, {}) if change.keeps_earlier else {}
+        parts = earlier.get("parts", [])
         if change.key and len(parts) >= MAX_UPSERT_PARTS:
             parts = self._settled_parts(parts)
             recent = [self._load(name, path) for path in self.paths(name)[len(parts) :]]
-            rows = _merged([*recent, rows], change.key)
-        writer = rows.write.format(file_format.name).options(**file_format.options)
-        writer.save(self.folder.path(f"{name}/{part}"), partitionBy=change.partition_by)
+            rows, size = _merged([*recent, rows], change.key), size and size + stacked(*recent).count()
+        bits = bucket_bits(self.spark, size)
+        writer = (in_buckets(rows, change.key, bits) if bits else rows).write.options(**file_format.options)
+        writer.save(self.folder.path(f"{name}/{part}"), file_format.name, partitionBy=BUCKET if bits else partition_by)
         return {
             "parts": [*parts, f"{name}/{part}"],
             "schema": rows.schema.jsonValue(),
             "format": file_format.name,
             "options": dict(file_format.options),
             "key": change.key,
+            "bits": max(bits, earlier.get("bits", 0)),
         }
 
 

@@ -82,13 +82,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """The same table as a stream of its files. The path is a pattern, since a plain one would have to be a folder."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark would skip a new file whose time is a week behind that of the newest.
-    return reader.option("maxFileAge", "36500d").parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
 def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The ``FILE_VERSION`` of each of a table's files as they are at this call. Their content is not read."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{data_dir}/{name}.parquet")

@@ -4,7 +4,7 @@ Each has two entry points. One takes any streaming DataFrame and returns a write
 start. The other, named ``stream_...``, feeds the new files of a stored table through that writer and
 returns the result so far.
 
-Running totals and seen requests live in Spark's state store. Stock, locks, reset tokens and receipts
-live in published tables instead: the state store gives each key to one task, whereas the batch
-operators split a busy one. No state expires.
+Monthly sales and the blocks of seen requests live in Spark's state store. Stock, locks, reset tokens, receipts and
+view counters live in published tables that are bucketed by key: the state store gives each key to one task, whereas
+the batch operators split a busy one. No state expires.
 """

@@ -1,36 +1,52 @@
 """Streaming a stored table, and publishing a stream's batches exactly once.
 
-Every run takes in the table's files that are new or have changed, which the published table ``files`` tells apart.
+Spark admits only whole files to a batch, in the order of their times. A table's own files may have any size and are in
+no order. So every run stages the rows and columns that its job needs, from the files that are new or have changed, as
+files of bounded size. One query then takes those in, a few at a time.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Callable
-from itertools import pairwise
+from dataclasses import dataclass, field
 from math import ceil
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.keyed import BEFORE_LOG
+from tillhouse.operators.ordering.slices import min_rows
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, replace
-from tillhouse.sources.tables import FILE_VERSION, changed_paths, is_log, read_stream, read_table, table_files
+from tillhouse.sources.tables import FILE_VERSION, changed_paths, is_log, read_table, table_files
 
 log = logging.getLogger(__name__)
 
+# New rows are taken in as at least this many batches, and as more if a batch would exceed one full file per core.
 BATCHES = 3
-INBOX = "feed/inbox"
-LAST_SEQ = 2**63 - 1
+MAX_FILE_ROWS = 2_000_000
+
+# The note that says how far apart the ``seq`` of a stream's requests lie on average.
+SEQ_GAP = "seq_gap"
 
 StreamJob = Callable[[DataFrame], DataStreamWriter]
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The ``rows`` of one batch, the ``output`` so far, and the ``notes`` to publish with its changes."""
+
+    rows: DataFrame
+    output: Output
+    notes: dict[str, Any] = field(default_factory=dict)
+
+
 def publishing(
-    stream: DataFrame, output: Output, changes: Callable[[DataFrame], dict[str, Change]], mode: str = "append"
+    stream: DataFrame, output: Output, changes: Callable[[Batch], dict[str, Change]], mode: str = "append"
 ) -> DataStreamWriter:
     """A writer that publishes the ``changes`` of each batch together with the batch's number.
 
@@ -38,71 +54,76 @@ def publishing(
     only computed, so that the stream's own state catches up.
     """
 
-    def publish(batch: DataFrame, number: int) -> None:
+    def publish(rows: DataFrame, number: int) -> None:
         if number > output.notes.get("batch", -1):
             # The union moves the batch out of the stream's own session, which may lack adaptive execution.
-            rows = output.spark.createDataFrame([], batch.schema).limit(0).union(checkpointed(batch))
-            output.publish(notes={"batch": number}, **changes(rows))
+            batch = Batch(output.spark.createDataFrame([], rows.schema).limit(0).union(checkpointed(rows)), output)
+            tables = changes(batch)
+            output.publish(notes={**batch.notes, "batch": number}, **tables)
         else:
-            batch.write.format("noop").mode("append").save()
+            rows.write.format("noop").mode("append").save()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(publish)
-    return writer.option("checkpointLocation", output.folder.path(output.notes.get("checkpoint", "_checkpoint")))
-
-
-def follow_table(output: Output, data_dir: str, name: str, job: StreamJob, batches: int = BATCHES) -> None:
-    """Run a job over a table's own files, in up to ``batches`` batches of whole files.
-
-    Spark knows a file by its path and cannot take its rows back. So if a file has been rewritten, the stream
-    starts again from the table as it is now. It also does if a file is gone from a table without ``seq``, as its
-    rows may have moved to another file and would count twice.
-    """
-    files = table_files(output.spark, data_dir, name)
-    stream = read_stream(output.spark, data_dir, name, max(1, ceil(len(files.inputFiles()) / batches)))
-    if "files" in output.tables:
-        outdated = output.read("files").join(files, FILE_VERSION, "left_anti")
-        if not (outdated.join(files, "path", "left_semi") if is_log(name) else outdated).isEmpty():
-            log.warning("Files of %s have been rewritten; %s is built anew", name, output.folder.root)
-            output.start_over({"checkpoint": f"_checkpoint-{uuid.uuid4().hex}"})
-    output.publish(files=replace(files))
-    job(stream).trigger(availableNow=True).start().awaitTermination()
+    return writer.option("checkpointLocation", output.folder.path(f"{_feed(output)}/checkpoint"))
 
 
-def play_in_order(
+def follow_table(
     output: Output,
     data_dir: str,
     name: str,
     select: Callable[[DataFrame], DataFrame],
     job: StreamJob,
     batches: int = BATCHES,
+    in_order: bool = False,
 ) -> None:
-    """Run a job over what ``select`` leaves of a log's new and changed files, in batches of rising ``seq``.
+    """Run a job over what ``select`` leaves of a table's new and changed files, if ``in_order`` by rising ``seq``.
 
-    Files are not in that order, so the selected rows are written out by ranges of ``seq``, without a shuffle.
-    The stream is stopped while a range is moved to its inbox, so it never sees half of one on any file system.
+    A log's requests count once, so a rewritten file of a log is simply read again. The rows of any other table cannot
+    be told from their repeats or be taken back; if one of its files has changed or gone, the stream starts afresh.
     """
-    spark, folder = output.spark, output.folder
-    files = table_files(spark, data_dir, name)
-    paths = changed_paths(files, output.get("files", files.limit(0)))
+    spark, files = output.spark, table_files(output.spark, data_dir, name)
+    _admit_staged(output)
+    known = output.get("files")
+    if known is not None and not is_log(name) and not known.join(files, FILE_VERSION, "left_anti").isEmpty():
+        log.warning("Files of %s have been rewritten; %s is built anew", name, output.folder.root)
+        output.start_over({"feed": f"feed-{uuid.uuid4().hex}"})
+        known = None
+    paths = None if known is None else changed_paths(files, known)
     rows = select(read_table(spark, data_dir, name, paths))
+    if paths != []:
+        output.publish(notes=_stage(rows, output, batches, in_order), files=replace(files))
+        _admit_staged(output)
+
+    # By default Spark would skip a staged file that has waited for a week.
+    reader = spark.readStream.options(maxFilesPerTrigger=output.notes["files_per_batch"], maxFileAge="36500d")
+    stream = reader.schema(rows.schema).parquet(output.folder.path(f"{_feed(output)}/inbox"))
+    job(stream).trigger(availableNow=True).start().awaitTermination()
+
 
-    def run() -> None:
-        stream = spark.readStream.schema(rows.schema).parquet(folder.path(f"{INBOX}/*"))
-        job(stream).trigger(availableNow=True).start().awaitTermination()
-
-    def deliver_pending() -> None:
-        for batch in filter(folder.exists, output.notes.get("pending", [])):
-            folder.move(batch, f"{INBOX}/{uuid.uuid4().hex}")
-            run()
-
-    if folder.exists(INBOX):
-        run()
-    deliver_pending()
-    if paths or "batch" not in output.notes:
-        cuts = rows.agg(F.percentile_approx("seq", [step / batches for step in range(1, batches + 1)])).first()[0]
-        bounds = [BEFORE_LOG, *sorted(set((cuts or [])[:-1])), LAST_SEQ]
-        ranges = {f"feed/{uuid.uuid4().hex}": span for span in pairwise(bounds)}
-        for batch, (after, last) in ranges.items():
-            rows.where((F.col("seq") > after) & (F.col("seq") <= last)).write.parquet(folder.path(batch))
-        output.publish(notes={"pending": list(ranges)}, files=replace(files))
-        deliver_pending()
+def _feed(output: Output) -> str:
+    return output.notes.get("feed", "feed")
+
+
+def _stage(rows: DataFrame, output: Output, batches: int, in_order: bool) -> dict[str, Any]:
+    """Write the rows once, as files of about one size. Returns the notes that describe them."""
+    seq = F.col("seq").cast("double") if "seq" in rows.columns else F.lit(0)
+    count, span = rows.agg(F.count("*"), F.max(seq) - F.min(seq)).first()
+    cores = output.spark.sparkContext.defaultParallelism
+    batches = max(batches, ceil(count / (cores * MAX_FILE_ROWS)))
+    file_count = batches * min(cores, max(1, count // (batches * min_rows(rows))))
+    staged = f"{_feed(output)}/staged-{uuid.uuid4().hex}"
+    if in_order:
+        rows.repartitionByRange(file_count, "seq").write.parquet(output.folder.path(staged))
+    else:
+        rows.write.option("maxRecordsPerFile", ceil(count / file_count)).parquet(output.folder.path(staged))
+    notes = {"staged": staged, "files_per_batch": max(1, len(output.folder.names(staged)) // batches)}
+    return notes | {SEQ_GAP: output.notes.get(SEQ_GAP, ceil(span / count))} if span else notes
+
+
+def _admit_staged(output: Output) -> None:
+    """Move the last staged files to the inbox, with times in their order. No query runs meanwhile."""
+    folder, staged, millis = output.folder, output.notes.get("staged"), 0
+    for name in sorted(folder.names(staged), key=lambda name: int(name.split("-")[1])) if staged else ():
+        millis = max(millis + 1, time.time_ns() // 1_000_000)
+        folder.set_time(f"{staged}/{name}", millis)
+        folder.move(f"{staged}/{name}", f"{_feed(output)}/inbox/{name}")

@@ -13,60 +13,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.accounts import logins
-from tillhouse.operators.accounts.permissions import named_accounts
-from tillhouse.operators.accounts.tokens import audit_resets
+from tillhouse.operators.accounts.lockout import LOCK_MINUTES, MAX_FAILURES, Lockout
+from tillhouse.operators.accounts.permissions import ADMIN, named_accounts
+from tillhouse.operators.accounts.tokens import RESET_LIFETIME
 from tillhouse.operators.keyed import having, lookup, of_kind, stacked
-from tillhouse.operators.ordering.replay import Rule
 from tillhouse.session import checkpointed
-from tillhouse.sources.output import Change, Output, append, upsert
+from tillhouse.sources.buckets import KeyedTable
+from tillhouse.sources.output import Change, Output, append
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.feed import BATCHES, play_in_order, publishing
-from tillhouse.streaming.state import Resumed, resume
+from tillhouse.streaming.feed import BATCHES, follow_table
+from tillhouse.streaming.state import OrderedBatch, Resumed, publishing_in_order
 
 TOKEN_KINDS = ("reset_request", "reset_use")
 
 
 def lockout_writer(
-    events: DataFrame, accounts: DataFrame, output: Output, rule: Rule = logins.lockout_rule()
+    events: DataFrame, accounts: DataFrame, output: Output, rule: Lockout = Lockout()
 ) -> DataStreamWriter:
     """Append to ``alerts`` each login that locks an account.
 
     Counts go to ``locks``, each reset token's first request and whether it is spent to ``tokens``, and late
     events to ``late``.
     """
-    stored = accounts.select("username", "user_id", "active", *logins.LOCK_STATE)
+    stored = KeyedTable(accounts.select("username", "user_id", "active", *logins.LOCK_STATE), "username")
+    staff = KeyedTable(accounts.where(F.col("role") == ADMIN).select("user_id", "username", "role"), "user_id")
 
-    def changes(arrived: DataFrame) -> dict[str, Change]:
-        token_events = of_kind(arrived, *TOKEN_KINDS).dropna(subset="token_id")
+    def changes(batch: OrderedBatch) -> dict[str, Change]:
+        token_events = of_kind(batch.rows, *TOKEN_KINDS).dropna(subset="token_id")
         no_tokens = token_events.limit(0).select("token_id", "seq", "ts", "username", F.lit(False).alias("spent"))
-        tokens = resume(token_events, "token_id", no_tokens, output, "tokens")
-        resets = checkpointed(_accepted_resets(tokens, accounts))
-        batch = resume(logins.lock_events(arrived, resets, accounts), "username", stored, output, "locks")
-        decided = checkpointed(logins.apply_lockout(batch.timely, batch.state, rule))
-        owners = named_accounts(batch.state, "active")
+        tokens = batch.resume(token_events, "token_id", no_tokens, "tokens")
+        histories = checkpointed(_token_histories(tokens))
+        resets = histories.select(F.col("use_seq").alias("seq"), "username").dropna()
+        actors = staff.rows_of(of_kind(batch.rows, "unlock").select(F.col("actor_id").alias("user_id")))
+        attempts = logins.lock_events(batch.rows, resets, actors)
+        locks = batch.resume(attempts, "username", stored.rows_of(attempts), "locks")
+        decided = checkpointed(logins.apply_lockout(locks.timely, locks.state, rule))
+        owners = named_accounts(locks.state, "active")
         alerts = lookup(having(decided, "locked_out"), owners, "username")
         return {
             "alerts": append(alerts.select("seq", "user_id", "username", "locked_until")),
-            "locks": upsert(logins.closing_locks(decided).join(owners, "username"), "username"),
-            "tokens": upsert(_next_tokens(tokens, resets), "token_id"),
-            "late": append(stacked(batch.late, tokens.late).select("seq", "kind", "username", "token_id")),
+            "locks": batch.keep(logins.closing_locks(decided).join(owners, "username"), "username"),
+            "tokens": batch.keep(histories.drop("use_seq"), "token_id"),
         }
 
-    return publishing(_lockout_events(events), output, changes)
+    return publishing_in_order(_lockout_events(events), output, changes)
 
 
 def stream_login_lockout(
     spark: SparkSession,
     data_dir: str,
     out: str | None = None,
-    max_failures: int = logins.MAX_FAILURES,
-    lock_minutes: int = logins.LOCK_MINUTES,
+    max_failures: int = MAX_FAILURES,
+    lock_minutes: int = LOCK_MINUTES,
     batches: int = BATCHES,
 ) -> DataFrame:
     """Raise an alert whenever repeated login failures lock an account."""
-    output, rule = Output(spark, out), logins.lockout_rule(max_failures, lock_minutes)
+    output, rule = Output(spark, out), Lockout(max_failures, lock_minutes)
     job = partial(lockout_writer, accounts=read_table(spark, data_dir, "accounts"), output=output, rule=rule)
-    play_in_order(output, data_dir, "auth_events", _lockout_events, job, batches)
+    follow_table(output, data_dir, "auth_events", _lockout_events, job, batches, in_order=True)
     return output.read("alerts")
 
 
@@ -75,20 +79,15 @@ def _lockout_events(events: DataFrame) -> DataFrame:
     return of_kind(events, "login", "unlock", *TOKEN_KINDS).select(*fields)
 
 
-def _with_first_requests(tokens: Resumed) -> DataFrame:
-    return stacked(tokens.timely, tokens.state.dropna(subset="seq").withColumn("kind", F.lit("reset_request")))
-
-
-def _accepted_resets(tokens: Resumed, accounts: DataFrame) -> DataFrame:
-    accepted = having(audit_resets(_with_first_requests(tokens), accounts), "accepted")
-    return accepted.join(tokens.state.where("spent"), "token_id", "left_anti")
-
-
-def _next_tokens(tokens: Resumed, resets: DataFrame) -> DataFrame:
-    history = stacked(_with_first_requests(tokens), resets.select("token_id", F.lit(True).alias("spent")))
-    summed_up = history.groupBy("token_id").agg(
-        F.min(F.when(F.col("kind") == "reset_request", F.struct("seq", "ts", "username"))).alias("first"),
-        F.bool_or("spent").eqNullSafe(True).alias("spent"),
-        F.max("seq").alias("last_seq"),
-    )
-    return summed_up.select("token_id", "first.*", "spent", "last_seq").join(tokens.timely, "token_id", "left_semi")
+def _token_histories(tokens: Resumed) -> DataFrame:
+    """The next state of each token with timely events, and the ``use_seq`` at which they spend it, if they do."""
+    kind, first = F.col("kind"), F.col("first")
+    requests = stacked(of_kind(tokens.timely, "reset_request"), tokens.state.dropna(subset="seq"))
+    firsts = requests.groupBy("token_id").agg(F.min(F.struct("seq", "ts", "username", "spent")).alias("first"))
+    in_time = (F.col("seq") > first["seq"]) & (F.col("ts") <= first["ts"] + F.lit(RESET_LIFETIME))
+    was_spent = first["spent"].eqNullSafe(True)
+    use_seq = F.min(F.when((kind == "reset_use") & in_time & ~was_spent, F.col("seq"))).alias("use_seq")
+    by_token = lookup(tokens.timely, firsts, "token_id").groupBy("token_id", "first")
+    summed_up = by_token.agg(use_seq, F.max("seq").alias("last_seq"))
+    spent = (was_spent | F.col("use_seq").isNotNull()).alias("spent")
+    return summed_up.select("token_id", "first.seq", "first.ts", "first.username", spent, "last_seq", "use_seq")

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.keyed import last_per_key
 from tillhouse.operators.shop.payments import BUILT_IN_METHODS, final_receipts, opened_receipts, settle_payments
-from tillhouse.sources.output import Change, Output, append, upsert
-from tillhouse.streaming.feed import BATCHES, play_in_order, publishing
-from tillhouse.streaming.state import resume
+from tillhouse.sources.output import Change, Output
+from tillhouse.streaming.feed import BATCHES, follow_table
+from tillhouse.streaming.state import OrderedBatch, publishing_in_order
 
 EVENT_FIELDS = ["seq", "ts", "kind", "user_id", "method", "reference", "code_ok", "transaction_id", "delivered"]
 
@@ -20,15 +20,14 @@ EVENT_FIELDS = ["seq", "ts", "kind", "user_id", "method", "reference", "code_ok"
 def settlement_writer(events: DataFrame, output: Output) -> DataStreamWriter:
     """Upsert into ``receipts`` the latest receipt of each reference in a batch. Late events go to ``late``."""
 
-    def changes(arrived: DataFrame) -> dict[str, Change]:
-        no_receipts = opened_receipts(arrived).limit(0)
-        batch = resume(arrived, "reference", no_receipts, output, "receipts")
-        receipts = opened_receipts(batch.timely).unionByName(batch.state)
-        latest = final_receipts(last_per_key(receipts, "reference"), settle_payments(batch.timely, receipts))
-        progress = batch.timely.groupBy("reference").agg(F.max("seq").alias("last_seq"))
-        return {"receipts": upsert(latest.join(progress, "reference"), "reference"), "late": append(batch.late)}
+    def changes(batch: OrderedBatch) -> dict[str, Change]:
+        known = batch.resume(batch.rows, "reference", opened_receipts(batch.rows).limit(0), "receipts")
+        receipts = opened_receipts(known.timely).unionByName(known.state)
+        latest = final_receipts(last_per_key(receipts, "reference"), settle_payments(known.timely, receipts))
+        progress = known.timely.groupBy("reference").agg(F.max("seq").alias("last_seq"))
+        return {"receipts": batch.keep(latest.join(progress, "reference"), "reference")}
 
-    return publishing(_payment_events(events), output, changes)
+    return publishing_in_order(_payment_events(events), output, changes)
 
 
 def stream_payment_settlement(
@@ -36,7 +35,8 @@ def stream_payment_settlement(
 ) -> DataFrame:
     """Keep receipt and order statuses current as checkouts and confirmations arrive."""
     output = Output(spark, out)
-    play_in_order(output, data_dir, "shop_events", _payment_events, partial(settlement_writer, output=output), batches)
+    job = partial(settlement_writer, output=output)
+    follow_table(output, data_dir, "shop_events", _payment_events, job, batches, in_order=True)
     return output.read("receipts").select("reference", "method", "status", "order_status", "attempts", "failures")
 
 

@@ -2,40 +2,80 @@
 
 Batches must arrive by rising ``seq``, in any order within each. An event at or below the last
 ``seq`` applied for its key is a copy or has missed its turn; it is set aside and changes nothing.
+
+State is published in buckets by key, so what a batch reads and writes follows its own keys, not the size of the state.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.keyed import last_per_key, lookup, stacked
+from tillhouse.operators.ordering.slices import working_on_rows
 from tillhouse.session import checkpointed
-from tillhouse.sources.output import Output
+from tillhouse.sources.output import Change, Output, append, upsert
+from tillhouse.streaming.feed import Batch, publishing
 
 
 @dataclass(frozen=True)
 class Resumed:
-    """A batch split into ``timely`` and ``late`` events, with the ``state`` of its keys before it."""
+    """The ``timely`` events of a batch, with the ``state`` of its keys before it."""
 
     timely: DataFrame
-    late: DataFrame
     state: DataFrame
 
 
-def resume(events: DataFrame, key: str, stored: DataFrame, output: Output, table: str) -> Resumed:
-    """Pick up a batch's keys from a published table of their state and ``last_seq``, or else from ``stored``."""
-    state = stored.join(events.select(key).distinct(), key, "left_semi")
-    if table not in output.tables:
-        return Resumed(events, events.limit(0), state)
-    known = checkpointed(last_per_key(stacked(state, output.read(table, keys=events)), key, order="last_seq"))
-    state = known.select(*stored.columns)
-    # Usually no key is ahead of the batch, and the events need not be joined to anything.
-    ahead = known.where(F.col("last_seq") >= events.agg(F.min("seq")).scalar()).select(key, "last_seq")
-    if ahead.count() == 0:
-        return Resumed(events, events.limit(0), state)
-    marked = checkpointed(lookup(events, ahead, key))
-    is_late = (F.col("seq") <= F.col("last_seq")).eqNullSafe(True)
-    return Resumed(marked.where(~is_late).drop("last_seq"), marked.where(is_late).drop("last_seq"), state)
+class OrderedBatch:
+    """One batch of an order-dependent stream.
+
+    Attributes:
+        overlaps: Whether it starts at or below a ``seq`` that an earlier batch had. Only then can anything be late.
+    """
+
+    def __init__(self, batch: Batch) -> None:
+        self.rows, self._output, self._late = batch.rows, batch.output, []
+        self.size, first, last = batch.rows.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
+        reached = batch.output.notes.get("last_seq")
+        self.overlaps = None not in (first, reached) and first <= reached
+        if self.size:
+            batch.notes["last_seq"] = last if reached is None else max(last, reached)
+
+    def resume(self, events: DataFrame, key: str, stored: DataFrame, table: str) -> Resumed:
+        """Pick up some events' keys from a published table of their state and ``last_seq``, or else from ``stored``."""
+        if table not in self._output.tables:
+            return Resumed(events, stored)
+        known = checkpointed(last_per_key(stacked(stored, self._output.versions(table, events)), key, order="last_seq"))
+        if self.overlaps:
+            marked = checkpointed(lookup(events, known.select(key, "last_seq"), key))
+            is_late = (F.col("seq") <= F.col("last_seq")).eqNullSafe(True)
+            self._late.append(marked.where(is_late).select("seq"))
+            events = marked.where(~is_late).drop("last_seq")
+        return Resumed(events, known.select(*stored.columns))
+
+    def keep(self, state: DataFrame, key: str) -> Change:
+        """The change that records the new state and ``last_seq`` of keys that the batch had."""
+        return upsert(state, key, at_most=self.size)
+
+    def set_aside(self) -> dict[str, Change]:
+        """The change that lists the late events in ``late``."""
+        if self._late:
+            return {"late": append(self.rows.join(stacked(*self._late), "seq", "left_semi"))}
+        return {} if "late" in self._output.tables else {"late": append(self.rows.limit(0))}
+
+
+def publishing_in_order(
+    stream: DataFrame, output: Output, changes: Callable[[OrderedBatch], dict[str, Change]]
+) -> DataStreamWriter:
+    """A writer that publishes the ``changes`` of each batch, and its late events."""
+
+    def all_changes(arrived: Batch) -> dict[str, Change]:
+        batch = OrderedBatch(arrived)
+        with working_on_rows(batch.rows, batch.size):
+            return changes(batch) | batch.set_aside()
+
+    return publishing(stream, output, all_changes)

@@ -10,33 +10,33 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.inventory import forms as form_rules
 from tillhouse.operators.inventory.reports import REORDER_THRESHOLD
-from tillhouse.operators.inventory.stock import running_stock, stock_records
+from tillhouse.operators.inventory.stock import running_stock
 from tillhouse.operators.keyed import having, lookup, of_kind
 from tillhouse.operators.ordering.replay import replay
 from tillhouse.operators.shop.catalog import opening_stock
 from tillhouse.operators.shop.stock import RESERVATION, STOCK_KINDS, reservation_columns, stock_requests
 from tillhouse.session import checkpointed
-from tillhouse.sources.output import Change, Output, append, upsert
+from tillhouse.sources.buckets import KeyedTable
+from tillhouse.sources.output import Change, Output, append
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.feed import BATCHES, play_in_order, publishing
-from tillhouse.streaming.state import resume
+from tillhouse.streaming.feed import BATCHES, follow_table
+from tillhouse.streaming.state import OrderedBatch, publishing_in_order
 
 
 def reservation_writer(events: DataFrame, catalog: DataFrame, output: Output) -> DataStreamWriter:
     """Append to ``decisions`` whether each add, remove and restock is accepted, and the stock after it."""
+    listed = KeyedTable(opening_stock(catalog), "product_id")
 
-    def changes(requests: DataFrame) -> dict[str, Change]:
+    def changes(batch: OrderedBatch) -> dict[str, Change]:
+        keyed, keyless = batch.rows.dropna(subset="product_id"), batch.rows.where(F.col("product_id").isNull())
         # A request that names no product has no state to be late for, but a copy of it still counts once.
-        keyless = output.unseen(requests.where(F.col("product_id").isNull()), seen="decisions")
-        batch = resume(requests.dropna(subset="product_id"), "product_id", opening_stock(catalog), output, "stock")
-        decided = checkpointed(replay(batch.timely.unionByName(keyless), RESERVATION, batch.state))
-        return {
-            "decisions": append(reservation_columns(decided)),
-            "stock": _last_level(decided.dropna(subset="product_id"), "stock"),
-            "late": append(batch.late),
-        }
+        keyless = output.unseen(keyless, seen="decisions") if batch.overlaps else keyless
+        known = batch.resume(keyed, "product_id", listed.rows_of(keyed), "stock")
+        decided = checkpointed(replay(known.timely.unionByName(keyless), RESERVATION, known.state))
+        levels = _last_level(decided.dropna(subset="product_id"), "stock")
+        return {"decisions": append(reservation_columns(decided)), "stock": batch.keep(levels, "product_id")}
 
-    return publishing(stock_requests(events), output, changes)
+    return publishing_in_order(stock_requests(events), output, changes)
 
 
 def stream_stock_reservation(
@@ -45,7 +45,7 @@ def stream_stock_reservation(
     """Accept or refuse cart additions live, against each product's remaining stock."""
     output = Output(spark, out)
     job = partial(reservation_writer, catalog=read_table(spark, data_dir, "shop_catalog"), output=output)
-    play_in_order(output, data_dir, "shop_events", _stock_events, job, batches)
+    follow_table(output, data_dir, "shop_events", _stock_events, job, batches, in_order=True)
     return output.read("decisions")
 
 
@@ -53,20 +53,22 @@ def low_stock_writer(
     forms: DataFrame, products: DataFrame, output: Output, threshold: int = REORDER_THRESHOLD
 ) -> DataStreamWriter:
     """Append to ``alerts`` each form that takes a product's stock from above the threshold to it or below."""
-    stored = stock_records(products).drop("stock_updated_at")
+    stocked = products.dropna(subset="stock_quantity").select("product_id", "sku", "stock_quantity")
+    stored = KeyedTable(stocked, "product_id")
 
-    def changes(movements: DataFrame) -> dict[str, Change]:
-        batch = resume(movements, "product_id", stored, output, "stock")
-        ledger = checkpointed(running_stock(batch.state, batch.timely))
+    def changes(batch: OrderedBatch) -> dict[str, Change]:
+        records = stored.rows_of(batch.rows)
+        known = batch.resume(batch.rows, "product_id", records.drop("sku"), "stock")
+        ledger = checkpointed(running_stock(known.state, known.timely))
         before, after = (F.col("balance") - F.col("change")).alias("stock_before"), F.col("balance")
-        falls = lookup(ledger.where((before > threshold) & (after <= threshold)), products, "product_id")
+        falls = lookup(ledger.where((before > threshold) & (after <= threshold)), records, "product_id")
+        levels = _last_level(ledger.withColumnRenamed("balance", "stock_quantity"), "stock_quantity")
         return {
             "alerts": append(falls.select("seq", "product_id", "sku", "ts", before, after.alias("stock_after"))),
-            "stock": _last_level(ledger.withColumnRenamed("balance", "stock_quantity"), "stock_quantity"),
-            "late": append(batch.late),
+            "stock": batch.keep(levels, "product_id"),
         }
 
-    return publishing(having(form_rules.stock_forms(forms), "ok"), output, changes)
+    return publishing_in_order(having(form_rules.stock_forms(forms), "ok"), output, changes)
 
 
 def stream_low_stock_alerts(
@@ -80,7 +82,7 @@ def stream_low_stock_alerts(
     output = Output(spark, out)
     products = read_table(spark, data_dir, "inventory_products")
     job = partial(low_stock_writer, products=products, output=output, threshold=threshold)
-    play_in_order(output, data_dir, "inventory_forms", _movement_forms, job, batches)
+    follow_table(output, data_dir, "inventory_forms", _movement_forms, job, batches, in_order=True)
     return output.read("alerts")
 
 
@@ -92,6 +94,5 @@ def _movement_forms(forms: DataFrame) -> DataFrame:
     return of_kind(forms, *form_rules.STOCK_KINDS).select("seq", "ts", "kind", "product_id", "quantity", "unit_price")
 
 
-def _last_level(decided: DataFrame, level: str) -> Change:
-    last = decided.groupBy("product_id").agg(F.max("seq").alias("last_seq"), F.max_by(level, "seq").alias(level))
-    return upsert(last, "product_id")
+def _last_level(decided: DataFrame, level: str) -> DataFrame:
+    return decided.groupBy("product_id").agg(F.max("seq").alias("last_seq"), F.max_by(level, "seq").alias(level))

@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.blog.engagement import hit_counts
+from tillhouse.functions.times import from_micros, to_micros
+from tillhouse.operators.blog.engagement import hits
 from tillhouse.operators.blog.pages import live_posts
-from tillhouse.operators.office.expenses import entered_expenses, monthly_totals
+from tillhouse.operators.keyed import of_kind, stacked
+from tillhouse.operators.office.expenses import expense_records, monthly_totals
 from tillhouse.operators.sales.totals import valid_sales
 from tillhouse.operators.sales.trends import monthly_summary
+from tillhouse.sources.buckets import KeyedTable
 from tillhouse.sources.expense_csv import FIELDS, LEDGER_CSV
 from tillhouse.sources.output import Change, Output, append, replace, upsert
 from tillhouse.sources.tables import read_table
-from tillhouse.streaming.feed import BATCHES, follow_table, publishing
+from tillhouse.streaming.copies import publishing_once
+from tillhouse.streaming.feed import BATCHES, Batch, follow_table, publishing
 
 
 def monthly_sales_writer(records: DataFrame, output: Output) -> DataStreamWriter:
     """Upsert into ``months`` the summary of every month that a batch of sale records changes."""
     summary = monthly_summary(valid_sales(records))
-    return publishing(summary, output, lambda months: {"months": upsert(months, "year_month")}, "update")
+    return publishing(summary, output, lambda batch: {"months": upsert(batch.rows, "year_month")}, "update")
 
 
 def stream_monthly_sales(
@@ -29,19 +35,28 @@ def stream_monthly_sales(
 ) -> DataFrame:
     """Keep the monthly sales summary current, correcting old months for late sales."""
     output = Output(spark, out)
-    follow_table(output, data_dir, "sale_records", lambda stream: monthly_sales_writer(stream, output), batches)
+    follow_table(output, data_dir, "sale_records", _summed_fields, partial(monthly_sales_writer, output=output), batches)
     return output.read("months")
 
 
-def view_counts_writer(requests: DataFrame, posts: DataFrame, output: Output) -> DataStreamWriter:
-    """Upsert into ``counters`` the views of every live post that a batch of requests hits."""
+def view_counts_writer(requests: DataFrame, posts: DataFrame, output: Output, seq_gap: int = 1) -> DataStreamWriter:
+    """Upsert into ``counters`` the views of every live post that a batch of requests hits.
+
+    ``seq_gap`` is about how far apart the ``seq`` of two hits lie; see ``copies``.
+    """
+    stored = KeyedTable(live_posts(posts).select("post_id", "views"), "post_id")
 
-    def changes(counts: DataFrame) -> dict[str, Change]:
+    def changes(batch: Batch) -> dict[str, Change]:
+        new = batch.rows.select("post_id", F.lit(1).alias("hits"), from_micros(F.col("at")).alias("last_hit_at"))
+        earlier = output.read("counters", keys=new) if "counters" in output.tables else None
+        by_post = stacked(new, earlier).groupBy("post_id")
+        counts = by_post.agg(F.sum("hits").alias("hits"), F.max("last_hit_at").alias("last_hit_at"))
         views = (or_zero("views") + F.col("hits")).alias("views")
-        counters = counts.join(live_posts(posts), "post_id").select("post_id", "hits", views, "last_hit_at")
-        return {"counters": upsert(counters, "post_id")}
+        counters = counts.join(stored.rows_of(new), "post_id").select("post_id", "hits", views, "last_hit_at")
+        return {"counters": upsert(counters, "post_id", at_most=new.count())}
 
-    return publishing(hit_counts(requests), output, changes, "update")
+    timed = hits(requests).select("seq", "post_id", to_micros(F.col("ts")).alias("at"))
+    return publishing_once(timed, output, changes, seq_gap)
 
 
 def stream_view_counts(
@@ -49,21 +64,21 @@ def stream_view_counts(
 ) -> DataFrame:
     """Keep the posts' view counters current, counting a request once however much later its copy arrives."""
     output = Output(spark, out)
-    posts = read_table(spark, data_dir, "blog_posts")
-    follow_table(output, data_dir, "blog_requests", lambda stream: view_counts_writer(stream, posts, output), batches)
+    job = partial(view_counts_writer, posts=read_table(spark, data_dir, "blog_posts"), output=output)
+    follow_table(output, data_dir, "blog_requests", hits, job, batches)
     return output.read("counters")
 
 
-def expense_ledger_writer(entries: DataFrame, output: Output) -> DataStreamWriter:
+def expense_ledger_writer(entries: DataFrame, output: Output, seq_gap: int = 1) -> DataStreamWriter:
     """Append each batch's expenses to the CSV ``ledger`` and add them to ``months``, both or neither."""
 
-    def changes(expenses: DataFrame) -> dict[str, Change]:
+    def changes(batch: Batch) -> dict[str, Change]:
         return {
-            "ledger": append(expenses.select(*FIELDS), LEDGER_CSV),
-            "months": replace(monthly_totals(expenses, output.get("months"))),
+            "ledger": append(batch.rows.select(*FIELDS), LEDGER_CSV),
+            "months": replace(monthly_totals(batch.rows, output.get("months"))),
         }
 
-    return publishing(entered_expenses(entries), output, changes)
+    return publishing_once(expense_records(entries), output, changes, seq_gap)
 
 
 def stream_expense_ledger(
@@ -71,5 +86,13 @@ def stream_expense_ledger(
 ) -> DataFrame:
     """Append expenses to the ledger as they are entered, and keep the monthly totals current."""
     output = Output(spark, out)
-    follow_table(output, data_dir, "console_entries", lambda stream: expense_ledger_writer(stream, output), batches)
+    follow_table(output, data_dir, "console_entries", _expenses, partial(expense_ledger_writer, output=output), batches)
     return output.read("months")
+
+
+def _summed_fields(records: DataFrame) -> DataFrame:
+    return valid_sales(records).select("sale_id", "sale_date", "quantity", "unit_price", "revenue")
+
+
+def _expenses(entries: DataFrame) -> DataFrame:
+    return of_kind(entries, "add_expense").select("seq", "ts", "kind", "amount", "category", "note")
