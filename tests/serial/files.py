@@ -108,6 +108,18 @@ def expense_tracker_report(data):
         }
 
 
+def ledger_report(records):
+    names, totals = ("date_text", "amount_text", "category", "note"), Counter()
+    rows = [
+        {"record_no": number, **dict(zip(names, record)), "month": record[0][:7], "amount": money(record[1])}
+        for number, record in enumerate(records, 1)
+        if len(record) == 4
+    ]
+    for row in rows:
+        totals[row["month"]] += row["amount"] or 0
+    return [row | {"month_total": totals[row["month"]]} for row in rows]
+
+
 def as_object(value):
     return defaultdict(lambda: None, value if isinstance(value, dict) else {})
 

@@ -24,13 +24,14 @@ def entered_expenses(entries: DataFrame) -> DataFrame:
     return expense_records(entries).dropDuplicates(["seq"])
 
 
-def monthly_totals(ledger: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Entries, their total and the unreadable amounts per month, on top of any ``earlier`` totals.
+def ledger_month() -> Column:
+    """A record's month: the ``YYYY-MM`` with which its date text starts. That text is not checked."""
+    return F.left(or_empty("date_text"), F.lit(len("YYYY-MM")))
+
 
-    A record's month is the ``YYYY-MM`` with which its date text starts; that text is not checked.
-    """
-    month = F.left(or_empty("date_text"), F.lit(len("YYYY-MM"))).alias("month")
-    amounts = ledger.select(month, read_money("amount_text").alias("total"))
+def monthly_totals(ledger: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Entries, their total and the unreadable amounts per month, on top of any ``earlier`` totals."""
+    amounts = ledger.select(ledger_month().alias("month"), read_money("amount_text").alias("total"))
     parts = amounts.withColumns({"entries": F.lit(1), "bad_amounts": F.col("total").isNull().cast("int")})
     return stacked(parts, earlier).groupBy("month").agg(
         F.sum("entries").alias("entries"), money_sum("total").alias("total"), F.sum("bad_amounts").alias("bad_amounts")

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import read_money
-from tillhouse.operators.keyed import stacked
-from tillhouse.operators.office.expenses import RUPEES_PER_DOLLAR, convert_currency, entered_expenses, monthly_totals
-from tillhouse.session import checkpointed
+from tillhouse.operators.keyed import lookup, stacked
+from tillhouse.operators.office.expenses import (
+    RUPEES_PER_DOLLAR,
+    convert_currency,
+    entered_expenses,
+    ledger_month,
+    monthly_totals,
+)
+from tillhouse.session import checkpointed, saved
 from tillhouse.sources.delivered import Arrivals, delivered_files
-from tillhouse.sources.expense_csv import FIELDS, LEDGER_CSV, broken_ledgers, ledger_records
-from tillhouse.sources.output import Change, Output, remember, replace
+from tillhouse.sources.expense_csv import FIELDS, LEDGER_CSV, broken_ledgers, ledger_records, read_ledger_file
+from tillhouse.sources.output import Change, Output, append, remember, replace
+from tillhouse.sources.single_file import SingleFile
 from tillhouse.sources.tables import read_table
 
 
@@ -43,6 +50,39 @@ def expense_tracker_report(
     return monthly_totals(output.read("ledger"))
 
 
+def expense_file_report(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """List and total the expenses of one growing CSV ledger of any size, as ``expenses`` and ``months``.
+
+    A rerun reads on from where the last one stopped, unless the file has been replaced. ``quarantine`` lists the
+    records with broken quoting or without four fields, which are no expenses, and the unreadable amounts, which are.
+    """
+    output = Output(spark, out)
+    reading = read_ledger_file(SingleFile(spark, source), output.notes.get("bookmark"))
+    fields = {name: F.get("fields", index) for index, name in enumerate(FIELDS)}
+    is_expense = F.size("fields") == len(FIELDS)
+    typed = reading.records.withColumns(fields).select(
+        "record_no",
+        *FIELDS,
+        ledger_month().alias("month"),
+        read_money("amount_text").alias("amount"),
+        F.when(F.col("fields").isNull(), "broken_quoting").when(~is_expense, "wrong_field_count").alias("fault"),
+        "record",
+    )
+    unreadable = F.when(F.col("amount").isNull(), "unreadable_amount")
+    judged = typed.withColumn("reason", F.coalesce("fault", unreadable))
+    records = saved(judged.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record"))))
+    expenses = records.where(F.col("fault").isNull()).drop("fault", "record", "reason")
+    add = append if reading.appended else replace
+    output.publish(
+        notes={"bookmark": reading.bookmark},
+        expenses=add(expenses),
+        months=replace(monthly_totals(expenses, output.get("months") if reading.appended else None)),
+        quarantine=add(records.dropna(subset="reason").select("record_no", "reason", "record")),
+    )
+    totals = output.read("months").select("month", F.col("total").alias("month_total"))
+    return lookup(output.read("expenses"), totals, "month").select(*expenses.columns, "month_total")
+
+
 def expense_ledger_scan(
     spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None
 ) -> DataFrame:

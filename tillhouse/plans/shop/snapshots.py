@@ -14,9 +14,11 @@ from tillhouse.session import checkpointed
 from tillhouse.sources import snapshot_export
 from tillhouse.sources.delivered import delivered_files
 from tillhouse.sources.output import Change, Output, replace
+from tillhouse.sources.single_file import SingleFile
 from tillhouse.sources.snapshot_import import (
     RECORD_KEY,
     RECORDS,
+    document_records,
     exported_records,
     snapshot_records,
     typed_entries,
@@ -67,13 +69,7 @@ def shop_state_export(
     spark: SparkSession, data_dir: str, out: str | None = None, sections: Sequence[str] = snapshot_export.SECTIONS
 ) -> DataFrame:
     """Save the given sections as JSON lines, leaving the others alone, and list all records as read back."""
-    accounts, catalog, orders = read_tables(spark, data_dir, "accounts", "shop_catalog", "shop_orders")
-    records = {
-        "users": snapshot_export.user_records(accounts),
-        "categories": snapshot_export.category_records(catalog),
-        "products": snapshot_export.product_records(catalog),
-        "orders": snapshot_export.order_records(orders, catalog),
-    }
+    records = snapshot_export.section_records(*read_tables(spark, data_dir, "accounts", "shop_catalog", "shop_orders"))
     output = Output(spark, out)
     output.publish(**{name: replace(records[name], snapshot_export.section_format(name)) for name in sections})
     return stacked(*(snapshot_export.record_index(output.read(name), name) for name in output.tables))
@@ -89,7 +85,19 @@ def shop_state_load(spark: SparkSession, source: str, out: str | None = None) ->
     if not export.folder.exists():
         raise FileNotFoundError(source)
     present = filter(export.folder.exists, export.tables)
-    sections = [exported_records(spark, export.paths(name), name) for name in present]
+    return _restore(spark, [exported_records(spark, export.paths(name), name) for name in present], out)
+
+
+def shop_snapshot_load(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
+    """Restore the same tables from one JSON snapshot of any size, which is read in parallel.
+
+    A missing file or section is empty. A cut-off or malformed file is an error, and leaves the earlier tables in force.
+    """
+    snapshot = SingleFile(spark, source)
+    return _restore(spark, [document_records(snapshot)] if snapshot.exists() else [], out)
+
+
+def _restore(spark: SparkSession, sections: Sequence[DataFrame], out: str | None) -> DataFrame:
     records = stacked(spark.createDataFrame([], RECORDS).limit(0), *sections)
     users = typed_users(records).withColumn("user_id", F.col("id").try_cast("bigint")).drop("id")
     orders = typed_orders(records, exported=True).withColumn("user_id", F.col("user_id").try_cast("bigint"))

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import has_broken_quoting, split_fields, split_records
+from tillhouse.functions.csv_text import ends_inside_quotes, has_broken_quoting, split_fields, split_records
+from tillhouse.functions.text import or_empty
+from tillhouse.operators.ordering.numbering import numbered
 from tillhouse.sources.delivered import split_files
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.large_csv import csv_records, placed_lines
 from tillhouse.sources.output import LOSSLESS_CSV, FileFormat
+from tillhouse.sources.single_file import SingleFile, text_parts
 
 FIELDS = ["date_text", "amount_text", "category", "note"]
 
@@ -44,6 +51,46 @@ def append_to_ledger(expenses: DataFrame, path: str) -> None:
     expenses.select(*FIELDS).write.mode("append").options(**LEDGER_CSV.options).csv(path)
 
 
+def append_to_ledger_file(expenses: DataFrame, path: str) -> None:
+    """The same for a ledger that is one file: its records stay, and the new ones follow in ``seq`` order."""
+    ledger, quote = SingleFile(expenses.sparkSession, path), F.lit('"')
+    quoted = (F.concat(quote, F.replace(or_empty(name), quote, F.lit('""')), quote) for name in FIELDS)
+    parts, size = text_parts(expenses.orderBy("seq").select(F.concat_ws(",", *quoted))), ledger.size()
+    with ledger.appending() as end:
+        end.write("\n" if size and ledger.read(size - 1, size) != b"\n" else "")
+        end.copy(parts)
+
+
+@dataclass(frozen=True)
+class LedgerReading:
+    """Some ``records`` of a ledger file, whether they are ``appended`` to earlier ones, and the next ``bookmark``."""
+
+    records: DataFrame
+    appended: bool
+    bookmark: Mapping | None
+
+
+def read_ledger_file(ledger: SingleFile, bookmark: Mapping | None = None) -> LedgerReading:
+    """Read a ledger of any size in parallel, from a bookmark on if it has only grown since. A missing one is empty.
+
+    Only the new bytes are then copied and read, unless they outweigh the old ones. Each ``record`` has its
+    ``record_no`` in the file, and its ``fields`` unless its quoting is broken. No bookmark is given if the file ends
+    within a record or changes while it is read, so the next reading starts afresh.
+    """
+    spark, size = ledger.spark, ledger.size()
+    start = bookmark["end"] if bookmark else 0
+    appended = 0 < start <= size <= 2 * start and bookmark["digest"] == ledger.fingerprint(start)
+    unread, count = (ledger.tail(start), bookmark["records"]) if appended else (ledger, 0)
+    lines = placed_lines(spark, unread.path) if unread.size() else spark.createDataFrame([], "place int, record string")
+    record, record_no = F.col("record"), F.col("record_no")
+    records = numbered(csv_records(lines), ["place"], "record_no").withColumn("record_no", record_no + count)
+    last_no, is_open = records.agg(F.max(record_no), ends_inside_quotes(F.max_by(record, record_no))).first()
+    is_whole = size and not is_open and ledger.read(size - 1, size) == b"\n" and ledger.size() == size
+    bookmark = {"end": size, "digest": ledger.fingerprint(size), "records": last_no or count} if is_whole else None
+    fields = F.when(~has_broken_quoting(record), split_fields(record)).alias("fields")
+    return LedgerReading(records.select(record_no, record, fields), appended, bookmark)
+
+
 def scan_ledger(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
     """Read a ledger file or folder as text fields. A missing ledger has no expenses."""
     schema = ", ".join(f"{name} string" for name in FIELDS)

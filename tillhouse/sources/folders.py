@@ -30,6 +30,10 @@ class Folder:
         entries = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
         return sorted(entry for entry in entries if not entry.startswith((".", "_")))
 
+    def parts(self, name: str) -> list[str]:
+        """The files that Spark wrote to a subfolder, in the order of their partitions."""
+        return sorted(self.names(name), key=lambda file: int(file.split("-")[1]))
+
     def size(self, name: str) -> int:
         """The bytes of all files in a subfolder."""
         return self._files.getContentSummary(self._at(name)).getLength()

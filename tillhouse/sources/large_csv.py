@@ -19,21 +19,30 @@ from tillhouse.session import saved
 MAX_RECORD_BYTES = 2**31
 
 
-def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The names in a UTF-8 file's header line, and the text of each further ``record``. Empty lines are skipped."""
-    text = spark.read.text(path, lineSep="\n")
+def placed_lines(spark: SparkSession, path: str, separator: str = "\n") -> DataFrame:
+    """Each line of one UTF-8 file as ``record``, with a ``place`` that sorts them in file order."""
+    text = spark.read.text(path, lineSep=separator)
     if len(text.inputFiles()) != 1:
         raise ValueError(f"{path} is not one file")
     place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
-    lines = text.select(place.alias("place"), F.col("value").alias("record"))
+    return text.select(place.alias("place"), F.col("value").alias("record"))
+
+
+def csv_records(lines: DataFrame) -> DataFrame:
+    """From placed lines, the text of each ``record`` with the ``place`` of its first line. Empty lines are skipped."""
+    records = lines if lines.where(ends_inside_quotes(F.col("record"))).isEmpty() else _joined(lines)
+    return records.withColumn("record", _unended()).where(F.col("record") != "")
+
+
+def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """The names in a UTF-8 file's header line, and the text of each further ``record``. Empty lines are skipped."""
+    lines = placed_lines(spark, path)
     header = lines.where(_unended() != "").select("place", split_fields(_unended())).first()
     if header is None:
         raise ValueError(f"{path} has no header")
     (block, line), names = header
     body = lines.where((F.col("place.block") != block) | (F.col("place.line") != line))
-    if not body.where(ends_inside_quotes(F.col("record"))).isEmpty():
-        body = _joined(body)
-    return names, body.select(_unended().alias("record")).where(F.col("record") != "")
+    return names, csv_records(body).select("record")
 
 
 def _joined(lines: DataFrame) -> DataFrame:
@@ -50,10 +59,10 @@ def _joined(lines: DataFrame) -> DataFrame:
     ).rows
     runs_away = F.col("place.block") - F.col("start.block") > MAX_RECORD_BYTES
     start = F.when(runs_away, F.raise_error("a quoted field never closes")).otherwise(F.col("start"))
-    parts = placed.where(starts_inside | opens).groupBy(F.when(starts_inside, start).otherwise(F.col("place")))
+    first_line = F.when(starts_inside, start).otherwise(F.col("place"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "record"))).record
-    joined = parts.agg(F.array_join(in_order, "\n").alias("record")).select("record")
-    return placed.where(~starts_inside & ~opens).select("record").union(joined)
+    joined = placed.where(starts_inside | opens).groupBy(first_line).agg(F.array_join(in_order, "\n"))
+    return placed.where(~starts_inside & ~opens).select("place", "record").union(joined)
 
 
 def _unended() -> Column:

@@ -1,18 +1,22 @@
-"""The shop's tables as snapshot records, one folder of JSON lines per section.
+"""The shop's tables as snapshot records: one folder of JSON lines per section, or all in one document.
 
-A single JSON document could not be written in parallel. The records have a snapshot's fields, with
-money as decimal text and times in ISO 8601, but no password hash.
+The records have a snapshot's fields, with money as decimal text and times in ISO 8601, but no password hash.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import iso_text
 from tillhouse.operators.keyed import of_kind
 from tillhouse.operators.shop.orders import order_lines, with_totals
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.output import FileFormat
+from tillhouse.sources.single_file import SingleFile, text_parts
 
 SECTIONS = ("users", "categories", "products", "orders")
 
@@ -22,6 +26,26 @@ def section_format(section: str) -> FileFormat:
     return FileFormat("json", {"ignoreNullFields": str(section == "users").lower()})
 
 
+def section_records(accounts: DataFrame, catalog: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
+    """The records of all sections."""
+    sections = user_records(accounts), category_records(catalog), product_records(catalog)
+    return dict(zip(SECTIONS, (*sections, order_records(orders, catalog))))
+
+
+def write_snapshot(sections: Mapping[str, DataFrame], folder: Folder, name: str) -> None:
+    """Write one JSON document with an object of records per section. The new file appears whole or not at all."""
+    draft = f".draft-{uuid.uuid4().hex}"
+    with SingleFile(next(iter(sections.values())).sparkSession, folder.path(draft)).appending() as document:
+        for number, (section, records) in enumerate(sections.items()):
+            keyed = F.create_map("username" if section == "users" else "id", F.struct("*"))
+            entries = records.select(F.to_json(keyed, dict(section_format(section).options)).alias("entry"))
+            members = entries.select(F.concat(F.lit(","), F.substr("entry", F.lit(2), F.length("entry") - 2)))
+            document.write(("},\n" if number else "{") + f'"{section}":{{\n')
+            document.copy(text_parts(members), skip=len(","))
+        document.write("}}\n")
+    folder.move(draft, name)
+
+
 def user_records(accounts: DataFrame) -> DataFrame:
     """The ``users`` section."""
     return accounts.select(

@@ -27,8 +27,11 @@ from tillhouse.functions.times import read_iso_time
 from tillhouse.operators.accounts.signups import DEFAULT_ROLE, known_role
 from tillhouse.operators.keyed import blank_unless, lookup
 from tillhouse.operators.shop.orders import ORDER_STATUSES
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, saved
 from tillhouse.sources.delivered import split_files
+from tillhouse.sources.large_json import read_json_records
+from tillhouse.sources.single_file import SingleFile
+from tillhouse.sources.snapshot_export import SECTIONS
 
 RECORD_KEY = ["file_id", "section", "record_key"]
 RECORDS = "file_id bigint, section string, record_key string, record string"
@@ -70,6 +73,12 @@ def exported_records(spark: SparkSession, paths: list[str], section: str) -> Dat
     )
 
 
+def document_records(file: SingleFile) -> DataFrame:
+    """The same for one snapshot file of any size, which is read in parallel. Raises if it is cut off or malformed."""
+    records = read_json_records(file, SECTIONS, withheld=["_password_hash"])
+    return saved(records.select(F.lit(0).cast("bigint").alias("file_id"), "*"))
+
+
 def unreadable_snapshots(files: DataFrame) -> DataFrame:
     """The files that are not one JSON object."""
     unreadable = files.where(whole_object(F.col("content")).isNull())

@@ -123,7 +123,7 @@ def _stage(rows: DataFrame, output: Output, batches: int, in_order: bool) -> dic
 def _admit_staged(output: Output) -> None:
     """Move the last staged files to the inbox, with times in their order. No query runs meanwhile."""
     folder, staged, millis = output.folder, output.notes.get("staged"), 0
-    for name in sorted(folder.names(staged), key=lambda name: int(name.split("-")[1])) if staged else ():
+    for name in folder.parts(staged) if staged else ():
         millis = max(millis + 1, time.time_ns() // 1_000_000)
         folder.set_time(f"{staged}/{name}", millis)
         folder.move(f"{staged}/{name}", f"{_feed(output)}/inbox/{name}")
