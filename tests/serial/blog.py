@@ -212,3 +212,6 @@ def blog_search_requests(data):
         pages = max((len(found) + 4) // 5, 1)
         paging = {"page": page, "total": len(found), "pages": pages, "has_prev": page > 1, "has_next": page < pages}
         yield {"seq": request.seq, **paging, "post_ids": ",".join(found[5 * page - 5 : 5 * page])}
+
+
+blog_indexed_search = blog_search_requests

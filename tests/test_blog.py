@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.serial import blog as serial
 from tests.support.compare import assert_same_rows, column, rows_of
-from tests.support.datasets import START, log_of
+from tests.support.datasets import START, Dataset, arrow_table, log_of
+from tests.support.metrics import measured
 from tillhouse.operators.blog.pages import feed_page, visible_posts
 from tillhouse.operators.blog.search import answer_feed_requests, search_posts
 from tillhouse.operators.blog.taxonomy import with_tag_names
 from tillhouse.plans.blog import maintenance
-from tillhouse.plans.blog.reports import blog_feed_replay
+from tillhouse.plans.blog.reports import blog_feed_replay, blog_indexed_search
 from tillhouse.plans.blog.sites import blog_site_replay, legacy_blog_replay
+from tillhouse.sources.buckets import BUCKET_ROWS_SETTING
 from tillhouse.sources.output import Output
 from tillhouse.sources.tables import read_tables
 
@@ -61,6 +66,51 @@ def test_search_gives_the_same_answers_when_the_terms_are_too_many_to_broadcast(
     assert_same_rows(rows_of(answers), serial.blog_search_requests(messy))
 
 
+def test_search_reads_each_text_once(spark, table):
+    readings = spark.sparkContext.accumulator(0)
+    noting = F.udf(lambda text: readings.add(1) or text)
+    stored = table("blog_posts", posts(*[{"content": "abc"}] * 7)).withColumn("content", noting("content"))
+    requests = table("blog_requests", log_of(*({"kind": "feed", "term": term} for term in ("b", "", "a%c", "____"))))
+
+    assert column(answer_feed_requests(requests, stored), "total") == [7, 7, 7, 0] and readings.value == 7
+
+
+def test_a_later_search_for_new_terms_reads_little_of_the_index_until_the_posts_change(spark, folder, out):
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS_SETTING, "1500")
+    stored = posts({"content": "a rare bird"}, *({"content": f"w{number % 300}"} for number in range(19_999)))
+    stored = [post | {"title": f"w{number % 299}"} for number, post in enumerate(stored)]
+    requests = log_of(*({"kind": "feed", "term": term} for term in ("w17", "ARE B_r", "bird")))
+    data_dir = folder(blog_posts=stored, blog_requests=requests[:1])
+
+    def totals(**tables):
+        for name, rows in tables.items():
+            pq.write_table(arrow_table(name, rows), f"{data_dir}/{name}.parquet")
+        return column(blog_indexed_search(session, data_dir, out), "total")
+
+    first = sum("w17" in post["title"] or "w17" in post["content"] for post in stored)
+    assert totals() == [first]
+    with measured(session) as work:
+        assert totals(blog_requests=requests[:2]) == [first, 1]
+    assert work.rows_read < len(stored) / 4
+    assert totals(blog_requests=requests, blog_posts=posts(*[{"title": "Birds"}] * 2)) == [first, 1, 2]
+
+
+def test_a_swinging_clock_costs_far_less_than_its_swings_times_the_schedules(spark, folder):
+    rng, count = random.Random(0), 1_000
+    drafts = posts(*({"status": "draft", "scheduled_for": START + timedelta(minutes=due)} for due in range(count)))
+    minutes = [rng.randrange(-5, 99) + number % 2 * 910 for number in range(count)]
+    shuffled = []
+    for clock in (sorted(minutes), minutes):
+        feeds = ({"kind": "feed", "ts": START + timedelta(minutes=now), "page": rng.randrange(30)} for now in clock)
+        data = Dataset(folder(blog_posts=drafts, blog_requests=log_of(*feeds)))
+        with measured(spark) as work:
+            assert_same_rows(rows_of(blog_feed_replay(spark, data.path)), serial.blog_feed_replay(data))
+        shuffled.append(work.rows_shuffled)
+    steady, swinging = shuffled
+    assert swinging < 5 * steady < count * count
+
+
 def test_a_feed_follows_edits_and_a_clock_that_steps_back(spark, folder):
     def feed(hour, term=None, page=None):
         return {"kind": "feed", "ts": START + timedelta(hours=hour), "term": term, "page": page}

@@ -11,6 +11,7 @@ from tillhouse.operators.accounts.permissions import with_admin_flag
 from tillhouse.operators.blog import posts as post_rules
 from tillhouse.operators.blog.engagement import HIT_KINDS
 from tillhouse.operators.blog.pages import POSTS_PER_PAGE, live_posts, newest_first
+from tillhouse.operators.blog.schedules import SHELF, Shelves
 from tillhouse.operators.blog.search import TEXTS, feed_requests, ids_in_order, match_terms
 from tillhouse.operators.blog.site import unless_too_early
 from tillhouse.operators.keyed import BEFORE_LOG, having, logged, lookup, of_kind, stacked
@@ -58,12 +59,13 @@ def replay_feeds(requests: DataFrame, history: PostHistory, per_page: int = POST
     showable = history.versions.where(is_scheduled | (F.col("status") == post_rules.PUBLISHED))
     versions = saved(showable.withColumn("post_id", F.struct("post_id", "seq")))
 
-    published = versions.where(~is_scheduled).withColumn("weight", F.lit(1))
-    spells = stacked(published, _due_spells(versions.where(is_scheduled), asked))
     texts = versions.select("post_id", *(ascii_lower(name).alias(name) for name in TEXTS))
-    matching = match_terms(asked.select("term").distinct(), texts).join(spells, "post_id")
+    spells = versions.select("post_id", "position", "seq", "end_seq", F.when(is_scheduled, F.col("scheduled_for")))
+    spells = spells.toDF("post_id", "position", "seq", "end_seq", "due").withColumn("weight", F.lit(1))
+    matching = lookup(match_terms(asked.select("term").distinct(), texts), spells, "post_id", "inner")
+    shelves = Shelves(asked, spells)
     skip = F.try_multiply(F.col("page") - 1, F.lit(per_page))
-    pages = pages_as_of(asked.withColumn("skip", skip), matching, "term", per_page)
+    pages = pages_as_of(shelves.requests.withColumn("skip", skip), shelves.stocked(matching), ["term", SHELF], per_page)
 
     shown = lookup(pages.shown, history.lives.select("position", "post_id"), "position")
     listed = shown.groupBy("seq").agg(ids_in_order("rank").alias("post_ids"))
@@ -111,25 +113,3 @@ def _running(requests: DataFrame, changes: DataFrame, *by: str) -> DataFrame:
     for name in added:
         timeline = timeline.with_total(name.removeprefix("new_"), F.col(name))
     return timeline.rows.where("is_request").drop("is_request", *added)
-
-
-def _due_spells(drafts: DataFrame, asked: DataFrame) -> DataFrame:
-    """Spells whose weights add up to 1 at just those requests by whose time a draft is due.
-
-    The clock may step back. Whenever it passes a schedule from one request to the next, the drafts with that
-    schedule gain a spell of weight 1, or of -1 if it passes backwards.
-    """
-    schedules = drafts.select(F.col("scheduled_for").alias("ts")).distinct()
-    is_schedule, passed, before = F.col("seq").isNull(), F.col("passed"), or_zero("before")
-    by_time = Timeline.of(stacked(schedules, asked.select("ts", "seq")), [], ["ts", "seq"])
-    clock = saved(by_time.with_total("passed", is_schedule.cast("int")).rows)
-    steps = Timeline.of(clock.where(~is_schedule), []).with_previous("before", passed).rows.where(passed != before)
-    crossings = steps.select(
-        F.col("seq").alias("crossed_at"),
-        F.when(passed > before, 1).otherwise(-1).alias("weight"),
-        F.explode(F.sequence(F.least(passed, before) + 1, F.greatest(passed, before))).alias("passed"),
-    )
-    numbers = clock.where(is_schedule).select("passed", F.col("ts").alias("scheduled_for"))
-    crossed = drafts.join(lookup(crossings, numbers, "passed"), "scheduled_for")
-    in_time = crossed.where(F.col("end_seq").isNull() | (F.col("crossed_at") < F.col("end_seq")))
-    return in_time.withColumn("seq", F.greatest("seq", "crossed_at"))

@@ -10,25 +10,32 @@ A term of wildcards alone has no anchor, and matches by the length of the texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import ahocorasick
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import WHITE_SPACE, ascii_lower, or_empty, stripped
 from tillhouse.functions.times import to_micros
 from tillhouse.operators.blog.pages import POSTS_PER_PAGE, page_of, paging_flags
-from tillhouse.operators.keyed import logged, lookup, stacked
+from tillhouse.operators.keyed import logged, lookup, of_kind, stacked
+from tillhouse.operators.ordering.slices import working_on
 from tillhouse.operators.ordering.timeline import Timeline
-from tillhouse.session import checkpointed, saved
+from tillhouse.session import saved
 
 # Terms with more characters than this in all are not broadcast, but joined to the posts by n-grams.
 BROADCAST_CHARACTERS = 2_000_000
 GRAM_LENGTH = 4
 
+# A first look at the terms takes so many, of at most so many characters. Usually those are all, and need no measuring.
+GLANCE_TERMS, GLANCE_CHARACTERS = 10_000, 199
+
 TEXTS = ("title", "content")
 
 # Matches are counted in periods of two to this power microseconds, which is about thirteen days.
@@ -54,20 +61,28 @@ def ids_in_order(order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, "post_id"))).post_id.cast("array<string>"), ",")
 
 
+def searchable(posts: DataFrame) -> DataFrame:
+    """Each post's texts in lower case, and an ``age`` by which the newest sort first."""
+    age = F.coalesce(-to_micros(F.col("created_at")), F.lit(2**63 - 1)).alias("age")
+    return posts.select("post_id", age, *(ascii_lower(name).alias(name) for name in TEXTS))
+
+
 def answer_feed_requests(
     requests: DataFrame, posts: DataFrame, per_page: int = POSTS_PER_PAGE, broadcast_limit: int = BROADCAST_CHARACTERS
 ) -> DataFrame:
-    """Answer each feed request with its number of matches, its paging and the ids on the page it asked for.
+    """Answer each feed request with its number of matches, its paging and the ids on the page it asked for."""
+    terms = of_kind(requests, "feed").select(_search_term(F.col("term")).alias("term")).distinct()
+    with working_on(posts):
+        return paged_answers(feed_requests(requests), match_terms(terms, searchable(posts), broadcast_limit), per_page)
 
-    Matches are counted by term and by the period in which their post was written, within the tasks that find them.
-    The counts show which periods hold a requested page, and only the matches of those are kept and ranked.
-    """
-    asked = checkpointed(feed_requests(requests))
-    age = F.coalesce(-to_micros(F.col("created_at")), F.lit(2**63 - 1))
-    period = F.shiftright(age, PERIOD_BITS).alias("period")
-    texts = posts.select("post_id", age.alias("age"), period, *(ascii_lower(name).alias(name) for name in TEXTS))
-    matches = match_terms(asked.select("term").distinct(), texts, broadcast_limit)
 
+def paged_answers(asked: DataFrame, matches: DataFrame, per_page: int = POSTS_PER_PAGE) -> DataFrame:
+    """The same from :func:`feed_requests` and the stored matches of their terms, each with its post's ``age``.
+
+    Matches are counted by term and by the period in which their post was written, within the tasks that read them.
+    The counts show which periods hold a requested page, and only the matches of those are shuffled and ranked.
+    """
+    matches = matches.withColumn("period", F.shiftright("age", PERIOD_BITS))
     found, by_term = F.col("count"), Window.partitionBy("term")
     spans = {"newer": F.sum(found).over(by_term.orderBy("period")) - found, "total": F.sum(found).over(by_term)}
     periods = matches.groupBy("term", "period").count().withColumns(spans)
@@ -77,7 +92,7 @@ def answer_feed_requests(
     needed = saved(paired.where(F.col("holds_page") | (F.col("newer") == 0)))
 
     wanted = needed.where("holds_page").select("term", "period", "newer").distinct()
-    candidates = checkpointed(lookup(matches, wanted, ["term", "period"], "inner"))
+    candidates = lookup(matches, wanted, ["term", "period"], "inner")
     ranked = Timeline.of(candidates, ["term", "period"], ["age", "post_id"]).with_rank("rank").rows
     placed = ranked.withColumn("position", F.col("newer") + F.col("rank"))
     by_page = placed.groupBy("term", page_of(F.col("position"), per_page).alias("page"))
@@ -91,22 +106,52 @@ def answer_feed_requests(
 
 
 def match_terms(terms: DataFrame, texts: DataFrame, broadcast_limit: int = BROADCAST_CHARACTERS) -> DataFrame:
-    """One row per distinct ``term`` of :func:`feed_requests` and post that it matches. Texts must be in lower case."""
-    term = F.col("term")
-    pieces = F.transform(F.split(term, "[%_]"), lambda piece: F.struct(F.length(piece), piece.alias("text")))
-    anchor = F.array_max(pieces).text
-    prepared = checkpointed(terms.withColumns({"anchor": anchor, "pattern": F.when(term != anchor, _pattern(term))}))
-    # Distinct lengths are few: there are n of them only if the terms have some n * n / 2 characters.
-    bare_lengths = F.collect_set(F.when(F.col("anchor") == "", F.length(term)))
-    size, lengths = prepared.agg(or_zero(F.sum(F.length(term) + 1)), bare_lengths).first()
+    """One row per distinct ``term`` of :func:`feed_requests` and post that it matches. Texts must be in lower case.
+
+    The texts are searched once, here. What is kept of them is each post's list of terms, which is cheap to read again.
+    """
+    term, anchor = F.col("term"), longest(F.split("term", "[%_]"))
+    prepared = terms.select(term, anchor.alias("anchor"), F.when(term != anchor, _pattern(term)).alias("pattern"))
+    if (known := _within_limit(prepared, broadcast_limit)) is not None:
+        listed = saved(texts.withColumn("term", _terms_in_texts(terms.sparkSession, known)).drop(*TEXTS))
+        return listed.withColumn("term", F.explode("term"))
+    anchored = _join_by_grams(saved(prepared.where(F.col("anchor") != "").drop("pattern")), texts)
+    found = anchored.where((term == F.col("anchor")) | matches_pattern())
+    return saved(stacked(found, matches_by_length(terms, with_longest(texts))).drop("anchor", "longest", *TEXTS))
+
+
+def longest(pieces: Column) -> Column:
+    """The longest of some texts."""
+    return F.array_max(F.transform(pieces, lambda piece: F.struct(F.length(piece), piece.alias("text")))).text
 
-    anchored = prepared.where(F.col("anchor") != "")
-    found = _scan_for_anchors(anchored, texts) if size <= broadcast_limit else _join_by_grams(anchored, texts)
-    fits = F.col("pattern").isNull() | F.regexp_like("title", "pattern") | F.regexp_like("content", "pattern")
-    measured = texts.withColumn("longest", F.greatest(*map(F.length, TEXTS)))
+
+def with_longest(texts: DataFrame) -> DataFrame:
+    """Add the length of each post's ``longest`` text."""
+    return texts.withColumn("longest", F.greatest(*map(F.length, TEXTS)))
+
+
+def matches_pattern() -> Column:
+    """Whether a row's title or content matches its ``term``."""
+    return F.regexp_like("title", _pattern(F.col("term"))) | F.regexp_like("content", _pattern(F.col("term")))
+
+
+def matches_by_length(terms: DataFrame, measured: DataFrame) -> DataFrame:
+    """The posts of :func:`with_longest`, once with each ``term`` of wildcards alone that they are long enough for."""
+    # Distinct lengths are few: there are n of them only if the terms have some n * n / 2 characters.
+    lengths = terms.where(F.col("term").rlike(r"\A_*+\z")).agg(F.collect_set(F.length("term"))).first()[0]
     fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda length: length <= F.col("longest"))
-    by_length = measured.withColumn("term", F.explode(F.transform(fitting, lambda n: F.repeat(F.lit("_"), n))))
-    return stacked(found.where(fits), by_length).drop("anchor", "pattern", "longest", *TEXTS)
+    found = measured.withColumn("term", F.explode(F.transform(fitting, lambda length: F.repeat(F.lit("_"), length))))
+    return found if lengths else found.limit(0)
+
+
+def _within_limit(prepared: DataFrame, limit: int) -> list[Row] | None:
+    """All terms, unless they have more than ``limit`` characters."""
+    length = F.length("term")
+    glance = prepared.select(F.when(length <= GLANCE_CHARACTERS, F.struct("*"))).limit(GLANCE_TERMS).collect()
+    known = [row for (row,) in glance]
+    if len(known) < GLANCE_TERMS and all(known):
+        return known if sum(len(row.term) + 1 for row in known) <= limit else None
+    return prepared.collect() if prepared.agg(F.sum(length + 1)).first()[0] <= limit else None
 
 
 def _search_term(typed: Column) -> Column:
@@ -127,22 +172,31 @@ def _pattern(term: Column) -> Column:
     return F.concat(F.lit(r"(?s)\A(?>.*?"), pieces, F.lit(")"))
 
 
-def _scan_for_anchors(terms: DataFrame, texts: DataFrame) -> DataFrame:
-    """Terms with the posts that hold their anchor, by one Aho-Corasick pass. The caller has checked their size."""
-    automaton = ahocorasick.Automaton()
-    for row in terms.where(F.col("anchor") != "").select("anchor").collect():
-        automaton.add_word(row.anchor, row.anchor)
+def _terms_in_texts(spark: SparkSession, terms: Sequence[Row]) -> Column:
+    """The terms that a post matches, by one Aho-Corasick pass for their anchors. The caller has checked their size."""
+    by_anchor, automaton = defaultdict(list), ahocorasick.Automaton()
+    for term, anchor, pattern in terms:
+        by_anchor[anchor].append((term, pattern))
+        automaton.add_word(anchor, anchor)
     automaton.make_automaton()
-    shared = terms.sparkSession.sparkContext.broadcast(automaton)
+    shared = spark.sparkContext.broadcast((automaton, by_anchor))
+
+    @F.arrow_udf("array<string>")
+    def matching(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        (anchors, terms_of), compiled = shared.value, cache(re.compile)
+
+        def terms_in(*texts: str) -> Iterator[str]:
+            yield from (term for term, _ in terms_of[""] if len(term) <= max(map(len, texts)))
+            for anchor in {anchor for text in texts if len(anchors) for _, anchor in anchors.iter(text)}:
+                for term, pattern in terms_of[anchor]:
+                    if pattern is None or any(map(compiled(pattern).match, texts)):
+                        yield term
 
-    @F.pandas_udf("array<string>")
-    def anchors_in(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        find = shared.value.iter if len(shared.value) else lambda text: ()
-        for batch in batches:
-            yield batch.map(lambda text: list({anchor for _, anchor in find(text)}))
+        for columns in batches:
+            posts = zip(*(column.fill_null("").to_pylist() for column in columns))
+            yield pa.array([list(terms_in(*texts)) for texts in posts], pa.list_(pa.string()))
 
-    found = texts.withColumn("anchor", F.explode(anchors_in(_whole_text())))
-    return found.join(F.broadcast(terms), "anchor")
+    return matching(*TEXTS)
 
 
 def _join_by_grams(terms: DataFrame, texts: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import stacked
+from tillhouse.operators.keyed import Names, as_list, stacked
 from tillhouse.operators.ordering.timeline import Timeline
 from tillhouse.session import checkpointed, saved
 
@@ -32,15 +32,16 @@ class Pages:
     shown: DataFrame
 
 
-def pages_as_of(requests: DataFrame, spells: DataFrame, key: str, count: int) -> Pages:
+def pages_as_of(requests: DataFrame, spells: DataFrame, key: Names, count: int) -> Pages:
     """Show each request ``count`` members of the list named by its ``key``, after the first ``skip``.
 
-    A spell adds its ``weight`` to a ``position`` of a list from ``seq`` on, until any ``end_seq``. The weights of a
-    position must add up to 1 while it is on the list, and to 0 otherwise. Requests have a ``seq`` each of their own.
+    A spell adds its ``weight`` to a ``position`` of a list from ``seq`` on, until any ``end_seq``. A request may have
+    several rows under its ``seq``, and then sees those lists as one. The weights of a position must add up to 1 while
+    it is on what a request sees, and to 0 otherwise.
     """
-    weight = F.col("weight")
+    key, weight = as_list(key), F.col("weight")
     ends = F.stack(F.lit(2), "seq", weight, "end_seq", -weight).alias("seq", "weight")
-    changes = checkpointed(spells.select(key, "position", ends).dropna(subset="seq"))
+    changes = checkpointed(spells.select(*key, "position", ends).dropna(subset="seq"))
     bits = max(1, (changes.agg(F.max("position")).first()[0] or 0).bit_length())
     level_bits = ceil(bits / ceil(bits / MAX_LEVEL_BITS))
 
@@ -48,14 +49,17 @@ def pages_as_of(requests: DataFrame, spells: DataFrame, key: str, count: int) ->
     children = F.sequence(node * 2**level_bits, (node + 1) * 2**level_bits - 1)
     in_earlier_siblings = F.sum(size).over(Window.partitionBy("seq", "rank").orderBy("node")) - size
     zero = F.lit(0).cast("bigint")
-    reached, levels = requests.select(key, "seq", "skip", zero.alias("node"), zero.alias("rank")), []
+    reached, levels = requests.select(*key, "seq", "skip", zero.alias("node"), zero.alias("rank")), []
     for shift in reversed(range(0, bits, level_bits)):
-        moves = changes.groupBy(key, F.shiftright("position", shift).alias("node"), "seq")
+        moves = changes.groupBy(*key, F.shiftright("position", shift).alias("node"), "seq")
         log = stacked(moves.agg(F.sum(weight).alias("weight")), reached.withColumn("node", F.explode(children)))
-        sized = Timeline.of(log, [key, "node"], ["seq", weight.isNull()]).with_total("size", weight).rows
-        levels.append(saved(sized.where(weight.isNull() & (size > 0)).withColumn("rank", rank + in_earlier_siblings)))
-        reached = levels[-1].where((rank - skip < count) & (rank + size > skip)).select(*reached.columns)
+        sized = Timeline.of(log, [*key, "node"], ["seq", weight.isNull()]).with_total("size", weight).rows
+        filled = sized.where(weight.isNull() & (size > 0)).repartition("seq").groupBy("seq", "skip", "rank", "node")
+        nodes = filled.agg(F.sum(size).alias("size"), F.collect_list(F.struct(*key)).alias("lists"))
+        levels.append(saved(nodes.withColumn("rank", rank + in_earlier_siblings)))
+        on_page = levels[-1].where((rank - skip < count) & (rank + size > skip))
+        reached = on_page.select(F.inline("lists"), "seq", "skip", "node", "rank")
     return Pages(
         totals=levels[0].groupBy("seq").agg(F.sum(size).alias("total")),
-        shown=reached.select("seq", node.alias("position"), "rank"),
+        shown=on_page.select("seq", node.alias("position"), "rank"),
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.blog import engagement, history, pages
-from tillhouse.operators.blog.search import answer_feed_requests, search_posts
-from tillhouse.sources.tables import STORED_AT, read_table, read_tables, spread
+from tillhouse.operators.blog import engagement, history, pages, search
+from tillhouse.operators.blog.index import SearchIndex, word_postings
+from tillhouse.session import saved
+from tillhouse.sources.output import Output, append, indexed, replace
+from tillhouse.sources.tables import STORED_AT, read_table, read_tables, spread, table_files
 
 
 def blog_home_feed(
@@ -27,7 +30,7 @@ def post_feed_page(
     per_page: int = pages.POSTS_PER_PAGE,
 ) -> DataFrame:
     """Answer a single feed or search request: one page of the visible posts that match a term."""
-    matches = search_posts(pages.visible_posts(read_table(spark, data_dir, "blog_posts"), as_of), term)
+    matches = search.search_posts(pages.visible_posts(read_table(spark, data_dir, "blog_posts"), as_of), term)
     return pages.feed_page(matches.select("post_id", "title", "author", "created_at"), page, per_page)
 
 
@@ -36,7 +39,39 @@ def blog_search_requests(
 ) -> DataFrame:
     """Answer every logged feed or search request with its match count, paging and page of posts."""
     requests, posts = read_tables(spark, data_dir, "blog_requests", "blog_posts")
-    return answer_feed_requests(requests, spread(pages.visible_posts(posts, as_of), "post_id"), per_page)
+    return search.answer_feed_requests(requests, spread(pages.visible_posts(posts, as_of), "post_id"), per_page)
+
+
+def blog_indexed_search(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    as_of: datetime = STORED_AT,
+    per_page: int = pages.POSTS_PER_PAGE,
+) -> DataFrame:
+    """Add to ``answers`` the feed and search requests that are new, from a stored index of the posts' words.
+
+    The index is ``words``, ``postings`` and ``texts``. It is built anew only if the posts' files or ``as_of`` have
+    changed; otherwise the posts are not read at all.
+    """
+    output, files = Output(spark, out), table_files(spark, data_dir, "blog_posts")
+    known = output.get("indexed_files", files.limit(0))
+    if output.notes.get("as_of") != str(as_of) or not files.exceptAll(known).union(known.exceptAll(files)).isEmpty():
+        posts = spread(pages.visible_posts(read_table(spark, data_dir, "blog_posts"), as_of), "post_id")
+        texts = saved(search.with_longest(search.searchable(posts)))
+        postings = saved(word_postings(texts))
+        output.publish(
+            notes={"as_of": str(as_of)},
+            indexed_files=replace(files),
+            words=replace(postings.select("word").distinct()),
+            postings=indexed(postings, "word"),
+            texts=indexed(texts, "post_id"),
+        )
+    index = SearchIndex(output.read("words"), partial(output.read, "postings"), partial(output.read, "texts"))
+    asked = saved(output.unseen(search.feed_requests(*output.inputs(data_dir, "blog_requests")), seen="answers"))
+    matches = index.matches(asked.select("term").distinct())
+    output.publish(answers=append(search.paged_answers(asked, matches, per_page)))
+    return output.read("answers")
 
 
 def post_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,11 @@ def upsert(rows: DataFrame, key: str, at_most: int = 0) -> Change:
     return Change(rows, True, key=key, at_most=at_most)
 
 
+def indexed(rows: DataFrame, key: str) -> Change:
+    """The table becomes ``rows``, which are counted first, in buckets by a key that many of them may share."""
+    return Change(rows, False, key=key, at_most=rows.count())
+
+
 def remember(rows: DataFrame, key: str = "seq") -> Change:
     """Record the keys of handled input rows, for :meth:`Output.unseen` to skip next time."""
     return append(rows.select(key).distinct())
@@ -132,7 +137,7 @@ class Output:
         return self.read(name) if name in self.tables else default
 
     def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """A published table. Of an upserted one, ``keys`` can ask for some rows without merging the rest."""
+        """A published table. Of an upserted or indexed one, ``keys`` can ask for the rows of some keys only."""
         key = self._release["tables"][name]["key"]
         if key is None:
             return self._load(name, *self.paths(name))
