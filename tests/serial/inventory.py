@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import defaultdict
 from types import SimpleNamespace
 
 from tests.serial.reading import integer, money, pick, strip
@@ -45,3 +46,27 @@ def move(form, product):
         product.stock_quantity += quantity
     elif form.kind == "sale" and money(form.unit_price) is not None:
         product.stock_quantity -= quantity
+
+
+def inventory_stock_cover(data):
+    forms, by_product = data.log("inventory_forms"), defaultdict(list)
+    dates = [form.ts.toordinal() for form in forms]
+    period = range(min(dates), max(dates) + 1) if dates else ()
+    for form in forms:
+        by_product[form.product_id].append(form)
+    for product in data.rows("inventory_products"):
+        if product.stock_quantity is None or any(form.kind == "delete" for form in by_product[product.product_id]):
+            continue
+        closing, sold = dict.fromkeys(period, product.stock_quantity), 0
+        for form in by_product[product.product_id]:
+            is_sale = form.kind == "sale" and money(form.unit_price) is not None
+            if (is_sale or form.kind in ("set", "adjust")) and integer(form.quantity) is not None:
+                move(form, product)
+                sold += is_sale * integer(form.quantity)
+                closing |= {day: product.stock_quantity for day in period if day >= form.ts.toordinal()}
+        calendar = "".join("x" if level <= 0 else " " for level in closing.values())
+        yield pick(product, "product_id", quantity=product.stock_quantity, units_sold=sold) | {
+            "stockout_days": calendar.count("x"),
+            "longest_stockout": max(map(len, calendar.split()), default=0),
+            "days_of_cover": max(product.stock_quantity, 0) * len(period) / sold if sold > 0 else None,
+        }

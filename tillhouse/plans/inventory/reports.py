@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.inventory import reports
+from tillhouse.operators.inventory.cover import logged_days, stock_cover
 from tillhouse.operators.inventory.forms import PRODUCT_FIELDS, product_forms, stock_forms
 from tillhouse.operators.inventory.stock import closing_stock, stock_records
 from tillhouse.operators.keyed import delete_by_key, having, of_kind
@@ -33,6 +34,13 @@ def inventory_margin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.margins(reports.recorded_sales(having(stock_forms(forms, "sale"), "ok")), stored)
 
 
+def inventory_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each remaining product was sold out, and how many days its stock will last."""
+    stored, forms = read_tables(spark, data_dir, "inventory_products", "inventory_forms")
+    stock = delete_by_key(stock_records(stored), of_kind(forms, "delete"), "product_id")
+    return stock_cover(stock, having(stock_forms(forms), "ok"), logged_days(forms))
+
+
 def product_forms_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the typed product forms, and say which have bad numbers or lack a SKU or name."""
     forms = product_forms(read_table(spark, data_dir, "inventory_forms"))

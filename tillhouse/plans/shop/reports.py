@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.integrity import integrity_findings
 from tillhouse.operators.shop import orders
 from tillhouse.operators.shop.admin import admin_lists
 from tillhouse.operators.shop.bundles import frequent_bundles
@@ -35,3 +36,8 @@ def frequent_product_bundles(spark: SparkSession, data_dir: str, min_orders: int
 def shop_admin_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all categories, orders and users for the administrator, each in the order of their creation."""
     return admin_lists(*read_tables(spark, data_dir, "accounts", "shop_catalog", "shop_orders"))
+
+
+def stored_state_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every stored account, post, product and order that breaks a key, link or rule of the blog or the shop."""
+    return integrity_findings(*read_tables(spark, data_dir, "accounts", "blog_posts", "shop_catalog", "shop_orders"))

@@ -78,3 +78,25 @@ WITH records AS (
 SELECT section, row_number() OVER (PARTITION BY section ORDER BY created_at NULLS LAST, record_key) AS position,
     record_key, label, detail, status, subtotal
 FROM records"""
+
+STORED_STATE_INTEGRITY_AUDIT = """
+WITH items AS (
+    SELECT order_id, unnest(order_items).product_id AS product_id, generate_subscripts(order_items, 1) AS item_no
+    FROM shop_orders)
+SELECT 'missing_email' AS rule, user_id::VARCHAR AS record_key, 0::BIGINT AS item_no, email AS value
+FROM accounts WHERE email IS NULL
+UNION ALL SELECT 'shared_email', user_id::VARCHAR, 0, email
+FROM accounts QUALIFY count(email) OVER (PARTITION BY email) > 1
+UNION ALL SELECT 'unknown_author', post_id::VARCHAR, 0, author_id::VARCHAR
+FROM blog_posts ANTI JOIN accounts ON author_id = user_id WHERE author_id IS NOT NULL
+UNION ALL SELECT 'unknown_category', p.entry_id, 0, p.category_id
+FROM shop_catalog p ANTI JOIN shop_catalog c ON c.entry_id = p.category_id AND c.kind = 'category'
+WHERE p.kind = 'product'
+UNION ALL SELECT 'unknown_user', order_id, 0, user_id::VARCHAR FROM shop_orders ANTI JOIN accounts USING (user_id)
+UNION ALL SELECT 'bad_status', order_id, 0, status
+FROM shop_orders WHERE status NOT IN ('created', 'paid', 'failed', 'shipped')
+UNION ALL SELECT 'shared_reference', order_id, 0, payment_reference
+FROM shop_orders QUALIFY count(payment_reference) OVER (PARTITION BY payment_reference) > 1
+UNION ALL SELECT 'empty_order', order_id, 0, NULL FROM shop_orders WHERE len(order_items) = 0
+UNION ALL SELECT 'unknown_product', order_id, item_no, product_id
+FROM items ANTI JOIN shop_catalog ON entry_id = product_id AND kind = 'product'"""
