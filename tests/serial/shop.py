@@ -5,7 +5,7 @@ from itertools import zip_longest
 from statistics import fmean
 from types import SimpleNamespace
 
-from tests.serial.accounts import Gate, LiveGate
+from tests.serial.accounts import Gate, LiveGate, TokenGate
 from tests.serial.reading import blanked, pick
 
 METHODS = {
@@ -342,3 +342,28 @@ class Platform:
 
 def shop_platform_replay(data):
     return Platform(data).journal
+
+
+class TokenShop:
+    """The shop behind the gate that knows its callers by their tokens."""
+
+    def __init__(self, data):
+        used_ids = [row.user_id for table in ("accounts", "shop_orders") for row in data.rows(table)]
+        self.gate, self.shop = TokenGate(data, max([0, *used_ids])), Shop(data)
+        self.journal = [self.serve(event) for event in data.log("shop_requests")]
+
+    def serve(self, event):
+        event.user_id = getattr(self.gate.sessions.get(event.session_token), "user_id", None)
+        entry = self.gate.admit(event) | {"outcome": "refused", "stock_after": None, "amount": None}
+        if entry.pop("allowed"):
+            outcome = getattr(self.shop, event.kind, lambda _: None)(event)
+            entry["outcome"] = "accepted" if outcome in (None, "allowed") else outcome
+            if event.kind in ("add", "remove", "restock") and outcome != "invalid":
+                entry["stock_after"] = getattr(self.shop.products.get(event.product_id), "level", None)
+            elif outcome == "ordered":
+                entry["amount"] = worth(self.shop.orders[-1].lines)
+        return entry
+
+
+def shop_session_replay(data):
+    return TokenShop(data).journal

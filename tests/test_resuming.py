@@ -19,6 +19,8 @@ from tillhouse.sources.output import Output
 
 INCREMENTAL_JOBS = (
     "shop_access_replay",
+    "shop_session_replay",
+    "blog_indexed_search",
     "shop_order_replay",
     "blog_site_replay",
     "sales_csv_ingest",

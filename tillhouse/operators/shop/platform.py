@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.accounts import logins, signups, tokens
 from tillhouse.operators.accounts.deletions import effective_deletions
 from tillhouse.operators.accounts.lockout import Lockout
@@ -24,9 +23,8 @@ from tillhouse.operators.accounts.permissions import (
 )
 from tillhouse.operators.keyed import BEFORE_LOG, having, logged, lookup, of_kind, stacked
 from tillhouse.operators.ordering.settling import until_stable
-from tillhouse.operators.ordering.timeline import Timeline, as_of
-from tillhouse.operators.shop.catalog import decide_changes, entry_history, surviving_entries
-from tillhouse.operators.shop.payments import order_status
+from tillhouse.operators.ordering.timeline import as_of
+from tillhouse.operators.shop.catalog import decide_changes, relistings
 from tillhouse.operators.shop.stock import STOCK_KINDS
 from tillhouse.operators.shop.trading import Trading
 from tillhouse.session import checkpointed, saved, side_by_side
@@ -96,15 +94,14 @@ def _serve_store(catalog: DataFrame, events: DataFrame, everyone: DataFrame) ->
         lambda: saved(_with_permission(events, everyone)),
     )
     accepted, permitted = having(changes, "accepted"), requests.where("permitted")
-    trading = Trading(catalog, permitted, method_log=events, relistings=_relistings(catalog, accepted))
+    trading = Trading(catalog, permitted, method_log=events, relistings=relistings(catalog, accepted))
 
-    stocked = trading.restocked(surviving_entries(catalog, accepted).drop("seq"))
     viewed = trading.find_receipts(of_kind(permitted, "view_payment"))
     rulings = stacked(viewed, requests.where(~F.col("permitted") | (F.col("kind") == "list_orders")))
     ruling = F.when(~F.col("permitted"), "denied").when(~F.col("found"), "unknown_reference").otherwise("allowed")
     return StoreRun(
-        catalog=stocked.withColumn("stock", F.when(F.col("kind") == "product", F.col("stock"))),
-        new_orders=_stored_orders(trading),
+        catalog=trading.next_catalog(accepted),
+        new_orders=trading.stored_orders,
         journal=_journal(changes, rulings.withColumn("outcome", ruling), trading.outcomes),
     )
 
@@ -153,21 +150,6 @@ def _addressed_by_id(events: DataFrame, everyone: DataFrame) -> DataFrame:
     return addressed.unionByName(of_kind(events, "request", "logout", "reset_use"))
 
 
-def _relistings(catalog: DataFrame, changes: DataFrame) -> DataFrame:
-    """When products are ``listed`` with some stock, and when they are ``withdrawn``, alone or with their category."""
-    versions = of_kind(entry_history(catalog, changes), "product").select(
-        "seq", F.col("entry_id").alias("product_id"), "removed", or_zero("stock").alias("change"), "category_id"
-    )
-    spans = Timeline.of(versions, "product_id", [F.bitwise_not("seq")]).with_previous("next_seq", F.col("seq")).rows
-    purges = of_kind(changes, "delete_category").select("category_id", "seq")
-    dated = as_of(spans, purges, "category_id", "purge", following=True, identity="product_id")
-    purged = dated.where(F.col("purge.seq") <= F.coalesce("next_seq", "purge.seq"))
-    withdrawals = purged.withColumns({"seq": F.col("purge.seq"), "removed": F.lit(True)})
-    events = stacked(versions.where(F.col("seq") > BEFORE_LOG), withdrawals)
-    kind = F.when(F.col("removed"), "withdrawn").otherwise("listed").alias("kind")
-    return events.select("seq", kind, "product_id", "change")
-
-
 def _with_permission(events: DataFrame, everyone: DataFrame) -> DataFrame:
     """The trading requests and the look-ups, with whether each is ``permitted``. Restocks have no caller."""
     fields = ["user_id", "product_id", "quantity", "method", "reference", "code_ok", "transaction_id", "delivered"]
@@ -181,23 +163,5 @@ def _with_permission(events: DataFrame, everyone: DataFrame) -> DataFrame:
     return with_caller(requests, everyone).select(*requests.columns, permitted.alias("permitted"))
 
 
-def _stored_orders(trading: Trading) -> DataFrame:
-    """The new orders with their items in cart order, under ids in UUID form that follow from the checkout."""
-    item = F.struct("product_id", "quantity").alias("item")
-    items = trading.order_lines.groupBy(F.col("checkout_seq").alias("seq")).agg(
-        F.sort_array(F.collect_list(F.struct("seq", item)))["item"].alias("order_items")
-    )
-    digest = F.md5(F.col("seq").cast("string"))
-    return trading.checkouts.join(items, "seq").select(
-        F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5").alias("order_id"),
-        "user_id",
-        "order_items",
-        order_status(F.col("status")).alias("status"),
-        F.col("reference").alias("payment_reference"),
-        F.col("ts").alias("created_at"),
-        "updated_at",
-    )
-
-
 def _journal(*decided: DataFrame) -> DataFrame:
     return stacked(*(rows.select("seq", "kind", "outcome") for rows in decided))

@@ -26,7 +26,7 @@ from tillhouse.functions.numbers import line_total, money_sum, or_zero
 from tillhouse.operators.keyed import first_per_key, lookup, of_kind, stacked
 from tillhouse.operators.ordering.replay import replay
 from tillhouse.operators.ordering.timeline import Timeline, as_of
-from tillhouse.operators.shop.catalog import listed_products, opening_stock, with_stock
+from tillhouse.operators.shop.catalog import listed_products, opening_stock, surviving_entries, with_stock
 from tillhouse.operators.shop.cycle import NEVER_FAILS, Cycle, with_holdings
 from tillhouse.operators.shop.payments import (
     checkout_requests,
@@ -57,7 +57,8 @@ class Trading:
 
     ``method_log`` registers and removes payment methods during the batch; without it the built-in ones apply.
     ``relistings`` are the events at which products are ``listed`` or ``withdrawn``. A cart keeps the line of a
-    withdrawn product, and a remove still lowers it.
+    withdrawn product, and a remove still lowers it. With the ``prices`` at which products were listed from some ``seq``
+    on, a line costs what its product did when it came into the cart; without them, what the catalog says.
     """
 
     def __init__(
@@ -67,9 +68,10 @@ class Trading:
         earlier: Books = Books(),
         method_log: DataFrame | None = None,
         relistings: DataFrame | None = None,
+        prices: DataFrame | None = None,
     ) -> None:
         self._catalog, self._events, self._earlier = catalog, events, earlier
-        self._method_log, self._relistings = method_log, relistings
+        self._method_log, self._relistings, self._prices = method_log, relistings, prices
 
     @property
     def stock_changes(self) -> DataFrame:
@@ -80,6 +82,11 @@ class Trading:
             F.sum("returned").alias("failed_units"),
         )
 
+    @property
+    def stock_levels(self) -> DataFrame:
+        """The ``seq`` of every valid cart request and restock, with its product's ``stock_after`` it."""
+        return of_kind(self._moves, *STOCK_KINDS).select("seq", F.col("stock").alias("stock_after"))
+
     @property
     def closing_stock(self) -> DataFrame:
         """The same for every product of the catalog."""
@@ -129,6 +136,26 @@ class Trading:
         }
         return checkpointed(made.join(results, "seq", "left").withColumns(changed).select(*made.columns))
 
+    @property
+    def stored_orders(self) -> DataFrame:
+        """The orders of :attr:`checkouts` with their items in cart order, under UUIDs that follow from the checkout."""
+        lines = stacked(self.order_lines, self._earlier.order_lines)
+        checkouts = self.checkouts.withColumnRenamed("seq", "checkout_seq")
+        if self._earlier.order_lines is not None:
+            lines = lines.join(checkouts, "checkout_seq", "left_semi")
+        in_order = F.sort_array(F.collect_list(F.struct("seq", F.struct("product_id", "quantity").alias("item"))))
+        items = lines.groupBy("checkout_seq").agg(in_order["item"].alias("order_items"))
+        digest = F.md5(F.col("checkout_seq").cast("string"))
+        return checkouts.join(items, "checkout_seq").select(
+            F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5").alias("order_id"),
+            "user_id",
+            "order_items",
+            order_status(F.col("status")).alias("status"),
+            F.col("reference").alias("payment_reference"),
+            F.col("ts").alias("created_at"),
+            "updated_at",
+        )
+
     @property
     def outcomes(self) -> DataFrame:
         """The ``outcome`` of every cart request, restock, checkout and confirmation, and any ``anomaly``.
@@ -158,7 +185,8 @@ class Trading:
 
     def find_receipts(self, requests: DataFrame) -> DataFrame:
         """Add whether each request ``found`` a receipt: whether its reference's first checkout has made an order."""
-        owners = first_per_key(self.checkouts.select("reference", "seq", "status"), "reference").dropna()
+        known = stacked(self.checkouts, self._earlier.checkouts).select("reference", "seq", "status")
+        owners = first_per_key(known, "reference").dropna()
         dated = lookup(requests, owners.select("reference", F.col("seq").alias("checkout_seq")), "reference")
         return dated.select(*requests.columns, (F.col("checkout_seq") < F.col("seq")).eqNullSafe(True).alias("found"))
 
@@ -167,6 +195,11 @@ class Trading:
         stocked = with_stock(catalog, self.stock_changes)
         return stocked.withColumn("stock", F.coalesce("stock", F.when(F.col("kind") == "product", 0)))
 
+    def next_catalog(self, changes: DataFrame) -> DataFrame:
+        """The same for the catalog after the accepted ``changes``, where a category may share a product's id."""
+        stocked = self.restocked(surviving_entries(self._catalog, changes).drop("seq"))
+        return stocked.withColumn("stock", F.when(F.col("kind") == "product", F.col("stock")))
+
     def _with_rule(self, requests: DataFrame) -> DataFrame:
         if self._method_log is None:
             return with_built_in_rule(requests)
@@ -247,7 +280,11 @@ class Trading:
             F.max(F.when(F.col("held_before") == 0, F.col("seq"))).alias("seq"),
             F.max_by("held", "seq").alias("quantity"),
         )
-        priced = lookup(lines.where(F.col("quantity") > 0), listed_products(self._catalog, "price"), "product_id")
+        lines = lines.where(F.col("quantity") > 0)
+        if self._prices is None:
+            priced = lookup(lines, listed_products(self._catalog, "price"), "product_id")
+        else:
+            priced = as_of(checkpointed(lines), self._prices, "product_id", "listing").select("*", "listing.price")
         total = line_total(or_zero("price"), F.col("quantity"))
         return checkpointed(priced.select(*lines.columns, total.alias("line_total")))
 

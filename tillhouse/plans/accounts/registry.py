@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.accounts import logins, signups
-from tillhouse.operators.accounts.access import AccessState, replay_access
+from tillhouse.operators.accounts.access import AccessRun, AccessState, replay_access
 from tillhouse.operators.accounts.lockout import LOCK_MINUTES, MAX_FAILURES, Lockout
 from tillhouse.operators.keyed import having, of_kind, stacked
 from tillhouse.operators.ordering.numbering import highest_id
 from tillhouse.operators.ordering.slices import working_on
 from tillhouse.session import checkpointed
-from tillhouse.sources.output import Output, append, replace
+from tillhouse.sources.output import Change, Output, append, replace
 
 
 def blog_signup_admission(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -62,18 +62,30 @@ def shop_access_replay(
     """
     output = Output(spark, out)
     log, accounts = output.inputs(data_dir, "shop_requests", "accounts")
+    with working_on(log, output.get("users", accounts)):
+        run, last_id = admit_requests(output, log, accounts, Lockout(max_failures, lock_minutes))
+    output.publish(notes={"last_id": last_id}, **access_tables(output, run))
+    return output.read("decisions")
+
+
+def admit_requests(
+    output: Output, log: DataFrame, accounts: DataFrame, rule: Lockout, *id_holders: DataFrame
+) -> tuple[AccessRun, int]:
+    """Decide the requests that an output has not seen, and give the highest user id that is in use anywhere then."""
     state = AccessState(output.get("users", accounts), output.get("sessions"), output.get("resets"))
-    last_id = highest_id("user_id", state.users, at_least=output.notes.get("last_id", 0))
-    with working_on(log, state.users):
-        run = replay_access(output.unseen(log, seen="decisions"), state, last_id, Lockout(max_failures, lock_minutes))
+    last_id = highest_id("user_id", state.users, *id_holders, at_least=output.notes.get("last_id", 0))
+    run = replay_access(output.unseen(log, seen="decisions"), state, last_id, rule)
+    return run, highest_id("user_id", run.everyone, at_least=last_id)
+
+
+def access_tables(output: Output, run: AccessRun) -> dict[str, Change]:
+    """The changes that record a run of the account service."""
     decided = run.decisions.drop("account")
-    output.publish(
-        notes={"last_id": highest_id("user_id", run.everyone, at_least=last_id)},
-        users=replace(run.state.users),
-        sessions=replace(run.state.sessions),
-        resets=replace(run.state.resets),
-        decisions=append(decided.select("seq", "kind", "caller", F.col("reason").isNull().alias("allowed"))),
-        quarantine=append(decided.dropna(subset="reason")),
+    return {
+        "users": replace(run.state.users),
+        "sessions": replace(run.state.sessions),
+        "resets": replace(run.state.resets),
+        "decisions": append(decided.select("seq", "kind", "caller", F.col("reason").isNull().alias("allowed"))),
+        "quarantine": append(decided.dropna(subset="reason")),
         **output.late(decisions=decided),
-    )
-    return output.read("decisions")
+    }

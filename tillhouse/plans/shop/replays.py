@@ -5,15 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.accounts.lockout import LOCK_MINUTES, MAX_FAILURES, Lockout
 from tillhouse.operators.keyed import having, of_kind, refused, stacked
 from tillhouse.operators.ordering.numbering import highest_id
 from tillhouse.operators.ordering.slices import working_on
 from tillhouse.operators.shop.catalog import CHANGE_KINDS, decide_changes, surviving_entries, with_stock
 from tillhouse.operators.shop.platform import serve_shop
+from tillhouse.operators.shop.sessions import ShopState, serve_admitted, stored_prices
 from tillhouse.operators.shop.stock import STOCK_KINDS, reserve_stock
 from tillhouse.operators.shop.trading import Books, Trading, cart_totals, in_cart_order, orders_of, receipts_of
+from tillhouse.plans.accounts.registry import access_tables, admit_requests
 from tillhouse.session import checkpointed
-from tillhouse.sources.output import Output, append, remember, replace, upsert
+from tillhouse.sources.output import Change, Output, append, remember, replace, upsert
 from tillhouse.sources.tables import read_tables
 
 
@@ -67,13 +70,10 @@ def shop_order_replay(spark: SparkSession, data_dir: str, out: str | None = None
         trading = Trading(catalog, events, books)
         output.publish(
             orders=upsert(orders_of(trading.checkouts), "seq"),
-            order_lines=append(in_cart_order(trading.order_lines)),
-            receipts=upsert(receipts_of(trading.checkouts), "seq"),
             catalog=replace(trading.restocked(catalog)),
             quarantine=append(refused(trading.outcomes.drop("anomaly"), "accepted", "ordered", "success", "failed")),
-            carts=replace(trading.carts),
-            checkouts=upsert(trading.checkouts, "seq"),
             seen=remember(events),
+            **_books(trading),
             **output.late(seen=events),
         )
     return output.read("orders")
@@ -133,6 +133,50 @@ def shop_platform_replay(spark: SparkSession, data_dir: str, out: str | None = N
     return output.read("journal")
 
 
+def shop_session_replay(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    max_failures: int = MAX_FAILURES,
+    lock_minutes: int = LOCK_MINUTES,
+) -> DataFrame:
+    """Run the whole shop behind its session tokens: admit each request, and turn those admitted into orders and stock.
+
+    Publishes ``orders``, ``receipts`` and the ``catalog`` with its closing stock together with the tables of the
+    account service. Sessions, carts, open payments, prices and payment methods are kept too, so several runs equal
+    one. Returns the ``journal`` of all requests; ``quarantine`` says why one was ``refused``.
+    """
+    output = Output(spark, out)
+    log, accounts, catalog, orders = output.inputs(data_dir, "shop_requests", "accounts", "shop_catalog", "shop_orders")
+    catalog = output.get("catalog", catalog)
+    books = Books(output.get("checkouts"), output.get("order_lines"), output.get("carts"))
+    state = ShopState(catalog, output.get("prices", stored_prices(catalog)), books, output.get("methods"))
+    with working_on(log, output.get("users", accounts), state.prices, output.get("carts", log.limit(0))):
+        access, last_id = admit_requests(output, log, accounts, Lockout(max_failures, lock_minutes), orders)
+        run = serve_admitted(log, access, state)
+        unpublished = None if "orders" in output.tables else orders
+        output.publish(
+            notes={"last_id": last_id},
+            catalog=replace(run.catalog),
+            orders=upsert(stacked(unpublished, run.trading.stored_orders), "order_id"),
+            prices=output.extend("prices", run.new_prices, state.prices),
+            methods=append(run.new_methods),
+            journal=append(run.journal),
+            **_books(run.trading),
+            **access_tables(output, access),
+        )
+    return output.read("journal")
+
+
+def _books(trading: Trading) -> dict[str, Change]:
+    return {
+        "order_lines": append(in_cart_order(trading.order_lines)),
+        "receipts": upsert(receipts_of(trading.checkouts), "seq"),
+        "carts": replace(trading.carts),
+        "checkouts": upsert(trading.checkouts, "seq"),
+    }
+
+
 def _trade_whole_log(spark: SparkSession, data_dir: str) -> Trading:
     return Trading(*read_tables(spark, data_dir, "shop_catalog", "shop_events"))
 
