@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import frame, stored
+from tillhouse.llm.html_hints import FURNITURE_WORDS
 from tillhouse.llm.html_text import PRIOR_WEIGHTS, extract_main_text, fit_block_weights, main_text
 from tillhouse.llm.jobs import page_texts
 from tillhouse.llm.min_cut import minimum_cut
@@ -36,6 +37,12 @@ LAYOUTS = {
     "links inside": f"<article>{STORY}{LINKS}<form><label>Your name</label><button>Send</button></form></article>",
     "headline in header": "<article>" + re.sub("(<h1>.*</h1>)", r"<header>\1</header>", STORY) + "</article>",
     "all in a form": f"<form><div class='has-sidebar'><article>{STORY}</article></div><p>Sign in</p></form>",
+    "named wrapper": f"<div class='content-sidebar-wrap'><article>{STORY}</article><div class='sidebar'>{OTHER}</div>",
+    "state in class": f"<main><article class='post comments-open'>{STORY}</article></main><p>{OTHER}",
+    "named body": "<article>" + STORY.replace("<p>", "<div class='share-enabled'><p>", 1) + "</div></article>",
+    "comment list": f"<article>{STORY}<ol class='commentlist'>{f'<li><p>{OTHER}</p>' * 30}</ol></article>",
+    "comment section": f"<article>{STORY}<section id='comments-section'><h2>Comments</h2><p>{OTHER}</section>",
+    "inline advert": f"<article>{STORY}<p><span class='sponsored'>{OTHER}</span></p></article>",
     "unseen": f"<title>T</title><script>a='<p>x</p>'</script><style>p{{}}</style><!-- c -->{STORY}<p hidden>{OTHER}",
 }
 
@@ -63,6 +70,40 @@ def test_only_the_article_is_kept(layout, learned):
     assert main_text(LAYOUTS[layout]) == main_text(LAYOUTS[layout], learned) == STORY_TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='{name}'><article>{story}</article></div><div class='ad'>{other}</div>",
+        "<article class='{name}'>{story}</article><footer>{other}</footer>",
+        "<div id='{name}'><div class='page-{name}'><div>{story}</div></div></div><div>Since 1901</div>",
+        "<article><div class='{name}'>{story}</div></article>",
+    ],
+)
+def test_no_name_on_a_wrapper_empties_an_article(page, learned):
+    pages = (page.format(name=name, story=STORY, other=OTHER) for name in FURNITURE_WORDS)
+    assert {main_text(html, weights) for html in pages for weights in (PRIOR_WEIGHTS, learned)} == {STORY_TEXT}
+
+
+@pytest.mark.parametrize(
+    ("body", "text"),
+    [
+        (f"{STORY}<p>You <span class='alert'>must not</span> swim.", f"{STORY_TEXT}\nYou must not swim."),
+        (f"{STORY}<section id='related-work'><p>{OTHER}</section>", f"{STORY_TEXT}\n{OTHER}"),
+        (f"{STORY}<div id='social-life'><h2>Social life</h2><p>{OTHER}</div>", f"{STORY_TEXT}\nSocial life\n{OTHER}"),
+        (f"<h1>Live</h1><article><p>{LONG}</article><article><p>{OTHER}</article>", f"Live\n{LONG}\n{OTHER}"),
+        (f"<p>&#{'0' * 5_000}65;", "A"),
+    ],
+    ids=["inline name", "chapter", "chapter with its title", "entries", "padded reference"],
+)
+def test_text_within_an_article_outweighs_a_misleading_hint(body, text, learned):
+    page = f"<nav>{LINKS}</nav><article>{body}</article>"
+    assert main_text(page) == main_text(page, learned) == text
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    assert main_text(f"<div class='ad'>{OTHER}</div><article></article><footer>{OTHER * 9}</footer>") == ""
+
+
 def test_neighbours_keep_a_link_that_would_go_on_its_own():
     link = "<p><a href='/map'>See the map</a></p>"
     assert main_text(f"<article><p>{LONG}</p>{link}<p>{LONG}</p></article>") == f"{LONG}\nSee the map\n{LONG}"

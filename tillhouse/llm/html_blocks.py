@@ -1,4 +1,4 @@
-"""Cutting a page into blocks of text, each with its place in the document tree and what the markup says of it."""
+"""Cutting a page into blocks of text, each with its place in the document tree. All visible text is kept."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-# What the markup around a block declares it to be. ``MAIN`` is the wider area around an article.
-BOILERPLATE, UNMARKED, MAIN, ARTICLE = "boilerplate", "unmarked", "main", "article"
-
 # HTML elements, by the part they play here.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q ruby s samp small "
@@ -19,7 +16,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 UNREAD = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
-FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 LAYOUT = frozenset("article body main section td".split())
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -35,50 +32,55 @@ IMPLIED_ENDS = {
 # How many of the block elements around a text are remembered.
 LINEAGE = 4
 
-# Words in a class, id or role that name page furniture, and those that name the article.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
-)
-ARTICLE_WORDS = frozenset("article entry post story".split())
-
-# Classes such as ``has-sidebar`` or ``tag-cookies`` describe a layout or a topic, not the element.
-INCIDENTAL_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-# A reference with so many digits names no character, and Python may refuse to read its number.
+# Python may refuse to read a number with very many digits. Without its leading zeros, such a one names no character.
+LEADING_ZEROS = re.compile(r"&#0+(?=[0-9])")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element(NamedTuple):
-    """An open element. ``lineage`` numbers its nearest block elements from the inside out.
+    """A block element, with the number of the one around it, its id, its role, and all its names in one text."""
 
-    ``article`` is the number of the nearest ``<article>``, or 0 outside any.
-    """
+    parent: int
+    tag: str
+    anchor: str = ""
+    role: str = ""
+    naming: str = ""
+
+
+class _Open(NamedTuple):
+    """An open element. ``lineage`` numbers its nearest block elements from the inside out."""
 
     tag: str
     block_tag: str
     lineage: tuple[int, ...]
-    region: str
-    article: int = 0
     linked: bool = False
     unread: bool = False
-    # Set within a form or header that is furniture only by its tag, and may yet turn out to wrap the article.
-    wrapped: bool = False
+    inline_naming: str = ""
 
 
 class Block(NamedTuple):
-    """A run of text between two block boundaries, with references decoded and white space collapsed."""
+    """A run of text between two block boundaries, with references decoded and white space collapsed.
+
+    ``named`` says how many of its characters stand in inline elements with which names.
+    """
 
     text: str
     link_share: float
     tag: str
     lineage: tuple[int, ...]
-    region: str
-    article: int
+    named: tuple[tuple[str, int], ...]
+
+    @property
+    def element(self) -> int:
+        """The number of the block element in which it stands."""
+        return self.lineage[0]
+
+    @property
+    def is_headline(self) -> bool:
+        """Whether it is a main heading rather than a link to one."""
+        return self.tag == "h1" and not self.link_share
 
     @property
     def prose(self) -> float:
@@ -91,24 +93,22 @@ class Block(NamedTuple):
         return self.lineage[:-1] if self.tag in LAYOUT else self.lineage[1:]
 
 
-def page_blocks(html: str) -> list[Block]:
-    """The blocks of a page in order. Unclosed and stray tags are tolerated, as in a browser."""
+def parse_page(html: str) -> tuple[list[Element], list[Block]]:
+    """A page's block elements, the page itself first, and its blocks. Unclosed and stray tags are tolerated."""
     parser = _BlockParser()
-    parser.feed(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    parser.feed(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", LEADING_ZEROS.sub("&#", html)))
     parser.close()
     parser.end_block()
-    return parser.blocks
+    return parser.elements, parser.blocks
 
 
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.blocks: list[Block] = []
-        self._open = [Element("", "", tuple(range(0, -LINEAGE, -1)), UNMARKED)]
+        self.elements, self.blocks = [Element(0, "")], []
+        self._open = [_Open("", "", tuple(range(0, -LINEAGE, -1)))]
         self._open_tags = Counter()
-        self._opened = 0
-        self._parts: list[str] = []
-        self._link_chars = 0
+        self._parts, self._named, self._link_chars = [], [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._is_boundary(tag):
@@ -117,9 +117,8 @@ class _BlockParser(HTMLParser):
                 self.handle_endtag(around)
         if tag in VOID:
             return
-        self._opened += 1
         self._open_tags[tag] += 1
-        self._open.append(_child(self._open[-1], tag, dict(attrs), self._opened))
+        self._open.append(self._child(self._open[-1], tag, dict(attrs)))
 
     def handle_endtag(self, tag: str) -> None:
         if self._is_boundary(tag):
@@ -136,6 +135,8 @@ class _BlockParser(HTMLParser):
             self._parts.append(data)
             if element.linked:
                 self._link_chars += len(" ".join(data.split()))
+            if element.inline_naming:
+                self._named.append((element.inline_naming, len(" ".join(data.split()))))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip ``<![...`` as browsers do, where the base class would raise."""
@@ -145,40 +146,21 @@ class _BlockParser(HTMLParser):
         if text := " ".join("".join(self._parts).split()):
             element = self._open[-1]
             link_share = min(1.0, self._link_chars / len(text))
-            place = element.block_tag, element.lineage, element.region, element.article
-            self.blocks.append(Block(text, link_share, *place))
-        self._parts, self._link_chars = [], 0
+            self.blocks.append(Block(text, link_share, element.block_tag, element.lineage, tuple(self._named)))
+        self._parts, self._named, self._link_chars = [], [], 0
 
     def _is_boundary(self, tag: str) -> bool:
         return tag not in INLINE and tag not in UNREAD and not self._open[-1].unread
 
-
-def _child(parent: Element, tag: str, attributes: dict[str, str | None], number: int) -> Element:
-    names, unread = _names(attributes), parent.unread or tag in UNREAD or _is_hidden(attributes)
-    if tag in INLINE:
-        unread = unread or not FURNITURE_WORDS.isdisjoint(names)
-        return parent._replace(tag=tag, linked=parent.linked or "href" in attributes, unread=unread)
-
-    region, wrapped = parent.region, parent.wrapped
-    if tag == "main" or attributes.get("role") == "main":
-        region, wrapped = MAIN, False
-    elif tag in ("html", "body") or region == BOILERPLATE and not wrapped:
-        pass
-    elif region == ARTICLE and (tag == "header" or names & FURNITURE_WORDS == {"header"}):
-        pass
-    elif tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(names):
-        region, wrapped = BOILERPLATE, tag in ("form", "header") and FURNITURE_WORDS.isdisjoint(names)
-    elif tag == "article" or not ARTICLE_WORDS.isdisjoint(names):
-        region, wrapped = ARTICLE, False
-    article = number if tag == "article" else parent.article
-    return Element(tag, tag, (number, *parent.lineage[:-1]), region, article, parent.linked, unread, wrapped)
-
-
-def _names(attributes: dict[str, str | None]) -> set[str]:
-    if not attributes:
-        return set()
-    naming = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-    return {word.lower() for word in NAME_WORD.findall(INCIDENTAL_CLASS.sub("", naming))}
+    def _child(self, parent: _Open, tag: str, attributes: dict[str, str | None]) -> _Open:
+        unread = parent.unread or tag in UNREAD or _is_hidden(attributes)
+        anchor, role, *others = (attributes.get(name) or "" for name in ("id", "role", "class", "itemprop"))
+        naming = " ".join([anchor, role, *others]).strip()
+        if tag in INLINE:
+            linked = parent.linked or "href" in attributes
+            return _Open(tag, parent.block_tag, parent.lineage, linked, unread, naming or parent.inline_naming)
+        self.elements.append(Element(parent.lineage[0], tag, anchor, role, naming))
+        return _Open(tag, tag, (len(self.elements) - 1, *parent.lineage[:-1]), parent.linked, unread)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

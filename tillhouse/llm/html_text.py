@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import batch_function
 from tillhouse.llm.columns import hash_sample, or_empty, with_fields
-from tillhouse.llm.html_blocks import ARTICLE, BOILERPLATE, MAIN, UNMARKED, Block, page_blocks
+from tillhouse.llm.html_blocks import HEADINGS, Block, parse_page
+from tillhouse.llm.html_hints import ARTICLE, BOILERPLATE, MAIN, UNMARKED, Standing, standings
 from tillhouse.llm.logistic import fit_logistic
 from tillhouse.llm.min_cut import minimum_cut
 
@@ -28,7 +29,7 @@ from tillhouse.llm.min_cut import minimum_cut
 PRIOR_WEIGHTS = (-4.5, 1.5, -5.0, 5.0, 1.0, 0.8, 1.0, 0.5)
 PRIOR_STRENGTH = 0.05
 
-# Log odds. The shape of a text counts for less than what the markup declares outright.
+# Log odds. A block gets those of its declared region and those of boilerplate, mixed by the doubt that hints cast.
 SHAPE_LIMIT = 3.5
 REGION_ODDS = {BOILERPLATE: -9.0, UNMARKED: 0.0, MAIN: 0.5, ARTICLE: 4.0}
 OUTSIDE_ARTICLE_ODDS = -5.0
@@ -39,8 +40,6 @@ SIBLING_COST, NEPHEW_COST, ADJACENT_COST = 2.0, 0.6, 0.2
 # Capacities are whole numbers, so that flows are exact.
 CAPACITY_UNIT = 0.01
 
-HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-
 # The text of an element counts this many times if a main headline stands in it.
 HEADLINE_FACTOR = 4
 
@@ -53,9 +52,10 @@ def fit_block_weights(pages: DataFrame, max_pages: int = 500, blocks_per_page: i
     """
 
     def examples(html: str) -> list[list[float]]:
-        blocks = _without_side_articles(page_blocks(html))
-        shapes = zip(blocks, _shapes(blocks))
-        marked = [[float(b.region == ARTICLE), *shape] for b, shape in shapes if b.region in (ARTICLE, BOILERPLATE)]
+        elements, blocks = parse_page(html)
+        regions = [standing.region for standing in standings(elements, blocks)]
+        shapes = zip(regions, _shapes(blocks, regions))
+        marked = [[float(region == ARTICLE), *shape] for region, shape in shapes if region in (ARTICLE, BOILERPLATE)]
         return marked[:: len(marked) // blocks_per_page + 1]
 
     describe = batch_function(
@@ -87,33 +87,24 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] = PRIOR_WEIGHTS
 
 def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     """The main text of one page."""
-    blocks = _without_side_articles(page_blocks(html))
-    preferences = [round(odds / CAPACITY_UNIT) for odds in _content_odds(blocks, weights)]
-    edges = ((left, right, round(cost / CAPACITY_UNIT)) for left, right, cost in _smoothness(blocks))
+    elements, blocks = parse_page(html)
+    declared = standings(elements, blocks)
+    preferences = [round(odds / CAPACITY_UNIT) for odds in _content_odds(blocks, declared, weights)]
+    costs = _smoothness(blocks, [standing.region for standing in declared])
+    edges = ((left, right, round(cost / CAPACITY_UNIT)) for left, right, cost in costs)
     return "\n".join(block.text for block, is_content in zip(blocks, minimum_cut(preferences, edges)) if is_content)
 
 
-def _without_side_articles(blocks: list[Block]) -> list[Block]:
-    """Of several ``<article>`` elements, take all but the one with a headline and most prose for teasers or replies."""
-    standing: dict[int, tuple[bool, float]] = {}
-    for block in blocks:
-        if block.article and block.region == ARTICLE:
-            has_headline, prose = standing.get(block.article, (False, 0))
-            standing[block.article] = has_headline or _is_headline(block), prose + block.prose
-    main = max(standing, key=standing.get, default=0)
-    return [block if block.article in (0, main) else block._replace(region=BOILERPLATE) for block in blocks]
-
-
-def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
+def _shapes(blocks: list[Block], regions: list[str]) -> list[tuple[float, ...]]:
     """Each block's length and share of links, whether it lies where most prose is, the prose beside it, and flags.
 
     Prose counts in full for its own container, and half for the one around that.
     """
     prose = Counter()
-    candidates = [block for block in blocks if block.region != BOILERPLATE]
+    candidates = [block for block, region in zip(blocks, regions) if region != BOILERPLATE]
     for block in candidates:
         prose.update(dict(zip(block.containers, (block.prose, block.prose / 2))))
-    for container in {block.containers[0] for block in candidates if _is_headline(block)}:
+    for container in {block.containers[0] for block in candidates if block.is_headline}:
         prose[container] *= HEADLINE_FACTOR
     ((densest, most),) = prose.most_common(1) or [(None, 0)]
     inside = [densest in block.containers for block in blocks]
@@ -121,7 +112,7 @@ def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
         (
             min(math.log(len(block.text)) / math.log(200), 1.0),
             block.link_share,
-            float(inside[place] or _is_headline(block) and any(inside[place : place + 3])),
+            float(inside[place] or block.is_headline and any(inside[place : place + 3])),
             prose[block.containers[0]] / (most or 1),
             float(block.tag == "p"),
             float(block.tag in HEADINGS),
@@ -131,34 +122,26 @@ def _shapes(blocks: list[Block]) -> list[tuple[float, ...]]:
     ]
 
 
-def _is_headline(block: Block) -> bool:
-    return block.tag == "h1" and not block.link_share
-
-
-def _content_odds(blocks: list[Block], weights: Sequence[float]) -> Iterator[float]:
-    intercept, *slopes = weights
-    prose = Counter()
-    for block in blocks:
-        prose[block.region] += block.prose
-    # A marked article is believed to be the only content unless it is a mere teaser beside far more text.
-    has_article = 4 * prose[ARTICLE] > prose[UNMARKED] + prose[MAIN]
-    for block, shape in zip(blocks, _shapes(blocks)):
+def _content_odds(blocks: list[Block], declared: list[Standing], weights: Sequence[float]) -> Iterator[float]:
+    (intercept, *slopes), regions, prose = weights, [standing.region for standing in declared], Counter()
+    for block, region in zip(blocks, regions):
+        prose[region] += block.prose
+    # A marked article is believed to be the only content, but less so the more it is a teaser beside other text.
+    outside = OUTSIDE_ARTICLE_ODDS * min(1.0, 4 * prose[ARTICLE] / (prose[UNMARKED] + prose[MAIN] + 1))
+    for block, (region, doubt), shape in zip(blocks, declared, _shapes(blocks, regions)):
         odds = max(-SHAPE_LIMIT, min(SHAPE_LIMIT, intercept + sum(map(mul, slopes, shape))))
-        declared = REGION_ODDS[block.region]
-        if has_article and block.region in (UNMARKED, MAIN):
-            declared += OUTSIDE_ARTICLE_ODDS
-        yield odds + (declared * (1 - block.link_share) if declared > 0 else declared)
+        marked = REGION_ODDS[region] * (1 - block.link_share) + (0 if region == ARTICLE else outside)
+        yield odds + (1 - doubt) * marked + doubt * REGION_ODDS[BOILERPLATE]
 
 
-def _smoothness(blocks: list[Block]) -> Iterator[tuple[int, int, float]]:
+def _smoothness(blocks: list[Block], regions: list[str]) -> Iterator[tuple[int, int, float]]:
     """Edges from each block to the one before it, and to its previous sibling in the same region."""
     latest: dict[tuple[int, str], int] = {}
-    for place, block in enumerate(blocks):
-        family = (block.containers[0], block.region)
+    for place, (block, region) in enumerate(zip(blocks, regions)):
+        family = (block.containers[0], region)
         if family in latest:
             yield latest[family], place, SIBLING_COST
         if place and latest.get(family) != place - 1:
-            before = blocks[place - 1]
-            related = before.region == block.region and not set(before.lineage).isdisjoint(block.lineage)
+            related = regions[place - 1] == region and not set(blocks[place - 1].lineage).isdisjoint(block.lineage)
             yield place - 1, place, NEPHEW_COST if related else ADJACENT_COST
         latest[family] = place
