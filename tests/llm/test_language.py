@@ -5,10 +5,13 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from tests.llm.support import TEXTS, frame, invented_words, stored
 from tillhouse.llm.jobs import document_languages
-from tillhouse.llm.language import fit_dictionaries, identify_languages
+from tillhouse.llm.language import COMPRESSION_LEVEL, FRAME, fit_dictionaries, identify_languages
+from tillhouse.llm.tables import held_out, read_corpus_table
 
 EXAMPLES = "text string, lang string"
 
@@ -63,8 +66,40 @@ def test_the_model_is_bounded_and_repeatable(examples):
     dictionaries = fit_dictionaries(examples, passages=5, passage_chars=100)
     assert list(dictionaries) == ["xa", "xb"] and all(len(content) <= 505 for content in dictionaries.values())
     assert fit_dictionaries(examples.repartition(3), passages=5, passage_chars=100) == dictionaries
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        fit_dictionaries(examples, max_languages=1)
+
+
+def test_masses_of_null_texts_and_copies_change_no_dictionary(spark, examples):
+    ballast = spark.range(100_000).selectExpr(f"if(id % 9 = 0, '{prose('xa', 150, 1)}', null) AS text", "'xa' AS lang")
+    assert fit_dictionaries(examples.union(ballast)) == fit_dictionaries(examples)
+
+
+def test_300_languages_are_told_apart_by_a_model_of_bounded_size(spark):
+    rows = [(" ".join(invented_words(random.Random(number), 60)), f"x{number}") for number in range(300)]
+    examples = frame(spark, EXAMPLES, rows)
+    dictionaries = fit_dictionaries(examples, max_chars=45_000)
+    assert len(dictionaries) == 300 and sum(map(len, dictionaries.values())) <= 45_000
+    assert identify_languages(examples, dictionaries).where("lang = lang_pred AND NOT rejected").count() == 300
+
+
+def test_predictions_equal_compressing_with_every_dictionary(spark, examples):
+    def size(text, content):
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(COMPRESSION_LEVEL)
+        compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_content_size=False)
+        return len(compressor.compress(FRAME % text.encode()))
+
+    dictionaries = fit_dictionaries(examples)
+    blends = frame(spark, TEXTS, [(count, f"{prose('xa', count)} {prose('xb', 40 - count)}") for count in range(1, 40)])
+    for row in identify_languages(blends, dictionaries).collect():
+        (best, lang), (second, _) = sorted((size(row.text, content), lang) for lang, content in dictionaries.items())
+        assert (row.lang_pred, row.score, row.rejected) == (lang, 1 - best / second, 1 - best / second < 0.02)
+
+
+def test_the_languages_of_held_out_documents_change_no_prediction(spark, corpus, tmp_path):
+    documents = read_corpus_table(spark, corpus, "documents")
+    changed = documents.withColumn("lang", F.when(held_out(), "xx").otherwise(F.col("lang")))
+    changed.write.parquet(f"{tmp_path}/documents.parquet")
+    assert set(document_languages(spark, str(tmp_path)).collect()) == set(document_languages(spark, corpus).collect())
 
 
 def test_one_language_no_language_and_no_documents(spark, examples):

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import batch_function
 from tillhouse.llm.columns import OVERSAMPLING, or_empty, uniform, with_fields
-from tillhouse.session import checkpointed
+from tillhouse.operators.keyed import lookup
+from tillhouse.session import saved
 
 UNDETERMINED = "und"
 
@@ -33,21 +34,23 @@ LETTERS_ONLY = bytes(code if code > 127 or chr(code).isalpha() else 32 for code
 
 
 def fit_dictionaries(
-    examples: DataFrame, passages: int = 512, passage_chars: int = 512, max_languages: int = 256
+    examples: DataFrame, passages: int = 512, passage_chars: int = 512, max_chars: int = 1 << 24
 ) -> dict[str, bytes]:
     """Build one dictionary for each ``lang`` from the ``text`` of its examples, the commonest language first.
 
     Every example offers one passage, from a place that its hash picks, and each language takes up to
-    ``passages`` distinct ones, again by their hashes. The model thus holds at most ``passages * passage_chars``
-    characters for each of at most ``max_languages`` languages; more languages are an error. Examples without a
-    language or a letter are ignored, copies count once, and no examples give no dictionaries.
+    ``passages`` distinct ones, again by their hashes. There may be any number of languages: so that all dictionaries
+    together stay within ``max_chars``, many languages take fewer passages each, and very many shorter ones. Examples
+    without a language or a letter are ignored, copies change no dictionary, and no examples give no dictionaries.
     """
-    sizes = checkpointed(examples.groupBy("lang").count().dropna())
-    if sizes.count() > max_languages:
-        raise ValueError(f"the examples name more than {max_languages} languages")
     text = F.col("text")
-    counted = examples.select("lang", "text").join(F.broadcast(sizes), "lang")
-    likely = counted.where((uniform(text) * F.col("count") < OVERSAMPLING * passages) & text.rlike(r"\p{L}"))
+    usable = examples.select("lang", "text").where(F.col("lang").isNotNull() & text.rlike(r"\p{L}"))
+    counts = F.count("*").alias("count"), F.count_distinct(F.xxhash64(text)).alias("distinct")
+    sizes = saved(usable.groupBy("lang").agg(*counts))
+    share = max(1, max_chars // max(1, sizes.count()))
+    passage_chars = min(passage_chars, share)
+    passages = min(passages, share // passage_chars)
+    likely = lookup(usable, sizes, "lang", "inner").where(uniform(text) * F.col("distinct") < OVERSAMPLING * passages)
     place = F.pmod(F.xxhash64(text), F.greatest(F.length(text) - passage_chars, F.lit(0)) + 1).cast("int")
     offered = likely.select("lang", "count", F.substring(text, place + 1, passage_chars).alias("passage")).distinct()
     draw = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
