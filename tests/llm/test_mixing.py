@@ -5,11 +5,12 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import frame, runs_python, split_words, stored
 from tillhouse.llm import mixing
 from tillhouse.llm.jobs import source_mix
-from tillhouse.llm.mixing import mix_sources, repeat_copies
+from tillhouse.llm.mixing import mix_sources, repeat_copies, taken_texts
 
 SOURCED = "doc_id bigint, text string, source string"
 
@@ -37,6 +38,8 @@ def assert_mixed(rows: list, budget: float, max_repeats: int) -> None:
     assert {row.source: row.target for row in rows} == pytest.approx(targets)
     assert all(row.source_size == sizes[row.source] and 0 <= row.copies <= max_repeats for row in rows)
     assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 + 1e-6 for source in sizes)
+    for source, target in targets.items():
+        assert abs(sum(row.taken for row in rows if row.source == source) - target) <= 0.5 + 1e-6
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +56,21 @@ def test_the_job_meets_its_targets_and_runs_no_python(spark, corpus):
     assert_mixed(rows, 1.5, 2)
     sizes = {row["doc_id"]: len(split_words(row["text"])) for row in stored(corpus, "documents")}
     assert {row.doc_id: row.size for row in rows} == sizes and not runs_python(result)
-    assert all(row.taken == row.size * row.copies for row in rows)
+    assert all(0 <= row.taken <= 2 * row.size for row in rows)
+    assert max(Counter(row.source for row in rows if row.taken != row.size * row.copies).values()) == 1
+
+
+def test_thresholds_equal_sorting_by_draw_and_taking_until_the_target(lopsided):
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id"), 64 - mixing.DRAW_BITS)
+    so_far = Counter()
+    for row in mix_sources(lopsided, (5, 2, 1), 0.3).orderBy(draw).collect():
+        assert abs(row.taken - min(row.size, max(0, row.target - so_far[row.source]))) <= 0.5
+        so_far[row.source] += row.size
+
+
+def test_a_source_of_one_document_meets_its_target_with_part_of_it(spark):
+    mixed = mix_sources(frame(spark, SOURCED, [(1, " a\tb\n\nc d e ", "x")]), (1,), budget=1.6, max_repeats=2)
+    assert taken_texts(mixed).select("copy", "text").collect() == [(0, " a\tb\n\nc d e "), (1, " a\tb\n\nc")]
 
 
 def test_a_larger_budget_takes_all_that_a_smaller_one_does(lopsided):

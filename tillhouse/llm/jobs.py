@@ -60,8 +60,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how many words the training mix takes of every document."""
     mixed = mix_sources(read_corpus_table(spark, data_dir, "documents"), **MIX)
-    taken = (F.col("size") * F.col("copies")).alias("taken")
-    return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.columns import each_below, spare_name, with_fields, words
+from tillhouse.llm.columns import WORD, each_below, spare_name, with_fields, words
 from tillhouse.operators.keyed import lookup, stacked
 from tillhouse.operators.ordering.numbering import numbered
 from tillhouse.session import checkpointed
@@ -32,16 +32,19 @@ PLAN_ROW_BYTES = 100
 def mix_sources(
     documents: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 1, seed: int = 0
 ) -> DataFrame:
-    """Decide how many ``copies`` of each document a mix takes.
+    """Decide how much of each document a mix takes.
 
     The sources share ``budget`` times the words of the corpus by ``weights``: either a weight for each
     source by name, where any other gets nothing, or a pattern that repeats over the sources in code point
     order, null last. No target exceeds ``max_repeats`` times its source's size; the excess is shared out again.
-    The words taken miss a target by at most half of the one document at its threshold.
+    The words ``taken`` meet each target to the nearest word, by taking part of the one document at its threshold.
+    ``copies`` rounds that part to a whole document or none.
 
-    Adds ``size`` (words), ``source_size``, ``target`` and ``copies`` to every row, in place of columns with
-    those names. A null text has no words, a null source is a source of its own, and a source without words
-    gives no copies. Rows with the same ``doc_id`` have the same draw, so those of one source are taken together;
+    Adds ``size`` (words), ``source_size``, ``target``, ``taken`` and ``copies`` to every row, in place of columns with
+    those names. A null text has no words and a very long one counts in full. A null source is a source of its own, and
+    a source without words gives nothing.
+
+    Rows with the same ``doc_id`` have the same draw, so those of one source are taken together;
     a row without an id is drawn by its text. The result depends on ``seed`` and on the rows, not on their order.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
@@ -65,16 +68,30 @@ def mix_sources(
 
     planned = join(keyed, plans.select(F.col("key").alias(key), F.struct("*").alias(plan)), key)
     chosen = F.col(plan)
-    copies = chosen["passes"] + F.when(draw < chosen["threshold"], 1).otherwise(0)
-    added = {"source_size": chosen["source_size"], "target": chosen["target"], "copies": copies}
+    part = F.when(draw < chosen["threshold"], 1).when(draw == chosen["threshold"], chosen["part"]).otherwise(0)
+    added = {
+        "source_size": chosen["source_size"],
+        "target": chosen["target"],
+        "taken": chosen["passes"] * F.col("size") + F.round(part * F.col("size")).cast("bigint"),
+        "copies": chosen["passes"] + F.round(part).cast("bigint"),
+    }
     return planned.withColumns(added).drop(key, plan)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row as often as its ``copies`` say, with the number of the ``copy`` from 0."""
+    """The mix in whole documents: each row as often as its ``copies`` say, with the number of the ``copy`` from 0."""
     return mixed.where(F.col("copies") > 0).withColumn("copy", each_below(F.col("copies")))
 
 
+def taken_texts(mixed: DataFrame) -> DataFrame:
+    """The same with just the words ``taken``: at a threshold, the last copy's ``text`` stops early."""
+    left = F.col("taken") - F.col("copy") * F.col("size")
+    spaced_words = F.regexp_extract_all("text", F.lit(rf"\G\s*+{WORD}"), 0)
+    text = F.when(left < F.col("size"), F.array_join(F.slice(spaced_words, 1, left.cast("int")), ""))
+    copies = mixed.where(F.col("taken") > 0).withColumn("copy", each_below(F.ceil(F.col("taken") / F.col("size"))))
+    return copies.withColumn("text", text.otherwise(F.col("text")))
+
+
 def _join_sources(rows: DataFrame, by_source: DataFrame, on: str | list[str], broadcast: bool) -> DataFrame:
     return lookup(rows, F.broadcast(by_source) if broadcast else by_source, on, "inner")
 
@@ -107,7 +124,7 @@ def _targets(sources: DataFrame, total: float, all_weight: float, max_repeats: i
 
 
 def _thresholds(draws: DataFrame, targets: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
-    """For each source with words ``left`` after its whole passes, the draw below which documents fill them."""
+    """For each source with words ``left`` after its passes, the draw at which they run out, and in what ``part``."""
     left, size = F.col("left"), F.col("size")
     rest = F.col("target") - F.col("passes") * F.col("source_size")
     unsettled = targets.select("key", F.lit(0).cast("bigint").alias("bucket"), rest.alias("left")).where(left > 0)
@@ -120,8 +137,7 @@ def _thresholds(draws: DataFrame, targets: DataFrame, join: Callable[..., DataFr
             F.sum(size).alias("size"), F.min("draw").alias("first"), (F.min("draw") == F.max("draw")).alias("single")
         )
         boundary = checkpointed(histogram.withColumn("left", left - before).where((left >= 0) & (left < size)))
-        threshold = F.col("first") + F.when(2 * left >= size, 1).otherwise(0)
-        settled.append(boundary.where("single").select("key", threshold.alias("threshold")))
+        settled.append(boundary.where("single").select("key", "first", left / size).toDF("key", "threshold", "part"))
         unsettled = boundary.where(~F.col("single")).select("key", "bucket", "left")
         if unsettled.isEmpty():
             break
