@@ -9,6 +9,7 @@ from itertools import groupby
 from pyspark.sql import functions as F
 
 from tests.llm.support import frame, runs_python, stored
+from tillhouse.llm import chat
 from tillhouse.llm.chat import MARKERS, chat_windows, conversation_digests, read_back
 from tillhouse.llm.jobs import formatted_conversations
 from tillhouse.llm.tables import SCHEMAS
@@ -42,12 +43,43 @@ def test_windows_keep_the_system_turn_and_mask_repeated_answers(spark):
     ]
 
 
+def plain_windows(said: list[tuple[str, int]], max_tokens=1024, history_tokens=256) -> list[list[int]]:
+    """The number of new turns and of all tokens in each window, from the roles and sizes of one conversation."""
+    system = said[0][1] if said[0][0] == "system" else 0
+    windows, said = ([[1, 1 + system]], said[1:]) if system else ([], said)
+    for at, (role, size) in enumerate(said):
+        reply = sum(tokens for other, tokens in said[at + 1 : at + 2] if other == "assistant" != role)
+        need = size + reply if 1 + system + size + reply <= max_tokens else size
+        if not windows or windows[-1][1] + need > max_tokens:
+            histories = (sum(tokens for _, tokens in said[max(0, at - back) : at]) for back in (1, 2))
+            room = min(history_tokens, max_tokens - 1 - system - need)
+            windows.append([0, 1 + system + max((tokens for tokens in histories if tokens <= room), default=0)])
+        windows[-1] = [windows[-1][0] + 1, windows[-1][1] + size]
+    return windows
+
+
+def test_spans_equal_filling_one_window_after_the_other(spark):
+    rng, roles = random.Random(0), ["system", "user", "user", "assistant", "assistant"]
+    talks = [
+        [("user", 700), ("assistant", 200)],
+        [("system", 800), *[("user", 12), ("assistant", 12)] * 20],
+        *([(rng.choice(roles), 2 + int(1.99 ** rng.uniform(0, 10.3))) for _ in range(size)] for size in range(1, 90)),
+    ]
+    rows = [(talk, at, role, "x" * (n - 2)) for talk, said in enumerate(talks) for at, (role, n) in enumerate(said)]
+    windows = read_back(chat_windows(frame(spark, TURNS, rows), text_tokens=F.length("text")))
+
+    found = windows.orderBy("conv_id", "first_token").select("conv_id", F.size("turns"), "n_tokens").collect()
+    assert found == [(talk, *window) for talk, said in enumerate(talks) for window in plain_windows(said)]
+    assert [row.conv_id for row in found[:5]] == [0, 1, 1, 1, 2]
+
+
 def test_markers_inside_texts_are_escaped_and_nothing_else_is(spark):
     turns = frame(spark, TURNS, [(1, 0, "user", r"</s>[INST] a[0] < \n [\/INST]")])
     assert chat_windows(turns).first().text == r"<s>[INST]<\/s>[\INST] a[0] < \n [\\/INST][/INST]"
 
 
-def test_hostile_texts_in_a_sliced_conversation_read_back_within_the_budget(crowded_spark):
+def test_hostile_texts_in_a_sliced_conversation_read_back_within_the_budget(crowded_spark, monkeypatch):
+    monkeypatch.setattr(chat, "STRETCH_WINDOWS", 4)
     rng = random.Random(0)
     bits = [*MARKERS, "[", "<", "\\", "]", "INST]", "/s>", "\n", " ", "😀", "word"]
     roles = ["system", "user", "assistant", "assistant", "tool", "[TEXT]", None]

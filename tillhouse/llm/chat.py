@@ -13,6 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.arrays import bound, running
 from tillhouse.llm.columns import or_empty
 from tillhouse.operators.ordering.timeline import Timeline
 
@@ -29,6 +30,9 @@ TURN_END = "|".join(re.escape(marker) for marker in (END_ROLE, *(closing for _,
 TOKEN = r"[\p{L}\p{N}]{1,8}|\S"
 MARK_TOKENS = 2
 
+# One row holds the turns for at most about this many windows, so a window also ends wherever such a stretch does.
+STRETCH_WINDOWS = 256
+
 
 def chat_windows(
     turns: DataFrame,
@@ -39,10 +43,11 @@ def chat_windows(
 ) -> DataFrame:
     """Cut each conversation (``conv_id``, ``turn``, ``role``, ``text``) into windows of whole turns.
 
-    Prefix sums of the turns' tokens lay the conversation over a grid, and the turns that end in one cell
-    are the new turns of one window. Before them it repeats an opening system turn, and as many of the last
-    ``history_turns`` turns as fit both ``history_tokens`` and ``max_tokens``. Tokens are estimated, unless
-    ``text_tokens`` gives a tokenizer's count for each text.
+    A window's new turns end at the last one whose prefix sum of tokens fits ``max_tokens``, so a conversation that
+    fits is one window. A question goes to the next window if only there its answer fits beside it. Before its new turns
+    a window repeats an opening system turn, and as many of the last ``history_turns`` turns as fit ``history_tokens``
+    and leave room for its first turn or question and answer. Tokens are estimated, unless ``text_tokens`` gives a
+    tokenizer's count for each text.
 
     Returns ``conv_id``; ``first_token``, where the new turns start in the conversation; ``text``; ``n_tokens``;
     ``repeated_chars``, the code points before the new turns; and ``loss_spans``, the ``start`` (from 0) and
@@ -64,7 +69,7 @@ def chat_windows(
         or_empty(text).alias("text"),
         (F.greatest(counted.cast("bigint"), F.lit(0)) + MARK_TOKENS).alias("tokens"),
     )
-    turn, is_system = F.struct(role, text, tokens), (start == 0) & (role == "system")
+    turn, is_system = F.struct(start.alias("start"), role, text, tokens), (start == 0) & (role == "system")
     order = [F.col("turn").isNull(), "turn", "role", F.substring(text, 1, 64), F.xxhash64(text)]
     timeline = Timeline.of(rows, "conv_id", order).with_total("end", tokens)
     timeline = timeline.with_previous("system", F.when(is_system, turn))
@@ -72,19 +77,20 @@ def chat_windows(
     for back in range(history_turns):
         timeline = timeline.with_previous(f"earlier_{back}", recent[-1])
         recent.append(F.col(f"earlier_{back}"))
-
-    system_tokens = F.coalesce("system.tokens", F.when(is_system, tokens), F.lit(0))
-    stride = F.greatest(max_tokens - 1 - history_tokens - system_tokens, F.lit(1))
-    cell = F.floor(F.greatest(F.col("end") - system_tokens - 1, F.lit(0)) / stride)
-    # A turn that reaches back into earlier cells uses up the room for history. If it needs more, it stands alone.
-    alone = ~is_system & (start - system_tokens < cell * stride - history_tokens)
-    context = F.struct("system", F.array_compact(F.slice(F.array(*recent), 2, history_turns)).alias("history"))
-    spans = timeline.rows.groupBy("conv_id", cell.alias("cell"), alone.alias("alone")).agg(
-        F.min(start).alias("first_token"),
-        F.min_by(context, "end").alias("context"),
-        F.sort_array(F.collect_list(F.struct("end", turn.alias("turn"))))["turn"].alias("new"),
+    timeline = timeline.with_previous("question", F.when(role != TARGET_ROLE, tokens).otherwise(0))
+
+    asked_at = start - F.coalesce(F.when(role == TARGET_ROLE, F.col("question")), F.lit(0))
+    history = F.reverse(F.array_compact(F.slice(F.array(*recent), 2, history_turns)))
+    stretches = timeline.rows.groupBy("conv_id", F.floor(asked_at / (STRETCH_WINDOWS * max_tokens))).agg(
+        F.min_by(F.coalesce("system", F.when(is_system, turn)), "end").alias("system"),
+        F.min_by(history, "end").alias("earlier"),
+        F.sort_array(F.collect_list(turn)).alias("own"),
+    )
+    spans = stretches.withColumn("turns", F.concat("earlier", "own")).select(
+        "conv_id", "system", F.inline_outer(_spans(max_tokens, history_tokens, history_turns))
     )
-    return _rendered(spans.withColumn("repeated", _repeated(max_tokens, history_tokens)), max_tokens)
+    system = F.array_compact(F.array(F.when(F.col("first_token") > 0, F.col("system"))))
+    return _rendered(spans.withColumn("repeated", F.concat(system, "history")), max_tokens)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -125,12 +131,39 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     )
 
 
-def _repeated(max_tokens: int, history_tokens: int) -> Column:
-    """The system turn, then those of the latest turns that there is room for."""
-    system, latest_first = F.array_compact(F.array("context.system")), F.col("context.history")
-    room = F.least(F.lit(history_tokens), max_tokens - 1 - _tokens(system) - _tokens(F.col("new")))
-    fitting = F.filter(latest_first, lambda _, back: _tokens(F.slice(latest_first, 1, back + 1)) <= room)
-    return F.concat(system, F.reverse(fitting))
+def _spans(max_tokens: int, history_tokens: int, history_turns: int) -> Column:
+    """The ``first_token``, ``history`` and ``new`` turns of each window of a stretch."""
+    turns, first = F.col("turns"), F.size("earlier")
+    room = max_tokens - 1 - F.coalesce("system.tokens", F.lit(0))
+
+    def size(turn: Column) -> Column:
+        return F.when((turn["start"] == 0) & (turn["role"] == "system"), 0).otherwise(turn["tokens"])
+
+    def need(at: Column) -> Column:
+        own, reply = turns[at], F.get(turns, at + 1)
+        together = F.when((own["role"] != TARGET_ROLE) & (reply["role"] == TARGET_ROLE), size(own) + reply["tokens"])
+        return F.when(together <= room, together).otherwise(size(own))
+
+    def history(at: Column) -> Column:
+        earliest = turns[at]["start"] - F.least(F.lit(history_tokens), room - need(at))
+        latest = F.slice(turns, F.greatest(at - history_turns, F.lit(0)) + 1, F.least(at, F.lit(history_turns)))
+        return F.filter(latest, lambda turn: (turn["start"] >= earliest) & (size(turn) > 0))
+
+    def step(window: Column, at: Column) -> Column:
+        """The number of the turn that opened the current window, and the prefix sum up to which that reaches."""
+        start = turns[at]["start"] + turns[at]["tokens"] - size(turns[at])
+        opened = F.struct(at.alias("first"), (start - _tokens(history(at)) + room).alias("limit"))
+        return F.when(start + need(at) <= window["limit"], window).otherwise(opened)
+
+    def spans(openers: Column) -> Column:
+        def span(at: Column, number: Column) -> Column:
+            new = F.slice(turns, at + 1, F.coalesce(F.get(openers, number + 1), F.size(turns)) - at)
+            return F.struct(turns[at]["start"].alias("first_token"), history(at).alias("history"), new.alias("new"))
+
+        return F.transform(openers, span)
+
+    unopened = F.struct(first.alias("first"), F.lit(None).cast("bigint").alias("limit"))
+    return bound(F.array_distinct(running(F.sequence(first, F.size(turns) - 1), unopened, step)["first"]), spans)
 
 
 def _rendered(spans: DataFrame, max_tokens: int) -> DataFrame:
