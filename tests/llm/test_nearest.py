@@ -3,6 +3,8 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.support import VECTORS, frame, stored
@@ -24,8 +26,8 @@ def recall_of(found: dict[int, list], ids: np.ndarray, vectors: np.ndarray, k: i
     vectors, place, hits = vectors.astype(np.float64), {own: at for at, own in enumerate(ids.tolist())}, 0
     assert sorted(found) == sorted(ids[ids % 20 == 0].tolist())
     for query, matches in found.items():
-        scores = (vectors * vectors[place[query]]).sum(axis=1)
-        nearest = [own for own in ids[np.lexsort((ids, -scores))].tolist() if own != query][:k]
+        scores = np.einsum("ij,j->i", vectors, vectors[place[query]])
+        nearest = [own for own in ids[np.lexsort((ids, -scores))[: k + 1]].tolist() if own != query][:k]
         assert len(matches) == k and matches == sorted(matches, key=lambda match: (-match[1], match[0]))
         assert [score for _, score in matches] == pytest.approx([scores[place[own]] for own, _ in matches], rel=1e-12)
         hits += len(set(nearest) & {own for own, _ in matches})
@@ -57,6 +59,20 @@ def test_recall_holds_over_several_shards_and_blocks(spark, out, shape):
     assert index.count() == 3 and recall_of(found, np.arange(6_000), vectors) >= 0.9
 
 
+@pytest.mark.parametrize(("count", "width"), [(16_000, 128), (5_000, 384)])
+def test_the_job_keeps_its_recall_for_wide_vectors(spark, tmp_path, count, width):
+    ids, vectors = np.arange(count), np.random.default_rng(2).normal(size=(count, width)).astype(np.float32)
+    pq.write_table(pa.table({"vec_id": ids, "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+    assert recall_of(by_query(nearest_embeddings(spark, str(tmp_path))), ids, vectors) >= 0.9
+
+
+def test_a_recall_of_one_is_exact_however_poor_the_graph(spark):
+    vectors = np.random.default_rng(3).normal(size=(1_000, 64)).astype(np.float32)
+    embeddings = frame(spark, VECTORS, enumerate(vectors))
+    found = search_index(build_index(embeddings, links=2, beam=1), embeddings.where("vec_id % 20 = 0"), recall=1)
+    assert recall_of(by_query(found), np.arange(1_000), vectors) == 1
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1, 0]), (0, [1, 0]), (9, [2, 0]), (-3, [2, 0]), (5, [2]), (6, [-1, 0, 4]), (7, [3e38, 0])]
     rows += [(1, None), (2, [0, 0]), (3, [1, None]), (4, [float("nan"), 1]), (8, [float("inf"), 1]), (10, [])]

@@ -19,6 +19,9 @@ MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.f
 # In the graph, a vector's length is at most this many times the typical one, and at least its inverse.
 LENGTH_RANGE = 1e15
 
+# So many queries of a block are also scored against a whole shard, to see how wide a beam that shard needs.
+PROBES = 64
+
 
 def build_index(embeddings: DataFrame, shard_rows: int = 16_384, links: int = 16, beam: int = 64) -> DataFrame:
     """Index every usable row (``vec_id``, ``embedding``), as one row per shard that can be saved as Parquet.
@@ -68,15 +71,19 @@ def search_index(
     beam: int = 160,
     exclude_own: bool = True,
     block_rows: int = 16_384,
+    recall: float = 0.95,
 ) -> DataFrame:
     """Find for each query (``vec_id``, ``embedding``) the ``k`` indexed rows with the largest inner product.
 
-    Queries go to every shard in blocks of about ``block_rows``. A wider ``beam`` finds more of the true nearest.
+    Queries go to every shard in blocks of about ``block_rows``. How many of the true nearest a ``beam`` finds
+    depends on the vectors, so each shard measures that and widens the beam until it reaches ``recall``. Where that
+    would cost more than scoring every row, as it does for a recall of 1, the shard does so instead.
+
     The index is read twice, so save or checkpoint it first. With ``exclude_own``, no query finds its own id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product of the original vectors in
     double precision. Ties go to the smaller id. Queries follow the rules of :func:`build_index`: unusable ones
-    get no rows, and neither does any query of an empty index.
+    get no rows, and neither does any query of an empty index. Other columns are ignored.
     """
     asked = usable_vectors(queries)
     count, query_width = count_and_width(asked)
@@ -90,7 +97,8 @@ def search_index(
         graph = _Shard(shard)
         ids, matrix = _by_id(block, max(graph.width, query_width))
         parts = (slice(start, start + BATCH) for start in range(0, len(ids), BATCH))
-        return pa.concat_tables(graph.matches(ids[part], matrix[part], k, beam, exclude_own) for part in parts)
+        width = graph.beam_for(matrix[:: -(-len(ids) // PROBES)], k + 1, beam, recall) if recall < 1 else None
+        return pa.concat_tables(graph.matches(ids[part], matrix[part], k, width, exclude_own) for part in parts)
 
     visited = index.withColumn("block", each_below(blocks)).groupBy("shard", "block")
     found = visited.cogroup(visiting.groupBy("shard", "block"))
@@ -112,10 +120,25 @@ class _Shard:
         flat = np.split(cell(row, "neighbours"), offsets([layer.size for layer in blank])[1:-1])
         self.layers = [neighbours.reshape(layer.shape) for neighbours, layer in zip(flat, blank)]
 
-    def matches(self, query_ids: np.ndarray, queries: np.ndarray, k: int, beam: int, exclude_own: bool) -> pa.Table:
+    def beam_for(self, probes: np.ndarray, k: int, beam: int, recall: float) -> int | None:
+        """The first doubling of a beam that finds this share of the probes' ``k`` best nodes.
+
+        None if such a beam would look at more neighbours than the shard has nodes, so that scoring all costs less.
+        """
+        k, beam, is_best = min(k, len(self.points)), max(beam, k), self._among_best(probes, k)
+        while True:
+            nodes = self._beams(probes, beam)
+            hits = (np.take_along_axis(is_best, nodes, axis=1) & (nodes != NO_NODE)).sum(axis=1)
+            if np.minimum(hits, k).mean() >= recall * k:
+                return beam
+            if (beam := 2 * beam) * self.layers[0].shape[1] > len(self.points):
+                return None
+
+    def matches(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, beam: int | None, exclude_own: bool
+    ) -> pa.Table:
         """This shard's best ``k`` rows for each query."""
-        guides = directions(queries)[:, : self.width].astype(np.float32)
-        beams = search_layers(self.points, self.layers, guides, max(beam, k + 1))
+        beams = self._beams(queries, beam) if beam else map(np.flatnonzero, self._among_best(queries, k + 1))
         columns = []
         for query_id, query, nodes in zip(query_ids, queries[:, : self.width], beams):
             nodes = nodes[nodes != NO_NODE]
@@ -128,6 +151,15 @@ class _Shard:
             columns.append((np.full(len(best), query_id), ids[best], scores[best]))
         return pa.table([np.concatenate(column) for column in zip(*columns)], schema=MATCHES)
 
+    def _beams(self, queries: np.ndarray, beam: int) -> np.ndarray:
+        return search_layers(self.points, self.layers, directions(queries)[:, : self.width].astype(np.float32), beam)
+
+    def _among_best(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """For every query and node, whether that is one of its ``k`` best or ties with them but for rounding."""
+        scores, k = directions(queries)[:, : self.width] @ self.vectors.T, min(k, len(self.vectors))
+        kth = np.partition(scores, -k, axis=1)[:, -k, None]
+        return scores >= kth - 1e-12 * np.abs(kth)
+
 
 def _by_id(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in order, each with its smallest vector, whatever order the rows arrived in."""
