@@ -83,3 +83,13 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_more_recall_takes_more_trees():
     assert 1 == tree_count(1.0, 0.999) < tree_count(0.75, 0.9) < tree_count(0.75, 0.999)
+
+
+def test_documents_that_share_a_template_do_not_deepen_the_trees(spark, caplog):
+    rng = random.Random(4)
+    template = " ".join(invented_words(rng, 84))
+    rows = [(own, f"{template} {' '.join(invented_words(rng, 20))}") for own in range(500)]
+    rows += [(own - 99, f"{text.rsplit(' ', 14)[0]} {' '.join(invented_words(rng, 14))}") for own, text in rows[:15]]
+    with caplog.at_level(logging.INFO, "tillhouse.llm.near_dedup"):
+        found = grouped(spark, rows, task_shingles=15_000)
+    assert found == brute_force(rows) and sum(not kept for *_, kept in found) == 15 and len(caplog.records) == 1

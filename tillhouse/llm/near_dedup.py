@@ -53,7 +53,8 @@ def near_duplicate_groups(
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to) and
     ``kept`` (whether that is its own). A text with fewer words than a shingle has one shingle. Null texts and
     texts without words are linked with nothing, and so are rows without an id, which have no component and are
-    kept. Rows with the same id are in the same component. Other columns are ignored.
+    kept. Rows with the same id are in the same component. A very long text counts in full, and must fit a task's
+    memory. Other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and shingle_words > 0):
         raise ValueError("threshold and recall must lie between 0 and 1, and a shingle needs a word")
@@ -122,7 +123,8 @@ def _leaders(
 
     A node that is too large for a task is compared in parts, all of which get its first document. That joins
     a large family of near copies at linear cost. If few documents are then left outside the node's main
-    component, they visit every part, which finishes the node. Otherwise it branches.
+    component, they visit every part, which finishes the node. So they do if few have enough in common with
+    anyone, as among pages that merely share a template. Otherwise the node branches.
     """
     weighed = distinct.select("id", (F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"), "tokens")
     members = _descend(weighed.withColumn("node", each_below(trees)), 0, FIRST_DEPTH, threshold)
@@ -140,6 +142,9 @@ def _leaders(
         mixed = saved(_with_strays(large, links))
         is_nearly_done = (F.col("stray_weight") <= capacity) | (F.col("strays") == 1)
         visits = _seats(mixed.where(is_nearly_done), F.col("is_stray"))
+        if not mixed.where(~is_nearly_done).isEmpty():
+            mixed = saved(_with_sharers(mixed.where(~is_nearly_done), texts, threshold, shingle_words))
+            visits = visits.union(_seats(mixed.where(is_nearly_done), F.col("is_stray")))
         crowded = mixed.where(~is_nearly_done).select("node", "id").join(weighed, "id")
         members = _descend(crowded, depth, DEPTH_STEP, threshold)
 
@@ -205,3 +210,30 @@ def _with_strays(members: DataFrame, leaders: DataFrame) -> DataFrame:
     )
     mixed = lookup(labelled, nodes.where(F.col("strays") > 0), "node", "inner")
     return mixed.withColumn("is_stray", F.col("leader") != F.col("main"))
+
+
+def _with_sharers(members: DataFrame, texts: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """The same, where the strays are the members that share most of their shingles with any other of them.
+
+    Two similar sets have at least ``2 * threshold / (1 + threshold)`` of their mean size in common, so one of every
+    similar pair is such a member.
+    """
+    shingler = batch_function(lambda: lambda batch: [_signed_sets(batch, shingle_words)], "shingles array<bigint>")
+    own = prefiltered(texts, members, "id").join(members.select("id").distinct(), "id", "left_semi").distinct()
+    sets = with_fields(own, shingler(F.col("text")))
+    holder = ["id", "version", "size"]
+    sets = sets.select("id", F.xxhash64("text"), F.size("shingles"), "shingles").toDF(*holder, "shingles")
+    by_shingle = sets.withColumn("shingle", F.explode("shingles")).groupBy("shingle")
+    held = by_shingle.agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in holder))
+    unshared = held.where(F.col("holders") == 1).groupBy(*holder).count()
+    aloof = unshared.where((F.col("size") - F.col("count")) / (F.col("size") + F.col("count")) < threshold)
+    versions = own.select("id", F.xxhash64("text").alias("version"))
+    sharers = versions.join(aloof, ["id", "version"], "left_anti").select("id", F.lit(True).alias("is_stray"))
+
+    marked = saved(lookup(members.drop("is_stray", "stray_weight", "strays"), sharers.distinct(), "id"))
+    strays = F.sum("weight").alias("stray_weight"), F.count("*").alias("strays")
+    return lookup(marked, marked.where("is_stray").groupBy("node").agg(*strays), "node", "inner")
+
+
+def _signed_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    return [shingles.view(np.int64) for shingles in shingle_sets(texts, shingle_words)]
