@@ -54,3 +54,24 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(run_on, corpus):
 
 def test_an_empty_corpus_passes_through(run_on):
     assert not any(run_on([]).values())
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        ("language_id", [3, 4, 4, 5]),
+        ("line_dedup", [1, 2, 3, 4, 4]),
+        ("near_dedup", [1, 2, 3, 4]),
+        ("source_mixing", [1, 1, 2, 2, 3, 4, 4, 4, 4, 5, 5]),
+        ("sentencepiece", [1, 2, 3, 4, 4, 5]),
+    ],
+)
+def test_each_stage_alone_on_null_empty_long_repeated_and_tied_rows(spark, corpus, stage, kept):
+    vocabulary = " ".join(row["text"] for row in stored(corpus, "documents") if row["lang"] == "en").split()
+    long, short = (" ".join(random.Random(count).choices(vocabulary, k=count)) for count in (60_000, 50))
+    rows = [(1, None, "a"), (2, "", "a"), (3, long, None), (4, short, "a"), (4, short, "a"), (5, short, "a")]
+    documents = frame(spark, SCHEMAS["documents"], [(own, text, None, source, None) for own, text, source in rows])
+
+    result = dict(corpus_pipeline.STAGES)[stage](spark, documents.selectExpr("*", "1 AS score", "2 AS size"), corpus)
+
+    assert sorted(row.doc_id for row in result.collect()) == kept
