@@ -1,11 +1,14 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last
-return the columns of ``documents``; further columns are dropped. An empty table passes through every stage.
+return the columns of ``documents``; further columns are dropped. An empty table passes through every stage, and
+every stage works on the whole of a text, however long.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +21,14 @@ from tillhouse.llm.tables import DOCUMENT_COLUMNS, held_out, read_corpus_table
 from tillhouse.llm.tokenizing import encode_texts
 from tillhouse.session import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language is unclear, among them those with a null text or without letters.
+    """Drop the documents whose language is unclear, as it is on a tie, or if the text is null or has no letter.
 
     The languages are learned from the ``documents`` of the data folder. A null ``lang`` gets the predicted one.
+    Repeated rows stay or go together.
     """
     examples = read_corpus_table(spark, sf_dir, "documents").where(~held_out())
     identified = identify_languages(docs, fit_dictionaries(examples)).where(~F.col("rejected"))
@@ -30,7 +36,10 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and recount ``n_chars``. A document goes if that leaves it no word; null texts stay."""
+    """Remove repeated lines and recount ``n_chars``. A document goes if that leaves it no word.
+
+    The document with the smallest id keeps a line, and so do repeats of its row. Null and empty texts stay.
+    """
     cleaned = drop_repeated_lines(docs.select(*DOCUMENT_COLUMNS))
     remaining = cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     return remaining.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)
@@ -39,7 +48,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and one of any repeated rows.
 
-    Documents without words or without an id are copies of no other.
+    Documents with a null or empty text, without words or without an id are copies of no other.
     """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
@@ -47,13 +56,17 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the mix calls for: not at all, once, or twice under the same ``doc_id``.
 
-    Documents without a source form one source, and a null text counts as no words.
+    Documents without a source form one source, and a null or empty text counts as no words. Repeated rows tie in
+    their draw, and are taken equally often.
     """
     return repeat_copies(mix_sources(docs, **MIX)).select(*DOCUMENT_COLUMNS)
 
 
 def encode_as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its SentencePiece ids, and say whether they decode to its text. A null text has none."""
+    """Give every row its SentencePiece ids, and say whether they decode to its text.
+
+    A null or empty text has no tokens. Repeated rows stay, and equal scores merge from the left.
+    """
     return encode_texts(docs, piece_model()).select("doc_id", "lang", "source", "token_ids", "n_tokens", "lossless")
 
 
@@ -76,5 +89,6 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        given, docs = docs, spark.read.parquet(f"{folder}/{name}")
+        log.info("%s: %d rows in, %d rows out", name, given.count(), docs.count())
     return docs
