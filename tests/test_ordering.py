@@ -108,7 +108,7 @@ def test_new_ids_and_previews_follow_arrival_order(spark):
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True)
-@given(stock=st.integers(-3, 20), changes=st.lists(st.integers(-6, 5), min_size=25, max_size=60))
+@given(stock=st.integers(-3, 20), changes=st.lists(st.integers(-6, 5), min_size=300, max_size=600))
 def test_a_sliced_replay_equals_one_walk(crowded_spark, stock, changes):
     events = crowded_spark.createDataFrame(
         [("p", *event) for event in enumerate(changes)], "product_id string, seq bigint, change bigint"

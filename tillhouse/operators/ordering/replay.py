@@ -27,7 +27,7 @@ from tillhouse.session import checkpointed, saved
 BLOCK, EVENTS, OPENING, POSITION = "_block", "_events", "_opening", "_position"
 
 # A block has a tenth of the rows that make a key busy, but no fewer than this.
-MIN_BLOCK_SIZE = 16
+MIN_BLOCK_SIZE = 128
 
 
 @dataclass(frozen=True)
