@@ -19,22 +19,18 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 def running(values: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
     """Like ``aggregate``, but with the result after every element. ``step`` must keep the type of ``start``."""
 
-    def with_next(results: Column, value: Column) -> Column:
-        return F.concat(results, F.transform(F.slice(results, -1, 1), lambda last: step(last, value)))
+    def fold(whole: Column) -> Column:
+        def with_next(results: Column, index: Column) -> Column:
+            following = F.zip_with(F.array(F.element_at(results, -1)), F.array(whole[index]), lambda a, b: step(a, b))
+            return F.concat(results, following)
 
-    def with_chunk(chunks: Column, chunk: Column) -> Column:
-        results = F.aggregate(chunk, F.slice(F.element_at(chunks, -1), -1, 1), with_next)
-        return F.concat(chunks, F.array(F.slice(results, 2, CHUNK)))
+        def with_chunk(chunks: Column, first: Column) -> Column:
+            indexes = F.sequence(first, F.least(first + CHUNK, F.size(whole)) - 1)
+            results = F.aggregate(indexes, F.slice(F.element_at(chunks, -1), -1, 1), with_next)
+            return F.concat(chunks, F.array(F.slice(results, 2, CHUNK)))
 
-    chunks = F.aggregate(chunked(values, CHUNK), F.array(F.array(start)), with_chunk)
-    return F.flatten(F.filter(chunks, lambda _, number: number > 0))
+        firsts = F.when(F.size(whole) > 0, F.sequence(F.lit(0), F.size(whole) - 1, F.lit(CHUNK))).otherwise(F.array())
+        chunks = F.aggregate(firsts, F.array(F.array(start)), with_chunk)
+        return F.flatten(F.filter(chunks, lambda _, number: number > 0))
 
-
-def chunked(values: Column, size: int) -> Column:
-    """An array cut into arrays of ``size`` elements, of which the last may have fewer."""
-
-    def cut(whole: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(whole), F.lit(1)), F.lit(size))
-        return F.transform(firsts, lambda first: F.slice(whole, first, size))
-
-    return bound(values, cut)
+    return bound(values, fold)

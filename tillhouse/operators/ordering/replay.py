@@ -22,7 +22,7 @@ from tillhouse.functions.arrays import running
 from tillhouse.operators.keyed import lookup, stacked
 from tillhouse.operators.ordering.slices import may_be_busy, min_rows
 from tillhouse.operators.ordering.timeline import Timeline
-from tillhouse.session import checkpointed, saved
+from tillhouse.session import checkpointed, saved, shuffle_partitions
 
 BLOCK, EVENTS, OPENING, POSITION = "_block", "_events", "_opening", "_position"
 
@@ -112,7 +112,6 @@ def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> D
     openings = opening.select(key, rule.opening(opening).alias(OPENING))
     initial = {OPENING: F.coalesce(OPENING, rule.opening(events.select()))}
     packed = events.select(key, "seq", F.struct("seq", *events.drop(key, "seq").columns).alias(EVENTS))
-    in_order = F.sort_array(F.collect_set(EVENTS)).alias(EVENTS)
 
     busy_keys, cut = events.groupBy(F.col(key).alias("_busy")).count().where(F.col("count") > limit), None
     if may_be_busy() and not busy_keys.isEmpty():
@@ -121,11 +120,15 @@ def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> D
         size = max(MIN_BLOCK_SIZE, limit // 10)
         ranked = Timeline.of(saved(busy), key, distinct=True).with_rank(POSITION).rows
         block = F.call_function("div", F.col(POSITION) - 1, F.lit(size)).alias(BLOCK)
-        blocks = checkpointed(lookup(ranked.groupBy(key, block).agg(in_order), openings, key).withColumns(initial))
+        # The count is explicit, because Spark would merge partitions by their bytes and not by the folding ahead.
+        shared_out = ranked.select(key, block, EVENTS).repartition(shuffle_partitions(events.sparkSession), key, BLOCK)
+        blocks = shared_out.groupBy(key, BLOCK).agg(F.sort_array(F.collect_list(EVENTS)).alias(EVENTS))
+        blocks = checkpointed(lookup(blocks, openings, key).withColumns(initial))
         opened = rule.open_blocks(Blocks(blocks.dropna(subset=key), key, size))
         opened = saved(opened.select(key, BLOCK, rule.opening(opened).alias(OPENING)))
         cut = blocks.drop(OPENING).join(opened, [key, BLOCK], "left")
 
+    in_order = F.sort_array(F.collect_set(EVENTS)).alias(EVENTS)
     # The openings share the shuffle of the events, which spares a join.
     whole = stacked(packed, openings).repartition(key).groupBy(key).agg(in_order, F.max(OPENING).alias(OPENING))
     ready = stacked(whole.where(F.size(EVENTS) > 0), cut).withColumns(initial)

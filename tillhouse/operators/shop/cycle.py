@@ -68,21 +68,28 @@ class Cycle(Rule):
 
     def open_blocks(self, blocks: Blocks) -> DataFrame:
         assumed = saved(blocks.rows.select(*PLACE, f"{OPENING}.stock", f"{OPENING}.at_risk"))
+        tried = blocks.rows
         for number in count():
-            tried = self._tried(blocks, assumed)
+            tried = self._tried(tried, assumed)
             implied = saved(assumed.drop("at_risk").join(_carried_in(tried), PLACE, "left"))
             if not implied.exceptAll(assumed).isEmpty():
-                tried = self._tried(blocks, implied)
+                tried = self._tried(tried, implied)
             elif _stock_fits(tried):
                 return assumed
             log.info("Pass %d over the blocks of busy products", number + 1)
             stock = _opening_stock(tried, forgetful=number > 0)
             assumed = saved(implied.drop("stock").join(stock, PLACE).select(*assumed.columns))
 
-    def _tried(self, blocks: Blocks, assumed: DataFrame) -> DataFrame:
-        """The blocks with the ``decisions`` that follow from their assumed openings, and their ``closing`` stock."""
-        opened = blocks.rows.join(assumed, PLACE).withColumn(OPENING, self.opening(assumed))
-        decided = checkpointed(opened.withColumn("decisions", self.decisions()))
+    def _tried(self, blocks: DataFrame, assumed: DataFrame) -> DataFrame:
+        """The blocks with the ``decisions`` that follow from their assumed openings, and their ``closing`` stock.
+
+        A block that has been decided from the same opening before is not folded again.
+        """
+        decisions, opening = self.decisions(), self.opening(assumed)
+        opened = blocks.drop("stock", "at_risk").join(assumed, PLACE).withColumn("is_same", F.col(OPENING) == opening)
+        if "decisions" in blocks.columns:
+            decisions = F.when(F.col("is_same"), F.col("decisions")).otherwise(decisions)
+        decided = checkpointed(opened.withColumn(OPENING, opening).withColumn("decisions", decisions))
         return decided.withColumn("closing", F.element_at("decisions", -1)["stock"])
 
 
