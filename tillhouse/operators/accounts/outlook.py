@@ -145,7 +145,8 @@ def _name_changes(permitted: DataFrame) -> DataFrame:
     is_signup = F.col("kind") == "signup"
     takes_effect = is_signup != F.col("was_taken").eqNullSafe(True)
     timeline = Timeline.of(log.dropna(subset="username"), "username").with_previous("was_taken", is_signup)
-    changes = timeline.with_previous("earlier", F.when(is_signup & takes_effect, account_key())).rows.where(takes_effect)
+    timeline = timeline.with_previous("earlier", F.when(is_signup & takes_effect, account_key()))
+    changes = timeline.rows.where(takes_effect)
     return changes.select(*log.columns, F.when(is_signup, account_key()).otherwise(F.col("earlier")).alias("account"))
 
 

@@ -35,7 +35,8 @@ def stream_monthly_sales(
 ) -> DataFrame:
     """Keep the monthly sales summary current, correcting old months for late sales."""
     output = Output(spark, out)
-    follow_table(output, data_dir, "sale_records", _summed_fields, partial(monthly_sales_writer, output=output), batches)
+    job = partial(monthly_sales_writer, output=output)
+    follow_table(output, data_dir, "sale_records", _summed_fields, job, batches)
     return output.read("months")
 
 
