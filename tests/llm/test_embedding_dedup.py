@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 
 from tests.llm.support import VECTORS, frame, smallest_reachable
+from tests.support.metrics import measured
 from tillhouse.llm.cover_tree import CoverTree, chord, linked_nodes
 from tillhouse.llm.embedding_dedup import embedding_groups
+from tillhouse.llm.outlines import outline
 from tillhouse.llm.vectors import directions
 
 
@@ -41,16 +43,41 @@ def test_levels_are_nested_and_their_radii_halve():
     assert np.array_equal(np.bincount(parent, tree.size[1:], len(depth))[tree.size > 1], tree.size[tree.size > 1])
 
 
-@pytest.mark.parametrize("width", [3, 24])
-def test_groups_over_many_blocks_equal_brute_force(spark, width):
-    vectors, ids = clustered(7, 900, width), np.random.default_rng(0).permutation(900) - 300
+def test_an_outline_holds_its_points_even_if_they_cancel_out():
+    vectors, sizes = np.vstack([clustered(2, 40, 6), np.eye(1, 6), -np.eye(1, 6)]), np.array([1, 9, 30, 2])
+    centres, radii = outline(vectors, sizes)
+    centres = directions(np.array([np.frombuffer(centre, np.int8) for centre in centres], float))
+    distances = np.linalg.norm(directions(vectors) - np.repeat(centres, sizes, axis=0), axis=1)
+    assert (distances <= np.repeat(radii, sizes)).all()
+    assert radii[0] < 0.01
+
+
+def assert_groups_equal_brute_force(spark, vectors: np.ndarray, block_rows: int) -> None:
+    ids = np.random.default_rng(0).permutation(len(vectors)) - 300
     linked = directions(vectors) @ directions(vectors).T >= 0.9
     leaders = smallest_reachable(ids.tolist(), ids[np.argwhere(np.triu(linked))].tolist())
     expected = [(own, links - 1, leaders[own], leaders[own] == own) for own, links in zip(ids, linked.sum(axis=1))]
-    found = embedding_groups(frame(spark, VECTORS, zip(ids, vectors.tolist())), block_rows=100)
+    found = embedding_groups(frame(spark, VECTORS, zip(ids, vectors.tolist())), block_rows=block_rows)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("width, block_rows", [(3, 100), (24, 100), (24, 25)])
+def test_groups_over_many_blocks_equal_brute_force(spark, width, block_rows):
+    assert_groups_equal_brute_force(spark, clustered(7, 900, width), block_rows)
+
+
+def test_tight_clusters_shuffle_in_proportion_to_their_rows(spark):
+    shuffled = []
+    for count in (1000, 4000):
+        rng = np.random.default_rng(count)
+        cluster = np.where(rng.random(count) < 1 / 3, 0, rng.integers(0, count // 40, count))
+        vectors = rng.normal(size=(count // 40, 32))[cluster] + 0.03 * rng.normal(size=(count, 32))
+        with measured(spark) as work:
+            assert_groups_equal_brute_force(spark, vectors.astype(np.float32).astype(np.float64), 100)
+        shuffled.append(work.rows_shuffled / count)
+    assert shuffled[1] < 1.25 * shuffled[0]
+
+
 def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     # Row 2 has a cosine of exactly 0.9 with row 1.
     rows = [(1, [1, 0, 0, 0]), (1, [1, 0, 0, 0]), (2, [9, 3, 3, 1]), (3, [3e38]), (4, [0, 1, 0, 0])]

@@ -53,3 +53,10 @@ def unite(leader: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(further := leader[leader], leader):
             leader[:] = further
+
+
+def smallest_ids(ids: np.ndarray, leader: np.ndarray) -> np.ndarray:
+    """For each position, the smallest id among the positions with its ``leader``."""
+    smallest = ids.copy()
+    np.minimum.at(smallest, leader, ids)
+    return smallest[leader]

@@ -16,7 +16,7 @@ from tillhouse.llm.vectors import directions, rescaled
 # Bounds decide a pair of nodes only with this much to spare, which is far more than rounding can amount to.
 SLACK = 1e-5
 
-# Single precision is used only to rule pairs out, and only if their cosine falls short by this much.
+# A cosine in single precision decides a pair only with this much to spare.
 COARSE_SLACK = 1e-3
 
 # How many rows of cosines, and how many pairs of nodes, are worked on at a time.
@@ -71,6 +71,10 @@ class CoverTree:
         starts, sizes, _ = map(np.array, zip(*nodes))
         return cls(vectors[order], starts, sizes, np.array(radii), np.array(children)), order
 
+    def top_nodes(self, cover: float = 0.0) -> np.ndarray:
+        """The root's children, or the root itself if its radius is within ``cover``."""
+        return np.array([0]) if self.radius[0] <= cover else np.arange(1, self.children[0] + 1)
+
 
 def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator[NodePairs]:
     """All pairs of points, one from each tree, whose cosine reaches the threshold, as pairs of nodes.
@@ -105,18 +109,31 @@ def linked_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterato
         yield from visit(*pairs)
 
 
-def _top_pairs(left: CoverTree, right: CoverTree, reach: float) -> Iterator[NodePairs]:
-    """The pairs of the roots' children that may hold a link. They are many, so matrix products test them."""
-    ours, theirs = (np.arange(1, tree.children[0] + 1) if tree.children[0] else np.array([0]) for tree in (left, right))
-    centres = directions(right.points[right.start[theirs]]).astype(np.float32)
-    for nodes in np.array_split(ours, len(ours) // ROWS + 1):
-        cosines = directions(left.points[left.start[nodes]]).astype(np.float32) @ centres.T
-        furthest = reach + left.radius[nodes] + right.radius[theirs].max()
+def near_balls(
+    ours: np.ndarray, our_radii: np.ndarray, theirs: np.ndarray, their_radii: np.ndarray, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of balls around unit centres that may come within ``reach``, each with a rough cosine of its centres.
+
+    There are many to test, so matrix products do it in single precision.
+    """
+    ours, theirs, widest = ours.astype(np.float32), theirs.astype(np.float32), their_radii.max(initial=0)
+    for top in range(0, len(ours), ROWS):
+        cosines = ours[top : top + ROWS] @ theirs.T
+        furthest = reach + our_radii[top : top + ROWS] + widest
         least = (1 - furthest**2 / 2 - COARSE_SLACK).astype(np.float32)
         near = np.flatnonzero(cosines >= least[:, None])
         for start in range(0, len(near), PAIRS):
             row, column = np.divmod(near[start : start + PAIRS], len(theirs))
-            yield nodes[row], theirs[column]
+            yield top + row, column, cosines[row, column].astype(np.float64)
+
+
+def _top_pairs(left: CoverTree, right: CoverTree, reach: float) -> Iterator[NodePairs]:
+    """The pairs of the roots' children that may hold a link."""
+    ours, theirs = left.top_nodes(), right.top_nodes()
+    our_centres = directions(left.points[left.start[ours]])
+    their_centres = directions(right.points[right.start[theirs]])
+    for row, column, _ in near_balls(our_centres, left.radius[ours], their_centres, right.radius[theirs], reach):
+        yield ours[row], theirs[column]
 
 
 def _net(unit: np.ndarray, cover: float) -> np.ndarray:

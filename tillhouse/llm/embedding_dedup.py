@@ -1,34 +1,34 @@
 """Exact near-duplicate groups of embeddings, by dual traversal of cover trees.
 
-Spark holds the top of the tree: cells around far-apart pivots, each with its covering radius. A cell is cut
-into blocks of bounded size, and each block is a cover tree. Pairs of cells that are too far apart are dropped,
-and the trees of the others are traversed pair by pair. Only counts and links that join components leave a task.
+Close vectors are dealt into the same blocks, and each block is a cover tree that is traversed against itself. Between
+blocks, Spark first joins the top nodes by centre and radius alone. Points travel only for the pairs of nodes that this
+leaves open, and their trees are then traversed. Only counts and links that join components leave a task.
+
+The join of the top nodes is quadratic in their number. That is the number of clusters where vectors cluster, and the
+number of vectors where they are spread evenly.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import cell, offsets, one_row
-from tillhouse.llm.columns import hash_sample
-from tillhouse.llm.components import connected_components, unite
+from tillhouse.llm.batches import offsets
+from tillhouse.llm.components import connected_components, smallest_ids, unite
 from tillhouse.llm.cover_tree import SLACK, CoverTree, chord, linked_nodes
-from tillhouse.llm.vectors import as_matrix, count_and_width, directions, usable_vectors, vector_type
-from tillhouse.operators.keyed import lookup
-from tillhouse.session import checkpointed
+from tillhouse.llm.outlines import join_outlines, outline
+from tillhouse.llm.vector_blocks import in_blocks
+from tillhouse.llm.vectors import as_matrix, count_and_width, usable_vectors
+from tillhouse.operators.keyed import lookup, stacked
+from tillhouse.session import checkpointed, saved
 
-# Pivots are picked from a sample of bounded size. They decide how much can be pruned, never a result.
-PIVOT_SAMPLE = 4096
-MAX_CELLS = 512
+# An outline takes about a quarter of the bytes of a vector, so a sheet of them has the rows of this many blocks.
+SHEET_BLOCKS = 4
 
-NODE_ARRAYS = ("start", "size", "radius", "children")
+FOUND = "id bigint, reached bigint, leader bigint"
 
 
 def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, block_rows: int = 8192) -> DataFrame:
@@ -61,100 +61,61 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, block_rows:
 
 
 def _traversed(distinct: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """For each pair of blocks, how many rows each ``id`` has ``reached``, and the ``leader`` that connects it there."""
+    """In several rows per ``id``, how many rows it has ``reached``, and the ``leader`` that connects it to those."""
     count, width = count_and_width(distinct)
-    reach = float(chord(threshold))
-    pivots = _pivots(distinct, width, min(count // block_rows + 1, MAX_CELLS))
-    located = _located(distinct, pivots)
-    radii, blocks = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
-    for number, size, radius in located.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        radii[number], blocks[number] = radius, size // block_rows + 1
-
-    first_block = offsets(blocks)
-    part = F.pmod(F.xxhash64("id"), F.get(F.lit(blocks.tolist()), "cell"))
-    blocked = located.withColumn("block", F.get(F.lit(first_block.tolist()), "cell") + part)
-    trees = checkpointed(_trees(blocked, width, max(reach, SLACK)))
-
-    touching = chord(pivots @ pivots.T) - radii[:, None] - radii <= reach + SLACK
-    ours, theirs = np.nonzero(np.triu(touching) & np.outer(blocks > 0, blocks > 0))
-    spans = pa.table(
-        [first_block[ours], first_block[ours + 1] - 1, first_block[theirs], first_block[theirs + 1] - 1],
-        names=["left_from", "left_to", "right_from", "right_to"],
-    )
-    meetings = (
-        distinct.sparkSession.createDataFrame(spans)
-        .withColumn("left", F.explode(F.sequence("left_from", "left_to")))
-        .withColumn("right", F.explode(F.sequence(F.greatest("left", "right_from"), "right_to")))
-        .select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
-    )
-
-    def traverse(table: pa.Table) -> pa.Table:
-        return _links(table, width, threshold)
-
-    paired = meetings.join(trees, "block").groupBy("left", "right")
-    return paired.applyInArrow(traverse, "id bigint, reached bigint, leader bigint")
+    blocked = in_blocks(distinct, count, width, block_rows, tight=float(chord(threshold)) / 2)
+    points = saved(_within_blocks(blocked, width, threshold))
+    rulings = saved(join_outlines(points.where(F.col("centre").isNotNull()), threshold, SHEET_BLOCKS * block_rows))
 
+    linked = rulings.where(F.col("partner").isNull())
+    totals = linked.groupBy("node").agg(F.sum("reached").alias("reached"))
+    under_linked = points.select("id", "node").join(totals, "node").withColumnRenamed("node", "leader")
+    between_linked = linked.select(F.col("node").alias("id"), F.lit(0).alias("reached"), "leader")
 
-def _pivots(distinct: DataFrame, width: int, count: int) -> np.ndarray:
-    """Up to ``count`` directions, each as far as possible from those before it."""
-    if count == 1:
-        return np.eye(1, width)
-    drawn = hash_sample(distinct.select("vector"), PIVOT_SAMPLE).toArrow()
-    sample = directions(as_matrix(drawn["vector"], width))
-    chosen, closeness = [], np.full(len(sample), -np.inf)
-    while len(chosen) < count and chord(closeness.min()) > SLACK:
-        chosen.append(closeness.argmin())
-        closeness = np.maximum(closeness, sample @ sample[chosen[-1]])
-    return sample[chosen]
-
+    def traverse(table: pa.Table) -> pa.Table:
+        is_left = table["block"].to_numpy() == table["left"].to_numpy()
+        found = _links([_planted(table.filter(side), width, threshold) for side in (is_left, ~is_left)], threshold)
+        return found.filter(found["reached"].to_numpy() > 0)
 
-def _located(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Each vector with the ``cell`` of its nearest pivot and its ``distance`` from it, fixed once and for all."""
+    visits = rulings.where(F.col("partner").isNotNull()).select("node", "partner")
+    visitors = points.select(*blocked.columns, "node").join(visits, "node")
+    met = visitors.withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
+    across = met.drop("node", "partner").groupBy("left", "right").applyInArrow(traverse, FOUND)
+    return stacked(points.select(*across.columns), under_linked, between_linked, across)
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cosines = directions(as_matrix(batch["vector"], pivots.shape[1])) @ pivots.T
-            batch = batch.append_column("cell", pa.array(cosines.argmax(axis=1), pa.int32()))
-            yield batch.append_column("distance", pa.array(chord(cosines.max(axis=1))))
 
-    added = StructType.fromDDL("cell int, distance double")
-    return checkpointed(distinct.mapInArrow(locate, StructType(distinct.schema.fields + added.fields)))
+def _within_blocks(blocked: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Each point with what it finds in its own block, and with its top ``node``.
 
+    A node is named by the id of its first point, whose row also has the node's ``centre``, ``radius`` and ``rows``.
+    """
+    added = StructType.fromDDL("reached bigint, leader bigint, node bigint, centre binary, radius double, rows bigint")
 
-def _trees(blocked: DataFrame, width: int, top_cover: float) -> DataFrame:
-    """One row per block, with its cover tree as flat arrays."""
-    schema = StructType.fromDDL(
-        f"block bigint, ids array<bigint>, copies array<bigint>, points {vector_type(blocked)},"
-        "start array<bigint>, size array<bigint>, radius array<double>, children array<bigint>"
-    )
-    stored = to_arrow_schema(schema)
-
-    def build(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        tree, order = CoverTree.build(as_matrix(table["vector"], width), top_cover)
-        return one_row(
-            stored,
-            block=table["block"][0].as_py(),
-            ids=table["id"].to_numpy()[order],
-            copies=table["copies"].to_numpy()[order],
-            points=tree.points.astype(stored.field("points").type.value_type.to_pandas_dtype()),
-            **{name: getattr(tree, name) for name in NODE_ARRAYS},
-        )
-
-    return blocked.groupBy("block").applyInArrow(build, schema)
-
-
-def _links(blocks: pa.Table, width: int, threshold: float) -> pa.Table:
-    """Traverse two blocks, or one against itself, without ever listing the pairs under two linked nodes."""
-    rows = range(blocks.num_rows)
-    ids, copies = (np.concatenate([cell(blocks, name, row) for row in rows]) for name in ("ids", "copies"))
-    left, right = (
-        CoverTree(
-            cell(blocks, "points", row).reshape(-1, width).astype(np.float64),
-            *(cell(blocks, name, row) for name in NODE_ARRAYS),
-        )
-        for row in (rows[0], rows[-1])
-    )
+    def traverse(table: pa.Table) -> pa.Table:
+        tree, table = _planted(table, width, threshold)
+        top = tree.top_nodes(chord(threshold))
+        starts, sizes = tree.start[top], tree.size[top]
+        node = np.repeat(np.arange(len(top)), sizes)
+        led = pa.array(node, mask=starts[node] != np.arange(len(node)))
+        outlines = *outline(tree.points, sizes), np.add.reduceat(table["copies"].to_numpy(), starts)
+        columns = [*_links([(tree, table)], threshold).columns[1:], table["id"].take(starts[node])]
+        columns += (pa.array(values).take(led) for values in outlines)
+        return pa.table([*table.columns, *columns], [*table.column_names, *added.names])
+
+    return blocked.groupBy("block").applyInArrow(traverse, StructType([*blocked.schema, *added]))
+
+
+def _planted(points: pa.Table, width: int, threshold: float) -> tuple[CoverTree, pa.Table]:
+    """The tree of some rows, whatever order they came in, and the rows in the order of that tree."""
+    points = points.sort_by("id")
+    tree, order = CoverTree.build(as_matrix(points["vector"], width), max(float(chord(threshold)), SLACK))
+    return tree, points.take(order)
+
+
+def _links(sides: list[tuple[CoverTree, pa.Table]], threshold: float) -> pa.Table:
+    """Traverse two trees, or one against itself, without ever listing the pairs under two linked nodes."""
+    ids, copies = (np.concatenate([rows[name].to_numpy() for _, rows in sides]) for name in ("id", "copies"))
+    left, right = sides[0][0], sides[-1][0]
     shift, rows_before = len(ids) - len(right.points), offsets(copies)
     # Whole ranges of points are updated at once, by marking where a change starts and ends.
     reached, tied = np.zeros(len(ids) + 1, np.int64), np.zeros(len(ids) + 1, np.int64)
@@ -163,17 +124,14 @@ def _links(blocks: pa.Table, width: int, threshold: float) -> pa.Table:
         ours = left.start[a], left.start[a] + left.size[a]
         theirs = right.start[b] + shift, right.start[b] + shift + right.size[b]
         # Within one block every pair of points comes in both directions.
-        for (start, end), (other_start, other_end) in [(ours, theirs), (theirs, ours)][: blocks.num_rows]:
+        for (start, end), (other_start, other_end) in [(ours, theirs), (theirs, ours)][: len(sides)]:
             _add_to_ranges(reached, start, end, rows_before[other_end] - rows_before[other_start])
             _add_to_ranges(tied, start, end - 1, 1)
             _add_to_ranges(tied, other_start, other_end - 1, 1)
         unite(leader, ours[0], theirs[0])
     tied_to_next = np.flatnonzero(np.cumsum(tied))
     unite(leader, tied_to_next, tied_to_next + 1)
-    smallest = ids.copy()
-    np.minimum.at(smallest, leader, ids)
-    counts = np.cumsum(reached)[:-1]
-    return pa.table({"id": ids, "reached": counts, "leader": smallest[leader]}).filter(counts > 0)
+    return pa.table({"id": ids, "reached": np.cumsum(reached)[:-1], "leader": smallest_ids(ids, leader)})
 
 
 def _add_to_ranges(changes: np.ndarray, starts: np.ndarray, ends: np.ndarray, amounts: np.ndarray | int) -> None:
