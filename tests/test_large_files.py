@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -13,12 +14,14 @@ from tests.support.compare import assert_same_rows, column, rows_of
 from tests.support.metrics import measured
 from tests.support.parallel import run_ahead
 from tillhouse.operators.ordering.slices import MIN_ROWS_SETTING
-from tillhouse.plans.office.expenses import expense_file_report
+from tillhouse.plans.office.expenses import expense_file_report, expense_ledger_scan, expense_tracker_report
 from tillhouse.plans.shop.snapshots import shop_snapshot_load
+from tillhouse.sources.delivered import MAX_HELD_BYTES_SETTING, read_files
 from tillhouse.sources.expense_csv import FIELDS, append_to_ledger_file, read_ledger_file
 from tillhouse.sources.large_json import read_json_records
 from tillhouse.sources.output import Output
 from tillhouse.sources.single_file import SingleFile
+from tillhouse.sources.snapshot_import import RECORD_KEY, read_snapshots
 
 SECTIONS = ["a", "", "}"]
 
@@ -61,11 +64,13 @@ MALFORMED = {
 
 @pytest.fixture(scope="module")
 def splitting_spark(spark):
-    """A session that reads files in splits of a few hundred bytes, and slices their lines."""
+    """A session that reads files in splits of a few hundred bytes, slices their lines, and cannot hold one whole."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
     session.conf.set("spark.sql.shuffle.partitions", "2")
     session.conf.set(MIN_ROWS_SETTING, "40")
+    session.conf.set(MAX_HELD_BYTES_SETTING, "10")
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", "10")
     return session
 
 
@@ -166,3 +171,43 @@ def test_an_appended_ledger_is_read_from_its_old_end(spark, tmp_path):
 
     assert reading.records.drop("record").collect() == [(count + 1, ["2024-02-01", "2", "b", "new"])]
     assert reading.bookmark["end"] == ledger.size() and work.rows_read < 10
+
+
+def test_delivered_snapshots_read_alike_in_splits_and_in_one_piece(spark, splitting_spark, tmp_path):
+    documents = WELL_FORMED | MALFORMED | {"marked [1] {a,b} 100%": '\ufeff{"a":{"k":{"v":1}}}'}
+    for name, text in documents.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    (records, faults), (split_records, split_faults) = (
+        map(rows_of, read_snapshots(read_files(session, str(tmp_path), "shop_state"), "a", "skipped"))
+        for session in (spark, splitting_spark)
+    )
+
+    def parsed(rows):
+        return {tuple(map(row.get, RECORD_KEY)): json.loads(row["record"] or "null") for row in rows}
+
+    assert parsed(split_records) == parsed(records) and len(split_records) == len(records) > 100
+    assert_same_rows(split_faults, faults)
+    assert len(faults) >= sum(map(bool, MALFORMED.values()))
+
+
+def test_delivered_ledgers_read_alike_in_splits_and_a_broken_one_spares_the_others(spark, splitting_spark, folder, out):
+    record = '2024-01-02,1.50,"caf""é","two\r\nlines"\r\n\n2024-02,NA,,\ntoo,few\n'
+    ledgers = {
+        "tiny": "x,1,y,z",
+        "sound [1]": "\ufeff" + record * 40,
+        "never closed": record * 20 + '2024-03,7,x,"open\n',
+        "text after a quote": '"a"b,1,c,d\n' + record * 20,
+    }
+    data_dir = folder()
+    (inbox := Path(data_dir, "inbox")).mkdir()
+    for name, text in ledgers.items():
+        (inbox / name).write_bytes(text.encode())
+
+    whole, split = (expense_ledger_scan(session, data_dir, path="inbox") for session in (spark, splitting_spark))
+    assert_same_rows(rows_of(split), rows_of(whole))
+
+    for _ in range(2):
+        months = expense_tracker_report(splitting_spark, data_dir, out, path="inbox")
+        assert months.where("month = '2024-01'").first()["total"] == 60
+    assert Output(spark, out).read("quarantine").where("reason = 'broken_quoting'").count() == 2

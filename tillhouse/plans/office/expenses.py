@@ -16,7 +16,7 @@ from tillhouse.operators.office.expenses import (
 )
 from tillhouse.session import checkpointed, saved
 from tillhouse.sources.delivered import Arrivals, delivered_files
-from tillhouse.sources.expense_csv import FIELDS, LEDGER_CSV, broken_ledgers, ledger_records, read_ledger_file
+from tillhouse.sources.expense_csv import FIELDS, LEDGER_CSV, read_ledger_file, read_ledgers
 from tillhouse.sources.output import Change, Output, append, remember, replace
 from tillhouse.sources.single_file import SingleFile
 from tillhouse.sources.tables import read_table
@@ -36,10 +36,11 @@ def expense_tracker_report(
     typed = entered_expenses(output.unseen(*output.inputs(data_dir, "console_entries")))
     malformed = F.col("field_count") != len(FIELDS)
     reason = F.when(malformed, "wrong_field_count").when(read_money("amount_text").isNull(), "unreadable_amount")
-    records = stacked(ledger_records(arrivals.files), typed.withColumn("field_count", F.lit(len(FIELDS))))
+    delivered, broken = read_ledgers(arrivals.files)
+    records = stacked(delivered, typed.withColumn("field_count", F.lit(len(FIELDS))))
     records = checkpointed(records.withColumn("reason", reason))
     entries = arrivals.merge("entries", records.where(~malformed).select("file_id", "record_no", "seq", *FIELDS))
-    faults = stacked(records.dropna(subset="reason"), broken_ledgers(arrivals.files))
+    faults = stacked(records.dropna(subset="reason"), broken)
     output.publish(
         entries=entries,
         ledger=Change(entries.rows.select(*FIELDS), entries.keeps_earlier, LEDGER_CSV),
@@ -87,9 +88,9 @@ def expense_ledger_scan(
     spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None
 ) -> DataFrame:
     """Read delivered ledgers record by record, text intact; files with broken quoting go to ``quarantine``."""
-    files = delivered_files(spark, data_dir, "expense_csv", path, missing_ok=True)
-    Output(spark, out).publish(quarantine=replace(broken_ledgers(files)))
-    return ledger_records(files)
+    records, broken = read_ledgers(delivered_files(spark, data_dir, "expense_csv", path, missing_ok=True))
+    Output(spark, out).publish(quarantine=replace(broken))
+    return records
 
 
 def expense_currency_convert(spark: SparkSession, data_dir: str, rate: float = RUPEES_PER_DOLLAR) -> DataFrame:

@@ -20,11 +20,10 @@ from tillhouse.sources.snapshot_import import (
     RECORDS,
     document_records,
     exported_records,
-    snapshot_records,
+    read_snapshots,
     typed_entries,
     typed_orders,
     typed_users,
-    unreadable_snapshots,
 )
 from tillhouse.sources.tables import read_tables
 
@@ -38,8 +37,9 @@ def shop_catalog_import(
 ) -> DataFrame:
     """Restore typed ``categories`` and ``products`` from the stored snapshots."""
     files = delivered_files(spark, data_dir, "shop_state", path)
-    entries = checkpointed(typed_entries(snapshot_records(files, "categories", "products")))
-    Output(spark, out).publish(**_catalog_tables(entries), quarantine=_quarantine(files, entries))
+    records, unreadable = read_snapshots(files, "categories", "products")
+    entries = checkpointed(typed_entries(records))
+    Output(spark, out).publish(**_catalog_tables(entries), quarantine=_quarantine(unreadable, entries))
     pairs = F.transform(F.map_entries("metadata"), lambda entry: F.concat(entry.key, F.lit("="), or_empty(entry.value)))
     return entries.withColumn("metadata", F.array_join(pairs, ";")).drop("id")
 
@@ -48,10 +48,10 @@ def shop_orders_import(
     spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None
 ) -> DataFrame:
     """Restore ``orders`` with their items from the stored snapshots, checking them and pricing them anew."""
-    files = delivered_files(spark, data_dir, "shop_state", path)
-    orders = checkpointed(typed_orders(snapshot_records(files, "orders", "products")))
+    records, unreadable = read_snapshots(delivered_files(spark, data_dir, "shop_state", path), "orders", "products")
+    orders = checkpointed(typed_orders(records))
     Output(spark, out).publish(
-        orders=replace(having(orders, "ok").drop("section")), quarantine=_quarantine(files, orders)
+        orders=replace(having(orders, "ok").drop("section")), quarantine=_quarantine(unreadable, orders)
     )
     counted = orders.withColumn("items", F.array_size("items").cast("bigint")).withColumnRenamed("items", "item_count")
     return counted.drop("section", "id")
@@ -59,9 +59,11 @@ def shop_orders_import(
 
 def shop_users_import(spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None) -> DataFrame:
     """Restore ``users`` from the stored snapshots, with defaults and without password hashes."""
-    files = delivered_files(spark, data_dir, "shop_state", path)
-    users = checkpointed(typed_users(snapshot_records(files, "users")))
-    Output(spark, out).publish(users=replace(having(users, "ok").drop("section")), quarantine=_quarantine(files, users))
+    records, unreadable = read_snapshots(delivered_files(spark, data_dir, "shop_state", path), "users")
+    users = checkpointed(typed_users(records))
+    Output(spark, out).publish(
+        users=replace(having(users, "ok").drop("section")), quarantine=_quarantine(unreadable, users)
+    )
     return users.drop("section")
 
 
@@ -129,5 +131,5 @@ def _catalog_tables(entries: DataFrame) -> dict[str, Change]:
     }
 
 
-def _quarantine(files: DataFrame, records: DataFrame) -> Change:
-    return replace(stacked(refused(records, "ok").select(*RECORD_KEY, "reason"), unreadable_snapshots(files)))
+def _quarantine(unreadable: DataFrame, records: DataFrame) -> Change:
+    return replace(stacked(refused(records, "ok").select(*RECORD_KEY, "reason"), unreadable))

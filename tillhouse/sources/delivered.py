@@ -1,16 +1,21 @@
-"""Delivered files, one per row: ``file_id``, ``kind``, ``saved_at`` and the whole text as ``content``."""
+"""Delivered files, one per row: ``file_id``, ``kind``, ``saved_at`` and the whole text as ``content``.
+
+Where the reader can split it, a large file under a path is never held in one row. It has its ``path`` and no content.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import TIME
-from tillhouse.operators.keyed import delete_by_key, of_kind
+from tillhouse.operators.keyed import delete_by_key, of_kind, stacked
 from tillhouse.session import saved, shuffle_partitions
 from tillhouse.sources.folders import Folder
+from tillhouse.sources.large_csv import file_id, file_lines
 from tillhouse.sources.output import Change, Output, append, replace
 from tillhouse.sources.tables import SCHEMAS, read_table, spread
 
@@ -18,6 +23,13 @@ LARGE_FILE_BYTES = 2_000_000
 BYTE_ORDER_MARK = "\ufeff"
 FILE_KEY = ["file_id", "version"]
 
+# Files of these kinds are read in splits if they are larger than the setting says. That changes no result.
+SPLITTABLE_KINDS = ("expense_csv", "shop_state")
+MAX_HELD_BYTES_SETTING = "spark.tillhouse.files.maxHeldBytes"
+DEFAULT_MAX_HELD_BYTES = 16 << 20
+
+GLOB_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
+
 
 def delivered_files(
     spark: SparkSession, data_dir: str, kind: str, path: str | None = None, missing_ok: bool = False
@@ -39,17 +51,31 @@ def read_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
     Unlike a stored file it can change. Its ``version`` is taken from the listing, before any content is read.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(path)
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.lit(kind).alias("kind"),
-            F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast(TIME)).alias("saved_at"),
-            F.ltrim(F.col("content").cast("string"), F.lit(BYTE_ORDER_MARK)).alias("content"),
-            F.xxhash64("_metadata.file_size", "_metadata.file_modification_time").alias("version"),
-        )
-    )
+    listing = spark.read.format("binaryFile").load(path)
+    described = [
+        file_id(),
+        F.lit(kind).alias("kind"),
+        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast(TIME)).alias("saved_at"),
+        F.xxhash64("_metadata.file_size", "_metadata.file_modification_time").alias("version"),
+    ]
+    content = F.ltrim(F.col("content").cast("string"), F.lit(BYTE_ORDER_MARK)).alias("content")
+    if kind not in SPLITTABLE_KINDS:
+        return listing.select(*described, content)
+    is_large = F.col("length") > int(spark.conf.get(MAX_HELD_BYTES_SETTING, str(DEFAULT_MAX_HELD_BYTES)))
+    held = listing.where(~is_large).select(*described, content)
+    return stacked(held, listing.where(is_large).select(*described, "path"))
+
+
+def held_and_split(files: DataFrame, separator: str = "\n") -> tuple[DataFrame, DataFrame | None]:
+    """The files that have their ``content``, and the :func:`file_lines` of all others, or None if there are none.
+
+    Only the paths of the large files are gathered, a part of the listing that Spark's driver holds anyway.
+    """
+    if "path" not in files.columns:
+        return files, None
+    large = files.where(F.col("path").isNotNull()).select("path").collect()
+    paths = [GLOB_CHARACTERS.sub(r"\\\g<0>", row["path"]) for row in large]
+    return files.where(F.col("path").isNull()), file_lines(files.sparkSession, paths, separator) if paths else None
 
 
 class Arrivals:

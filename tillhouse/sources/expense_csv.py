@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import ends_inside_quotes, has_broken_quoting, split_fields, split_records
 from tillhouse.functions.text import or_empty
+from tillhouse.operators.keyed import lookup, stacked
 from tillhouse.operators.ordering.numbering import numbered
-from tillhouse.sources.delivered import split_files
+from tillhouse.operators.ordering.timeline import Timeline
+from tillhouse.session import saved
+from tillhouse.sources.delivered import held_and_split, split_files
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.large_csv import csv_records, placed_lines
 from tillhouse.sources.output import LOSSLESS_CSV, FileFormat
@@ -23,27 +26,26 @@ FIELDS = ["date_text", "amount_text", "category", "note"]
 LEDGER_CSV = FileFormat("csv", {**LOSSLESS_CSV, "quoteAll": "true"})
 
 
-def ledger_records(files: DataFrame) -> DataFrame:
-    """Every record of delivered ledgers, numbered within its file; ``FIELDS`` are null unless it has four.
+def read_ledgers(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every record of delivered ledgers, and with a ``reason`` the files whose broken quoting leaves them none.
 
-    A file with broken quoting gives no records.
+    Records are numbered within their file, and their ``FIELDS`` are null unless they have four.
     """
-    content = F.col("content")
-    line = F.posexplode(F.when(~has_broken_quoting(content), split_records(content))).alias("index", "line")
-    lines = split_files(files, lambda some: some.select("file_id", line), "index")
-    count = F.size("fields")
-    return lines.withColumn("fields", split_fields(F.col("line"))).select(
+    held, lines = held_and_split(files)
+    content, count = F.col("content"), F.size("fields")
+    record = F.posexplode(F.when(~has_broken_quoting(content), split_records(content))).alias("index", "record")
+    records = split_files(held, lambda some: some.select("file_id", record), "index")
+    records = records.withColumn("record_no", (F.col("index") + 1).cast("bigint"))
+    broken = held.where(has_broken_quoting(content)).select("file_id")
+    if lines is not None:
+        records, broken = map(stacked, (records, broken), _split_ledgers(lines))
+    typed = records.withColumn("fields", split_fields(F.col("record"))).select(
         "file_id",
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
+        "record_no",
         count.cast("bigint").alias("field_count"),
         *(F.when(count == len(FIELDS), F.get("fields", index)).alias(name) for index, name in enumerate(FIELDS)),
     )
-
-
-def broken_ledgers(files: DataFrame) -> DataFrame:
-    """The delivered ledgers that cannot be split into records."""
-    broken = files.where(has_broken_quoting(F.col("content")))
-    return broken.select("file_id", F.lit("broken_quoting").alias("reason"))
+    return typed, broken.withColumn("reason", F.lit("broken_quoting"))
 
 
 def append_to_ledger(expenses: DataFrame, path: str) -> None:
@@ -97,3 +99,11 @@ def scan_ledger(spark: SparkSession, path: str, line_end: str = "\n") -> DataFra
     if not Folder(spark, path).exists():
         return spark.createDataFrame([], schema)
     return spark.read.options(**{**LEDGER_CSV.options, "lineSep": line_end}).csv(path, schema).fillna("")
+
+
+def _split_ledgers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From the lines of large ledgers, the numbered records of the sound ones and the ids of the others."""
+    records = saved(csv_records(lines, ["file_id"]))
+    broken = saved(records.where(has_broken_quoting(F.col("record"))).select("file_id").distinct())
+    sound = lookup(records, broken, "file_id", "left_anti")
+    return Timeline.of(sound, "file_id", ["place"]).with_rank("record_no").rows, broken

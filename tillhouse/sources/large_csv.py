@@ -1,4 +1,4 @@
-"""Reading one CSV file of any size in parallel, although its quoted fields may hold line breaks.
+"""Reading CSV files of any size in parallel, although their quoted fields may hold line breaks.
 
 Spark's own reader gives such a file to one task. Here it is read as lines, which splits anywhere. Each line
 says what it does to being inside a quoted field: it keeps that as it is, turns it round, or settles it either
@@ -7,6 +7,8 @@ way. Running totals then tell which lines continue a record, and only those are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,18 +21,33 @@ from tillhouse.session import saved
 MAX_RECORD_BYTES = 2**31
 
 
+def file_id() -> Column:
+    """A number for the file that a row is being read from, which stays the same as long as its path does."""
+    return F.xxhash64("_metadata.file_path").alias("file_id")
+
+
+def file_lines(spark: SparkSession, paths: Sequence[str], separator: str = "\n") -> DataFrame:
+    """Each line of UTF-8 files as ``record``, with ``file_id``, ``file_size`` and a ``place`` that sorts it there."""
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    text = spark.read.text(list(paths), lineSep=separator)
+    return text.select(file_id(), "_metadata.file_size", place.alias("place"), F.col("value").alias("record"))
+
+
 def placed_lines(spark: SparkSession, path: str, separator: str = "\n") -> DataFrame:
-    """Each line of one UTF-8 file as ``record``, with a ``place`` that sorts them in file order."""
-    text = spark.read.text(path, lineSep=separator)
-    if len(text.inputFiles()) != 1:
+    """The ``place`` and ``record`` of each line of one file."""
+    lines = file_lines(spark, [path], separator)
+    if len(lines.inputFiles()) != 1:
         raise ValueError(f"{path} is not one file")
-    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
-    return text.select(place.alias("place"), F.col("value").alias("record"))
+    return lines.select("place", "record")
+
 
+def csv_records(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """From placed lines, the text of each ``record`` with the ``place`` of its first line. Empty lines are skipped.
 
-def csv_records(lines: DataFrame) -> DataFrame:
-    """From placed lines, the text of each ``record`` with the ``place`` of its first line. Empty lines are skipped."""
-    records = lines if lines.where(ends_inside_quotes(F.col("record"))).isEmpty() else _joined(lines)
+    ``by`` tells several files apart, so that a quote left open in one does not reach into the next.
+    """
+    lines = lines.select(*by, "place", "record")
+    records = lines if lines.where(ends_inside_quotes(F.col("record"))).isEmpty() else _joined(lines, by)
     return records.withColumn("record", _unended()).where(F.col("record") != "")
 
 
@@ -45,14 +62,14 @@ def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFra
     return names, csv_records(body).select("record")
 
 
-def _joined(lines: DataFrame) -> DataFrame:
+def _joined(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     """Whole records from lines, some of which end inside a quoted field."""
     line, opens, stays = F.col("record"), F.col("opens"), F.col("stays")
     effects = {"opens": ends_inside_quotes(line), "stays": ends_inside_quotes(F.concat(F.lit('"'), line))}
     turns = (opens & ~stays).cast("int")
     starts_inside = F.pmod(F.col("turns") - turns + or_zero("settled"), F.lit(2)) == 1
     placed = (
-        Timeline.of(saved(lines.withColumns(effects)), [], ["place"])
+        Timeline.of(saved(lines.withColumns(effects)), by, ["place"])
         .with_total("turns", turns)
         .with_previous("settled", F.when(opens == stays, opens.cast("int") - F.col("turns")))
         .with_previous("start", F.when(~starts_inside, F.col("place")))
@@ -61,8 +78,8 @@ def _joined(lines: DataFrame) -> DataFrame:
     start = F.when(runs_away, F.raise_error("a quoted field never closes")).otherwise(F.col("start"))
     first_line = F.when(starts_inside, start).otherwise(F.col("place"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "record"))).record
-    joined = placed.where(starts_inside | opens).groupBy(first_line).agg(F.array_join(in_order, "\n"))
-    return placed.where(~starts_inside & ~opens).select("place", "record").union(joined)
+    joined = placed.where(starts_inside | opens).groupBy(*by, first_line).agg(F.array_join(in_order, "\n"))
+    return placed.where(~starts_inside & ~opens).select(*by, "place", "record").union(joined)
 
 
 def _unended() -> Column:

@@ -1,6 +1,6 @@
-"""Reading one JSON document of any size in parallel, whether it is indented or stands on one line.
+"""Reading JSON documents of any size in parallel, whether they are indented or stand on one line.
 
-The document is an object of sections, each an object of records. It is read as the pieces between closing braces,
+A document is an object of sections, each an object of records. It is read as the pieces between closing braces,
 which splits anywhere. Each piece says whether it opens or closes a string, and how it changes the depth if it starts
 outside a string and if it starts inside. Running totals then show which braces really end a record or a section.
 
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import sorted_members, whole_object
-from tillhouse.operators.keyed import last_per_key
+from tillhouse.operators.keyed import last_per_key, lookup
 from tillhouse.operators.ordering.timeline import Timeline
 from tillhouse.session import saved
 from tillhouse.sources.large_csv import MAX_RECORD_BYTES, placed_lines
@@ -30,6 +30,8 @@ BRACKET_DEPTH = SECTION_DEPTH + 1
 # What stands in for the text before a unit, by the depth at which it starts.
 OPENINGS = {1: '{"":{}', 2: '{"":{"":{}'}
 
+BYTE_ORDER_MARK_BYTES = 3
+
 
 def read_json_records(file: SingleFile, sections: Sequence[str], withheld: Sequence[str] = ()) -> DataFrame:
     """The JSON ``record`` under each ``section`` and ``record_key``; null if that is merely a text.
@@ -39,20 +41,36 @@ def read_json_records(file: SingleFile, sections: Sequence[str], withheld: Seque
     """
     if not (size := file.size()):
         raise ValueError(f"{file.path} is empty, and so is no JSON document")
-    pieces = placed_lines(file.spark, file.path, separator="}")
+    pieces = placed_lines(file.spark, file.path, "}").withColumns({"file_id": F.lit(0), "file_size": F.lit(size)})
+    records, faults = json_records(pieces, sections, withheld)
+    if fault := faults.first():
+        where = "at its end" if fault["byte"] is None else f"at or behind byte {fault['byte']}"
+        raise ValueError(f"{file.path} is cut off or malformed {where}")
+    return records.drop("file_id")
+
+
+def json_records(
+    pieces: DataFrame, sections: Sequence[str], withheld: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The same by ``file_id`` for any number of files at once, given as their lines between closing braces.
+
+    A file that is not exactly one JSON object gives no records. The second table lists those files, each with the
+    ``byte`` at or behind which its first fault lies, or null if that is at its end.
+    """
+    pieces = pieces.withColumn("bytes", F.octet_length("record") + 1)
     for name in withheld:
         secret = rf'("{re.escape(name)}"\s*+:\s*+")[^"\\\x00-\x1F]*+'
         pieces = pieces.withColumn("record", F.regexp_replace("record", secret, "$1"))
     units = saved(_parsed(_units(pieces)))
 
-    # The reader cannot tell whether a brace follows the last piece. If none does, one too many has been counted.
-    last_depth = 0 if file.read(size - 1, size) == b"}" else -1
-    faulty_block = F.min(F.when(~F.col("is_valid"), F.col("place.block")))
-    fault, depth = units.agg(faulty_block, F.max_by("depth", "place")).first()
-    if fault is not None or depth != last_depth:
-        where = "at its end" if fault is None else f"at or behind byte {fault}"
-        raise ValueError(f"{file.path} is cut off or malformed {where}")
-    return _records(units, sections)
+    # Only the size tells whether a brace follows the last piece. If none does, one too many has been counted.
+    ends_in_brace = (F.max("file_size") - F.sum("bytes")).isin(0, BYTE_ORDER_MARK_BYTES)
+    files = units.groupBy("file_id").agg(
+        F.min(F.when(~F.col("is_valid"), F.col("place.block"))).alias("byte"),
+        (F.max_by("depth", "place") == F.when(ends_in_brace, 0).otherwise(-1)).alias("is_closed"),
+    )
+    faults = saved(files.where(F.col("byte").isNotNull() | ~F.col("is_closed")).drop("is_closed"))
+    return _records(lookup(units, faults, "file_id", "left_anti"), sections), faults
 
 
 def _units(pieces: DataFrame) -> DataFrame:
@@ -67,7 +85,7 @@ def _units(pieces: DataFrame) -> DataFrame:
     starts_inside = (F.col("all_quotes") - F.col("quotes")) % 2 == 1
     ends_unit = (F.col("all_quotes") % 2 == 0) & (F.col("depth") <= SECTION_DEPTH)
     placed = (
-        Timeline.of(saved(marked.withColumns(effects).drop("marks")), [], ["place"])
+        Timeline.of(saved(marked.withColumns(effects).drop("marks")), "file_id", ["place"])
         .with_total("all_quotes", F.col("quotes"))
         .with_total("depth", F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside")))
         .with_previous("after", F.when(ends_unit, F.struct("place", "depth")))
@@ -75,7 +93,8 @@ def _units(pieces: DataFrame) -> DataFrame:
     runs_away = F.col("place.block") - F.coalesce("after.place.block", F.lit(0)) > MAX_RECORD_BYTES
     after = F.when(runs_away, F.raise_error("a JSON string or record never closes")).otherwise(F.col("after"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "record"))).record
-    units = placed.groupBy(after.alias("after")).agg(
+    units = placed.groupBy("file_id", "file_size", after.alias("after")).agg(
+        F.sum("bytes").alias("bytes"),
         F.concat(F.array_join(in_order, "}"), F.lit("}")).alias("text"),
         F.min("place").alias("place"),
         F.max_by("depth", "place").alias("depth"),
@@ -101,30 +120,37 @@ def _parsed(units: DataFrame) -> DataFrame:
     completed = units.withColumn("document", F.explode(F.array(whole_object(F.concat(opening, text, closing)))))
     trails = start.eqNullSafe(0) & text.rlike(r"\A[ \t\r\n]++\}\z")
     is_valid, members = F.col("document").isNotNull() | trails, sorted_members(F.col("document"), nested=True)
-    return completed.select("place", "start", "depth", is_valid.alias("is_valid"), members.alias("members"))
+    kept = "file_id", "file_size", "bytes", "place", "start", "depth"
+    return completed.select(*kept, is_valid.alias("is_valid"), members.alias("members"))
 
 
 def _records(units: DataFrame, sections: Sequence[str]) -> DataFrame:
     position, name = F.col("position"), F.col("name")
     parts = units.withColumn("member", F.explode("members")).select(
+        "file_id",
         F.array("place.block", "place.line", "member.place").alias("position"),
         F.when(F.col("start").isNull() | (F.col("member.place") > 0), F.col("member.key")).alias("name"),
         F.col("member.value").alias("text"),
         (F.col("start").eqNullSafe(SECTION_DEPTH) & (F.col("member.place") == 0)).cast("int").alias("stand_ins"),
     )
 
-    def at(place: list[int] | None) -> Column:
-        return F.lit(place).cast("array<bigint>")
+    def holds_part(span: Column) -> Column:
+        return (position >= span["first"]) & (span["end"].isNull() | (position < span["end"]))
 
-    headings = parts.dropna(subset="name")
-    firsts = headings.agg(*(F.max(F.when(name == section, position)) for section in sections)).first()
-    ends = headings.agg(*(F.min(F.when(position > at(first), position)) for first in firsts)).first()
-    spans = (
-        F.when((position >= at(first)) & ~(position >= at(end)).eqNullSafe(True), section)
-        for section, first, end in zip(sections, firsts, ends)
-    )
-    wanted = parts.withColumn("section", F.coalesce(*spans)).dropna(subset="section")
-    members = wanted.select("section", "position", "stand_ins", F.inline(sorted_members(F.col("text"), nested=True)))
-    records = members.where(F.col("place") >= F.col("stand_ins"))
-    latest = last_per_key(records, ["section", "key"], order=["position", "place"])
-    return latest.select("section", F.col("key").alias("record_key"), F.col("value").alias("record"))
+    spanned = lookup(parts, saved(_section_spans(parts.dropna(subset="name"), sections)), "file_id", "inner")
+    wanted = spanned.withColumn("section", F.explode(F.filter("spans", holds_part)["section"]))
+    members = F.inline(sorted_members(F.col("text"), nested=True))
+    records = wanted.select("file_id", "section", "position", "stand_ins", members)
+    own = records.where(F.col("place") >= F.col("stand_ins"))
+    latest = last_per_key(own, ["file_id", "section", "key"], order=["position", "place"])
+    return latest.select("file_id", "section", F.col("key").alias("record_key"), F.col("value").alias("record"))
+
+
+def _section_spans(headings: DataFrame, sections: Sequence[str]) -> DataFrame:
+    """Each file's ``spans``: from the last heading of every wanted ``section`` up to the next heading, if any."""
+    position, name = F.col("position"), F.col("name")
+    wanted = headings.where(name.isin(*sections)).groupBy("file_id", name.alias("section"))
+    paired = headings.select("file_id", "position").join(wanted.agg(F.max(position).alias("first")), "file_id")
+    end = F.min(F.when(position > F.col("first"), position)).alias("end")
+    spans = paired.groupBy("file_id", "section", "first").agg(end)
+    return spans.groupBy("file_id").agg(F.collect_list(F.struct("section", "first", "end")).alias("spans"))

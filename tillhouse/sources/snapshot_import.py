@@ -25,17 +25,18 @@ from tillhouse.functions.numbers import MONEY, MONEY_TOTAL, line_total, or_zero,
 from tillhouse.functions.text import or_empty, unless_empty
 from tillhouse.functions.times import read_iso_time
 from tillhouse.operators.accounts.signups import DEFAULT_ROLE, known_role
-from tillhouse.operators.keyed import blank_unless, lookup
+from tillhouse.operators.keyed import blank_unless, lookup, stacked
 from tillhouse.operators.shop.orders import ORDER_STATUSES
 from tillhouse.session import checkpointed, saved
-from tillhouse.sources.delivered import split_files
-from tillhouse.sources.large_json import read_json_records
+from tillhouse.sources.delivered import held_and_split, split_files
+from tillhouse.sources.large_json import json_records, read_json_records
 from tillhouse.sources.single_file import SingleFile
 from tillhouse.sources.snapshot_export import SECTIONS
 
 RECORD_KEY = ["file_id", "section", "record_key"]
 RECORDS = "file_id bigint, section string, record_key string, record string"
 TIMES = ("created_at", "updated_at")
+WITHHELD = ("_password_hash",)
 
 ENTRY = """
     id string, name string, description string, price string, stock string, category_id string,
@@ -47,8 +48,11 @@ USER = """
     failed_attempts variant, locked_until string"""
 
 
-def snapshot_records(files: DataFrame, *sections: str) -> DataFrame:
-    """The JSON ``record`` under each ``RECORD_KEY``. A missing section is empty; of a repeated key the last wins."""
+def read_snapshots(files: DataFrame, *sections: str) -> tuple[DataFrame, DataFrame]:
+    """The JSON ``record`` under each ``RECORD_KEY``, and with a ``reason`` the files that are not one JSON object.
+
+    A missing section is empty, and of a repeated key the last wins.
+    """
 
     def split(some: DataFrame) -> DataFrame:
         objects = some.select("file_id", whole_object(F.col("content")).alias("content"))
@@ -59,7 +63,12 @@ def snapshot_records(files: DataFrame, *sections: str) -> DataFrame:
             "file_id", "section", F.col("key").alias("record_key"), F.col("value").alias("record")
         )
 
-    return split_files(files, split, "record_key")
+    held, pieces = held_and_split(files, "}")
+    records, unreadable = split_files(held, split, "record_key"), held.where(whole_object(F.col("content")).isNull())
+    if pieces is not None:
+        large, faults = json_records(pieces, sections, WITHHELD)
+        records, unreadable = stacked(records, saved(large)), stacked(unreadable, faults)
+    return records, unreadable.select("file_id", F.lit("unreadable_file").alias("reason"))
 
 
 def exported_records(spark: SparkSession, paths: list[str], section: str) -> DataFrame:
@@ -75,16 +84,10 @@ def exported_records(spark: SparkSession, paths: list[str], section: str) -> Dat
 
 def document_records(file: SingleFile) -> DataFrame:
     """The same for one snapshot file of any size, which is read in parallel. Raises if it is cut off or malformed."""
-    records = read_json_records(file, SECTIONS, withheld=["_password_hash"])
+    records = read_json_records(file, SECTIONS, WITHHELD)
     return saved(records.select(F.lit(0).cast("bigint").alias("file_id"), "*"))
 
 
-def unreadable_snapshots(files: DataFrame) -> DataFrame:
-    """The files that are not one JSON object."""
-    unreadable = files.where(whole_object(F.col("content")).isNull())
-    return unreadable.select("file_id", F.lit("unreadable_file").alias("reason"))
-
-
 def typed_entries(records: DataFrame, exported: bool = False) -> DataFrame:
     """Categories and products, each ``ok`` or ``invalid``. A product's category need not exist.
 
