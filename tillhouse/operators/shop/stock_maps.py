@@ -18,7 +18,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import groupby
-from operator import add, itemgetter
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +27,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.arrays import running
-from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.ordering.settling import in_order
 from tillhouse.operators.ordering.timeline import Timeline
 from tillhouse.session import checkpointed, saved, shuffle_partitions
@@ -138,6 +137,7 @@ def _leaves(blocks: DataFrame) -> DataFrame:
     # An add for more than has been supplied so far is refused whatever else happens, and would only widen the ranges.
     most = running(changes, zero + F.col("ceiling"), lambda total, change: total + F.greatest(change, F.lit(0)))
     possible = F.zip_with(changes, most, lambda change, most: F.when((change > 0) | (change + most >= 0), change))
+    possible = F.when(-F.array_min(changes) <= F.col("ceiling"), changes).otherwise(possible)
     shared_out = blocks.join(ceilings, PLACE).repartition(shuffle_partitions(blocks.sparkSession), *PLACE)
     blocks = checkpointed(shared_out.withColumn("changes", F.array_compact(possible)))
 
@@ -153,15 +153,17 @@ def _leaves(blocks: DataFrame) -> DataFrame:
 
 def _ranges(blocks: DataFrame) -> DataFrame:
     """The ``floor`` and the ``top`` of each block's possible openings."""
-    changes, sums, before = F.col("changes"), F.col("sums"), F.col("total") - F.col("net")
-    summaries = blocks.withColumn("sums", running(changes, F.lit(0).cast("decimal(38,0)"), add)).select(
-        *PLACE,
-        "stock",
-        "ceiling",
-        or_zero(F.try_element_at(sums, F.lit(-1))).alias("net"),
-        F.array_min(F.filter(sums, lambda _, index: changes[index] < 0)).alias("dip"),
-        F.array_min(changes).alias("largest_add"),
-    )
+
+    def sums(net: Column, dip: Column) -> Column:
+        return F.struct(net.cast("decimal(38,0)").alias("net"), dip.cast("decimal(38,0)").alias("dip"))
+
+    def with_change(so_far: Column, change: Column) -> Column:
+        net = so_far["net"] + change
+        return sums(net, F.least(so_far["dip"], F.when(change < 0, net)))
+
+    changes, before = F.col("changes"), F.col("total") - F.col("net")
+    summed = F.inline_outer(F.array(F.aggregate(changes, sums(F.lit(0), F.lit(None)), with_change)))
+    summaries = blocks.select(*PLACE, "stock", "ceiling", F.array_min(changes).alias("largest_add"), summed)
     timeline = Timeline.of(saved(summaries), "stretch").with_total("total", F.col("net"))
     timeline = timeline.with_lowest("deepest", before + F.col("dip")).with_lowest("widest", F.col("largest_add"))
     floor = before + F.greatest("stock", -F.col("deepest"))
