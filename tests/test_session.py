@@ -2,11 +2,12 @@ from __future__ import annotations
 
 import time
 from contextvars import ContextVar
+from pathlib import Path
 from threading import Barrier
 
 import pytest
 
-from tillhouse.session import side_by_side
+from tillhouse.session import LoopTable, side_by_side
 
 
 def test_steps_run_at_once_in_the_callers_context_and_answer_in_order(spark):
@@ -33,3 +34,13 @@ def test_an_error_is_raised_only_when_no_step_is_running_any_more(spark):
         side_by_side(spark, lambda: 1 / 0, lambda: ended.append(time.sleep(0.2)))
 
     assert ended
+
+
+def test_a_loop_keeps_only_the_table_of_its_last_pass(spark):
+    latest, rows, folders = LoopTable(), spark.range(3), []
+    for _ in range(3):
+        rows = latest.replace(rows.selectExpr("id * 2 AS id"))
+        folders.append(Path.from_uri(rows.inputFiles()[0]).parent)
+
+    assert [folder.exists() for folder in folders] == [False, False, True]
+    assert sorted(row.id for row in rows.collect()) == [0, 8, 16]

@@ -35,7 +35,7 @@ from tillhouse.operators.keyed import last_per_key, lookup, of_kind, stacked
 from tillhouse.operators.ordering.components import as_components, components, node
 from tillhouse.operators.ordering.settling import in_order, walk
 from tillhouse.operators.ordering.slices import min_rows
-from tillhouse.session import saved
+from tillhouse.session import LoopTable, saved
 from tillhouse.sources.buckets import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def granted_requests(history: DataFrame, rule: Lockout) -> DataFrame:
     # A walk knows its own decisions. Any other matters only if the request names someone who has a say.
     is_guess = F.col("asks") & target.isNotNull() & ((target != circle) | circle["is_large"])
     relevant = KeyedTable(rows.dropna(subset="target"), "circle")
-    stale, corrections = rows.where(is_guess).select("circle"), None
+    stale, corrections, latest = rows.where(is_guess).select("circle"), None, LoopTable()
     for number in count(1):
         if (any_large := stale.agg(F.max(circle["is_large"])).first()[0]) is None:
             break
@@ -58,7 +58,7 @@ def granted_requests(history: DataFrame, rule: Lockout) -> DataFrame:
         ruled = _ruled(relevant.rows_of(stale), corrections, rule, any_large)
         mistakes = ruled.where(is_guess & (F.col("deserved") != F.col("granted")))
         mistakes = mistakes.select("seq", "deserved", target.alias("circle"), F.lit(number).alias("pass"))
-        corrections = saved(last_per_key(stacked(mistakes, corrections), "seq", order="pass"))
+        corrections = latest.replace(last_per_key(stacked(mistakes, corrections), "seq", order="pass"))
         stale = corrections.where(F.col("pass") == number)
     any_large = rows.agg(F.max(circle["is_large"])).first()[0]
     return saved(_ruled(rows, corrections, rule, any_large).where("deserved").select("seq"))

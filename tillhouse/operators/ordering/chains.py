@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.keyed import lookup, stacked
 from tillhouse.operators.ordering.replay import BLOCK, POSITION, Blocks
 from tillhouse.operators.ordering.timeline import as_of
-from tillhouse.session import saved
+from tillhouse.session import LoopTable, saved
 
 NEXT, LINK = "_next", "_link"
 
@@ -55,11 +55,12 @@ def _through_blocks(links: DataFrame, blocks: Blocks) -> DataFrame:
 
 def _entries(hops: DataFrame, key: str) -> DataFrame:
     """The hops on the chain from position -1. Each pass doubles their reach, and drops those that none leads to."""
-    is_reached, hops = F.col("_reached"), saved(hops).withColumn("_reached", F.col(POSITION) < 0)
+    is_reached, latest = F.col("_reached"), LoopTable()
+    hops = latest.replace(hops).withColumn("_reached", F.col(POSITION) < 0)
     while not hops.where(is_reached & F.col(NEXT).isNotNull()).isEmpty():
         arrivals = hops.groupBy(key, F.col(NEXT).alias(POSITION)).agg(F.bool_or(is_reached).alias("_arrived"))
         live = hops.join(arrivals, [key, POSITION], "left").where(is_reached | F.col("_arrived").isNotNull())
         doubled = lookup(live, live.select(key, POSITION, NEXT).toDF(key, NEXT, "_further"), [key, NEXT])
         reached = (is_reached | F.col("_arrived")).alias("_reached")
-        hops = saved(doubled.select(key, POSITION, "_last", F.col("_further").alias(NEXT), reached))
+        hops = latest.replace(doubled.select(key, POSITION, "_last", F.col("_further").alias(NEXT), reached))
     return hops.where(is_reached)

@@ -26,7 +26,7 @@ from tillhouse.operators.keyed import stacked
 from tillhouse.operators.ordering.components import as_components, components
 from tillhouse.operators.ordering.slices import SLICE, find_slices, may_be_busy
 from tillhouse.operators.ordering.timeline import without_copies
-from tillhouse.session import checkpointed, saved
+from tillhouse.session import LoopTable, checkpointed, saved
 
 log = logging.getLogger(__name__)
 
@@ -80,9 +80,9 @@ def settle(
     sliced: DataFrame, decide: Callable[[DataFrame], DataFrame], recheck: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Decide rows that carry ``SLICE`` and ``ASSUMED`` until ``recheck`` adds an equal ``ACTUAL`` to all."""
-    decided = checkpointed(decide(sliced))
+    decided, latest = checkpointed(decide(sliced)), LoopTable()
     while True:
-        rechecked = saved(recheck(decided).select(*decided.columns, ACTUAL))
+        rechecked = latest.replace(recheck(decided).select(*decided.columns, ACTUAL))
         mistaken = rechecked.where(~F.col(ASSUMED).eqNullSafe(F.col(ACTUAL)))
         stale = [row[SLICE] for row in mistaken.select(SLICE).distinct().collect()]
         if not stale:

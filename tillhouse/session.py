@@ -86,6 +86,25 @@ def saved(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     Loops need this. A checkpoint keeps the size estimate of its plan, which every join multiplies, so after
     some passes Spark spends all its time on the digits of that number.
     """
-    path = scratch_folder(rows.sparkSession)
+    return _written(rows, scratch_folder(rows.sparkSession), partition_by)
+
+
+class LoopTable:
+    """A table that every pass of a loop replaces, so that the disk it takes does not grow with the passes."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`saved`, but then removes the folder that the previous call made. Only ``rows`` may read that."""
+        spark, outdated, path = rows.sparkSession, self._path, scratch_folder(rows.sparkSession)
+        rows, self._path = _written(rows, path), path
+        if outdated:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(outdated)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return rows
+
+
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
