@@ -2,35 +2,15 @@
 
 from __future__ import annotations
 
-import threading
-
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import JOBS, expected_rows
-
-LOSSES = 8
-SECONDS_APART = 0.4
-
-
-@pytest.fixture
-def losing_shuffle_files(spark):
-    """Makes Spark forget all shuffle files several times while the test runs."""
-    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if not finished.wait(SECONDS_APART):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
+from tests.support.losses import losing_shuffle_files
 
 
-@pytest.mark.usefixtures("losing_shuffle_files")
 @pytest.mark.parametrize("job", ["product_concentration_curve", "stock_ledger", "stock_reservation"])
 def test_results_survive_the_loss_of_shuffle_files(crowded_spark, messy, job):
-    assert_same_rows(rows_of(JOBS[job](crowded_spark, messy.path)), expected_rows(job, messy))
+    with losing_shuffle_files(crowded_spark):
+        rows = rows_of(JOBS[job](crowded_spark, messy.path))
+    assert_same_rows(rows, expected_rows(job, messy))
