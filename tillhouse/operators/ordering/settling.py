@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,8 +41,6 @@ SETTLE_SLICE_FACTOR = 3
 # Called with a group's key as it starts; the result takes one row's inputs and returns its outputs.
 Decider = Callable[[tuple], Callable[..., tuple]]
 
-T = TypeVar("T")
-
 
 def in_order(rows: DataFrame, by: Sequence[str], order: Sequence[str] = ("seq",)) -> DataFrame:
     """Each group's rows together in one partition, in ``order`` and without copies.
@@ -123,22 +120,6 @@ def settle_claims(
     return claims.dropna(subset="accepted").unionByName(settled.drop(COMPONENT, SLICE)).drop(ASSUMED)
 
 
-def until_stable(granted: DataFrame, unfold: Callable[[DataFrame], T], deserved: Callable[[T], DataFrame]) -> T:
-    """Work out what follows from a guess at which requests are granted, until those are the ones that deserve it.
-
-    Both have one row per ``seq``, with any grounds for it in further columns. What a request deserves must depend
-    only on earlier requests. Each pass then puts at least the earliest mistake right, and the only stable guess is
-    the result of serving them one at a time.
-    """
-    while True:
-        consequences = unfold(granted)
-        guess, granted = granted, saved(deserved(consequences))
-        mistakes = guess.union(granted).groupBy(*guess.columns).count().where(F.col("count") == 1).count()
-        if not mistakes:
-            return consequences
-        log.info("Rights that were guessed wrongly: %d", mistakes)
-
-
 def _with_decisions(batch: pa.RecordBatch, fields: Sequence[pa.Field], decisions: Sequence[tuple]) -> pa.RecordBatch:
     """A batch with further columns, which are given row by row."""
     for place, field in enumerate(fields):

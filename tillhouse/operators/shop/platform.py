@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.accounts import logins, signups, tokens
+from tillhouse.operators.accounts.appointments import new_administrators
 from tillhouse.operators.accounts.deletions import effective_deletions
 from tillhouse.operators.accounts.lockout import Lockout
 from tillhouse.operators.accounts.permissions import (
@@ -22,7 +23,6 @@ from tillhouse.operators.accounts.permissions import (
     with_caller,
 )
 from tillhouse.operators.keyed import BEFORE_LOG, having, logged, lookup, of_kind, stacked
-from tillhouse.operators.ordering.settling import until_stable
 from tillhouse.operators.ordering.timeline import as_of
 from tillhouse.operators.shop.catalog import decide_changes, relistings
 from tillhouse.operators.shop.stock import STOCK_KINDS
@@ -52,7 +52,7 @@ def serve_shop(
     users: DataFrame, catalog: DataFrame, auth_events: DataFrame, shop_events: DataFrame, last_id: int
 ) -> tuple[AccountsRun, StoreRun]:
     """Serve both logs. Once it is known who was registered when, logins and trade no longer depend on each other."""
-    registry, everyone = _registered(users, auth_events, last_id)
+    registry, everyone = serve_registry(users, auth_events, last_id)
     people, store = side_by_side(
         users.sparkSession,
         lambda: _serve_accounts(users, auth_events, registry, everyone),
@@ -61,6 +61,26 @@ def serve_shop(
     return people, store
 
 
+def serve_registry(users: DataFrame, events: DataFrame, last_id: int) -> tuple[DataFrame, DataFrame]:
+    """The decided sign-ups and deletions, and the lifetimes of all accounts.
+
+    Each depends on the other, since it takes an administrator to delete or create one. Who becomes one is settled
+    first, from the few requests that bear on it. Whether they still are follows from the deletions in order, so the
+    whole log is decided once.
+    """
+    requests = saved(signups.registry_requests(events))
+    stored = users.where(F.col("role") == ADMIN).select("user_id", "username", F.lit(BEFORE_LOG).alias("seq"))
+    admins = stacked(stored, new_administrators(requests, users, last_id)).toDF("actor_id", "caller", "since")
+    target = F.when(F.col("kind") == "delete_user", F.col("username")).alias("username")
+    guarded = lookup(requests.where(~is_open_signup()).select("seq", "actor_id", target), admins, "actor_id")
+    claims = saved(guarded.where((F.col("since") < F.col("seq")) & ~F.col("caller").eqNullSafe(F.col("username"))))
+
+    marked = requests.join(effective_deletions(claims).withColumn("permitted", F.lit(True)), "seq", "left")
+    marked = marked.withColumn("permitted", F.coalesce("permitted", is_open_signup()))
+    registry = checkpointed(signups.decide_registry(marked, users))
+    return registry, saved(_lifetimes(users, registry, last_id))
+
+
 def _serve_accounts(users: DataFrame, events: DataFrame, registry: DataFrame, everyone: DataFrame) -> AccountsRun:
     """Serve logins, password resets and session checks. A locked login opens no session."""
     # From here on an account goes by its id, which unlike its name is never used again.
@@ -106,32 +126,6 @@ def _serve_store(catalog: DataFrame, events: DataFrame, everyone: DataFrame) ->
     )
 
 
-def _registered(users: DataFrame, events: DataFrame, last_id: int) -> tuple[DataFrame, DataFrame]:
-    """The decided sign-ups and deletions, and the lifetimes of all accounts.
-
-    Each depends on the other, since it takes an administrator to delete or create one. Only who has become an
-    administrator is guessed, at first the stored ones; whether they still are follows from the deletions in order.
-    So a second pass is needed only if a new administrator acts.
-    """
-    requests = saved(signups.registry_requests(events))
-    target = F.when(F.col("kind") == "delete_user", F.col("username")).alias("username")
-    guarded = requests.where(~is_open_signup()).select("seq", "actor_id", target)
-
-    def by_admins(everyone: DataFrame) -> DataFrame:
-        admins = everyone.where(F.col("role") == ADMIN).select("user_id", "username", "seq")
-        known = lookup(guarded, admins.toDF("actor_id", "caller", "since"), "actor_id")
-        return known.where((F.col("since") < F.col("seq")) & ~F.col("caller").eqNullSafe(F.col("username")))
-
-    def unfold(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
-        marked = requests.join(effective_deletions(claims).withColumn("permitted", F.lit(True)), "seq", "left")
-        marked = marked.withColumn("permitted", F.coalesce("permitted", is_open_signup()))
-        registry = checkpointed(signups.decide_registry(marked, users))
-        return registry, saved(_lifetimes(users, registry, last_id))
-
-    guess = saved(by_admins(users.withColumn("seq", F.lit(BEFORE_LOG))))
-    return until_stable(guess, unfold, lambda unfolded: by_admins(unfolded[1]))
-
-
 def _lifetimes(users: DataFrame, registry: DataFrame, last_id: int) -> DataFrame:
     """Stored and new accounts, each registered from its ``seq`` until any ``end_seq``."""
     newcomers = signups.new_accounts(having(registry, "registered"), last_id)
