@@ -1,4 +1,4 @@
-"""Snapshots and ledgers that are one file, read in many splits. The accounts and hashes are made up for the tests."""
+"""Snapshots, ledgers and sales files that are read in many splits. The accounts and hashes are made up."""
 
 from __future__ import annotations
 
@@ -15,11 +15,13 @@ from tests.support.metrics import measured
 from tests.support.parallel import run_ahead
 from tillhouse.operators.ordering.slices import MIN_ROWS_SETTING
 from tillhouse.plans.office.expenses import expense_file_report, expense_ledger_scan, expense_tracker_report
+from tillhouse.plans.sales.files import sales_csv_ingest
 from tillhouse.plans.shop.snapshots import shop_snapshot_load
 from tillhouse.sources.delivered import MAX_HELD_BYTES_SETTING, read_files
 from tillhouse.sources.expense_csv import FIELDS, append_to_ledger_file, read_ledger_file
 from tillhouse.sources.large_json import read_json_records
 from tillhouse.sources.output import Output
+from tillhouse.sources.sales_csv import HEADER, load_sales_files
 from tillhouse.sources.single_file import SingleFile
 from tillhouse.sources.snapshot_import import RECORD_KEY, read_snapshots
 
@@ -211,3 +213,35 @@ def test_delivered_ledgers_read_alike_in_splits_and_a_broken_one_spares_the_othe
         months = expense_tracker_report(splitting_spark, data_dir, out, path="inbox")
         assert months.where("month = '2024-01'").first()["total"] == 60
     assert Output(spark, out).read("quarantine").where("reason = 'broken_quoting'").count() == 2
+
+
+def test_delivered_sales_load_alike_in_splits_and_a_bad_one_spares_the_others(spark, splitting_spark, folder, out):
+    header = ",".join(HEADER.values()) + "\r\n"
+    sale = 'S1,2024-01-02,"Desk ""XL"",\r\noak",Home,2,1.50,3.00,C1,North\n'
+    backwards = ",".join(reversed(HEADER.values())) + ",Note\n" + "South,NA,4,4,1,Home,Lamp,2024-02-03,S2\n" * 20
+    # All but the first three files are corrupted on purpose.
+    files = {
+        "sound [1]": "\ufeff\n" + header + (sale + "\nS3,2024-01-05,Refund,Home,1,2,-2\n") * 30,
+        "backwards": backwards,
+        "only a header": header + "\n" * 300,
+        "tiny": "x",
+        "only empty lines": "\r\n" * 300,
+        "no region": header.replace("Region", "Area") + sale * 10,
+        "never closed": header + sale * 10 + 'S4,2024-01-02,"open\n',
+        "bad date": header + sale * 25 + "S5,soon\n" + sale + "S6,later\n",
+        "surplus": header + sale * 7 + sale.replace("North", "North,more"),
+    }
+    data_dir = folder()
+    (inbox := Path(data_dir, "inbox")).mkdir()
+    for name, text in files.items():
+        (inbox / name).write_bytes(text.encode())
+    assert read_files(splitting_spark, str(inbox), "sales_csv").where("content IS NULL").count() == len(files) - 1
+
+    whole = load_sales_files(read_files(spark, str(inbox), "sales_csv"))
+    for _ in range(2):
+        sales = rows_of(sales_csv_ingest(splitting_spark, data_dir, out, path="inbox"))
+        assert_same_rows(sales, rows_of(whole.sales))
+    loaded, quarantine = (rows_of(Output(spark, out).read(name)) for name in ("loaded", "quarantine"))
+    assert_same_rows(quarantine, rows_of(whole.rejected))
+    assert sorted((row["records"], row["dropped"]) for row in loaded) == [(0, 0), (20, 0), (60, 30)]
+    assert len(sales) == 50 and sorted(row["record_no"] or 0 for row in quarantine) == [0, 0, 0, 0, 8, 26]

@@ -24,7 +24,7 @@ BYTE_ORDER_MARK = "\ufeff"
 FILE_KEY = ["file_id", "version"]
 
 # Files of these kinds are read in splits if they are larger than the setting says. That changes no result.
-SPLITTABLE_KINDS = ("expense_csv", "shop_state")
+SPLITTABLE_KINDS = ("sales_csv", "expense_csv", "shop_state")
 MAX_HELD_BYTES_SETTING = "spark.tillhouse.files.maxHeldBytes"
 DEFAULT_MAX_HELD_BYTES = 16 << 20
 

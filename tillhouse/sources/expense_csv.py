@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import ends_inside_quotes, has_broken_quoting, split_fields, split_records
 from tillhouse.functions.text import or_empty
-from tillhouse.operators.keyed import lookup, stacked
+from tillhouse.operators.keyed import stacked
 from tillhouse.operators.ordering.numbering import numbered
-from tillhouse.operators.ordering.timeline import Timeline
-from tillhouse.session import saved
 from tillhouse.sources.delivered import held_and_split, split_files
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.large_csv import csv_records, placed_lines
+from tillhouse.sources.large_csv import csv_records, numbered_records, placed_lines
 from tillhouse.sources.output import LOSSLESS_CSV, FileFormat
 from tillhouse.sources.single_file import SingleFile, text_parts
 
@@ -38,7 +36,7 @@ def read_ledgers(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     records = records.withColumn("record_no", (F.col("index") + 1).cast("bigint"))
     broken = held.where(has_broken_quoting(content)).select("file_id")
     if lines is not None:
-        records, broken = map(stacked, (records, broken), _split_ledgers(lines))
+        records, broken = map(stacked, (records, broken), numbered_records(lines))
     typed = records.withColumn("fields", split_fields(F.col("record"))).select(
         "file_id",
         "record_no",
@@ -99,11 +97,3 @@ def scan_ledger(spark: SparkSession, path: str, line_end: str = "\n") -> DataFra
     if not Folder(spark, path).exists():
         return spark.createDataFrame([], schema)
     return spark.read.options(**{**LEDGER_CSV.options, "lineSep": line_end}).csv(path, schema).fillna("")
-
-
-def _split_ledgers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From the lines of large ledgers, the numbered records of the sound ones and the ids of the others."""
-    records = saved(csv_records(lines, ["file_id"]))
-    broken = saved(records.where(has_broken_quoting(F.col("record"))).select("file_id").distinct())
-    sound = lookup(records, broken, "file_id", "left_anti")
-    return Timeline.of(sound, "file_id", ["place"]).with_rank("record_no").rows, broken

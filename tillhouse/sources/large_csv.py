@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import ends_inside_quotes, split_fields
+from tillhouse.functions.csv_text import ends_inside_quotes, has_broken_quoting, split_fields
 from tillhouse.functions.numbers import or_zero
+from tillhouse.operators.keyed import lookup
 from tillhouse.operators.ordering.timeline import Timeline
 from tillhouse.session import saved
 
@@ -51,6 +52,15 @@ def csv_records(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return records.withColumn("record", _unended()).where(F.col("record") != "")
 
 
+def numbered_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From :func:`file_lines`, each ``record`` with its ``record_no``, and the files whose quoting leaves them none."""
+    records = saved(csv_records(lines, ["file_id"]))
+    is_broken = F.col("record").contains('"') & has_broken_quoting(F.col("record"))
+    broken = saved(records.where(is_broken).select("file_id").distinct())
+    sound = lookup(records, broken, "file_id", "left_anti")
+    return Timeline.of(sound, "file_id", ["place"]).with_rank("record_no").rows, broken
+
+
 def read_csv_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """The names in a UTF-8 file's header line, and the text of each further ``record``. Empty lines are skipped."""
     lines = placed_lines(spark, path)

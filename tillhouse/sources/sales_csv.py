@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.csv_text import has_broken_quoting, split_fields, split_records
 from tillhouse.functions.numbers import read_integer, read_money
 from tillhouse.functions.times import read_date
-from tillhouse.operators.keyed import lookup
+from tillhouse.operators.keyed import lookup, stacked
 from tillhouse.operators.sales.totals import valid_sales
-from tillhouse.session import checkpointed
-from tillhouse.sources.delivered import split_files
-from tillhouse.sources.large_csv import read_csv_records
+from tillhouse.session import checkpointed, saved
+from tillhouse.sources.delivered import held_and_split, split_files
+from tillhouse.sources.large_csv import numbered_records, read_csv_records
 from tillhouse.sources.output import LOSSLESS_CSV, FileFormat
 
 # Each column's name in the header, and the texts that stand for a missing value.
@@ -33,6 +33,9 @@ NULL_MARKERS = ["", "NA", "N/A", "NaN", "null"]
 
 READERS = {"sale_date": read_date, "quantity": read_integer, "unit_price": read_money, "revenue": read_money}
 
+# What a record must know of its file: where the nine columns are, how many there are, and any fault of the whole.
+LAYOUT = ("places", "width", "file_fault")
+
 SALES_CSV = FileFormat("csv", {**LOSSLESS_CSV, "header": "true"})
 
 
@@ -60,7 +63,11 @@ class SalesLoad:
 
 def load_sales_files(files: DataFrame) -> SalesLoad:
     """Type the records of delivered files, finding columns by name. One bad record rejects its file."""
-    records = checkpointed(_typed_records(split_files(files, _lines, "index")))
+    held, large_lines = held_and_split(files)
+    lines = split_files(held, _lines, "index")
+    if large_lines is not None:
+        lines = lines.unionByName(_split_lines(files.dropna(subset="path").select("file_id"), large_lines))
+    records = checkpointed(_typed_records(lines))
     rulings = records.groupBy("file_id").agg(
         F.count("record_no").alias("records"),
         (F.count("record_no") - F.count_if(F.col("revenue") > 0)).alias("dropped"),
@@ -112,17 +119,32 @@ def _unless_marker(field: Column) -> Column:
 
 def _lines(files: DataFrame) -> DataFrame:
     """One row per record, with the ``places`` of the nine columns. A file without usable records keeps one row."""
-    content, header = F.col("content"), F.col("header")
+    content = F.col("content")
     split = files.select("file_id", has_broken_quoting(content).alias("broken"), split_records(content).alias("lines"))
+    body = F.when(F.col("file_fault").isNull(), F.slice("lines", 2, F.size("lines")))
+    described = _with_layout(split, F.get("lines", 0)).withColumn("body", body)
+    return described.select("file_id", *LAYOUT, F.posexplode_outer("body").alias("index", "line"))
+
+
+def _split_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The same rows from the ids and the lines of large files. Each file's header reaches its records by a join."""
+    records, broken = numbered_records(lines)
+    records = saved(records.select("file_id", F.col("record_no") - 2, "record").toDF("file_id", "index", "line"))
+    headers, body = records.where(F.col("index") < 0), records.where(F.col("index") >= 0)
+    headed = files.join(headers, "file_id", "left").join(broken.withColumn("broken", F.lit(True)), "file_id", "left")
+    layouts = saved(_with_layout(headed, F.col("line")).select("file_id", *LAYOUT))
+    return stacked(lookup(body, layouts.where(F.col("file_fault").isNull()), "file_id", "inner"), layouts)
+
+
+def _with_layout(files: DataFrame, first_record: Column) -> DataFrame:
+    """Add the ``LAYOUT`` to files that say whether their quoting is ``broken``."""
+    header = F.col("header")
     places = F.array(*(F.array_position(header, title).cast("int") - 1 for title in HEADER.values()))
-    headed = split.withColumn("header", split_fields(F.get("lines", 0))).withColumn("places", places)
+    headed = files.withColumn("header", split_fields(first_record)).withColumn("places", places)
     file_fault = F.when(F.col("broken"), "broken_quoting").when(
         header.isNull() | F.array_contains("places", -1), "missing_column"
     )
-    body = F.when(file_fault.isNull(), F.slice("lines", 2, F.size("lines")))
-    described = headed.withColumns({"width": F.size(header), "file_fault": file_fault, "body": body})
-    line = F.posexplode_outer("body").alias("index", "line")
-    return described.select("file_id", "places", "width", "file_fault", line)
+    return headed.withColumns({"width": F.size(header), "file_fault": file_fault})
 
 
 def _typed_records(lines: DataFrame) -> DataFrame:
