@@ -32,17 +32,25 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, by: Names, order: Sequence[Column | str] = ("seq",), distinct: bool = False
+        cls,
+        rows: DataFrame,
+        by: Names,
+        order: Sequence[Column | str] = ("seq",),
+        distinct: bool = False,
+        then: Names = (),
     ) -> Timeline:
-        """Order rows ascending. Only copies may tie, and ``distinct`` drops them within the same shuffle."""
+        """Order rows ascending. Only copies may tie, and ``distinct`` drops them within the same shuffle.
+
+        The columns ``then`` break ties in ``order``. They are never sampled or cut on, so they may be of any length.
+        """
         slicing = find_slices(rows, as_list(by), order)
         if distinct and slicing and slicing.has_many_copies:
-            return cls.of(checkpointed(rows.distinct()), by, order)
+            return cls.of(checkpointed(rows.distinct()), by, order, then=then)
         # Computed sort keys become columns, because Spark would sort anew for every window over an expression.
         names = [key if isinstance(key, str) else f"{SORT_KEY}{index}" for index, key in enumerate(order)]
         computed = {name: key for name, key in zip(names, order) if not isinstance(key, str)}
         keyed = (slicing.label(rows) if slicing else rows).withColumns(computed)
-        timeline = cls(keyed, as_list(by), names, slicing)
+        timeline = cls(keyed, as_list(by), [*names, *as_list(then)], slicing)
         if distinct:
             return replace(timeline, _rows=without_copies(keyed, timeline._partition, timeline._order))
         return timeline
