@@ -104,6 +104,12 @@ def test_null_tied_repeated_and_long_turns(spark):
     assert found_digests(chat_windows(turns, history_turns=0)) == expected_digests(rows)
 
 
+def test_tied_turns_go_by_their_whole_text_also_across_slices(crowded_spark):
+    rows = sorted((1, 0, "assistant", f"{number % 9} {'same ' * 30}{number}") for number in range(90))
+    turns = frame(crowded_spark, TURNS, random.Random(0).sample(rows, len(rows)))
+    assert found_digests(chat_windows(turns, history_turns=0)) == expected_digests(rows)
+
+
 def test_the_job_loses_nothing_and_runs_no_python(spark, corpus):
     windows = formatted_conversations(spark, corpus)
     rows = sorted(tuple(row.values()) for row in stored(corpus, "conversations"))

@@ -33,6 +33,9 @@ MARK_TOKENS = 2
 # One row holds the turns for at most about this many windows, so a window also ends wherever such a stretch does.
 STRETCH_WINDOWS = 256
 
+# A cut between slices names this much of a text. That decides how the work is shared, not the order of turns.
+CUT_CHARS = 64
+
 
 def chat_windows(
     turns: DataFrame,
@@ -55,8 +58,8 @@ def chat_windows(
 
     Nothing is cut off: a turn too long to fit beside the system turn gets a window of its own that is
     ``over_budget``. A null text or role is empty, and a null ``conv_id`` is one conversation. Rows go by ``turn``,
-    null last, then by role, then by the first 64 characters and the hash of the text; a repeated row is a further
-    turn. Other columns are ignored. A very long conversation is summed in slices, not in one task.
+    null last, then by role, then by the whole text; a repeated row is a further turn. Other columns are ignored.
+    A very long conversation is summed in slices, not in one task.
     """
     if not 0 <= history_tokens < max_tokens or history_turns < 0:
         raise ValueError("the history may be neither negative nor as large as the window")
@@ -70,8 +73,8 @@ def chat_windows(
         (F.greatest(counted.cast("bigint"), F.lit(0)) + MARK_TOKENS).alias("tokens"),
     )
     turn, is_system = F.struct(start.alias("start"), role, text, tokens), (start == 0) & (role == "system")
-    order = [F.col("turn").isNull(), "turn", "role", F.substring(text, 1, 64), F.xxhash64(text)]
-    timeline = Timeline.of(rows, "conv_id", order).with_total("end", tokens)
+    order = [F.col("turn").isNull(), "turn", "role", F.substring(text, 1, CUT_CHARS)]
+    timeline = Timeline.of(rows, "conv_id", order, then="text").with_total("end", tokens)
     timeline = timeline.with_previous("system", F.when(is_system, turn))
     recent = [F.when(~is_system, turn)]
     for back in range(history_turns):
