@@ -13,8 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The size of the filter in ``prefiltered``: at most 2^19 rows of 64 bits each.
 FILTER_BITS = 1 << 25
 
-# A sample first draws this many times the rows that it needs, since some will be copies.
+# A sample first draws this many times the rows that it needs, since both the draw and their number are uncertain.
 OVERSAMPLING = 4
+MIN_DRAWN = 100
 
 
 def words(text: Column) -> Column:
@@ -70,12 +71,13 @@ def uniform(*columns: Column | str) -> Column:
 
 
 def hash_sample(rows: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` distinct rows, the same ones however the table is laid out.
+    """Up to ``size`` distinct rows, the same ones however the table is laid out and however often rows repeat.
 
     Only a few times that many leave their task. A plain top-k would send ``size`` rows from every task to one.
     """
     draw = uniform(*rows.columns)
-    return rows.where(draw * rows.count() < OVERSAMPLING * size).distinct().orderBy(draw).limit(size)
+    distinct_rows = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    return rows.where(draw * distinct_rows < max(MIN_DRAWN, OVERSAMPLING * size)).distinct().orderBy(draw).limit(size)
 
 
 def single_bit(position: Column) -> Column:
