@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import lookup
-from tillhouse.session import checkpointed, saved
+from tillhouse.session import LoopTable, checkpointed
 
 LINKS = "id bigint, leader bigint"
 
@@ -20,9 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     partial aggregate and a join, so a node with very many links is never gathered in one task.
     """
     downward = links.select(F.greatest("id", "leader").alias("id"), F.least("id", "leader").alias("leader"))
-    edges = checkpointed(downward.where(F.col("id") != F.col("leader")).distinct())
+    edges, latest = checkpointed(downward.where(F.col("id") != F.col("leader")).distinct()), LoopTable()
     while not _are_stars(edges):
-        edges = saved(_small_star(_large_star(edges)))
+        edges = latest.replace(_small_star(_large_star(edges)))
     return edges
 
 
