@@ -6,12 +6,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+# Every task reports its metrics to the driver, in about this many bytes at most.
+TASK_REPORT_BYTES = 20_000
+
 
 @dataclass
 class Work:
     jobs: int = 0
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_to_driver: int = 0
 
 
 def next_job(spark) -> int:
@@ -23,7 +27,12 @@ def work_of(spark, jobs: range) -> Work:
     context.listenerBus().waitUntilEmpty()
     infos = filter(None, map(spark.sparkContext.statusTracker().getJobInfo, jobs))
     stages = [context.statusStore().lastStageAttempt(stage) for stage in {s for info in infos for s in info.stageIds}]
-    return Work(len(jobs), sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages))
+    return Work(
+        len(jobs),
+        sum(stage.inputRecords() for stage in stages),
+        sum(stage.shuffleWriteRecords() for stage in stages),
+        sum(max(0, stage.resultSize() - TASK_REPORT_BYTES * stage.numTasks()) for stage in stages),
+    )
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from tillhouse.operators.blog.pages import POSTS_PER_PAGE, live_posts, newest_fi
 from tillhouse.operators.blog.schedules import SHELF, Shelves
 from tillhouse.operators.blog.search import TEXTS, feed_requests, ids_in_order, match_terms
 from tillhouse.operators.blog.site import unless_too_early
-from tillhouse.operators.keyed import BEFORE_LOG, having, logged, lookup, of_kind, stacked
+from tillhouse.operators.keyed import BEFORE_LOG, having, logged, lookup, of_kind, shuffled, stacked
 from tillhouse.operators.ordering.numbering import numbered
 from tillhouse.operators.ordering.ranking import pages_as_of
 from tillhouse.operators.ordering.timeline import Timeline, as_of
@@ -46,7 +46,7 @@ class PostHistory:
         statuses = Timeline.of(brief, "post_id").with_previous("kept_status", F.col("status")).rows
         spans = Timeline.of(statuses, "post_id", [F.bitwise_not("seq")]).with_previous("next_seq", F.col("seq")).rows
         placed = lookup(spans.drop("status"), self.lives.select("post_id", "position", "end_seq"), "post_id")
-        versions = written.join(placed, ["post_id", "seq"]).withColumns(
+        versions = shuffled(written).join(placed, ["post_id", "seq"]).withColumns(
             {"status": F.coalesce("status", "kept_status"), "end_seq": F.least("next_seq", "end_seq")}
         )
         self.versions = versions.where(F.col("end_seq").isNull() | (F.col("seq") < F.col("end_seq")))
@@ -57,12 +57,13 @@ def replay_feeds(requests: DataFrame, history: PostHistory, per_page: int = POST
     asked = checkpointed(feed_requests(requests, "ts"))
     is_scheduled = (F.col("status") == "draft") & F.col("scheduled_for").isNotNull()
     showable = history.versions.where(is_scheduled | (F.col("status") == post_rules.PUBLISHED))
-    versions = saved(showable.withColumn("post_id", F.struct("post_id", "seq")))
+    spell = {"due": F.when(is_scheduled, F.col("scheduled_for")), "post_id": F.struct("post_id", "seq")}
+    spells = saved(showable.withColumns(spell).select(*spell, "position", "seq", "end_seq", *TEXTS))
 
-    texts = versions.select("post_id", *(ascii_lower(name).alias(name) for name in TEXTS))
-    spells = versions.select("post_id", "position", "seq", "end_seq", F.when(is_scheduled, F.col("scheduled_for")))
-    spells = spells.toDF("post_id", "position", "seq", "end_seq", "due").withColumn("weight", F.lit(1))
-    matching = lookup(match_terms(asked.select("term").distinct(), texts), spells, "post_id", "inner")
+    # A spell travels with its texts. Spark takes the matches to be as small as their packed lists, and would
+    # broadcast them if they were joined to the spells afterwards.
+    texts = spells.withColumns({name: ascii_lower(name) for name in TEXTS})
+    matching = match_terms(asked.select("term").distinct(), texts).withColumn("weight", F.lit(1))
     shelves = Shelves(asked, spells)
     skip = F.try_multiply(F.col("page") - 1, F.lit(per_page))
     pages = pages_as_of(shelves.requests.withColumn("skip", skip), shelves.stocked(matching), ["term", SHELF], per_page)

@@ -67,6 +67,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left") -> D
     return rows.join(table.withColumns(same_keys), list(same_keys), how).withColumns(same_keys)
 
 
+def shuffled(table: DataFrame, is_large: bool = True) -> DataFrame:
+    """Keep a large side of a join from being broadcast, however small its compressed files look to Spark."""
+    return table.hint("merge") if is_large else table
+
+
 def key_lookup(table: DataFrame, keys: DataFrame, on: Names) -> DataFrame:
     """Each row of ``keys`` with the earliest row of ``table`` that matches, and whether one was ``found``."""
     earliest = first_per_key(table, on).drop("seq").withColumn("found", F.lit(True))

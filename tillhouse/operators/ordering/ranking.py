@@ -13,9 +13,9 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import Names, as_list, stacked
+from tillhouse.operators.keyed import Names, as_list, lookup, stacked
 from tillhouse.operators.ordering.timeline import Timeline
-from tillhouse.session import checkpointed, saved
+from tillhouse.session import saved
 
 # A node of the tree has at most two to this power children.
 MAX_LEVEL_BITS = 5
@@ -41,24 +41,28 @@ def pages_as_of(requests: DataFrame, spells: DataFrame, key: Names, count: int)
     """
     key, weight = as_list(key), F.col("weight")
     ends = F.stack(F.lit(2), "seq", weight, "end_seq", -weight).alias("seq", "weight")
-    changes = checkpointed(spells.select(*key, "position", ends).dropna(subset="seq"))
+    changes = saved(spells.select(*key, "position", ends).dropna(subset="seq"))
     bits = max(1, (changes.agg(F.max("position")).first()[0] or 0).bit_length())
     level_bits = ceil(bits / ceil(bits / MAX_LEVEL_BITS))
 
     node, rank, size, skip = F.col("node"), F.col("rank"), F.col("size"), F.col("skip")
-    children = F.sequence(node * 2**level_bits, (node + 1) * 2**level_bits - 1)
+    family = [*key, "parent"]
     in_earlier_siblings = F.sum(size).over(Window.partitionBy("seq", "rank").orderBy("node")) - size
     zero = F.lit(0).cast("bigint")
-    reached, levels = requests.select(*key, "seq", "skip", zero.alias("node"), zero.alias("rank")), []
+    reached, levels = requests.select(*key, "seq", "skip", zero.alias("parent"), zero.alias("rank")), []
     for shift in reversed(range(0, bits, level_bits)):
-        moves = changes.groupBy(*key, F.shiftright("position", shift).alias("node"), "seq")
-        log = stacked(moves.agg(F.sum(weight).alias("weight")), reached.withColumn("node", F.explode(children)))
+        # Only the changes below a node that is reached count, and a request asks only the children that have any.
+        placed = {"node": F.shiftright("position", shift), "parent": F.shiftright("position", shift + level_bits)}
+        below = lookup(changes.withColumns(placed), saved(reached.select(*family).distinct()), family, "left_semi")
+        moves = saved(below.groupBy(*family, "node", "seq").agg(F.sum(weight).alias("weight")).where(weight != 0))
+        children = moves.groupBy(*family).agg(F.collect_set(node).alias("node"))
+        log = stacked(moves, saved(lookup(reached, children, family)).withColumn("node", F.explode(node)))
         sized = Timeline.of(log, [*key, "node"], ["seq", weight.isNull()]).with_total("size", weight).rows
         filled = sized.where(weight.isNull() & (size > 0)).repartition("seq").groupBy("seq", "skip", "rank", "node")
         nodes = filled.agg(F.sum(size).alias("size"), F.collect_list(F.struct(*key)).alias("lists"))
         levels.append(saved(nodes.withColumn("rank", rank + in_earlier_siblings)))
         on_page = levels[-1].where((rank - skip < count) & (rank + size > skip))
-        reached = on_page.select(F.inline("lists"), "seq", "skip", "node", "rank")
+        reached = on_page.select(F.inline("lists"), "seq", "skip", node.alias("parent"), "rank")
     return Pages(
         totals=levels[0].groupBy("seq").agg(F.sum(size).alias("total")),
         shown=on_page.select("seq", node.alias("position"), "rank"),
