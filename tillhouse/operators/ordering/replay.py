@@ -5,11 +5,12 @@ taking 3, 3 and 2 ends at 0, not at -3. The events of a key are therefore gather
 which is a column expression, is folded over it. That takes one shuffle and no Python.
 
 No array may grow with the data. A busy key is cut into blocks that are folded side by side, once the state with
-which each opens is known. Every rule has its own way of finding those states without stepping through the key.
+which each opens is known. Every rule has its own way of finding those states.
 """
 
 from __future__ import annotations
 
+import sys
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -62,11 +63,13 @@ class Rule(ABC):
         key: The column whose values have independent states.
         state: The type and the initial value of each of the state's fields.
         unreported: The fields that are too large to be listed with every event.
+        longest_fold: If the state grows with the events, how many of them make a key busy at the latest.
     """
 
     key: str
     state: Mapping[str, tuple[str, Any]]
     unreported: tuple[str, ...] = ()
+    longest_fold: int = sys.maxsize
 
     @abstractmethod
     def step(self, state: Column, event: Column) -> Column:
@@ -107,7 +110,7 @@ def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> D
 
     ``opening`` has the key and its state before the log; what it lacks of that is the rule's initial state.
     """
-    key, limit = rule.key, max(MIN_BLOCK_SIZE, min_rows(events))
+    key, limit = rule.key, max(MIN_BLOCK_SIZE, min(min_rows(events), rule.longest_fold))
     opening = events.select(key).limit(0) if opening is None else opening.dropna(subset=key)
     openings = opening.select(key, rule.opening(opening).alias(OPENING))
     initial = {OPENING: F.coalesce(OPENING, rule.opening(events.select()))}

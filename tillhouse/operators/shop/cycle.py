@@ -1,36 +1,30 @@
 """The stock of one product when failed payments give back what their carts held.
 
-What comes back depends on which adds were accepted, and that on what came back before. The blocks of a busy product
-are therefore first decided from a guess. Their decisions imply what each cart carries into each block, and their
-stock maps imply each block's opening stock. Blocks that assumed otherwise are decided again, until all fit together.
-Every pass puts at least the first wrong block right. Two or three suffice in practice: ample stock accepts every add
-whatever the guess, and a product that sells out forgets it.
+What comes back depends on which adds were accepted, and that on what came back before. In a product that keeps selling
+out, one unit more or less changes which cart gets it and when it returns, so a wrong guess at a block's opening is
+never forgotten. The state is therefore handed from block to block, by one scan of three numbers per event that holds
+only the carts still at risk. Sorting the events and deciding them stay side by side.
 """
 
 from __future__ import annotations
 
-import logging
-from itertools import count
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.ordering.replay import BLOCK, EVENTS, OPENING, Blocks, Rule, decided_events
+from tillhouse.operators.ordering.replay import BLOCK, EVENTS, OPENING, Blocks, Rule
+from tillhouse.operators.ordering.settling import in_order, walk
 from tillhouse.operators.ordering.timeline import Timeline
 from tillhouse.operators.shop.stock import STOCK_KINDS, request_outcome, stock_after
-from tillhouse.operators.shop.stock_maps import block_openings
-from tillhouse.session import checkpointed, saved
-
-log = logging.getLogger(__name__)
 
 # Stands in for the checkout of a cart whose payment never fails, and so needs no tally.
 NEVER_FAILS = -(2**63)
 
 FAILURE_KINDS = ("failure", "last_failure")
-LISTING_KINDS = ("listed", "withdrawn")
 
-PLACE = ["product_id", BLOCK]
+# What an event does to a product, as the hand-over between blocks reads it.
+REQUEST, REMOVAL, FAILURE, LAST_FAILURE, LISTING, WITHDRAWAL, EARLIER_LINE = range(7)
 
 
 class Cycle(Rule):
@@ -48,6 +42,8 @@ class Cycle(Rule):
         "at_risk": ("array<struct<checkout bigint, held bigint>>", None),
     }
     unreported = ("at_risk",)
+    # Every step of a fold copies the carts at risk, so its time and memory can grow with the square of its length.
+    longest_fold = 4_000
 
     def step(self, state: Column, event: Column) -> Column:
         kind, change, checkout = event["kind"], event["change"], event["checkout"]
@@ -67,30 +63,15 @@ class Cycle(Rule):
         return self.decision(outcome, state, stock=stock, returned=returned, at_risk=at_risk)
 
     def open_blocks(self, blocks: Blocks) -> DataFrame:
-        assumed = saved(blocks.rows.select(*PLACE, f"{OPENING}.stock", f"{OPENING}.at_risk"))
-        tried = blocks.rows
-        for number in count():
-            tried = self._tried(tried, assumed)
-            implied = saved(assumed.drop("at_risk").join(_carried_in(tried), PLACE, "left"))
-            if not implied.exceptAll(assumed).isEmpty():
-                tried = self._tried(tried, implied)
-            elif _stock_fits(tried):
-                return assumed
-            log.info("Pass %d over the blocks of busy products", number + 1)
-            stock = _opening_stock(tried, forgetful=number > 0)
-            assumed = saved(implied.drop("stock").join(stock, PLACE).select(*assumed.columns))
-
-    def _tried(self, blocks: DataFrame, assumed: DataFrame) -> DataFrame:
-        """The blocks with the ``decisions`` that follow from their assumed openings, and their ``closing`` stock.
-
-        A block that has been decided from the same opening before is not folded again.
-        """
-        decisions, opening = self.decisions(), self.opening(assumed)
-        opened = blocks.drop("stock", "at_risk").join(assumed, PLACE).withColumn("is_same", F.col(OPENING) == opening)
-        if "decisions" in blocks.columns:
-            decisions = F.when(F.col("is_same"), F.col("decisions")).otherwise(decisions)
-        decided = checkpointed(opened.withColumn(OPENING, opening).withColumn("decisions", decisions))
-        return decided.withColumn("closing", F.element_at("decisions", -1)["stock"])
+        inputs = {
+            "first_stock": F.col(OPENING)["stock"],
+            "effects": F.transform(EVENTS, _effect),
+            "changes": F.transform(EVENTS, lambda event: or_zero(event["change"])),
+            "checkouts": F.transform(EVENTS, lambda event: F.coalesce(event["checkout"], F.lit(NEVER_FAILS))),
+        }
+        brief = in_order(blocks.rows.withColumns(inputs).select(self.key, BLOCK, *inputs), [self.key], [BLOCK])
+        state = f"stock bigint, at_risk {self.state['at_risk'][0]}"
+        return walk(brief, [self.key], [BLOCK, *inputs], state, _Handover).drop(*inputs)
 
 
 def with_holdings(moves: DataFrame, line: list[str]) -> DataFrame:
@@ -108,45 +89,43 @@ def _moves_cart(kind: Column, outcome: Column) -> Column:
     return (outcome == "accepted") | (kind == "remove")
 
 
-def _carried_in(tried: DataFrame) -> DataFrame:
-    """What the carts ``at_risk`` hold as each block opens, as far as the block has events of theirs."""
-    events = decided_events(tried, F.col("decisions"), *PLACE).where(F.col("checkout") != NEVER_FAILS)
-    change = F.when(_moves_cart(F.col("kind"), F.col("outcome")), F.col("change")).otherwise(0).alias("change")
-    moves = with_holdings(saved(events.select(*PLACE, "seq", "checkout", change)), ["product_id", "checkout"])
-    carts = moves.groupBy(*PLACE, "checkout").agg(F.min_by("held_before", "seq").alias("held"))
-    holdings = F.sort_array(F.collect_list(F.struct("checkout", "held"))).alias("at_risk")
-    return carts.where(F.col("held") > 0).groupBy(*PLACE).agg(holdings)
-
-
-def _stock_fits(tried: DataFrame) -> bool:
-    """Whether every block opened with the stock at which the one before it closed."""
-    handed_on = tried.select("product_id", F.col(BLOCK) + 1, "closing").toDF(*PLACE, "handed_on")
-    compared = tried.select(*PLACE, "stock").join(handed_on, PLACE)
-    return compared.where(~F.col("stock").eqNullSafe(F.col("handed_on"))).isEmpty()
-
-
-def _opening_stock(tried: DataFrame, forgetful: bool) -> DataFrame:
-    """Each block's opening ``stock`` if failed payments return what they did in the trial.
-
-    A block that relists its product closes as it did in the trial, and a new stretch starts behind it. If
-    ``forgetful``, so does one that sold out and had returns, since another opening would not keep those the same.
-    """
-    events, decisions = F.col(EVENTS), F.col("decisions")
-    changes = F.zip_with(events["change"], decisions["returned"], lambda change, returned: change + returned)
-    changes = F.filter(changes, lambda _, index: events[index]["kind"].isin(*STOCK_KINDS, *FAILURE_KINDS))
-    ends_stretch = F.arrays_overlap(events["kind"], F.lit(list(LISTING_KINDS)))
-    if forgetful:
-        smallest_add = -F.array_max(F.filter(events, lambda event: event["kind"] == "add")["change"])
-        sold_out = F.array_min(decisions["stock"]) < smallest_add
-        ends_stretch |= sold_out & F.arrays_overlap(events["kind"], F.lit(list(FAILURE_KINDS)))
-
-    def stretch(after: Column, stock: str) -> Column:
-        return F.struct("product_id", after.alias("after"), F.col(stock).alias("stock"))
-
-    ends = tried.select("product_id", F.col(BLOCK).alias("seq"), F.when(ends_stretch, stretch(F.col(BLOCK), "closing")))
-    starts = tried.where(F.col(BLOCK) == 0).select("product_id", F.lit(-1), stretch(F.lit(-1).cast("bigint"), "stock"))
-    timeline = Timeline.of(saved(ends.union(starts).toDF("product_id", "seq", "next")), "product_id")
-    stretches = saved(timeline.with_previous("stretch", F.col("next")).rows.drop("next"))
-    blocks = tried.select("product_id", F.col(BLOCK).alias("seq"), changes.alias("changes"))
-    placed = checkpointed(blocks.join(stretches, ["product_id", "seq"]).withColumn("stock", F.col("stretch.stock")))
-    return block_openings(placed).select("stretch.product_id", F.col("seq").alias(BLOCK), "stock")
+def _effect(event: Column) -> Column:
+    kind = event["kind"]
+    return (
+        F.when(kind == "remove", REMOVAL)
+        .when(kind.isin(*STOCK_KINDS), REQUEST)
+        .when(kind == "failure", FAILURE)
+        .when(kind == "last_failure", LAST_FAILURE)
+        .when((kind == "listed") & event["change"].isNotNull(), LISTING)
+        .when(kind.isin("listed", "withdrawn"), WITHDRAWAL)
+        .otherwise(EARLIER_LINE)
+        .cast("tinyint")
+    )
+
+
+class _Handover:
+    """One product's stock and carts at risk as its blocks go by."""
+
+    def __init__(self, _key: tuple) -> None:
+        self._stock, self._held = None, {}
+
+    def __call__(
+        self, block: int, first_stock: int | None, effects: np.ndarray, changes: np.ndarray, checkouts: np.ndarray
+    ) -> tuple[int | None, list[tuple[int, int]]]:
+        """A block's opening stock, and what the carts that it has events of hold then."""
+        stock, held, carts = self._stock if block else first_stock, self._held, checkouts.tolist()
+        opening = stock, [(cart, held[cart]) for cart in dict.fromkeys(carts) if cart in held]
+        for effect, change, cart in zip(effects.tolist(), changes.tolist(), carts):
+            if effect in (REQUEST, REMOVAL):
+                if stock is not None and (change > 0 or stock >= -change):
+                    stock += change
+                elif effect == REQUEST:
+                    continue
+            elif effect in (LISTING, WITHDRAWAL):
+                stock = change if effect == LISTING else None
+            elif effect != EARLIER_LINE and stock is not None:
+                stock += held.get(cart, 0)
+            if cart != NEVER_FAILS and (units := held.pop(cart, 0) - change) > 0 and effect != LAST_FAILURE:
+                held[cart] = units
+        self._stock = stock
+        return opening
