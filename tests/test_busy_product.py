@@ -15,6 +15,7 @@ SHOPPERS = 2_000
 # The product has 20 blocks, and a pass over them for each would take far more Spark jobs than this.
 MAX_SPARK_JOBS = {
     "checkout_order_lines": 100,
+    "open_cart_totals": 100,
 }
 
 
