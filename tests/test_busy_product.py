@@ -16,6 +16,7 @@ SHOPPERS = 2_000
 MAX_SPARK_JOBS = {
     "checkout_order_lines": 100,
     "open_cart_totals": 100,
+    "payment_receipts": 100,
 }
 
 
