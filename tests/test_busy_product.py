@@ -17,6 +17,7 @@ MAX_SPARK_JOBS = {
     "checkout_order_lines": 100,
     "open_cart_totals": 100,
     "payment_receipts": 100,
+    "shop_closing_stock": 100,
 }
 
 
