@@ -18,6 +18,7 @@ MAX_SPARK_JOBS = {
     "open_cart_totals": 100,
     "payment_receipts": 100,
     "shop_closing_stock": 100,
+    "shop_order_replay": 200,
 }
 
 
