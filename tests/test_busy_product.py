@@ -19,6 +19,7 @@ MAX_SPARK_JOBS = {
     "payment_receipts": 100,
     "shop_closing_stock": 100,
     "shop_order_replay": 200,
+    "shop_platform_replay": 400,
 }
 
 
