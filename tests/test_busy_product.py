@@ -20,6 +20,7 @@ MAX_SPARK_JOBS = {
     "shop_closing_stock": 100,
     "shop_order_replay": 200,
     "shop_platform_replay": 400,
+    "shop_request_outcomes": 150,
 }
 
 
