@@ -21,6 +21,7 @@ MAX_SPARK_JOBS = {
     "shop_order_replay": 200,
     "shop_platform_replay": 400,
     "shop_request_outcomes": 150,
+    "shop_session_replay": 500,
 }
 
 
