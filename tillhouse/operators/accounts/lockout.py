@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import lookup, stacked
+from tillhouse.operators.keyed import lookup, shuffled, stacked
 from tillhouse.operators.ordering.chains import LINK, NEXT, links_in_force
 from tillhouse.operators.ordering.replay import BLOCK, OPENING, POSITION, Blocks, Rule
 from tillhouse.session import saved
@@ -107,7 +107,7 @@ class Lockout(Rule):
         while not ended or not searches.isEmpty():
             at_node = searches.withColumn("node", F.shiftright("cursor", NODE_BITS))
             first_few = F.slice(F.filter("children", is_late), 1, F.least(needed, F.lit(2**NODE_BITS)).cast("int"))
-            seen = lookup(at_node, tree, [self.key, "level", "node"]).withColumn("late", first_few)
+            seen = lookup(at_node, shuffled(tree), [self.key, "level", "node"]).withColumn("late", first_few)
             seen = seen.withColumn(NEXT, F.when(level == 0, F.get(renewing, 0)[POSITION]))
             searches = saved(seen.withColumns(moved).select(*states.columns, NEXT, *moved))
             ended.append(searches.where(has_ended))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.keyed import lookup, stacked
+from tillhouse.operators.keyed import lookup, shuffled, stacked
 from tillhouse.operators.ordering.replay import BLOCK, POSITION, Blocks
 from tillhouse.operators.ordering.timeline import as_of
 from tillhouse.session import LoopTable, saved
@@ -59,8 +59,9 @@ def _entries(hops: DataFrame, key: str) -> DataFrame:
     hops = latest.replace(hops).withColumn("_reached", F.col(POSITION) < 0)
     while not hops.where(is_reached & F.col(NEXT).isNotNull()).isEmpty():
         arrivals = hops.groupBy(key, F.col(NEXT).alias(POSITION)).agg(F.bool_or(is_reached).alias("_arrived"))
-        live = hops.join(arrivals, [key, POSITION], "left").where(is_reached | F.col("_arrived").isNotNull())
-        doubled = lookup(live, live.select(key, POSITION, NEXT).toDF(key, NEXT, "_further"), [key, NEXT])
+        arrived = hops.join(shuffled(arrivals), [key, POSITION], "left")
+        live = arrived.where(is_reached | F.col("_arrived").isNotNull())
+        doubled = lookup(live, shuffled(live.select(key, POSITION, NEXT).toDF(key, NEXT, "_further")), [key, NEXT])
         reached = (is_reached | F.col("_arrived")).alias("_reached")
         hops = latest.replace(doubled.select(key, POSITION, "_last", F.col("_further").alias(NEXT), reached))
     return hops.where(is_reached)

@@ -126,7 +126,8 @@ def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> D
         # The count is explicit, because Spark would merge partitions by their bytes and not by the folding ahead.
         shared_out = ranked.select(key, block, EVENTS).repartition(shuffle_partitions(events.sparkSession), key, BLOCK)
         blocks = shared_out.groupBy(key, BLOCK).agg(F.sort_array(F.collect_list(EVENTS)).alias(EVENTS))
-        blocks = checkpointed(lookup(blocks, openings, key).withColumns(initial))
+        busy_openings = saved(openings.join(busy_keys, is_busy, "left_semi"))
+        blocks = checkpointed(lookup(blocks, busy_openings, key).withColumns(initial))
         opened = rule.open_blocks(Blocks(blocks.dropna(subset=key), key, size))
         opened = saved(opened.select(key, BLOCK, rule.opening(opened).alias(OPENING)))
         cut = blocks.drop(OPENING).join(opened, [key, BLOCK], "left")

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.keyed import shuffled
 from tillhouse.session import saved
 
 BUCKET = "key_bucket"
@@ -48,10 +49,10 @@ class KeyedTable:
     def __init__(self, rows: DataFrame, key: str) -> None:
         self._rows, self._key = rows, key
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``keys``."""
-        (rows, bits), wanted = self._stored, keys.select(self._key)
-        found = rows.where(holding(wanted, self._key, bits)).join(wanted.distinct(), self._key, "left_semi")
+    def rows_of(self, keys: DataFrame, many: bool = False) -> DataFrame:
+        """The rows whose key occurs in ``keys``, which are not broadcast if they are ``many``."""
+        (rows, bits), wanted = self._stored, shuffled(keys.select(self._key).distinct(), many)
+        found = rows.where(holding(keys, self._key, bits)).join(wanted, self._key, "left_semi")
         return found.select(*self._rows.columns)
 
     @cached_property

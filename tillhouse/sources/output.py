@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.keyed import delete_by_key, last_per_key, stacked
+from tillhouse.operators.keyed import delete_by_key, last_per_key, shuffled, stacked
 from tillhouse.session import scratch_folder, side_by_side
 from tillhouse.sources.buckets import BUCKET, bucket_bits, holding, in_buckets
 from tillhouse.sources.folders import Folder
@@ -143,9 +143,9 @@ class Output:
             return self._load(name, *self.paths(name))
         return _merged(self._parts(name, keys), key).select(*self._schema(name).names)
 
-    def versions(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows that an upserted table has for some keys, and maybe some that they replaced."""
-        return stacked(*self._parts(name, keys))
+    def versions(self, name: str, keys: DataFrame, many: bool = False) -> DataFrame:
+        """The rows that an upserted table has for a few or ``many`` keys, and maybe some that they replaced."""
+        return stacked(*self._parts(name, keys, many))
 
     def extend(self, name: str, rows: DataFrame, initial: DataFrame) -> Change:
         """The change that appends to a table, which on the first run starts with the rows of ``initial``."""
@@ -214,13 +214,13 @@ class Output:
         rows = self.spark.read.load(list(paths), table["format"], stored, **table["options"])
         return (rows if buckets is None else rows.where(buckets)).select(*schema.names)
 
-    def _parts(self, name: str, keys: DataFrame | None) -> list[DataFrame]:
+    def _parts(self, name: str, keys: DataFrame | None, many: bool = False) -> list[DataFrame]:
         if keys is None:
             return [self._load(name, path) for path in self.paths(name)]
         table = self._release["tables"][name]
         buckets, wanted = holding(keys, table["key"], table.get("bits", 0)), keys.select(table["key"]).distinct()
         parts = (self._load(name, path, buckets=buckets) for path in self.paths(name))
-        return [part.join(wanted, table["key"], "left_semi") for part in parts]
+        return [part.join(shuffled(wanted, many), table["key"], "left_semi") for part in parts]
 
     def _settled_parts(self, parts: list[str]) -> list[str]:
         sizes, count = [self.folder.size(part) for part in parts], 0

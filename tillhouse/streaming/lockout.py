@@ -16,7 +16,7 @@ from tillhouse.operators.accounts import logins
 from tillhouse.operators.accounts.lockout import LOCK_MINUTES, MAX_FAILURES, Lockout
 from tillhouse.operators.accounts.permissions import ADMIN, named_accounts
 from tillhouse.operators.accounts.tokens import RESET_LIFETIME
-from tillhouse.operators.keyed import having, lookup, of_kind, stacked
+from tillhouse.operators.keyed import having, lookup, of_kind, shuffled, stacked
 from tillhouse.session import checkpointed
 from tillhouse.sources.buckets import KeyedTable
 from tillhouse.sources.output import Change, Output, append
@@ -42,13 +42,13 @@ def lockout_writer(
         token_events = of_kind(batch.rows, *TOKEN_KINDS).dropna(subset="token_id")
         no_tokens = token_events.limit(0).select("token_id", "seq", "ts", "username", F.lit(False).alias("spent"))
         tokens = batch.resume(token_events, "token_id", no_tokens, "tokens")
-        histories = checkpointed(_token_histories(tokens))
+        histories = checkpointed(_token_histories(tokens, batch.is_large))
         resets = histories.select(F.col("use_seq").alias("seq"), "username").dropna()
         actors = staff.rows_of(of_kind(batch.rows, "unlock").select(F.col("actor_id").alias("user_id")))
         attempts = logins.lock_events(batch.rows, resets, actors)
-        locks = batch.resume(attempts, "username", stored.rows_of(attempts), "locks")
+        locks = batch.resume(attempts, "username", stored.rows_of(attempts, batch.is_large), "locks")
         decided = checkpointed(logins.apply_lockout(locks.timely, locks.state, rule))
-        owners = named_accounts(locks.state, "active")
+        owners = shuffled(named_accounts(locks.state, "active"), batch.is_large)
         alerts = lookup(having(decided, "locked_out"), owners, "username")
         return {
             "alerts": append(alerts.select("seq", "user_id", "username", "locked_until")),
@@ -79,7 +79,7 @@ def _lockout_events(events: DataFrame) -> DataFrame:
     return of_kind(events, "login", "unlock", *TOKEN_KINDS).select(*fields)
 
 
-def _token_histories(tokens: Resumed) -> DataFrame:
+def _token_histories(tokens: Resumed, many: bool) -> DataFrame:
     """The next state of each token with timely events, and the ``use_seq`` at which they spend it, if they do."""
     kind, first = F.col("kind"), F.col("first")
     requests = stacked(of_kind(tokens.timely, "reset_request"), tokens.state.dropna(subset="seq"))
@@ -87,7 +87,7 @@ def _token_histories(tokens: Resumed) -> DataFrame:
     in_time = (F.col("seq") > first["seq"]) & (F.col("ts") <= first["ts"] + F.lit(RESET_LIFETIME))
     was_spent = first["spent"].eqNullSafe(True)
     use_seq = F.min(F.when((kind == "reset_use") & in_time & ~was_spent, F.col("seq"))).alias("use_seq")
-    by_token = lookup(tokens.timely, firsts, "token_id").groupBy("token_id", "first")
+    by_token = lookup(tokens.timely, shuffled(firsts, many), "token_id").groupBy("token_id", "first")
     summed_up = by_token.agg(use_seq, F.max("seq").alias("last_seq"))
     spent = (was_spent | F.col("use_seq").isNotNull()).alias("spent")
     return summed_up.select("token_id", "first.seq", "first.ts", "first.username", spent, "last_seq", "use_seq")

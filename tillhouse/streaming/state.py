@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.keyed import last_per_key, lookup, stacked
-from tillhouse.operators.ordering.slices import working_on_rows
+from tillhouse.operators.keyed import last_per_key, lookup, shuffled, stacked
+from tillhouse.operators.ordering.slices import min_rows, working_on_rows
 from tillhouse.session import checkpointed
 from tillhouse.sources.output import Change, Output, append, upsert
 from tillhouse.streaming.feed import Batch, publishing
@@ -35,6 +35,7 @@ class OrderedBatch:
 
     Attributes:
         overlaps: Whether it starts at or below a ``seq`` that an earlier batch had. Only then can anything be late.
+        is_large: Whether it has too many rows for their keys or state to pass through the driver as a broadcast.
     """
 
     def __init__(self, batch: Batch) -> None:
@@ -42,6 +43,7 @@ class OrderedBatch:
         self.size, first, last = batch.rows.agg(F.count("*"), F.min("seq"), F.max("seq")).first()
         reached = batch.output.notes.get("last_seq")
         self.overlaps = None not in (first, reached) and first <= reached
+        self.is_large = self.size >= min_rows(batch.rows)
         if self.size:
             batch.notes["last_seq"] = last if reached is None else max(last, reached)
 
@@ -49,9 +51,10 @@ class OrderedBatch:
         """Pick up some events' keys from a published table of their state and ``last_seq``, or else from ``stored``."""
         if table not in self._output.tables:
             return Resumed(events, stored)
-        known = checkpointed(last_per_key(stacked(stored, self._output.versions(table, events)), key, order="last_seq"))
+        published = self._output.versions(table, events, self.is_large)
+        known = checkpointed(last_per_key(stacked(stored, published), key, order="last_seq"))
         if self.overlaps:
-            marked = checkpointed(lookup(events, known.select(key, "last_seq"), key))
+            marked = checkpointed(lookup(events, shuffled(known.select(key, "last_seq"), self.is_large), key))
             is_late = (F.col("seq") <= F.col("last_seq")).eqNullSafe(True)
             self._late.append(marked.where(is_late).select("seq"))
             events = marked.where(~is_late).drop("last_seq")
@@ -64,7 +67,7 @@ class OrderedBatch:
     def set_aside(self) -> dict[str, Change]:
         """The change that lists the late events in ``late``."""
         if self._late:
-            return {"late": append(self.rows.join(stacked(*self._late), "seq", "left_semi"))}
+            return {"late": append(self.rows.join(shuffled(stacked(*self._late), self.is_large), "seq", "left_semi"))}
         return {} if "late" in self._output.tables else {"late": append(self.rows.limit(0))}
 
 

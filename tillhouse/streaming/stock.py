@@ -31,7 +31,7 @@ def reservation_writer(events: DataFrame, catalog: DataFrame, output: Output) ->
         keyed, keyless = batch.rows.dropna(subset="product_id"), batch.rows.where(F.col("product_id").isNull())
         # A request that names no product has no state to be late for, but a copy of it still counts once.
         keyless = output.unseen(keyless, seen="decisions") if batch.overlaps else keyless
-        known = batch.resume(keyed, "product_id", listed.rows_of(keyed), "stock")
+        known = batch.resume(keyed, "product_id", listed.rows_of(keyed, batch.is_large), "stock")
         decided = checkpointed(replay(known.timely.unionByName(keyless), RESERVATION, known.state))
         levels = _last_level(decided.dropna(subset="product_id"), "stock")
         return {"decisions": append(reservation_columns(decided)), "stock": batch.keep(levels, "product_id")}
@@ -57,7 +57,7 @@ def low_stock_writer(
     stored = KeyedTable(stocked, "product_id")
 
     def changes(batch: OrderedBatch) -> dict[str, Change]:
-        records = stored.rows_of(batch.rows)
+        records = stored.rows_of(batch.rows, batch.is_large)
         known = batch.resume(batch.rows, "product_id", records.drop("sku"), "stock")
         ledger = checkpointed(running_stock(known.state, known.timely))
         before, after = (F.col("balance") - F.col("change")).alias("stock_before"), F.col("balance")
