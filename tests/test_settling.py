@@ -94,6 +94,19 @@ def test_each_pass_along_a_chain_too_large_for_one_task_reads_only_what_changed(
     assert first > 8_000 and len(later) >= 18 and sum(later) / len(later) < first / 8
 
 
+def test_a_large_circle_that_no_correction_names_is_worked_out_once(spark, folder, monkeypatch):
+    outlooks, outlook = [], rights.Outlook
+    monkeypatch.setattr(rights, "Outlook", lambda *given: outlooks.append(given) or outlook(*given))
+    tables = unlock_chain(1, first_is_free=True, logouts=150)
+    own_unlock = {"kind": "unlock", "username": "0", "session_token": 0}
+    tables["shop_requests"] = log_of(*tables["shop_requests"], own_unlock)
+
+    decided = shop_access_replay(session_with(spark, min_rows=100), folder(**tables))
+
+    assert column(decided, "allowed") == [True] * 153
+    assert len(outlooks) == 1
+
+
 def tangled_requests(rng):
     """Few names and tokens, so that they are reused all the time. Many of the logins attack one administrator."""
     names = [*"aaaaabcdefghijkl", None]

@@ -46,22 +46,27 @@ NAMING_KINDS = (USER, SESSION, ISSUE, "login", "signup", "unlock", "delete_user"
 def granted_requests(history: DataFrame, rule: Lockout) -> DataFrame:
     """The ``seq`` of the guarded requests whose caller has the right, from the rows that :class:`Outlook` takes."""
     rows = saved(_in_circles(history))
-    circle, target = F.col("circle"), F.col("target")
+    circle, target, is_large = F.col("circle"), F.col("target"), F.col("circle.is_large")
     # A walk knows its own decisions. Any other matters only if the request names someone who has a say.
-    is_guess = F.col("asks") & target.isNotNull() & ((target != circle) | circle["is_large"])
-    relevant = KeyedTable(rows.dropna(subset="target"), "circle")
-    stale, corrections, latest = rows.where(is_guess).select("circle"), None, LoopTable()
+    is_guess = F.col("asks") & target.isNotNull() & ((target != circle) | is_large)
+    # Large circles are costly to work out, so they are always ruled on in full, and their last ruling stands.
+    relevant = KeyedTable(rows.where(target.isNotNull() | is_large), "circle")
+    stale, corrections, latest = rows.where(is_guess | is_large).select("circle"), None, LoopTable()
+    rulings, latest_rulings = None, LoopTable()
     for number in count(1):
-        if (any_large := stale.agg(F.max(circle["is_large"])).first()[0]) is None:
+        if (any_large := stale.agg(F.max(is_large)).first()[0]) is None:
             break
         log.info("Pass %d over the circles whose rights are in doubt", number)
-        ruled = _ruled(relevant.rows_of(stale), corrections, rule, any_large)
+        ruled = _ruled(relevant.rows_of(stale), corrections, rule, any_large).withColumn("pass", F.lit(number))
+        if any_large:
+            rulings = latest_rulings.replace(last_per_key(stacked(ruled, rulings), "seq", order="pass"))
+            ruled = rulings.where(F.col("pass") == number)
         mistakes = ruled.where(is_guess & (F.col("deserved") != F.col("granted")))
-        mistakes = mistakes.select("seq", "deserved", target.alias("circle"), F.lit(number).alias("pass"))
+        mistakes = mistakes.select("seq", "deserved", target.alias("circle"), "pass")
         corrections = latest.replace(last_per_key(stacked(mistakes, corrections), "seq", order="pass"))
         stale = corrections.where(F.col("pass") == number)
-    any_large = rows.agg(F.max(circle["is_large"])).first()[0]
-    return saved(_ruled(rows, corrections, rule, any_large).where("deserved").select("seq"))
+    walked = _ruled(rows.where(~is_large), corrections, rule, any_large=False)
+    return saved(stacked(walked, None if rulings is None else rulings.where(is_large)).where("deserved").select("seq"))
 
 
 def _in_circles(history: DataFrame) -> DataFrame:
