@@ -16,8 +16,8 @@ from tillhouse.operators.accounts.lockout import Lockout
 from tillhouse.operators.accounts.outlook import ISSUE, SESSION, USER, Outlook, account_key, is_guarded
 from tillhouse.operators.accounts.permissions import ADMIN, named_accounts
 from tillhouse.operators.accounts.rights import granted_requests
-from tillhouse.operators.keyed import BEFORE_LOG, lookup, stacked
-from tillhouse.session import checkpointed, saved
+from tillhouse.operators.keyed import BEFORE_LOG, lookup, of_kind, stacked
+from tillhouse.session import checkpointed, saved, side_by_side
 
 REQUEST_FIELDS = ("seq", "ts", "kind", "session_token", "username", "role", "password_ok", "reset_token")
 
@@ -39,10 +39,9 @@ class AccessRun:
     everyone: DataFrame
     decisions: DataFrame
 
-    @property
-    def admitted(self) -> DataFrame:
-        """The ``seq`` of the requests that were not refused, with the ``user_id`` of any caller."""
-        allowed = self.decisions.where(F.col("reason").isNull())
+    def admitted(self, *kinds: str) -> DataFrame:
+        """The ``seq`` of the requests of some kinds that were not refused, with the ``user_id`` of any caller."""
+        allowed = of_kind(self.decisions, *kinds).where(F.col("reason").isNull())
         callers = self.everyone.groupBy("account").agg(F.min("user_id").alias("user_id"))
         return lookup(allowed, callers, "account").select("seq", "user_id")
 
@@ -54,11 +53,15 @@ def replay_access(requests: DataFrame, state: AccessState, last_id: int, rule: L
     guarded = saved(history.where(is_guarded()).join(granted, "seq", "left"))
     outlook = Outlook(stacked(history.where(~is_guarded()), guarded), rule)
 
-    newcomers = signups.new_accounts(outlook.registered.withColumn("email", F.lit(None).cast("string")), last_id)
+    newcomers, decisions = side_by_side(
+        requests.sparkSession,
+        lambda: signups.new_accounts(outlook.registered.withColumn("email", F.lit(None).cast("string")), last_id),
+        lambda: checkpointed(outlook.decisions()),
+    )
     everyone = stacked(state.users.withColumn("seq", F.lit(BEFORE_LOG)), newcomers).withColumn("account", account_key())
     users = outlook.remaining(everyone).select(*state.users.columns)
     following = AccessState(users, outlook.open_sessions(), outlook.unused_resets())
-    return AccessRun(following, everyone, checkpointed(outlook.decisions()))
+    return AccessRun(following, everyone, decisions)
 
 
 def _stored_rows(state: AccessState) -> DataFrame:

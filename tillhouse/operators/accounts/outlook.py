@@ -6,6 +6,8 @@ username and on token. A name can be taken anew after a deletion, so an ``accoun
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ STORED_KINDS = (USER, SESSION, ISSUE)
 # These need no caller. Of the other kinds, those of shoppers need any caller and the rest an administrator.
 OPEN_KINDS = ("login", "logout", "reset_request", "reset_use", "restock", "register_method", "remove_method")
 
+# Only these can be refused for another reason than their caller's rights.
+FALLIBLE_KINDS = ("login", "signup", "unlock", "reset_request", "reset_use")
+
 
 class Outlook:
     """The consequences of a ``history``: distinct requests, with whether they are ``granted``, and stored rows."""
@@ -34,7 +39,8 @@ class Outlook:
         self._history, self._log = history, history.where(~F.col("kind").isin(*STORED_KINDS))
         permitted = history.where(~is_guarded() | F.col("granted"))
         self._names = checkpointed(_name_changes(permitted))
-        self._addressed = checkpointed(self._with_account(of_kind(permitted, "login", "unlock", "reset_request")))
+        named = permitted.select("seq", "ts", "kind", "username", "password_ok", "session_token", "reset_token")
+        self._addressed = checkpointed(self._with_account(of_kind(named, "login", "unlock", "reset_request")))
         self._redeemed = checkpointed(self._accepted_resets())
 
         lock_events = stacked(of_kind(self._addressed, "login", "unlock"), self._redeemed).dropna(subset="account")
@@ -73,7 +79,9 @@ class Outlook:
             .when(kind.isin("login", "unlock", "reset_request"), "unknown_user")
         )
         barred = F.when(outcome == "invalid", "inactive").when(outcome == "locked", "locked")
-        decided = self._with_caller(self._log).join(outcomes, "seq", "left")
+        may_fail = kind.isin(*FALLIBLE_KINDS)
+        requests = stacked(self._log.where(may_fail).join(outcomes, "seq", "left"), self._log.where(~may_fail))
+        decided = self._with_caller(requests, "outcome")
         reason = F.coalesce(_lacking_right(), barred, fault).alias("reason")
         return decided.select("seq", "kind", "caller", "account", reason)
 
@@ -86,7 +94,7 @@ class Outlook:
 
     def open_sessions(self) -> DataFrame:
         """Each ``session_token`` that is still bound, with its holder's ``username``."""
-        bound = last_per_key(self._bindings(), "session_token").dropna().join(self._ends(), "account", "left_anti")
+        bound = last_per_key(self._bindings, "session_token").where(F.isnull("end_seq")).drop("end_seq").dropna()
         return bound.select("session_token", F.col("holder").alias("username"), "is_admin")
 
     def unused_resets(self) -> DataFrame:
@@ -119,20 +127,21 @@ class Outlook:
         firsts = self._with_account(named).dropna(subset="account").groupBy("kind", "reset_token", "issue_seq")
         return firsts.agg(F.min("seq").alias("seq"), F.min_by("account", "seq").alias("account"))
 
+    @cached_property
     def _bindings(self) -> DataFrame:
-        """Every change of a session token's ``holder``. A logout has none."""
+        """Every change of a session token's ``holder``, with any ``end_seq`` of their account. A logout has neither."""
         opened = self._named("login").join(having(self._locks, "success"), "seq", "left_semi")
         earlier = {"account": account_key(), "is_admin": F.col("role").eqNullSafe(ADMIN)}
         opened = stacked(opened, of_kind(self._history, SESSION).withColumns(earlier))
         bound = opened.select("session_token", "seq", F.col("username").alias("holder"), "account", "is_admin")
-        return stacked(bound, of_kind(self._log, "logout").select("session_token", "seq"))
+        logouts = of_kind(self._log, "logout").select("session_token", "seq")
+        return checkpointed(stacked(lookup(bound, self._ends(), "account"), logouts))
 
-    def _with_caller(self, requests: DataFrame) -> DataFrame:
+    def _with_caller(self, requests: DataFrame, *kept: str) -> DataFrame:
         """Add the last binding of each request's token as ``session``, and its holder as ``caller`` if still there."""
-        asked = requests.select("seq", "kind", "session_token", "username", "role")
-        bound = as_of(asked, self._bindings(), "session_token", "session")
-        dated = lookup(bound.withColumn("account", F.col("session.account")), self._ends(), "account")
-        is_gone = (F.col("end_seq") < F.col("seq")).eqNullSafe(True)
+        asked = requests.select("seq", "kind", "session_token", "username", "role", *kept)
+        dated = as_of(asked, self._bindings, "session_token", "session")
+        is_gone = (F.col("session.end_seq") < F.col("seq")).eqNullSafe(True)
         holding = F.when(~is_gone, F.col("session"))
         return dated.withColumns({"caller": holding["holder"], "account": holding["account"]})
 

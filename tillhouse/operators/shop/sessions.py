@@ -55,7 +55,9 @@ def serve_admitted(requests: DataFrame, access: AccessRun, state: ShopState) ->
     product's ``stock_after``, and a checkout that made an order its ``amount``.
     """
     account_fields = (name for name in REQUEST_FIELDS if name not in ("seq", "ts", "kind"))
-    events = saved(of_kind(requests, *SHOP_KINDS).drop(*account_fields).distinct().join(access.admitted, "seq"))
+    # One shuffle serves both to drop the copies and to find the callers.
+    asked = of_kind(requests, *SHOP_KINDS).drop(*account_fields).repartition("seq").distinct()
+    events = saved(asked.join(access.admitted(*SHOP_KINDS), "seq"))
     changes = saved(decide_changes(events, state.catalog, access.everyone))
     accepted = having(changes, "accepted")
     new_prices = of_kind(accepted, "add_product").select(*state.prices.columns)
@@ -72,7 +74,7 @@ def serve_admitted(requests: DataFrame, access: AccessRun, state: ShopState) ->
     viewed = trading.find_receipts(of_kind(events, "view_payment")).where(~F.col("found"))
     outcomes = stacked(changes, trading.outcomes, viewed.withColumn("outcome", F.lit("unknown_reference")))
     amounts = trading.checkouts.select("seq", F.col("subtotal").alias("amount"))
-    results = stacked(outcomes.select("seq", "outcome"), trading.stock_levels, amounts)
+    results = stacked(outcomes.select("seq", "outcome"), trading.stock_levels, amounts).repartition("seq")
     by_request = results.groupBy("seq").agg(*(F.max(name).alias(name) for name in results.columns[1:]))
     outcome = F.when(F.col("reason").isNotNull(), "refused").otherwise(F.coalesce("outcome", F.lit("accepted")))
     journal = access.decisions.join(by_request, "seq", "left").withColumn("outcome", outcome)
