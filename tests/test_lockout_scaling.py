@@ -49,3 +49,29 @@ def test_the_attempts_on_an_account_under_attack_are_not_broadcast(session):
         assert decided.where("(outcome = 'locked_out') = (seq % 19 = 4)").count() == ROWS
 
     assert work.bytes_to_driver < 5 * ROWS
+
+
+def test_the_blocks_of_an_account_under_attack_are_opened_in_few_jobs(session):
+    with measured(session) as work:
+        assert rightly_locked(session) == ROWS
+
+    assert work.jobs < 45
+
+
+def test_an_attack_too_long_for_one_scan_is_followed_by_pointers(session, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.accounts.lockout.MAX_HANDED_BLOCKS", 10)
+    monkeypatch.delattr(Lockout, "_handed_on")
+
+    with measured(session) as work:
+        assert rightly_locked(session) == ROWS
+
+    assert work.bytes_to_driver < 5 * ROWS
+
+
+def rightly_locked(session) -> int:
+    """How many attempts at one failure a minute set a lock just if they are the fifth of nineteen."""
+    attempts = session.range(ROWS).selectExpr(
+        "'k' AS username", "id AS seq", "'login' AS kind", "id * 60000000 AS at", "false AS password_ok"
+    )
+    account = session.range(1).selectExpr("'k' AS username", "true AS usable")
+    return replay(attempts, Lockout(), account).where("(outcome = 'locked_out') = (seq % 19 = 4)").count()

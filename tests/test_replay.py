@@ -140,6 +140,12 @@ def test_a_replay_equals_one_walk(results, case, cut):
     assert [(seq, *pair) for seq, pair in enumerate(zip(actual, expected)) if pair[0] != pair[1]][:1] == []
 
 
+def test_a_lockout_followed_by_pointers_equals_one_walk(cutting_spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.accounts.lockout.MAX_HANDED_BLOCKS", 0)
+    actual, expected = replayed(cutting_spark, *CASES["lockout"])
+    assert actual == expected
+
+
 def test_no_task_steps_through_a_product_that_keeps_running_out(cutting_spark, monkeypatch):
     monkeypatch.setattr(stock_maps, "_after", None)
     actual, expected = replayed(cutting_spark, RESERVATION, SOLD_OUT, (stock_log, 41, [-100, 300], [4, 1]))

@@ -1,5 +1,8 @@
 """The lockout rule, and how the blocks of an account under attack learn their opening state.
 
+Up to ``MAX_HANDED_BLOCKS``, the state is handed from block to block by one scan of a time and a flag per event. Beyond
+that no task goes through a whole account, at the price of dozens of Spark jobs:
+
 A lock, a successful login and an unlock each leave a state that does not depend on the one before. From there the
 attempts that count are the later ones whose time is past the lock, and the state is renewed at the first of them that
 forgives, or else at the one that completes the count. That pointer is all that ``chains`` needs.
@@ -11,18 +14,24 @@ of latest times instead, which takes a few joins however many attempts its lock
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.keyed import lookup, shuffled, stacked
 from tillhouse.operators.ordering.chains import LINK, NEXT, links_in_force
-from tillhouse.operators.ordering.replay import BLOCK, OPENING, POSITION, Blocks, Rule
+from tillhouse.operators.ordering.replay import BLOCK, EVENTS, OPENING, POSITION, Blocks, Rule
+from tillhouse.operators.ordering.settling import in_order, walk
 from tillhouse.session import saved
 
 MAX_FAILURES = 5
 LOCK_MINUTES = 15
 
+# The most blocks of one account that a single task scans.
+MAX_HANDED_BLOCKS = 1_000
+
 # A node of the tree of latest times has two to this power children.
 NODE_BITS = 5
 
@@ -55,6 +64,28 @@ class Lockout(Rule):
         )
 
     def open_blocks(self, blocks: Blocks) -> DataFrame:
+        last_block = blocks.rows.agg(F.max(BLOCK)).first()[0] or 0
+        return self._handed_on(blocks) if last_block < MAX_HANDED_BLOCKS else self._chained(blocks)
+
+    def _handed_on(self, blocks: Blocks) -> DataFrame:
+        def clears(event: Column) -> Column:
+            return event["kind"] != "login"
+
+        def time_of(event: Column) -> Column:
+            return F.coalesce(F.when(~clears(event), event["at"]), F.lit(AFTER_ALL_TIME))
+
+        heeded = F.filter(EVENTS, lambda event: clears(event) | F.col(OPENING)["usable"])
+        inputs = {
+            "first_state": F.col(OPENING),
+            "times": F.transform(heeded, time_of),
+            "forgiving": F.transform(heeded, lambda event: clears(event) | event["password_ok"].eqNullSafe(True)),
+        }
+        brief = in_order(blocks.rows.withColumns(inputs).select(self.key, BLOCK, *inputs), [self.key], [BLOCK])
+        state = ", ".join(f"{name} {kind}" for name, kind in self._types)
+        start = partial(_Handover, self.max_failures, self.lock_micros)
+        return walk(brief, [self.key], [BLOCK, *inputs], state, start).drop(*inputs)
+
+    def _chained(self, blocks: Blocks) -> DataFrame:
         clears, usable = F.col("kind") != "login", F.col(OPENING)["usable"]
         events = blocks.events.select(
             self.key,
@@ -113,3 +144,21 @@ class Lockout(Rule):
             ended.append(searches.where(has_ended))
             searches = searches.where(~has_ended)
         return stacked(*ended).drop("level", "cursor")
+
+
+class _Handover:
+    """One account's count and lock as its blocks go by."""
+
+    def __init__(self, max_failures: int, lock_micros: int, _key: tuple) -> None:
+        self._max_failures, self._lock_micros, self._state = max_failures, lock_micros, None
+
+    def __call__(self, block: int, first_state: tuple, times: np.ndarray, forgiving: np.ndarray) -> tuple:
+        """A block's opening state."""
+        usable, failures, lock_end = opening = self._state if block else first_state
+        for at, forgives in zip(times.tolist(), forgiving.tolist()):
+            if lock_end is None or at >= lock_end:
+                failures += 1
+                if forgives or failures >= self._max_failures:
+                    failures, lock_end = 0, None if forgives or at == AFTER_ALL_TIME else at + self._lock_micros
+        self._state = usable, failures, lock_end
+        return opening

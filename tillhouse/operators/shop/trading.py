@@ -231,7 +231,10 @@ class Trading:
         requests = confirm_requests(self._events).distinct()
         earlier = F.when(F.col("receipt.checkout_seq") < F.col("seq"), F.col("receipt"))
         addressed = lookup(requests, owners, "reference").withColumn("receipt", earlier)
-        return checkpointed(decide_confirms(self._with_rule(addressed.select(*requests.columns, "receipt.*"))))
+        addressed = addressed.select(*requests.columns, "receipt.*")
+        if self._method_log is not None:
+            addressed = checkpointed(addressed)
+        return checkpointed(decide_confirms(self._with_rule(addressed)))
 
     @cached_property
     def _moves(self) -> DataFrame:
