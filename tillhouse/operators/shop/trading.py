@@ -38,7 +38,7 @@ from tillhouse.operators.shop.payments import (
     with_registered_rule,
 )
 from tillhouse.operators.shop.stock import STOCK_KINDS, stock_requests
-from tillhouse.session import checkpointed
+from tillhouse.session import checkpointed, saved
 
 CART = ["user_id", "checkout_seq"]
 
@@ -245,29 +245,34 @@ class Trading:
             self._confirms.where(F.col("outcome") == "failed").select("seq", "checkout_seq"),
             declined.select("seq", F.col("seq").alias("checkout_seq")),
         )
-        in_carts = self._assign_carts(of_kind(requests, "add", "remove"))
-        if self._earlier.order_lines is not None:
-            in_carts = in_carts.unionByName(_as_moves(self._earlier.order_lines, "ordered"))
-        fails = F.col("last_failure").isNotNull()
         fates = failures.groupBy("checkout_seq").agg(F.max("seq").alias("last_failure"))
-        in_carts = checkpointed(lookup(in_carts, fates, "checkout_seq").where(fails | (F.col("kind") != "ordered")))
+        in_carts = self._assign_carts(of_kind(requests, "add", "remove"), fates)
+        if self._earlier.order_lines is not None:
+            ordered = _as_moves(self._earlier.order_lines, "ordered")
+            in_carts = in_carts.unionByName(lookup(ordered, fates, "checkout_seq", "inner"))
+        in_carts = saved(in_carts)
 
+        fails = F.col("last_failure").isNotNull()
         asked_for = in_carts.where(fails & (F.col("kind") != "remove")).select(*CART, "product_id", "last_failure")
         kind = F.when(F.col("seq") == F.col("last_failure"), "last_failure").otherwise("failure")
         returns = failures.join(asked_for.distinct(), "checkout_seq").withColumns({"kind": kind, "change": F.lit(0)})
-        derived = checkpointed(stacked(returns, self._relistings))
+        derived = saved(stacked(returns, self._relistings))
         checkout = F.when(fails, F.col("checkout_seq")).otherwise(NEVER_FAILS).alias("checkout")
         moves = stacked(in_carts, derived, of_kind(requests, "restock"))
         events = moves.select("seq", "kind", "product_id", "change", *CART, checkout)
-        return checkpointed(replay(events, Cycle(), opening_stock(self._catalog)).drop("checkout"))
+        return saved(replay(events, Cycle(), opening_stock(self._catalog)).drop("checkout"))
+
+    def _assign_carts(self, requests: DataFrame, fates: DataFrame) -> DataFrame:
+        """Give cart requests, and the lines of earlier open carts, the ``checkout_seq`` that closes their cart.
 
-    def _assign_carts(self, requests: DataFrame) -> DataFrame:
-        """Give cart requests, and the lines of earlier open carts, the ``checkout_seq`` that closes their cart."""
+        The checkout brings along its ``last_failure`` from ``fates``, which spares the requests a second shuffle.
+        """
         if self._earlier.carts is not None:
             requests = requests.unionByName(_as_moves(self._earlier.carts, "kept").drop("checkout_seq"))
         closings = self._new_checkouts.where("available").select("user_id", "seq")
+        closings = saved(closings.join(fates.withColumnRenamed("checkout_seq", "seq"), "seq", "left"))
         closed = as_of(requests, closings, "user_id", "closing", following=True)
-        return closed.select(*requests.columns, F.col("closing.seq").alias("checkout_seq"))
+        return closed.select(*requests.columns, F.col("closing.seq").alias("checkout_seq"), "closing.last_failure")
 
     @cached_property
     def _holdings(self) -> DataFrame:
