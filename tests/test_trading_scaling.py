@@ -49,3 +49,23 @@ def test_cart_requests_are_shuffled_once_by_user_and_once_by_product(session, tr
 
     assert Counter((row.stock, row.failed_units) for row in changes) == {(SHOPPERS + 1, 0): 1, (1, 1): PRODUCTS - 1}
     assert work.rows_shuffled < 2.7 * ADDS
+
+
+def test_an_unpayable_checkout_sorts_only_the_history_of_its_user(session, trading):
+    session.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert trading.checkouts.count() == SHOPPERS
+
+    with measured(session) as work:
+        outcomes = Counter((row.kind, row.outcome) for row in trading.outcomes.collect())
+
+    assert outcomes == {
+        ("restock", "accepted"): 1,
+        ("add", "accepted"): ADDS,
+        ("remove", "accepted"): SHOPPERS,
+        ("checkout", "unknown_method"): 1,
+        ("checkout", "ordered"): SHOPPERS - 1,
+        ("confirm", "unknown_reference"): 1,
+        ("confirm", "failed"): 1,
+        ("confirm", "success"): SHOPPERS - 2,
+    }
+    assert work.rows_shuffled < 1.5 * ADDS

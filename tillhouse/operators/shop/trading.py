@@ -17,7 +17,7 @@ failed confirmation restocks its order anew. Requests that may have done so are
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ from tillhouse.operators.shop.payments import (
     with_registered_rule,
 )
 from tillhouse.operators.shop.stock import STOCK_KINDS, stock_requests
-from tillhouse.session import checkpointed, saved
+from tillhouse.session import checkpointed, saved, side_by_side
 
 CART = ["user_id", "checkout_seq"]
 
@@ -162,23 +162,24 @@ class Trading:
 
         A checkout is refused for an empty cart first, and only then for an unknown method.
         """
+        checkouts, by_cart = side_by_side(
+            self._events.sparkSession, lambda: self.checkouts, partial(self._decided_by_cart, self._holdings)
+        )
         invalid = stock_requests(self._events).where(F.col("change") == 0).distinct()
-        removal = F.when(F.col("held_before") > 0, "accepted").otherwise(F.col("outcome"))
-        removed = {"anomaly": (removal == "accepted") & (F.col("change") > F.col("held_before")), "outcome": removal}
-        served = self.checkouts.where("available")
+        served = checkouts.where("available")
         if self._earlier.checkouts is not None:
             served = served.join(self._new_checkouts, "seq", "left_semi")
         ordering = F.when(F.col("status").isNull(), "empty_cart").otherwise("ordered")
-        voids = self.checkouts.where(F.col("status").isNull()).select(
+        voids = checkouts.where(F.col("status").isNull()).select(
             F.col("seq").alias("checkout_seq"), F.lit("unknown_reference").alias("void")
         )
         confirms = lookup(self._confirms, voids, "checkout_seq")
         confirmed = {"anomaly": F.col("anomaly") & F.col("void").isNull(), "outcome": F.coalesce("void", "outcome")}
         decided = stacked(
             of_kind(self._moves, "add", "restock"),
-            of_kind(self._holdings, "remove").withColumns(removed),
+            by_cart,
             invalid.withColumn("outcome", F.lit("invalid")),
-            stacked(served.withColumn("outcome", ordering), self._unpayable).withColumn("kind", F.lit("checkout")),
+            served.withColumns({"kind": F.lit("checkout"), "outcome": ordering}),
             confirms.withColumns({"kind": F.lit("confirm"), **confirmed}),
         )
         return decided.select("seq", "kind", "outcome", "anomaly").fillna({"anomaly": False})
@@ -211,12 +212,24 @@ class Trading:
         ruled = self._with_rule(checkout_requests(self._events)).withColumn("code_spent", F.lit(False))
         return ruled if self._method_log is None else checkpointed(ruled)
 
-    @property
-    def _unpayable(self) -> DataFrame:
+    def _decided_by_cart(self, holdings: DataFrame) -> DataFrame:
+        """The removes and unpayable checkouts, whose outcomes both follow from one pass over what the carts held."""
+        removal = F.when(F.col("held_before") > 0, "accepted").otherwise(F.col("outcome"))
+        effects = {
+            "outcome": removal,
+            "anomaly": (removal == "accepted") & (F.col("change") > F.col("held_before")),
+            "gained": (F.col("held") > 0).cast("int") - (F.col("held_before") > 0).cast("int"),
+        }
+        changes = saved(holdings.withColumns(effects).select("seq", "kind", "user_id", *effects))
+        unpayable = self._unpayable(changes.where(F.col("gained") != 0).select("user_id", "seq", "gained"))
+        return stacked(of_kind(changes, "remove"), unpayable.withColumn("kind", F.lit("checkout")))
+
+    def _unpayable(self, line_changes: DataFrame) -> DataFrame:
         """The checkouts by a method that is not available, refused by whether their cart had a line just then."""
         checkouts = self._new_checkouts.select("user_id", "seq", "available")
-        gained = (F.col("held") > 0).cast("int") - (F.col("held_before") > 0).cast("int")
-        log = stacked(checkouts, self._holdings.select("user_id", "seq", gained.alias("gained")))
+        unpayable, history = checkouts.where(~F.col("available")), stacked(checkouts.where("available"), line_changes)
+        users = saved(unpayable.select("user_id").distinct())
+        log = saved(stacked(unpayable, lookup(history, users, "user_id", "left_semi")))
         timeline = Timeline.of(log, "user_id", distinct=True).with_total("lines", F.col("gained"))
         counted = timeline.with_previous("ordered", F.when(F.col("available"), F.col("lines"))).rows
         outcome = F.when(F.col("lines") > or_zero("ordered"), "unknown_method").otherwise("empty_cart")
