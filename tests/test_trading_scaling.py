@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.datasets import START, log_of
 from tests.support.metrics import measured
-from tillhouse.operators.shop.trading import Trading
+from tillhouse.operators.shop.trading import Trading, cart_totals
 from tillhouse.sources.tables import read_tables
 
 SHOPPERS, PRODUCTS = 50, 80
@@ -69,3 +69,13 @@ def test_an_unpayable_checkout_sorts_only_the_history_of_its_user(session, tradi
         ("confirm", "success"): SHOPPERS - 2,
     }
     assert work.rows_shuffled < 1.5 * ADDS
+
+
+def test_open_carts_are_totalled_without_the_lines_of_orders(session, trading):
+    assert trading.stock_changes.count() == PRODUCTS
+
+    with measured(session) as work:
+        lines = cart_totals(trading.carts).select("user_id", "position", "product_id", "quantity").collect()
+
+    assert sorted(lines) == [(0, number, str(number), 1) for number in range(1, PRODUCTS)]
+    assert work.rows_shuffled < ADDS / 4

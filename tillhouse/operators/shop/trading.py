@@ -97,15 +97,15 @@ class Trading:
             *(or_zero(name).alias(name) for name in ("refused_adds", "failed_units")),
         )
 
-    @property
+    @cached_property
     def carts(self) -> DataFrame:
         """The lines of the carts that are still open."""
-        return self._lines.where(F.col("checkout_seq").isNull())
+        return self._lines(self._holdings.where(F.col("checkout_seq").isNull()))
 
-    @property
+    @cached_property
     def order_lines(self) -> DataFrame:
         """The lines of this batch's orders, each under its ``checkout_seq``."""
-        return self._lines.where(F.col("checkout_seq").isNotNull())
+        return self._lines(self._holdings.where(F.col("checkout_seq").isNotNull()))
 
     @cached_property
     def checkouts(self) -> DataFrame:
@@ -294,10 +294,9 @@ class Trading:
         moves = self._moves.where((kind == "remove") | (kind.isin("add", "kept") & (F.col("outcome") == "accepted")))
         return with_holdings(moves, [*CART, "product_id"])
 
-    @cached_property
-    def _lines(self) -> DataFrame:
-        """What each cart ends up holding, priced, with the ``seq`` at which the line last rose from 0."""
-        lines = self._holdings.groupBy(*CART, "product_id").agg(
+    def _lines(self, holdings: DataFrame) -> DataFrame:
+        """What some carts end up holding, priced, with the ``seq`` at which each line last rose from 0."""
+        lines = holdings.groupBy(*CART, "product_id").agg(
             F.max(F.when(F.col("held_before") == 0, F.col("seq"))).alias("seq"),
             F.max_by("held", "seq").alias("quantity"),
         )
