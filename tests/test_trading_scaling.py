@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.datasets import START, log_of
 from tests.support.metrics import measured
-from tillhouse.operators.shop.trading import Trading, cart_totals
+from tillhouse.operators.shop.trading import Trading, cart_totals, receipts_of
 from tillhouse.sources.tables import read_tables
 
 SHOPPERS, PRODUCTS = 50, 80
@@ -79,3 +79,18 @@ def test_open_carts_are_totalled_without_the_lines_of_orders(session, trading):
 
     assert sorted(lines) == [(0, number, str(number), 1) for number in range(1, PRODUCTS)]
     assert work.rows_shuffled < ADDS / 4
+
+
+def test_receipts_take_the_checkouts_from_the_log_once(session, folder):
+    views = [{"kind": "view_payment"}] * ADDS
+    last_visit = list(visits())[-4:]
+    product = {"entry_id": str(PRODUCTS - 1), "kind": "product", "name": "p", "created_at": START, "updated_at": START}
+    restock = {"kind": "restock", "product_id": product["entry_id"], "quantity": 1}
+    data_dir = folder(shop_catalog=[product], shop_events=log_of(restock, *last_visit, *views))
+    trading = Trading(*read_tables(session, data_dir, "shop_catalog", "shop_events"))
+
+    with measured(session) as work:
+        receipts = receipts_of(trading.checkouts).select("reference", "status").collect()
+
+    assert receipts == [(str(SHOPPERS - 1), "success")]
+    assert work.rows_read < 7 * len(views)

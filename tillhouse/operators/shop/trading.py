@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import line_total, money_sum, or_zero
-from tillhouse.operators.keyed import first_per_key, lookup, of_kind, stacked
+from tillhouse.operators.keyed import first_per_key, lookup, of_kind, shuffled, stacked
 from tillhouse.operators.ordering.replay import replay
 from tillhouse.operators.ordering.timeline import Timeline, as_of
 from tillhouse.operators.shop.catalog import listed_products, opening_stock, surviving_entries, with_stock
@@ -113,7 +113,7 @@ class Trading:
         totals = self.order_lines.groupBy(F.col("checkout_seq").alias("seq")).agg(
             F.sum("quantity").alias("units"), money_sum("line_total").alias("subtotal")
         )
-        made = self._new_checkouts.dropDuplicates(["seq"]).join(totals, "seq", "left").withColumns(
+        made = self._new_checkouts.dropDuplicates(["seq"]).join(shuffled(totals), "seq", "left").withColumns(
             {
                 "status": F.when(F.col("units") > 0, F.coalesce("initial_status", F.lit("pending"))),
                 "bank_ack": F.lit(None).cast("string"),
@@ -146,7 +146,7 @@ class Trading:
         in_order = F.sort_array(F.collect_list(F.struct("seq", F.struct("product_id", "quantity").alias("item"))))
         items = lines.groupBy("checkout_seq").agg(in_order["item"].alias("order_items"))
         digest = F.md5(F.col("checkout_seq").cast("string"))
-        return checkouts.join(items, "checkout_seq").select(
+        return checkouts.join(shuffled(items), "checkout_seq").select(
             F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5").alias("order_id"),
             "user_id",
             "order_items",
@@ -168,7 +168,7 @@ class Trading:
         invalid = stock_requests(self._events).where(F.col("change") == 0).distinct()
         served = checkouts.where("available")
         if self._earlier.checkouts is not None:
-            served = served.join(self._new_checkouts, "seq", "left_semi")
+            served = served.join(shuffled(self._new_checkouts), "seq", "left_semi")
         ordering = F.when(F.col("status").isNull(), "empty_cart").otherwise("ordered")
         voids = checkouts.where(F.col("status").isNull()).select(
             F.col("seq").alias("checkout_seq"), F.lit("unknown_reference").alias("void")
@@ -208,9 +208,8 @@ class Trading:
 
     @cached_property
     def _new_checkouts(self) -> DataFrame:
-        """The batch's checkouts with their rule. Finding it in a log takes a sort, which is done only once."""
-        ruled = self._with_rule(checkout_requests(self._events)).withColumn("code_spent", F.lit(False))
-        return ruled if self._method_log is None else checkpointed(ruled)
+        """The batch's checkouts with their rule. Most steps need them, so they are taken from the log only once."""
+        return saved(self._with_rule(checkout_requests(self._events)).withColumn("code_spent", F.lit(False)))
 
     def _decided_by_cart(self, holdings: DataFrame) -> DataFrame:
         """The removes and unpayable checkouts, whose outcomes both follow from one pass over what the carts held."""
@@ -243,7 +242,7 @@ class Trading:
         owners = first_per_key(known.select("reference", "seq", receipt), "reference").drop("seq")
         requests = confirm_requests(self._events).distinct()
         earlier = F.when(F.col("receipt.checkout_seq") < F.col("seq"), F.col("receipt"))
-        addressed = lookup(requests, owners, "reference").withColumn("receipt", earlier)
+        addressed = lookup(requests, shuffled(owners), "reference").withColumn("receipt", earlier)
         addressed = addressed.select(*requests.columns, "receipt.*")
         if self._method_log is not None:
             addressed = checkpointed(addressed)
@@ -304,9 +303,9 @@ class Trading:
         if self._prices is None:
             priced = lookup(lines, listed_products(self._catalog, "price"), "product_id")
         else:
-            priced = as_of(checkpointed(lines), self._prices, "product_id", "listing").select("*", "listing.price")
+            priced = as_of(saved(lines), self._prices, "product_id", "listing").select("*", "listing.price")
         total = line_total(or_zero("price"), F.col("quantity"))
-        return checkpointed(priced.select(*lines.columns, total.alias("line_total")))
+        return saved(priced.select(*lines.columns, total.alias("line_total")))
 
 
 def in_cart_order(lines: DataFrame) -> DataFrame:
