@@ -8,6 +8,8 @@ import pytest
 
 from tests.support.datasets import START, log_of
 from tests.support.metrics import measured
+from tillhouse.operators.ordering.replay import replay
+from tillhouse.operators.shop.cycle import NEVER_FAILS, Cycle
 from tillhouse.operators.shop.trading import Trading, cart_totals, receipts_of
 from tillhouse.sources.tables import read_tables
 
@@ -94,3 +96,22 @@ def test_receipts_take_the_checkouts_from_the_log_once(session, folder):
 
     assert receipts == [(str(SHOPPERS - 1), "success")]
     assert work.rows_read < 7 * len(views)
+
+
+def test_busy_products_are_found_by_one_count(session):
+    """Every tenth request restocks the busy product."""
+    requests = 50_000
+    restocks = session.range(requests).selectExpr(
+        "string(if(id % 10 = 0, 0, id % 1000)) AS product_id",
+        "id AS seq",
+        "'restock' AS kind",
+        "1L AS change",
+        f"{NEVER_FAILS}L AS checkout",
+    )
+    opening = session.range(1).selectExpr("'0' AS product_id", "0L AS stock")
+
+    with measured(session) as work:
+        decided = replay(restocks, Cycle(), opening)
+        assert decided.where("stock = seq / 10 + 1").count() == requests // 10
+
+    assert work.rows_read < 3.7 * requests

@@ -14,6 +14,7 @@ import sys
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from tillhouse.functions.arrays import running
 from tillhouse.operators.keyed import lookup, stacked
 from tillhouse.operators.ordering.slices import may_be_busy, min_rows
 from tillhouse.operators.ordering.timeline import Timeline
-from tillhouse.session import checkpointed, saved, shuffle_partitions
+from tillhouse.session import checkpointed, saved, shuffle_partitions, side_by_side
 
 BLOCK, EVENTS, OPENING, POSITION = "_block", "_events", "_opening", "_position"
 
@@ -117,16 +118,18 @@ def replay(events: DataFrame, rule: Rule, opening: DataFrame | None = None) -> D
     packed = events.select(key, "seq", F.struct("seq", *events.drop(key, "seq").columns).alias(EVENTS))
 
     busy_keys, cut = events.groupBy(F.col(key).alias("_busy")).count().where(F.col("count") > limit), None
-    if may_be_busy() and not busy_keys.isEmpty():
-        busy_keys, is_busy = saved(busy_keys), F.col(key).eqNullSafe(F.col("_busy"))
+    if may_be_busy() and not (busy_keys := saved(busy_keys)).isEmpty():
+        is_busy = F.col(key).eqNullSafe(F.col("_busy"))
         busy, packed = (packed.join(busy_keys, is_busy, how) for how in ("left_semi", "left_anti"))
+        busy, busy_openings = side_by_side(
+            events.sparkSession, partial(saved, busy), partial(saved, openings.join(busy_keys, is_busy, "left_semi"))
+        )
         size = max(MIN_BLOCK_SIZE, limit // 10)
-        ranked = Timeline.of(saved(busy), key, distinct=True).with_rank(POSITION).rows
+        ranked = Timeline.of(busy, key, distinct=True).with_rank(POSITION).rows
         block = F.call_function("div", F.col(POSITION) - 1, F.lit(size)).alias(BLOCK)
         # The count is explicit, because Spark would merge partitions by their bytes and not by the folding ahead.
         shared_out = ranked.select(key, block, EVENTS).repartition(shuffle_partitions(events.sparkSession), key, BLOCK)
         blocks = shared_out.groupBy(key, BLOCK).agg(F.sort_array(F.collect_list(EVENTS)).alias(EVENTS))
-        busy_openings = saved(openings.join(busy_keys, is_busy, "left_semi"))
         blocks = checkpointed(lookup(blocks, busy_openings, key).withColumns(initial))
         opened = rule.open_blocks(Blocks(blocks.dropna(subset=key), key, size))
         opened = saved(opened.select(key, BLOCK, rule.opening(opened).alias(OPENING)))

@@ -46,6 +46,13 @@ class Cycle(Rule):
     longest_fold = 4_000
 
     def step(self, state: Column, event: Column) -> Column:
+        stock, change = state["stock"], event["change"]
+        # Spark interprets a fold, and most events are requests that concern nothing but the stock.
+        is_plain = (event["checkout"] == NEVER_FAILS) & event["kind"].isin(*STOCK_KINDS)
+        plain = self.decision(request_outcome(stock, change), state, stock=stock_after(stock, change), returned=0)
+        return F.when(is_plain, plain).otherwise(self._general_step(state, event))
+
+    def _general_step(self, state: Column, event: Column) -> Column:
         kind, change, checkout = event["kind"], event["change"], event["checkout"]
         stock, at_risk, is_request = state["stock"], state["at_risk"], kind.isin(*STOCK_KINDS)
         held = or_zero(F.get(F.filter(at_risk, lambda cart: cart["checkout"] == checkout), 0)["held"])
