@@ -132,6 +132,52 @@ def test_a_snapshot_loads_without_hashes_and_a_cut_off_one_leaves_its_tables(spa
     assert len(tables["users"]) == 1 and "pretend" not in str(tables)
 
 
+def test_records_and_texts_that_are_longer_than_many_splits_stay_whole(splitting_spark, tmp_path):
+    records = {
+        "text": {"v": '}{"' * 900},
+        "short": {},
+        "list": {"v": [{"n": number} for number in range(300)]},
+        "object": {str(number): {"}": "]"} for number in range(200)},
+    }
+    path = tmp_path / "long.json"
+    path.write_text(json.dumps({"skipped": records, "a": records, "last": {"k": {}}}))
+
+    rows = read_json_records(SingleFile(splitting_spark, str(path)), ["a"]).collect()
+
+    assert {key: json.loads(record) for _, key, record in rows} == records and len(rows) == len(records)
+
+
+def test_a_snapshot_is_restored_in_few_passes_with_its_null_empty_and_repeated_records(spark, tmp_path, out):
+    session, count = spark.newSession(), 2000
+    session.conf.set(MIN_ROWS_SETTING, "500")
+    times = dict.fromkeys(["created_at", "updated_at"], "2024-03-01T09:05:00+00:00")
+    product = {"id": "p", "name": "Tea", "price": "2.50", "stock": 1, "category_id": "c", **times}
+    order = {"id": "o", "user_id": "1", "items": [{"product_id": "p", "quantity": 2}] * 4, "status": "paid", **times}
+    orders = {str(number): order for number in range(count)} | {
+        "null": None,
+        "no items": order | {"items": []},
+        "null item": order | {"items": [{"product_id": None, "quantity": 1}]},
+        "priced": order | {"price": "1", "items": [{"product_id": "priced", "quantity": 1}]},
+        "again": order | {"status": "lost"},
+    }
+    text = json.dumps({"orders": orders, "products": {"p": product | {"items": 7}}}).replace('"again"', '"0"')
+    (tmp_path / "shop.json").write_text(text)
+
+    with measured(session) as work:
+        restored = shop_snapshot_load(session, str(tmp_path / "shop.json"), out)
+
+    found = {row.record_key: (row.outcome, row.subtotal) for row in restored.collect()}
+    assert found == {str(number): ("ok", 20) for number in range(count)} | {
+        "0": ("bad_status", None),
+        "null": ("invalid", None),
+        "no items": ("ok", 0),
+        "null item": ("invalid", None),
+        "priced": ("missing_product", None),
+        "p": ("ok", None),
+    }
+    assert work.rows_read < 4 * text.count("}") + 5 * count
+
+
 def test_a_ledger_that_grows_by_any_bytes_is_reported_as_if_read_whole(splitting_spark, tmp_path, out):
     path, record = tmp_path / "ledger.csv", '2024-01-02, 1.005 ,"caf""é","two\r\nlines,\n\nor 3"\r\n\n2024-02,NA,,\n'
     assert expense_file_report(splitting_spark, str(path), out).count() == 0

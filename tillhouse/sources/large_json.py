@@ -3,6 +3,7 @@
 A document is an object of sections, each an object of records. It is read as the pieces between closing braces,
 which splits anywhere. Each piece says whether it opens or closes a string, and how it changes the depth if it starts
 outside a string and if it starts inside. Running totals then show which braces really end a record or a section.
+They run within stretches of neighbouring pieces, and one summary row per stretch tells how each of those opens.
 
 The text between two of those is completed to a small document by the braces that are open around it, and parsed
 strictly. The whole is well formed exactly if all these units are and the last one closes it.
@@ -13,13 +14,14 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import sorted_members, whole_object
-from tillhouse.operators.keyed import last_per_key, lookup
+from tillhouse.operators.keyed import last_per_key, lookup, stacked
+from tillhouse.operators.ordering.slices import min_rows
 from tillhouse.operators.ordering.timeline import Timeline
-from tillhouse.session import saved
+from tillhouse.session import checkpointed, saved
 from tillhouse.sources.large_csv import MAX_RECORD_BYTES, placed_lines
 from tillhouse.sources.single_file import SingleFile
 
@@ -32,6 +34,9 @@ OPENINGS = {1: '{"":{}', 2: '{"":{"":{}'}
 
 BYTE_ORDER_MARK_BYTES = 3
 
+# A stretch is a run of pieces from one split of a file, and no longer than a task can hold.
+STRETCH = ["file_id", "stretch"]
+
 
 def read_json_records(file: SingleFile, sections: Sequence[str], withheld: Sequence[str] = ()) -> DataFrame:
     """The JSON ``record`` under each ``section`` and ``record_key``; null if that is merely a text.
@@ -61,20 +66,23 @@ def json_records(
     for name in withheld:
         secret = rf'("{re.escape(name)}"\s*+:\s*+")[^"\\\x00-\x1F]*+'
         pieces = pieces.withColumn("record", F.regexp_replace("record", secret, "$1"))
-    units = saved(_parsed(_units(pieces)))
+    pieces = _marked(pieces)
+    stretches = _stretches(pieces)
+    units = saved(_parsed(_units(pieces, stretches)))
 
     # Only the size tells whether a brace follows the last piece. If none does, one too many has been counted.
     ends_in_brace = (F.max("file_size") - F.sum("bytes")).isin(0, BYTE_ORDER_MARK_BYTES)
-    files = units.groupBy("file_id").agg(
-        F.min(F.when(~F.col("is_valid"), F.col("place.block"))).alias("byte"),
-        (F.max_by("depth", "place") == F.when(ends_in_brace, 0).otherwise(-1)).alias("is_closed"),
+    invalid = units.where(~F.col("is_valid")).select("file_id", F.col("place.block").alias("byte"))
+    files = stacked(stretches, invalid).groupBy("file_id").agg(
+        F.min("byte").alias("byte"),
+        (F.max_by("depth", "stretch") == F.when(ends_in_brace, 0).otherwise(-1)).alias("is_closed"),
     )
     faults = saved(files.where(F.col("byte").isNotNull() | ~F.col("is_closed")).drop("is_closed"))
     return _records(lookup(units, faults, "file_id", "left_anti"), sections), faults
 
 
-def _units(pieces: DataFrame) -> DataFrame:
-    """Each unit's ``text`` with its last brace, its ``place``, its depth at the ``start`` and its final ``depth``."""
+def _marked(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``stretch``, its ``quotes`` and its change of depth ``from_outside`` and ``from_inside``."""
     marks = F.replace(F.regexp_replace("record", r'(?s)\\.|[^"\\{\[\]]++', ""), F.lit('""'))
     marked = pieces.withColumn("marks", F.explode(F.array(F.concat(marks, F.lit("}")))))
     effects = {
@@ -82,24 +90,76 @@ def _units(pieces: DataFrame) -> DataFrame:
         "from_outside": _depth_change(F.col("marks")),
         "from_inside": _depth_change(F.concat(F.lit('"'), "marks")),
     }
-    starts_inside = (F.col("all_quotes") - F.col("quotes")) % 2 == 1
-    ends_unit = (F.col("all_quotes") % 2 == 0) & (F.col("depth") <= SECTION_DEPTH)
+    stretch = F.struct("place.block", F.expr(f"place.line div {min_rows(pieces)}").alias("part"))
+    return saved(marked.withColumns(effects).drop("marks")).withColumn("stretch", stretch)
+
+
+def _stretches(pieces: DataFrame) -> DataFrame:
+    """Each stretch's ``bytes``, how it opens, its final ``depth`` and its ``last_ending``.
+
+    That is the last earlier stretch in which a unit ends. Like a piece, a stretch is first summed up both ways, since
+    it may start outside a string or inside.
+    """
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    change, opposite, is_even = _by_start(outside, inside), _by_start(inside, outside), F.col("all_quotes") % 2 == 0
+    depths = pieces.withColumn("all_quotes", F.sum("quotes").over(_so_far())).withColumns(
+        {"if_outside": F.sum(change).over(_so_far()), "if_inside": F.sum(opposite).over(_so_far())}
+    )
+    summaries = depths.groupBy(*STRETCH, "file_size").agg(
+        F.sum("bytes").alias("bytes"),
+        F.sum("quotes").alias("quotes"),
+        F.sum(change).alias("from_outside"),
+        F.sum(opposite).alias("from_inside"),
+        F.min(F.when(is_even, F.col("if_outside"))).alias("lowest_outside"),
+        F.min(F.when(~is_even, F.col("if_inside"))).alias("lowest_inside"),
+    )
+    opening_quotes, opening_depth = F.col("all_quotes") - F.col("quotes"), F.col("depth") - change
+    lowest = opening_depth + _by_start(F.col("lowest_outside"), F.col("lowest_inside"))
     placed = (
-        Timeline.of(saved(marked.withColumns(effects).drop("marks")), "file_id", ["place"])
+        Timeline.of(checkpointed(summaries), "file_id", ["stretch"])
         .with_total("all_quotes", F.col("quotes"))
-        .with_total("depth", F.when(starts_inside, F.col("from_inside")).otherwise(F.col("from_outside")))
-        .with_previous("after", F.when(ends_unit, F.struct("place", "depth")))
+        .with_total("depth", change)
+        .with_previous("last_ending", F.when(lowest <= SECTION_DEPTH, F.col("stretch")))
     ).rows
-    runs_away = F.col("place.block") - F.coalesce("after.place.block", F.lit(0)) > MAX_RECORD_BYTES
-    after = F.when(runs_away, F.raise_error("a JSON string or record never closes")).otherwise(F.col("after"))
+    return placed.withColumns({"opening_quotes": opening_quotes, "opening_depth": opening_depth})
+
+
+def _units(pieces: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Each unit's ``text`` with its last brace, its ``place``, its depth at the ``start`` and its final ``depth``."""
+    change = _by_start(F.col("from_outside"), F.col("from_inside"))
+    ends_unit = ((F.col("all_quotes") % 2 == 0) & (F.col("depth") <= SECTION_DEPTH)).cast("int")
+    whole_stretch = _so_far().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = (
+        pieces.join(stretches.select(*STRETCH, "opening_quotes", "opening_depth", "last_ending"), STRETCH)
+        .withColumn("all_quotes", F.col("opening_quotes") + F.sum("quotes").over(_so_far()))
+        .withColumn("depth", F.col("opening_depth") + F.sum(change).over(_so_far()))
+        .withColumns(
+            {"earlier_ends": F.sum(ends_unit).over(_so_far()) - ends_unit, "ends": F.sum(ends_unit).over(whole_stretch)}
+        )
+    )
+    # A unit goes by the stretch in which the one before it ended, and by how many more end there.
+    follows_here = F.col("earlier_ends") > 0
+    after = F.when(follows_here, F.col("stretch")).otherwise(F.col("last_ending"))
+    ends_left = F.when(follows_here, F.col("ends") - F.col("earlier_ends")).otherwise(0)
+    runs_away = F.col("place.block") - F.coalesce(after["block"], F.lit(0)) > MAX_RECORD_BYTES
+    after = F.when(runs_away, F.raise_error("a JSON string or record never closes")).otherwise(after)
     in_order = F.sort_array(F.collect_list(F.struct("place", "record"))).record
-    units = placed.groupBy("file_id", "file_size", after.alias("after")).agg(
-        F.sum("bytes").alias("bytes"),
+    units = placed.groupBy("file_id", after.alias("after"), ends_left).agg(
         F.concat(F.array_join(in_order, "}"), F.lit("}")).alias("text"),
         F.min("place").alias("place"),
         F.max_by("depth", "place").alias("depth"),
+        F.sum(change).alias("change"),
     )
-    return units.withColumn("start", F.col("after.depth"))
+    return units.withColumn("start", F.when(F.col("after").isNotNull(), F.col("depth") - F.col("change")))
+
+
+def _so_far() -> WindowSpec:
+    return Window.partitionBy(*STRETCH).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _by_start(outside: Column, inside: Column) -> Column:
+    """One of two values, by whether the quotes before a row leave a string open."""
+    return F.when((F.col("all_quotes") - F.col("quotes")) % 2 == 1, inside).otherwise(outside)
 
 
 def _occurrences(text: Column, character: str) -> Column:
@@ -120,14 +180,15 @@ def _parsed(units: DataFrame) -> DataFrame:
     completed = units.withColumn("document", F.explode(F.array(whole_object(F.concat(opening, text, closing)))))
     trails = start.eqNullSafe(0) & text.rlike(r"\A[ \t\r\n]++\}\z")
     is_valid, members = F.col("document").isNotNull() | trails, sorted_members(F.col("document"), nested=True)
-    kept = "file_id", "file_size", "bytes", "place", "start", "depth"
-    return completed.select(*kept, is_valid.alias("is_valid"), members.alias("members"))
+    parsed = completed.select("file_id", "place", "start", is_valid.alias("is_valid"), members.alias("members"))
+    return parsed.withColumn("has_heading", start.isNull() | (F.array_size("members") > 1))
 
 
 def _records(units: DataFrame, sections: Sequence[str]) -> DataFrame:
     position, name = F.col("position"), F.col("name")
     parts = units.withColumn("member", F.explode("members")).select(
         "file_id",
+        "has_heading",
         F.array("place.block", "place.line", "member.place").alias("position"),
         F.when(F.col("start").isNull() | (F.col("member.place") > 0), F.col("member.key")).alias("name"),
         F.col("member.value").alias("text"),
@@ -137,7 +198,9 @@ def _records(units: DataFrame, sections: Sequence[str]) -> DataFrame:
     def holds_part(span: Column) -> Column:
         return (position >= span["first"]) & (span["end"].isNull() | (position < span["end"]))
 
-    spanned = lookup(parts, saved(_section_spans(parts.dropna(subset="name"), sections)), "file_id", "inner")
+    # Few units have a heading, so the stored flag lets Parquet skip nearly all of them.
+    headings = checkpointed(parts.where("has_heading").select("file_id", "position", "name").dropna(subset="name"))
+    spanned = lookup(parts, saved(_section_spans(headings, sections)), "file_id", "inner")
     wanted = spanned.withColumn("section", F.explode(F.filter("spans", holds_part)["section"]))
     members = F.inline(sorted_members(F.col("text"), nested=True))
     records = wanted.select("file_id", "section", "position", "stand_ins", members)

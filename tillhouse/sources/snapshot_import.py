@@ -121,11 +121,16 @@ def typed_orders(records: DataFrame, exported: bool = False) -> DataFrame:
     def typed_item(item: Column) -> Column:
         return F.struct(item.product_id.alias("product_id"), as_integer(item.quantity).alias("quantity"))
 
-    records = checkpointed(records.where(F.col("section").isin("orders", "products")))
+    is_order = F.col("section") == "orders"
     items = F.transform(F.transform(nested_elements(F.col("items")), lambda text: parse(text, ITEM)), typed_item)
-    times = {name: read_iso_time(F.col(name)) for name in TIMES}
-    orders = _fields(records, ["orders"], ORDER, "items").withColumns({"items": items, **times})
-    prices = _fields(records, ["products"], "price string").select(
+    typed = {"items": items, **{name: read_iso_time(F.col(name)) for name in TIMES}}
+    parsed = checkpointed(
+        _fields(records, ["orders", "products"], f"{ORDER}, price string", "items").withColumns(
+            {name: F.when(is_order, value) for name, value in typed.items()}
+        )
+    )
+    orders = parsed.where(is_order).drop("price")
+    prices = parsed.where(~is_order).select(
         "file_id", F.col("record_key").alias("product_id"), _price(exported).alias("price")
     )
     lines = lookup(orders.select(*RECORD_KEY, F.inline("items")), prices, ["file_id", "product_id"])
