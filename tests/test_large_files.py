@@ -15,7 +15,7 @@ from tests.support.metrics import measured
 from tests.support.parallel import run_ahead
 from tillhouse.operators.ordering.slices import MIN_ROWS_SETTING
 from tillhouse.plans.office.expenses import expense_file_report, expense_ledger_scan, expense_tracker_report
-from tillhouse.plans.sales.files import sales_csv_ingest
+from tillhouse.plans.sales.files import sales_analysis_report, sales_csv_ingest, sales_csv_report
 from tillhouse.plans.shop.snapshots import shop_snapshot_load
 from tillhouse.sources.delivered import MAX_HELD_BYTES_SETTING, read_files
 from tillhouse.sources.expense_csv import FIELDS, append_to_ledger_file, read_ledger_file
@@ -261,6 +261,42 @@ def test_delivered_ledgers_read_alike_in_splits_and_a_broken_one_spares_the_othe
     assert Output(spark, out).read("quarantine").where("reason = 'broken_quoting'").count() == 2
 
 
+@pytest.mark.parametrize("copies", [0, 500])
+def test_one_sales_file_gives_all_tables_without_a_pass_over_its_typed_records(spark, folder, tmp_path, copies):
+    records = [
+        "S1,2024-01-02,Desk,Home,2,1.50,3.00,C1,North",
+        "S1,2024-01-02,Desk,Home,1,9.00,-9.00,C1,North",
+        "S2,0999-12-31,Lamp,Home,,,4.01,C2,",
+        "S3,2030-01-01,Returned,Other,1,1.00,0,C3,South",
+        "S4,2030-01-01,Unknown,Other,1,1.00,NA,C4,South",
+        ",,,,,,5.00,,",
+    ] * copies
+    data_dir = folder()
+    Path(data_dir, "sales.csv").write_text("\n".join([",".join(HEADER.values()), *records]))
+
+    with measured(spark) as work:
+        lines = sales_csv_report(spark, f"{data_dir}/sales.csv", str(tmp_path / "totalled"))
+
+    expected = sales_analysis_report(spark, data_dir, str(tmp_path / "whole"), path="sales.csv")
+    assert_same_rows(rows_of(lines), rows_of(expected))
+    for name in ("products_by_revenue", "products_by_quantity", "months", "years", "categories", "kpis"):
+        totalled, whole = (Output(spark, str(tmp_path / root)).read(name) for root in ("totalled", "whole"))
+        assert totalled.dtypes == whole.dtypes
+        assert_same_rows(rows_of(totalled), rows_of(whole))
+    assert work.rows_read < 2 * len(records) + 100
+
+
+@pytest.mark.parametrize("field", ["Date", "Quantity", "Unit_Price", "Revenue"])
+def test_an_unreadable_field_fails_the_report_even_in_a_refund(spark, tmp_path, out, field):
+    # The refund is corrupted on purpose.
+    refund = dict(zip(HEADER.values(), "S1,2024-01-02,Desk,Home,1,9,-9,C1,North".split(","))) | {field: "soon"}
+    (tmp_path / "sales.csv").write_text(f"{','.join(refund)}\n{','.join(refund.values())}\n")
+
+    with pytest.raises(Exception, match=f"unreadable {field}: soon"):
+        sales_csv_report(spark, str(tmp_path / "sales.csv"), out)
+    assert Output(spark, out).tables == []
+
+
 def test_delivered_sales_load_alike_in_splits_and_a_bad_one_spares_the_others(spark, splitting_spark, folder, out):
     header = ",".join(HEADER.values()) + "\r\n"
     sale = 'S1,2024-01-02,"Desk ""XL"",\r\noak",Home,2,1.50,3.00,C1,North\n'

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import dollars, money_sum, percent, percent_text, rounded_ratio
+from tillhouse.functions.numbers import dollars, money_sum, or_zero, percent, percent_text, rounded_ratio
 from tillhouse.operators.keyed import stacked
 from tillhouse.operators.sales import rankings, trends
 from tillhouse.operators.sales.totals import Breakdown, avg_transaction, total_revenue
@@ -24,13 +24,22 @@ REPORT_SECTIONS = {
 REPORT_WIDTH = 80
 
 
-def sales_kpis(sales: DataFrame) -> DataFrame:
-    """One row with revenue, transactions, exact numbers of customers and products, and the date range."""
+def sales_kpis(sales: DataFrame, is_totalled: bool = False) -> DataFrame:
+    """One row with revenue, transactions, exact numbers of customers and products, and the date range.
+
+    With ``is_totalled``, the sales are given as their ``subtotals``.
+    """
+    transactions, revenue, count_values = F.count("*"), F.col("revenue"), F.count_distinct
+    if is_totalled:
+        # Every customer and product has just one row, and the days alone cover all sales.
+        is_day = F.col("dimension") == "sale_date"
+        transactions = or_zero(F.sum(F.when(is_day, F.col("transactions"))))
+        revenue, count_values = F.when(is_day, revenue), F.count
     totals = sales.agg(
-        F.count("*").alias("transactions"),
-        money_sum("revenue").alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("product").alias("products"),
+        transactions.alias("transactions"),
+        money_sum(revenue).alias("revenue"),
+        count_values("customer_id").alias("customers"),
+        count_values("product").alias("products"),
         F.min("sale_date").alias("first_date"),
         F.max("sale_date").alias("last_date"),
     )

@@ -12,6 +12,7 @@ from tillhouse.session import checkpointed
 
 # The measures that can be totalled further. ``sales`` counts ids, ``transactions`` rows.
 MEASURES = ("revenue", "quantity", "sales", "transactions", "price_sum", "prices")
+DIMENSIONS = ("product", "category", "region", "sale_date")
 
 
 def valid_sales(records: DataFrame) -> DataFrame:
@@ -75,18 +76,39 @@ def avg_price() -> Column:
     return ratio(F.col("price_sum"), F.col("prices")).alias("avg_price")
 
 
+def subtotals(records: DataFrame) -> DataFrame:
+    """``MEASURES`` for each value of each ``dimension``, and each customer's revenue, from a single scan.
+
+    Records without revenue above 0 share one row without a dimension, which :func:`valid_sales` drops.
+    """
+    names, dimension = [*DIMENSIONS, "customer_id"], F.col("dimension")
+    details = ["sale_id", "quantity", "unit_price"]
+    texts = [F.col(name).cast("string").alias(name) for name in names]
+    # Customers are many, so they take no more than their revenue into the shuffle.
+    rows = records.unpivot(["revenue", *details], texts, "dimension", "key").withColumns(
+        {name: F.when(dimension != "customer_id", F.col(name)) for name in details}
+    )
+    groups = [F.when(F.col("revenue") > 0, F.col(name)).alias(name) for name in ("dimension", "key")]
+    totals = rows.groupBy(*groups).agg(*measures(rows))
+    keys = [F.when(dimension == name, F.col("key")).cast(records.schema[name].dataType).alias(name) for name in names]
+    return totals.select("dimension", *keys, *MEASURES)
+
+
 class Breakdown:
     """Totals by product, category, region and day from a single scan, for reports with many parts.
 
     Each of the four covers all sales, keeps its null group and can stand in for the sales
-    themselves in any operator that needs only its column.
+    themselves in any operator that needs only its column. With ``is_totalled``, the sales are
+    given as their :func:`subtotals`.
     """
 
-    def __init__(self, sales: DataFrame) -> None:
-        dimensions = ["product", "category", "region", "sale_date"]
-        grouped = sales.groupingSets([[name] for name in dimensions], *dimensions)
-        dimension = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in dimensions))
-        totals = checkpointed(grouped.agg(dimension.alias("dimension"), *measures(sales)))
+    def __init__(self, sales: DataFrame, is_totalled: bool = False) -> None:
+        if is_totalled:
+            totals = checkpointed(sales.where(F.col("dimension").isin(*DIMENSIONS)))
+        else:
+            grouped = sales.groupingSets([[name] for name in DIMENSIONS], *DIMENSIONS)
+            dimension = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
+            totals = checkpointed(grouped.agg(dimension.alias("dimension"), *measures(sales)))
         self.products, self.categories, self.regions, self.days = (
-            totals.where(F.col("dimension") == name).select(name, *MEASURES) for name in dimensions
+            totals.where(F.col("dimension") == name).select(name, *MEASURES) for name in DIMENSIONS
         )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.sales import rankings, summaries, trends
 from tillhouse.operators.sales.generate import generate_sales, price_catalog
-from tillhouse.operators.sales.totals import Breakdown, valid_sales
+from tillhouse.operators.sales.totals import Breakdown, subtotals, valid_sales
 from tillhouse.session import checkpointed, saved
 from tillhouse.sources.delivered import Arrivals, delivered_files
 from tillhouse.sources.output import Change, FileFormat, Output, replace
@@ -25,7 +25,8 @@ def sales_analysis_report(
     in place of the earlier run's. Returns the report's lines.
     """
     load = load_sales_files(delivered_files(spark, data_dir, "sales_csv", path))
-    return _publish_report(Output(spark, out), load.sales, quarantine=replace(load.rejected))
+    kpis = summaries.sales_kpis(load.sales)
+    return _publish_report(Output(spark, out), Breakdown(load.sales), kpis, quarantine=replace(load.rejected))
 
 
 def sales_csv_report(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
@@ -34,7 +35,10 @@ def sales_csv_report(spark: SparkSession, source: str, out: str | None = None) -
     A missing file or column, broken quoting, a bad date or an unreadable number fails the whole load, and the
     earlier report stays in force.
     """
-    return _publish_report(Output(spark, out), valid_sales(saved(scan_sales_csv(spark, source))))
+    output = Output(spark, out)
+    # Totalling before the filter reads every field of every record, so a bad refund fails the load too.
+    sales = valid_sales(saved(subtotals(scan_sales_csv(spark, source))))
+    return _publish_report(output, Breakdown(sales, is_totalled=True), summaries.sales_kpis(sales, is_totalled=True))
 
 
 def sales_csv_ingest(spark: SparkSession, data_dir: str, out: str | None = None, path: str | None = None) -> DataFrame:
@@ -73,8 +77,7 @@ def sales_generate(
     return sales
 
 
-def _publish_report(output: Output, sales: DataFrame, **more: Change) -> DataFrame:
-    totals = Breakdown(sales)
+def _publish_report(output: Output, totals: Breakdown, kpis: DataFrame, **more: Change) -> DataFrame:
     lines = checkpointed(summaries.report_lines(totals))
     output.publish(
         report=replace(summaries.report_text(lines, datetime.now(UTC)), FileFormat("text")),
@@ -83,7 +86,7 @@ def _publish_report(output: Output, sales: DataFrame, **more: Change) -> DataFra
         months=replace(trends.monthly_trends(totals.days)),
         years=replace(trends.yearly_growth(totals.days)),
         categories=replace(rankings.category_performance(totals.categories)),
-        kpis=replace(summaries.sales_kpis(sales)),
+        kpis=replace(kpis),
         **more,
     )
     return lines
