@@ -21,6 +21,7 @@ from tests.support.expected import JOBS, expected_rows
 from tests.support.messy import LAST_SEQ
 from tests.support.metrics import measured
 from tests.support.parallel import run_ahead
+from tillhouse.operators.ordering.slices import MIN_ROWS_SETTING
 from tillhouse.sources.buckets import BUCKET_ROWS_SETTING
 from tillhouse.sources.folders import Folder
 from tillhouse.sources.output import Output
@@ -78,6 +79,41 @@ def test_a_copy_in_a_later_batch_is_not_a_new_view(deliver, table):
     assert output.read("counters").collect() == [(1, 3, 13, third["ts"])]
 
 
+def test_a_view_reads_each_stored_counter_once_and_shuffles_only_its_own(spark, deliver, table):
+    post_count, earlier_batches = 500, 3
+    posts = table("blog_posts", [{"post_id": post, "is_deleted": False} for post in range(post_count)])
+    *views, last = log_of(
+        *({"kind": "view", "post_id": number % post_count} for number in range(post_count * earlier_batches + 1))
+    )
+
+    def writer(stream, to):
+        return view_counts_writer(stream, posts, to)
+
+    deliver("blog_requests", writer, *(views[start : start + post_count] for start in range(0, len(views), post_count)))
+    with measured(spark) as work:
+        output = deliver("blog_requests", writer, [last])
+
+    assert output.read("counters").where("hits != 3").collect() == [(0, 4, 4, last["ts"])]
+    assert work.rows_read < len(views) + 50 and work.rows_shuffled < 50
+
+
+@pytest.mark.parametrize("many_posts", ["1", "100"])
+def test_views_skip_null_keys_copies_and_posts_that_are_not_live(spark, folder, out, many_posts):
+    session = spark.newSession()
+    session.conf.set(MIN_ROWS_SETTING, many_posts)
+    session.conf.set(BUCKET_ROWS_SETTING, "1")
+    flags = {1: False, 2: False, 3: True, 4: None}
+    posts = [{"post_id": post, "is_deleted": flag, "views": 10 if post == 2 else None} for post, flag in flags.items()]
+    views = log_of(*({"kind": "view", "post_id": post} for post in (1, 2, None, 3, 4, 5, 1, 1)))
+
+    def counters_after(requests):
+        data_dir = folder(blog_requests=requests, blog_posts=posts)
+        return sorted(stream_view_counts(session, data_dir, out, batches=2).collect())
+
+    assert counters_after([]) == []
+    assert counters_after(views[::-1] * 2) == [(1, 3, 3, views[-1]["ts"]), (2, 1, 11, views[1]["ts"])]
+
+
 def test_reservations_set_aside_what_is_late_for_their_own_product(deliver, table):
     catalog = table("shop_catalog", [{"entry_id": name, "kind": "product", "stock": 5} for name in "ab"])
     adds = log_of(*({"kind": "add", "user_id": 1, "product_id": name, "quantity": 3} for name in "baaa"))

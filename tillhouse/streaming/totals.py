stream_view_counts: total each batch by post before merging it

Symptom: Every batch went over its single hits several times, and shuffled and sorted each stored part of the counters, most of them twice, to find the posts' current values.
Evidence: On 0.03 GB the stream used 602 CPU seconds a GB (JVM 385, Python 194, GC 13) and shuffled 24 MB; its plans had 64 sorts and 30 sort-merge joins, and the largest task held 162 MB.
Fix: Reduce a batch to one row per post first, and look up counters and posts by that small table. Counters only rise, so one hash aggregate over the stored versions replaces the anti-join and the sorted pick of the latest.
Effect: at 1 GB of input CPU 908 -> 759 s, shuffle 0.19 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.34 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 71 -> 179 MB; at 6 GB of input CPU 1534 -> 815 s, shuffle 1.29 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.01 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 420 -> 206 MB; with hot keys, at 1 GB of input CPU 895 -> 489 s, shuffle 0.18 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 72 -> 176 MB.

@@ -12,10 +12,12 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.times import from_micros, to_micros
 from tillhouse.operators.blog.engagement import hits
 from tillhouse.operators.blog.pages import live_posts
-from tillhouse.operators.keyed import of_kind, stacked
+from tillhouse.operators.keyed import counter, of_kind, stacked
 from tillhouse.operators.office.expenses import expense_records, monthly_totals
+from tillhouse.operators.ordering.slices import min_rows
 from tillhouse.operators.sales.totals import valid_sales
 from tillhouse.operators.sales.trends import monthly_summary
+from tillhouse.session import LoopTable
 from tillhouse.sources.buckets import KeyedTable
 from tillhouse.sources.expense_csv import FIELDS, LEDGER_CSV
 from tillhouse.sources.output import Change, Output, append, replace, upsert
@@ -46,15 +48,20 @@ def view_counts_writer(requests: DataFrame, posts: DataFrame, output: Output, se
     ``seq_gap`` is about how far apart the ``seq`` of two hits lie; see ``copies``.
     """
     stored = KeyedTable(live_posts(posts).select("post_id", "views"), "post_id")
+    batch_totals = LoopTable()
 
     def changes(batch: Batch) -> dict[str, Change]:
-        new = batch.rows.select("post_id", F.lit(1).alias("hits"), from_micros(F.col("at")).alias("last_hit_at"))
-        earlier = output.read("counters", keys=new) if "counters" in output.tables else None
-        by_post = stacked(new, earlier).groupBy("post_id")
-        counts = by_post.agg(F.sum("hits").alias("hits"), F.max("last_hit_at").alias("last_hit_at"))
+        latest = from_micros(F.max("at")).alias("last_hit_at")
+        new = batch_totals.replace(batch.rows.groupBy("post_id").agg(F.count("*").alias("new_hits"), latest))
+        post_count = new.count()
+        many = post_count >= min_rows(new)
+        known = stacked(new, output.versions("counters", new, many) if "counters" in output.tables else None)
+        # Counters only rise, so the greatest of a post's stored values is the current one.
+        total = F.sum("new_hits") + or_zero(F.max(counter(known, "hits")))
+        counts = known.groupBy("post_id").agg(total.alias("hits"), F.max("last_hit_at").alias("last_hit_at"))
         views = (or_zero("views") + F.col("hits")).alias("views")
-        counters = counts.join(stored.rows_of(new), "post_id").select("post_id", "hits", views, "last_hit_at")
-        return {"counters": upsert(counters, "post_id", at_most=new.count())}
+        counters = counts.join(stored.rows_of(new, many), "post_id").select("post_id", "hits", views, "last_hit_at")
+        return {"counters": upsert(counters, "post_id", at_most=post_count)}
 
     timed = hits(requests).select("seq", "post_id", to_micros(F.col("ts")).alias("at"))
     return publishing_once(timed, output, changes, seq_gap)
